@@ -1,0 +1,129 @@
+"""Text weights, principal components and clusters, fitted by MLlib on all rows."""
+
+import math
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import PCA, CountVectorizerModel, ElementwiseProduct, Normalizer, StandardScaler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stockloom.session import in_parallel
+from stockloom.sources.scratch import materialize
+
+# A term is a run of two or more letters, digits or underscores.
+TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
+
+# An axis whose values deviate by less than this holds only rounding noise.
+FLAT_AXIS_DEVIATION = 1e-9
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The terms that are weighted, with the inverse document frequency of each."""
+
+    terms: Sequence[str]
+    rarities: Sequence[float]
+
+
+def fit_vocabulary(documents: DataFrame, text: str, size: int, stop_words: Collection[str]) -> Vocabulary:
+    """The ``size`` terms that occur most often, ties by code point, with smoothed inverse frequencies."""
+    # Listing a document's terms once in full and once without repeats yields both counts from one
+    # map-side aggregation, so nothing is shuffled per document.
+    listings = F.create_map(F.lit(False), "terms", F.lit(True), F.array_distinct("terms"))
+    commonest = (
+        documents.select(_terms(text).alias("terms"))
+        .select(F.explode(listings).alias("once", "listed"))
+        .select("once", F.explode("listed").alias("term"))
+        .where(~F.col("term").isin(list(stop_words)))
+        .groupBy("term")
+        .agg(F.count_if(~F.col("once")).alias("occurrences"), F.count_if("once").alias("documents"))
+        .orderBy(F.desc("occurrences"), "term")
+        .take(size)
+    )
+    total = documents.count()
+    rarities = [math.log((1 + total) / (1 + row.documents)) + 1 for row in commonest]
+    return Vocabulary([row.term for row in commonest], rarities)
+
+
+def with_tfidf(documents: DataFrame, text: str, vocabulary: Vocabulary) -> DataFrame:
+    """Add sparse vectors of ``counts`` and of unit-length TF-IDF ``weights``, without any shuffle."""
+    # MLlib needs at least one term, and the empty one never occurs.
+    terms, rarities = (vocabulary.terms, vocabulary.rarities) if vocabulary.terms else ([""], [1.0])
+    steps = (
+        CountVectorizerModel.from_vocabulary(list(terms), inputCol="_terms", outputCol="counts"),
+        ElementwiseProduct(scalingVec=Vectors.dense(rarities), inputCol="counts", outputCol="_raw"),
+        Normalizer(inputCol="_raw", outputCol="weights"),
+    )
+    weighted = documents.withColumn("_terms", _terms(text))
+    for step in steps:
+        weighted = step.transform(weighted)
+    return weighted.drop("_terms", "_raw")
+
+
+def term_weights(documents: DataFrame, key: str, text: str, vocabulary: Vocabulary) -> DataFrame:
+    """``with_tfidf`` as one row per document and vocabulary ``term`` in it."""
+    counts, weights = F.unwrap_udt("counts"), F.unwrap_udt("weights")
+    cells = F.arrays_zip(counts["indices"], counts["values"], weights["values"])
+    terms = F.split(F.lit(" ".join(vocabulary.terms)), " ")
+    return (
+        with_tfidf(documents, text, vocabulary)
+        .select(key, F.inline(cells).alias("index", "term_count", "weight"))
+        .select(key, F.get(terms, "index").alias("term"), F.col("term_count").cast("long"), "weight")
+    )
+
+
+def principal_components(rows: DataFrame, vector: str, width: int, count: int, name: str) -> DataFrame:
+    """Replace a ``vector`` of ``width`` entries by an array of its ``count`` centred principal components.
+
+    Components are 0 where the data has fewer axes with variance. ``rows`` is read more than once.
+    """
+    zeros = F.array_repeat(F.lit(0.0), count)
+    if width == 0 or rows.limit(2).count() < 2:
+        return rows.withColumn(name, zeros).drop(vector)
+
+    model = PCA(k=min(count, width), inputCol=vector, outputCol=name).fit(rows)
+    projected = model.transform(rows).drop(vector)
+    moments = projected.agg(Summarizer.metrics("mean", "std").summary(F.col(name))).first()[0]
+    centre = F.lit(moments.mean.toArray())
+    has_variance = F.lit((moments.std.toArray() > FLAT_AXIS_DEVIATION).astype(np.float64))
+    centred = F.transform(vector_to_array(name), lambda value, axis: (value - centre[axis]) * has_variance[axis] + 0.0)
+    return projected.withColumn(name, F.slice(F.concat(centred, zeros), 1, count))
+
+
+def with_clusters(
+    rows: DataFrame, key: str, features: str, clusters: int, starts: int, seed: int, name: str
+) -> DataFrame:
+    """Replace an array of ``features`` by the row's k-means cluster, the best of several ``starts``.
+
+    The features are standardised first. Clusters are numbered from 0 by their lowest ``key``.
+    """
+    spark = rows.sparkSession
+    # The random starts are drawn per partition, so the rows are laid out by key to make runs repeatable.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    points = rows.withColumn(features, array_to_vector(features)).repartition(tasks, key).sortWithinPartitions(key)
+    points = materialize(points)
+    scaler = StandardScaler(withMean=True, withStd=True, inputCol=features, outputCol="_scaled").fit(points)
+    points = scaler.transform(points).drop(features)
+
+    def fit(start: int):
+        kmeans = KMeans(k=clusters, seed=seed + start, maxIter=100, tol=0.01, featuresCol="_scaled", predictionCol=name)
+        return kmeans.fit(points)
+
+    fits = in_parallel(spark, {start: partial(fit, start) for start in range(starts)})
+    best = min(fits.values(), key=lambda model: model.summary.trainingCost)
+    labelled = best.transform(points).drop("_scaled")
+
+    firsts = labelled.groupBy(name).agg(F.min(key)).collect()
+    order = [label for label, _ in sorted(firsts, key=lambda first: first[1])]
+    return labelled.withColumn(name, (F.array_position(F.lit(order), F.col(name)) - 1).cast("int"))
+
+
+def _terms(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM_PATTERN), 0)

@@ -1,0 +1,40 @@
+"""Ways to divide a stored table, so that an incremental load reads and rewrites only a part of it."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """A SQL expression that gives every row one of a limited number of integers."""
+
+    expression: str
+
+    @classmethod
+    def by_day(cls, column: str) -> "Partitioning":
+        return cls(f"year({column}) * 10000 + month({column}) * 100 + day({column})")
+
+    @classmethod
+    def by_month(cls, column: str) -> "Partitioning":
+        return cls(f"year({column}) * 100 + month({column})")
+
+    @classmethod
+    def by_hash(cls, column: str, buckets: int) -> "Partitioning":
+        return cls(f"pmod(xxhash64({column}), {buckets})")
+
+    def key(self) -> Column:
+        return F.coalesce(F.expr(self.expression), F.lit(0))
+
+    def touched_by(self, rows: DataFrame) -> "Partitions":
+        """The partitions that ``rows`` fall into: at most one per day, month or bucket."""
+        return Partitions(self, frozenset(key for (key,) in rows.select(self.key()).distinct().collect()))
+
+
+@dataclass(frozen=True)
+class Partitions:
+    """Some of a table's partitions."""
+
+    partitioning: Partitioning
+    keys: frozenset[int]
