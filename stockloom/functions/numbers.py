@@ -26,7 +26,8 @@ def sum_or_zero(value: Column | str) -> Column:
 
 def fixed_bin(value: Column, width: int = 10) -> Column:
     """The lower edge of the value's bin: 9.99 gives 0, and -0.01 gives -10."""
-    return (value - F.pmod(value, F.lit(width))).cast("long")
+    whole = F.floor(value).cast("long")
+    return whole - F.pmod(whole, F.lit(width))
 
 
 def format_money(amount: Column, symbol: str = "£") -> Column:

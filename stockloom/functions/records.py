@@ -1,8 +1,8 @@
 """Strict readers for one JSON or CSV record held in a text column.
 
 Spark's own are too forgiving to decide what to quarantine: ``from_csv`` pads short records and accepts an
-open quote, and ``from_json`` ignores trailing junk and rewrites 19.90 as 19.9. Both readers here return
-the values as text, exactly as written, or null for a malformed record.
+open quote, and ``from_json`` ignores trailing junk and rewrites 19.90 as 19.9. Both readers here return an
+array of the values as they were written, or null for a malformed record.
 """
 
 import json
@@ -18,14 +18,8 @@ from pyspark.sql import functions as F
 # The task functions travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-
-_GAP = r"[ \t\r\n]*+"
-_JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_JSON_MEMBER = rf"{_GAP}{_JSON_STRING}{_GAP}:{_GAP}(?:{_JSON_STRING}|{_JSON_NUMBER}|true|false|null){_GAP}"
-_FLAT_OBJECT = rf"\A{_GAP}\{{(?:{_JSON_MEMBER}(?:,{_JSON_MEMBER})*+|{_GAP})\}}{_GAP}\z"
-_UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})'
+_NEXT_CSV_FIELD = r'\G,("(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_JSON_SEPARATORS = re.compile(r"[\s,:]*")
 
 
 def csv_values(record: Column, width: int) -> Column:
@@ -35,45 +29,50 @@ def csv_values(record: Column, width: int) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
-    is_valid = record.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{width - 1}}}(?:\r?\n)?\z")
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CSV_FIELD})"), 1)
-    return F.when(is_valid, F.transform(fields, unquote))
+    # Matching stops at the first flaw, so a record is valid if at most a line break is left over.
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_CSV_FIELD), 1)
+    left_over = F.substr(record, F.length(F.array_join(fields, ",")) + 1)
+    return F.when((F.array_size(fields) == width) & left_over.isin("", "\n", "\r\n"), F.transform(fields, unquote))
 
 
-def json_members(record: Column, names: Sequence[str]) -> Column:
-    """A struct of the named members of one JSON object. Absent and null members are null.
+def json_values(record: Column, names: Sequence[str]) -> Column:
+    """The named members of one JSON object. Absent and null members are null, and others are ignored.
 
-    A flat object is checked by a pattern and has its numbers quoted, all inside the JVM. Only nested and
-    malformed records go to Python's JSON reader.
+    This runs on Arrow batches in Python, whose strict native decoder is several times faster than
+    checking the record with a pattern before giving it to ``from_json``.
     """
-    is_flat = record.rlike(_FLAT_OBJECT)
-    flattened = F.pandas_udf(_flatten_objects, "string")(F.when(~is_flat, record))
-    as_text = F.when(is_flat, F.regexp_replace(record, _UP_TO_NEXT_NUMBER, '$1"$2"')).otherwise(flattened)
-    return F.from_json(as_text, ", ".join(f"`{name}` string" for name in names))
 
+    @F.pandas_udf("array<string>")
+    def read(records: pd.Series) -> pd.Series:
+        decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse_constant)
+        return records.map(lambda text: _read_object(text, names, decoder), na_action="ignore")
 
-def _flatten_objects(records: pd.Series) -> pd.Series:
-    return records.map(_flatten_object, na_action="ignore")
+    return read(record)
 
 
-def _flatten_object(record: str) -> str | None:
-    """Rewrite a valid object so that each value is null or text: its own, or the way it was written."""
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
+def _read_object(record: str, names: Sequence[str], decoder: json.JSONDecoder) -> list[str | None] | None:
     try:
-        if not isinstance(decoder.decode(record), dict):
-            return None
+        members = decoder.decode(record)
     except (ValueError, RecursionError):
         return None
+    if not isinstance(members, dict):
+        return None
+    if not all(isinstance(members.get(name), str | None) for name in names):
+        members = _members_as_written(record, decoder)
+    # An escape can spell half a surrogate pair, which UTF-8 cannot hold.
+    return [value and value.encode(errors="replace").decode() for value in map(members.get, names)]
+
 
-    separator = re.compile(r"[\s,:]*")
+def _members_as_written(record: str, decoder: json.JSONDecoder) -> dict[str, str | None]:
+    """The members of a valid object, with each nested or boolean value as the text that spells it."""
     members = {}
     at = record.index("{") + 1
-    while record[at := separator.match(record, at).end()] != "}":
+    while record[at := _JSON_SEPARATORS.match(record, at).end()] != "}":
         name, at = decoder.raw_decode(record, at)
-        start = separator.match(record, at).end()
+        start = _JSON_SEPARATORS.match(record, at).end()
         value, at = decoder.raw_decode(record, start)
-        members[name] = value if value is None or isinstance(value, str) else record[start:at]
-    return json.dumps(members)
+        members[name] = value if isinstance(value, str | None) else record[start:at]
+    return members
 
 
 def _refuse_constant(name: str) -> None:

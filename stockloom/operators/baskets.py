@@ -9,7 +9,7 @@ is found there. Set-aside baskets are then only asked whether they hold a pair f
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockloom.operators.joins import attach
+from stockloom.operators.joins import attach, tiled_join
 from stockloom.sources.scratch import materialize
 
 ORDINARY_BASKET_ITEMS = 200
@@ -62,11 +62,9 @@ def _ordinary_pairs(entries: DataFrame) -> DataFrame:
 def _tiled_pairs(entries: DataFrame, tile_items: int) -> DataFrame:
     """Pairs within outsized baskets, with each basket cut into squares that tasks take separately."""
     tiles = F.ceil(F.col("size") / tile_items)
-    own, every = F.pmod(F.xxhash64("item"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    first = entries.select("basket", F.col("item").alias("item_a"), own.alias("row"), every.alias("column"))
-    second = entries.select("basket", F.col("item").alias("item_b"), every.alias("row"), own.alias("column"))
-    squares = first.join(second.hint("shuffle_hash"), ["basket", "row", "column"])
-    return squares.where(F.col("item_a") < F.col("item_b")).select(*_PAIR)
+    tiled = entries.select("basket", "item", tiles.alias("left_tiles"), tiles.alias("right_tiles"))
+    first, second = (tiled.withColumnRenamed("item", end) for end in _PAIR)
+    return tiled_join(first, second, "basket", *_PAIR).where(F.col("item_a") < F.col("item_b")).select(*_PAIR)
 
 
 def _set_aside_sightings(pairs: DataFrame, set_aside: DataFrame, large: DataFrame) -> DataFrame:

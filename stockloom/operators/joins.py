@@ -1,15 +1,16 @@
-"""Joins from facts to dimensions that stay balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data."""
 
 import re
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.session import shuffle_partitions
 from stockloom.sources.filesystem import SharedPath
 
-HOT_KEY_SHARE = 0.002
+MAX_HOT_KEYS = 500
 HOT_KEY_SAMPLE = 0.01
 MIN_HOT_KEY_SIGHTINGS = 3
 
@@ -59,10 +60,12 @@ def fits_broadcast(dimension: DataFrame) -> bool:
 
 
 def hot_keys(facts: DataFrame, key: str) -> list:
-    """The keys that hold at least ``HOT_KEY_SHARE`` of a sample, of which there can be 500 at most."""
-    counts = facts.select(key).sample(HOT_KEY_SAMPLE, seed=1).groupBy(key).count()
-    floor = F.greatest(counts.agg(F.sum("count")).scalar() * HOT_KEY_SHARE, F.lit(MIN_HOT_KEY_SIGHTINGS))
-    return [row[key] for row in counts.where(F.col("count") >= floor).collect() if row[key] is not None]
+    """The keys that each hold at least one part in ``MAX_HOT_KEYS`` of a sample of the facts."""
+    counts = facts.select(key).sample(HOT_KEY_SAMPLE, seed=1).rollup(key).count()
+    commonest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+    sample_size = commonest[0]["count"] if commonest else 0
+    floor = max(sample_size / MAX_HOT_KEYS, MIN_HOT_KEY_SIGHTINGS)
+    return [value for value, count in commonest if value is not None and count >= floor]
 
 
 def update_from(target: DataFrame, mapping: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -84,10 +87,31 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
+    """An inner join for keys that repeat on both sides, with each key's matches cut into a grid of tiles.
+
+    Both sides carry their key's ``left_tiles`` and ``right_tiles``. A row falls into one of its own side's
+    tiles by its id and is copied to all of the other's, so every two rows meet exactly once.
+    """
+
+    def own(row_id: str, tiles: str) -> Column:
+        return F.pmod(F.xxhash64(row_id), F.col(tiles))
+
+    def every(tiles: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(tiles).cast("long") - 1))
+
+    tile = [key, "left_tiles", "right_tiles"]
+    rows = left.withColumns({"left_tiles": own(left_id, "left_tiles"), "right_tiles": every("right_tiles")})
+    columns = right.withColumns({"left_tiles": every("left_tiles"), "right_tiles": own(right_id, "right_tiles")})
+    # The work lies in the matches, so the tiles must stay apart even when their input is small.
+    tasks = shuffle_partitions(left.sparkSession)
+    return rows.repartition(tasks, *tile).join(columns.repartition(tasks, *tile), tile).drop(*tile[1:])
+
+
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: list, spread_by: str
 ) -> DataFrame:
-    ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = shuffle_partitions(facts.sparkSession)
     salts = F.when(F.col(key).isNull() | F.col(key).isin(hot), ways).otherwise(1).cast("long")
     dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -4,10 +4,11 @@ Claims do not pass along chains, so this is not connected components: with links
 and c leads a cluster of its own. A node is claimed exactly when one of its earlier neighbours leads.
 
 Each sweep gives every task a range of nodes, which it settles in order as far as its own knowledge goes.
-Claimed nodes then leave the graph. A sweep settles at least the first open range and one more step of
-every chain, so even long chains of near-equal keys take only a few sweeps.
+Claimed nodes then leave the graph. A sweep settles the whole first range and at least one more step of
+every chain, so there are never more sweeps than ranges, nor than steps in the longest chain.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 from itertools import chain, groupby
@@ -24,6 +25,8 @@ from stockloom.sources.scratch import materialize
 # The task function travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LINKS_PER_RANGE = 250_000
+
 
 def claim_followers(links: DataFrame) -> DataFrame:
     """Turn links between an ``earlier`` and a ``later`` key into each ``follower`` and its ``leader``.
@@ -33,9 +36,10 @@ def claim_followers(links: DataFrame) -> DataFrame:
     links = materialize(links.select("earlier", "later"))
     followers = []
     open_links = links
-    while not open_links.isEmpty():
-        followers.append(materialize(_sweep(open_links)))
-        open_links = materialize(_without(_without(open_links, "earlier", followers[-1]), "later", followers[-1]))
+    while remaining := open_links.count():
+        claimed = materialize(_sweep(open_links, math.ceil(remaining / LINKS_PER_RANGE)))
+        followers.append(claimed)
+        open_links = materialize(_without(_without(open_links, "earlier", claimed), "later", claimed))
 
     # Leaders are assigned last, because one found in a late sweep may come before one found early.
     from_leaders = _without(links, "earlier", stack(followers)) if followers else links
@@ -46,13 +50,13 @@ def _without(links: DataFrame, end: str, nodes: DataFrame) -> DataFrame:
     return links.join(nodes.toDF(end), end, "left_anti")
 
 
-def _sweep(links: DataFrame) -> DataFrame:
+def _sweep(links: DataFrame, ranges: int) -> DataFrame:
     """The nodes that this sweep shows to be claimed."""
     waiting = links.select(F.col("later").alias("earlier"), F.lit(True).alias("waits")).distinct()
     return (
         links.join(waiting, "earlier", "left")
         .select("later", "earlier", F.col("waits").isNull().alias("earlier_leads"))
-        .repartitionByRange("later")
+        .repartitionByRange(ranges, "later")
         .sortWithinPartitions("later")
         .mapInPandas(_settle_range, links.select("later").schema)
     )

@@ -14,13 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.text import common_subsequence_length, similarity_score
-from stockloom.operators.joins import attach
+from stockloom.operators.joins import attach, tiled_join
 from stockloom.operators.reshape import stack
+from stockloom.session import shuffle_partitions
 from stockloom.sources.scratch import materialize
 
 MAX_SPLITS = 4
-COMPARISONS_PER_SHUFFLED_ROW = 16
-TEXTS_PER_TILE = 500
+COMPARISONS_PER_SHUFFLED_ROW = 32
+MAX_BLOCK_ENTRIES = 100_000
+TEXTS_PER_TILE = 2000
+
+_TILES = ("left_tiles", "right_tiles")
 
 
 def similar_pairs(
@@ -32,17 +36,16 @@ def similar_pairs(
     """
     if not 0 < threshold <= 100:
         raise ValueError("The threshold must be above 0 and at most 100.")
-    entries = _settle(_length_blocks(texts.select(F.col(column).alias("text")), threshold, max_length_gap))
+    # Each text becomes many entries, so even a list that fits in one file is dealt over all tasks.
+    tasks = shuffle_partitions(texts.sparkSession)
+    dealt = texts.select(F.col(column).alias("text")).repartition(tasks, "text").distinct()
+    entries = _settle(_length_blocks(dealt, threshold, max_length_gap))
 
-    longer = entries.where("is_longer").withColumn("tile", F.pmod(F.xxhash64("text"), F.col("tiles")))
     shorter = entries.where(~F.col("is_longer")).select(
-        "block",
-        F.col("text").alias("other"),
-        F.col("letters").alias("other_letters"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
+        "block", F.col("text").alias("other"), F.col("letters").alias("other_letters"), *_TILES
     )
     return (
-        longer.join(shorter, ["block", "tile"])
+        tiled_join(entries.where("is_longer"), shorter, "block", "text", "other")
         .where(_is_similar(threshold, max_length_gap))
         .select(F.least("text", "other").alias("text_a"), F.greatest("text", "other").alias("text_b"))
         .distinct()
@@ -81,34 +84,38 @@ def _length_blocks(texts: DataFrame, threshold: int, max_length_gap: int | None)
 
 
 def _settle(entries: DataFrame) -> DataFrame:
-    """Split crowded blocks until comparing within each is cheap, and give every entry its ``tiles``."""
+    """Split crowded blocks until comparing within each is cheap, and give every entry its block's tiles."""
+    one_tile = dict.fromkeys(_TILES, F.lit(1))
+    is_crowded = F.col("left_tiles").isNotNull()
     settled = []
     for splits in range(MAX_SPLITS + 1):
+        entries = materialize(entries)
         crowded = materialize(_crowded_blocks(entries))
         if crowded.isEmpty():
-            settled.append(entries.withColumn("tiles", F.lit(1)))
+            settled.append(entries.withColumns(one_tile))
             break
         marked = attach(entries, optional={"block": crowded}, spread_by="text")
-        if splits == MAX_SPLITS:
-            settled.append(marked.fillna({"tiles": 1}))
-            break
-        settled.append(marked.where(F.col("tiles").isNull()).withColumn("tiles", F.lit(1)))
-        entries = _split(marked.where(F.col("tiles").isNotNull()).drop("tiles"))
+        settled.append(marked.where(~is_crowded).withColumns(one_tile))
+        if splits < MAX_SPLITS:
+            entries = _split(marked.where(is_crowded).drop(*_TILES))
+        else:
+            settled.append(marked.where(is_crowded))
     return stack(settled).drop("rest")
 
 
 def _crowded_blocks(entries: DataFrame) -> DataFrame:
-    """The blocks in which comparing would cost more than splitting, with the tiles each would need."""
+    """The blocks that are too large for a task or cheaper to split than to compare, with their tiles."""
     offsets = (F.col("long_drops") + 1) * (F.col("short_drops") + 1)
     sizes = entries.groupBy("block").agg(
         F.count_if("is_longer").alias("longer"),
         F.count_if(~F.col("is_longer")).alias("shorter"),
         F.sum(F.when(F.col("is_longer"), _drops() + 1).otherwise(offsets)).alias("rows_if_split"),
     )
-    comparisons = F.col("longer").cast("double") * F.col("shorter")
-    return sizes.where(comparisons > F.col("rows_if_split") * COMPARISONS_PER_SHUFFLED_ROW).select(
-        "block", F.ceil(F.col("longer") / TEXTS_PER_TILE).alias("tiles")
-    )
+    longer, shorter = F.col("longer"), F.col("shorter")
+    is_costly = longer.cast("double") * shorter > F.col("rows_if_split") * COMPARISONS_PER_SHUFFLED_ROW
+    crowded = sizes.where(is_costly | (longer + shorter > MAX_BLOCK_ENTRIES))
+    tiles = [F.ceil(side / TEXTS_PER_TILE).alias(name) for side, name in zip((longer, shorter), _TILES)]
+    return crowded.select("block", *tiles)
 
 
 def _split(entries: DataFrame) -> DataFrame:

@@ -28,6 +28,12 @@ def with_zscore(rows: DataFrame, value: str, by: str, name: str, spread_by: str)
     return attach(rows, optional={by: moments}, spread_by=spread_by).select(*rows.columns, score.alias(name))
 
 
+def standardised(rows: DataFrame, value: str) -> Column:
+    """``value`` scaled to mean 0 and variance 1 over all ``rows``; 0 if it does not vary."""
+    centre, deviation = rows.agg(F.avg(value), F.when(_varies(F.col(value)), F.stddev_pop(value))).first()
+    return (F.col(value) - centre) / deviation if deviation else F.lit(0.0)
+
+
 def histogram(rows: DataFrame, value: str, bins: int) -> DataFrame:
     """Count an integer or money column in ``bins`` bins of equal width, empty ones included.
 
@@ -118,19 +124,19 @@ def fit_line(rows: DataFrame, x: str, y: str) -> DataFrame:
 
 def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The Pearson correlation of each two ``features`` over the rows that have both, all in one pass."""
-    cells = []
-    for first, second in combinations(features, 2):
-        both = F.col(first).isNotNull() & F.col(second).isNotNull()
-        cells.append(
-            F.struct(
-                F.lit(first).alias("feature_a"),
-                F.lit(second).alias("feature_b"),
-                F.count_if(both).alias("pair_count"),
-                _pearson(F.when(both, F.col(first)), F.when(both, F.col(second))).alias("correlation"),
-            )
-        )
-    numbers = rows.select(*[F.col(name).cast("double") for name in features])
-    return numbers.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    pairs = list(combinations(features, 2))
+    values = F.array(*[F.struct(F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs])
+    measured = (
+        rows.select(*[F.col(name).cast("double") for name in features])
+        .select(F.posexplode(values).alias("pair_no", "values"))
+        .select("pair_no", "values.*")
+        .dropna()
+        .groupBy("pair_no")
+        .agg(F.count("*").alias("pair_count"), _pearson(F.col("x"), F.col("y")).alias("correlation"))
+    )
+    labels = [(number, *pair) for number, pair in enumerate(pairs)]
+    names = local_frame(rows.sparkSession, labels, "pair_no int, feature_a string, feature_b string")
+    return names.join(measured, "pair_no", "left").fillna(0, ["pair_count"]).drop("pair_no")
 
 
 def attribute_lift(rows: DataFrame, attributes: Mapping[str, Column], size: Column, hits: Column) -> DataFrame:

@@ -70,8 +70,7 @@ def brand_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_similar_pairs(spark: SparkSession, data_dir: str, threshold: int = MATCH_SCORE) -> DataFrame:
     """Every pair of normal forms that scores at least 90, whatever their lengths, for a person to judge."""
-    forms = materialize(_spellings(spark, data_dir).select("form").distinct())
-    pairs = similar_pairs(forms, "form", threshold).toDF("form_a", "form_b", "score")
+    pairs = similar_pairs(_spellings(spark, data_dir), "form", threshold).toDF("form_a", "form_b", "score")
     return pairs.withColumn("length_gap", F.abs(F.length("form_a") - F.length("form_b")))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.functions.records import csv_values, json_members
+from stockloom.functions.records import csv_values, json_values
 from stockloom.operators.ordering import with_position
 from stockloom.operators.reshape import conform
 from stockloom.schemas import SCHEMAS, SCRAPED_FIELDS
@@ -15,25 +15,17 @@ STAGING_TABLE = "raw_catalog"
 QUARANTINE_TABLE = "catalog_quarantine"
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
-    """Add a ``record`` struct of the scraped fields, which is null where the payload is malformed."""
-    payloads = {name: F.when(F.col("feed_format") == name, F.col("payload")) for name in ("json", "csv")}
-    parsed = feed.select(
-        "*",
-        json_members(payloads["json"], list(SCRAPED_FIELDS)).alias("members"),
-        csv_values(payloads["csv"], len(SCRAPED_FIELDS)).alias("values"),
-    )
-    named = F.struct(*[F.col("values")[index].alias(name) for index, name in enumerate(SCRAPED_FIELDS)])
-    record = F.coalesce("members", F.when(F.col("values").isNotNull(), named))
-    return parsed.select(*feed.columns, record.alias("record"))
-
-
 def ingest_feed(feed: DataFrame, warehouse: Warehouse) -> None:
     """Replace the staging table with the feed's valid records, and the quarantine with the others."""
-    is_rejected = F.col("record").isNull()
-    records = materialize(parse_feed(feed).withColumn("payload", F.when(is_rejected, F.col("payload"))))
-    landed = records.where(~is_rejected).select(F.col("feed_id").alias("id_raw"), "record.*")
-    rejected = records.where(is_rejected).drop("record")
+    as_json, as_csv = (F.when(F.col("feed_format") == name, F.col("payload")) for name in ("json", "csv"))
+    values = F.coalesce(json_values(as_json, list(SCRAPED_FIELDS)), csv_values(as_csv, len(SCRAPED_FIELDS)))
+    is_rejected = F.col("values").isNull()
+    records = materialize(
+        feed.withColumn("values", values).withColumn("payload", F.when(is_rejected, F.col("payload")))
+    )
+    fields = [F.col("values")[index].alias(name) for index, name in enumerate(SCRAPED_FIELDS)]
+    landed = records.where(~is_rejected).select(F.col("feed_id").alias("id_raw"), *fields)
+    rejected = records.where(is_rejected).drop("values")
     warehouse.publish({STAGING_TABLE: _staged(landed), QUARANTINE_TABLE: rejected})
 
 

@@ -27,7 +27,7 @@ RECENCY_TIERS = ("High", "Mid", "Low")
 
 def sales_kpis(lines: DataFrame, selections: Mapping[str, Selection] = SAVED_SELECTIONS) -> DataFrame:
     """One row per named selection, even an empty one, all from a single pass over the lines."""
-    matching = F.array(*[F.when(each.sales_filter(), name) for name, each in selections.items()])
+    matching = F.array(*[F.when(each.matches(), name) for name, each in selections.items()])
     totals = (
         lines.withColumn("selection", F.explode(matching))
         .where(F.col("selection").isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockloom.operators.reshape import stack
 from stockloom.plans.dashboard import panels
 from stockloom.plans.dashboard.selection import EVERYTHING, Selection
-from stockloom.plans.model import star_lines, stock_rows
+from stockloom.plans.model import star_lines
 from stockloom.session import in_parallel
 from stockloom.sources.scratch import local_frame, materialize
 from stockloom.sources.warehouse import open_tables, open_warehouse
@@ -36,7 +36,7 @@ PANELS = (
 _ORDER_COLUMNS = ("order_id", "order_date", "order_time", "customer_id", "payment_method")
 _AMOUNT_COLUMNS = ("quantity", "total_amount", "total_cost", "profit")
 _NAME_COLUMNS = ("store_name", "store_type", "product_name", "category_name")
-_STOCK_COLUMNS = ("inventory_id", "snapshot_date", "store_name", "product_name", "stock_on_hand", "reorder_point")
+_COUNT_COLUMNS = ("inventory_id", "snapshot_date", "stock_on_hand", "reorder_point")
 
 
 def dashboard_refresh(
@@ -48,11 +48,10 @@ def dashboard_refresh(
     state of the input. If there are no sales at all, nothing is stored and the list is empty.
     """
     tables = open_tables(spark, data_dir)
-    every_line = star_lines(tables)
-    lines = every_line.where(selection.sales_filter()).select(*_ORDER_COLUMNS, *_AMOUNT_COLUMNS, *_NAME_COLUMNS)
-    stock = stock_rows(tables).where(selection.stock_filter()).select(*_STOCK_COLUMNS)
+    lines = selection.lines(tables).select(*_ORDER_COLUMNS, *_AMOUNT_COLUMNS, *_NAME_COLUMNS)
+    stock = selection.stock(tables).select(*_COUNT_COLUMNS, "store_name", "product_name")
     stars = in_parallel(spark, {"sales": partial(materialize, lines), "stock": partial(materialize, stock)})
-    if stars["sales"].isEmpty() and every_line.isEmpty():
+    if stars["sales"].isEmpty() and star_lines(tables).isEmpty():
         logger.warning("There are no sales in %s, so the dashboard was not refreshed.", data_dir)
         return local_frame(spark, [], "result_name string, page_no int, row_count bigint")
 

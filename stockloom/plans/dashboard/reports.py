@@ -10,7 +10,7 @@ from stockloom.operators.ordering import with_position
 from stockloom.operators.reshape import as_report
 from stockloom.plans.dashboard import panels
 from stockloom.plans.dashboard.selection import EVERYTHING, SAVED_SELECTIONS, Selection
-from stockloom.plans.model import categorised_products, star_lines, stock_rows
+from stockloom.plans.model import categorised_products
 from stockloom.sources.scratch import materialize
 from stockloom.sources.warehouse import open_tables
 
@@ -120,8 +120,8 @@ def low_stock_alerts(spark: SparkSession, data_dir: str, selection: Selection =
 
 
 def _lines(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
-    return star_lines(open_tables(spark, data_dir)).where(selection.sales_filter())
+    return selection.lines(open_tables(spark, data_dir))
 
 
 def _stock(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
-    return stock_rows(open_tables(spark, data_dir)).where(selection.stock_filter())
+    return selection.stock(open_tables(spark, data_dir))

@@ -3,10 +3,12 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.dates import within_days
+from stockloom.plans.model import star_lines, stock_rows
+from stockloom.sources.tables import Tables
 
 
 @dataclass(frozen=True)
@@ -18,13 +20,18 @@ class Selection:
     store: str | None = None
     category: str | None = None
 
-    def sales_filter(self) -> Column:
+    def matches(self) -> Column:
+        """Whether a star line is selected."""
         in_range = within_days("order_date", self.first_day, self.last_day)
-        return in_range & self.stock_filter() & _equals("category_name", self.category)
+        return in_range & _equals("store_name", self.store) & _equals("category_name", self.category)
 
-    def stock_filter(self) -> Column:
-        """Stock is narrowed by store only, so that its history stays whole."""
-        return _equals("store_name", self.store)
+    def lines(self, tables: Tables) -> DataFrame:
+        """The selected star lines."""
+        return star_lines(tables, self.first_day, self.last_day).where(self.matches())
+
+    def stock(self, tables: Tables) -> DataFrame:
+        """The selected stock rows. They are narrowed by store only, so that their history stays whole."""
+        return stock_rows(tables).where(_equals("store_name", self.store))
 
 
 EVERYTHING = Selection()

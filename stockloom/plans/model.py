@@ -5,12 +5,14 @@ or categories drop out. The reporting model keeps every sale and shows what is u
 """
 
 from collections.abc import Sequence
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.brands import short_brand
+from stockloom.functions.dates import within_days
 from stockloom.functions.products import category_group
 from stockloom.operators.joins import attach
 from stockloom.operators.quantiles import bin_label, quantiles
@@ -72,10 +74,12 @@ def product_totals(
     return attach(totals, optional={"product_id": products_with(tables, *columns)})
 
 
-def star_lines(tables: Tables) -> DataFrame:
+def star_lines(tables: Tables, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
     """The sales whose store, product and category are all known, with their names and the store's type."""
-    dimensions = {"store_id": tables.read("dim_store"), "product_id": categorised_products(tables, "product_name")}
-    return attach(tables.read("fact_sales"), required=dimensions, spread_by="transaction_id")
+    sales = tables.read("fact_sales").where(within_days("order_date", first_day, last_day))
+    products = categorised_products(tables, "product_name")
+    dimensions = {"store_id": tables.read("dim_store"), "product_id": products}
+    return attach(sales, required=dimensions, spread_by="transaction_id")
 
 
 def stock_rows(tables: Tables) -> DataFrame:

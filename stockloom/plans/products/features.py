@@ -8,15 +8,11 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.measures import measures
 from stockloom.functions.numbers import ratio
-from stockloom.operators.learning import (
-    fit_vocabulary,
-    principal_components,
-    term_weights,
-    with_clusters,
-    with_tfidf,
-)
+from stockloom.operators.kmeans import with_clusters
+from stockloom.operators.pca import fit_axes
 from stockloom.operators.reshape import as_report
-from stockloom.operators.statistics import with_zscore
+from stockloom.operators.statistics import standardised, with_zscore
+from stockloom.operators.tfidf import fit_vocabulary, term_weights, with_tfidf
 from stockloom.plans.model import categorised_products
 from stockloom.schemas import SCHEMAS
 from stockloom.sources.scratch import local_frame, materialize
@@ -44,11 +40,13 @@ def learn_features(tables: Tables, stop_words: Collection[str] = STOP_WORDS) ->
     if products.isEmpty():
         return local_frame(tables.spark, [], SCHEMAS[FEATURE_TABLE])
 
-    scored = with_zscore(products, "base_price", "category_id", "price_zscore", spread_by="product_id")
-    described = _with_components(scored.select("product_id", "price_zscore", "description_clean"), stop_words)
-    features = F.array_prepend("components", F.col("price_zscore")).alias("features")
-    points = described.select("product_id", "price_zscore", features)
-    return with_clusters(points, "product_id", "features", CLUSTERS, CLUSTER_STARTS, CLUSTER_SEED, "cluster_id")
+    described = _with_components(products, stop_words, unit_variance=True)
+    scored = with_zscore(described, "base_price", "category_id", "price_zscore", spread_by="product_id")
+    features = F.array_prepend("components", standardised(scored, "price_zscore"))
+    points = scored.select("product_id", "price_zscore", features.alias("features"))
+    return with_clusters(
+        points, "product_id", "features", "cluster_id", clusters=CLUSTERS, starts=CLUSTER_STARTS, seed=CLUSTER_SEED
+    )
 
 
 def description_tfidf(spark: SparkSession, data_dir: str, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
@@ -98,8 +96,10 @@ def _priced_products(tables: Tables) -> DataFrame:
     return products.where(F.col("base_price").isNotNull())
 
 
-def _with_components(products: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def _with_components(products: DataFrame, stop_words: Collection[str], unit_variance: bool = False) -> DataFrame:
     """Replace ``description_clean`` by its ``components``."""
     vocabulary = fit_vocabulary(products, "description_clean", VOCABULARY_SIZE, stop_words)
-    weighted = materialize(with_tfidf(products, "description_clean", vocabulary).drop("description_clean", "counts"))
-    return principal_components(weighted, "weights", len(vocabulary.terms), COMPONENTS, "components")
+    weighted = materialize(with_tfidf(products, "description_clean", vocabulary).drop("counts"))
+    vector = ("term_ids", "weights")
+    axes = fit_axes(weighted, *vector, len(vocabulary.terms), COMPONENTS)
+    return weighted.withColumn("components", axes.project(*vector, unit_variance)).drop(*vector)

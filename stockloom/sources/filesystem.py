@@ -10,7 +10,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._location = location
+        self.location = location
         self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -42,11 +42,16 @@ class SharedPath:
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(self._location)
-
-    def create_temporary_child(self, prefix: str) -> str:
-        """Make a new, uniquely named folder in this one. It is removed when the application ends."""
-        child = SharedPath(self._spark, f"{self._location.rstrip('/')}/{prefix}-{uuid4().hex}")
-        self._files.mkdirs(child._path)
-        self._files.deleteOnExit(child._path)
-        return child._location
+            raise FileExistsError(self.location)
+
+
+class TemporaryFolder(SharedPath):
+    """A new, uniquely named folder inside ``parent``, removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

@@ -2,15 +2,17 @@
 
 import re
 import tempfile
+import threading
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stockloom.sources.filesystem import SharedPath
+from stockloom.sources.filesystem import TemporaryFolder
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_folder_lock = threading.Lock()
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -27,11 +29,18 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own scratch folder, which goes when the application ends."""
-    shared = checkpoint_folder(spark)
-    key = (spark.sparkContext.applicationId, shared)
-    if key not in _application_folders:
-        _application_folders[key] = SharedPath(spark, shared).create_temporary_child("stockloom")
-    return f"{_application_folders[key]}/{label}-{uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    with _folder_lock:
+        if application not in _application_folders:
+            _application_folders[application] = TemporaryFolder(spark, checkpoint_folder(spark), "stockloom")
+        return f"{_application_folders[application].location}/{label}-{uuid4().hex}"
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Free a long-lived application's scratch space. Results returned so far can no longer be read."""
+    with _folder_lock:
+        if folder := _application_folders.pop(spark.sparkContext.applicationId, None):
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

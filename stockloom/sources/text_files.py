@@ -38,7 +38,7 @@ def read_files(spark: SparkSession, folder: str, file_format: str, schema: Struc
     if file_format not in READ_OPTIONS:
         raise ValueError(f"Unknown format {file_format!r}. Known formats: {', '.join(READ_OPTIONS)}.")
     if not SharedPath(spark, folder).exists():
-        raise FileNotFoundError(folder)
+        raise FileNotFoundError(f"There is no folder {folder}.")
     return spark.read.load(folder, format=file_format, schema=schema, **READ_OPTIONS[file_format])
 
 

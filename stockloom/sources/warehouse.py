@@ -22,6 +22,8 @@ from stockloom.sources.partitions import Partitioning, Partitions
 from stockloom.sources.scratch import local_frame, scratch_path
 from stockloom.sources.tables import ParquetFolder, Tables
 
+LOAD_MODES = ("append", "replace", "fail")
+
 _COMMITS = "_commits"
 _PARTITION = "partition_key"
 _commit_lock = threading.Lock()
@@ -93,7 +95,7 @@ class Warehouse(Tables):
 
     def change_for(self, name: str, rows: DataFrame, mode: str) -> DataFrame | Load:
         """What to publish in order to load ``rows`` in one of the modes of ``write``."""
-        if mode not in ("append", "replace", "fail"):
+        if mode not in LOAD_MODES:
             raise ValueError(f"Unknown load mode {mode!r}.")
         if mode == "fail" and self.has(name):
             raise TableExistsError(f"Table {name} already exists in {self.root}.")

@@ -42,21 +42,22 @@ def load_sales(warehouse: Warehouse, batch: DataFrame, progress: Progress, data_
     """
     by_month = Partitioning.by_month("order_date")
     months = by_month.touched_by(batch)
-    fresh = batch.distinct()
+    fresh = batch.dropDuplicates(["transaction_id"])
     for table in filter(warehouse.has, (SALES_TABLE, QUARANTINE_TABLE)):
         fresh = fresh.join(warehouse.read(table, months), "transaction_id", "left_anti")
 
-    is_loaded = F.col("status") == "loaded"
-    with cached(with_load_status(fresh, open_tables(warehouse.spark, data_dir))) as lines:
+    faults = broken_keys(batch, open_tables(warehouse.spark, data_dir))
+    is_sound = F.col("status").isNull()
+    with cached(fresh.join(faults, "transaction_id", "left")) as lines:
         changes = {
-            SALES_TABLE: Load(lines.where(is_loaded).drop("status"), by_month),
-            QUARANTINE_TABLE: Load(lines.where(~is_loaded), by_month),
+            SALES_TABLE: Load(lines.where(is_sound).drop("status"), by_month),
+            QUARANTINE_TABLE: Load(lines.where(~is_sound), by_month),
         }
         warehouse.publish(changes, progress)
 
 
-def with_load_status(lines: DataFrame, dimensions: Tables) -> DataFrame:
-    """Add a ``status`` naming the first broken key, or ``loaded``. Only the product may not be null."""
+def broken_keys(lines: DataFrame, dimensions: Tables) -> DataFrame:
+    """The transactions with an unknown key, and a ``status`` naming the first. Only the product is a must."""
     known = {
         f"{name}_id": dimensions.read(f"dim_{name}").select(f"{name}_id", F.lit(True).alias(f"has_{name}"))
         for name in ("product", "store", "customer")
@@ -65,9 +66,9 @@ def with_load_status(lines: DataFrame, dimensions: Tables) -> DataFrame:
         F.when(F.col("has_product").isNull(), "unknown_product")
         .when(F.col("store_id").isNotNull() & F.col("has_store").isNull(), "unknown_store")
         .when(F.col("customer_id").isNotNull() & F.col("has_customer").isNull(), "unknown_customer")
-        .otherwise("loaded")
     )
-    return attach(lines, optional=known, spread_by="transaction_id").select(*lines.columns, status.alias("status"))
+    checked = attach(lines, optional=known, spread_by="transaction_id")
+    return checked.select("transaction_id", status.alias("status")).dropna().distinct()
 
 
 def add_to_daily_revenue(warehouse: Warehouse, batch: DataFrame, progress: Progress, data_dir: str) -> None:

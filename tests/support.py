@@ -1,7 +1,9 @@
 """Building small tables for tests, and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,9 +11,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockloom.schemas import MONEY, SCHEMAS
+from stockloom.sources.scratch import local_frame
 
 SOURCE_TABLES = (
     "catalog_feed",
@@ -58,6 +62,36 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     return str(folder)
 
 
+def table_frame(spark: SparkSession, name: str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, data_type: str = "string"
+) -> list:
+    """What a column expression gives for each of the values."""
+    inputs = local_frame(spark, list(enumerate(values)), f"number int, value {data_type}").repartition(1)
+    return [row[1] for row in sorted(inputs.select("number", function(F.col("value"))).collect())]
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def read_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
