@@ -19,7 +19,7 @@ from stockloom.sources.scratch import materialize
 # The task functions travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SEEDING_POINTS = 2000
+SEEDING_POINTS = 300
 MAX_PASSES = 100
 
 # A start has converged when a pass raises the variance that it explains by less than this share.

@@ -37,8 +37,11 @@ def claim_followers(links: DataFrame) -> DataFrame:
     followers = []
     open_links = links
     while remaining := open_links.count():
-        claimed = materialize(_sweep(open_links, math.ceil(remaining / LINKS_PER_RANGE)))
+        ranges = math.ceil(remaining / LINKS_PER_RANGE)
+        claimed = materialize(_sweep(open_links, ranges))
         followers.append(claimed)
+        if ranges == 1:
+            break
         open_links = materialize(_without(_without(open_links, "earlier", claimed), "later", claimed))
 
     # Leaders are assigned last, because one found in a late sweep may come before one found early.

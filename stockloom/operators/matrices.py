@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
 
@@ -12,15 +14,15 @@ def sum_over_batches(
 ) -> np.ndarray:
     """Add up the ``contribution`` of every batch of rows.
 
-    Each task sums its own batches, and Spark sums the tasks' cells, so only one matrix is ever collected.
+    Each task sums its own batches, and Spark sums the tasks' matrices, so only one matrix is ever collected.
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = sum(map(contribution, batches), np.zeros(shape)).ravel()
-        filled = np.flatnonzero(cells)
-        yield pa.record_batch({"cell": filled, "value": cells[filled]})
+        subtotal = sum(map(contribution, batches), np.zeros(shape)).reshape(shape[0], -1)
+        yield pa.record_batch({"row": np.arange(shape[0]), "values": list(subtotal)})
 
-    sums = rows.mapInArrow(add_up, "cell long, value double").groupBy("cell").sum("value").toArrow()
+    subtotals = rows.mapInArrow(add_up, "row long, values array<double>")
     total = np.zeros(shape)
-    total.flat[sums.column(0).to_numpy()] = sums.column(1).to_numpy()
+    for row, values in subtotals.groupBy("row").agg(Summarizer.sum(array_to_vector("values"))).collect():
+        total[row] = values.toArray().reshape(shape[1:])
     return total

@@ -1,24 +1,24 @@
 """Exact quantiles of a column of any size, without sorting it or gathering its values in one task.
 
-The first pass counts the values in logarithmic bins. Each later pass counts again, in finer bins, inside
-only those bins that hold a wanted rank, until that rank is a bin's smallest or largest value. Every pass
-is a map-side aggregation into a bounded histogram, and two or three are usually enough.
+The first pass counts the values in narrow logarithmic bins and finds the bins that hold a wanted rank. Each
+later pass counts again, in finer bins, inside those alone, until the rank is a bin's smallest or largest
+value. Every pass is a map-side aggregation into a histogram of bounded size, of which only the few wanted
+bins are collected. One or two passes are usually enough.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 Number = int | float | Decimal
 
-COARSE_BINS_PER_E_FOLD = 64
-FINE_BINS = 4096
+COARSE_BINS_PER_E_FOLD = 8192
+FINE_BINS = 65536
 
 
 @dataclass(frozen=True)
@@ -35,17 +35,6 @@ class Quantile:
         return Fraction(self.lower) + self.fraction * (Fraction(self.upper) - Fraction(self.lower))
 
 
-@dataclass(frozen=True)
-class _Search:
-    """The wanted ``ranks`` of a group, known to lie among its values from ``low`` to ``high``."""
-
-    group: Hashable
-    ranks: frozenset[int]
-    rows_below: int = 0
-    low: Number | None = None
-    high: Number | None = None
-
-
 def equal_parts(count: int) -> list[Fraction]:
     """The probabilities that cut a column into ``count`` equal parts."""
     return [Fraction(step, count) for step in range(1, count)]
@@ -77,25 +66,26 @@ def grouped_quantiles(
         (F.col(weight) if weight else F.lit(1)).alias("weight"),
     ).dropna(subset="value")
 
-    histograms = _histograms(values, F.col("group"), _coarse_bin())
-    sizes = {group: sum(each.size for each in bins) for group, bins in histograms.items()}
-    positions = {group: [p * (size - 1) for p in probabilities] for group, size in sizes.items()}
-    counted = [
-        (_Search(group, frozenset([*map(math.floor, wanted), *map(math.ceil, wanted)])), histograms[group])
-        for group, wanted in positions.items()
-    ]
-
-    found = defaultdict(dict)
-    while counted:
-        searches = []
-        for search, bins in counted:
-            settled, narrowed = _narrow(search, bins, rank_error * sizes[search.group])
-            found[search.group].update(settled)
-            searches += narrowed
-        counted = _count_within(values, searches) if searches else []
+    bins = _wanted_bins(_in_coarse_bins(values), probabilities)
+    positions = {each.group: [p * (each.total - 1) for p in probabilities] for each in bins}
+
+    found = {}
+    while bins:
+        unsettled = []
+        for each in bins:
+            last = each.first + each.size - 1
+            ranks = {end(at) for at in positions[each.group] for end in (math.floor, math.ceil)}
+            for rank in (rank for rank in ranks if each.first <= rank <= last):
+                if rank == last:
+                    found[each.group, rank] = each.high
+                elif each.low == each.high or rank - each.first <= rank_error * each.total:
+                    found[each.group, rank] = each.low
+                elif each not in unsettled:
+                    unsettled.append(each)
+        bins = _wanted_bins(_in_fine_bins(values, unsettled), probabilities) if unsettled else []
 
     return {
-        group: [Quantile(found[group][math.floor(at)], found[group][math.ceil(at)], at % 1) for at in wanted]
+        group: [Quantile(found[group, math.floor(at)], found[group, math.ceil(at)], at % 1) for at in wanted]
         for group, wanted in positions.items()
     }
 
@@ -114,49 +104,43 @@ def bin_label(value: Column, edges: Sequence[Quantile], labels: Sequence[str]) -
     return F.get(F.lit(list(labels)), bin_number(value, edges) - 1)
 
 
-def _coarse_bin() -> Column:
+def _in_coarse_bins(values: DataFrame) -> DataFrame:
     value = F.col("value").cast("double")
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * COARSE_BINS_PER_E_FOLD)
+    bin_no = F.floor(F.signum(value) * F.log1p(F.abs(value)) * COARSE_BINS_PER_E_FOLD)
+    return values.withColumns({"bin": bin_no, "below": F.lit(0), "above": F.lit(0)})
 
 
-def _count_within(values: DataFrame, searches: list[_Search]) -> list[tuple[_Search, list[Row]]]:
-    """One pass that gives every search a fine histogram of its own range."""
+def _in_fine_bins(values: DataFrame, parents: list[Row]) -> DataFrame:
+    """The values inside the ``parents``, with the number of rows ``below`` and ``above`` their parent."""
     value = F.col("value")
     places = []
-    for number, search in enumerate(searches):
-        inside = F.col("group").eqNullSafe(search.group) & value.between(search.low, search.high)
-        fine_bin = F.floor((value - search.low).cast("double") / float(search.high - search.low) * FINE_BINS)
-        places.append(F.when(inside, F.struct(F.lit(number).alias("search"), fine_bin.alias("bin"))))
+    for parent in parents:
+        inside = F.col("group").eqNullSafe(parent.group) & value.between(parent.low, parent.high)
+        share = (value - parent.low).cast("double") / float(parent.high - parent.low)
+        place = F.struct(
+            F.floor(share * FINE_BINS).alias("bin"),
+            F.lit(parent.first).alias("below"),
+            F.lit(parent.total - parent.first - parent.size).alias("above"),
+        )
+        places.append(F.when(inside, place))
     placed = values.withColumn("place", F.coalesce(*places)).where(F.col("place").isNotNull())
-    histograms = _histograms(placed, F.col("place.search"), F.col("place.bin"))
-    return [(search, histograms[number]) for number, search in enumerate(searches)]
+    return placed.select(*values.columns, "place.*")
 
 
-def _histograms(values: DataFrame, owner: Column, bin_no: Column) -> dict[Hashable, list[Row]]:
-    counts = values.groupBy(owner.alias("owner"), bin_no.alias("bin")).agg(
-        F.sum("weight").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+def _wanted_bins(binned: DataFrame, probabilities: Sequence[Fraction]) -> list[Row]:
+    """The bins at or beside a quantile, each with its ``first`` rank from 0 and its group's ``total``."""
+    siblings = Window.partitionBy("group", "below").orderBy("bin")
+    size, first, total = F.col("size"), F.col("first"), F.col("total")
+    all_siblings = siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranks = {
+        "first": F.col("below") + F.sum(size).over(siblings) - size,
+        "total": F.col("below") + F.sum(size).over(all_siblings) + F.col("above"),
+    }
+    shares = F.lit([float(probability) for probability in probabilities])
+    return (
+        binned.groupBy("group", "below", "above", "bin")
+        .agg(F.sum("weight").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumns(ranks)
+        .where(F.exists(shares, lambda share: (share * (total - 1)).between(first - 1, first + size)))
+        .collect()
     )
-    histograms = defaultdict(list)
-    for row in sorted(counts.collect(), key=lambda row: row.bin):
-        histograms[row.owner].append(row)
-    return histograms
-
-
-def _narrow(search: _Search, bins: list[Row], slack: float) -> tuple[dict[int, Number], list[_Search]]:
-    """Read off the ranks that the histogram settles, and confine each of the others to its bin."""
-    settled, narrowed = {}, []
-    first = search.rows_below
-    for each in bins:
-        last = first + each.size - 1
-        unsettled = set()
-        for rank in (rank for rank in search.ranks if first <= rank <= last):
-            if rank == last:
-                settled[rank] = each.high
-            elif rank - first <= slack or each.low == each.high:
-                settled[rank] = each.low
-            else:
-                unsettled.add(rank)
-        if unsettled:
-            narrowed.append(_Search(search.group, frozenset(unsettled), first, each.low, each.high))
-        first = last + 1
-    return settled, narrowed

@@ -21,6 +21,7 @@ logger = logging.getLogger(__name__)
 
 MIN_AUDITED_LENGTH = 3
 MIN_LINKED_PERCENT = 95
+LOGGED_COLLISIONS = 10
 
 
 def check_master(
@@ -75,9 +76,12 @@ def brand_similar_pairs(spark: SparkSession, data_dir: str, threshold: int = MAT
 
 
 def brand_fuzzy_audit(spark: SparkSession, data_dir: str, threshold: int = MATCH_SCORE) -> DataFrame:
-    """Clusters of near-identical raw brands with all their spellings, each led by its oldest form."""
+    """Clusters of near-identical raw brands with all their spellings, each led by its oldest form.
+
+    It also logs ``brand_dedup_summary`` and the largest of the ``brand_name_collisions``.
+    """
     spellings = materialize(_spellings(spark, data_dir))
-    logger.info("Raw brand list: %s", _summary(spellings).first().asDict())
+    _log_exact_duplicates(spellings)
 
     long_enough = spellings.where(F.length("form") >= MIN_AUDITED_LENGTH)
     forms = materialize(long_enough.groupBy("form").agg(F.min("brand_id").alias("first_id")))
@@ -117,6 +121,13 @@ def _summary(spellings: DataFrame) -> DataFrame:
     )
 
 
+def _log_exact_duplicates(spellings: DataFrame) -> None:
+    logger.info("Raw brand list: %s", _summary(spellings).first().asDict())
+    forms = spellings.groupBy("form").agg(F.count("*").alias("count"), F.min("brand_name"), F.max("brand_name"))
+    for shared in forms.where(F.col("count") > 1).orderBy(F.desc("count"), "form").take(LOGGED_COLLISIONS):
+        logger.info("The form %r is shared by %d brands, from %r to %r.", *shared)
+
+
 def _verdict(check: str, observed: Column, passes: Column, otherwise: str) -> list[Column]:
     status = F.when(passes, "PASS").otherwise(otherwise)
     return [F.lit(check).alias("check_name"), observed.cast("double").alias("observed"), status.alias("status")]

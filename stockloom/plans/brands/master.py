@@ -58,13 +58,12 @@ def resolve_brands(brands: DataFrame) -> ResolvedBrands:
 
     A master is named after its spelling with the most capitals, and among those the last by code point.
     """
-    spellings = materialize(brands.select("brand_id", "brand_name", normal_form(F.col("brand_name")).alias("form")))
-    spellings = spellings.where(F.col("form") != "")
-    candidate = F.struct(uppercase_count(F.col("brand_name")).alias("capitals"), "brand_name")
-    forms = materialize(spellings.groupBy("form").agg(F.max(candidate).alias("best")))
-
-    pairs = similar_pairs(forms, "form", MATCH_SCORE, MATCH_LENGTH_GAP)
+    spellings = brands.withColumn("form", normal_form(F.col("brand_name")))
+    pairs = similar_pairs(spellings, "form", MATCH_SCORE, MATCH_LENGTH_GAP)
     claims = claim_followers(pairs.withColumnsRenamed({"text_a": "earlier", "text_b": "later"}))
+
+    candidate = F.struct(uppercase_count(F.col("brand_name")).alias("capitals"), "brand_name")
+    forms = spellings.where(F.col("form") != "").groupBy("form").agg(F.max(candidate).alias("best"))
     led = forms.join(claims.toDF("form", "leader"), "form", "left")
     led = materialize(led.withColumn("leader", F.coalesce("leader", "form")))
 
