@@ -101,6 +101,11 @@ def merge_counts(options: argparse.Namespace) -> None:
     merge_stock_counts(Warehouse(spark, options.warehouse), counts)
 
 
+def compact(options: argparse.Namespace) -> None:
+    """Gather the many small loads of a table, while its stream is stopped."""
+    Warehouse(build_session(), options.warehouse).compact(options.table)
+
+
 def refresh(options: argparse.Namespace) -> None:
     """Refresh the catalog, the brands and the customer segments."""
     spark = build_session()
@@ -153,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     command("setup", setup, warehouse)
     command("sql", query, data, output).add_argument("text")
     command("merge-counts", merge_counts, warehouse).add_argument("folder")
+    command("compact", compact, warehouse).add_argument("table")
 
     options = command("run", run, data, output)
     options.add_argument("name", choices=JOBS, metavar="NAME", help="one of those that 'list' shows")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.operators.joins import attach, tiled_join
+from stockloom.session import shuffle_partitions
 from stockloom.sources.scratch import materialize
 
 ORDINARY_BASKET_ITEMS = 200
@@ -64,7 +65,8 @@ def _tiled_pairs(entries: DataFrame, tile_items: int) -> DataFrame:
     tiles = F.ceil(F.col("size") / tile_items)
     tiled = entries.select("basket", "item", tiles.alias("left_tiles"), tiles.alias("right_tiles"))
     first, second = (tiled.withColumnRenamed("item", end) for end in _PAIR)
-    return tiled_join(first, second, "basket", *_PAIR).where(F.col("item_a") < F.col("item_b")).select(*_PAIR)
+    matches = tiled_join(first, second, "basket", *_PAIR, shuffle_partitions(entries.sparkSession))
+    return matches.where(F.col("item_a") < F.col("item_b")).select(*_PAIR)
 
 
 def _set_aside_sightings(pairs: DataFrame, set_aside: DataFrame, large: DataFrame) -> DataFrame:

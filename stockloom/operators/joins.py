@@ -61,7 +61,7 @@ def fits_broadcast(dimension: DataFrame) -> bool:
 
 def hot_keys(facts: DataFrame, key: str) -> list:
     """The keys that each hold at least one part in ``MAX_HOT_KEYS`` of a sample of the facts."""
-    counts = facts.select(key).sample(HOT_KEY_SAMPLE, seed=1).rollup(key).count()
+    counts = facts.select(key).sample(fraction=HOT_KEY_SAMPLE, seed=1).rollup(key).count()
     commonest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
     sample_size = commonest[0]["count"] if commonest else 0
     floor = max(sample_size / MAX_HOT_KEYS, MIN_HOT_KEY_SIGHTINGS)
@@ -87,7 +87,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, tasks: int) -> DataFrame:
     """An inner join for keys that repeat on both sides, with each key's matches cut into a grid of tiles.
 
     Both sides carry their key's ``left_tiles`` and ``right_tiles``. A row falls into one of its own side's
@@ -104,7 +104,6 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_
     rows = left.withColumns({"left_tiles": own(left_id, "left_tiles"), "right_tiles": every("right_tiles")})
     columns = right.withColumns({"left_tiles": every("left_tiles"), "right_tiles": own(right_id, "right_tiles")})
     # The work lies in the matches, so the tiles must stay apart even when their input is small.
-    tasks = shuffle_partitions(left.sparkSession)
     return rows.repartition(tasks, *tile).join(columns.repartition(tasks, *tile), tile).drop(*tile[1:])
 
 

@@ -17,13 +17,11 @@ from stockloom.sources.scratch import local_frame, materialize
 
 SortKeys = Sequence[Column | str]
 
-_BLOCK, _ROW, _FIRST_ROW, _ROWS_BEFORE, _SUM_BEFORE = _WORK_COLUMNS = (
-    "_block",
-    "_row",
-    "_first_row",
-    "_rows_before",
-    "_sum_before",
-)
+_BLOCK = "_block"
+_ROW = "_row"
+_FIRST_ROW = "_first_row"
+_ROWS_BEFORE = "_rows_before"
+_SUM_BEFORE = "_sum_before"
 
 
 def with_position(rows: DataFrame, order: SortKeys, name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -45,7 +43,7 @@ def with_running_total(
     so_far = Window.partitionBy(*by, _BLOCK).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, 0)
     added = {position: _position()} if position else {}
     added[name] = F.col(_SUM_BEFORE) + F.sum(amount).over(so_far)
-    return _blocks_with_offsets(rows, order, by, amount).withColumns(added).drop(*_WORK_COLUMNS)
+    return _blocks_with_offsets(rows, order, by, amount).withColumns(added).select(*rows.columns, *added)
 
 
 def with_rank(rows: DataFrame, value: str, name: str, by: Sequence[str] = ()) -> DataFrame:

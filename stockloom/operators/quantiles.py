@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 Number = int | float | Decimal
 
-COARSE_BINS_PER_E_FOLD = 8192
+COARSE_BINS_PER_E_FOLD = 4096
 FINE_BINS = 65536
 
 
@@ -44,8 +44,8 @@ def quantiles(
     rows: DataFrame, value: str, probabilities: Sequence[Fraction], weight: str | None = None
 ) -> list[Quantile]:
     """The quantiles of the non-null values, each counted ``weight`` times; an empty list without values."""
-    one_group = rows.withColumn("_everything", F.lit(True))
-    return grouped_quantiles(one_group, value, probabilities, "_everything", weight).get(True, [])
+    flagged = rows.withColumn("_has_value", F.col(value).isNotNull())
+    return grouped_quantiles(flagged, value, probabilities, "_has_value", weight).get(True, [])
 
 
 def grouped_quantiles(

@@ -36,8 +36,8 @@ def similar_pairs(
     """
     if not 0 < threshold <= 100:
         raise ValueError("The threshold must be above 0 and at most 100.")
-    # Each text becomes many entries, so even a list that fits in one file is dealt over all tasks.
-    tasks = shuffle_partitions(texts.sparkSession)
+    # Each text becomes many entries, so even a list that fits in one file may need many tasks.
+    tasks = min(texts.count() // TEXTS_PER_TILE + 1, shuffle_partitions(texts.sparkSession))
     dealt = texts.select(F.col(column).alias("text")).repartition(tasks, "text").distinct()
     entries = _settle(_length_blocks(dealt, threshold, max_length_gap))
 
@@ -45,7 +45,7 @@ def similar_pairs(
         "block", F.col("text").alias("other"), F.col("letters").alias("other_letters"), *_TILES
     )
     return (
-        tiled_join(entries.where("is_longer"), shorter, "block", "text", "other")
+        tiled_join(entries.where("is_longer"), shorter, "block", "text", "other", tasks)
         .where(_is_similar(threshold, max_length_gap))
         .select(F.least("text", "other").alias("text_a"), F.greatest("text", "other").alias("text_b"))
         .distinct()

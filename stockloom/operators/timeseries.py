@@ -11,8 +11,9 @@ from stockloom.functions.dates import year_month
 def calendar(span: DataFrame) -> DataFrame:
     """The date dimension for the whole years from ``first_day`` to ``last_day`` of a one-row ``span``."""
     new_years_eve = F.make_date(F.year("last_day"), F.lit(12), F.lit(31))
+    days = span.select(F.explode(F.sequence(F.trunc("first_day", "year"), new_years_eve)).alias("calendar_date"))
     day = F.col("calendar_date")
-    return span.select(F.explode(F.sequence(F.trunc("first_day", "year"), new_years_eve)).alias("calendar_date")).select(
+    return days.select(
         day,
         F.year(day).alias("year_no"),
         F.quarter(day).alias("quarter_no"),

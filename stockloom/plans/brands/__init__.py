@@ -9,7 +9,7 @@ from stockloom.plans.brands.audit import (
 )
 from stockloom.plans.brands.export import brand_export_csv
 from stockloom.plans.brands.extraction import brand_preview, brand_rebuild
-from stockloom.plans.brands.families import brand_family_revenue, brand_parents
+from stockloom.plans.brands.families import brand_family_revenue, brand_parents, canonical_brand_revenue
 from stockloom.plans.brands.master import brand_master_build, brand_master_link
 
 __all__ = [
@@ -25,4 +25,5 @@ __all__ = [
     "brand_preview",
     "brand_rebuild",
     "brand_similar_pairs",
+    "canonical_brand_revenue",
 ]

@@ -47,7 +47,7 @@ def brand_master_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the checklist on the stored brand master or, if there is none, on what a build would store."""
     tables = open_tables(spark, data_dir)
     products = tables.read("dim_product")
-    if tables.has("brand_master") and "brand_master_id" in products.columns:
+    if tables.is_loaded("brand_master") and "brand_master_id" in products.columns:
         return check_master(tables.read("brand_master"), products)
     resolved = resolve_brands(tables.read("dim_brand"))
     return check_master(resolved.masters, resolved.link(products))
@@ -70,7 +70,7 @@ def brand_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_similar_pairs(spark: SparkSession, data_dir: str, threshold: int = MATCH_SCORE) -> DataFrame:
-    """Every pair of normal forms that scores at least 90, whatever their lengths, for a person to judge."""
+    """Every pair of normal forms that scores at least 90, whatever their lengths, to be checked by hand."""
     pairs = similar_pairs(_spellings(spark, data_dir), "form", threshold).toDF("form_a", "form_b", "score")
     return pairs.withColumn("length_gap", F.abs(F.length("form_a") - F.length("form_b")))
 

@@ -40,8 +40,7 @@ def brand_rebuild(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def brand_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
     """The brands that a rebuild would give the first 20 products, or scraped rows if none are loaded."""
     tables = open_tables(spark, data_dir)
-    is_loaded = tables.has("dim_product") and not tables.read("dim_product").isEmpty()
-    table, row_id = ("dim_product", "product_id") if is_loaded else ("raw_catalog", "id_raw")
+    table, row_id = ("dim_product", "product_id") if tables.is_loaded("dim_product") else ("raw_catalog", "id_raw")
     return (
         tables.read(table)
         .select(F.col(row_id).alias("row_id"), F.lit(table).alias("source_table"), "product_name")

@@ -1,14 +1,16 @@
-"""Brand families: a parent brand, and the sub-brands whose names begin with it."""
+"""Reporting on canonical brands, and on families: a parent, and the sub-brands whose names begin with it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.brands import normal_form
+from stockloom.functions.measures import measures
 from stockloom.operators.joins import attach
 from stockloom.operators.reshape import as_report
-from stockloom.plans.brands.master import resolve_brands
+from stockloom.plans.brands.master import ResolvedBrands, current_brands
 from stockloom.plans.model import product_totals
 from stockloom.sources.scratch import materialize
+from stockloom.sources.tables import Tables
 from stockloom.sources.warehouse import open_tables
 
 # The retailer's own brand, and the sub-brand that must never be merged into it.
@@ -37,21 +39,14 @@ def with_parents(masters: DataFrame) -> DataFrame:
 
 def brand_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each canonical brand's parent by its leading words, with a flag for sub-brands."""
-    return with_parents(resolve_brands(open_tables(spark, data_dir).read("dim_brand")).masters)
+    return with_parents(current_brands(open_tables(spark, data_dir)).masters)
 
 
 def brand_family_revenue(spark: SparkSession, data_dir: str, family: str = HOUSE_BRAND) -> DataFrame:
     """Revenue per canonical brand, and a rollup in which each house brand shows its whole family's."""
     tables = open_tables(spark, data_dir)
-    resolved = resolve_brands(tables.read("dim_brand"))
-    revenues = (
-        product_totals(tables, ["total_amount"], ["brand_id"])
-        .groupBy("brand_id")
-        .agg(F.sum("total_amount").alias("total_amount"))
-        .join(resolved.spellings, "brand_id")
-        .groupBy("brand_master_id")
-        .agg(F.sum("total_amount").alias("own_revenue"))
-    )
+    resolved = current_brands(tables)
+    revenues = _master_revenue(tables, resolved).select("brand_master_id", F.col("revenue").alias("own_revenue"))
     brands = with_parents(resolved.masters).join(revenues, "brand_master_id", "left")
     brands = materialize(brands.select("brand_canonical", "brand_parent", "own_revenue"))
 
@@ -59,3 +54,20 @@ def brand_family_revenue(spark: SparkSession, data_dir: str, family: str = HOUSE
     family_revenue = brands.where(in_family).agg(F.sum("own_revenue")).scalar()
     rollup = F.when(in_family, family_revenue).otherwise(F.col("own_revenue"))
     return as_report(brands.withColumn("rollup_revenue", rollup))
+
+
+def canonical_brand_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by category and canonical brand, for a treemap. Sales that lack either stay in as null."""
+    tables = open_tables(spark, data_dir)
+    return as_report(_master_revenue(tables, current_brands(tables), "category_name").drop("brand_master_id"))
+
+
+def _master_revenue(tables: Tables, resolved: ResolvedBrands, *by: str) -> DataFrame:
+    """Revenue per master and product columns, summed per product and then per raw brand on the way."""
+    raw_brands = (
+        product_totals(tables, ["total_amount"], ["brand_id", *by])
+        .groupBy("brand_id", *by)
+        .agg(F.sum("total_amount").alias("total_amount"))
+    )
+    mastered = attach(raw_brands, optional={"brand_id": resolved.spellings})
+    return mastered.groupBy(*by, *resolved.masters.columns).agg(*measures("revenue"))

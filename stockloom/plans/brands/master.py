@@ -26,6 +26,8 @@ logger = logging.getLogger(__name__)
 MATCH_SCORE = 90
 MATCH_LENGTH_GAP = 3
 
+_MASTER_COLUMNS = ("brand_master_id", "brand_canonical")
+
 
 @dataclass(frozen=True)
 class ResolvedBrands:
@@ -71,8 +73,19 @@ def resolve_brands(brands: DataFrame) -> ResolvedBrands:
     masters = with_position(clusters, ["leader"], "brand_master_id")
     form_masters = attach(led, required={"leader": masters}, spread_by="form")
     resolved = attach(spellings, required={"form": form_masters}, spread_by="brand_id")
-    master = ["brand_master_id", "brand_canonical"]
-    return ResolvedBrands(masters.select(*master), resolved.select("brand_id", "brand_name", *master))
+    return ResolvedBrands(masters.select(*_MASTER_COLUMNS), resolved.select("brand_id", "brand_name", *_MASTER_COLUMNS))
+
+
+def current_brands(tables: Tables) -> ResolvedBrands:
+    """The stored masters, reached through their aliases. If there are none, the brands are resolved now."""
+    brands = tables.read("dim_brand")
+    if not tables.is_loaded("brand_master"):
+        return resolve_brands(brands)
+    masters = tables.read("brand_master").select(*_MASTER_COLUMNS)
+    aliases = tables.read("brand_alias").select(F.col("alias_text").alias("brand_name"), "brand_master_id")
+    aliased = attach(brands, required={"brand_name": aliases}, spread_by="brand_id")
+    resolved = attach(aliased, required={"brand_master_id": masters}, spread_by="brand_id")
+    return ResolvedBrands(masters, resolved.select("brand_id", "brand_name", *_MASTER_COLUMNS))
 
 
 def store_brand_master(source: Tables, warehouse: Warehouse) -> ResolvedBrands:
@@ -101,7 +114,7 @@ def brand_master_link(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """Rewrite the products with fresh links to their canonical brands, and return each product's."""
     warehouse = open_warehouse(spark, warehouse_dir)
     source = open_tables(spark, data_dir)
-    resolved = resolve_brands(source.read("dim_brand"))
+    resolved = current_brands(source)
     warehouse.publish({"dim_product": resolved.link(source.read("dim_product"))})
     masters = {"brand_master_id": resolved.masters}
     linked = attach(warehouse.read("dim_product"), optional=masters, spread_by="product_id")

@@ -12,8 +12,8 @@ from stockloom.operators.ordering import with_rank, with_running_total
 from stockloom.operators.reshape import as_report
 from stockloom.operators.statistics import attribute_lift
 from stockloom.operators.topk import top_k
-from stockloom.plans.customers.rfm import score_customers
-from stockloom.plans.model import products_with, sales_with_product
+from stockloom.plans.customers.rfm import current_segments
+from stockloom.plans.model import products_with, sales_with
 from stockloom.sources.scratch import materialize
 from stockloom.sources.tables import Tables
 from stockloom.sources.warehouse import open_tables
@@ -22,7 +22,7 @@ from stockloom.sources.warehouse import open_tables
 def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each RFM segment's customers and revenue, and its share of both, largest segment first."""
     segments = materialize(
-        score_customers(open_tables(spark, data_dir).read("fact_sales"))
+        current_segments(open_tables(spark, data_dir))
         .groupBy("customer_segment")
         .agg(F.count("*").alias("customer_count"), F.sum("monetary").alias("revenue"))
     )
@@ -37,10 +37,9 @@ def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each RFM segment buys: revenue, orders and order value per category group and in total."""
     tables = open_tables(spark, data_dir)
-    sales = tables.read("fact_sales")
     lines = attach(
-        sales,
-        required={"customer_id": score_customers(sales).select("customer_id", "customer_segment")},
+        tables.read("fact_sales"),
+        required={"customer_id": current_segments(tables).select("customer_id", "customer_segment")},
         optional={"product_id": products_with(tables, "category_group")},
         spread_by="transaction_id",
     )
@@ -57,11 +56,16 @@ def champion_influencers(spark: SparkSession, data_dir: str, segment: str = TOP_
     tables = open_tables(spark, data_dir)
     regions = tables.read("dim_customer").select("customer_id", "customer_region")
     customers = (
-        score_customers(tables.read("fact_sales"))
+        current_segments(tables)
         .join(regions, "customer_id", "left")
         .join(_preferred_categories(tables), "customer_id", "left")
     )
-    traits = {name: F.col(name) for name in ("f_score", "m_score", "customer_region", "preferred_category")}
+    traits = {
+        "f_score": F.substring("rfm_segment", 2, 1),
+        "m_score": F.substring("rfm_segment", 3, 1),
+        "customer_region": F.col("customer_region"),
+        "preferred_category": F.col("preferred_category"),
+    }
     is_member = (F.col("customer_segment") == segment).cast("long")
     return attribute_lift(customers, traits, F.lit(1), is_member).withColumnRenamed("case_count", "customer_count")
 
@@ -102,7 +106,7 @@ def _buyers(tables: Tables) -> DataFrame:
 
 def _preferred_categories(tables: Tables) -> DataFrame:
     """The known category with most of each customer's lines; ties go to the first by name."""
-    lines = sales_with_product(tables, "category_name")
+    lines = sales_with(tables, "category_name")
     known = lines.where(F.col("customer_id").isNotNull() & F.col("category_name").isNotNull())
     favourite = F.min_by("category_name", F.struct(-F.col("count"), "category_name"))
     counts = known.groupBy("customer_id", "category_name").count()

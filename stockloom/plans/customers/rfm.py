@@ -12,6 +12,7 @@ from stockloom.functions.segments import score_code, segment_name
 from stockloom.operators.quantiles import bin_number, equal_parts, grouped_quantiles
 from stockloom.operators.reshape import as_report
 from stockloom.sources.scratch import materialize
+from stockloom.sources.tables import Tables
 from stockloom.sources.warehouse import Warehouse, open_tables, open_warehouse
 
 logger = logging.getLogger(__name__)
@@ -53,12 +54,22 @@ def score_customers(sales: DataFrame, rank_error: float = 0.0) -> DataFrame:
     return customers.withColumns(scores).withColumn("customer_segment", segment_name(*map(F.col, scores)))
 
 
+def segment_customers(sales: DataFrame) -> DataFrame:
+    """The rows of the segment table, in which the three scores are the digits of ``rfm_segment``."""
+    code = score_code(F.col("r_score"), F.col("f_score"), F.col("m_score")).alias("rfm_segment")
+    return score_customers(sales).select("customer_id", "recency", "frequency", "monetary", code, "customer_segment")
+
+
+def current_segments(tables: Tables) -> DataFrame:
+    """The stored segments. If there are none, they are worked out now."""
+    if tables.is_loaded(SEGMENT_TABLE):
+        return tables.read(SEGMENT_TABLE)
+    return segment_customers(tables.read("fact_sales"))
+
+
 def store_segments(sales: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the stored segments and return them. Without any customer's sales, the old table stays."""
-    code = score_code(F.col("r_score"), F.col("f_score"), F.col("m_score")).alias("rfm_segment")
-    segments = as_report(
-        score_customers(sales).select("customer_id", "recency", "frequency", "monetary", code, "customer_segment")
-    )
+    segments = as_report(segment_customers(sales))
     if segments.isEmpty():
         logger.warning("No sale has a customer, so %s was left as it is.", SEGMENT_TABLE)
         return segments

@@ -34,7 +34,10 @@ class ReorderPolicy:
     max_count_age_days: int = 90
 
 
-def learn_demand(sales: DataFrame, shelves: DataFrame, policy: ReorderPolicy = ReorderPolicy()) -> DataFrame:
+DEFAULT_POLICY = ReorderPolicy()
+
+
+def learn_demand(sales: DataFrame, shelves: DataFrame, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
     """Add the expected ``daily_demand`` to each store and product in ``shelves``.
 
     Most products sell too rarely in one store to be judged there alone. So the estimate starts from the
@@ -69,7 +72,7 @@ def learn_demand(sales: DataFrame, shelves: DataFrame, policy: ReorderPolicy = R
     )
 
 
-def replenishment_plan(spark: SparkSession, data_dir: str, policy: ReorderPolicy = ReorderPolicy()) -> DataFrame:
+def replenishment_plan(spark: SparkSession, data_dir: str, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
     """How much each open store should order of each product in its latest count.
 
     ``projected_stock`` is the count less the demand expected since. ``target_stock`` covers the demand of
@@ -77,7 +80,7 @@ def replenishment_plan(spark: SparkSession, data_dir: str, policy: ReorderPolicy
     fills the gap. A product whose stock was not recorded gets no quantity, and needs a recount.
     """
     tables = open_tables(spark, data_dir)
-    shelves = _current_counts(tables.read("fact_inventory"), policy.max_count_age_days)
+    shelves = materialize(_current_counts(tables.read("fact_inventory"), policy.max_count_age_days))
     demand = F.round("daily_demand", 6)
     period_demand = demand * policy.cover_days
     safety_stock = NormalDist().inv_cdf(policy.service_level) * F.sqrt(period_demand)

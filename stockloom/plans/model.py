@@ -4,7 +4,7 @@ There are two conventions. The dashboard works on star lines, from which sales o
 or categories drop out. The reporting model keeps every sale and shows what is unknown as a null member.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from fractions import Fraction
 
@@ -22,6 +22,10 @@ from stockloom.sources.tables import Tables
 PRICE_BUCKETS = ("Low", "Mid", "High")
 PRICE_BUCKET_EDGES = (Fraction("0.33"), Fraction("0.66"))
 
+# What facts can be grouped and sliced by, besides their own columns and those of ``products_with``.
+STORE_ATTRIBUTES = ("store_name", "store_region", "store_type")
+CUSTOMER_ATTRIBUTES = ("gender", "age", "customer_region", "join_date", "loyalty_score")
+
 
 def price_bucket(products: DataFrame, price: str = "base_price") -> Column:
     """Low, Mid or High by where the price stands among all ``products``; null without a price."""
@@ -56,16 +60,28 @@ def categorised_products(tables: Tables, *columns: str) -> DataFrame:
     return products_with(tables, "category_name", *columns).where(F.col("category_name").isNotNull())
 
 
-def sales_with_product(tables: Tables, *columns: str) -> DataFrame:
-    """Every sales line with the named ``products_with`` columns, which are null for an unknown product."""
-    products = products_with(tables, *columns)
-    return attach(tables.read("fact_sales"), optional={"product_id": products}, spread_by="transaction_id")
+def with_attributes(tables: Tables, facts: DataFrame, attributes: Iterable[str], row_id: str) -> DataFrame:
+    """Every row of ``facts`` with the named store, customer and product attributes; null where unknown."""
+    wanted = [name for name in dict.fromkeys(attributes) if name not in facts.columns]
+    dimensions = {}
+    if of_store := [name for name in wanted if name in STORE_ATTRIBUTES]:
+        dimensions["store_id"] = tables.read("dim_store").select("store_id", *of_store)
+    if of_customer := [name for name in wanted if name in CUSTOMER_ATTRIBUTES]:
+        dimensions["customer_id"] = tables.read("dim_customer").select("customer_id", *of_customer)
+    if of_product := [name for name in wanted if name not in of_store + of_customer]:
+        dimensions["product_id"] = products_with(tables, *of_product)
+    return attach(facts, optional=dimensions, spread_by=row_id)
+
+
+def sales_with(tables: Tables, *attributes: str) -> DataFrame:
+    """All sales lines ``with_attributes``."""
+    return with_attributes(tables, tables.read("fact_sales"), attributes, "transaction_id")
 
 
 def product_totals(
     tables: Tables, amounts: Sequence[str], columns: Sequence[str], by: Sequence[Column] = ()
 ) -> DataFrame:
-    """Like ``sales_with_product``, but with ``amounts`` summed per product and ``by`` before the join.
+    """Like ``sales_with``, but with ``amounts`` summed per product and ``by`` before the join.
 
     For additive measures this gives the same totals, while a best seller reaches the join as one row.
     """

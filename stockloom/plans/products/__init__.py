@@ -9,6 +9,7 @@ from stockloom.plans.products.assortment import (
     top_product_counts,
 )
 from stockloom.plans.products.distributions import (
+    age_density,
     approx_price_quantiles,
     price_box_stats,
     price_density,
@@ -22,6 +23,7 @@ from stockloom.plans.products.features import (
 )
 
 __all__ = [
+    "age_density",
     "approx_price_quantiles",
     "catalog_measures",
     "cluster_performance",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockloom.operators.reshape import as_report, stack
 from stockloom.operators.statistics import box_stats, density, histogram
-from stockloom.plans.model import categorised_products, sales_with_product
+from stockloom.plans.model import categorised_products, sales_with
 from stockloom.plans.products.assortment import largest_members
 from stockloom.session import in_parallel
 from stockloom.sources.warehouse import open_tables
@@ -40,6 +40,11 @@ def price_density(spark: SparkSession, data_dir: str, points: int = 200) -> Data
     return density(prices, "price", points)
 
 
+def age_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
+    """The smoothed distribution of customer ages, at 200 points."""
+    return density(open_tables(spark, data_dir).read("dim_customer"), "age", points)
+
+
 def price_box_stats(spark: SparkSession, data_dir: str, categories: int = 10) -> DataFrame:
     """Quartiles, whiskers and outlier counts of the prices below 300 in the ten largest categories."""
     tables = open_tables(spark, data_dir)
@@ -65,7 +70,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, rank_error: float
     shares = [percent / 100 for percent in PAID_PRICE_PERCENTILES]
     estimates = F.percentile_approx(F.col("unit_price").cast("double"), shares, round(1 / rank_error))
     return (
-        sales_with_product(open_tables(spark, data_dir), "category_name")
+        sales_with(open_tables(spark, data_dir), "category_name")
         .where(F.col("category_name").isNotNull() & F.col("unit_price").isNotNull())
         .groupBy("category_name")
         .agg(

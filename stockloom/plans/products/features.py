@@ -78,8 +78,7 @@ def product_features(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def cluster_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's revenue, profit and margin beside its cluster's. Stored features are used if present."""
     tables = open_tables(spark, data_dir)
-    is_stored = tables.has(FEATURE_TABLE) and not tables.read(FEATURE_TABLE).isEmpty()
-    features = tables.read(FEATURE_TABLE) if is_stored else learn_features(tables)
+    features = tables.read(FEATURE_TABLE) if tables.is_loaded(FEATURE_TABLE) else learn_features(tables)
     sold = tables.read("fact_sales").groupBy("product_id").agg(*measures("revenue", "profit", "margin"))
     products = materialize(features.join(sold, "product_id", "left").select(*sold.columns, "cluster_id"))
     clusters = products.groupBy("cluster_id").agg(

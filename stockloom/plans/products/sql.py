@@ -62,18 +62,24 @@ SELECT series, bin_no::INT AS bin_no, (low + width * (bin_no - 1) / bins) / 100
 FROM (SELECT *, unnest(range(1, bins + 1)) AS bin_no FROM ranges) LEFT JOIN counts USING (series, bin_no)
 """
 
-PRICE_DENSITY = """
-WITH prices AS (
-    SELECT base_price::DOUBLE AS amount, min(amount) OVER () AS low, max(amount) OVER () AS high,
+_DENSITY = """
+WITH spread AS (
+    SELECT amount, min(amount) OVER () AS low, max(amount) OVER () AS high,
         stddev_samp(amount) OVER () * pow(count(*) OVER (), -0.2) AS bandwidth
-    FROM dim_product WHERE base_price < 500
+    FROM ({amounts}) given (amount)
 )
-SELECT point_no::INT AS point_no, low + (high - low) * (point_no - 1) / 199 AS price,
+SELECT point_no::INT AS point_no, low + (high - low) * (point_no - 1) / 199 AS {name},
     avg(exp(-pow((low + (high - low) * (point_no - 1) / 199 - amount) / bandwidth, 2) / 2) / bandwidth)
         / sqrt(2 * pi()) AS density
-FROM (SELECT *, unnest(range(1, 201)) AS point_no FROM prices WHERE low < high) GROUP BY ALL
+FROM (SELECT *, unnest(range(1, 201)) AS point_no FROM spread WHERE low < high) GROUP BY ALL
 """
 
+PRICE_DENSITY = _DENSITY.format(
+    name="price", amounts="SELECT base_price::DOUBLE FROM dim_product WHERE base_price < 500"
+)
+
+AGE_DENSITY = _DENSITY.format(name="age", amounts="SELECT age::DOUBLE FROM dim_customer WHERE age IS NOT NULL")
+
 PRICE_BOX_STATS = """
 WITH products AS (SELECT * FROM dim_product JOIN dim_category USING (category_id)),
 largest AS (

@@ -24,6 +24,7 @@ from stockloom.plans.sales.overview import (
     approx_distinct_buyers,
     executive_card,
     report_model_refresh,
+    sales_measures,
     sliced_measures,
 )
 from stockloom.plans.sales.trends import (
@@ -59,6 +60,7 @@ __all__ = [
     "revenue_decomposition",
     "revenue_mom",
     "revenue_trend",
+    "sales_measures",
     "sku_scorecard",
     "sliced_measures",
     "top_brand_revenue",

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from stockloom.functions.dates import period_start, year_month
 from stockloom.functions.measures import measures
 from stockloom.functions.numbers import fixed_bin, sum_or_zero
-from stockloom.operators.joins import attach, join_null_safe
+from stockloom.operators.joins import join_null_safe
 from stockloom.operators.ordering import with_position, with_rank
 from stockloom.operators.reshape import as_report, cube_with_flags, drill_down
 from stockloom.operators.topk import top_k_with_ties
-from stockloom.plans.model import product_totals, products_with, sales_with_product
+from stockloom.plans.model import product_totals, sales_with
 from stockloom.sources.scratch import materialize
 from stockloom.sources.warehouse import open_tables
 
@@ -31,7 +31,7 @@ def category_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, profit and the average unit price of each category group."""
-    lines = sales_with_product(open_tables(spark, data_dir), "category_group")
+    lines = sales_with(open_tables(spark, data_dir), "category_group")
     return as_report(lines.groupBy("category_group").agg(*measures("order_count", "profit", "avg_unit_price")))
 
 
@@ -51,13 +51,7 @@ def margin_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue as a tree: in total, then by channel, customer region, category group and brand."""
-    tables = open_tables(spark, data_dir)
-    dimensions = {
-        "store_id": tables.read("dim_store"),
-        "customer_id": tables.read("dim_customer"),
-        "product_id": products_with(tables, "category_group", "brand_name"),
-    }
-    lines = attach(tables.read("fact_sales"), optional=dimensions, spread_by="transaction_id")
+    lines = sales_with(open_tables(spark, data_dir), *DRILL_PATH)
     leaves = lines.groupBy(*DRILL_PATH).agg(F.sum("total_amount").alias("total_amount"))
     return as_report(drill_down(leaves, DRILL_PATH, "tree_level", measures("revenue")))
 

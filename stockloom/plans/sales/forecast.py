@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.operators.forecasting import forecast_days
-from stockloom.plans.model import sales_with_product
+from stockloom.plans.model import sales_with
 from stockloom.sources.scratch import materialize
 from stockloom.sources.warehouse import open_tables
 
@@ -16,7 +16,7 @@ def demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 30) -> Da
     A history shorter than two horizons gives no rows.
     """
     sold = materialize(
-        sales_with_product(open_tables(spark, data_dir), "category_name")
+        sales_with(open_tables(spark, data_dir), "category_name")
         .where(F.col("category_name").isNotNull())
         .groupBy("category_name", F.to_date("order_date").alias("day"))
         .agg(F.sum("quantity").alias("value"))

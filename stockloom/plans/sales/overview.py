@@ -1,22 +1,32 @@
 """The reporting model: its sales table, its slicers, and its measures across both facts."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.dates import period_start, within_days, year_month
 from stockloom.functions.measures import measures
 from stockloom.functions.numbers import fixed_bin, sum_or_zero
-from stockloom.operators.joins import attach
 from stockloom.operators.reshape import as_report, cube_with_flags
-from stockloom.plans.model import products_with, sales_with_product
+from stockloom.plans.model import CUSTOMER_ATTRIBUTES, sales_with, with_attributes
 from stockloom.sources.tables import Tables
 from stockloom.sources.warehouse import open_tables, open_warehouse
 
 MODEL_SALES_TABLE = "model_sales"
+HEADLINE_FIGURES = (
+    "revenue",
+    "cost",
+    "profit",
+    "units",
+    "order_count",
+    "customer_count",
+    "margin",
+    "aov",
+    "items_per_basket",
+)
 
 # A sketch of 2^15 registers has a standard error of 0.6%.
 SKETCH_BITS = 15
@@ -24,70 +34,70 @@ SKETCH_BITS = 15
 
 @dataclass(frozen=True)
 class Slicers:
-    """The members chosen in each slicer. An empty one selects all, and ``None`` is the blank member."""
+    """An inclusive range of days, and the ``members`` chosen for any attributes. ``None`` is the blank one."""
 
     first_day: date | None = None
     last_day: date | None = None
-    store_types: Sequence[str | None] = ()
-    brands: Sequence[str | None] = ()
-    price_buckets: Sequence[str | None] = ()
-    customer_regions: Sequence[str | None] = ()
+    members: Mapping[str, Collection] = field(default_factory=dict)
+
+    def sales(self, tables: Tables, *attributes: str) -> DataFrame:
+        """The sales lines that pass, with their ``year_month`` and any further ``attributes``."""
+        lines = self._in_range(tables.read("fact_sales"), "order_date")
+        return _chosen(with_attributes(tables, lines, [*self.members, *attributes], "transaction_id"), self.members)
+
+    def stock(self, tables: Tables) -> DataFrame:
+        """The stock counts that pass. They have no customer, so a customer slicer never restricts them."""
+        members = {name: chosen for name, chosen in self.members.items() if name not in CUSTOMER_ATTRIBUTES}
+        counts = self._in_range(tables.read("fact_inventory"), "snapshot_date")
+        return _chosen(with_attributes(tables, counts, members, "inventory_id"), members)
+
+    def _in_range(self, facts: DataFrame, moment: str) -> DataFrame:
+        in_range = facts.where(within_days(moment, self.first_day, self.last_day))
+        return in_range.withColumn("year_month", year_month(moment))
+
 
+NO_SLICERS = Slicers()
 
 # The slicers that the monthly measures are reported for, unless others are given.
 SAVED_SLICERS = Slicers(
-    first_day=date(2025, 1, 1),
-    last_day=date(2025, 12, 31),
-    store_types=("Physical",),
-    brands=("OLVEXA STUDIO", None),
-    price_buckets=("Low", "Mid"),
-    customer_regions=("Harrowmere",),
+    date(2025, 1, 1),
+    date(2025, 12, 31),
+    {
+        "store_type": ["Physical"],
+        "brand_name": ["OLVEXA STUDIO", None],
+        "price_bucket": ["Low", "Mid"],
+        "customer_region": ["Harrowmere"],
+    },
 )
 
 
-def slice_facts(tables: Tables, slicers: Slicers) -> tuple[DataFrame, DataFrame]:
-    """The sales lines and stock counts that pass the slicers. Stock has no customer to be sliced by."""
-    by_product = {"brand_name": slicers.brands, "price_bucket": slicers.price_buckets}
-    choices = {"store_type": slicers.store_types, **by_product}
-    dimensions = {}
-    if slicers.store_types:
-        dimensions["store_id"] = tables.read("dim_store")
-    if product_columns := [column for column, members in by_product.items() if members]:
-        dimensions["product_id"] = products_with(tables, *product_columns)
-
-    def sliced(fact: str, moment: str, row_id: str) -> DataFrame:
-        in_range = tables.read(fact).where(within_days(moment, slicers.first_day, slicers.last_day))
-        rows = attach(in_range, optional=dimensions, spread_by=row_id)
-        for column, members in choices.items():
-            if members:
-                rows = rows.where(_is_among(column, members))
-        return rows
-
-    stock = sliced("fact_inventory", "snapshot_date", "inventory_id")
-    if slicers.customer_regions:
-        dimensions["customer_id"] = tables.read("dim_customer")
-        choices["customer_region"] = slicers.customer_regions
-    return sliced("fact_sales", "order_date", "transaction_id"), stock
+def sales_measures(
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = ("store_type", "year_month"),
+    figures: Sequence[str] = HEADLINE_FIGURES,
+    slicers: Slicers = NO_SLICERS,
+) -> DataFrame:
+    """Any of the model's sales measures by any attributes; unless told otherwise, by channel and month."""
+    lines = slicers.sales(open_tables(spark, data_dir), *by)
+    return as_report(lines.groupBy(*by).agg(*measures(*figures)))
 
 
 def sliced_measures(spark: SparkSession, data_dir: str, slicers: Slicers = SAVED_SLICERS) -> DataFrame:
     """Monthly sales measures and stock under the slicers. Each fact is aggregated before they meet."""
-    sales, stock = slice_facts(open_tables(spark, data_dir), slicers)
-    sold = sales.groupBy(year_month("order_date").alias("year_month")).agg(
-        *measures("revenue", "profit", "units", "line_count", "order_count", "margin", "aov", "avg_unit_price")
-    )
-    held = stock.groupBy(year_month("snapshot_date").alias("year_month")).agg(*measures("stock_on_hand"))
+    tables = open_tables(spark, data_dir)
+    figures = ["revenue", "profit", "units", "line_count", "order_count", "margin", "aov", "avg_unit_price"]
+    sold = slicers.sales(tables).groupBy("year_month").agg(*measures(*figures))
+    held = slicers.stock(tables).groupBy("year_month").agg(*measures("stock_on_hand"))
     return as_report(sold.join(held, "year_month", "full").fillna(0, ["line_count", "order_count"]))
 
 
 def executive_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of headline figures over all sales and all stock snapshots, with the last-refresh label."""
     tables = open_tables(spark, data_dir)
-    totals = ["revenue", "cost", "profit", "units", "order_count", "customer_count"]
-    figures = [*totals, "margin", "aov", "items_per_basket"]
     stock = tables.read("fact_inventory").agg(*measures("stock_on_hand")).scalar()
-    card = tables.read("fact_sales").agg(*measures(*figures, "last_refresh"))
-    return as_report(card.select(*figures, stock.alias("stock_on_hand"), "last_refresh"))
+    card = tables.read("fact_sales").agg(*measures(*HEADLINE_FIGURES, "last_refresh"))
+    return as_report(card.select(*HEADLINE_FIGURES, stock.alias("stock_on_hand"), "last_refresh"))
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +127,7 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_model_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every sales line with its calendar keys and calculated columns, for BI tools to import."""
     product = ["price_bucket", "category_group", "short_brand"]
-    lines = sales_with_product(open_tables(spark, data_dir), *product).select(
+    lines = sales_with(open_tables(spark, data_dir), *product).select(
         "transaction_id",
         F.to_date("order_date").alias("order_day"),
         year_month("order_date").alias("year_month"),
@@ -130,6 +140,8 @@ def report_model_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str
     return as_report(warehouse.read(MODEL_SALES_TABLE))
 
 
-def _is_among(column: str, members: Sequence[str | None]) -> Column:
-    is_named = F.col(column).isin([member for member in members if member is not None])
-    return is_named | F.col(column).isNull() if None in members else is_named
+def _chosen(rows: DataFrame, members: Mapping[str, Collection]) -> DataFrame:
+    for attribute, chosen in members.items():
+        is_named = F.col(attribute).isin([member for member in chosen if member is not None])
+        rows = rows.where(is_named | F.col(attribute).isNull() if None in chosen else is_named)
+    return rows

@@ -147,6 +147,15 @@ SELECT year_month, revenue, profit, units, coalesce(lines, 0) AS line_count,
 FROM sold FULL JOIN held USING (year_month)
 """
 
+SALES_MEASURES = """
+SELECT store_type, strftime(order_date, '%Y-%m') AS year_month, sum(total_amount)::DOUBLE AS revenue,
+    sum(total_cost)::DOUBLE AS cost, sum(profit)::DOUBLE AS profit, sum(quantity)::BIGINT AS units,
+    count(DISTINCT order_id) AS order_count, count(DISTINCT customer_id) AS customer_count,
+    sum(profit)::DOUBLE / nullif(revenue, 0) AS margin, revenue / nullif(order_count, 0) AS aov,
+    if(order_count = 0, 0, units / order_count) AS items_per_basket
+FROM fact_sales LEFT JOIN dim_store USING (store_id) GROUP BY store_type, year_month
+"""
+
 EXECUTIVE_CARD = """
 SELECT sum(total_amount)::DOUBLE AS revenue, sum(total_cost)::DOUBLE AS cost, sum(profit)::DOUBLE AS profit,
     sum(quantity)::BIGINT AS units, count(DISTINCT order_id) AS order_count,

@@ -10,7 +10,7 @@ from stockloom.functions.measures import measures
 from stockloom.functions.numbers import sum_or_zero
 from stockloom.operators.reshape import as_report, complete_grid
 from stockloom.operators.timeseries import calendar, day_span
-from stockloom.plans.model import product_totals, sales_with_product
+from stockloom.plans.model import product_totals, sales_with
 from stockloom.sources.scratch import materialize
 from stockloom.sources.warehouse import open_tables
 
@@ -91,7 +91,7 @@ def category_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """One daily revenue series per category, over the days on which it sold."""
     return as_report(
-        sales_with_product(open_tables(spark, data_dir), "category_name")
+        sales_with(open_tables(spark, data_dir), "category_name")
         .where(F.col("category_name").isNotNull())
         .groupBy("category_name", F.to_date("order_date").alias("order_day"))
         .agg(sum_or_zero("total_amount").alias("revenue"))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from stockloom.sources.filesystem import TemporaryFolder
 
-_application_folders: dict[str, TemporaryFolder] = {}
+_application_folders: dict[str, dict[str, TemporaryFolder]] = {}
 _folder_lock = threading.Lock()
 
 
@@ -29,17 +29,18 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own scratch folder, which goes when the application ends."""
-    application = spark.sparkContext.applicationId
+    shared = checkpoint_folder(spark)
     with _folder_lock:
-        if application not in _application_folders:
-            _application_folders[application] = TemporaryFolder(spark, checkpoint_folder(spark), "stockloom")
-        return f"{_application_folders[application].location}/{label}-{uuid4().hex}"
+        folders = _application_folders.setdefault(spark.sparkContext.applicationId, {})
+        if shared not in folders:
+            folders[shared] = TemporaryFolder(spark, shared, "stockloom")
+        return f"{folders[shared].location}/{label}-{uuid4().hex}"
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Free a long-lived application's scratch space. Results returned so far can no longer be read."""
     with _folder_lock:
-        if folder := _application_folders.pop(spark.sparkContext.applicationId, None):
+        for folder in _application_folders.pop(spark.sparkContext.applicationId, {}).values():
             folder.remove()
 
 

@@ -30,6 +30,10 @@ class Tables(ABC):
     def has(self, name: str) -> bool:
         return name in self.names()
 
+    def is_loaded(self, name: str) -> bool:
+        """Whether the table exists and has rows."""
+        return self.has(name) and not self.read(name).isEmpty()
+
     def require(self, name: str) -> None:
         if not self.has(name):
             found = ", ".join(self.names()) or "none"

@@ -7,12 +7,13 @@ from pyspark.sql.types import StructType
 
 from stockloom.sources.filesystem import SharedPath
 
-# Spark's CSV defaults escape with backslashes, trim values and end records at quoted line breaks.
+# Spark's CSV defaults escape with backslashes, swallow NULs, trim values and end records at quoted line breaks.
 _RFC_4180 = {
     "header": "true",
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

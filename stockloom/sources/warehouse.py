@@ -7,6 +7,7 @@ tables can change together, and a job can rewrite a table that it is reading.
 
 import json
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -121,6 +122,18 @@ class Warehouse(Tables):
         touched = partitioning.touched_by(rows)
         return Load(combine(self.read(name, touched).unionByName(rows)), partitioning, touched)
 
+    def compact(self, name: str) -> None:
+        """Gather each partition that many loads have scattered into one folder. No row changes."""
+        self.require(name)
+        folders = self._commit["tables"][name]["folders"]
+        scheme = next((each["scheme"] for each in reversed(folders) if each["scheme"]), None)
+        if scheme is None:
+            self.write(name, self.read(name), mode="replace")
+            return
+        loads = Counter(each["key"] for each in folders if each["scheme"] == scheme)
+        scattered = Partitions(Partitioning(scheme), frozenset(key for key, count in loads.items() if count > 1))
+        self.publish({name: Load(self.read(name, scattered), scattered.partitioning, scattered)})
+
     def superseded_folders(self) -> list[str]:
         """Loads that no table uses any more, for a retention policy to remove while no job is running."""
         tables = self._latest_commit()["tables"]

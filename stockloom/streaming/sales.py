@@ -44,7 +44,7 @@ def load_sales(warehouse: Warehouse, batch: DataFrame, progress: Progress, data_
     months = by_month.touched_by(batch)
     fresh = batch.dropDuplicates(["transaction_id"])
     for table in filter(warehouse.has, (SALES_TABLE, QUARANTINE_TABLE)):
-        fresh = fresh.join(warehouse.read(table, months), "transaction_id", "left_anti")
+        fresh = fresh.join(_also_in(batch, warehouse.read(table, months), "transaction_id"), "transaction_id", "anti")
 
     faults = broken_keys(batch, open_tables(warehouse.spark, data_dir))
     is_sound = F.col("status").isNull()
@@ -86,7 +86,7 @@ def add_to_daily_revenue(warehouse: Warehouse, batch: DataFrame, progress: Progr
     by_month = Partitioning.by_month("order_day")
     is_new = F.col("order_id").isNotNull()
     if warehouse.has(COUNTED_ORDERS_TABLE):
-        counted = warehouse.read(COUNTED_ORDERS_TABLE, by_month.touched_by(lines))
+        counted = _also_in(batch, warehouse.read(COUNTED_ORDERS_TABLE, by_month.touched_by(lines)), "order_id")
         orders = join_null_safe(orders, counted.withColumn("was_counted", F.lit(True)), order, "left")
         is_new &= F.col("was_counted").isNull()
 
@@ -100,3 +100,8 @@ def add_to_daily_revenue(warehouse: Warehouse, batch: DataFrame, progress: Progr
             COUNTED_ORDERS_TABLE: Load(orders.where(F.col("order_count") == 1).select(*order), by_month),
         }
         warehouse.publish(changes, progress)
+
+
+def _also_in(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key is in the batch. A small batch travels to them, so they need no shuffle."""
+    return stored.join(batch.select(key).distinct(), key, "semi")

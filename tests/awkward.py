@@ -4,6 +4,7 @@ There are nulls wherever they may be, unknown and negative ids, ids beyond the p
 of rows, many ties, refunds, clock-change hours, one dominant key per fact, and deliberately corrupted text.
 """
 
+import itertools
 import random
 from datetime import date, datetime, timedelta
 
@@ -69,6 +70,10 @@ COLORS = ("Black", " Off-White ", "Gray", "Light blue", "N/A", "")
 PRICES = (None, 0, 9.99, 10, 10, 11.11, 19.99, 25, 25, 40, 299.99, 300, 499.99, 500, 1200)
 TITLES = (None, "", " \t", "& Co dress", "tarn Wold tee", "Élan T-shirt in red")
 
+# Every short mix of the characters that text formats get wrong.
+PIECES = ["", "a", " ", "\t", ",", '"', "\\", "\n", "\r", "#", "\0", "\N{BYTE ORDER MARK}\x85", "é\N{SPOOL OF THREAD}"]
+HARD_TEXTS = sorted({"".join(pieces) for pieces in itertools.product(PIECES, repeat=3)} | {"name", "null", "\\N"})
+
 STORES = (
     (1, "Olvexa Web Shop", "Everywhere", "Online"),
     (2, "Kiosk", "North", "Physical"),

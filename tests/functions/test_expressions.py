@@ -122,7 +122,7 @@ def test_days_are_counted_without_regard_to_clock_changes(spark):
 
 
 def test_a_day_range_includes_all_of_its_last_day(spark):
-    moments = [datetime(2024, 9, 30, 23, 59), datetime(2024, 10, 1), datetime(2024, 12, 31, 23, 59), datetime(2025, 1, 1)]
+    moments = map(datetime.fromisoformat, ["2024-09-30 23:59", "2024-10-01", "2024-12-31 23:59", "2025-01-01"])
     quarter = (date(2024, 10, 1), date(2024, 12, 31))
     inside = evaluate(spark, lambda moment: dates.within_days(moment, *quarter), moments, "timestamp_ntz")
     assert inside == [False, True, True, False]

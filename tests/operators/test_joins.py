@@ -10,7 +10,8 @@ from tests.support import assert_rows, plan_of, rows_of, session_settings
 def skewed_facts(spark):
     """Half of the rows have key 7, a quarter have none, and some keys are unknown."""
     row = F.col("id")
-    return spark.range(20_000).withColumn("key", F.when(row % 2 == 0, 7).when(row % 4 == 1, row % 1100))
+    key = F.when(row % 2 == 0, 7).when(row % 4 == 1, row % 1100)
+    return spark.range(20_000, numPartitions=8).withColumn("key", key)
 
 
 @pytest.fixture
@@ -54,4 +55,4 @@ def test_a_null_key_is_an_orphan(spark, dimension):
 def test_tiles_make_every_match_once(spark):
     tiles = {"key": F.lit(1), "left_tiles": F.lit(3), "right_tiles": F.lit(4)}
     left, right = (spark.range(20).toDF(name).withColumns(tiles) for name in ("a", "b"))
-    assert_rows(tiled_join(left, right, "key", "a", "b"), [(1, a, b) for a in range(20) for b in range(20)])
+    assert_rows(tiled_join(left, right, "key", "a", "b", tasks=4), [(1, a, b) for a in range(20) for b in range(20)])

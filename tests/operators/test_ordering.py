@@ -58,6 +58,7 @@ def test_top_lists_cut_or_keep_ties(spark):
 
 
 def test_the_kept_row_stays_whole(spark):
-    counts = local_frame(spark, [(2, "a", 5), (1, "a", None), (3, "a", None), (4, None, 1)], "id int, key string, x int")
+    rows = [(2, "a", 5), (1, "a", None), (3, "a", None), (4, None, 1)]
+    counts = local_frame(spark, rows, "id int, key string, x int")
     assert_rows(keep_first(counts, ["key"], ["id"]), [(1, "a", None), (4, None, 1)])
     assert_rows(keep_last(counts, ["key"], ["id"]), [(3, "a", None), (4, None, 1)])

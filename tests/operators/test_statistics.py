@@ -38,7 +38,8 @@ def test_a_value_on_a_fence_is_no_outlier(spark):
 
 def test_constant_columns_give_nulls_and_no_errors(spark):
     rows = local_frame(spark, [(1, 0.1, 2), (2, 0.1, 4), (3, 0.1, None)], "x int, flat double, y int")
-    assert_rows(correlations(rows, ["x", "flat", "y"]), [("x", "flat", 3, None), ("x", "y", 2, 1), ("flat", "y", 2, None)])
+    expected = [("x", "flat", 3, None), ("x", "y", 2, 1), ("flat", "y", 2, None)]
+    assert_rows(correlations(rows, rows.columns), expected)
     assert_rows(fit_line(rows, "flat", "x"), [(3, None, None, None)])
     assert_rows(fit_line(rows, "x", "flat"), [(3, 0, 0.1, None)])
 

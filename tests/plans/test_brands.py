@@ -3,11 +3,13 @@ from itertools import combinations
 
 from stockloom.plans import brands
 from stockloom.plans.brands.audit import check_master
+from stockloom.plans.maintenance.setup import load_tables
+from stockloom.plans.model_sql import MODEL_LINES
 from stockloom.sources.scratch import local_frame
 from stockloom.sources.warehouse import open_tables
 from tests import brute_force
 from tests.brute_force import form_of
-from tests.support import assert_rows, read_table, rows_of, write_tables
+from tests.support import assert_rows, read_table, rows_of, run_sql, write_tables
 
 
 def names_by_id(data_dir: str) -> dict[int, str]:
@@ -84,10 +86,24 @@ def test_house_brands_show_their_familys_revenue(spark, generated_dir):
             own[name] = own.get(name, 0) + line["total_amount"]
     parents = {name: parent for (_, name), parent in parents_of(generated_dir).items()}
     family = sum(own.get(name, 0) for name, parent in parents.items() if parent == "OLVEXA")
-    assert_rows(
-        brands.brand_family_revenue(spark, generated_dir),
-        [(name, parent, own.get(name), family if parent == "OLVEXA" else own.get(name)) for name, parent in parents.items()],
-    )
+    rollups = {name: family if parent == "OLVEXA" else own.get(name) for name, parent in parents.items()}
+    expected = [(name, parent, own.get(name), rollups[name]) for name, parent in parents.items()]
+    assert_rows(brands.brand_family_revenue(spark, generated_dir), expected)
+
+
+def test_canonical_revenue_is_the_same_from_stored_and_from_fresh_masters(spark, awkward_dir, warehouse):
+    masters, revenue = product_masters(awkward_dir), {}
+    _, lines = run_sql(awkward_dir, f"SELECT category_name, product_id, total_amount FROM {MODEL_LINES}")
+    for category, product, amount in lines:
+        amounts = revenue.setdefault((category, masters.get(product, [None])[-1]), [])
+        amounts += [] if amount is None else [amount]
+    expected = [(*cell, sum(amounts) if amounts else None) for cell, amounts in revenue.items()]
+    assert_rows(brands.canonical_brand_revenue(spark, awkward_dir), expected)
+
+    modes = dict.fromkeys(["dim_brand", "dim_category", "fact_sales"], "replace")
+    load_tables(open_tables(spark, awkward_dir), warehouse, modes)
+    brands.brand_master_build(spark, awkward_dir, warehouse.root)
+    assert_rows(brands.canonical_brand_revenue(spark, warehouse.root), expected)
 
 
 def test_similar_pairs(spark, data_dir):
@@ -105,7 +121,8 @@ def test_the_audit_clusters_in_order_of_appearance(spark, data_dir):
     for name in names_by_id(data_dir).values():
         spellings[form_of(name)].append(name)
     clusters = defaultdict(list)
-    for form, leader in brute_force.leaders_of([form for form in spellings if len(form) >= 3], brute_force.is_similar).items():
+    long_enough = [form for form in spellings if len(form) >= 3]
+    for form, leader in brute_force.leaders_of(long_enough, brute_force.is_similar).items():
         clusters[leader].append(form)
     expected = [
         (leader, len(forms), sorted(name for form in forms for name in spellings[form]))

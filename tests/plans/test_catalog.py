@@ -1,3 +1,7 @@
+import csv
+import io
+import json
+from contextlib import suppress
 from fractions import Fraction
 from pathlib import Path
 from statistics import quantiles
@@ -7,12 +11,12 @@ from pyspark.sql.types import StructType
 
 from stockloom.plans import catalog
 from stockloom.plans.catalog.ingest import land_files
-from stockloom.schemas import SCHEMAS
+from stockloom.schemas import SCHEMAS, SCRAPED_FIELDS
 from stockloom.sources.tables import MissingTableError
 from stockloom.sources.text_files import WRITE_OPTIONS
 from stockloom.sources.warehouse import open_tables
 from tests import brute_force
-from tests.sources.test_exchange import HARD_TEXTS
+from tests.awkward import HARD_TEXTS
 from tests.support import assert_rows, read_table, rows_of, table_frame, write_tables
 
 LOOKUPS = ("brand", "category", "color", "material")
@@ -55,12 +59,10 @@ def expected_attributes(data_dir: str) -> list[dict]:
 
 def test_a_build_stores_eight_tables_that_fit_together(spark, data_dir, warehouse):
     ids, products = lookup_ids(data_dir), products_of(data_dir)
+    keys = {key: [ids[name].get(row[name]) for name in LOOKUPS] for key, row in products.items()}
     assert_rows(
         catalog.catalog_build(spark, data_dir, warehouse.root),
-        [
-            (key, row["sku"], row["product_name"], row["url"], *[ids[name].get(row[name]) for name in ids], row["price"])
-            for key, row in products.items()
-        ],
+        [(key, row["sku"], row["product_name"], row["url"], *keys[key], row["price"]) for key, row in products.items()],
     )
 
     stored = open_tables(spark, warehouse.root)
@@ -76,7 +78,7 @@ def test_a_build_stores_eight_tables_that_fit_together(spark, data_dir, warehous
     assert_rows(attributes, [[row[name] for name in attributes.columns] for row in expected_attributes(data_dir)])
 
 
-def test_a_rebuild_doubles_nothing_and_a_missing_scrape_changes_nothing(spark, awkward_dir, warehouse, tmp_path, request):
+def test_neither_a_rebuild_nor_a_missing_scrape_changes_anything(spark, awkward_dir, warehouse, tmp_path, request):
     def contents() -> dict:
         stored = open_tables(spark, warehouse.root)
         return {name: rows_of(stored.read(name)) for name in stored.names()}
@@ -151,6 +153,22 @@ def test_a_feed_is_landed_or_quarantined_record_by_record(spark, tmp_path, wareh
     assert stored.read("raw_catalog").where("ingestion_ts IS NOT NULL").count() == 3
 
 
+def test_a_whole_feed_is_read_as_pythons_own_readers_read_it(spark, generated_dir):
+    def fields(kind: str, payload: str) -> list | None:
+        with suppress(TypeError, ValueError, AttributeError, csv.Error):
+            if kind == "json":
+                return list(map(json.loads(payload, parse_float=str, parse_int=str).get, SCRAPED_FIELDS))
+            (record,) = csv.reader(io.StringIO(payload, newline=""), strict=True)
+            if kind == "csv" and len(record) == 9:
+                return [value or None for value in record]
+        return None
+
+    feed = read_table(generated_dir, "catalog_feed")
+    records = {row["feed_id"]: fields(row["feed_format"], row["payload"]) for row in feed}
+    expected = [(key, "landed" if values else "rejected", *(values or [None] * 9)) for key, values in records.items()]
+    assert_rows(catalog.catalog_ingest(spark, generated_dir), expected)
+
+
 @pytest.mark.parametrize("file_format", WRITE_OPTIONS)
 def test_landing_files_changes_no_value(spark, tmp_path, warehouse, file_format):
     texts = [*HARD_TEXTS, "007", None]

@@ -65,7 +65,7 @@ def test_discounts_follow_their_shares_in_every_region(spark, generated_dir):
 
 
 def test_a_customers_discount_does_not_depend_on_the_others(spark, generated_dir, tmp_path):
-    everyone = {row.customer_id: row.discount_pct for row in customers.weighted_discount_draw(spark, generated_dir).collect()}
+    everyone = dict(customers.weighted_discount_draw(spark, generated_dir).drop("customer_region").collect())
     few = sorted(everyone, reverse=True)[::7]
     drawn = customers.weighted_discount_draw(spark, write_tables(tmp_path, dim_customer=[(key,) for key in few]))
     assert_rows(drawn, [(key, None, everyone[key]) for key in few])

@@ -43,6 +43,6 @@ def test_the_blank_member_selects_unknown_customers_and_leaves_stock_alone(spark
     blank_lines = sum(regions.get(row["customer_id"]) is None for row in read_table(awkward_dir, "fact_sales"))
     all_stock = sum(row["stock_on_hand"] or 0 for row in read_table(awkward_dir, "fact_inventory"))
 
-    months = sales.sliced_measures(spark, awkward_dir, Slicers(customer_regions=[None])).collect()
+    months = sales.sliced_measures(spark, awkward_dir, Slicers(members={"customer_region": [None]})).collect()
     assert sum(month.line_count for month in months) == blank_lines
     assert sum(month.stock_on_hand or 0 for month in months) == all_stock

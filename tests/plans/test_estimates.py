@@ -109,7 +109,8 @@ def test_the_backtest_sees_nothing_of_the_days_it_predicts(spark, awkward_dir, t
             dim_product=[{"product_id": 1, "sku": "a", "category_id": 1}],
             dim_category=read_table(awkward_dir, "dim_category"),
         )
-        return rows_of(sales.demand_forecast(spark, data_dir).where("phase = 'backtest'"), "forecast_day", "forecast_units")
+        predictions = sales.demand_forecast(spark, data_dir).where("phase = 'backtest'")
+        return rows_of(predictions, "forecast_day", "forecast_units")
 
     quiet = backtest(60, 0)
     assert len(quiet) == 30 and quiet == backtest(60, 500)

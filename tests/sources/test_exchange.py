@@ -1,7 +1,6 @@
 """Exports, scratch space and the JDBC settings."""
 
 import csv
-from itertools import product
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -11,11 +10,9 @@ from pyspark.sql import functions as F
 from stockloom.sources.jdbc import Database
 from stockloom.sources.scratch import checkpoint_folder, local_frame, materialize, release_scratch
 from stockloom.sources.text_files import export_csv, read_export
+from tests.awkward import HARD_TEXTS
 from tests.support import assert_rows, rows_of
 
-PIECES = ["", "a", " ", "\t", ",", '"', "\\", "\n", "\r", "#", "é\N{SPOOL OF THREAD}"]
-HARD_TEXTS = sorted({"".join(pieces) for pieces in product(PIECES, repeat=3)} | {"name", "null", "\\N"})
-
 
 def test_an_export_reads_back_the_same_in_spark_and_in_another_tool(spark, tmp_path):
     rows = list(enumerate([*HARD_TEXTS, None]))

@@ -1,4 +1,5 @@
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from stockloom.operators.dedupe import keep_last
 from stockloom.sources.partitions import Partitioning
 from stockloom.sources.scratch import local_frame
 from stockloom.sources.tables import MissingTableError
-from stockloom.sources.warehouse import ConcurrentLoadError, TableExistsError, Warehouse, open_tables
+from stockloom.sources.warehouse import ConcurrentLoadError, Load, TableExistsError, Warehouse, open_tables
 from tests.support import assert_rows, rows_of
 
 
@@ -69,8 +70,8 @@ def test_a_reader_keeps_its_state_and_a_stale_writer_is_stopped(spark, warehouse
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, warehouse):
     def merge(*rows):
         batch = local_frame(spark, list(rows), "day date, version int")
-        load = warehouse.merged("t", batch, Partitioning.by_day("day"), lambda all: keep_last(all, ["day"], ["version"]))
-        warehouse.publish({"t": load})
+        newest = partial(keep_last, keys=["day"], order=["version"])
+        warehouse.publish({"t": warehouse.merged("t", batch, Partitioning.by_day("day"), newest)})
         return set(warehouse.read("t").inputFiles())
 
     first, second = date(2025, 1, 1), date(2025, 1, 2)
@@ -80,6 +81,16 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, warehouse):
     assert len(before & after) == 2
 
 
+def test_compacting_gathers_folders_and_keeps_rows(spark, warehouse):
+    for size in (1, 20, 20):
+        warehouse.publish({"numbers": Load(spark.range(size), Partitioning.by_hash("id", 3))})
+    before = rows_of(warehouse.read("numbers"))
+    warehouse.compact("numbers")
+    warehouse.compact("numbers")
+    assert rows_of(warehouse.read("numbers")) == before
+    assert len(warehouse.read("numbers").inputFiles()) == 3
+
+
 def test_a_missing_table_is_reported_with_those_that_exist(spark, tmp_path: Path):
     spark.range(1).write.parquet(str(tmp_path / "other.parquet"))
     tables = open_tables(spark, str(tmp_path))
