@@ -47,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("stockloom").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (MissingTableError, FileNotFoundError) as problem:
+    except (MissingTableError, FileNotFoundError, FileExistsError) as problem:
         raise SystemExit(str(problem)) from problem
 
 

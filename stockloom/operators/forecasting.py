@@ -1,18 +1,21 @@
 """Daily forecasts for many series at once: a straight line each, times a shared seasonal pattern.
 
 Single series are too noisy to learn seasons from, so the weekday and month factors are pooled over all of
-them. Each factor is also pulled towards 1 by its own uncertainty, so where the data shows no season the
-forecast falls back on the line.
+them. Each factor is pulled towards 1 by its own uncertainty, so where the data shows no season the forecast
+falls back on the line. One-off spikes are trimmed before anything is learned.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockloom.functions.numbers import ratio
 from stockloom.sources.scratch import materialize
 
-# The lowest and highest factor that a season may apply.
-FACTOR_RANGE = (0.6, 1.7)
+# A day counts for at most this many times its series' 99th percentile.
+SPIKE_LIMIT = 3
+
+# As a guard, a forecast stays within these multiples of the plain line through the untrimmed history.
+GUARD_BAND = (0.55, 1.9)
 
 # Each seasonal cycle, and the days of history needed before it is used.
 SEASONS = {"weekday": 28, "month": 365}
@@ -25,37 +28,43 @@ def forecast_days(series: DataFrame, key: str, scenario: str) -> DataFrame:
     a backtest, learns from its own history rows alone. Only the forecast rows are returned.
     """
     own_series = Window.partitionBy(scenario, key)
-    time, seen = F.unix_date("day"), F.when(F.col("is_history"), F.col("value"))
-    line = F.regr_intercept(seen, time).over(own_series) + F.regr_slope(seen, time).over(own_series) * time
-    calendar_keys = {"weekday": F.weekday("day"), "month": F.month("day")}
-    fitted = materialize(series.withColumns({"forecast": F.greatest(line, F.lit(0.0)), **calendar_keys}))
-
+    seen = F.when(F.col("is_history"), F.col("value"))
+    limit = SPIKE_LIMIT * F.greatest(F.percentile(F.abs(seen), 0.99).over(own_series), F.lit(1))
+    fitted = materialize(
+        series.withColumn("trimmed", F.signum(seen) * F.least(F.abs(seen), limit))
+        .withColumns({"trend": _line(F.col("trimmed"), own_series), "plain_line": _line(seen, own_series)})
+        .withColumns({"weekday": F.weekday("day"), "month": F.month("day")})
+    )
     pooled = (
         fitted.where("is_history")
         .groupBy(scenario, "day", *SEASONS)
-        .agg(F.sum("value").alias("seen"), F.sum(F.col("forecast").cast("decimal(28,9)")).alias("expected"))
+        .agg(F.sum("trimmed").alias("seen"), F.sum("trend").alias("expected"))
     )
-    forecasts = fitted.where(~F.col("is_history"))
+
+    days, forecast = fitted.where(~F.col("is_history")), F.col("trend")
     for season, days_needed in SEASONS.items():
-        factors = _seasonal_factors(pooled, scenario, season, days_needed)
-        forecasts = (
-            forecasts.join(factors, [scenario, season], "left")
-            .withColumn("forecast", F.col("forecast") * F.coalesce("factor", F.lit(1.0)))
-            .drop("factor")
-        )
-    return forecasts.select(*series.columns, F.round("forecast", 6).alias("forecast"))
+        days = days.join(_seasonal_factors(pooled, scenario, season, days_needed), [scenario, season], "left")
+        forecast *= F.coalesce(f"{season}_factor", F.lit(1.0))
+    lowest, highest = (F.col("plain_line") * multiple for multiple in GUARD_BAND)
+    return days.select(*series.columns, F.round(F.least(F.greatest(forecast, lowest), highest), 6).alias("forecast"))
+
+
+def _line(value: Column, own_series: WindowSpec) -> Column:
+    """The series' least-squares line on the row's day, floored at 0."""
+    time = F.unix_date("day")
+    intercept, slope = (fit(value, time).over(own_series) for fit in (F.regr_intercept, F.regr_slope))
+    return F.greatest(intercept + slope * time, F.lit(0.0))
 
 
 def _seasonal_factors(pooled: DataFrame, scenario: str, season: str, days_needed: int) -> DataFrame:
     """How far each weekday or month runs above the lines, less the part that noise would explain."""
-    miss = (F.col("seen") - F.col("expected")).cast("double")
+    miss = F.col("seen") - F.col("expected")
     effect = ratio(F.avg(miss), F.avg("expected"))
     noise_share = ratio(F.var_samp(miss) / F.count("*"), F.avg(miss) ** 2)
-    trusted = F.coalesce(effect * F.greatest(1 - noise_share, F.lit(0.0)), F.lit(0.0))
-    factor = F.least(F.greatest(1 + trusted, F.lit(FACTOR_RANGE[0])), F.lit(FACTOR_RANGE[1]))
+    factor = 1 + effect * F.greatest(1 - noise_share, F.lit(0.0))
     return (
         pooled.groupBy(scenario, season)
-        .agg(factor.alias("factor"), F.count("*").alias("days"))
+        .agg(factor.alias(f"{season}_factor"), F.count("*").alias("days"))
         .withColumn("days", F.sum("days").over(Window.partitionBy(scenario)))
         .where(F.col("days") >= days_needed)
         .drop("days")

@@ -73,14 +73,9 @@ def grouped_quantiles(
     while bins:
         unsettled = []
         for each in bins:
-            last = each.first + each.size - 1
-            ranks = {end(at) for at in positions[each.group] for end in (math.floor, math.ceil)}
-            for rank in (rank for rank in ranks if each.first <= rank <= last):
-                if rank == last:
-                    found[each.group, rank] = each.high
-                elif each.low == each.high or rank - each.first <= rank_error * each.total:
-                    found[each.group, rank] = each.low
-                elif each not in unsettled:
+            for rank, answer in _read_off(each, positions[each.group], rank_error).items():
+                found[each.group, rank] = answer
+                if answer is None and each not in unsettled:
                     unsettled.append(each)
         bins = _wanted_bins(_in_fine_bins(values, unsettled), probabilities) if unsettled else []
 
@@ -104,6 +99,20 @@ def bin_label(value: Column, edges: Sequence[Quantile], labels: Sequence[str]) -
     return F.get(F.lit(list(labels)), bin_number(value, edges) - 1)
 
 
+def _read_off(counted: Row, positions: Sequence[Fraction], rank_error: float) -> dict[int, Number | None]:
+    """The value at each wanted rank inside a bin, or ``None`` where the bin must be counted more finely."""
+    first, last = counted.first, counted.first + counted.size - 1
+
+    def value_at(rank: int) -> Number | None:
+        if rank == last:
+            return counted.high
+        is_near_enough = counted.low == counted.high or rank - first <= rank_error * counted.total
+        return counted.low if is_near_enough else None
+
+    ranks = {end(position) for position in positions for end in (math.floor, math.ceil)}
+    return {rank: value_at(rank) for rank in ranks if first <= rank <= last}
+
+
 def _in_coarse_bins(values: DataFrame) -> DataFrame:
     value = F.col("value").cast("double")
     bin_no = F.floor(F.signum(value) * F.log1p(F.abs(value)) * COARSE_BINS_PER_E_FOLD)

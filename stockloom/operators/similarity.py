@@ -10,6 +10,8 @@ shorter texts, so crowded blocks are split again in the same way. What is still
 into tiles for separate tasks. No step can lose a pair.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ MAX_BLOCK_ENTRIES = 100_000
 TEXTS_PER_TILE = 2000
 
 _TILES = ("left_tiles", "right_tiles")
+_TALLIES = ("tally_0", "tally_1")
+_OTHER_TALLIES = ("other_tally_0", "other_tally_1")
 
 
 def similar_pairs(
@@ -41,9 +45,8 @@ def similar_pairs(
     dealt = texts.select(F.col(column).alias("text")).repartition(tasks, "text").distinct()
     entries = _settle(_length_blocks(dealt, threshold, max_length_gap))
 
-    shorter = entries.where(~F.col("is_longer")).select(
-        "block", F.col("text").alias("other"), F.col("letters").alias("other_letters"), *_TILES
-    )
+    shorter = entries.where(~F.col("is_longer")).select("block", "text", *_TALLIES, *_TILES)
+    shorter = shorter.toDF("block", "other", *_OTHER_TALLIES, *_TILES)
     return (
         tiled_join(entries.where("is_longer"), shorter, "block", "text", "other", tasks)
         .where(_is_similar(threshold, max_length_gap))
@@ -67,12 +70,12 @@ def _length_blocks(texts: DataFrame, threshold: int, max_length_gap: int | None)
     common = F.ceil((long + short) * threshold / 200)
     return (
         texts.where(length > 0)
-        .withColumn("letters", _letter_mask(F.col("text")))
+        .withColumns({name: _letter_tally(F.col("text"), half) for half, name in enumerate(_TALLIES)})
         .withColumn("is_longer", F.explode(F.lit([True, False])))
         .withColumn("partner", F.explode(partners))
         .select(
             "text",
-            "letters",
+            *_TALLIES,
             "is_longer",
             (long - common).cast("int").alias("long_drops"),
             (short - common).cast("int").alias("short_drops"),
@@ -150,11 +153,10 @@ def _split(entries: DataFrame) -> DataFrame:
 def _is_similar(threshold: int, max_length_gap: int | None) -> Column:
     """The exact test, behind cheaper ones that every similar pair passes."""
     text, other = F.col("text"), F.col("other")
-    letters, other_letters = F.col("letters"), F.col("other_letters")
     gap = F.length(text) - F.length(other)
     return (
-        (F.bit_count(letters.bitwiseAND(F.bitwise_not(other_letters))) <= F.col("long_drops"))
-        & (F.bit_count(other_letters.bitwiseAND(F.bitwise_not(letters))) <= F.col("short_drops"))
+        (_surplus(_TALLIES, _OTHER_TALLIES) <= F.col("long_drops"))
+        & (_surplus(_OTHER_TALLIES, _TALLIES) <= F.col("short_drops"))
         & ((gap > 0) | (text < other))
         & (F.lit(True) if max_length_gap is None else F.abs(gap) <= max_length_gap)
         & (F.call_function("levenshtein", text, other, _drops()) >= 0)
@@ -166,10 +168,19 @@ def _drops() -> Column:
     return F.col("long_drops") + F.col("short_drops")
 
 
-def _letter_mask(text: Column) -> Column:
-    """One of 64 bits per character. A bit that only one text has costs that text at least one drop."""
+def _letter_tally(text: Column, half: int) -> Column:
+    """Tally marks for 16 of 32 classes of characters, as one bit for each of a class's first four."""
+
+    def mark(tally: Column, letter: Column) -> Column:
+        code = F.ascii(letter) % 32
+        first, all_four = (F.call_function("shiftleft", F.lit(bits).cast("long"), code % 16 * 4) for bits in (1, 15))
+        marks = F.shiftleft(tally, 1).bitwiseOR(first).bitwiseAND(all_four)
+        return F.when(F.shiftright(code, 4) == half, tally.bitwiseOR(marks)).otherwise(tally)
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), mark)
 
-    def add(mask: Column, letter: Column) -> Column:
-        return mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 59))
 
-    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), add)
+def _surplus(tallies: Sequence[str], other_tallies: Sequence[str]) -> Column:
+    """The tally marks that only the first text has. Each of them costs it a drop."""
+    own = (F.col(tally).bitwiseAND(F.bitwise_not(other)) for tally, other in zip(tallies, other_tallies))
+    return sum(map(F.bit_count, own))

@@ -42,16 +42,17 @@ def histogram(rows: DataFrame, value: str, bins: int) -> DataFrame:
     """
     values = rows.select(F.col(value).cast("decimal(24,4)").alias("value")).dropna()
     low, high = values.agg(F.min("value"), F.max("value")).first()
-    has_values = low is not None
+    layout = "bin_no int, bin_low double, bin_high double"
+    if low is None:
+        return local_frame(rows.sparkSession, [], f"{layout}, value_count bigint")
     if low == high:
-        low, high = (low or 0) - Decimal("0.5"), (high or 0) + Decimal("0.5")
+        low, high = low - Decimal("0.5"), high + Decimal("0.5")
 
     steps = F.call_function("div", (F.col("value") - low) * bins, F.lit(high - low))
     counts = values.groupBy(F.least(steps + 1, F.lit(bins)).cast("int").alias("bin_no")).count()
     edges = [float(low + (high - low) * step / bins) for step in range(bins + 1)]
-    layout = list(zip(range(1, bins + 1), edges, edges[1:])) if has_values else []
     return (
-        local_frame(rows.sparkSession, layout, "bin_no int, bin_low double, bin_high double")
+        local_frame(rows.sparkSession, list(zip(range(1, bins + 1), edges, edges[1:])), layout)
         .join(counts, "bin_no", "left")
         .select("bin_no", "bin_low", "bin_high", F.coalesce("count", F.lit(0)).alias("value_count"))
     )

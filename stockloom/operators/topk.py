@@ -28,10 +28,10 @@ def top_k_with_ties(rows: DataFrame, k: int, measure: str, rank: str) -> DataFra
     Only the ``k`` best values travel; the tied rows, however many, stay where they are. ``rows`` is read
     twice.
     """
-    best = rows.orderBy(F.desc_nulls_last(measure)).limit(k).agg(F.collect_list(measure)).scalar()
+    best = rows.orderBy(F.desc_nulls_last(measure)).limit(k).agg(F.sort_array(F.collect_list(measure))).scalar()
     higher = F.size(F.filter("_best", lambda value: value > F.col(measure)))
     return (
         rows.withColumn("_best", best)
-        .where(F.col(measure) >= F.array_min("_best"))
+        .where(F.col(measure) >= F.get("_best", 0))
         .select(*rows.columns, (higher + 1).alias(rank))
     )

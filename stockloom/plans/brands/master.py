@@ -15,7 +15,9 @@ from stockloom.functions.text import uppercase_count
 from stockloom.operators.joins import attach, update_from
 from stockloom.operators.leaders import claim_followers
 from stockloom.operators.ordering import with_position
+from stockloom.operators.reshape import conform
 from stockloom.operators.similarity import similar_pairs
+from stockloom.schemas import SCHEMAS
 from stockloom.sources.scratch import materialize
 from stockloom.sources.tables import Tables
 from stockloom.sources.warehouse import Warehouse, open_tables, open_warehouse
@@ -36,18 +38,18 @@ class ResolvedBrands:
     masters: DataFrame
     spellings: DataFrame
 
-    def master_table(self) -> DataFrame:
-        return self.masters.withColumns(
-            {"brand_parent": F.lit(None).cast("string"), "is_sub_brand": F.lit(False), "active_flag": F.lit(True)}
-        )
-
     def aliases(self) -> DataFrame:
         spellings = self.spellings.select(F.col("brand_name").alias("alias_text"), *self.masters.columns)
         return spellings.distinct().withColumns({"alias_source": F.lit("dim_brand"), "confidence": F.lit(1.0)})
 
-    def alias_table(self) -> DataFrame:
-        numbered = with_position(self.aliases(), ["brand_master_id", "alias_text"], "alias_id")
-        return numbered.select("alias_id", "brand_master_id", "alias_text", "alias_source", "confidence")
+    def tables(self) -> dict[str, DataFrame]:
+        """``brand_master`` and ``brand_alias``, ready to be published."""
+        defaults = {"brand_parent": F.lit(None), "is_sub_brand": F.lit(False), "active_flag": F.lit(True)}
+        unshaped = {
+            "brand_master": self.masters.withColumns(defaults),
+            "brand_alias": with_position(self.aliases(), ["brand_master_id", "alias_text"], "alias_id"),
+        }
+        return {name: conform(rows, SCHEMAS[name]) for name, rows in unshaped.items()}
 
     def link(self, products: DataFrame) -> DataFrame:
         """Set every product's ``brand_master_id``, to null if its brand has no master."""
@@ -95,13 +97,7 @@ def store_brand_master(source: Tables, warehouse: Warehouse) -> ResolvedBrands:
     if brands.isEmpty():
         logger.warning("There are no brands, so the brand master was left as it is.")
         return resolved
-    warehouse.publish(
-        {
-            "brand_master": resolved.master_table(),
-            "brand_alias": resolved.alias_table(),
-            "dim_product": resolved.link(source.read("dim_product")),
-        }
-    )
+    warehouse.publish({**resolved.tables(), "dim_product": resolved.link(source.read("dim_product"))})
     return resolved
 
 
@@ -111,11 +107,15 @@ def brand_master_build(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def brand_master_link(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rewrite the products with fresh links to their canonical brands, and return each product's."""
+    """Rewrite the products with fresh links to their canonical brands, and return each product's.
+
+    Masters that have to be resolved for this are stored too, so that no link points at nothing.
+    """
     warehouse = open_warehouse(spark, warehouse_dir)
     source = open_tables(spark, data_dir)
     resolved = current_brands(source)
-    warehouse.publish({"dim_product": resolved.link(source.read("dim_product"))})
+    new_masters = {} if source.is_loaded("brand_master") else resolved.tables()
+    warehouse.publish({**new_masters, "dim_product": resolved.link(source.read("dim_product"))})
     masters = {"brand_master_id": resolved.masters}
     linked = attach(warehouse.read("dim_product"), optional=masters, spread_by="product_id")
     return linked.select("product_id", "brand_id", "brand_master_id", "brand_canonical")

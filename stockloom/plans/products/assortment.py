@@ -39,12 +39,12 @@ def premium_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     return brand_price_levels(open_tables(spark, data_dir))
 
 
-def catalog_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price range and product counts for every category, also empty ones; the uncategorised are null."""
+def catalog_measures(spark: SparkSession, data_dir: str, dimension: str = "category") -> DataFrame:
+    """Price range and product counts for every category, brand or colour, empty ones and null included."""
     tables = open_tables(spark, data_dir)
     totals = (
         tables.read("dim_product")
-        .groupBy("category_id")
+        .groupBy(f"{dimension}_id")
         .agg(
             F.sum("base_price").alias("price_sum"),
             F.count("base_price").alias("priced"),
@@ -56,8 +56,8 @@ def catalog_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     products = sum_or_zero("products")
     return as_report(
-        totals.join(tables.read("dim_category"), "category_id", "full")
-        .groupBy("category_name")
+        totals.join(tables.read(f"dim_{dimension}"), f"{dimension}_id", "full")
+        .groupBy(f"{dimension}_name")
         .agg(
             ratio(F.sum("price_sum"), F.sum("priced")).alias("avg_price"),
             F.min("lowest").alias("min_price"),
@@ -69,29 +69,24 @@ def catalog_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def price_bucket_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_bucket_share(spark: SparkSession, data_dir: str, by: str = "category_name") -> DataFrame:
     """How each category's products divide among the catalog-wide Low, Mid and High price buckets."""
-    cell = ["category_name", "price_bucket"]
-    category_size = F.sum("product_count").over(Window.partitionBy("category_name"))
+    all_buckets = F.sum("product_count").over(Window.partitionBy(by))
     return (
-        products_with(open_tables(spark, data_dir), *cell)
-        .groupBy(*cell)
+        products_with(open_tables(spark, data_dir), by, "price_bucket")
+        .groupBy(by, "price_bucket")
         .agg(F.count("*").alias("product_count"))
-        .withColumn("bucket_share", ratio("product_count", category_size))
+        .withColumn("bucket_share", ratio("product_count", all_buckets))
     )
 
 
-def size_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def size_availability(spark: SparkSession, data_dir: str, by: str = "category_name") -> DataFrame:
     """The product and size pairs on offer, by category and size label."""
     tables = open_tables(spark, data_dir)
-    offers = attach(
-        tables.read("bridge_product_size"),
-        optional={"product_id": products_with(tables, "category_name")},
-        spread_by="size_id",
-    )
-    counts = offers.groupBy("category_name", "size_id").count()
-    labelled = attach(counts, optional={"size_id": tables.read("dim_size")})
-    return labelled.groupBy("category_name", "size_label").agg(F.sum("count").alias("pair_count"))
+    products = {"product_id": products_with(tables, by)}
+    offers = attach(tables.read("bridge_product_size"), optional=products, spread_by="size_id")
+    labelled = attach(offers.groupBy(by, "size_id").count(), optional={"size_id": tables.read("dim_size")})
+    return labelled.groupBy(by, "size_label").agg(F.sum("count").alias("pair_count"))
 
 
 def top_product_counts(spark: SparkSession, data_dir: str, members: int = 20) -> DataFrame:

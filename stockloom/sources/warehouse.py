@@ -1,11 +1,10 @@
 """A folder of Parquet tables whose loads become visible all at once, or not at all.
 
-A load never touches stored files. It writes new folders and then adds one small file to ``_commits``
-that says which folders make up each table. A job that stops early therefore changes nothing, several
-tables can change together, and a job can rewrite a table that it is reading.
+A load never touches stored files. It writes new folders and then adds a commit that says which folders
+make up each table. A job that stops early therefore changes nothing, several tables can change together,
+and a job can rewrite a table that it is reading.
 """
 
-import json
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
@@ -18,6 +17,7 @@ from pyspark.sql.types import DataType, StructType
 
 from stockloom.schemas import SCHEMAS
 from stockloom.session import in_parallel
+from stockloom.sources.commits import COMMIT_FOLDER, Commit, Folder, StoredTable
 from stockloom.sources.filesystem import SharedPath
 from stockloom.sources.partitions import Partitioning, Partitions
 from stockloom.sources.scratch import local_frame, scratch_path
@@ -25,7 +25,8 @@ from stockloom.sources.tables import ParquetFolder, Tables
 
 LOAD_MODES = ("append", "replace", "fail")
 
-_COMMITS = "_commits"
+Progress = Mapping[str, int | str | None]
+
 _PARTITION = "partition_key"
 _commit_lock = threading.Lock()
 
@@ -52,33 +53,32 @@ class Warehouse(Tables):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._commit = self._latest_commit()
+        self._commit = Commit.latest(spark, self.root)
+        if self._commit.number == 0 and ParquetFolder(spark, root).names():
+            raise FileExistsError(f"{root} holds plain Parquet tables, which a warehouse there would hide.")
 
     def names(self) -> list[str]:
-        return sorted(self._commit["tables"])
+        return sorted(self._commit.tables)
 
     def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
         """Read a table, or only the folders that can hold rows of the given partitions."""
-        self.require(name)
-        folders = self._commit["tables"][name]["folders"]
-        paths = [f"{self.root}/{each['path']}" for each in folders if _overlaps(each, partitions)]
-        if not paths:
+        folders = [each for each in self._table(name).folders if partitions is None or each.can_hold(partitions)]
+        if not folders:
             return local_frame(self.spark, [], self.schema(name))
-        return self.spark.read.schema(self.schema(name)).parquet(*paths)
+        return self.spark.read.schema(self.schema(name)).parquet(*[f"{self.root}/{each.path}" for each in folders])
 
     def schema(self, name: str) -> StructType:
-        self.require(name)
-        return StructType.fromJson(self._commit["tables"][name]["schema"])
+        return StructType.fromJson(self._table(name).schema)
 
     def progress(self, job: str) -> int | str | None:
         """The bookmark that ``job`` last published, if any."""
-        return self._commit["progress"].get(job)
+        return self._commit.progress.get(job)
 
     def create(self, names: Iterable[str], schemas: Mapping[str, str] = SCHEMAS) -> list[str]:
         """Create those of the tables that are missing, empty, and return their names."""
         missing = [name for name in names if not self.has(name)]
         if missing:
-            self._record({name: _entry(StructType.fromDDL(schemas[name]), []) for name in missing})
+            self._record({name: StoredTable.of(StructType.fromDDL(schemas[name]), []) for name in missing})
         return missing
 
     def add_column(self, name: str, column: str, data_type: str) -> bool:
@@ -86,8 +86,8 @@ class Warehouse(Tables):
         schema = self.schema(name)
         if column in schema.names:
             return False
-        folders = self._commit["tables"][name]["folders"]
-        self._record({name: _entry(schema.add(column, DataType.fromDDL(data_type)), folders)})
+        schema.add(column, DataType.fromDDL(data_type))
+        self._record({name: StoredTable.of(schema, self._table(name).folders)})
         return True
 
     def write(self, name: str, rows: DataFrame, mode: str = "append") -> None:
@@ -100,21 +100,10 @@ class Warehouse(Tables):
             raise ValueError(f"Unknown load mode {mode!r}.")
         if mode == "fail" and self.has(name):
             raise TableExistsError(f"Table {name} already exists in {self.root}.")
-        return Load(rows) if mode == "append" else rows
-
-    def publish(
-        self, changes: Mapping[str, DataFrame | Load], progress: Mapping[str, int | str] | None = None
-    ) -> None:
-        """Change several tables and bookmarks as one. A plain DataFrame replaces its whole table."""
-        writes = {name: partial(self._stage, name, change) for name, change in changes.items()}
-        self._record(in_parallel(self.spark, writes), progress)
+        return rows if mode == "replace" else Load(rows)
 
     def merged(
-        self,
-        name: str,
-        rows: DataFrame,
-        partitioning: Partitioning,
-        combine: Callable[[DataFrame], DataFrame],
+        self, name: str, rows: DataFrame, partitioning: Partitioning, combine: Callable[[DataFrame], DataFrame]
     ) -> Load:
         """An upsert to publish: the partitions that ``rows`` touch become ``combine(stored and new)``."""
         if not self.has(name):
@@ -122,22 +111,26 @@ class Warehouse(Tables):
         touched = partitioning.touched_by(rows)
         return Load(combine(self.read(name, touched).unionByName(rows)), partitioning, touched)
 
+    def publish(self, changes: Mapping[str, DataFrame | Load], progress: Progress | None = None) -> None:
+        """Change several tables and bookmarks as one. A plain DataFrame replaces its whole table."""
+        writes = {name: partial(self._stage, name, change) for name, change in changes.items()}
+        self._record(in_parallel(self.spark, writes), progress)
+
     def compact(self, name: str) -> None:
         """Gather each partition that many loads have scattered into one folder. No row changes."""
-        self.require(name)
-        folders = self._commit["tables"][name]["folders"]
-        scheme = next((each["scheme"] for each in reversed(folders) if each["scheme"]), None)
+        folders = self._table(name).folders
+        scheme = next((each.scheme for each in reversed(folders) if each.scheme), None)
         if scheme is None:
             self.write(name, self.read(name), mode="replace")
             return
-        loads = Counter(each["key"] for each in folders if each["scheme"] == scheme)
+        loads = Counter(each.key for each in folders if each.scheme == scheme)
         scattered = Partitions(Partitioning(scheme), frozenset(key for key, count in loads.items() if count > 1))
         self.publish({name: Load(self.read(name, scattered), scattered.partitioning, scattered)})
 
     def superseded_folders(self) -> list[str]:
         """Loads that no table uses any more, for a retention policy to remove while no job is running."""
-        tables = self._latest_commit()["tables"]
-        in_use = {tuple(each["path"].split("/")[:2]) for table in tables.values() for each in table["folders"]}
+        tables = Commit.latest(self.spark, self.root).tables
+        in_use = {tuple(each.path.split("/")[:2]) for table in tables.values() for each in table.folders}
         return [
             f"{self.root}/{name}/{load}"
             for name in sorted(tables)
@@ -145,77 +138,58 @@ class Warehouse(Tables):
             if (name, load) not in in_use
         ]
 
-    def _stage(self, name: str, change: DataFrame | Load) -> dict:
+    def _table(self, name: str) -> StoredTable:
+        self.require(name)
+        return self._commit.tables[name]
+
+    def _stage(self, name: str, change: DataFrame | Load) -> StoredTable:
         """Write the new rows, still invisible, and describe the table as it will be."""
         if isinstance(change, DataFrame):
-            return _entry(change.schema, self._write_folders(name, change, None))
+            return StoredTable.of(change.schema, self._write_folders(name, change, None))
         if not self.has(name):
-            return _entry(change.rows.schema, self._write_folders(name, change.rows, change.partitioning))
+            return StoredTable.of(change.rows.schema, self._write_folders(name, change.rows, change.partitioning))
 
         schema = self.schema(name)
         if unknown := set(change.rows.columns) - set(schema.names):
             raise ValueError(f"Table {name} has no column {', '.join(sorted(unknown))}.")
-        kept = self._commit["tables"][name]["folders"]
+        kept = self._table(name).folders
         if change.replacing is not None:
-            kept = [each for each in kept if not _overlaps(each, change.replacing)]
-        return _entry(schema, kept + self._write_folders(name, change.rows.to(schema), change.partitioning))
+            kept = [each for each in kept if not each.can_hold(change.replacing)]
+        return StoredTable.of(schema, kept + self._write_folders(name, change.rows.to(schema), change.partitioning))
 
-    def _write_folders(self, name: str, rows: DataFrame, partitioning: Partitioning | None) -> list[dict]:
+    def _write_folders(self, name: str, rows: DataFrame, partitioning: Partitioning | None) -> list[Folder]:
         path = f"{name}/{uuid4().hex}"
         target = f"{self.root}/{path}"
         if partitioning is None:
             rows.write.parquet(target)
-            return [{"path": path, "scheme": None, "key": None}]
+            return [Folder(path)]
 
         # Rebalancing gathers each small partition into one file and splits a large one over many tasks.
         keyed = rows.withColumn(_PARTITION, partitioning.key()).hint("rebalance", _PARTITION)
         keyed.write.partitionBy(_PARTITION).parquet(target)
         return [
-            {"path": f"{path}/{child}", "scheme": partitioning.expression, "key": int(child.split("=")[1])}
+            Folder(f"{path}/{child}", partitioning.expression, int(child.split("=")[1]))
             for child in SharedPath(self.spark, target).children()
             if child.startswith(_PARTITION)
         ]
 
-    def _latest_commit(self) -> dict:
-        folder = f"{self.root}/{_COMMITS}"
-        commits = [name for name in SharedPath(self.spark, folder).children() if name.endswith(".json")]
-        if not commits:
-            return {"number": 0, "tables": {}, "progress": {}}
-        return json.loads(SharedPath(self.spark, f"{folder}/{commits[-1]}").read_text())
-
-    def _record(self, tables: Mapping[str, dict], progress: Mapping[str, int | str] | None = None) -> None:
+    def _record(self, tables: Mapping[str, StoredTable], progress: Progress | None = None) -> None:
         with _commit_lock:
-            latest = self._latest_commit()
+            latest = Commit.latest(self.spark, self.root)
             for name in tables:
-                if latest["tables"].get(name) != self._commit["tables"].get(name):
+                if latest.tables.get(name) != self._commit.tables.get(name):
                     raise ConcurrentLoadError(f"Table {name} was changed by another job.")
-            commit = {
-                "number": latest["number"] + 1,
-                "tables": {**latest["tables"], **tables},
-                "progress": {**latest["progress"], **(progress or {})},
-            }
-            file = SharedPath(self.spark, f"{self.root}/{_COMMITS}/{commit['number']:012d}.json")
-            file.create_text(json.dumps(commit))
+            commit = Commit(latest.number + 1, {**latest.tables, **tables}, {**latest.progress, **(progress or {})})
+            commit.save(self.spark, self.root)
             self._commit = commit
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """Open a warehouse or a plain folder of ``NAME.parquet`` tables, whichever ``data_dir`` holds."""
-    is_warehouse = SharedPath(spark, f"{data_dir}/{_COMMITS}").exists()
+    is_warehouse = SharedPath(spark, f"{data_dir}/{COMMIT_FOLDER}").exists()
     return Warehouse(spark, data_dir) if is_warehouse else ParquetFolder(spark, data_dir)
 
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str | None) -> Warehouse:
     """Open the warehouse that a job writes to. Without a folder, the job is a trial run in scratch space."""
     return Warehouse(spark, warehouse_dir or scratch_path(spark, "warehouse"))
-
-
-def _entry(schema: StructType, folders: list[dict]) -> dict:
-    return {"schema": schema.toNullable().jsonValue(), "folders": folders}
-
-
-def _overlaps(folder: dict, partitions: Partitions | None) -> bool:
-    """Whether a folder can hold rows of ``partitions``. One that was laid out in another way always can."""
-    if partitions is None or folder["scheme"] != partitions.partitioning.expression:
-        return True
-    return folder["key"] in partitions.keys

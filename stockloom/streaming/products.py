@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from stockloom.functions.products import clean_price
 from stockloom.plans.catalog.snowflake import scraped_sku
 from stockloom.sources.partitions import Partitioning
-from stockloom.sources.warehouse import Warehouse
-from stockloom.streaming.runner import Landing, Progress, start_stream
+from stockloom.sources.warehouse import Progress, Warehouse
+from stockloom.streaming.runner import Landing, start_stream
 
 PRODUCT_TABLE = "scraped_products"
 

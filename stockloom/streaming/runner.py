@@ -1,6 +1,6 @@
 """Applying each batch of landed files to the warehouse exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stockloom.schemas import SCHEMAS
-from stockloom.sources.warehouse import Warehouse
+from stockloom.sources.warehouse import Progress, Warehouse
 
-Progress = Mapping[str, int] | None
 BatchLoader = Callable[[Warehouse, DataFrame, Progress], None]
 
 

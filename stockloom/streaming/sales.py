@@ -10,8 +10,8 @@ from stockloom.functions.measures import measures
 from stockloom.operators.joins import attach, join_null_safe
 from stockloom.sources.partitions import Partitioning
 from stockloom.sources.tables import Tables
-from stockloom.sources.warehouse import Load, Warehouse, open_tables
-from stockloom.streaming.runner import Landing, Progress, cached, start_stream
+from stockloom.sources.warehouse import Load, Progress, Warehouse, open_tables
+from stockloom.streaming.runner import Landing, cached, start_stream
 
 SALES_TABLE = "fact_sales"
 QUARANTINE_TABLE = "sales_quarantine"

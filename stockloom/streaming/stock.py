@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from stockloom.operators.dedupe import keep_last
 from stockloom.plans.model import needs_reorder
 from stockloom.sources.partitions import Partitioning
-from stockloom.sources.warehouse import Warehouse
-from stockloom.streaming.runner import Landing, Progress, start_stream
+from stockloom.sources.warehouse import Progress, Warehouse
+from stockloom.streaming.runner import Landing, start_stream
 
 STOCK_TABLE = "current_stock"
 

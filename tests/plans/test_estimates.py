@@ -72,7 +72,7 @@ def daily_units(data_dir: str) -> tuple[date, dict[str, np.ndarray]]:
     return first, series
 
 
-def test_the_forecast_holds_its_own_against_a_straight_line(spark, data_dir):
+def assert_forecast_holds_its_own_against_a_straight_line(spark, data_dir):
     first, series = daily_units(data_dir)
     forecast = rows_of(sales.demand_forecast(spark, data_dir))
     assert len(forecast) == len({row[:2] for row in forecast}) == 60 * len(series)
@@ -92,6 +92,18 @@ def test_the_forecast_holds_its_own_against_a_straight_line(spark, data_dir):
     assert totals[1] / 2 <= totals[0] <= 2 * totals[1]
 
 
+def test_the_forecast_holds_its_own(spark, data_dir):
+    assert_forecast_holds_its_own_against_a_straight_line(spark, data_dir)
+
+
+@pytest.mark.parametrize("position", [0.1, 0.6, 0.9])
+def test_the_forecast_is_not_misled_by_one_huge_day(spark, generated_dir, tmp_path, position):
+    tables = {name: read_table(generated_dir, name) for name in ("fact_sales", "dim_product", "dim_category")}
+    lines = tables["fact_sales"]
+    lines += [lines[int(position * len(lines))]] * (len(lines) // 4)
+    assert_forecast_holds_its_own_against_a_straight_line(spark, write_tables(tmp_path, **tables))
+
+
 def test_the_backtest_sees_nothing_of_the_days_it_predicts(spark, awkward_dir, tmp_path):
     def backtest(days: int, late_quantity: int) -> list[tuple]:
         lines = [

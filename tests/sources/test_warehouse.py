@@ -97,3 +97,8 @@ def test_a_missing_table_is_reported_with_those_that_exist(spark, tmp_path: Path
     assert tables.read("other").count() == 1
     with pytest.raises(MissingTableError, match="Tables there: other"):
         tables.read("dim_brand")
+
+
+def test_a_warehouse_is_not_started_on_top_of_plain_tables(spark, empty_dir):
+    with pytest.raises(FileExistsError, match="plain Parquet tables"):
+        Warehouse(spark, empty_dir)
