@@ -18,9 +18,7 @@ ORDINARY_BASKET_ITEMS = 200
 _PAIR = ["item_a", "item_b"]
 
 
-def frequent_pairs(
-    entries: DataFrame, min_count: int, ordinary_items: int = ORDINARY_BASKET_ITEMS
-) -> DataFrame:
+def frequent_pairs(entries: DataFrame, min_count: int, ordinary_items: int = ORDINARY_BASKET_ITEMS) -> DataFrame:
     """From distinct ``basket`` and ``item`` rows to ``item_a`` < ``item_b`` and their ``pair_count``.
 
     ``entries`` is read more than once. ``ordinary_items`` affects the work done, never the result.
@@ -62,8 +60,9 @@ def _ordinary_pairs(entries: DataFrame) -> DataFrame:
 
 def _tiled_pairs(entries: DataFrame, tile_items: int) -> DataFrame:
     """Pairs within outsized baskets, with each basket cut into squares that tasks take separately."""
-    tiles = F.ceil(F.col("size") / tile_items)
-    tiled = entries.select("basket", "item", tiles.alias("left_tiles"), tiles.alias("right_tiles"))
+    tiles = F.ceil(F.count("*") / tile_items)
+    grids = materialize(entries.groupBy("basket").agg(tiles.alias("left_tiles"), tiles.alias("right_tiles")))
+    tiled = attach(entries.select("basket", "item"), required={"basket": grids}, spread_by="item")
     first, second = (tiled.withColumnRenamed("item", end) for end in _PAIR)
     matches = tiled_join(first, second, "basket", *_PAIR, shuffle_partitions(entries.sparkSession))
     return matches.where(F.col("item_a") < F.col("item_b")).select(*_PAIR)

@@ -107,9 +107,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_
     return rows.repartition(tasks, *tile).join(columns.repartition(tasks, *tile), tile).drop(*tile[1:])
 
 
-def _salted_join(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: list, spread_by: str
-) -> DataFrame:
+def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: list, spread_by: str) -> DataFrame:
     ways = shuffle_partitions(facts.sparkSession)
     salts = F.when(F.col(key).isNull() | F.col(key).isin(hot), ways).otherwise(1).cast("long")
     dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts))

@@ -5,7 +5,7 @@ and c leads a cluster of its own. A node is claimed exactly when one of its earl
 
 Each sweep gives every task a range of nodes, which it settles in order as far as its own knowledge goes.
 Claimed nodes then leave the graph. A sweep settles the whole first range and at least one more step of
-every chain, so there are never more sweeps than ranges, nor than steps in the longest chain.
+every chain, so even one endless chain takes about as many sweeps as there are ranges, and real data far fewer.
 """
 
 import math

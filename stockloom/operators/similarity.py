@@ -31,9 +31,7 @@ _TALLIES = ("tally_0", "tally_1")
 _OTHER_TALLIES = ("other_tally_0", "other_tally_1")
 
 
-def similar_pairs(
-    texts: DataFrame, column: str, threshold: int = 90, max_length_gap: int | None = None
-) -> DataFrame:
+def similar_pairs(texts: DataFrame, column: str, threshold: int = 90, max_length_gap: int | None = None) -> DataFrame:
     """Every pair of distinct non-empty texts whose ``similarity_score`` is at least ``threshold``.
 
     Returns ``text_a``, ``text_b`` and ``score``, with ``text_a`` first in code point order.
@@ -41,8 +39,8 @@ def similar_pairs(
     if not 0 < threshold <= 100:
         raise ValueError("The threshold must be above 0 and at most 100.")
     # Each text becomes many entries, so even a list that fits in one file may need many tasks.
-    tasks = min(texts.count() // TEXTS_PER_TILE + 1, shuffle_partitions(texts.sparkSession))
-    dealt = texts.select(F.col(column).alias("text")).repartition(tasks, "text").distinct()
+    tasks = min(texts.count() // TEXTS_PER_TILE + 2, shuffle_partitions(texts.sparkSession))
+    dealt = texts.select(F.col(column).alias("text")).distinct().repartition(tasks, "text")
     entries = _settle(_length_blocks(dealt, threshold, max_length_gap))
 
     shorter = entries.where(~F.col("is_longer")).select("block", "text", *_TALLIES, *_TILES)

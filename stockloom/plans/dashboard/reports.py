@@ -52,9 +52,7 @@ def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return choices.select("filter_name", F.col("list_order").cast("int"), "choice")
 
 
-def sales_kpis(
-    spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = SAVED_SELECTIONS
-) -> DataFrame:
+def sales_kpis(spark: SparkSession, data_dir: str, selections: Mapping[str, Selection] = SAVED_SELECTIONS) -> DataFrame:
     """Revenue, profit, orders, margin, order value and basket size per selection, with display texts."""
     return panels.sales_kpis(_lines(spark, data_dir), selections)
 

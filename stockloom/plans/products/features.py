@@ -56,9 +56,7 @@ def description_tfidf(spark: SparkSession, data_dir: str, stop_words: Collection
     return term_weights(products, "product_id", "description_clean", vocabulary)
 
 
-def description_components(
-    spark: SparkSession, data_dir: str, stop_words: Collection[str] = STOP_WORDS
-) -> DataFrame:
+def description_components(spark: SparkSession, data_dir: str, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
     """Each priced product's description weights, reduced to 50 principal components."""
     products = _priced_products(open_tables(spark, data_dir))
     return _with_components(products.select("product_id", "description_clean"), stop_words)

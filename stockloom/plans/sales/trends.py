@@ -30,9 +30,7 @@ def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.join(activity, "calendar_date", "left").fillna(0, ["sales_rows", "stock_rows"])
 
 
-def revenue_trend(
-    spark: SparkSession, data_dir: str, grains: Sequence[str] = ("day", "week", "month")
-) -> DataFrame:
+def revenue_trend(spark: SparkSession, data_dir: str, grains: Sequence[str] = ("day", "week", "month")) -> DataFrame:
     """Revenue and profit per day, week and month. The coarser grains are summed from the days."""
     days = (
         open_tables(spark, data_dir)

@@ -27,9 +27,7 @@ def start_sales_load(spark: SparkSession, landing: Landing, warehouse_dir: str,
     return start_stream(spark, "sales_load", "fact_sales", landing, warehouse_dir, load)
 
 
-def start_daily_revenue(
-    spark: SparkSession, landing: Landing, warehouse_dir: str, data_dir: str
-) -> StreamingQuery:
+def start_daily_revenue(spark: SparkSession, landing: Landing, warehouse_dir: str, data_dir: str) -> StreamingQuery:
     """Keep revenue, profit, lines and orders per day and channel current; late lines correct past days."""
     load = partial(add_to_daily_revenue, data_dir=data_dir)
     return start_stream(spark, "daily_revenue", "fact_sales", landing, warehouse_dir, load)

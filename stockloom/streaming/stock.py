@@ -12,9 +12,7 @@ from stockloom.streaming.runner import Landing, start_stream
 STOCK_TABLE = "current_stock"
 
 
-def start_stock_levels(
-    spark: SparkSession, landing: Landing, warehouse_dir: str, buckets: int = 16
-) -> StreamingQuery:
+def start_stock_levels(spark: SparkSession, landing: Landing, warehouse_dir: str, buckets: int = 16) -> StreamingQuery:
     """Keep the latest count of each store and product, with its low-stock flag.
 
     A late recount of an older date never replaces a newer one. Counts come store by store, so the table is

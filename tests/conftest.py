@@ -17,6 +17,9 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # The tests are many tiny queries, whose time goes into compiling and into describing plans.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.ui.explainMode": "simple",
         # A zone with clock changes, which no result may notice.
         "spark.sql.session.timeZone": "America/New_York",
     }
