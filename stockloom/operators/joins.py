@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from stockloom.session import shuffle_partitions
 from stockloom.sources.filesystem import SharedPath
 
+# The broadcast threshold is in bytes of compressed files, each of which holds about this many bytes of rows.
+FILE_COMPRESSION = 4
+
+# A dimension whose files exceed this many thresholds is not worth measuring.
+MAX_MEASURED_THRESHOLDS = 32
+
 MAX_HOT_KEYS = 500
 HOT_KEY_SAMPLE = 0.01
 MIN_HOT_KEY_SIGHTINGS = 3
@@ -28,7 +34,7 @@ def attach(
 
     Facts without a match in a ``required`` dimension drop out; an ``optional`` one gives them nulls.
 
-    A dimension whose files fit the session's broadcast threshold is broadcast. A larger one is joined by
+    A dimension that fits the session's broadcast threshold is broadcast. A larger one is joined by
     shuffle, and the rows of its hot keys, the null key among them, are dealt over all tasks by a hash of
     ``spread_by``, which should differ from row to row. A hash, unlike a random number, sends a row the
     same way when a lost task is run again. Facts that are already aggregated by the key have no hot keys,
@@ -48,15 +54,19 @@ def attach(
 
 
 def fits_broadcast(dimension: DataFrame) -> bool:
-    """Whether all the files behind ``dimension`` together stay within the broadcast threshold."""
+    """Whether ``dimension`` is shown to be within the session's broadcast threshold.
+
+    Small files settle that at no cost, and so do huge ones. In between, a wide table may lend only a few
+    narrow columns, so the rows themselves are measured.
+    """
     spark = dimension.sparkSession
-    budget = _byte_count(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    files = dimension.inputFiles()
-    for file in files:
-        budget -= SharedPath(spark, unquote(file)).size()
-        if budget < 0:
+    threshold = _byte_count(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    stored = 0
+    for file in dimension.inputFiles():
+        stored += SharedPath(spark, unquote(file)).size()
+        if stored > threshold * MAX_MEASURED_THRESHOLDS:
             return False
-    return bool(files)
+    return stored > 0 and (stored <= threshold or _row_bytes(dimension) <= threshold * FILE_COMPRESSION)
 
 
 def hot_keys(facts: DataFrame, key: str) -> list:
@@ -115,6 +125,12 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot
     return dealt.join(copied, [key, _SALT], how).drop(_SALT)
 
 
+def _row_bytes(rows: DataFrame) -> int:
+    """The uncompressed size of flat rows: a word for each column, and the bytes of the texts."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+    return rows.agg(F.sum(sum(texts, F.lit(8 * len(rows.columns))))).first()[0] or 0
+
+
 def _byte_count(setting: str) -> int:
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

@@ -48,8 +48,8 @@ def dashboard_refresh(
     state of the input. If there are no sales at all, nothing is stored and the list is empty.
     """
     tables = open_tables(spark, data_dir)
-    lines = selection.lines(tables).select(*_ORDER_COLUMNS, *_AMOUNT_COLUMNS, *_NAME_COLUMNS)
-    stock = selection.stock(tables).select(*_COUNT_COLUMNS, "store_name", "product_name")
+    lines = selection.lines(tables, "product_name").select(*_ORDER_COLUMNS, *_AMOUNT_COLUMNS, *_NAME_COLUMNS)
+    stock = selection.stock(tables, "product_name").select(*_COUNT_COLUMNS, "store_name", "product_name")
     stars = in_parallel(spark, {"sales": partial(materialize, lines), "stock": partial(materialize, stock)})
     if stars["sales"].isEmpty() and star_lines(tables).isEmpty():
         logger.warning("There are no sales in %s, so the dashboard was not refreshed.", data_dir)

@@ -35,7 +35,8 @@ def sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide stock table: every count with a known product and store, and their names."""
     count = ["inventory_id", "snapshot_date", "stock_on_hand", "reorder_point", "last_restock_date"]
-    return _stock(spark, data_dir).select(*count, "product_name", "sku", "store_name", "store_type")
+    product = ["product_name", "sku"]
+    return _stock(spark, data_dir, EVERYTHING, *product).select(*count, *product, "store_name", "store_type")
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def payment_volume(spark: SparkSession, data_dir: str, selection: Selection = EV
 
 def product_profitability(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Revenue, cost, profit and margin per product name, with a rank for the ten most profitable."""
-    return panels.product_profitability(_lines(spark, data_dir, selection))
+    return panels.product_profitability(_lines(spark, data_dir, selection, "product_name"))
 
 
 def recency_tiers(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
@@ -114,12 +115,12 @@ def stock_status(spark: SparkSession, data_dir: str, selection: Selection = EVER
 
 def low_stock_alerts(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The latest snapshot's counts that are at or below their reorder point, numbered emptiest first."""
-    return panels.low_stock_alerts(_stock(spark, data_dir, selection))
+    return panels.low_stock_alerts(_stock(spark, data_dir, selection, "product_name"))
 
 
-def _lines(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
-    return selection.lines(open_tables(spark, data_dir))
+def _lines(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, *product_columns: str) -> DataFrame:
+    return selection.lines(open_tables(spark, data_dir), *product_columns)
 
 
-def _stock(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
-    return selection.stock(open_tables(spark, data_dir))
+def _stock(spark: SparkSession, data_dir: str, selection: Selection, *product_columns: str) -> DataFrame:
+    return selection.stock(open_tables(spark, data_dir), *product_columns)

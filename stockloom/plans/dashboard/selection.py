@@ -25,13 +25,14 @@ class Selection:
         in_range = within_days("order_date", self.first_day, self.last_day)
         return in_range & _equals("store_name", self.store) & _equals("category_name", self.category)
 
-    def lines(self, tables: Tables) -> DataFrame:
+    def lines(self, tables: Tables, *product_columns: str) -> DataFrame:
         """The selected star lines."""
-        return star_lines(tables, self.first_day, self.last_day).where(self.matches())
+        in_range = star_lines(tables, *product_columns, first_day=self.first_day, last_day=self.last_day)
+        return in_range.where(self.matches())
 
-    def stock(self, tables: Tables) -> DataFrame:
+    def stock(self, tables: Tables, *product_columns: str) -> DataFrame:
         """The selected stock rows. They are narrowed by store only, so that their history stays whole."""
-        return stock_rows(tables).where(_equals("store_name", self.store))
+        return stock_rows(tables, *product_columns).where(_equals("store_name", self.store))
 
 
 EVERYTHING = Selection()

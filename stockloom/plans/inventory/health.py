@@ -68,7 +68,7 @@ def stockout_risk(spark: SparkSession, data_dir: str, products: int = 20) -> Dat
     """The 20 fastest-selling SKUs that the latest snapshot shows at or below a reorder point somewhere."""
     tables = open_tables(spark, data_dir)
     low = (
-        latest_snapshot(stock_rows(tables))
+        latest_snapshot(stock_rows(tables, "sku"))
         .where(needs_reorder())
         .groupBy("product_id", "sku")
         .agg(F.count_distinct("store_id").alias("low_store_count"))

@@ -90,17 +90,19 @@ def product_totals(
     return attach(totals, optional={"product_id": products_with(tables, *columns)})
 
 
-def star_lines(tables: Tables, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-    """The sales whose store, product and category are all known, with their names and the store's type."""
+def star_lines(
+    tables: Tables, *product_columns: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """The sales whose store, product and category are all known, with the store and the category's name."""
     sales = tables.read("fact_sales").where(within_days("order_date", first_day, last_day))
-    products = categorised_products(tables, "product_name")
+    products = categorised_products(tables, *product_columns)
     dimensions = {"store_id": tables.read("dim_store"), "product_id": products}
     return attach(sales, required=dimensions, spread_by="transaction_id")
 
 
-def stock_rows(tables: Tables) -> DataFrame:
-    """The stock counts whose store and product are known, recounts included, with their names."""
-    dimensions = {"store_id": tables.read("dim_store"), "product_id": products_with(tables, "product_name", "sku")}
+def stock_rows(tables: Tables, *product_columns: str) -> DataFrame:
+    """The stock counts whose store and product are known, recounts included, with the store."""
+    dimensions = {"store_id": tables.read("dim_store"), "product_id": products_with(tables, *product_columns)}
     return attach(tables.read("fact_inventory"), required=dimensions, spread_by="inventory_id")
 
 

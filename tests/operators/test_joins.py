@@ -41,6 +41,13 @@ def test_only_dimensions_of_checked_size_are_broadcast(spark, skewed_facts, dime
         assert not fits_broadcast(stored)
 
 
+def test_a_wide_table_may_lend_its_narrow_columns_to_a_broadcast(spark, dimension):
+    wide = materialize(dimension.withColumn("text", F.sha2(F.col("key").cast("string"), 512)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16KB"}):
+        assert fits_broadcast(wide.drop("text"))
+        assert not fits_broadcast(wide)
+
+
 def test_an_update_clears_unmatched_rows(spark):
     target = local_frame(spark, [(1, "old", 10), (2, "old", 20), (3, "old", None)], "id int, link string, key int")
     mapping = local_frame(spark, [(10, "new")], "key int, link string")
