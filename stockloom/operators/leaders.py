@@ -3,9 +3,10 @@
 Claims do not pass along chains, so this is not connected components: with links a-b and b-c, a claims b,
 and c leads a cluster of its own. A node is claimed exactly when one of its earlier neighbours leads.
 
-Each sweep gives every task a range of nodes, which it settles in order as far as its own knowledge goes.
-Claimed nodes then leave the graph. A sweep settles the whole first range and at least one more step of
-every chain, so even one endless chain takes about as many sweeps as there are ranges, and real data far fewer.
+A node without an earlier neighbour surely leads, so plain joins settle all but the chains. Those are
+swept: every task gets a range of nodes, which it settles in order as far as its own knowledge goes, and
+the claimed nodes leave the graph. A sweep settles the whole first range and at least one more step of every
+chain, so even one endless chain takes only about as many sweeps as there are ranges.
 """
 
 import math
@@ -34,18 +35,18 @@ def claim_followers(links: DataFrame) -> DataFrame:
     Every node that is not returned as a follower is a leader.
     """
     links = materialize(links.select("earlier", "later"))
-    followers = []
-    open_links = links
+    from_roots = _without(links, "earlier", links.select("later").distinct())
+    followers = [materialize(from_roots.select("later").distinct())]
+    open_links = _remove(links, followers[-1])
     while remaining := open_links.count():
         ranges = math.ceil(remaining / LINKS_PER_RANGE)
-        claimed = materialize(_sweep(open_links, ranges))
-        followers.append(claimed)
+        followers.append(materialize(_sweep(open_links, ranges)))
         if ranges == 1:
             break
-        open_links = materialize(_without(_without(open_links, "earlier", claimed), "later", claimed))
+        open_links = _remove(open_links, followers[-1])
 
     # Leaders are assigned last, because one found in a late sweep may come before one found early.
-    from_leaders = _without(links, "earlier", stack(followers)) if followers else links
+    from_leaders = _without(links, "earlier", stack(followers))
     return from_leaders.groupBy(F.col("later").alias("follower")).agg(F.min("earlier").alias("leader"))
 
 
@@ -53,6 +54,10 @@ def _without(links: DataFrame, end: str, nodes: DataFrame) -> DataFrame:
     return links.join(nodes.toDF(end), end, "left_anti")
 
 
+def _remove(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    return materialize(_without(_without(links, "earlier", nodes), "later", nodes))
+
+
 def _sweep(links: DataFrame, ranges: int) -> DataFrame:
     """The nodes that this sweep shows to be claimed."""
     waiting = links.select(F.col("later").alias("earlier"), F.lit(True).alias("waits")).distinct()

@@ -37,7 +37,13 @@ def test_descriptions_are_read_as_python_reads_them(spark):
             for entry in brute_force.entries(text)
             if isinstance(entry, dict)
         ]
-        assert (parsed.clean, parsed.sections) == (repr(brute_force.literal(text)), sections), text
+        value = brute_force.literal(text)
+        assert parsed.sections == sections, text
+        if any(isinstance(entry, set) for entry in brute_force.entries(text)):
+            # A set is printed in an order that depends on the process's hash seed.
+            assert (brute_force.literal(parsed.clean), sorted(parsed.clean)) == (value, sorted(repr(value))), text
+        else:
+            assert parsed.clean == repr(value), text
 
 
 def test_string_lists_are_read_as_python_reads_them(spark):
