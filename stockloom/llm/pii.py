@@ -71,9 +71,9 @@ def replacements(mentions: DataFrame, secret: str) -> DataFrame:
 def assign_surrogates(originals: DataFrame, secret: str) -> DataFrame:
     """Give each distinct ``kind`` and ``entity`` a ``surrogate`` of its own.
 
-    Entities propose keyed candidates. One that is a real value or already given away is refused, and one that
-    several propose goes to the earliest attempt. Those left over propose again. A name may become another name of
-    the corpus, as there are few given names and none points to a person by itself.
+    Entities propose keyed candidates. One that is a real value, the entity itself or already given away is
+    refused, and one that several propose goes to the earliest attempt. Those left over propose again. A name may
+    become another name of the corpus, as there are few given names and none points to a person by itself.
     """
     is_name = F.col("kind").isin([kind.name for kind in entities.NAME_KINDS])
     taken = originals.where(~is_name).select(F.col("entity").alias("surrogate"))
@@ -81,7 +81,7 @@ def assign_surrogates(originals: DataFrame, secret: str) -> DataFrame:
     for number in count():
         attempts = F.sequence(F.lit(max(0, (number - 1) * PROPOSALS_PER_PASS + 1)), F.lit(number * PROPOSALS_PER_PASS))
         seeded = waiting.withColumn("attempt", F.explode(attempts)).withColumn("seed", _seed(secret))
-        extra = F.lit(max(0, number + 1 - PASSES_AT_FULL_FIDELITY))
+        extra = max(0, number + 1 - PASSES_AT_FULL_FIDELITY)
         proposals = seeded.select(
             surrogate(F.col("kind"), F.col("entity"), F.col("seed"), extra).alias("surrogate"),
             F.struct("attempt", "kind", "entity").alias("claim"),
@@ -90,7 +90,7 @@ def assign_surrogates(originals: DataFrame, secret: str) -> DataFrame:
             proposals.unionByName(taken, allowMissingColumns=True)
             .groupBy("surrogate")
             .agg(F.min("claim").alias("claim"), F.every(F.col("claim").isNotNull()).alias("is_free"))
-            .where("is_free")
+            .where(F.col("is_free") & (F.col("surrogate") != F.col("claim.entity")))
             .groupBy("claim.kind", "claim.entity")
             .agg(F.min_by("surrogate", "claim.attempt").alias("surrogate"))
         )

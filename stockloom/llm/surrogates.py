@@ -40,13 +40,13 @@ SURNAME_ENDINGS = (
 )
 
 
-def surrogate(kind: Column, original: Column, seed: Column, extra: Column) -> Column:
+def surrogate(kind: Column, original: Column, seed: Column, extra: int) -> Column:
     """A stand-in of the same kind, script and format. It has ``extra`` more parts, for when short ones run out."""
-    padded = F.concat(original, F.repeat(F.lit("0"), extra))
+    padded = F.concat(original, F.lit("0" * extra))
     return (
         F.when(kind == "given_name", _given_name(original, seed, extra))
         .when(kind == "surname", _surname(original, seed, extra))
-        .when(kind == "email", _email(F.concat(F.repeat(F.lit("a"), extra), original), seed))
+        .when(kind == "email", _email(F.concat(F.lit("a" * extra), original), seed))
         .when(kind == "ip_address", _ip_address(original, seed, extra))
         .when(kind == "card", _card(padded, seed))
         .when(kind == "iban", _iban(padded, seed))
@@ -97,9 +97,9 @@ def _email(address: Column, seed: Column) -> Column:
     return F.concat(_scrambled(F.left(address, F.length(address) - F.length(top_level)), seed), top_level)
 
 
-def _ip_address(address: Column, seed: Column, extra: Column) -> Column:
+def _ip_address(address: Column, seed: Column, extra: int) -> Column:
     def octet(old: Column, index: Column) -> Column:
-        width = F.when(extra == 0, F.length(old))
+        width = F.lit(None) if extra else F.length(old)
         return (
             F.when(width == 1, 1 + _draw(9, seed, index))
             .when(width == 2, 10 + _draw(90, seed, index))
@@ -124,13 +124,13 @@ def _iban(number: Column, seed: Column) -> Column:
     return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
 
 
-def _given_name(name: Column, seed: Column, extra: Column) -> Column:
+def _given_name(name: Column, seed: Column, extra: int) -> Column:
     """A name of the same gender and script, or a double name of such."""
     peers = F.coalesce(*[F.when(name.isin(names), F.lit(names)) for names in GIVEN_NAMES.values()])
-    return F.array_join(F.transform(F.sequence(F.lit(0), extra), lambda part: _pick(peers, seed, part)), "-")
+    return F.array_join(F.transform(F.lit(list(range(extra + 1))), lambda part: _pick(peers, seed, part)), "-")
 
 
-def _surname(name: Column, seed: Column, extra: Column) -> Column:
+def _surname(name: Column, seed: Column, extra: int) -> Column:
     def style(script: str, endings: list[str]) -> Column:
         return F.lit([*map(list, SYLLABLE_LETTERS[script]), endings])
 
@@ -141,7 +141,7 @@ def _surname(name: Column, seed: Column, extra: Column) -> Column:
     )
     consonants, vowels, endings = chosen[0], chosen[1], chosen[2]
     syllables = F.transform(
-        F.sequence(F.lit(0), extra + 1),
+        F.lit(list(range(extra + 2))),
         lambda part: F.concat(_pick(consonants, seed, part, 0), _pick(vowels, seed, part, 1)),
     )
     return F.initcap(F.concat_ws("", syllables, _pick(endings, seed)))
