@@ -1,13 +1,17 @@
 """Joins that stay balanced when one key holds much of the data."""
 
+import math
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from stockloom.session import shuffle_partitions
+from stockloom.session import in_parallel, shuffle_partitions
 from stockloom.sources.filesystem import SharedPath
 
 # The broadcast threshold is in bytes of compressed files, each of which holds about this many bytes of rows.
@@ -16,7 +20,8 @@ FILE_COMPRESSION = 4
 # A dimension whose files exceed this many thresholds is not worth measuring.
 MAX_MEASURED_THRESHOLDS = 32
 
-MAX_HOT_KEYS = 500
+# A key is hot if its rows exceed this share of an average task's, and it is dealt out in pieces of that size.
+HOT_KEY_TASK_SHARE = 0.25
 HOT_KEY_SAMPLE = 0.01
 MIN_HOT_KEY_SIGHTINGS = 3
 
@@ -42,40 +47,46 @@ def attach(
     """
     lookups = [(key, dimension, "inner") for key, dimension in (required or {}).items()]
     lookups += [(key, dimension, "left") for key, dimension in (optional or {}).items()]
+    checks = {key: partial(_broadcast_verdict, dimension) for key, dimension, _ in lookups}
+    verdicts = in_parallel(facts.sparkSession, checks)
+    hot = hot_keys(facts, [key for key, fits in verdicts.items() if spread_by and not fits])
     joined = facts
     for key, dimension, how in lookups:
-        if fits_broadcast(dimension):
-            joined = joined.join(F.broadcast(dimension), key, how)
-        elif spread_by is None:
-            joined = joined.join(dimension, key, how)
+        if verdicts[key] is not None:
+            # Spark judges by file size, so it must also be told when rows have been measured and are too large.
+            dimension = dimension.hint("broadcast" if verdicts[key] else "merge")
+        if key in hot:
+            joined = _salted_join(joined, dimension, key, how, hot[key], spread_by)
         else:
-            joined = _salted_join(joined, dimension, key, how, hot_keys(facts, key), spread_by)
+            joined = joined.join(dimension, key, how)
     return joined
 
 
 def fits_broadcast(dimension: DataFrame) -> bool:
-    """Whether ``dimension`` is shown to be within the session's broadcast threshold.
+    """Whether the rows of ``dimension`` are measured to be within the session's broadcast threshold."""
+    return bool(_broadcast_verdict(dimension))
 
-    Small files settle that at no cost, and so do huge ones. In between, a wide table may lend only a few
-    narrow columns, so the rows themselves are measured.
-    """
-    spark = dimension.sparkSession
-    threshold = _byte_count(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    stored = 0
-    for file in dimension.inputFiles():
-        stored += SharedPath(spark, unquote(file)).size()
-        if stored > threshold * MAX_MEASURED_THRESHOLDS:
-            return False
-    return stored > 0 and (stored <= threshold or _row_bytes(dimension) <= threshold * FILE_COMPRESSION)
 
+def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[str, dict]:
+    """For each key column, its hot values and how many ways to deal each. One sampled pass serves all columns."""
+    found = {key: {} for key in keys}
+    if not keys:
+        return found
+    pieces = math.ceil(shuffle_partitions(facts.sparkSession) / HOT_KEY_TASK_SHARE)
 
-def hot_keys(facts: DataFrame, key: str) -> list:
-    """The keys that each hold at least one part in ``MAX_HOT_KEYS`` of a sample of the facts."""
-    counts = facts.select(key).sample(fraction=HOT_KEY_SAMPLE, seed=1).rollup(key).count()
-    commonest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
-    sample_size = commonest[0]["count"] if commonest else 0
-    floor = max(sample_size / MAX_HOT_KEYS, MIN_HOT_KEY_SIGHTINGS)
-    return [value for value, count in commonest if value is not None and count >= floor]
+    # A sighting has one key filled. That with none is made by every row, so it counts the sample.
+    def sighting(column: str | None) -> Column:
+        values = [F.when(F.lit(key == column), F.col(key)).alias(key) for key in keys]
+        return F.struct(F.lit(column).alias("_column"), *values)
+
+    sample = facts.select(*keys).sample(fraction=HOT_KEY_SAMPLE, seed=1)
+    counts = sample.select(F.inline(F.array(*map(sighting, [None, *keys])))).groupBy("_column", *keys).count()
+    commonest = counts.orderBy(F.desc("count")).take(len(keys) * pieces + 1)
+    for row in commonest:
+        ways = math.ceil(pieces * row["count"] / commonest[0]["count"])
+        if row["_column"] and row[row["_column"]] is not None and ways > 1 and row["count"] >= MIN_HOT_KEY_SIGHTINGS:
+            found[row["_column"]][row[row["_column"]]] = ways
+    return found
 
 
 def update_from(target: DataFrame, mapping: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -117,18 +128,45 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_
     return rows.repartition(tasks, *tile).join(columns.repartition(tasks, *tile), tile).drop(*tile[1:])
 
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: list, spread_by: str) -> DataFrame:
-    ways = shuffle_partitions(facts.sparkSession)
-    salts = F.when(F.col(key).isNull() | F.col(key).isin(hot), ways).otherwise(1).cast("long")
+def _broadcast_verdict(dimension: DataFrame) -> bool | None:
+    """Whether the rows fit a broadcast; ``None`` if they come from no files, or from too many to be worth measuring.
+
+    Small files prove nothing, as repetitive texts can compress a thousandfold.
+    """
+    spark = dimension.sparkSession
+    threshold = _byte_count(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    stored = 0
+    for file in dimension.inputFiles():
+        stored += SharedPath(spark, unquote(file)).size()
+        if stored > threshold * MAX_MEASURED_THRESHOLDS:
+            return None
+    if not stored:
+        return None
+    return _row_bytes(dimension.coalesce(1) if stored <= threshold else dimension) <= threshold * FILE_COMPRESSION
+
+
+def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: Mapping, spread_by: str) -> DataFrame:
+    by_ways = defaultdict(list)
+    for value, ways in hot.items():
+        by_ways[1 << (ways - 1).bit_length()].append(value)
+    salts = F.when(F.col(key).isNull(), math.ceil(shuffle_partitions(facts.sparkSession) / HOT_KEY_TASK_SHARE))
+    for ways, values in by_ways.items():
+        salts = salts.when(F.col(key).isin(values), ways)
+    salts = salts.otherwise(1).cast("long")
     dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [key, _SALT], how).drop(_SALT)
 
 
 def _row_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of flat rows: a word for each column, and the bytes of the texts."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-    return rows.agg(F.sum(sum(texts, F.lit(8 * len(rows.columns))))).first()[0] or 0
+    """The uncompressed size of rows: a word for each column, and the bytes of texts, blobs and nested values."""
+    sizes = [str(8 * len(rows.columns))]
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"nvl(octet_length(`{field.name}`), 0L)")
+        elif not isinstance(field.dataType, AtomicType):
+            sizes.append(f"nvl(octet_length(to_json(`{field.name}`)), 0L)")
+    return rows.selectExpr(f"sum({' + '.join(sizes)})").collect()[0][0] or 0
 
 
 def _byte_count(setting: str) -> int:

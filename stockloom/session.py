@@ -36,6 +36,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def in_parallel(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Run independent actions at once, so that one's last tasks do not leave the cluster idle."""
+    if len(actions) < 2:
+        return {key: action() for key, action in actions.items()}
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = {
             key: pool.submit(inheritable_thread_target(spark)(action)) for key, action in actions.items()

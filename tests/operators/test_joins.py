@@ -28,8 +28,24 @@ def test_a_salted_join_gives_the_plain_join_in_even_tasks(at_scale, skewed_facts
 
 
 def test_only_dominant_keys_are_hot(skewed_facts):
-    assert hot_keys(skewed_facts, "key") == [7]
-    assert hot_keys(skewed_facts.limit(0), "key") == []
+    found = hot_keys(skewed_facts, ["key", "id"])
+    assert (list(found["key"]), found["id"]) == ([7], {})
+    assert hot_keys(skewed_facts.limit(0), ["key"]) == {"key": {}}
+
+
+def test_a_key_is_hot_sooner_when_there_are_more_tasks(spark):
+    facts = spark.range(2_000_000).select(F.when(F.col("id") % 1000 == 0, -1).otherwise(F.col("id")).alias("key"))
+    assert hot_keys(facts, ["key"]) == {"key": {}}
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert list(hot_keys(facts, ["key"])["key"]) == [-1]
+
+
+def test_a_small_file_of_large_rows_is_not_broadcast(skewed_facts, dimension):
+    repetitive = materialize(dimension.withColumn("text", F.repeat(F.lit("x"), 50_000)))
+    for large in (repetitive, repetitive.withColumn("text", F.array("text"))):
+        assert not fits_broadcast(large)
+        for spread_by in ("id", None):
+            assert "Broadcast" not in plan_of(attach(skewed_facts, optional={"key": large}, spread_by=spread_by))
 
 
 def test_only_dimensions_of_checked_size_are_broadcast(spark, skewed_facts, dimension):
