@@ -26,13 +26,14 @@ from stockloom.plans.maintenance.refresh import STAGES, run_stages
 from stockloom.plans.maintenance.setup import load_tables
 from stockloom.schemas import SCHEMAS, WAREHOUSE_TABLES
 from stockloom.session import build_session
-from stockloom.sources.tables import MissingTableError
+from stockloom.sources.exports import export_tables
+from stockloom.sources.tables import MissingTableError, Tables
 from stockloom.sources.text_files import READ_OPTIONS, WRITE_OPTIONS, read_files
 from stockloom.sources.warehouse import LOAD_MODES, Warehouse, open_tables
-from stockloom.streaming.products import start_catalog_products
+from stockloom.streaming.products import PRODUCT_TABLE, fold_products, start_catalog_products
 from stockloom.streaming.runner import Landing
 from stockloom.streaming.sales import start_daily_revenue, start_sales_load
-from stockloom.streaming.stock import start_stock_levels
+from stockloom.streaming.stock import STOCK_TABLE, fold_stock, start_stock_levels
 
 SUBJECTS = (maintenance, catalog, brands, quality, dashboard, sales, customers, inventory, products)
 JOBS = {name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__}
@@ -40,6 +41,9 @@ JOBS = {name: getattr(subject, name) for subject in SUBJECTS for name in subject
 STREAMS = {"catalog_products": start_catalog_products, "stock_levels": start_stock_levels}
 STREAMS_WITH_DIMENSIONS = {"sales_load": start_sales_load, "daily_revenue": start_daily_revenue}
 
+# The tables to which streams append changes, and how those fold into the current rows.
+FOLDS = {PRODUCT_TABLE: fold_products, STOCK_TABLE: fold_stock}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -103,7 +107,15 @@ def merge_counts(options: argparse.Namespace) -> None:
 
 def compact(options: argparse.Namespace) -> None:
     """Gather the many small loads of a table, while its stream is stopped."""
-    Warehouse(build_session(), options.warehouse).compact(options.table)
+    warehouse = Warehouse(build_session(), options.warehouse)
+    warehouse.write(options.table, _current_rows(warehouse, options.table), mode="replace")
+
+
+def export(options: argparse.Namespace) -> None:
+    """Put the current rows of tables at fixed paths, for other tools to read."""
+    tables = open_tables(build_session(), options.data)
+    current = {name: _current_rows(tables, name) for name in options.tables}
+    export_tables(tables.spark, current, options.export, options.format)
 
 
 def refresh(options: argparse.Namespace) -> None:
@@ -129,6 +141,10 @@ def stream(options: argparse.Namespace) -> None:
         STREAMS_WITH_DIMENSIONS[options.name](*arguments, options.data or options.warehouse).awaitTermination()
 
 
+def _current_rows(tables: Tables, name: str) -> DataFrame:
+    return FOLDS[name](tables.read(name)) if name in FOLDS else tables.read(name)
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.out:
         result.write.save(options.out, format=options.format, **WRITE_OPTIONS[options.format])
@@ -169,6 +185,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("tables", nargs="+")
     options.add_argument("--mode", choices=LOAD_MODES, default="append")
 
+    options = command("export", export, data)
+    options.add_argument("tables", nargs="+")
+    options.add_argument("--export", required=True, help="the folder in which each table gets one of its name")
+    options.add_argument("--format", choices=WRITE_OPTIONS, default="parquet")
+
     options = command("land", land, warehouse)
     options.add_argument("folder")
     options.add_argument("--format", choices=READ_OPTIONS, required=True)

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockloom.sources.exports import export_tables
 from stockloom.sources.scratch import scratch_path
-from stockloom.sources.text_files import export_csv, read_export
+from stockloom.sources.text_files import read_exported_csv
 from stockloom.sources.warehouse import open_tables
 
 
 def brand_export_csv(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
-    """Export the brand dimension as CSV in place of any earlier export, and return it as read back."""
+    """Export the brand dimension as CSV to ``export_dir/dim_brand``, and return it as read back."""
     brands = open_tables(spark, data_dir).read("dim_brand").select("brand_id", "brand_name")
     export_dir = export_dir or scratch_path(spark, "brands")
-    export_csv(brands, export_dir)
-    return read_export(spark, export_dir, brands.schema)
+    export_tables(spark, {"dim_brand": brands}, export_dir, "csv")
+    return read_exported_csv(spark, f"{export_dir}/dim_brand", brands.schema)

@@ -7,6 +7,7 @@ from stockloom.functions.records import csv_values, json_values
 from stockloom.operators.ordering import with_position
 from stockloom.operators.reshape import conform
 from stockloom.schemas import SCHEMAS, SCRAPED_FIELDS
+from stockloom.sources.exports import export_tables
 from stockloom.sources.scratch import materialize
 from stockloom.sources.text_files import read_files
 from stockloom.sources.warehouse import Warehouse, open_tables, open_warehouse
@@ -29,10 +30,17 @@ def ingest_feed(feed: DataFrame, warehouse: Warehouse) -> None:
     warehouse.publish({STAGING_TABLE: _staged(landed), QUARANTINE_TABLE: rejected})
 
 
-def catalog_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Land the feed's JSON and CSV records, quarantine the malformed, and list each with its status."""
+def catalog_ingest(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, export_dir: str | None = None
+) -> DataFrame:
+    """Land the feed's JSON and CSV records, quarantine the malformed, and list each with its status.
+
+    With an ``export_dir``, both tables also replace the folders of their names there, for other tools to read.
+    """
     warehouse = open_warehouse(spark, warehouse_dir)
     ingest_feed(open_tables(spark, data_dir).read("catalog_feed"), warehouse)
+    if export_dir:
+        export_tables(spark, {name: warehouse.read(name) for name in (STAGING_TABLE, QUARANTINE_TABLE)}, export_dir)
     landed = warehouse.read(STAGING_TABLE).select("id_raw", F.lit("landed").alias("status"), *SCRAPED_FIELDS.values())
     rejected = warehouse.read(QUARANTINE_TABLE).select(
         F.col("feed_id").alias("id_raw"), F.lit("rejected").alias("status")

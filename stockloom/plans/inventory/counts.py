@@ -11,7 +11,6 @@ from stockloom.operators.joins import attach
 from stockloom.operators.ordering import with_position
 from stockloom.operators.sampling import sample_exactly, sample_for_each
 from stockloom.plans.model import products_with
-from stockloom.sources.partitions import Partitioning
 from stockloom.sources.warehouse import Warehouse, open_tables
 
 SNAPSHOT_TABLE = "fact_inventory"
@@ -27,12 +26,7 @@ def merge_stock_counts(warehouse: Warehouse, counts: DataFrame) -> None:
     Only the snapshots that the batch touches are rewritten. Batches may come in any order or more than
     once, so a load that stopped is resumed by sending them again.
     """
-    load = warehouse.merged(
-        SNAPSHOT_TABLE,
-        counts,
-        Partitioning.by_day("snapshot_date"),
-        lambda rows: keep_last(rows, SNAPSHOT_GRAIN, ["inventory_id"]),
-    )
+    load = warehouse.merged(SNAPSHOT_TABLE, counts, lambda rows: keep_last(rows, SNAPSHOT_GRAIN, ["inventory_id"]))
     warehouse.publish({SNAPSHOT_TABLE: load})
 
 

@@ -16,6 +16,7 @@ from stockloom.functions.dates import within_days
 from stockloom.functions.products import category_group
 from stockloom.operators.joins import attach
 from stockloom.operators.quantiles import bin_label, quantiles
+from stockloom.schemas import DAY_COLUMNS
 from stockloom.sources.tables import Tables
 
 # Price buckets, and the list price quantiles that end the first two.
@@ -27,6 +28,12 @@ STORE_ATTRIBUTES = ("store_name", "store_region", "store_type")
 CUSTOMER_ATTRIBUTES = ("gender", "age", "customer_region", "join_date", "loyalty_score")
 
 
+def facts_within(tables: Tables, name: str, first_day: date | None, last_day: date | None) -> DataFrame:
+    """The facts of an inclusive range of days. The range prunes both day folders and Parquet row groups."""
+    days = tables.read_days(name, lambda day: within_days(day, first_day, last_day))
+    return days.where(within_days(DAY_COLUMNS[name], first_day, last_day))
+
+
 def price_bucket(products: DataFrame, price: str = "base_price") -> Column:
     """Low, Mid or High by where the price stands among all ``products``; null without a price."""
     return bin_label(F.col(price), quantiles(products, price, PRICE_BUCKET_EDGES), PRICE_BUCKETS)
@@ -94,7 +101,7 @@ def star_lines(
     tables: Tables, *product_columns: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """The sales whose store, product and category are all known, with the store and the category's name."""
-    sales = tables.read("fact_sales").where(within_days("order_date", first_day, last_day))
+    sales = facts_within(tables, "fact_sales", first_day, last_day)
     products = categorised_products(tables, *product_columns)
     dimensions = {"store_id": tables.read("dim_store"), "product_id": products}
     return attach(sales, required=dimensions, spread_by="transaction_id")

@@ -7,15 +7,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.functions.dates import period_start, within_days, year_month
+from stockloom.functions.dates import period_start, year_month
 from stockloom.functions.measures import measures
 from stockloom.functions.numbers import fixed_bin, sum_or_zero
 from stockloom.operators.reshape import as_report, cube_with_flags
-from stockloom.plans.model import CUSTOMER_ATTRIBUTES, sales_with, with_attributes
+from stockloom.plans.model import CUSTOMER_ATTRIBUTES, facts_within, sales_with, with_attributes
+from stockloom.schemas import DAY_COLUMNS
+from stockloom.sources.exports import export_tables
 from stockloom.sources.tables import Tables
 from stockloom.sources.warehouse import open_tables, open_warehouse
 
 MODEL_SALES_TABLE = "model_sales"
+
+# What the reporting table keeps of each line, so that relationships and measures can be built on it.
+MODEL_KEYS = ("order_id", "store_id", "customer_id", "product_id")
+MODEL_AMOUNTS = ("quantity", "unit_price", "total_cost", "profit")
+
 HEADLINE_FIGURES = (
     "revenue",
     "cost",
@@ -42,18 +49,18 @@ class Slicers:
 
     def sales(self, tables: Tables, *attributes: str) -> DataFrame:
         """The sales lines that pass, with their ``year_month`` and any further ``attributes``."""
-        lines = self._in_range(tables.read("fact_sales"), "order_date")
+        lines = self._in_range(tables, "fact_sales")
         return _chosen(with_attributes(tables, lines, [*self.members, *attributes], "transaction_id"), self.members)
 
     def stock(self, tables: Tables) -> DataFrame:
         """The stock counts that pass. They have no customer, so a customer slicer never restricts them."""
         members = {name: chosen for name, chosen in self.members.items() if name not in CUSTOMER_ATTRIBUTES}
-        counts = self._in_range(tables.read("fact_inventory"), "snapshot_date")
+        counts = self._in_range(tables, "fact_inventory")
         return _chosen(with_attributes(tables, counts, members, "inventory_id"), members)
 
-    def _in_range(self, facts: DataFrame, moment: str) -> DataFrame:
-        in_range = facts.where(within_days(moment, self.first_day, self.last_day))
-        return in_range.withColumn("year_month", year_month(moment))
+    def _in_range(self, tables: Tables, name: str) -> DataFrame:
+        in_range = facts_within(tables, name, self.first_day, self.last_day)
+        return in_range.withColumn("year_month", year_month(DAY_COLUMNS[name]))
 
 
 NO_SLICERS = Slicers()
@@ -124,20 +131,34 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube_with_flags(cells, {"store_id": "all_stores", "year_month": "all_months"}, figures)
 
 
-def report_model_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store every sales line with its calendar keys and calculated columns, for BI tools to import."""
+def model_sales(tables: Tables) -> DataFrame:
+    """Every sales line with its calendar keys and calculated columns, its ids and its amounts."""
     product = ["price_bucket", "category_group", "short_brand"]
-    lines = sales_with(open_tables(spark, data_dir), *product).select(
+    return sales_with(tables, *product).select(
         "transaction_id",
         F.to_date("order_date").alias("order_day"),
         year_month("order_date").alias("year_month"),
         fixed_bin(F.col("unit_price")).alias("price_bin"),
         *product,
         "total_amount",
+        *MODEL_KEYS,
+        *MODEL_AMOUNTS,
     )
+
+
+def report_model_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, export_dir: str | None = None
+) -> DataFrame:
+    """Store the reporting table, and return each line's calendar keys and calculated columns.
+
+    With an ``export_dir``, the table also replaces ``model_sales`` there, for BI tools to import.
+    """
     warehouse = open_warehouse(spark, warehouse_dir)
-    warehouse.write(MODEL_SALES_TABLE, lines, mode="replace")
-    return as_report(warehouse.read(MODEL_SALES_TABLE))
+    warehouse.write(MODEL_SALES_TABLE, model_sales(open_tables(spark, data_dir)), mode="replace")
+    stored = warehouse.read(MODEL_SALES_TABLE)
+    if export_dir:
+        export_tables(spark, {MODEL_SALES_TABLE: stored}, export_dir)
+    return as_report(stored.drop(*MODEL_KEYS, *MODEL_AMOUNTS))
 
 
 def _chosen(rows: DataFrame, members: Mapping[str, Collection]) -> DataFrame:

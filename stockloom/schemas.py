@@ -59,5 +59,13 @@ SCHEMAS = {
         customer_segment string""",
 }
 
+# The tables that a warehouse partitions by day, and the column that gives a row's day.
+DAY_COLUMNS = {
+    "fact_sales": "order_date",
+    "fact_inventory": "snapshot_date",
+    "sales_quarantine": "order_date",
+    "daily_revenue_orders": "order_day",
+}
+
 STAGING_TABLES = ("catalog_feed", "raw_catalog")
 WAREHOUSE_TABLES = tuple(name for name in SCHEMAS if name not in STAGING_TABLES)

@@ -1,39 +1,26 @@
 """The small numbered files that say which folders make up each table of a warehouse."""
 
 import json
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from stockloom.sources.filesystem import SharedPath
-from stockloom.sources.partitions import Partitions
 
 COMMIT_FOLDER = "_commits"
 
 
-@dataclass(frozen=True)
-class Folder:
-    """Parquet files below the warehouse's root: a whole load, or its partition ``key`` under a ``scheme``."""
-
-    path: str
-    scheme: str | None = None
-    key: int | None = None
-
-    def can_hold(self, partitions: Partitions) -> bool:
-        """Whether it may have rows of ``partitions``. A folder laid out in another way always may."""
-        return self.scheme != partitions.partitioning.expression or self.key in partitions.keys
-
-
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's schema, as JSON, and its folders from the oldest to the newest."""
+    """A table's schema, as JSON, and its folders below the warehouse's root, from the oldest to the newest."""
 
     schema: dict
-    folders: list[Folder]
+    folders: list[str]
 
     @classmethod
-    def of(cls, schema: StructType, folders: list[Folder]) -> "StoredTable":
+    def of(cls, schema: StructType, folders: list[str]) -> "StoredTable":
         return cls(schema.toNullable().jsonValue(), folders)
 
 
@@ -47,17 +34,25 @@ class Commit:
 
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> "Commit":
-        folder = f"{root}/{COMMIT_FOLDER}"
-        files = [name for name in SharedPath(spark, folder).children() if name.endswith(".json")]
-        if not files:
+        """Commits are numbered without gaps, so a few probes find the last, and the history is never listed."""
+
+        def is_missing(number: int) -> bool:
+            return not _commit_file(spark, root, number).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        if beyond == 1:
             return cls()
-        saved = json.loads(SharedPath(spark, f"{folder}/{files[-1]}").read_text())
-        tables = {
-            name: StoredTable(table["schema"], [Folder(**each) for each in table["folders"]])
-            for name, table in saved["tables"].items()
-        }
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        saved = json.loads(_commit_file(spark, root, last).read_text())
+        tables = {name: StoredTable(**table) for name, table in saved["tables"].items()}
         return cls(saved["number"], tables, saved["progress"])
 
     def save(self, spark: SparkSession, root: str) -> None:
         """Make this the current state. It fails if another job has taken the same number."""
-        SharedPath(spark, f"{root}/{COMMIT_FOLDER}/{self.number:012d}.json").create_text(json.dumps(asdict(self)))
+        _commit_file(spark, root, self.number).create_text(json.dumps(asdict(self)))
+
+
+def _commit_file(spark: SparkSession, root: str, number: int) -> SharedPath:
+    return SharedPath(spark, f"{root}/{COMMIT_FOLDER}/{number:012d}.json")

@@ -26,6 +26,24 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def parquet_columns(self) -> list[str]:
+        """The column names in the footer of this Parquet file, or of the first one below this folder."""
+        files = self._files.listFiles(self._path, True)
+        while files.hasNext():
+            file = files.next().getPath()
+            if not file.getName().startswith(("_", ".")):
+                reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+                schema = reader.readFooter(self._files.getConf(), file).getFileMetaData().getSchema()
+                return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+        return []
+
+    def move_to(self, location: str) -> None:
+        """Rename this file or folder to a path that is still free."""
+        target = SharedPath(self._spark, location)
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(location)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

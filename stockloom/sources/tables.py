@@ -1,8 +1,10 @@
 """Read access to a set of named tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stockloom.schemas import SCHEMAS
 from stockloom.sources.filesystem import SharedPath
@@ -27,6 +29,10 @@ class Tables(ABC):
     def read(self, name: str) -> DataFrame:
         """A whole table."""
 
+    def read_days(self, name: str, is_wanted: Callable[[Column], Column]) -> DataFrame:
+        """At least the rows of the wanted days. A table that is stored by day leaves out all others."""
+        return self.read(name)
+
     def has(self, name: str) -> bool:
         return name in self.names()
 
@@ -46,7 +52,7 @@ class Tables(ABC):
 
 
 class ParquetFolder(Tables):
-    """Tables stored as ``NAME.parquet``, each a file or a folder, read with their declared schemas."""
+    """Tables stored as ``NAME.parquet``, each a file or a folder. Undeclared columns follow the declared ones."""
 
     def names(self) -> list[str]:
         children = SharedPath(self.spark, self.root).children()
@@ -57,8 +63,37 @@ class ParquetFolder(Tables):
 
     def read(self, name: str) -> DataFrame:
         self.require(name)
-        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-        return reader.parquet(self._path(name))
+        path = self._path(name)
+        if name not in SCHEMAS:
+            return self.spark.read.parquet(path)
+        declared = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        if set(SharedPath(self.spark, path).parquet_columns()) <= set(declared.columns):
+            return declared
+        further = [each for each in self.spark.read.parquet(path).schema if each.name.lower() not in declared.columns]
+        return self.spark.read.schema(StructType([*declared.schema, *further])).parquet(path)
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
+
+
+class Draft(Tables):
+    """The tables as a job will leave them: its ``changes``, laid over the first of some places that has rows."""
+
+    def __init__(self, *places: Tables):
+        super().__init__(places[0].spark, places[-1].root)
+        self.changes: dict[str, DataFrame] = {}
+        self._places = places
+        self._found: dict[str, DataFrame] = {}
+
+    def names(self) -> list[str]:
+        return sorted({*self.changes, *(name for place in self._places for name in place.names())})
+
+    def read(self, name: str) -> DataFrame:
+        if name not in self.changes and name not in self._found:
+            self.require(name)
+            *preferred, last = [place for place in self._places if place.has(name)]
+            self._found[name] = next((place for place in preferred if place.is_loaded(name)), last).read(name)
+        return {**self._found, **self.changes}[name]
+
+    def update(self, tables: Mapping[str, DataFrame]) -> None:
+        self.changes.update(tables)

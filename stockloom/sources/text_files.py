@@ -1,7 +1,5 @@
 """CSV, JSON and Parquet folders for exchange with other tools, read and written without changing a value."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,10 +22,6 @@ READ_OPTIONS = {
     "parquet": {},
 }
 
-# A file whose records may span lines is read by a single task, so exports are cut into files of this size.
-ROWS_PER_EXPORT_FILE = 1_000_000
-
-_EXPORT_NAME = re.compile(r"export-(\d{6})")
 _NO_SUCH_TEXT = chr(0xFFFF)
 
 
@@ -43,32 +37,6 @@ def read_files(spark: SparkSession, folder: str, file_format: str, schema: Struc
     return spark.read.load(folder, format=file_format, schema=schema, **READ_OPTIONS[file_format])
 
 
-def export_csv(rows: DataFrame, export_dir: str) -> str:
-    """Export ``rows`` as CSV files with headers, and return the folder that holds them.
-
-    Every export gets the next numbered folder in ``export_dir`` and takes over from the one before only
-    once it is complete. So a failed export costs nothing, and nothing else in ``export_dir`` is at risk.
-    """
-    folder = f"{export_dir}/export-{max(_export_numbers(rows.sparkSession, export_dir), default=0) + 1:06d}"
-    rows.write.options(**WRITE_OPTIONS["csv"], maxRecordsPerFile=ROWS_PER_EXPORT_FILE).csv(folder)
-    return folder
-
-
-def current_export(spark: SparkSession, export_dir: str) -> str:
-    """The folder of the latest complete export."""
-    for number in sorted(_export_numbers(spark, export_dir), reverse=True):
-        folder = f"{export_dir}/export-{number:06d}"
-        if SharedPath(spark, f"{folder}/_SUCCESS").exists():
-            return folder
-    raise FileNotFoundError(f"There is no complete export in {export_dir}.")
-
-
-def read_export(spark: SparkSession, export_dir: str, schema: StructType | str) -> DataFrame:
-    """Read the current export back. Empty text, which was written in quotes, stays apart from null."""
-    reader = spark.read.schema(schema).options(**READ_OPTIONS["csv"], nullValue=_NO_SUCH_TEXT)
-    return reader.csv(current_export(spark, export_dir))
-
-
-def _export_numbers(spark: SparkSession, export_dir: str) -> list[int]:
-    matches = map(_EXPORT_NAME.fullmatch, SharedPath(spark, export_dir).children())
-    return [int(match[1]) for match in matches if match]
+def read_exported_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Read an export back. Empty text, which was written in quotes, stays apart from null."""
+    return spark.read.schema(schema).options(**READ_OPTIONS["csv"], nullValue=_NO_SUCH_TEXT).csv(folder)

@@ -6,20 +6,19 @@ and a job can rewrite a table that it is reading.
 """
 
 import threading
-from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from stockloom.schemas import SCHEMAS
+from stockloom.schemas import DAY_COLUMNS, SCHEMAS
 from stockloom.session import in_parallel
-from stockloom.sources.commits import COMMIT_FOLDER, Commit, Folder, StoredTable
+from stockloom.sources.commits import COMMIT_FOLDER, Commit, StoredTable
 from stockloom.sources.filesystem import SharedPath
-from stockloom.sources.partitions import Partitioning, Partitions
 from stockloom.sources.scratch import local_frame, scratch_path
 from stockloom.sources.tables import ParquetFolder, Tables
 
@@ -27,7 +26,8 @@ LOAD_MODES = ("append", "replace", "fail")
 
 Progress = Mapping[str, int | str | None]
 
-_PARTITION = "partition_key"
+# The partition columns: the load that wrote a row, and the row's day. Rows without a date share the earliest.
+_LOAD, _DAY, _NO_DAY = "stored_load", "stored_day", "0001-01-01"
 _commit_lock = threading.Lock()
 
 
@@ -41,11 +41,10 @@ class ConcurrentLoadError(Exception):
 
 @dataclass(frozen=True)
 class Load:
-    """Rows to add to a table, in place of the ``replacing`` partitions if there are any."""
+    """Rows to add to a table. If it ``replaces_days``, the stored rows of the days that it brings go."""
 
     rows: DataFrame
-    partitioning: Partitioning | None = None
-    replacing: Partitions | None = None
+    replaces_days: bool = False
 
 
 class Warehouse(Tables):
@@ -60,12 +59,17 @@ class Warehouse(Tables):
     def names(self) -> list[str]:
         return sorted(self._commit.tables)
 
-    def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
-        """Read a table, or only the folders that can hold rows of the given partitions."""
-        folders = [each for each in self._table(name).folders if partitions is None or each.can_hold(partitions)]
+    def read(self, name: str) -> DataFrame:
+        return self.read_days(name, lambda _: F.lit(True))
+
+    def read_days(self, name: str, is_wanted: Callable[[Column], Column]) -> DataFrame:
+        schema, folders = self.schema(name), self._table(name).folders
         if not folders:
-            return local_frame(self.spark, [], self.schema(name))
-        return self.spark.read.schema(self.schema(name)).parquet(*[f"{self.root}/{each.path}" for each in folders])
+            return local_frame(self.spark, [], schema)
+        partitioned = StructType([*schema]).add(_LOAD, "string").add(_DAY, "date")
+        reader = self.spark.read.schema(partitioned).option("basePath", f"{self.root}/{name}")
+        rows = reader.parquet(*[f"{self.root}/{folder}" for folder in folders])
+        return (rows.where(is_wanted(F.col(_DAY))) if name in DAY_COLUMNS else rows).drop(_LOAD, _DAY)
 
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._table(name).schema)
@@ -102,35 +106,21 @@ class Warehouse(Tables):
             raise TableExistsError(f"Table {name} already exists in {self.root}.")
         return rows if mode == "replace" else Load(rows)
 
-    def merged(
-        self, name: str, rows: DataFrame, partitioning: Partitioning, combine: Callable[[DataFrame], DataFrame]
-    ) -> Load:
-        """An upsert to publish: the partitions that ``rows`` touch become ``combine(stored and new)``."""
-        if not self.has(name):
-            return Load(combine(rows), partitioning)
-        touched = partitioning.touched_by(rows)
-        return Load(combine(self.read(name, touched).unionByName(rows)), partitioning, touched)
+    def merged(self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Load:
+        """An upsert to publish: the days that ``rows`` touch become ``combine(stored and new)``."""
+        if self.has(name):
+            rows = self.read_days(name, days_of(rows, DAY_COLUMNS[name])).unionByName(rows, allowMissingColumns=True)
+        return Load(combine(rows), replaces_days=True)
 
     def publish(self, changes: Mapping[str, DataFrame | Load], progress: Progress | None = None) -> None:
         """Change several tables and bookmarks as one. A plain DataFrame replaces its whole table."""
         writes = {name: partial(self._stage, name, change) for name, change in changes.items()}
         self._record(in_parallel(self.spark, writes), progress)
 
-    def compact(self, name: str) -> None:
-        """Gather each partition that many loads have scattered into one folder. No row changes."""
-        folders = self._table(name).folders
-        scheme = next((each.scheme for each in reversed(folders) if each.scheme), None)
-        if scheme is None:
-            self.write(name, self.read(name), mode="replace")
-            return
-        loads = Counter(each.key for each in folders if each.scheme == scheme)
-        scattered = Partitions(Partitioning(scheme), frozenset(key for key, count in loads.items() if count > 1))
-        self.publish({name: Load(self.read(name, scattered), scattered.partitioning, scattered)})
-
     def superseded_folders(self) -> list[str]:
         """Loads that no table uses any more, for a retention policy to remove while no job is running."""
         tables = Commit.latest(self.spark, self.root).tables
-        in_use = {tuple(each.path.split("/")[:2]) for table in tables.values() for each in table.folders}
+        in_use = {tuple(each.split("/")[:2]) for table in tables.values() for each in table.folders}
         return [
             f"{self.root}/{name}/{load}"
             for name in sorted(tables)
@@ -145,33 +135,36 @@ class Warehouse(Tables):
     def _stage(self, name: str, change: DataFrame | Load) -> StoredTable:
         """Write the new rows, still invisible, and describe the table as it will be."""
         if isinstance(change, DataFrame):
-            return StoredTable.of(change.schema, self._write_folders(name, change, None))
+            return StoredTable.of(change.schema, self._write(name, change))
         if not self.has(name):
-            return StoredTable.of(change.rows.schema, self._write_folders(name, change.rows, change.partitioning))
+            return StoredTable.of(change.rows.schema, self._write(name, change.rows))
 
         schema = self.schema(name)
         if unknown := set(change.rows.columns) - set(schema.names):
             raise ValueError(f"Table {name} has no column {', '.join(sorted(unknown))}.")
-        kept = self._table(name).folders
-        if change.replacing is not None:
-            kept = [each for each in kept if not each.can_hold(change.replacing)]
-        return StoredTable.of(schema, kept + self._write_folders(name, change.rows.to(schema), change.partitioning))
-
-    def _write_folders(self, name: str, rows: DataFrame, partitioning: Partitioning | None) -> list[Folder]:
-        path = f"{name}/{uuid4().hex}"
-        target = f"{self.root}/{path}"
-        if partitioning is None:
-            rows.write.parquet(target)
-            return [Folder(path)]
-
-        # Rebalancing gathers each small partition into one file and splits a large one over many tasks.
-        keyed = rows.withColumn(_PARTITION, partitioning.key()).hint("rebalance", _PARTITION)
-        keyed.write.partitionBy(_PARTITION).parquet(target)
-        return [
-            Folder(f"{path}/{child}", partitioning.expression, int(child.split("=")[1]))
-            for child in SharedPath(self.spark, target).children()
-            if child.startswith(_PARTITION)
-        ]
+        kept, added = self._table(name).folders, self._write(name, change.rows.to(schema))
+        if change.replaces_days:
+            brought = {folder.rpartition("/")[2] for folder in self._day_folders(added)}
+            kept = [folder for folder in self._day_folders(kept) if folder.rpartition("/")[2] not in brought]
+        return StoredTable.of(schema, kept + added)
+
+    def _write(self, name: str, rows: DataFrame) -> list[str]:
+        folder = f"{name}/{_LOAD}={uuid4().hex}"
+        if name in DAY_COLUMNS:
+            # Rebalancing gathers each small day into one file and splits a large one over many tasks.
+            writer = rows.withColumn(_DAY, _day(DAY_COLUMNS[name])).hint("rebalance", _DAY).write.partitionBy(_DAY)
+        else:
+            writer = rows.write
+        writer.parquet(f"{self.root}/{folder}")
+        return [folder]
+
+    def _day_folders(self, folders: list[str]) -> list[str]:
+        """The same rows, with each whole load named by the folders of its days."""
+        days = []
+        for folder in folders:
+            children = [] if _DAY in folder else SharedPath(self.spark, f"{self.root}/{folder}").children()
+            days += [each for each in (folder, *[f"{folder}/{child}" for child in children]) if _DAY in each]
+        return days
 
     def _record(self, tables: Mapping[str, StoredTable], progress: Progress | None = None) -> None:
         with _commit_lock:
@@ -184,6 +177,12 @@ class Warehouse(Tables):
             self._commit = commit
 
 
+def days_of(rows: DataFrame, moment: str) -> Callable[[Column], Column]:
+    """For ``read_days``: the days on which ``rows`` fall. They are collected, and the calendar bounds them."""
+    days = [day for (day,) in rows.select(F.unix_date(_day(moment))).distinct().collect()]
+    return lambda day: F.unix_date(day).isin(days)
+
+
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """Open a warehouse or a plain folder of ``NAME.parquet`` tables, whichever ``data_dir`` holds."""
     is_warehouse = SharedPath(spark, f"{data_dir}/{COMMIT_FOLDER}").exists()
@@ -193,3 +192,7 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
 def open_warehouse(spark: SparkSession, warehouse_dir: str | None) -> Warehouse:
     """Open the warehouse that a job writes to. Without a folder, the job is a trial run in scratch space."""
     return Warehouse(spark, warehouse_dir or scratch_path(spark, "warehouse"))
+
+
+def _day(moment: str) -> Column:
+    return F.coalesce(F.to_date(moment), F.lit(_NO_DAY).cast("date"))

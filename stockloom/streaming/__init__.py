@@ -1,6 +1,6 @@
 """Streams that keep warehouse tables current while files keep landing.
 
 Retail data arrives months late, and no late row may be dropped, so no watermark could ever expire state.
-The streams therefore keep none: each batch is merged into the stored table, reading only the partitions
-that it touches.
+The streams therefore keep none, and no batch rewrites what is stored by key or by day. Sales are checked against
+their own days alone. Products and stock append each batch's changes, which are folded on reading or by ``compact``.
 """

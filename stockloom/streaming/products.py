@@ -6,19 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockloom.functions.products import clean_price
 from stockloom.plans.catalog.snowflake import scraped_sku
-from stockloom.sources.partitions import Partitioning
-from stockloom.sources.warehouse import Progress, Warehouse
+from stockloom.sources.tables import Tables
+from stockloom.sources.warehouse import Load, Progress, Warehouse
 from stockloom.streaming.runner import Landing, start_stream
 
 PRODUCT_TABLE = "scraped_products"
 
 
-def start_catalog_products(
-    spark: SparkSession, landing: Landing, warehouse_dir: str, buckets: int = 16
-) -> StreamingQuery:
+def start_catalog_products(spark: SparkSession, landing: Landing, warehouse_dir: str) -> StreamingQuery:
     """Keep each SKU's first row by ``id_raw``, whenever it arrives, and the number of times it was seen.
 
-    A batch rewrites the hash ``buckets`` that its SKUs fall into, so a large catalog wants many of them.
+    A batch appends one row for each of its SKUs. Read the result with ``current_products``.
     """
 
     def load(warehouse: Warehouse, batch: DataFrame, progress: Progress) -> None:
@@ -29,13 +27,17 @@ def start_catalog_products(
             clean_price(F.col("price_raw")).alias("base_price"),
             F.lit(1).cast("long").alias("times_seen"),
         )
-        upsert = warehouse.merged(PRODUCT_TABLE, sightings, Partitioning.by_hash("sku", buckets), _combine)
-        warehouse.publish({PRODUCT_TABLE: upsert}, progress)
+        warehouse.publish({PRODUCT_TABLE: Load(fold_products(sightings))}, progress)
 
     return start_stream(spark, "catalog_products", "raw_catalog", landing, warehouse_dir, load)
 
 
-def _combine(sightings: DataFrame) -> DataFrame:
+def current_products(tables: Tables) -> DataFrame:
+    return fold_products(tables.read(PRODUCT_TABLE))
+
+
+def fold_products(sightings: DataFrame) -> DataFrame:
+    """One row per SKU. Folding parts first never changes the result."""
     first = F.min(F.struct("id_raw", "product_name", "base_price"))
     products = sightings.groupBy("sku").agg(first.alias("first"), F.sum("times_seen").alias("times_seen"))
     return products.select("sku", "first.*", "times_seen")

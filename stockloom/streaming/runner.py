@@ -43,7 +43,8 @@ def start_stream(
         if loaded is not None and batch_no < loaded:
             raise RuntimeError(f"The checkpoint of stream {name} is older than its tables.")
         if batch_no != loaded:
-            load(warehouse, batch, {bookmark: batch_no})
+            with cached(batch):
+                load(warehouse, batch, {bookmark: batch_no})
 
     trigger = {"processingTime": landing.interval} if landing.interval else {"availableNow": True}
     return (
@@ -59,7 +60,7 @@ def start_stream(
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that feed several tables for one batch only, so that a long-running stream leaks nothing."""
+    """Keep rows that are read several times for one batch only, so that a long-running stream leaks nothing."""
     try:
         yield rows.persist()
     finally:

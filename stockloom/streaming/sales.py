@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockloom.functions.measures import measures
 from stockloom.operators.joins import attach, join_null_safe
-from stockloom.sources.partitions import Partitioning
 from stockloom.sources.tables import Tables
-from stockloom.sources.warehouse import Load, Progress, Warehouse, open_tables
+from stockloom.sources.warehouse import Load, Progress, Warehouse, days_of, open_tables
 from stockloom.streaming.runner import Landing, cached, start_stream
 
 SALES_TABLE = "fact_sales"
@@ -36,20 +35,20 @@ def start_daily_revenue(spark: SparkSession, landing: Landing, warehouse_dir: st
 def load_sales(warehouse: Warehouse, batch: DataFrame, progress: Progress, data_dir: str) -> None:
     """Append a batch's new lines to the sales table, or to the quarantine if a key is unknown.
 
-    A second delivery equals the first, date included, so only the batch's own months are searched for it.
+    A second delivery equals the first, date included, so only the batch's own days are searched for it.
     """
-    by_month = Partitioning.by_month("order_date")
-    months = by_month.touched_by(batch)
+    days = days_of(batch, "order_date")
     fresh = batch.dropDuplicates(["transaction_id"])
     for table in filter(warehouse.has, (SALES_TABLE, QUARANTINE_TABLE)):
-        fresh = fresh.join(_also_in(batch, warehouse.read(table, months), "transaction_id"), "transaction_id", "anti")
+        delivered = _also_in(batch, warehouse.read_days(table, days), "transaction_id")
+        fresh = fresh.join(delivered, "transaction_id", "anti")
 
     faults = broken_keys(batch, open_tables(warehouse.spark, data_dir))
     is_sound = F.col("status").isNull()
     with cached(fresh.join(faults, "transaction_id", "left")) as lines:
         changes = {
-            SALES_TABLE: Load(lines.where(is_sound).drop("status"), by_month),
-            QUARANTINE_TABLE: Load(lines.where(~is_sound), by_month),
+            SALES_TABLE: Load(lines.where(is_sound).drop("status")),
+            QUARANTINE_TABLE: Load(lines.where(~is_sound)),
         }
         warehouse.publish(changes, progress)
 
@@ -81,10 +80,9 @@ def add_to_daily_revenue(warehouse: Warehouse, batch: DataFrame, progress: Progr
     order = [*_DAY_AND_CHANNEL, "order_id"]
     orders = lines.groupBy(*order).agg(*measures("revenue", "profit", "line_count"))
 
-    by_month = Partitioning.by_month("order_day")
     is_new = F.col("order_id").isNotNull()
     if warehouse.has(COUNTED_ORDERS_TABLE):
-        counted = _also_in(batch, warehouse.read(COUNTED_ORDERS_TABLE, by_month.touched_by(lines)), "order_id")
+        counted = _also_in(batch, warehouse.read_days(COUNTED_ORDERS_TABLE, days_of(batch, "order_date")), "order_id")
         orders = join_null_safe(orders, counted.withColumn("was_counted", F.lit(True)), order, "left")
         is_new &= F.col("was_counted").isNull()
 
@@ -95,7 +93,7 @@ def add_to_daily_revenue(warehouse: Warehouse, batch: DataFrame, progress: Progr
         sums = [F.sum(name).alias(name) for name in ("revenue", "profit", "line_count", "order_count")]
         changes = {
             DAILY_TABLE: additions.groupBy(*_DAY_AND_CHANNEL).agg(*sums),
-            COUNTED_ORDERS_TABLE: Load(orders.where(F.col("order_count") == 1).select(*order), by_month),
+            COUNTED_ORDERS_TABLE: Load(orders.where(F.col("order_count") == 1).select(*order)),
         }
         warehouse.publish(changes, progress)
 

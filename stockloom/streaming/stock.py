@@ -5,27 +5,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockloom.operators.dedupe import keep_last
 from stockloom.plans.model import needs_reorder
-from stockloom.sources.partitions import Partitioning
-from stockloom.sources.warehouse import Progress, Warehouse
+from stockloom.sources.tables import Tables
+from stockloom.sources.warehouse import Load, Progress, Warehouse
 from stockloom.streaming.runner import Landing, start_stream
 
-STOCK_TABLE = "current_stock"
+STOCK_TABLE = "stock_levels"
 
 
-def start_stock_levels(spark: SparkSession, landing: Landing, warehouse_dir: str, buckets: int = 16) -> StreamingQuery:
+def start_stock_levels(spark: SparkSession, landing: Landing, warehouse_dir: str) -> StreamingQuery:
     """Keep the latest count of each store and product, with its low-stock flag.
 
-    A late recount of an older date never replaces a newer one. Counts come store by store, so the table is
-    divided into hash ``buckets`` of stores, and a batch rewrites only those that reported.
+    A late recount of an older date never replaces a newer one. A batch appends one row for each of its stores
+    and products. Read the result with ``current_stock``.
     """
 
     def load(warehouse: Warehouse, batch: DataFrame, progress: Progress) -> None:
         counts = batch.drop("last_restock_date").withColumn("is_low", needs_reorder())
-        upsert = warehouse.merged(STOCK_TABLE, counts, Partitioning.by_hash("store_id", buckets), _latest)
-        warehouse.publish({STOCK_TABLE: upsert}, progress)
+        warehouse.publish({STOCK_TABLE: Load(fold_stock(counts))}, progress)
 
     return start_stream(spark, "stock_levels", "fact_inventory", landing, warehouse_dir, load)
 
 
-def _latest(counts: DataFrame) -> DataFrame:
+def current_stock(tables: Tables) -> DataFrame:
+    return fold_stock(tables.read(STOCK_TABLE))
+
+
+def fold_stock(counts: DataFrame) -> DataFrame:
+    """One row per store and product. Folding parts first never changes the result."""
     return keep_last(counts, ["store_id", "product_id"], ["snapshot_date", "inventory_id"])

@@ -4,20 +4,23 @@ import csv
 from pathlib import Path
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stockloom.sources.exports import export_tables
 from stockloom.sources.jdbc import Database
 from stockloom.sources.scratch import checkpoint_folder, local_frame, materialize, release_scratch
-from stockloom.sources.text_files import export_csv, read_export
+from stockloom.sources.text_files import read_exported_csv
 from tests.awkward import HARD_TEXTS
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows
 
 
 def test_an_export_reads_back_the_same_in_spark_and_in_another_tool(spark, tmp_path):
     rows = list(enumerate([*HARD_TEXTS, None]))
-    folder = export_csv(local_frame(spark, rows, "id long, name string").repartition(3), str(tmp_path))
-    assert_rows(read_export(spark, str(tmp_path), "id long, name string"), rows)
+    schema, folder = "id long, name string", f"{tmp_path}/names"
+    export_tables(spark, {"names": local_frame(spark, rows, schema).repartition(3)}, str(tmp_path), "csv")
+    assert_rows(read_exported_csv(spark, folder, schema), rows)
 
     elsewhere = []
     for file in Path(folder).glob("*.csv"):
@@ -29,11 +32,19 @@ def test_an_export_reads_back_the_same_in_spark_and_in_another_tool(spark, tmp_p
 
 
 def test_only_a_complete_export_replaces_the_one_before(spark, tmp_path):
-    export_csv(spark.range(5), str(tmp_path))
-    export_csv(spark.range(1), str(tmp_path))
+    export_tables(spark, {"a": spark.range(5)}, str(tmp_path))
+    export_tables(spark, {"a": spark.range(1)}, str(tmp_path))
+    failing = spark.range(1).select(F.raise_error("stopped").cast("long").alias("id"))
     with pytest.raises(Exception, match="stopped"):
-        export_csv(spark.range(1).select(F.raise_error("stopped").cast("long")), str(tmp_path))
-    assert rows_of(read_export(spark, str(tmp_path), "id long")) == [(0,)]
+        export_tables(spark, {"a": spark.range(9), "b": failing}, str(tmp_path))
+    assert pq.read_table(list((tmp_path / "a").rglob("*.parquet"))).to_pylist() == [{"id": 0}]
+    assert not (tmp_path / "b").exists()
+
+
+def test_an_export_leaves_other_peoples_folders_alone(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    with pytest.raises(FileExistsError, match="no export has made"):
+        export_tables(spark, {"a": spark.range(1)}, str(tmp_path))
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_released(spark):

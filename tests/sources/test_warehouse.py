@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -6,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockloom.operators.dedupe import keep_last
-from stockloom.sources.partitions import Partitioning
+from stockloom.plans.model import facts_within
+from stockloom.sources.filesystem import SharedPath
 from stockloom.sources.scratch import local_frame
 from stockloom.sources.tables import MissingTableError
-from stockloom.sources.warehouse import ConcurrentLoadError, Load, TableExistsError, Warehouse, open_tables
-from tests.support import assert_rows, rows_of
+from stockloom.sources.warehouse import ConcurrentLoadError, TableExistsError, Warehouse, days_of, open_tables
+from tests.support import assert_rows, plan_of, rows_of, table_frame
 
 
 def test_load_modes(spark, warehouse):
@@ -67,28 +69,46 @@ def test_a_reader_keeps_its_state_and_a_stale_writer_is_stopped(spark, warehouse
     assert Warehouse(spark, warehouse.root).read("a").count() == 3
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, warehouse):
+def test_a_merge_rewrites_only_the_days_it_touches(spark, warehouse):
+    name, schema = "fact_inventory", "snapshot_date date, version int"
+
     def merge(*rows):
-        batch = local_frame(spark, list(rows), "day date, version int")
-        newest = partial(keep_last, keys=["day"], order=["version"])
-        warehouse.publish({"t": warehouse.merged("t", batch, Partitioning.by_day("day"), newest)})
-        return set(warehouse.read("t").inputFiles())
+        newest = partial(keep_last, keys=["snapshot_date"], order=["version"])
+        warehouse.publish({name: warehouse.merged(name, local_frame(spark, list(rows), schema), newest)})
+        return set(warehouse.read(name).inputFiles())
 
     first, second = date(2025, 1, 1), date(2025, 1, 2)
-    warehouse.write("t", local_frame(spark, [(first, 1), (second, 1), (None, 1)], "day date, version int"))
+    warehouse.write(name, local_frame(spark, [(first, 1), (second, 1), (None, 1)], schema))
     before, after = merge((first, 2)), merge((second, 3))
-    assert_rows(warehouse.read("t"), [(first, 2), (second, 3), (None, 1)])
+    assert_rows(warehouse.read(name), [(first, 2), (second, 3), (None, 1)])
     assert len(before & after) == 2
+    merge((None, 4))
+    assert_rows(warehouse.read(name), [(first, 2), (second, 3), (None, 4)])
+
+
+def test_date_ranges_and_late_lines_read_only_their_own_days(spark, warehouse):
+    sales = table_frame(spark, "fact_sales", [(day, "order", f"2025-01-0{day} 23:30") for day in range(1, 6)])
+    warehouse.write("fact_sales", sales)
+    assert_rows(warehouse.read("fact_sales"), sales.collect())
+    in_range = facts_within(warehouse, "fact_sales", date(2025, 1, 2), date(2025, 1, 2))
+    same_day = warehouse.read_days("fact_sales", days_of(sales.where("transaction_id = 2"), "order_date"))
+    for rows in (in_range, same_day):
+        assert rows_of(rows, "transaction_id") == [(2,)]
+        assert re.search("PartitionFilters: .*stored_day", plan_of(rows))
+
+
+def test_opening_finds_the_last_commit_without_listing_the_history(spark, warehouse, monkeypatch):
+    warehouse.publish({})
+    monkeypatch.delattr(SharedPath, "children")
+    for number in range(10):
+        warehouse.publish({}, {"job": number})
+        assert Warehouse(spark, warehouse.root).progress("job") == number
 
 
-def test_compacting_gathers_folders_and_keeps_rows(spark, warehouse):
-    for size in (1, 20, 20):
-        warehouse.publish({"numbers": Load(spark.range(size), Partitioning.by_hash("id", 3))})
-    before = rows_of(warehouse.read("numbers"))
-    warehouse.compact("numbers")
-    warehouse.compact("numbers")
-    assert rows_of(warehouse.read("numbers")) == before
-    assert len(warehouse.read("numbers").inputFiles()) == 3
+def test_a_plain_folder_keeps_undeclared_columns(spark, tmp_path):
+    local_frame(spark, [("kept", 1)], "note string, brand_id long").write.parquet(f"{tmp_path}/dim_brand.parquet")
+    brand = open_tables(spark, str(tmp_path)).read("dim_brand").first()
+    assert brand.asDict() == {"brand_id": 1, "brand_name": None, "note": "kept"}
 
 
 def test_a_missing_table_is_reported_with_those_that_exist(spark, tmp_path: Path):

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from stockloom import cli
 from stockloom.sources.warehouse import Warehouse
 from stockloom.streaming import products, sales, stock
 from stockloom.streaming.runner import Landing
@@ -66,7 +67,7 @@ def test_a_skus_first_row_wins_even_if_it_arrives_last(deliver, awkward_dir):
     seen = Counter(row["sku"] for row in brute_force.scraped_rows(raw))
     firsts = brute_force.scraped_products(raw).values()
     expected = [(row["sku"], row["id_raw"], row["product_name"], row["price"], seen[row["sku"]]) for row in firsts]
-    assert_rows(warehouse.read(products.PRODUCT_TABLE), expected)
+    assert_rows(products.current_products(warehouse), expected)
 
 
 def test_a_late_recount_never_replaces_a_newer_date(deliver, awkward_dir):
@@ -75,4 +76,17 @@ def test_a_late_recount_never_replaces_a_newer_date(deliver, awkward_dir):
                FROM fact_inventory
                QUALIFY row_number() OVER (
                    PARTITION BY store_id, product_id ORDER BY snapshot_date DESC, inventory_id DESC) = 1"""
-    assert_matches_sql(warehouse.read(stock.STOCK_TABLE), awkward_dir, query)
+    assert_matches_sql(stock.current_stock(warehouse), awkward_dir, query)
+
+
+def test_a_small_batch_writes_only_its_own_rows_until_the_table_is_compacted(spark, warehouse, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    for first_id, size in ((0, 5000), (5000, 100)):
+        rows = [{"id_raw": first_id + number, "sku_raw": f"s{number}"} for number in range(size)]
+        pq.write_table(arrow_table("raw_catalog", rows), landing / f"{size}.parquet")
+        products.start_catalog_products(spark, Landing(str(landing)), warehouse.root).awaitTermination()
+    assert sum(pq.read_metadata(file).num_rows for file in Path(warehouse.root).rglob("*.parquet")) == 5100
+
+    before = products.current_products(Warehouse(spark, warehouse.root)).collect()
+    cli.main(["compact", products.PRODUCT_TABLE, "--warehouse", warehouse.root])
+    assert_rows(Warehouse(spark, warehouse.root).read(products.PRODUCT_TABLE), before)
