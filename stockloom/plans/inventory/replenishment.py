@@ -23,8 +23,8 @@ class ReorderPolicy:
 
     ``cover_days`` is the delivery time plus the time to the next order. ``service_level`` is the wanted
     chance of not running out in that time. A sale counts half after ``half_life_days``. A store's own
-    record outweighs the chain's once it is expected to have sold ``prior_units`` of the product. A store
-    that has not counted for ``max_count_age_days`` is taken to be closed.
+    record outweighs the chain's once it is expected to have sold ``prior_units`` of the product. A count
+    that is older than ``max_count_age_days`` is flagged as stale.
     """
 
     cover_days: int = 44
@@ -73,14 +73,21 @@ def learn_demand(sales: DataFrame, shelves: DataFrame, policy: ReorderPolicy = D
 
 
 def replenishment_plan(spark: SparkSession, data_dir: str, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
-    """How much each open store should order of each product in its latest count.
+    """How much each store should order of every product that it has ever counted, from its latest count.
 
     ``projected_stock`` is the count less the demand expected since. ``target_stock`` covers the demand of
     the policy's period plus safety stock, and is always above the store's own reorder point. The order
-    fills the gap. A product whose stock was not recorded gets no quantity, and needs a recount.
+    fills the gap. ``count_status`` is ``current``, ``stale`` if the shelf should be counted again before
+    ordering, or ``unrecorded`` if the count has no stock figure, in which case there is no quantity.
     """
     tables = open_tables(spark, data_dir)
-    shelves = materialize(_current_counts(tables.read("fact_inventory"), policy.max_count_age_days))
+    latest = materialize(keep_last(tables.read("fact_inventory"), SHELF, ["snapshot_date", "inventory_id"]))
+    shelves = latest.withColumn("count_age", F.datediff(latest.agg(F.max("snapshot_date")).scalar(), "snapshot_date"))
+    status = (
+        F.when(F.col("stock_on_hand").isNull(), "unrecorded")
+        .when(F.col("count_age") > policy.max_count_age_days, "stale")
+        .otherwise("current")
+    )
     demand = F.round("daily_demand", 6)
     period_demand = demand * policy.cover_days
     safety_stock = NormalDist().inv_cdf(policy.service_level) * F.sqrt(period_demand)
@@ -90,6 +97,7 @@ def replenishment_plan(spark: SparkSession, data_dir: str, policy: ReorderPolicy
     return learn_demand(tables.read("fact_sales"), shelves, policy).select(
         *SHELF,
         F.col("snapshot_date").alias("counted_on"),
+        status.alias("count_status"),
         "stock_on_hand",
         "reorder_point",
         demand.alias("daily_demand"),
@@ -98,12 +106,3 @@ def replenishment_plan(spark: SparkSession, data_dir: str, policy: ReorderPolicy
         target.alias("target_stock"),
         F.when(projected >= target, 0).otherwise(target - projected).alias("order_quantity"),
     )
-
-
-def _current_counts(counts: DataFrame, max_age_days: int) -> DataFrame:
-    """The final count of each product in each store's own latest snapshot, unless that is too old."""
-    latest = materialize(counts.groupBy("store_id").agg(F.max("snapshot_date").alias("latest")))
-    aged = latest.withColumn("count_age", F.datediff(latest.agg(F.max("latest")).scalar(), "latest"))
-    open_stores = aged.where(F.col("count_age") <= max_age_days)
-    dated = attach(counts, required={"store_id": open_stores}, spread_by="inventory_id")
-    return keep_last(dated.where(F.col("snapshot_date") == F.col("latest")), SHELF, ["inventory_id"])

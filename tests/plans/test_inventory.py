@@ -79,6 +79,7 @@ def test_orders_fill_the_gap_to_the_target(spark, tmp_path):
         (4, today, 1, 3, 40, None),
         (5, today, 1, 4, None, 5),
         (6, today - timedelta(days=200), 2, 1, 0, 5),
+        (7, today - timedelta(days=30), 1, 5, 1, 5),
     ]
     plan = inventory.replenishment_plan(spark, write_tables(tmp_path, fact_sales=sales * 2, fact_inventory=counts))
     target = math.ceil(2 * 44 + 1.645 * math.sqrt(2 * 44))
@@ -87,4 +88,8 @@ def test_orders_fill_the_gap_to_the_target(spark, tmp_path):
         (1, 2, 0, 6, 6),
         (1, 3, 0, 0, 0),
         (1, 4, 0, 6, None),
+        (1, 5, 0, 6, 5),
+        (2, 1, 0, 6, 6),
     ]
+    flagged = rows_of(plan.where("count_status != 'current'"), "store_id", "product_id", "count_status")
+    assert flagged == [(1, 4, "unrecorded"), (2, 1, "stale")]
