@@ -4,7 +4,9 @@ MLlib fits one start at a time, so ten starts would read and cache the points te
 compares its points with the centres of all starts in one matrix product, and Spark adds up the sums.
 """
 
+import logging
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,9 @@ from stockloom.sources.scratch import materialize
 # The task functions travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SEEDING_POINTS = 300
-MAX_PASSES = 100
+logger = logging.getLogger(__name__)
+
+MAX_PASSES = 300
 
 # A start has converged when a pass raises the variance that it explains by less than this share.
 TOLERANCE = 0.002
@@ -32,13 +35,14 @@ def with_clusters(
     """Replace an array of centred ``features`` by the row's cluster under the best of ``starts`` fits.
 
     Clusters are numbered from 0 by their lowest ``key``. The grouping does not depend on how the rows are
-    ordered or split. ``rows`` must not be empty.
+    ordered or split. A fit that has not converged is logged as a warning. ``rows`` must not be empty.
     """
     points = materialize(rows)
-    pool = _seeding_pool(points, key, features, clusters, seed)
-    chance = np.random.default_rng(seed)
-    seeds = np.stack([_spread_out(pool, min(clusters, len(pool)), chance) for _ in range(starts)])
-    best = _refine(points.select(features), seeds)
+    in_memory = points.select(features, key).persist()
+    try:
+        best = _refine(in_memory.select(features), _spread_out(in_memory, clusters, starts, seed))
+    finally:
+        in_memory.unpersist()
 
     @F.arrow_udf("long")
     def nearest(column: pa.Array) -> pa.Array:
@@ -50,23 +54,36 @@ def with_clusters(
     return labelled.withColumn(name, (F.array_position(F.lit(order), F.col(name)) - 1).cast("int"))
 
 
-def _seeding_pool(points: DataFrame, key: str, features: str, clusters: int, seed: int) -> np.ndarray:
-    """Distinct points to pick first centres from. Only the seeding is sampled; the fit uses every row."""
-    drawn = points.orderBy(uniform(seed, key), key).select(features).take(SEEDING_POINTS)
-    pool = dict.fromkeys(tuple(row[0]) for row in drawn)
-    if len(pool) < clusters:
-        rare = points.groupBy(features).agg(F.min(key).alias(key)).orderBy(key).take(clusters)
-        pool = dict.fromkeys(tuple(row[0]) for row in rare)
-    return np.array(list(pool))
+def _spread_out(points: DataFrame, clusters: int, starts: int, seed: int) -> np.ndarray:
+    """k-means++ seeding from all rows, one pass per centre. Too few distinct points give fewer centres."""
+    features, key = points.columns
+    centres = []
+    for step in range(clusters):
+        lots = F.array(*[uniform(seed, key, F.lit(step * starts + start)) for start in range(starts)])
+        drawn = _draw_centres(points.select(features, lots.alias("lots")), centres)
+        if len(drawn) < starts:
+            break
+        centres.append(drawn)
+    return np.stack(centres, axis=1)
+
+
+def _draw_centres(points: DataFrame, centres: list[np.ndarray]) -> np.ndarray:
+    """One point per start, drawn in proportion to its squared distance from that start's centres so far.
+
+    Every point waits an exponential time at that rate, and the first to finish is drawn.
+    """
 
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix, lots = map(_as_matrix, batch.columns)
+            gaps = [[np.square(matrix - centre).sum(axis=1) for centre in earlier] for earlier in centres]
+            rates = np.min(gaps, axis=0).T if centres else np.ones_like(lots)
+            waits = np.divide(-np.log1p(-lots), rates, out=np.full_like(lots, np.inf), where=rates > 0)
+            winners = list(matrix[waits.argmin(axis=0)])
+            yield pa.record_batch({"start": np.arange(len(winners)), "wait": waits.min(axis=0), "point": winners})
 
-def _spread_out(pool: np.ndarray, clusters: int, chance: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding: each centre is drawn in proportion to its squared distance from those before."""
-    centres = [chance.choice(pool)]
-    while len(centres) < clusters:
-        gaps = np.min([np.square(pool - centre).sum(axis=1) for centre in centres], axis=0)
-        centres.append(chance.choice(pool, p=gaps / gaps.sum()))
-    return np.array(centres)
+    finished = points.mapInArrow(race, "start long, wait double, point array<double>").where(F.col("wait") < np.inf)
+    return np.array([point for _, point in sorted(finished.groupBy("start").agg(F.min_by("point", "wait")).collect())])
 
 
 def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
@@ -79,6 +96,8 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         before, explained = explained, (sizes * np.square(centres)).sum(axis=(1, 2))
         if np.all(explained - before <= TOLERANCE * explained):
             break
+    else:
+        logger.warning("K-means had not converged after %d passes; its clusters are the best so far.", MAX_PASSES)
     clusters_used = np.count_nonzero(sizes, axis=(1, 2))
     return centres[np.lexsort((explained.round(6), clusters_used))[-1]]
 
