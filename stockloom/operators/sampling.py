@@ -47,16 +47,11 @@ def sample_for_each(groups: DataFrame, population: DataFrame, size: int, key: st
 
 
 def _distinct_numbers(highest: int, size: int, seed: int, keys: Sequence[str]) -> Column:
-    """``size`` different numbers out of 1..``highest``, with every such set equally likely."""
+    """``size`` different numbers out of 1..``highest``, or all, each such set equally likely (Floyd's algorithm)."""
 
-    def ticket(number: Column) -> Column:
-        return F.xxhash64(F.lit(seed), *keys, number)
+    def draw(chosen: Column, limit: Column) -> Column:
+        number = F.pmod(F.xxhash64(F.lit(seed), *keys, limit), limit) + 1
+        return F.array_append(chosen, F.when(F.array_contains(chosen, number), limit).otherwise(number))
 
-    if highest <= 2 * size:
-        numbers = F.sequence(F.lit(1), F.lit(max(highest, 1)))
-        lots = F.transform(numbers, lambda number: F.struct(ticket(number), number.alias("number")))
-        return F.slice(F.sort_array(lots)["number"], 1, size)
-
-    # Every try finds a new number at least half the time, so the chance of running out is below 2^-100.
-    tries = F.sequence(F.lit(1), F.lit(4 * size + 200))
-    return F.slice(F.array_distinct(F.transform(tries, lambda at: F.pmod(ticket(at), highest) + 1)), 1, size)
+    limits = F.slice(F.sequence(F.lit(max(highest - size, 0)).cast("long"), F.lit(highest)), 2, size)
+    return F.aggregate(limits, F.array().cast("array<long>"), draw)

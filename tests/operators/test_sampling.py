@@ -2,6 +2,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockloom.operators.sampling import sample_exactly, sample_for_each, weighted_choice
 from tests.support import rows_of
@@ -40,3 +41,12 @@ def test_choices_follow_their_weights(spark):
 def test_impossible_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="Weights"):
         weighted_choice(weights, 1, "id")
+
+
+def test_every_pair_is_drawn_equally_often_from_small_and_large_populations(spark):
+    for members in (3, 7):
+        samples = sample_for_each(spark.range(4200).toDF("group"), spark.range(members), 2, "id", seed=1)
+        pairs = Counter(row[1:] for row in samples.groupBy("group").agg(F.min("id"), F.max("id")).collect())
+        expected = 4200 / math.comb(members, 2)
+        assert len(pairs) == math.comb(members, 2)
+        assert all(abs(count - expected) < 4 * math.sqrt(expected) for count in pairs.values())
