@@ -1,8 +1,9 @@
-"""Daily forecasts for many series at once: a straight line each, times a shared seasonal pattern.
+"""Daily forecasts for many series at once, as the mean of two models.
 
-Single series are too noisy to learn seasons from, so the weekday and month factors are pooled over all of
-them. Each factor is pulled towards 1 by its own uncertainty, so where the data shows no season the forecast
-falls back on the line. One-off spikes are trimmed before anything is learned.
+The first is each series' least-squares line, which counts every bulk order in full. The second is a robust line, in
+which a day counts for less the further it lies from the first, times weekday and month factors. Single series are
+too noisy to learn seasons from, so the factors are pooled over all of them, and each is pulled towards 1 by its own
+uncertainty.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,14 +12,11 @@ from pyspark.sql import functions as F
 from stockloom.functions.numbers import ratio
 from stockloom.sources.scratch import materialize
 
-# A day counts for at most this many times its series' 99th percentile.
-SPIKE_LIMIT = 3
+# A day that misses its line by this many mean misses has half the weight of one that is on it.
+HALF_WEIGHT_MISSES = 8
 
-# As a guard, a forecast stays within these multiples of the plain line through the untrimmed history.
-GUARD_BAND = (0.55, 1.9)
-
-# Each seasonal cycle, and the days of history needed before it is used.
-SEASONS = {"weekday": 28, "month": 365}
+# Each seasonal cycle, and what tells one occurrence of a season from the next.
+SEASONS = {"weekday": "day", "month": "year(day)"}
 
 
 def forecast_days(series: DataFrame, key: str, scenario: str) -> DataFrame:
@@ -28,44 +26,48 @@ def forecast_days(series: DataFrame, key: str, scenario: str) -> DataFrame:
     a backtest, learns from its own history rows alone. Only the forecast rows are returned.
     """
     own_series = Window.partitionBy(scenario, key)
-    seen = F.when(F.col("is_history"), F.col("value"))
-    limit = SPIKE_LIMIT * F.greatest(F.percentile(F.abs(seen), 0.99).over(own_series), F.lit(1))
+    miss = F.when(F.col("is_history"), F.abs(F.col("value") - F.col("plain_line")))
+    outlying = F.coalesce(ratio(miss, HALF_WEIGHT_MISSES * F.avg(miss).over(own_series)), F.lit(0.0))
     fitted = materialize(
-        series.withColumn("trimmed", F.signum(seen) * F.least(F.abs(seen), limit))
-        .withColumns({"trend": _line(F.col("trimmed"), own_series), "plain_line": _line(seen, own_series)})
-        .withColumns({"weekday": F.weekday("day"), "month": F.month("day")})
+        series.withColumn("weight", F.col("is_history").cast("double"))
+        .withColumn("plain_line", _weighted_line(own_series))
+        .withColumn("weight", F.col("weight") / (1 + outlying**2))
+        .withColumns({"trend": _weighted_line(own_series), "weekday": F.weekday("day"), "month": F.month("day")})
     )
     pooled = (
         fitted.where("is_history")
         .groupBy(scenario, "day", *SEASONS)
-        .agg(F.sum("trimmed").alias("seen"), F.sum("trend").alias("expected"))
+        .agg(F.sum(F.col("weight") * F.col("value")).alias("seen"), F.sum(F.col("weight") * F.col("trend")).alias("due"))
     )
 
-    days, forecast = fitted.where(~F.col("is_history")), F.col("trend")
-    for season, days_needed in SEASONS.items():
-        days = days.join(_seasonal_factors(pooled, scenario, season, days_needed), [scenario, season], "left")
-        forecast *= F.coalesce(f"{season}_factor", F.lit(1.0))
-    lowest, highest = (F.col("plain_line") * multiple for multiple in GUARD_BAND)
-    return days.select(*series.columns, F.round(F.least(F.greatest(forecast, lowest), highest), 6).alias("forecast"))
+    days, seasonal = fitted.where(~F.col("is_history")), F.col("trend")
+    for season in SEASONS:
+        days = days.join(_seasonal_factors(pooled, scenario, season), [scenario, season], "left")
+        seasonal *= F.coalesce(f"{season}_factor", F.lit(1.0))
+    return days.select(*series.columns, F.round((F.col("plain_line") + seasonal) / 2, 6).alias("forecast"))
+
+
+def _weighted_line(own_series: WindowSpec) -> Column:
+    """The series' least-squares line under the rows' ``weight``, on the row's day and floored at 0."""
 
+    def mean(amount: Column) -> Column:
+        return ratio(F.sum(F.col("weight") * amount).over(own_series), F.sum("weight").over(own_series))
 
-def _line(value: Column, own_series: WindowSpec) -> Column:
-    """The series' least-squares line on the row's day, floored at 0."""
-    time = F.unix_date("day")
-    intercept, slope = (fit(value, time).over(own_series) for fit in (F.regr_intercept, F.regr_slope))
-    return F.greatest(intercept + slope * time, F.lit(0.0))
+    time, value = F.unix_date("day").cast("double"), F.col("value")
+    slope = ratio(mean(time * value) - mean(time) * mean(value), mean(time * time) - mean(time) ** 2)
+    return F.greatest(mean(value) + slope * (time - mean(time)), F.lit(0.0))
 
 
-def _seasonal_factors(pooled: DataFrame, scenario: str, season: str, days_needed: int) -> DataFrame:
-    """How far each weekday or month runs above the lines, less the part that noise would explain."""
-    miss = F.col("seen") - F.col("expected")
-    effect = ratio(F.avg(miss), F.avg("expected"))
+def _seasonal_factors(pooled: DataFrame, scenario: str, season: str) -> DataFrame:
+    """How far each weekday or month runs above the lines, less the part that noise would explain.
+
+    Noise is the spread between a season's occurrences, so one that was seen only once has no effect. The effect
+    is relative to the mean of what was due and seen: nearly a log ratio, but finite where either is 0.
+    """
+    miss, level = F.col("seen") - F.col("due"), (F.abs("seen") + F.abs("due")) / 2
     noise_share = ratio(F.var_samp(miss) / F.count("*"), F.avg(miss) ** 2)
-    factor = 1 + effect * F.greatest(1 - noise_share, F.lit(0.0))
-    return (
-        pooled.groupBy(scenario, season)
-        .agg(factor.alias(f"{season}_factor"), F.count("*").alias("days"))
-        .withColumn("days", F.sum("days").over(Window.partitionBy(scenario)))
-        .where(F.col("days") >= days_needed)
-        .drop("days")
+    factor = F.exp(ratio(F.avg(miss), F.avg(level)) * F.greatest(1 - noise_share, F.lit(0.0)))
+    occurrences = pooled.groupBy(scenario, season, F.expr(SEASONS[season])).agg(
+        F.avg("seen").alias("seen"), F.avg("due").alias("due")
     )
+    return occurrences.groupBy(scenario, season).agg(factor.alias(f"{season}_factor"))

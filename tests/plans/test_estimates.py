@@ -72,7 +72,7 @@ def daily_units(data_dir: str) -> tuple[date, dict[str, np.ndarray]]:
     return first, series
 
 
-def assert_forecast_holds_its_own_against_a_straight_line(spark, data_dir):
+def assert_forecast_holds_its_own_against_a_straight_line(spark, data_dir, error_ratio=1.1):
     first, series = daily_units(data_dir)
     forecast = rows_of(sales.demand_forecast(spark, data_dir))
     assert len(forecast) == len({row[:2] for row in forecast}) == 60 * len(series)
@@ -88,7 +88,7 @@ def assert_forecast_holds_its_own_against_a_straight_line(spark, data_dir):
             errors += np.square([predicted - actual, line - actual])
         else:
             totals += [predicted, line]
-    assert errors[0] <= 1.1 * errors[1]
+    assert errors[0] <= error_ratio * errors[1]
     assert totals[1] / 2 <= totals[0] <= 2 * totals[1]
 
 
@@ -96,6 +96,10 @@ def test_the_forecast_holds_its_own(spark, data_dir):
     assert_forecast_holds_its_own_against_a_straight_line(spark, data_dir)
 
 
+def test_the_forecast_beats_the_line_where_sales_are_seasonal(spark, generated_dir):
+    assert_forecast_holds_its_own_against_a_straight_line(spark, generated_dir, error_ratio=0.98)
+
+
 @pytest.mark.parametrize("position", [0.1, 0.6, 0.9])
 def test_the_forecast_is_not_misled_by_one_huge_day(spark, generated_dir, tmp_path, position):
     tables = {name: read_table(generated_dir, name) for name in ("fact_sales", "dim_product", "dim_category")}
