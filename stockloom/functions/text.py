@@ -3,11 +3,10 @@
 import re
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FILLER = chr(0xFFFF)
-
 
 def strip(text: Column) -> Column:
     """Remove white space from both ends."""
@@ -36,16 +35,30 @@ def label_by_keyword(text: Column, rules: Mapping[str, Sequence[str]], otherwise
 
 
 def common_subsequence_length(first: Column, second: Column) -> Column:
-    """The length of the longest common subsequence, computed by the built-in edit distance.
+    """The length of the longest common subsequence; null if either text is.
 
-    Put enough fillers around each character of ``second``, and every character of ``first`` that is not
-    matched can be substituted for one. Then each padded position costs one edit unless it is matched.
-    The plain edit distance is enough fillers, because it bounds the characters that go unmatched. The
-    filler is U+FFFF, which Unicode reserves as a non-character.
+    Spark has no function for it. This is the bit-parallel recurrence of Crochemore et al. (2001), which handles a
+    whole row of the usual table in a few operations on one integer, however long the texts are.
     """
-    filler = F.repeat(F.lit(_FILLER), F.levenshtein(first, second))
-    padded = F.concat(filler, F.call_function("array_join", F.split(second, ""), filler), filler)
-    return F.length(padded) - F.levenshtein(first, padded)
+
+    def common(one: str | None, other: str | None) -> int | None:
+        if one is None or other is None:
+            return None
+        places = dict.fromkeys(one + other, 0)
+        for place, letter in enumerate(one):
+            places[letter] |= 1 << place
+        unmatched = everything = (1 << len(one)) - 1
+        for letter in other:
+            matches = unmatched & places[letter]
+            unmatched = ((unmatched + matches) | (unmatched - matches)) & everything
+        return len(one) - unmatched.bit_count()
+
+    @F.arrow_udf("int")
+    def lengths(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(map(common, ones.to_pylist(), others.to_pylist()), pa.int32())
+
+    # Otherwise Spark would copy the call into a filter on its result, and run it twice.
+    return lengths.asNondeterministic()(first, second)
 
 
 def similarity_score(first: Column, second: Column) -> Column:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.functions.text import common_subsequence_length, similarity_score
+from stockloom.functions.text import similarity_score
 from stockloom.operators.joins import attach, tiled_join
 from stockloom.operators.reshape import stack
 from stockloom.session import shuffle_partitions
@@ -47,10 +47,12 @@ def similar_pairs(texts: DataFrame, column: str, threshold: int = 90, max_length
     shorter = shorter.toDF("block", "other", *_OTHER_TALLIES, *_TILES)
     return (
         tiled_join(entries.where("is_longer"), shorter, "block", "text", "other", tasks)
-        .where(_is_similar(threshold, max_length_gap))
-        .select(F.least("text", "other").alias("text_a"), F.greatest("text", "other").alias("text_b"))
-        .distinct()
-        .withColumn("score", similarity_score(F.col("text_a"), F.col("text_b")))
+        .where(_may_be_similar(max_length_gap))
+        .groupBy(F.least("text", "other").alias("text_a"), F.greatest("text", "other").alias("text_b"))
+        .agg(F.max(_drops()).alias("drops"))
+        .where(F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), F.col("drops")) >= 0)
+        .select("text_a", "text_b", similarity_score(F.col("text_a"), F.col("text_b")).alias("score"))
+        .where(F.col("score") >= threshold)
     )
 
 
@@ -148,8 +150,8 @@ def _split(entries: DataFrame) -> DataFrame:
     )
 
 
-def _is_similar(threshold: int, max_length_gap: int | None) -> Column:
-    """The exact test, behind cheaper ones that every similar pair passes."""
+def _may_be_similar(max_length_gap: int | None) -> Column:
+    """Cheap tests that every similar pair passes. Only the distinct pairs that are left get scored."""
     text, other = F.col("text"), F.col("other")
     gap = F.length(text) - F.length(other)
     return (
@@ -157,8 +159,6 @@ def _is_similar(threshold: int, max_length_gap: int | None) -> Column:
         & (_surplus(_OTHER_TALLIES, _TALLIES) <= F.col("short_drops"))
         & ((gap > 0) | (text < other))
         & (F.lit(True) if max_length_gap is None else F.abs(gap) <= max_length_gap)
-        & (F.call_function("levenshtein", text, other, _drops()) >= 0)
-        & (common_subsequence_length(text, other) * 200 >= (F.length(text) + F.length(other)) * threshold)
     )
 
 

@@ -43,6 +43,13 @@ def test_similar_pairs_are_complete(spark, threshold, gap):
     assert_finds_all_pairs(spark, threshold, gap)
 
 
+def test_very_long_near_copies_are_scored_exactly(spark):
+    name = "".join(random.Random(2).choices("abcdefgh ", k=6000))
+    typos = "".join("x" if at % 20 == 0 else letter for at, letter in enumerate(name))
+    pairs = similarity.similar_pairs(local_frame(spark, [(name,), (typos,)], "name string"), "name")
+    assert_rows(pairs, [(name, typos, 95)])
+
+
 def test_splitting_and_tiling_lose_no_pair(spark, at_scale, monkeypatch):
     monkeypatch.setattr(similarity, "COMPARISONS_PER_SHUFFLED_ROW", 0)
     monkeypatch.setattr(similarity, "MAX_SPLITS", 2)
