@@ -1,6 +1,7 @@
 """The numbers behind each dashboard panel, computed from star lines or stock rows.
 
-Panels leave out null members, and their sums are 0 without values.
+Panels leave out null members, and their sums are 0 without values. A row of ``lines`` may stand for several
+lines, whose amounts it sums: it says how many in ``line_count``, and how many have a quantity in ``quantity_count``.
 """
 
 from collections.abc import Mapping
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.dates import WEEKDAYS, weekday_number
 from stockloom.functions.measures import measures
-from stockloom.functions.numbers import format_money, format_percent, mean, ratio, ratio_or_zero, sum_or_zero
+from stockloom.functions.numbers import format_money, format_percent, ratio, ratio_or_zero, sum_or_zero
 from stockloom.operators.ordering import with_position
 from stockloom.operators.quantiles import bin_label, equal_parts, quantiles
 from stockloom.operators.reshape import as_report, complete_grid
@@ -32,7 +33,7 @@ def sales_kpis(lines: DataFrame, selections: Mapping[str, Selection] = SAVED_SEL
         lines.withColumn("selection", F.explode(matching))
         .where(F.col("selection").isNotNull())
         .groupBy("selection")
-        .agg(*measures("revenue", "profit", "order_count", "line_count"))
+        .agg(*measures("revenue", "profit", "order_count"), F.sum("line_count").alias("line_count"))
     )
     names = local_frame(lines.sparkSession, [(name,) for name in selections], "selection string")
     zeroed = {name: F.coalesce(name, F.lit(0)) for name in totals.columns[1:]}
@@ -86,12 +87,13 @@ def recency_tiers(lines: DataFrame) -> DataFrame:
 
 
 def basket_sizes(lines: DataFrame) -> DataFrame:
-    orders = _grouped(lines, "order_id").agg(F.count("*").alias("lines_per_order"))
+    orders = _grouped(lines, "order_id").agg(F.sum("line_count").alias("lines_per_order"))
     return orders.groupBy("lines_per_order").agg(F.count("*").alias("order_count"))
 
 
 def bulk_categories(lines: DataFrame) -> DataFrame:
-    categories = lines.groupBy("category_name").agg(mean("quantity").alias("avg_quantity"))
+    average = ratio(F.sum("quantity"), F.sum("quantity_count"))
+    categories = lines.groupBy("category_name").agg(average.alias("avg_quantity"))
     return top_k(categories, TOP_LIST_LENGTH, "avg_quantity", "category_name")
 
 

@@ -6,36 +6,36 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockloom.operators.joins import attach
 from stockloom.operators.reshape import stack
 from stockloom.plans.dashboard import panels
-from stockloom.plans.dashboard.selection import EVERYTHING, Selection
-from stockloom.plans.model import star_lines
+from stockloom.plans.dashboard.selection import EVERYTHING, SAVED_SELECTIONS, Selection
+from stockloom.plans.model import categorised_products, star_lines
 from stockloom.session import in_parallel
 from stockloom.sources.scratch import local_frame, materialize
+from stockloom.sources.tables import Tables
 from stockloom.sources.warehouse import open_tables, open_warehouse
 
 logger = logging.getLogger(__name__)
 
-# Each panel's page and the star it reads. Its result is stored under the function's name.
+# Each panel's page and the rows it reads. Its result is stored under the function's name.
 PANELS = (
-    (1, "sales", panels.sales_kpis),
-    (1, "sales", panels.channel_revenue),
-    (2, "sales", panels.order_heatmap),
-    (2, "sales", panels.payment_volume),
-    (3, "sales", panels.product_profitability),
+    (1, "orders", panels.sales_kpis),
+    (1, "orders", panels.channel_revenue),
+    (2, "orders", panels.order_heatmap),
+    (2, "orders", panels.payment_volume),
+    (3, "products", panels.product_profitability),
     (4, "stock", panels.stock_trend),
     (4, "stock", panels.stock_status),
     (4, "stock", panels.low_stock_alerts),
-    (5, "sales", panels.recency_tiers),
-    (6, "sales", panels.basket_sizes),
-    (6, "sales", panels.bulk_categories),
-    (7, "sales", panels.store_performance),
-    (8, "sales", panels.revenue_moving_average),
+    (5, "orders", panels.recency_tiers),
+    (6, "orders", panels.basket_sizes),
+    (6, "products", panels.bulk_categories),
+    (7, "orders", panels.store_performance),
+    (8, "orders", panels.revenue_moving_average),
 )
 
-_ORDER_COLUMNS = ("order_id", "order_date", "order_time", "customer_id", "payment_method")
-_AMOUNT_COLUMNS = ("quantity", "total_amount", "total_cost", "profit")
-_NAME_COLUMNS = ("store_name", "store_type", "product_name", "category_name")
+_ORDER_COLUMNS = ("order_id", "order_date", "order_time", "store_id", "customer_id", "payment_method")
 _COUNT_COLUMNS = ("inventory_id", "snapshot_date", "stock_on_hand", "reorder_point")
 
 
@@ -44,19 +44,24 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Store the results behind all eight pages, and list each with its page and number of rows.
 
-    The two stars are joined once and all results are published together, so every page shows the same
-    state of the input. If there are no sales at all, nothing is stored and the list is empty.
+    The sales are summed per order and per product, and the panels read those sums. All results are published
+    together, so every page shows the same state of the input. If there are no sales at all, nothing is stored and
+    the list is empty.
     """
     tables = open_tables(spark, data_dir)
-    lines = selection.lines(tables, "product_name").select(*_ORDER_COLUMNS, *_AMOUNT_COLUMNS, *_NAME_COLUMNS)
     stock = selection.stock(tables, "product_name").select(*_COUNT_COLUMNS, "store_name", "product_name")
-    stars = in_parallel(spark, {"sales": partial(materialize, lines), "stock": partial(materialize, stock)})
-    if stars["sales"].isEmpty() and star_lines(tables).isEmpty():
+    steps = {
+        "orders": partial(_order_sums, tables, selection),
+        "products": partial(_product_sums, tables, selection),
+        "stock": partial(materialize, stock),
+    }
+    sources = in_parallel(spark, steps)
+    if sources["products"].isEmpty() and star_lines(tables).isEmpty():
         logger.warning("There are no sales in %s, so the dashboard was not refreshed.", data_dir)
         return local_frame(spark, [], "result_name string, page_no int, row_count bigint")
 
     warehouse = open_warehouse(spark, warehouse_dir)
-    results = {panel.__name__: partial(panel, stars[star]) for _, star, panel in PANELS}
+    results = {panel.__name__: partial(panel, sources[source]) for _, source, panel in PANELS}
     warehouse.publish(in_parallel(spark, results))
     return stack(
         warehouse.read(panel.__name__).agg(
@@ -66,3 +71,19 @@ def dashboard_refresh(
         )
         for page, _, panel in PANELS
     )
+
+
+def _order_sums(tables: Tables, selection: Selection) -> DataFrame:
+    """One row per order, split only by the categories that the saved selections single out."""
+    singled_out = [each.category for each in SAVED_SELECTIONS.values() if each.category]
+    category = F.when(F.col("category_name").isin(singled_out), F.col("category_name")).alias("category_name")
+    sums = [F.sum(name).alias(name) for name in ("total_amount", "profit", "line_count")]
+    orders = materialize(selection.lines(tables).groupBy(*_ORDER_COLUMNS, category).agg(*sums))
+    stores = tables.read("dim_store").select("store_id", "store_name", "store_type")
+    return attach(orders, required={"store_id": stores}, spread_by="order_id")
+
+
+def _product_sums(tables: Tables, selection: Selection) -> DataFrame:
+    amounts = ("quantity", "total_amount", "total_cost", "profit", "quantity_count")
+    products = materialize(selection.lines(tables).groupBy("product_id").agg(*[F.sum(x).alias(x) for x in amounts]))
+    return attach(products, required={"product_id": categorised_products(tables, "product_name")})

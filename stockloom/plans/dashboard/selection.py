@@ -26,9 +26,10 @@ class Selection:
         return in_range & _equals("store_name", self.store) & _equals("category_name", self.category)
 
     def lines(self, tables: Tables, *product_columns: str) -> DataFrame:
-        """The selected star lines."""
+        """The selected star lines, each counting once in ``line_count`` and, if it has one, in ``quantity_count``."""
         in_range = star_lines(tables, *product_columns, first_day=self.first_day, last_day=self.last_day)
-        return in_range.where(self.matches())
+        counts = {"line_count": F.lit(1), "quantity_count": F.col("quantity").isNotNull().cast("int")}
+        return in_range.where(self.matches()).withColumns(counts)
 
     def stock(self, tables: Tables, *product_columns: str) -> DataFrame:
         """The selected stock rows. They are narrowed by store only, so that their history stays whole."""
