@@ -125,19 +125,14 @@ def fit_line(rows: DataFrame, x: str, y: str) -> DataFrame:
 
 def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The Pearson correlation of each two ``features`` over the rows that have both, all in one pass."""
-    pairs = list(combinations(features, 2))
-    values = F.array(*[F.struct(F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs])
-    measured = (
-        rows.select(*[F.col(name).cast("double") for name in features])
-        .select(F.posexplode(values).alias("pair_no", "values"))
-        .select("pair_no", "values.*")
-        .dropna()
-        .groupBy("pair_no")
-        .agg(F.count("*").alias("pair_count"), _pearson(F.col("x"), F.col("y")).alias("correlation"))
-    )
-    labels = [(number, *pair) for number, pair in enumerate(pairs)]
-    names = local_frame(rows.sparkSession, labels, "pair_no int, feature_a string, feature_b string")
-    return names.join(measured, "pair_no", "left").fillna(0, ["pair_count"]).drop("pair_no")
+
+    def measured(first: str, second: str) -> Column:
+        x, y = (F.when(F.col(b).isNotNull(), F.col(a).cast("double")) for a, b in ((first, second), (second, first)))
+        names = [F.lit(first).alias("feature_a"), F.lit(second).alias("feature_b")]
+        return F.struct(*names, F.count(x).alias("pair_count"), _pearson(x, y).alias("correlation"))
+
+    pairs = F.array(*[measured(*pair) for pair in combinations(features, 2)])
+    return rows.agg(pairs.alias("pairs")).select(F.inline("pairs"))
 
 
 def attribute_lift(rows: DataFrame, attributes: Mapping[str, Column], size: Column, hits: Column) -> DataFrame:

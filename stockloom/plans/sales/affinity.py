@@ -19,10 +19,12 @@ def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> Da
         .select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
         .distinct()
     )
-    popularity = entries.groupBy("item").count()
-    pairs = materialize(frequent_pairs(entries, min_baskets))
-    pairs = attach(pairs, required={"item_a": popularity.toDF("item_a", "baskets_a")}, spread_by="item_b")
-    pairs = attach(pairs, required={"item_b": popularity.toDF("item_b", "baskets_b")}, spread_by="item_a")
+    # A pair is never in more baskets than either of its items, so rare items need not be paired at all.
+    popularity = materialize(entries.groupBy("item").count().where(F.col("count") >= min_baskets))
+    popular = attach(entries, required={"item": popularity.select("item")}, spread_by="basket")
+    pairs = materialize(frequent_pairs(popular, min_baskets))
+    ends = {f"item_{end}": popularity.toDF(f"item_{end}", f"baskets_{end}") for end in "ab"}
+    pairs = attach(pairs.withColumn("pair", F.xxhash64(*ends)), required=ends, spread_by="pair")
 
     baskets = entries.agg(F.count_distinct("basket")).scalar()
     a_to_b = ratio("pair_count", "baskets_a")
