@@ -24,6 +24,7 @@ from stockloom.plans.dashboard.selection import Selection
 from stockloom.plans.inventory.counts import merge_stock_counts
 from stockloom.plans.maintenance.refresh import STAGES, run_stages
 from stockloom.plans.maintenance.setup import load_tables
+from stockloom.plans.products.features import english_stop_words
 from stockloom.schemas import SCHEMAS, WAREHOUSE_TABLES
 from stockloom.session import build_session
 from stockloom.sources.exports import export_tables
@@ -66,11 +67,19 @@ def list_jobs(_: argparse.Namespace) -> None:
 def run(options: argparse.Namespace) -> None:
     """Run one job or report."""
     job = JOBS[options.name]
-    destinations = {"warehouse_dir": options.warehouse, "export_dir": options.export}
-    given = {name: folder for name, folder in destinations.items() if folder}
+    settings = {
+        "warehouse_dir": options.warehouse,
+        "export_dir": options.export,
+        "use_stored": options.use_stored,
+        "stop_words": options.stop_words,
+    }
+    given = {name: value for name, value in settings.items() if value}
     if unused := set(given) - set(inspect.signature(job).parameters):
-        raise SystemExit(f"{options.name} takes no --{unused.pop().removesuffix('_dir')}.")
-    _deliver(job(build_session(), options.data, **given), options)
+        raise SystemExit(f"{options.name} takes no --{unused.pop().removesuffix('_dir').replace('_', '-')}.")
+    spark = build_session()
+    if options.stop_words == ["english"]:
+        given["stop_words"] = english_stop_words()
+    _deliver(job(spark, options.data, **given), options)
 
 
 def query(options: argparse.Namespace) -> None:
@@ -180,6 +189,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=JOBS, metavar="NAME", help="one of those that 'list' shows")
     options.add_argument("--warehouse", help="where a job stores its tables; without it, a trial run")
     options.add_argument("--export", help="where an export puts its files")
+    options.add_argument("--use-stored", action="store_true", help="use the last stored segments or clusters")
+    options.add_argument("--stop-words", nargs="+", help="words to leave out of descriptions, or just 'english'")
 
     options = command("load", load, data, warehouse)
     options.add_argument("tables", nargs="+")

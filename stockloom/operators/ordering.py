@@ -30,6 +30,12 @@ def with_position(rows: DataFrame, order: SortKeys, name: str, by: Sequence[str]
     return blocks.select(*rows.columns, _position().alias(name))
 
 
+def numbered_after(rows: DataFrame, order: SortKeys, key: str, stored: DataFrame) -> DataFrame:
+    """Set ``key`` to the ids that follow the highest in ``stored``, or 0 if it has none, without gaps."""
+    highest = stored.agg(F.max(key)).first()[0] or 0
+    return with_position(rows.drop(key), order, key).withColumn(key, F.col(key) + highest)
+
+
 def with_running_total(
     rows: DataFrame,
     order: SortKeys,

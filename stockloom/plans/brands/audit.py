@@ -10,18 +10,18 @@ from stockloom.functions.numbers import ratio_or_zero, sum_or_zero
 from stockloom.operators.joins import attach
 from stockloom.operators.leaders import claim_followers
 from stockloom.operators.ordering import with_position
-from stockloom.operators.reshape import stack
+from stockloom.operators.reshape import conform, stack
 from stockloom.operators.similarity import similar_pairs
 from stockloom.plans.brands.families import HOUSE_BRAND, HOUSE_SUB_BRAND
 from stockloom.plans.brands.master import MATCH_SCORE, resolve_brands
-from stockloom.sources.scratch import materialize
+from stockloom.sources.exports import export_tables
+from stockloom.sources.scratch import materialize, scratch_path
 from stockloom.sources.warehouse import open_tables
 
 logger = logging.getLogger(__name__)
 
 MIN_AUDITED_LENGTH = 3
 MIN_LINKED_PERCENT = 95
-LOGGED_COLLISIONS = 10
 
 
 def check_master(
@@ -47,8 +47,8 @@ def brand_master_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the checklist on the stored brand master or, if there is none, on what a build would store."""
     tables = open_tables(spark, data_dir)
     products = tables.read("dim_product")
-    if tables.is_loaded("brand_master") and "brand_master_id" in products.columns:
-        return check_master(tables.read("brand_master"), products)
+    if tables.is_loaded("brand_master"):
+        return check_master(tables.read("brand_master"), conform(products, "brand_master_id bigint"))
     resolved = resolve_brands(tables.read("dim_brand"))
     return check_master(resolved.masters, resolved.link(products))
 
@@ -69,19 +69,27 @@ def brand_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_position(collisions, [F.desc("brand_count"), "normal_form"], "list_order")
 
 
+def brand_colliding_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per raw brand whose normal form is shared, so that no group has to fit in a row."""
+    return _colliding(materialize(_spellings(spark, data_dir)))
+
+
 def brand_similar_pairs(spark: SparkSession, data_dir: str, threshold: int = MATCH_SCORE) -> DataFrame:
     """Every pair of normal forms that scores at least 90, whatever their lengths, to be checked by hand."""
     pairs = similar_pairs(_spellings(spark, data_dir), "form", threshold).toDF("form_a", "form_b", "score")
     return pairs.withColumn("length_gap", F.abs(F.length("form_a") - F.length("form_b")))
 
 
-def brand_fuzzy_audit(spark: SparkSession, data_dir: str, threshold: int = MATCH_SCORE) -> DataFrame:
+def brand_fuzzy_audit(
+    spark: SparkSession, data_dir: str, threshold: int = MATCH_SCORE, export_dir: str | None = None
+) -> DataFrame:
     """Clusters of near-identical raw brands with all their spellings, each led by its oldest form.
 
-    It also logs ``brand_dedup_summary`` and the largest of the ``brand_name_collisions``.
+    It also writes ``brand_dedup_summary`` and all ``brand_colliding_spellings`` as CSV reports to ``export_dir``,
+    or else to scratch space, and logs where they are.
     """
     spellings = materialize(_spellings(spark, data_dir))
-    _log_exact_duplicates(spellings)
+    _report_exact_duplicates(spellings, export_dir or scratch_path(spark, "audit"))
 
     long_enough = spellings.where(F.length("form") >= MIN_AUDITED_LENGTH)
     forms = materialize(long_enough.groupBy("form").agg(F.min("brand_id").alias("first_id")))
@@ -121,11 +129,17 @@ def _summary(spellings: DataFrame) -> DataFrame:
     )
 
 
-def _log_exact_duplicates(spellings: DataFrame) -> None:
-    logger.info("Raw brand list: %s", _summary(spellings).first().asDict())
-    forms = spellings.groupBy("form").agg(F.count("*").alias("count"), F.min("brand_name"), F.max("brand_name"))
-    for shared in forms.where(F.col("count") > 1).orderBy(F.desc("count"), "form").take(LOGGED_COLLISIONS):
-        logger.info("The form %r is shared by %d brands, from %r to %r.", *shared)
+def _colliding(spellings: DataFrame) -> DataFrame:
+    shared = spellings.groupBy("form").agg(F.count("*").alias("brand_count")).where(F.col("brand_count") > 1)
+    brands = attach(spellings, required={"form": materialize(shared)}, spread_by="brand_id")
+    return brands.select(F.col("form").alias("normal_form"), "brand_count", "brand_id", "brand_name")
+
+
+def _report_exact_duplicates(spellings: DataFrame, export_dir: str) -> None:
+    summary = materialize(_summary(spellings))
+    reports = {"brand_dedup_summary": summary, "brand_colliding_spellings": _colliding(spellings)}
+    export_tables(spellings.sparkSession, reports, export_dir, "csv")
+    logger.info("Raw brand list: %s. Every collision is listed in %s.", summary.first().asDict(), export_dir)
 
 
 def _verdict(check: str, observed: Column, passes: Column, otherwise: str) -> list[Column]:

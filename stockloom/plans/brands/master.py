@@ -62,7 +62,7 @@ def resolve_brands(brands: DataFrame) -> ResolvedBrands:
 
     A master is named after its spelling with the most capitals, and among those the last by code point.
     """
-    spellings = brands.withColumn("form", normal_form(F.col("brand_name")))
+    spellings = brands.select("brand_id", "brand_name").withColumn("form", normal_form(F.col("brand_name")))
     pairs = similar_pairs(spellings, "form", MATCH_SCORE, MATCH_LENGTH_GAP)
     claims = claim_followers(pairs.withColumnsRenamed({"text_a": "earlier", "text_b": "later"}))
 
@@ -79,10 +79,22 @@ def resolve_brands(brands: DataFrame) -> ResolvedBrands:
 
 
 def current_brands(tables: Tables) -> ResolvedBrands:
-    """The stored masters, reached through their aliases. If there are none, the brands are resolved now."""
-    brands = tables.read("dim_brand")
-    if not tables.is_loaded("brand_master"):
-        return resolve_brands(brands)
+    """The stored masters, reached through their aliases. If the brands have changed since, they are resolved anew."""
+    return _stored_brands(tables) if _masters_are_current(tables) else resolve_brands(tables.read("dim_brand"))
+
+
+def _masters_are_current(tables: Tables) -> bool:
+    """Whether every brand that can have a master has an alias, and every alias taken from a brand still has one."""
+    if not (tables.is_loaded("brand_master") and tables.has("brand_alias")):
+        return False
+    names = tables.read("dim_brand").where(normal_form(F.col("brand_name")) != "").select("brand_name")
+    both = names.join(tables.read("brand_alias"), F.col("brand_name") == F.col("alias_text"), "full")
+    is_orphaned = F.col("brand_name").isNull() & (F.col("alias_source") == "dim_brand")
+    return both.where(F.col("alias_text").isNull() | is_orphaned).isEmpty()
+
+
+def _stored_brands(tables: Tables) -> ResolvedBrands:
+    brands = tables.read("dim_brand").select("brand_id", "brand_name")
     masters = tables.read("brand_master").select(*_MASTER_COLUMNS)
     aliases = tables.read("brand_alias").select(F.col("alias_text").alias("brand_name"), "brand_master_id")
     aliased = attach(brands, required={"brand_name": aliases}, spread_by="brand_id")
@@ -113,8 +125,9 @@ def brand_master_link(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     source = open_tables(spark, data_dir)
-    resolved = current_brands(source)
-    new_masters = {} if source.is_loaded("brand_master") else resolved.tables()
+    is_current = _masters_are_current(source)
+    resolved = _stored_brands(source) if is_current else resolve_brands(source.read("dim_brand"))
+    new_masters = {} if is_current else resolved.tables()
     warehouse.publish({**new_masters, "dim_product": resolved.link(source.read("dim_product"))})
     masters = {"brand_master_id": resolved.masters}
     linked = attach(warehouse.read("dim_product"), optional=masters, spread_by="product_id")

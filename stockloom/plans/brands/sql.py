@@ -10,7 +10,7 @@ CASE WHEN product_name <> '' THEN coalesce(nullif(regexp_extract(
 """
 
 _SPELLINGS = f"""(
-    SELECT brand_name,
+    SELECT brand_id, brand_name,
         regexp_replace(lower(brand_name), '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g') AS stripped,
         regexp_replace(stripped, '[^a-z0-9{WHITE_SPACE}]', '', 'g') AS plain,
         regexp_replace(plain, '[{WHITE_SPACE}]+', ' ', 'g') AS normal_form
@@ -49,3 +49,8 @@ SELECT count(DISTINCT brand_name) AS raw_names, count(DISTINCT normal_form) AS n
     raw_names - normal_forms AS mergeable_names, count(DISTINCT normal_form) FILTER (is_shared) AS shared_forms
 FROM (SELECT *, count(DISTINCT brand_name) OVER (PARTITION BY normal_form) > 1 AS is_shared FROM {_SPELLINGS})
 """
+
+BRAND_COLLIDING_SPELLINGS = f"""
+SELECT normal_form, count(*) OVER (PARTITION BY normal_form) AS brand_count, brand_id, brand_name
+FROM {_SPELLINGS} QUALIFY brand_count > 1
+"""

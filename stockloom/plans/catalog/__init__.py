@@ -9,12 +9,13 @@ from stockloom.plans.catalog.jobs import (
     catalog_size_bridge,
     catalog_sizes,
 )
-from stockloom.plans.catalog.upsert import product_upsert
+from stockloom.plans.catalog.upsert import catalog_incremental_load, product_upsert
 
 __all__ = [
     "catalog_attributes",
     "catalog_build",
     "catalog_images",
+    "catalog_incremental_load",
     "catalog_ingest",
     "catalog_lookups",
     "catalog_size_bridge",

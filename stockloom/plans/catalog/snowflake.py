@@ -24,7 +24,7 @@ from stockloom.functions.products import (
 )
 from stockloom.operators.joins import attach
 from stockloom.operators.ordering import with_position
-from stockloom.plans.model import price_bucket
+from stockloom.plans.model import BRAND_SECTION, MATERIAL_SECTION, price_bucket
 from stockloom.schemas import MONEY
 from stockloom.session import in_parallel
 from stockloom.sources.scratch import materialize
@@ -32,10 +32,6 @@ from stockloom.sources.scratch import materialize
 # Each lookup, and the column of a cleaned row that holds its member's name.
 LOOKUPS = {"brand": "brand_name", "category": "category_name", "color": "color_name", "material": "material_desc"}
 
-# The description's sections that name the brand and the material.
-BRAND_SECTION = "Brand"
-MATERIAL_SECTION = "About Me"
-
 
 def clean_rows(raw: DataFrame) -> DataFrame:
     """Everything that can be worked out from one scraped row alone."""

@@ -1,54 +1,119 @@
-"""Merging a new scrape into the stored products, where a full rebuild would renumber them."""
+"""Merging a new scrape into the stored catalog, where a full rebuild would renumber it.
+
+The stored tables are the warehouse's own where it has rows, and else those of the data folder.
+"""
+
+from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.functions.products import clean_price
-from stockloom.operators.dedupe import keep_first
-from stockloom.operators.ordering import with_position
-from stockloom.operators.reshape import as_report
-from stockloom.plans.catalog.snowflake import scraped_sku
-from stockloom.schemas import MONEY
+from stockloom.functions.products import size_labels
+from stockloom.operators.joins import attach
+from stockloom.operators.ordering import numbered_after
+from stockloom.operators.reshape import as_report, stack
+from stockloom.plans.catalog.attributes import grow_lookup, member_keys, product_attributes
+from stockloom.plans.catalog.snowflake import LOOKUPS, clean_rows, scraped_sku, size_bridge
+from stockloom.session import in_parallel
 from stockloom.sources.scratch import materialize
+from stockloom.sources.tables import Draft
 from stockloom.sources.warehouse import open_tables, open_warehouse
 
-SCRAPED_COLUMNS = ("product_name", "base_price")
+# What a plain upsert takes from the scrape for products that are already stored.
+UPSERTED_COLUMNS = ("product_name", "base_price")
 
+ATTRIBUTE_TABLE = "fact_product_attributes"
 
-def merge_products(stored: DataFrame, raw: DataFrame) -> DataFrame:
-    """The ``stored`` products after taking each SKU's name and price from its first scraped row.
 
-    Stored products keep their ids and other columns, and new ones are numbered on from the highest id.
-    ``outcome`` is ``inserted``, ``updated``, ``unchanged``, or ``retained`` if the SKU was not scraped.
-    """
-    values = F.struct("product_name", clean_price(F.col("price_raw"), MONEY).alias("base_price"))
-    incoming = keep_first(raw.select(scraped_sku(), "id_raw", values.alias("scraped")), ["sku"], ["id_raw"])
+def merge_products(stored: DataFrame, incoming: DataFrame, refreshed: Collection[str]) -> DataFrame:
+    """The ``stored`` products with the ``refreshed`` columns of their SKU's incoming row, and the new ones whole.
 
-    was_scraped, is_new = F.col("id_raw").isNotNull(), F.col("product_id").isNull()
+    Stored products keep their ids, and new ones are numbered on from the highest. ``outcome`` is ``inserted``,
+    ``updated``, ``unchanged``, or ``retained`` if the SKU was not scraped, in which case ``id_raw`` is null.
+    """
+    shared = [name for name in stored.columns if name in incoming.columns and name != "sku"]
+    compared = [name for name in shared if name in refreshed]
+    was_scraped, is_new, scraped = F.col("id_raw").isNotNull(), F.col("product_id").isNull(), F.col("scraped")
     outcome = (
         F.when(is_new, "inserted")
         .when(~was_scraped, "retained")
-        .when(F.col("scraped") == F.struct(*SCRAPED_COLUMNS), "unchanged")
+        .when(F.struct(*[scraped[name].alias(name) for name in compared]) == F.struct(*compared), "unchanged")
         .otherwise("updated")
     )
-    taken = {name: F.when(was_scraped, F.col("scraped")[name]).otherwise(F.col(name)) for name in SCRAPED_COLUMNS}
-    merged = materialize(
-        stored.join(incoming, "sku", "full").withColumn("outcome", outcome).withColumns(taken).drop("scraped")
-    )
-
-    highest_id = merged.agg(F.coalesce(F.max("product_id"), F.lit(0))).scalar()
-    inserted = with_position(merged.where(is_new), ["id_raw"], "position")
-    inserted = inserted.withColumn("product_id", highest_id + F.col("position")).drop("position")
-    return merged.where(~is_new).unionByName(inserted).select(*stored.columns, "outcome")
+    taken = {
+        name: F.when(was_scraped if name in refreshed else is_new, scraped[name]).otherwise(F.col(name))
+        for name in shared
+    }
+    both = stored.join(incoming.select("sku", "id_raw", F.struct(*shared).alias("scraped")), "sku", "full")
+    merged = materialize(both.withColumn("outcome", outcome).withColumns(taken).drop("scraped"))
+    inserted = numbered_after(merged.where(is_new), ["id_raw"], "product_id", merged)
+    return merged.where(~is_new).unionByName(inserted).select(*stored.columns, "id_raw", "outcome")
 
 
 def product_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the scrape into the products by SKU, keeping the ids that sales and stock refer to.
 
-    The warehouse's own products are merged into if it has any table of them, else those of ``data_dir``.
+    Stored products take only the new name and price. New ones are filled whole, and the lookups grow for them.
     """
-    source, warehouse = open_tables(spark, data_dir), open_warehouse(spark, warehouse_dir)
-    stored = (warehouse if warehouse.has("dim_product") else source).read("dim_product")
-    merged = merge_products(stored, source.read("raw_catalog"))
-    warehouse.write("dim_product", merged.drop("outcome"), mode="replace")
-    return as_report(merged.select("sku", "product_id", *SCRAPED_COLUMNS, "outcome"))
+    warehouse = open_warehouse(spark, warehouse_dir)
+    source = open_tables(spark, data_dir)
+    catalog = Draft(warehouse, source)
+    merged = _merge_scrape(catalog, source.read("raw_catalog"), UPSERTED_COLUMNS)
+    warehouse.publish(catalog.changes)
+    return as_report(merged.select("sku", "product_id", *UPSERTED_COLUMNS, "outcome"))
+
+
+def catalog_incremental_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the scrape into the whole stored catalog, keeping every id, and return each product with its sizes.
+
+    Lookups grow, scraped products take all their scraped values and sizes, and other products keep everything.
+    Materials and attributes are kept current where they exist. All tables change together.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir)
+    source = open_tables(spark, data_dir)
+    catalog, raw = Draft(warehouse, source), source.read("raw_catalog")
+    merged = _merge_scrape(catalog, raw, catalog.read("dim_product").columns)
+    _replace_sizes(catalog, raw, merged.select("id_raw", "product_id").dropna())
+    if catalog.has(ATTRIBUTE_TABLE):
+        stored, current = catalog.read(ATTRIBUTE_TABLE), product_attributes(catalog)
+        kept = stored.drop(*current.columns[1:])
+        catalog.update({ATTRIBUTE_TABLE: current.join(kept, "product_id", "left").select(*stored.columns)})
+    warehouse.publish(catalog.changes)
+
+    sizes = {"size_id": warehouse.read("dim_size").select("size_id", "size_label")}
+    offers = attach(warehouse.read("bridge_product_size"), required=sizes, spread_by="product_id")
+    labels = offers.groupBy("product_id").agg(F.sort_array(F.collect_set("size_label")).alias("size_labels"))
+    names = {f"{each}_id": warehouse.read(f"dim_{each}") for each in ("brand", "category")}
+    products = attach(warehouse.read("dim_product"), optional=names, spread_by="product_id")
+    return products.join(labels, "product_id", "left").select(
+        *["product_id", "sku", "url", "brand_id", "brand_name", "category_id", "category_name", "color_id"],
+        *["num_sizes", "num_images", F.coalesce("size_labels", F.array()).alias("size_labels")],
+    )
+
+
+def _merge_scrape(catalog: Draft, raw: DataFrame, refreshed: Collection[str]) -> DataFrame:
+    """Grow the lookups that the catalog has, merge the products, and return them as ``merge_products`` does."""
+    cleaned = materialize(clean_rows(raw))
+    present = {name: column for name, column in LOOKUPS.items() if catalog.has(f"dim_{name}")}
+    growth = {
+        f"dim_{name}": partial(grow_lookup, catalog.read(f"dim_{name}"), name, cleaned.select(column, "id_raw"))
+        for name, column in present.items()
+    }
+    catalog.update(in_parallel(catalog.spark, growth))
+
+    firsts = cleaned.join(raw.groupBy(scraped_sku()).agg(F.min("id_raw").alias("id_raw")), "id_raw")
+    keys = {column: member_keys(catalog.read(f"dim_{name}"), name) for name, column in present.items()}
+    merged = merge_products(catalog.read("dim_product"), attach(firsts, optional=keys, spread_by="id_raw"), refreshed)
+    catalog.update({"dim_product": merged.drop("id_raw", "outcome")})
+    return merged
+
+
+def _replace_sizes(catalog: Draft, raw: DataFrame, scraped: DataFrame) -> None:
+    """New labels get ids that not even an orphaned bridge row uses, and ``scraped`` products get their new sizes."""
+    bridge = catalog.read("bridge_product_size")
+    labels = raw.select(F.explode(size_labels(F.col("size_raw"))).alias("size_label"), "id_raw")
+    sizes = grow_lookup(catalog.read("dim_size"), "size", labels, also_used=bridge)
+    offered = size_bridge(raw, scraped, member_keys(sizes, "size")).to(bridge.schema)
+    kept = bridge.join(scraped, "product_id", "left_anti")
+    catalog.update({"dim_size": sizes, "bridge_product_size": stack([offered, kept])})

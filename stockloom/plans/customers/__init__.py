@@ -1,5 +1,6 @@
 """Customers: RFM segments, where revenue comes from, and promotional draws."""
 
+from stockloom.plans.customers.cohorts import cohort_retention
 from stockloom.plans.customers.promotions import weighted_discount_draw
 from stockloom.plans.customers.reports import (
     champion_influencers,
@@ -14,6 +15,7 @@ from stockloom.plans.customers.rfm import approx_rfm_scores, rfm_segmentation
 __all__ = [
     "approx_rfm_scores",
     "champion_influencers",
+    "cohort_retention",
     "customer_pareto",
     "join_month_revenue",
     "region_revenue",

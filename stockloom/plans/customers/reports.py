@@ -1,4 +1,7 @@
-"""Who the revenue comes from: segments, regions, cohorts and the biggest spenders."""
+"""Who the revenue comes from: segments, regions, cohorts and the biggest spenders.
+
+Reports on segments work them out from the current sales, unless ``use_stored`` asks for the last stored ones.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +22,10 @@ from stockloom.sources.tables import Tables
 from stockloom.sources.warehouse import open_tables
 
 
-def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_shares(spark: SparkSession, data_dir: str, use_stored: bool = False) -> DataFrame:
     """Each RFM segment's customers and revenue, and its share of both, largest segment first."""
     segments = materialize(
-        current_segments(open_tables(spark, data_dir))
+        current_segments(open_tables(spark, data_dir), use_stored)
         .groupBy("customer_segment")
         .agg(F.count("*").alias("customer_count"), F.sum("monetary").alias("revenue"))
     )
@@ -34,12 +37,12 @@ def segment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(ordered.withColumns(shares).select(*segments.columns, *shares, "list_order"))
 
 
-def segment_category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_category_matrix(spark: SparkSession, data_dir: str, use_stored: bool = False) -> DataFrame:
     """What each RFM segment buys: revenue, orders and order value per category group and in total."""
     tables = open_tables(spark, data_dir)
     lines = attach(
         tables.read("fact_sales"),
-        required={"customer_id": current_segments(tables).select("customer_id", "customer_segment")},
+        required={"customer_id": current_segments(tables, use_stored).select("customer_id", "customer_segment")},
         optional={"product_id": products_with(tables, "category_group")},
         spread_by="transaction_id",
     )
@@ -51,12 +54,14 @@ def segment_category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(matrix.select("customer_segment", "all_groups", "category_group", *figures))
 
 
-def champion_influencers(spark: SparkSession, data_dir: str, segment: str = TOP_SEGMENT) -> DataFrame:
+def champion_influencers(
+    spark: SparkSession, data_dir: str, segment: str = TOP_SEGMENT, use_stored: bool = False
+) -> DataFrame:
     """Which scores, regions and preferred categories go with being in the top RFM segment."""
     tables = open_tables(spark, data_dir)
     regions = tables.read("dim_customer").select("customer_id", "customer_region")
     customers = (
-        current_segments(tables)
+        current_segments(tables, use_stored)
         .join(regions, "customer_id", "left")
         .join(_preferred_categories(tables), "customer_id", "left")
     )

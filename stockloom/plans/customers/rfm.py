@@ -60,11 +60,9 @@ def segment_customers(sales: DataFrame) -> DataFrame:
     return score_customers(sales).select("customer_id", "recency", "frequency", "monetary", code, "customer_segment")
 
 
-def current_segments(tables: Tables) -> DataFrame:
-    """The stored segments. If there are none, they are worked out now."""
-    if tables.is_loaded(SEGMENT_TABLE):
-        return tables.read(SEGMENT_TABLE)
-    return segment_customers(tables.read("fact_sales"))
+def current_segments(tables: Tables, use_stored: bool = False) -> DataFrame:
+    """The segments by today's sales or, if the caller asks for them, as they were last stored."""
+    return tables.read(SEGMENT_TABLE) if use_stored else segment_customers(tables.read("fact_sales"))
 
 
 def store_segments(sales: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -101,3 +101,23 @@ SELECT customer_region, sum(total_amount)::DOUBLE AS revenue,
     CASE WHEN revenue IS NOT NULL THEN rank() OVER (ORDER BY revenue DESC NULLS LAST) END::INT AS revenue_rank
 FROM fact_sales LEFT JOIN dim_customer USING (customer_id) GROUP BY customer_region
 """
+
+COHORT_RETENTION = """
+WITH lines AS (SELECT *, date_trunc('month', order_date)::DATE AS month FROM fact_sales),
+firsts AS (
+    SELECT customer_id, min(month) AS cohort_month FROM lines WHERE quantity > 0 AND customer_id IS NOT NULL GROUP BY 1
+),
+grid AS (
+    SELECT cohort_month, count(*) AS cohort_size,
+        unnest(generate_series(0, datediff('month', cohort_month, (SELECT max(month) FROM lines)))) AS months_since
+    FROM firsts GROUP BY cohort_month
+),
+cells AS (
+    SELECT cohort_month, datediff('month', cohort_month, month) AS months_since,
+        count(DISTINCT customer_id) FILTER (quantity > 0) AS buyers, sum(total_amount) AS spent
+    FROM lines JOIN firsts USING (customer_id) GROUP BY ALL
+)
+SELECT cohort_month, months_since::INTEGER AS months_since, cohort_size, coalesce(buyers, 0) AS active_customers,
+    active_customers / cohort_size AS retention_rate, coalesce(spent, 0)::DOUBLE AS revenue,
+    sum(coalesce(spent, 0)) OVER (PARTITION BY cohort_month ORDER BY months_since) / cohort_size AS revenue_per_customer
+FROM grid LEFT JOIN cells USING (cohort_month, months_since)"""

@@ -9,8 +9,10 @@ from stockloom.plans.inventory.health import (
     stockout_risk,
 )
 from stockloom.plans.inventory.replenishment import replenishment_plan
+from stockloom.plans.inventory.stockouts import channel_stockouts
 
 __all__ = [
+    "channel_stockouts",
     "days_since_restock",
     "low_stock_share",
     "replenishment_plan",

@@ -45,3 +45,22 @@ SELECT low.*, coalesce(units, 0) AS units, coalesce(velocity, 0) AS velocity,
     row_number() OVER (ORDER BY coalesce(velocity, 0) DESC, product_id)::INT AS top_rank
 FROM low LEFT JOIN ({SALES_VELOCITY}) USING (product_id) QUALIFY top_rank <= 20
 """
+
+CHANNEL_STOCKOUTS = """
+WITH final AS (
+    FROM fact_inventory QUALIFY inventory_id = max(inventory_id) OVER (PARTITION BY snapshot_date, store_id, product_id)
+),
+counts AS (
+    SELECT *, stock_on_hand <= 0 AS is_out,
+        lag(stock_on_hand) OVER (PARTITION BY store_id, product_id ORDER BY snapshot_date) > 0 AS was_stocked
+    FROM final WHERE stock_on_hand IS NOT NULL
+),
+sellers AS (
+    SELECT product_id, 5 * (rank() OVER (ORDER BY sum(quantity) DESC) - 1) < count(*) OVER () AS is_top
+    FROM fact_sales WHERE product_id IS NOT NULL GROUP BY product_id HAVING sum(quantity) > 0
+)
+SELECT snapshot_date, store_type, coalesce(is_top, false) AS is_best_seller, count(*) AS shelf_count,
+    count(*) FILTER (is_out) AS out_count, out_count / shelf_count AS out_rate,
+    count(*) FILTER (was_stocked) AS stocked_before, count(*) FILTER (was_stocked AND is_out) AS ran_out,
+    ran_out / nullif(stocked_before, 0) AS run_out_rate
+FROM counts LEFT JOIN dim_store USING (store_id) LEFT JOIN sellers USING (product_id) GROUP BY 1, 2, 3"""

@@ -2,9 +2,12 @@
 
 from stockloom.plans.maintenance.refresh import warehouse_refresh
 from stockloom.plans.maintenance.setup import brand_schema_migration, warehouse_setup
+from stockloom.plans.maintenance.upgrade import bi_tables_publish, warehouse_upgrade
 
 __all__ = [
+    "bi_tables_publish",
     "brand_schema_migration",
     "warehouse_refresh",
     "warehouse_setup",
+    "warehouse_upgrade",
 ]

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.brands import short_brand
 from stockloom.functions.dates import within_days
-from stockloom.functions.products import category_group
+from stockloom.functions.literals import parse_description, section_value
+from stockloom.functions.products import category_group, main_material
 from stockloom.operators.joins import attach
 from stockloom.operators.quantiles import bin_label, quantiles
 from stockloom.schemas import DAY_COLUMNS
@@ -23,6 +24,10 @@ from stockloom.sources.tables import Tables
 PRICE_BUCKETS = ("Low", "Mid", "High")
 PRICE_BUCKET_EDGES = (Fraction("0.33"), Fraction("0.66"))
 
+# The description's sections that name the brand and the material.
+BRAND_SECTION = "Brand"
+MATERIAL_SECTION = "About Me"
+
 # What facts can be grouped and sliced by, besides their own columns and those of ``products_with``.
 STORE_ATTRIBUTES = ("store_name", "store_region", "store_type")
 CUSTOMER_ATTRIBUTES = ("gender", "age", "customer_region", "join_date", "loyalty_score")
@@ -43,12 +48,17 @@ def products_with(tables: Tables, *columns: str) -> DataFrame:
     """Every product's id and the named columns, joining only the lookups that they come from.
 
     Besides those of ``dim_product`` there are ``price_bucket``, ``category_name``, ``category_group``,
-    ``brand_name``, ``short_brand`` and ``color_name``, each null where its lookup has no row.
+    ``brand_name``, ``short_brand`` and ``color_name``, each null where its lookup has no row, and
+    ``material_desc`` and ``material_main``, which are read from the description.
     """
     wanted = set(columns)
     products = tables.read("dim_product")
     if "price_bucket" in wanted:
         products = products.withColumn("price_bucket", price_bucket(products))
+    if wanted & {"material_desc", "material_main"}:
+        material = section_value(parse_description(F.col("description_clean"))["sections"], MATERIAL_SECTION)
+        products = products.withColumn("material_desc", material)
+        products = products.withColumn("material_main", main_material(F.col("material_desc")))
 
     lookups = {}
     if wanted & {"category_name", "category_group"}:

@@ -21,6 +21,7 @@ from stockloom.plans.products.features import (
     description_tfidf,
     product_features,
 )
+from stockloom.plans.products.materials import material_size_measures
 
 __all__ = [
     "age_density",
@@ -30,6 +31,7 @@ __all__ = [
     "color_families",
     "description_components",
     "description_tfidf",
+    "material_size_measures",
     "premium_brands",
     "price_box_stats",
     "price_bucket_share",

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,11 @@ STOP_WORDS = tuple(
 )
 
 
+def english_stop_words() -> list[str]:
+    """The full English list that Spark ships, for jobs that want more than ``STOP_WORDS``. It needs a session."""
+    return StopWordsRemover.loadDefaultStopWords("english")
+
+
 def learn_features(tables: Tables, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
     """The ``price_zscore`` and ``cluster_id`` of every priced product with a known category."""
     products = _priced_products(tables)
@@ -62,9 +68,11 @@ def description_components(spark: SparkSession, data_dir: str, stop_words: Colle
     return _with_components(products.select("product_id", "description_clean"), stop_words)
 
 
-def product_features(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def product_features(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, stop_words: Collection[str] = STOP_WORDS
+) -> DataFrame:
     """Store each product's price z-score in its category and its cluster by price and description."""
-    features = learn_features(open_tables(spark, data_dir))
+    features = learn_features(open_tables(spark, data_dir), stop_words)
     if features.isEmpty():
         logger.warning("No product has a price and a category, so %s was left as it is.", FEATURE_TABLE)
         return features
@@ -73,10 +81,15 @@ def product_features(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return warehouse.read(FEATURE_TABLE)
 
 
-def cluster_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's revenue, profit and margin beside its cluster's. Stored features are used if present."""
+def cluster_performance(
+    spark: SparkSession, data_dir: str, stop_words: Collection[str] = STOP_WORDS, use_stored: bool = False
+) -> DataFrame:
+    """Each product's revenue, profit and margin beside its cluster's.
+
+    The clusters are learned from the current products, unless ``use_stored`` asks for the last stored ones.
+    """
     tables = open_tables(spark, data_dir)
-    features = tables.read(FEATURE_TABLE) if tables.is_loaded(FEATURE_TABLE) else learn_features(tables)
+    features = tables.read(FEATURE_TABLE) if use_stored else learn_features(tables, stop_words)
     sold = tables.read("fact_sales").groupBy("product_id").agg(*measures("revenue", "profit", "margin"))
     products = materialize(features.join(sold, "product_id", "left").select(*sold.columns, "cluster_id"))
     clusters = products.groupBy("cluster_id").agg(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.numbers import sum_or_zero
-from stockloom.operators.joins import orphan_counts
 from stockloom.operators.reshape import stack
 from stockloom.sources.scratch import local_frame
 from stockloom.sources.tables import Tables
@@ -24,9 +23,9 @@ class Unique:
     column: str
     parts: Sequence[str] = ()
 
-    def offences(self, tables: Tables) -> DataFrame:
+    def tallies(self, tables: Tables) -> DataFrame:
         keys = tables.read(self.table).select(*(self.parts or [self.column])).dropna()
-        return keys.groupBy(*keys.columns).count().select(F.col("count") - 1)
+        return keys.groupBy(*keys.columns).count().select("count", F.col("count") - 1)
 
 
 @dataclass(frozen=True)
@@ -37,8 +36,8 @@ class NotNull:
     table: str
     column: str
 
-    def offences(self, tables: Tables) -> DataFrame:
-        return tables.read(self.table).where(F.col(self.column).isNull()).select(F.lit(1))
+    def tallies(self, tables: Tables) -> DataFrame:
+        return tables.read(self.table).select(F.lit(1), F.col(self.column).isNull().cast("int"))
 
 
 @dataclass(frozen=True)
@@ -50,9 +49,11 @@ class ForeignKey:
     column: str
     dimension: str
 
-    def offences(self, tables: Tables) -> DataFrame:
-        keyed = tables.read(self.table).where(F.col(self.column).isNotNull())
-        return orphan_counts(keyed, tables.read(self.dimension), self.column).select("count")
+    def tallies(self, tables: Tables) -> DataFrame:
+        keys = tables.read(self.table).select(self.column).dropna().withColumn("count", F.lit(1))
+        known = tables.read(self.dimension).select(self.column, F.lit(0).alias("count"), F.lit(True).alias("is_known"))
+        values = keys.unionByName(known, allowMissingColumns=True).groupBy(self.column)
+        return values.agg(F.sum("count"), F.when(F.max("is_known"), 0).otherwise(F.sum("count"))).drop(self.column)
 
 
 Rule = Unique | NotNull | ForeignKey
@@ -82,14 +83,19 @@ WAREHOUSE_RULES = (
 )
 
 
-def constraint_violations(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = WAREHOUSE_RULES) -> DataFrame:
-    """The number of rows that break each unique, not-null and foreign key rule, also where it is 0."""
-    tables = open_tables(spark, data_dir)
+def check_rules(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
+    """One row per rule, with the rows that it checked and those that break it. A rule's tallies add up to both."""
     labels = [(number, rule.table, rule.column, rule.name) for number, rule in enumerate(rules)]
-    checks = local_frame(spark, labels, "rule_no int, table_name string, column_name string, rule_name string")
-    offences = stack(
-        rule.offences(tables).toDF("rows").withColumn("rule_no", F.lit(number)) for number, rule in enumerate(rules)
+    checks = local_frame(tables.spark, labels, "rule_no int, table_name string, column_name string, rule_name string")
+    figures = ["checked_rows", "violations"]
+    tallies = stack(
+        rule.tallies(tables).toDF(*figures).withColumn("rule_no", F.lit(number)) for number, rule in enumerate(rules)
     )
-    totals = offences.groupBy("rule_no").agg(sum_or_zero("rows").alias("violations"))
-    results = checks.join(totals, "rule_no", "left").fillna(0, ["violations"])
+    totals = tallies.groupBy("rule_no").agg(*[sum_or_zero(name).alias(name) for name in figures])
+    results = checks.join(totals, "rule_no", "left").fillna(0, figures)
     return results.drop("rule_no").withColumn("passed", F.col("violations") == 0)
+
+
+def constraint_violations(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = WAREHOUSE_RULES) -> DataFrame:
+    """The number of rows that break each unique, not-null and foreign key rule, also where it is 0."""
+    return check_rules(open_tables(spark, data_dir), rules).drop("checked_rows")

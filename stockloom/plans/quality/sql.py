@@ -58,3 +58,24 @@ WITH checks (table_name, column_name, rule_name, violations) AS (
 )
 SELECT *, violations = 0 AS passed FROM checks
 """
+
+SALES_RECONCILIATION = """
+WITH lines AS (SELECT DISTINCT * FROM fact_sales),
+orders AS (
+    SELECT order_id, count(DISTINCT (order_date::DATE, store_id, customer_id, payment_method)) > 1 AS is_divided
+    FROM lines GROUP BY order_id
+),
+differences AS (
+    SELECT order_date, unnest(['amount', 'cost', 'profit']) AS rule_name, unnest([
+        total_amount - quantity * unit_price, total_cost - quantity * unit_cost, profit - (total_amount - total_cost)
+    ]) AS difference
+    FROM lines
+),
+checks AS (
+    SELECT order_date, rule_name, difference <> 0 AS fails, coalesce(difference, 0) AS gap FROM differences
+    UNION ALL SELECT order_date, 'order_header', is_divided, NULL FROM lines LEFT JOIN orders USING (order_id)
+)
+SELECT rule_name, strftime(order_date, '%Y-%m') AS year_month, count(fails) AS checked_lines,
+    count(*) - count(fails) AS unchecked_lines, count(*) FILTER (fails) AS failed_lines,
+    sum(gap)::DOUBLE AS net_difference, sum(abs(gap))::DOUBLE AS gross_difference
+FROM checks GROUP BY 1, 2"""

@@ -6,7 +6,9 @@ from stockloom.plans.sales.breakdowns import (
     category_brand_revenue,
     category_group_profile,
     category_profit,
+    last_named_brand_revenue,
     margin_matrix,
+    order_value_bins,
     orders_by_price_bin,
     revenue_decomposition,
     top_brand_revenue,
@@ -49,9 +51,11 @@ __all__ = [
     "demand_forecast",
     "executive_card",
     "feature_correlation",
+    "last_named_brand_revenue",
     "line_economics",
     "margin_matrix",
     "monthly_by_year",
+    "order_value_bins",
     "orders_by_price_bin",
     "price_margin_profile",
     "price_response",

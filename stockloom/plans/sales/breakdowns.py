@@ -56,12 +56,25 @@ def revenue_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(drill_down(leaves, DRILL_PATH, "tree_level", measures("revenue")))
 
 
-def top_brand_revenue(spark: SparkSession, data_dir: str, brands: int = 12) -> DataFrame:
-    """The twelve raw brands with the highest revenue, ties included. Unbranded sales compete as null."""
+def top_brand_revenue(spark: SparkSession, data_dir: str, brands: int = 12, rank_by: str = "revenue") -> DataFrame:
+    """The twelve raw brands with the highest revenue, ties included. Unbranded sales compete as null.
+
+    With ``rank_by="name"``, the brands whose names sort last are picked instead, and then ranked by revenue.
+    """
+    if rank_by not in ("revenue", "name"):
+        raise ValueError(f"Brands cannot be ranked by {rank_by!r}.")
     totals = product_totals(open_tables(spark, data_dir), ["total_amount"], ["brand_name"])
+    if rank_by == "name":
+        named = totals.groupBy("brand_name").agg(F.sum("total_amount").alias("total_amount")).dropna()
+        totals = named.orderBy(F.desc("brand_name")).limit(brands)
     return as_report(_top_brands(totals, brands))
 
 
+def last_named_brand_revenue(spark: SparkSession, data_dir: str, brands: int = 12) -> DataFrame:
+    """The revenue of the twelve selling brands whose names sort last, as a top-N filter on the name picks them."""
+    return top_brand_revenue(spark, data_dir, brands, rank_by="name")
+
+
 def category_brand_revenue(spark: SparkSession, data_dir: str, brands: int = 5) -> DataFrame:
     """The revenue of the five biggest raw brands, by category group and short brand name."""
     columns = ["brand_name", "category_group", "short_brand"]
@@ -93,6 +106,14 @@ def orders_by_price_bin(spark: SparkSession, data_dir: str, width: int = 10) ->
     return sales.groupBy(fixed_bin(F.col("unit_price"), width).alias("price_bin")).agg(*measures("order_count"))
 
 
+def order_value_bins(spark: SparkSession, data_dir: str, width: int = 10) -> DataFrame:
+    """Lines and orders per band of the line's total amount, beside those per band of its unit price."""
+    sales = open_tables(spark, data_dir).read("fact_sales")
+    values = sales.unpivot("order_id", ["total_amount", "unit_price"], "measure_name", "value")
+    bands = values.groupBy("measure_name", fixed_bin(F.col("value"), width).alias("bin_low"))
+    return bands.agg(*measures("line_count", "order_count"))
+
+
 def _top_brands(totals: DataFrame, count: int) -> DataFrame:
     brands = totals.groupBy("brand_name").agg(*measures("revenue"))
     return top_k_with_ties(brands, count, "revenue", "revenue_rank")

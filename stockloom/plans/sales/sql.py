@@ -249,3 +249,15 @@ SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_co
 FROM entries a JOIN entries b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY product_a, product_b, a.baskets, a.holders, b.holders HAVING pair_count >= 3
 """
+
+ORDER_VALUE_BINS = """
+SELECT measure_name, (floor(amount / 10) * 10)::BIGINT AS bin_low, count(*) AS line_count,
+    count(DISTINCT order_id) AS order_count
+FROM fact_sales UNPIVOT INCLUDE NULLS (amount FOR measure_name IN (total_amount, unit_price)) GROUP BY 1, 2"""
+
+LAST_NAMED_BRAND_REVENUE = f"""
+SELECT brand_name, revenue::DOUBLE AS revenue, (rank() OVER (ORDER BY revenue DESC))::INTEGER AS revenue_rank
+FROM (
+    SELECT brand_name, sum(total_amount) AS revenue FROM {MODEL_LINES}
+    WHERE brand_name IS NOT NULL AND total_amount IS NOT NULL GROUP BY 1 ORDER BY 1 DESC LIMIT 12
+)"""
