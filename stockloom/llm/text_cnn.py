@@ -30,7 +30,7 @@ TEXTS_PER_STEP = 32
 LEARNING_RATE = 0.1
 EMBEDDING_RATE = 0.05
 WORD_DROPOUT = 0.3
-BLAME_ROUNDS = 8
+BLAME_ROUNDS = 30
 
 
 class HashedTexts(NamedTuple):
@@ -152,7 +152,7 @@ def _initial_model(texts: list[np.ndarray], labels: np.ndarray, random: np.rando
 
 
 def _blame(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets worth learning, and how far each accounts for the positive labels of the texts that use it."""
+    """The buckets worth learning, and the chance that each alone makes a text positive, under a noisy-or model."""
     ordered = [np.sort(text, axis=None) for text in texts]
     sets = [each[starts_run(each)] for each in ordered]
     coded = pa.array(np.concatenate([np.empty(0, np.int32), *sets])).dictionary_encode()
@@ -160,8 +160,9 @@ def _blame(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.
     users = np.bincount(used.values)
     is_learnt = users >= MIN_TEXTS_PER_ROW
     suspects = used.where(is_learnt[used.values] & (labels > 0)[used.owners()])
-    owners, blame = suspects.owners(), np.ones(len(users))
+    owners, blame = suspects.owners(), np.full(len(users), 1e-3)
     for _ in range(BLAME_ROUNDS):
-        shares = blame[suspects.values] / np.bincount(owners, blame[suspects.values])[owners]
+        chances = blame[suspects.values]
+        shares = chances / -np.expm1(np.bincount(owners, np.log1p(-chances)))[owners]
         blame = np.bincount(suspects.values, shares, len(users)) / (users + MIN_TEXTS_PER_ROW)
     return coded.dictionary.to_numpy()[is_learnt], blame[is_learnt]
