@@ -70,7 +70,8 @@ class DualTreeSearch:
             if not queries.is_leaf[group] and queries.radius[group] >= data.radius[inner].max(initial=0):
                 pending += [(child, nodes) for child in queries.children[group]]
             elif len(inner):
-                pending.append((group, np.concatenate([nodes[data.is_leaf[nodes]], *(data.children[n] for n in inner)])))
+                opened = [data.children[node] for node in inner]
+                pending.append((group, np.concatenate([nodes[data.is_leaf[nodes]], *opened])))
             else:
                 self._scan(queries.members[group], nodes, bounds)
 

@@ -112,7 +112,8 @@ def luhn_sum(digits: Column) -> Column:
         value = digit.try_cast("int") * (1 + index % 2)
         return F.when(value > 9, value - 9).otherwise(value)
 
-    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), weighted), F.lit(0), lambda total, each: total + each)
+    values = F.transform(F.split(F.reverse(digits), ""), weighted)
+    return F.aggregate(values, F.lit(0), lambda total, each: total + each)
 
 
 def iban_remainder(iban: Column) -> Column:

@@ -29,6 +29,7 @@ SHARD_SHINGLES = 1 << 18
 
 _NO_ID = 2**63 - 1
 _NODE = "struct<first_id: long, digest: binary>"
+_LINK_SCHEMA = f"node {_NODE}, parent {_NODE}, n long"
 
 
 def similarity_classes(
@@ -87,7 +88,7 @@ def _search(documents: DataFrame, shingle_words: int, min_similarity: float, sha
     # The work lies in the searches, so tasks must stay apart even where their input is small.
     tasks = shuffle_partitions(documents.sparkSession)
     meetings = _meetings(residents, threshold, shard_shingles).repartition(tasks, "shard", "shift")
-    links = store(meetings.groupBy("shard", "shift").applyInArrow(search_shard, f"node {_NODE}, parent {_NODE}, n long"))
+    links = store(meetings.groupBy("shard", "shift").applyInArrow(search_shard, _LINK_SCHEMA))
 
     own = classes.select(F.struct("first_id", "digest").alias("node"), (F.col("copies") - 1).alias("n"))
     facts = own.union(links.drop("parent")).unionByName(smallest_reachable(links), allowMissingColumns=True)
@@ -148,8 +149,9 @@ def _links_in_shard(members: pa.Table, threshold: Fraction) -> pa.Table:
     above, below = threshold.as_integer_ratio()
     parents, links = np.arange(len(members)), np.zeros(len(members), np.int64)
     for query, limit in searches:
-        first, stop = np.searchsorted(resident_sizes, [-(-sizes[query] * above // below), sizes[query] * below // above + 1])
-        overlaps = -(-(resident_sizes[first : min(stop, limit)] + sizes[query]) * above // (above + below))
+        size = sizes[query]
+        first, stop = np.searchsorted(resident_sizes, [-(-size * above // below), size * below // above + 1])
+        overlaps = -(-(resident_sizes[first : min(stop, limit)] + size) * above // (above + below))
         partners = residents[index.search(each_set[query], first, overlaps)]
         links[query] += copies[partners].sum()
         links[partners] += copies[query]

@@ -1,4 +1,4 @@
-"""Exact top-k search by inner product: blocks of queries meet shards of the data, and cover trees prune each meeting."""
+"""Exact top-k search by inner product. Blocks of queries meet shards of data, and cover trees prune each pair."""
 
 import math
 

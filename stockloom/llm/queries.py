@@ -116,7 +116,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     def quantised(component: Column) -> Column:
         return F.when(F.abs(component) < math.inf, F.floor(component.cast("double") * QUANTISATION_STEPS))
 
-    vectors = open_tables(spark, data_dir).read("embeddings").withColumn("embedding", F.transform("embedding", quantised))
+    vectors = open_tables(spark, data_dir).read("embeddings")
+    vectors = vectors.withColumn("embedding", F.transform("embedding", quantised))
     found = nearest.top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
     return found.withColumn("score", F.col("score").try_cast("long"))
 

@@ -78,7 +78,8 @@ def language_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
     bins = scores.join(_verdicts(labels), "doc_id").groupBy("lang", step.alias("step"))
     # Raising a threshold past a bin spares its harmless texts and lets its toxic ones through.
     changes = bins.agg(F.sum(F.when(F.col("toxic"), 1).otherwise(-1)).alias("change"))
-    per_language = changes.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("step", "change"))).alias("at"))
+    by_step = F.map_from_entries(F.collect_list(F.struct("step", "change")))
+    per_language = changes.groupBy("lang").agg(by_step.alias("at"))
     grid = per_language.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(THRESHOLD_STEPS - 1))))
 
     threshold = F.col("step") / THRESHOLD_STEPS

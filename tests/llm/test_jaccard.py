@@ -67,7 +67,8 @@ def test_components_close_long_chains_and_wide_stars(spark):
     chain = random.Random(1).sample(range(1, 61), 60)
     edges = [*itertools.pairwise(chain), *[(500, leaf) for leaf in range(100, 200)], (7, 7), (None, 3), (900, 900)]
     expected = dict.fromkeys(range(2, 61), 1) | dict.fromkeys([*range(101, 200), 500], 100)
-    assert sorted(smallest_reachable(local_frame(spark, edges, "node int, parent int")).collect()) == [*expected.items()]
+    labels = smallest_reachable(local_frame(spark, edges, "node int, parent int"))
+    assert sorted(labels.collect()) == [*expected.items()]
 
 
 @pytest.mark.parametrize(("width", "similarity", "shard_shingles"), [(4, "0.85", 600), (5, "0.8", 1 << 18)])

@@ -40,7 +40,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tokenizer, tmp_path)
 
     texts = documents[-1].collect()
     assert all(ADDRESS not in row.text and row.n_chars == len(row.text) for row in texts)
-    assert sum(row.length for row in pieces.collect()) == sum(len(library_ids(tokenizer, row.text)) + 1 for row in texts)
+    tokens = sum(len(library_ids(tokenizer, row.text)) + 1 for row in texts)
+    assert sum(row.length for row in pieces.collect()) == tokens
 
 
 @pytest.mark.parametrize("rows", [[], CLEAN[:2] + COPIES + JUNK[:1]])

@@ -30,7 +30,8 @@ def test_too_many_ids_for_the_limit_are_refused():
 
 
 def test_codes_are_canonical():
-    payloads, _ = HuffmanCode(np.array([2, 1, 0, 3, 3], np.uint8), 8).encode(Lists.of_sizes([4], np.array([0, 1, 3, 4])))
+    code = HuffmanCode(np.array([2, 1, 0, 3, 3], np.uint8), 8)
+    payloads, _ = code.encode(Lists.of_sizes([4], np.array([0, 1, 3, 4])))
     assert "".join(f"{byte:08b}" for byte in payloads.values) == "10" + "0" + "110" + "111" + "0000000"
 
 

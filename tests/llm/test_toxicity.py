@@ -69,7 +69,8 @@ def test_gradients_match_finite_differences(model):
 def test_each_language_gets_the_threshold_that_its_labels_call_for(spark):
     cases = [("en", 0.1, 0), ("en", 0.9, 1), ("de", 0.705, 0), ("de", 0.95, 1), ("fr", 0.05, 0), ("fr", 0.305, 1)] * 20
     cases.append(("es", 0.9, 0))
-    scores = local_frame(spark, [(n, *case[:2]) for n, case in enumerate(cases)], "doc_id long, lang string, score double")
+    scored = [(n, *case[:2]) for n, case in enumerate(cases)]
+    scores = local_frame(spark, scored, "doc_id long, lang string, score double")
     labels = local_frame(spark, [(n, case[2]) for n, case in enumerate(cases)], LABELS)
     assert dict(toxicity.language_thresholds(scores, labels).collect()) == {"en": 0.5, "de": 0.71, "fr": 0.3, "es": 0.5}
 
