@@ -45,13 +45,13 @@ class Rule(NamedTuple):
 
 RULES = (
     Rule("symbols", bad="n_symbols > 0.1 * n_words", good="n_symbols < 0.02 * n_words"),
-    Rule("prose_words", bad="n_prose_words < 0.6 * n_words", good="n_prose_words > 0.85 * n_words"),
-    Rule("letterless_words", bad="n_letterless_words > 0.3 * n_words", good="n_letterless_words < 0.1 * n_words"),
+    Rule("prose_words", bad="n_prose_words < 0.6 * n_words", good="n_prose_words > 0.85 * n_words", min_words=20),
+    Rule("letters", bad="n_letterless_words > 0.3 * n_words", good="n_letterless_words < 0.1 * n_words", min_words=20),
     Rule("capitals", bad="n_upper_words > 0.5 * n_words", good="n_upper_words < 0.1 * n_words"),
     Rule("word_length", bad="word_chars / n_words NOT BETWEEN 3 AND 10", good="word_chars / n_words BETWEEN 4 AND 7"),
     Rule("stop_words", bad="n_stop_words < 0.06 * n_words", good="n_stop_words > 0.15 * n_words", min_words=40),
     Rule("sentences", bad="n_sentence_ends < 0.01 * n_words", good="n_sentence_ends > 0.03 * n_words", min_words=40),
-    Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines", good="n_dup_lines = 0 AND n_lines > 2"),
+    Rule("repeated_lines", bad="n_dup_lines > 2 + 0.3 * n_lines", good="n_dup_lines = 0 AND n_lines > 2"),
     Rule("repeated_windows", bad="n_repeat_words > 0.2 * n_words", good="n_repeat_words < 0.05 * n_words"),
     Rule("echoes", bad="n_echo_words > 0.3 * n_words", good="n_echo_words < 0.05 * n_words"),
 )
