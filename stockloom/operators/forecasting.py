@@ -34,11 +34,8 @@ def forecast_days(series: DataFrame, key: str, scenario: str) -> DataFrame:
         .withColumn("weight", F.col("weight") / (1 + outlying**2))
         .withColumns({"trend": _weighted_line(own_series), "weekday": F.weekday("day"), "month": F.month("day")})
     )
-    pooled = (
-        fitted.where("is_history")
-        .groupBy(scenario, "day", *SEASONS)
-        .agg(F.sum(F.col("weight") * F.col("value")).alias("seen"), F.sum(F.col("weight") * F.col("trend")).alias("due"))
-    )
+    seen, due = (F.sum(F.col("weight") * F.col(name)) for name in ("value", "trend"))
+    pooled = fitted.where("is_history").groupBy(scenario, "day", *SEASONS).agg(seen.alias("seen"), due.alias("due"))
 
     days, seasonal = fitted.where(~F.col("is_history")), F.col("trend")
     for season in SEASONS:

@@ -119,7 +119,8 @@ def _profile(name: str, rows: DataFrame) -> DataFrame:
 
 def _filled(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """Add the columns that are missing, and fill the nulls of those that are there."""
-    return rows.withColumns({name: F.coalesce(name, new) if name in rows.columns else new for name, new in values.items()})
+    present = {name: F.coalesce(name, value) for name, value in values.items() if name in rows.columns}
+    return rows.withColumns({**values, **present})
 
 
 def _completed(stored: DataFrame, derived: DataFrame) -> DataFrame:

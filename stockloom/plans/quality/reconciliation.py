@@ -28,8 +28,9 @@ def sales_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str
     """
     sales = open_tables(spark, data_dir).read("fact_sales")
     header = F.struct(F.to_date("order_date"), "store_id", "customer_id", "payment_method")
-    orders = sales.where(F.col("order_id").isNotNull()).select("order_id", header).distinct().groupBy("order_id").count()
-    divided = {"order_id": materialize(orders.where(F.col("count") > 1).toDF("order_id", "headers"))}
+    headers = sales.where(F.col("order_id").isNotNull()).select("order_id", header).distinct()
+    orders = headers.groupBy("order_id").agg(F.count("*").alias("headers"))
+    divided = {"order_id": materialize(orders.where(F.col("headers") > 1))}
     lines = materialize(attach(sales.dropDuplicates(["transaction_id"]), optional=divided, spread_by="transaction_id"))
 
     failures = {rule: F.expr(difference) != 0 for rule, difference in DIFFERENCES.items()}

@@ -27,7 +27,8 @@ def material_of(product: dict) -> str | None:
 
 
 def stored_labels(data_dir: str) -> dict[int, set[str]]:
-    labels, offered = {size["size_id"]: size["size_label"] for size in read_table(data_dir, "dim_size")}, defaultdict(set)
+    labels = {size["size_id"]: size["size_label"] for size in read_table(data_dir, "dim_size")}
+    offered = defaultdict(set)
     for pair in read_table(data_dir, "bridge_product_size"):
         offered[pair["product_id"]] |= {labels[pair["size_id"]]} if pair["size_id"] in labels else set()
     return offered
@@ -90,7 +91,8 @@ def test_an_upgrade_fills_what_is_missing_once_and_later_loads_keep_it_current(s
     query = f"""SELECT p.brand_name, num_sizes > 1, price_bucket, length(description_clean),
                     coalesce(regexp_matches(lower(color_name), 'black|white|grey|beige'), false),
                     coalesce(is_premium_brand, false)
-                FROM {PRODUCT_TRAITS} p LEFT JOIN ({products_sql.PREMIUM_BRANDS}) USING (brand_id) ORDER BY product_id"""
+                FROM {PRODUCT_TRAITS} p LEFT JOIN ({products_sql.PREMIUM_BRANDS}) USING (brand_id)
+                ORDER BY product_id"""
     expected = []
     for product, (brand, has_sizes, *traits) in zip(stored, run_sql(awkward_dir, query)[1], strict=True):
         name = material_of(product)
@@ -122,19 +124,22 @@ def test_publishing_twice_doubles_nothing_and_the_reporting_table_agrees_with_th
 
 def test_a_fresh_build_breaks_no_rule_but_may_leave_products_unlinked(spark, awkward_dir):
     checks = quality.built_tables_audit(spark, awkward_dir).collect()
-    titles = [row["product_name"] for row in brute_force.scraped_products(read_table(awkward_dir, "raw_catalog")).values()]
+    scraped = brute_force.scraped_products(read_table(awkward_dir, "raw_catalog"))
+    titles = [row["product_name"] for row in scraped.values()]
     unlinked = sum(not brute_force.form_of(brute_force.title_brand(title) or "") for title in titles)
     failed = [tuple(check) for check in checks if not check.passed]
-    assert len(checks) == 24 and failed == [("dim_product", "brand_master_id", "not_null", len(titles), unlinked, False)]
+    assert len(checks) == 24
+    assert failed == [("dim_product", "brand_master_id", "not_null", len(titles), unlinked, False)]
 
 
 def test_the_audit_checks_tables_as_they_are_stored(spark, warehouse):
     warehouse.create(["dim_product", "brand_alias"])
     aliases = [(1, 9, "a"), (1, 9, ""), (2, None, None)]
-    warehouse.write("brand_alias", local_frame(spark, aliases, "alias_id long, brand_master_id long, alias_text string"))
+    schema = "alias_id long, brand_master_id long, alias_text string"
+    warehouse.write("brand_alias", local_frame(spark, aliases, schema))
     failed = quality.built_tables_audit(spark, warehouse.root).where("NOT passed").drop("table_name", "passed")
-    expected = [("alias_id", "unique", 3, 1), ("alias_text", "not_null", 3, 1), ("brand_master_id", "foreign_key", 2, 2)]
-    assert_rows(failed, expected)
+    expected = [("alias_id", "unique", 3, 1), ("alias_text", "not_null", 3, 1)]
+    assert_rows(failed, [*expected, ("brand_master_id", "foreign_key", 2, 2)])
 
 
 def test_measures_by_material_and_size(spark, data_dir):

@@ -35,7 +35,8 @@ def test_an_upsert_after_setup_keeps_every_id(spark, awkward_dir, warehouse):
 
 @pytest.mark.parametrize("job", [catalog.product_upsert, catalog.catalog_incremental_load, brands.brand_rebuild])
 def test_undeclared_product_columns_survive_a_rewrite(spark, tmp_path, warehouse, job):
-    data_dir = write_tables(tmp_path / "data", dim_product=[(7, "a", "Abc coat")], raw_catalog=[{"id_raw": 1, "sku_raw": "a"}])
+    scrape = [{"id_raw": 1, "sku_raw": "a"}]
+    data_dir = write_tables(tmp_path / "data", dim_product=[(7, "a", "Abc coat")], raw_catalog=scrape)
     path = f"{data_dir}/dim_product.parquet"
     pq.write_table(pq.read_table(path).append_column("material_id", [[3]]).append_column("buyer", [["Kim"]]), path)
     job(spark, data_dir, warehouse.root)
