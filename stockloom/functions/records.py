@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NEXT_CSV_FIELD = r'\G,("(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_JSON_TEXT = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_PLAIN_JSON = rf'\A\{{(?:"\w++": ?(?:{_JSON_TEXT}|null|[1-9]\d{{0,17}})(?:, ?(?=")|\}}\z))++\z'
 _JSON_SEPARATORS = re.compile(r"[\s,:]*")
 
 
@@ -38,16 +40,22 @@ def csv_values(record: Column, width: int) -> Column:
 def json_values(record: Column, names: Sequence[str]) -> Column:
     """The named members of one JSON object. Absent and null members are null, and others are ignored.
 
-    This runs on Arrow batches in Python, whose strict native decoder is several times faster than
-    checking the record with a pattern before giving it to ``from_json``.
+    A flat object of texts, nulls and whole numbers stays in the JVM. Only the other records, whose written text or
+    validity ``from_json`` would get wrong, go to Python's strict decoder.
     """
 
     @F.pandas_udf("array<string>")
     def read(records: pd.Series) -> pd.Series:
         decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse_constant)
-        return records.map(lambda text: _read_object(text, names, decoder), na_action="ignore")
+        return records.map(lambda text: _read_object(text, names, decoder) or [], na_action="ignore")
 
-    return read(record)
+    def listed(members: Column) -> Column:
+        return F.array(*[members[name] for name in names])
+
+    parsed = F.from_json(record, ", ".join(f"`{name}` string" for name in names))
+    plain = F.when(record.isNotNull(), F.transform(F.array(parsed), listed)[0])
+    values = F.coalesce(read(F.when(~record.rlike(_PLAIN_JSON), record)), plain)
+    return F.nullif(values, F.array().cast("array<string>"))
 
 
 def _read_object(record: str, names: Sequence[str], decoder: json.JSONDecoder) -> list[str | None] | None:
