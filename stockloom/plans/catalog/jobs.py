@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.products import main_material
 from stockloom.plans.catalog import snowflake
 from stockloom.plans.model import price_bucket
-from stockloom.sources.scratch import materialize
+from stockloom.sources.scratch import materialize, step_scratch
 from stockloom.sources.warehouse import open_tables, open_warehouse
 
 
@@ -15,9 +15,9 @@ def catalog_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
     The price returned is the one scraped, which the attributes keep; ``dim_product`` rounds it to pence.
     """
-    tables = snowflake.build_snowflake(_scrape(spark, data_dir))
-    warehouse = open_warehouse(spark, warehouse_dir)
-    warehouse.publish(tables)
+    raw, warehouse = _scrape(spark, data_dir), open_warehouse(spark, warehouse_dir)
+    with step_scratch(spark):
+        warehouse.publish(snowflake.build_snowflake(raw))
     keys = [f"{name}_id" for name in snowflake.LOOKUPS]
     products = warehouse.read("dim_product").select("product_id", "sku", "product_name", "url", *keys)
     prices = warehouse.read("fact_product_attributes").select("product_id", F.col("price").alias("base_price"))

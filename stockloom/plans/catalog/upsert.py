@@ -16,7 +16,7 @@ from stockloom.operators.reshape import as_report, stack
 from stockloom.plans.catalog.attributes import grow_lookup, member_keys, product_attributes
 from stockloom.plans.catalog.snowflake import LOOKUPS, clean_rows, scraped_sku, size_bridge
 from stockloom.session import in_parallel
-from stockloom.sources.scratch import materialize
+from stockloom.sources.scratch import materialize, step_scratch
 from stockloom.sources.tables import Draft
 from stockloom.sources.warehouse import open_tables, open_warehouse
 
@@ -73,13 +73,14 @@ def catalog_incremental_load(spark: SparkSession, data_dir: str, warehouse_dir:
     warehouse = open_warehouse(spark, warehouse_dir)
     source = open_tables(spark, data_dir)
     catalog, raw = Draft(warehouse, source), source.read("raw_catalog")
-    merged = _merge_scrape(catalog, raw, catalog.read("dim_product").columns)
-    _replace_sizes(catalog, raw, merged.select("id_raw", "product_id").dropna())
-    if catalog.has(ATTRIBUTE_TABLE):
-        stored, current = catalog.read(ATTRIBUTE_TABLE), product_attributes(catalog)
-        kept = stored.drop(*current.columns[1:])
-        catalog.update({ATTRIBUTE_TABLE: current.join(kept, "product_id", "left").select(*stored.columns)})
-    warehouse.publish(catalog.changes)
+    with step_scratch(spark):
+        merged = _merge_scrape(catalog, raw, catalog.read("dim_product").columns)
+        _replace_sizes(catalog, raw, merged.select("id_raw", "product_id").dropna())
+        if catalog.has(ATTRIBUTE_TABLE):
+            stored, current = catalog.read(ATTRIBUTE_TABLE), product_attributes(catalog)
+            kept = stored.drop(*current.columns[1:])
+            catalog.update({ATTRIBUTE_TABLE: current.join(kept, "product_id", "left").select(*stored.columns)})
+        warehouse.publish(catalog.changes)
 
     sizes = {"size_id": warehouse.read("dim_size").select("size_id", "size_label")}
     offers = attach(warehouse.read("bridge_product_size"), required=sizes, spread_by="product_id")

@@ -10,7 +10,7 @@ from stockloom.operators.ordering import with_position
 from stockloom.operators.reshape import as_report
 from stockloom.plans.dashboard import panels
 from stockloom.plans.dashboard.selection import EVERYTHING, SAVED_SELECTIONS, Selection
-from stockloom.plans.model import categorised_products
+from stockloom.plans.model import categorised_products, latest_matching_snapshot
 from stockloom.sources.scratch import materialize
 from stockloom.sources.warehouse import open_tables
 
@@ -115,7 +115,8 @@ def stock_status(spark: SparkSession, data_dir: str, selection: Selection = EVER
 
 def low_stock_alerts(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The latest snapshot's counts that are at or below their reorder point, numbered emptiest first."""
-    return panels.low_stock_alerts(_stock(spark, data_dir, selection, "product_name"))
+    tables = open_tables(spark, data_dir)
+    return panels.low_stock_alerts(latest_matching_snapshot(tables, selection.stock(tables, "product_name")))
 
 
 def _lines(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, *product_columns: str) -> DataFrame:

@@ -13,6 +13,7 @@ from stockloom.plans.catalog.snowflake import build_snowflake
 from stockloom.plans.customers.rfm import store_segments
 from stockloom.plans.maintenance.setup import migrate_brand_schema
 from stockloom.schemas import WAREHOUSE_TABLES
+from stockloom.sources.scratch import step_scratch
 from stockloom.sources.tables import Tables
 from stockloom.sources.warehouse import Warehouse, open_tables, open_warehouse
 
@@ -73,7 +74,8 @@ def run_stages(
             logger.info("Stage %s has already finished for run %s.", name, run_id)
             continue
         logger.info("Running stage %s.", name)
-        STAGES[name](source, warehouse)
+        with step_scratch(warehouse.spark):
+            STAGES[name](source, warehouse)
         warehouse.publish({}, progress={bookmark: run_id})
     migrate_brand_schema(warehouse)
 

@@ -17,7 +17,7 @@ from stockloom.plans.sales.overview import MODEL_SALES_TABLE, model_sales
 from stockloom.schemas import SCHEMAS
 from stockloom.session import in_parallel
 from stockloom.sources.exports import export_tables
-from stockloom.sources.scratch import local_frame, materialize, scratch_path
+from stockloom.sources.scratch import local_frame, materialize, scratch_path, step_scratch
 from stockloom.sources.tables import Draft
 from stockloom.sources.warehouse import open_tables, open_warehouse
 
@@ -80,8 +80,9 @@ def warehouse_upgrade(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """
     warehouse = open_warehouse(spark, warehouse_dir)
     tables = Draft(warehouse, open_tables(spark, data_dir))
-    upgrade(tables)
-    warehouse.publish(tables.changes)
+    with step_scratch(spark):
+        upgrade(tables)
+        warehouse.publish(tables.changes)
 
     traits = ["price_bucket", "desc_length_chars", "has_neutral_color", "is_premium_brand"]
     lookups = {

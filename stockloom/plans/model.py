@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.brands import short_brand
 from stockloom.functions.dates import within_days
 from stockloom.functions.literals import parse_description, section_value
-from stockloom.functions.products import category_group, main_material
+from stockloom.functions.products import category_group, main_material, size_region
 from stockloom.operators.joins import attach
 from stockloom.operators.quantiles import bin_label, quantiles
 from stockloom.schemas import DAY_COLUMNS
@@ -32,6 +32,9 @@ MATERIAL_SECTION = "About Me"
 STORE_ATTRIBUTES = ("store_name", "store_region", "store_type")
 CUSTOMER_ATTRIBUTES = ("gender", "age", "customer_region", "join_date", "loyalty_score")
 
+# A product has many sizes, so these can only slice: a fact passes if its product is offered in a chosen one.
+SIZE_ATTRIBUTES = ("size_label", "size_region")
+
 
 def facts_within(tables: Tables, name: str, first_day: date | None, last_day: date | None) -> DataFrame:
     """The facts of an inclusive range of days. The range prunes both day folders and Parquet row groups."""
@@ -128,6 +131,20 @@ def latest_snapshot(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("snapshot_date") == counts.agg(F.max("snapshot_date")).scalar())
 
 
+def latest_matching_snapshot(tables: Tables, counts: DataFrame) -> DataFrame:
+    """``latest_snapshot`` of joined or filtered counts. Dates are tried from the last, so the history is not joined."""
+    days = tables.read("fact_inventory").select(F.unix_date("snapshot_date")).dropna().distinct().collect()
+    newest_first = (F.date_from_unix_date(F.lit(day)) for (day,) in sorted(days, reverse=True))
+    snapshots = (counts.where(F.col("snapshot_date") == day) for day in newest_first)
+    return next((snapshot for snapshot in snapshots if not snapshot.isEmpty()), counts.limit(0))
+
+
+def offered_sizes(tables: Tables) -> DataFrame:
+    """The ``size_label`` and ``size_region`` of every product and known size on offer."""
+    sizes = {"size_id": tables.read("dim_size").withColumn("size_region", size_region(F.col("size_label")))}
+    return attach(tables.read("bridge_product_size"), required=sizes, spread_by="product_id")
+
+
 def needs_reorder() -> Column:
     """Whether a count is at or below its reorder point; false if either is unknown."""
     return F.coalesce(F.col("stock_on_hand") <= F.col("reorder_point"), F.lit(False))

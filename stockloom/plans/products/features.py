@@ -16,7 +16,7 @@ from stockloom.operators.statistics import standardised, with_zscore
 from stockloom.operators.tfidf import fit_vocabulary, term_weights, with_tfidf
 from stockloom.plans.model import categorised_products
 from stockloom.schemas import SCHEMAS
-from stockloom.sources.scratch import local_frame, materialize
+from stockloom.sources.scratch import local_frame, materialize, step_scratch
 from stockloom.sources.tables import Tables
 from stockloom.sources.warehouse import open_tables, open_warehouse
 
@@ -72,12 +72,13 @@ def product_features(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
     """Store each product's price z-score in its category and its cluster by price and description."""
-    features = learn_features(open_tables(spark, data_dir), stop_words)
-    if features.isEmpty():
-        logger.warning("No product has a price and a category, so %s was left as it is.", FEATURE_TABLE)
-        return features
     warehouse = open_warehouse(spark, warehouse_dir)
-    warehouse.write(FEATURE_TABLE, features, mode="replace")
+    with step_scratch(spark):
+        features = learn_features(open_tables(spark, data_dir), stop_words)
+        if features.isEmpty():
+            logger.warning("No product has a price and a category, so %s was left as it is.", FEATURE_TABLE)
+            return local_frame(spark, [], features.schema)
+        warehouse.write(FEATURE_TABLE, features, mode="replace")
     return warehouse.read(FEATURE_TABLE)
 
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.measures import measures
-from stockloom.functions.products import size_region
 from stockloom.operators.joins import attach
 from stockloom.operators.reshape import as_report
-from stockloom.plans.model import latest_snapshot, products_with
+from stockloom.plans.model import latest_snapshot, offered_sizes, products_with
 from stockloom.sources.scratch import materialize
 from stockloom.sources.tables import Tables
 from stockloom.sources.warehouse import open_tables
@@ -39,9 +38,8 @@ def material_size_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _product_members(tables: Tables) -> DataFrame:
     """Every product with an array of its members in each of the ``DIMENSIONS``."""
-    sizes = {"size_id": tables.read("dim_size").withColumn("size_region", size_region(F.col("size_label")))}
     offered = (
-        attach(tables.read("bridge_product_size"), required=sizes, spread_by="product_id")
+        offered_sizes(tables)
         .groupBy("product_id")
         .agg(F.collect_set("size_label").alias("size"), F.collect_set("size_region").alias("size_region"))
     )

@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 from stockloom.functions.dates import period_start, year_month
 from stockloom.functions.measures import measures
 from stockloom.functions.numbers import fixed_bin, sum_or_zero
+from stockloom.operators.joins import attach
 from stockloom.operators.reshape import as_report, cube_with_flags
-from stockloom.plans.model import CUSTOMER_ATTRIBUTES, facts_within, sales_with, with_attributes
+from stockloom.plans.model import (
+    CUSTOMER_ATTRIBUTES,
+    SIZE_ATTRIBUTES,
+    facts_within,
+    offered_sizes,
+    sales_with,
+    with_attributes,
+)
 from stockloom.schemas import DAY_COLUMNS
 from stockloom.sources.exports import export_tables
 from stockloom.sources.tables import Tables
@@ -49,18 +57,22 @@ class Slicers:
 
     def sales(self, tables: Tables, *attributes: str) -> DataFrame:
         """The sales lines that pass, with their ``year_month`` and any further ``attributes``."""
-        lines = self._in_range(tables, "fact_sales")
-        return _chosen(with_attributes(tables, lines, [*self.members, *attributes], "transaction_id"), self.members)
+        return self._passing(tables, "fact_sales", self.members, attributes)
 
     def stock(self, tables: Tables) -> DataFrame:
         """The stock counts that pass. They have no customer, so a customer slicer never restricts them."""
         members = {name: chosen for name, chosen in self.members.items() if name not in CUSTOMER_ATTRIBUTES}
-        counts = self._in_range(tables, "fact_inventory")
-        return _chosen(with_attributes(tables, counts, members, "inventory_id"), members)
-
-    def _in_range(self, tables: Tables, name: str) -> DataFrame:
-        in_range = facts_within(tables, name, self.first_day, self.last_day)
-        return in_range.withColumn("year_month", year_month(DAY_COLUMNS[name]))
+        return self._passing(tables, "fact_inventory", members, ())
+
+    def _passing(self, tables: Tables, table: str, members: Mapping, attributes: Sequence[str]) -> DataFrame:
+        facts = facts_within(tables, table, self.first_day, self.last_day)
+        row_id = facts.columns[0]
+        direct = {name: chosen for name, chosen in members.items() if name not in SIZE_ATTRIBUTES}
+        if sizes := {name: chosen for name, chosen in members.items() if name in SIZE_ATTRIBUTES}:
+            offered = _chosen(offered_sizes(tables), sizes).select("product_id").distinct()
+            facts = attach(facts, required={"product_id": offered}, spread_by=row_id)
+        dated = facts.withColumn("year_month", year_month(DAY_COLUMNS[table]))
+        return _chosen(with_attributes(tables, dated, [*direct, *attributes], row_id), direct)
 
 
 NO_SLICERS = Slicers()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,6 +41,7 @@ def in_parallel(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
         return {key: action() for key, action in actions.items()}
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = {
-            key: pool.submit(inheritable_thread_target(spark)(action)) for key, action in actions.items()
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for key, action in actions.items()
         }
         return {key: future.result() for key, future in running.items()}

@@ -73,3 +73,4 @@ class TemporaryFolder(SharedPath):
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -3,6 +3,9 @@
 import re
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -13,6 +16,7 @@ from stockloom.sources.filesystem import TemporaryFolder
 
 _application_folders: dict[str, dict[str, TemporaryFolder]] = {}
 _folder_lock = threading.Lock()
+_step_folder: ContextVar[TemporaryFolder | None] = ContextVar("step_folder", default=None)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -23,12 +27,14 @@ def checkpoint_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stockloom-"))
+    context.setCheckpointDir(TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "stockloom").location)
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own scratch folder, which goes when the application ends."""
+    if folder := _step_folder.get():
+        return f"{folder.location}/{label}-{uuid4().hex}"
     shared = checkpoint_folder(spark)
     with _folder_lock:
         folders = _application_folders.setdefault(spark.sparkContext.applicationId, {})
@@ -37,6 +43,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         return f"{folders[shared].location}/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def step_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made inside as soon as the step ends. It must write what it keeps somewhere else."""
+    folder = TemporaryFolder(spark, checkpoint_folder(spark), "stockloom-step")
+    outer = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        folder.remove()
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Free a long-lived application's scratch space. Results returned so far can no longer be read."""
     with _folder_lock:

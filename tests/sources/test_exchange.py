@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stockloom.session import in_parallel
 from stockloom.sources.exports import export_tables
 from stockloom.sources.jdbc import Database
-from stockloom.sources.scratch import checkpoint_folder, local_frame, materialize, release_scratch
+from stockloom.sources.scratch import checkpoint_folder, local_frame, materialize, release_scratch, step_scratch
 from stockloom.sources.text_files import read_exported_csv
 from tests.awkward import HARD_TEXTS
 from tests.support import assert_rows
@@ -56,6 +57,17 @@ def test_scratch_tables_lie_in_the_shared_folder_until_released(spark):
     assert materialize(spark.range(2)).count() == 2
 
 
+def test_a_step_frees_its_own_scratch_tables_and_no_others(spark):
+    def new_file() -> Path:
+        return Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file:"))
+
+    earlier = new_file()
+    with step_scratch(spark):
+        own = in_parallel(spark, {1: new_file, 2: new_file}).values()
+        assert all(file.exists() for file in own)
+    assert earlier.exists() and new_file().exists() and not any(file.exists() for file in own)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = MagicMock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
