@@ -1,6 +1,5 @@
 """Finding personal data and credentials in text, as column expressions."""
 
-import re
 from typing import NamedTuple
 
 from pyspark.sql import Column
