@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from stockloom.llm import jaccard, packing, pii, quality, toxicity
 from stockloom.llm.queries import surrogate_secret, training_labels
-from stockloom.llm.steps import store
+from stockloom.llm.steps import WRITE_OPTIONS
+from stockloom.sources.scratch import scratch_path, step_scratch
 from stockloom.sources.warehouse import open_tables
 
 
@@ -54,6 +55,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared checkpoint folder and read again."""
     docs = open_tables(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_path(spark, name)
+        with step_scratch(spark):
+            stage(spark, docs, sf_dir).write.options(**WRITE_OPTIONS).parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
