@@ -48,10 +48,10 @@ def test_the_blank_member_selects_unknown_customers_and_leaves_stock_alone(spark
     assert sum(month.stock_on_hand or 0 for month in months) == all_stock
 
 
-def test_a_size_slicer_counts_a_line_once_however_many_of_its_sizes_are_chosen(spark, awkward_dir):
+def test_a_size_slicer_counts_a_line_once_however_many_of_its_sizes_are_chosen(spark, generated_dir):
     british = Slicers(members={"size_region": ["UK"]})
-    by_material = sales.sales_measures(spark, awkward_dir, ["material_main"], ["line_count"], british)
+    by_material = sales.sales_measures(spark, generated_dir, ["material_main"], ["line_count"], british)
     query = """SELECT count(*) AS line_count FROM fact_sales WHERE product_id IN (
                    SELECT product_id FROM bridge_product_size JOIN dim_size USING (size_id)
                    WHERE contains(size_label, 'UK'))"""
-    assert_matches_sql(by_material.selectExpr("sum(line_count) AS line_count"), awkward_dir, query)
+    assert_matches_sql(by_material.selectExpr("sum(line_count) AS line_count"), generated_dir, query)
