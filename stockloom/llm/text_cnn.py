@@ -5,6 +5,7 @@ inflected forms share. Filters of several widths slide over the whole text, each
 logistic layer weighs those. Only rows that training has met are stored; all others are zero.
 """
 
+import io
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -60,6 +61,15 @@ class TextCnn:
     weights: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def from_bytes(cls, saved: bytes) -> "TextCnn":
+        return cls(**np.load(io.BytesIO(saved)))
+
+    def to_bytes(self) -> bytes:
+        """The layers as a NumPy archive, to be stored or sent to tasks."""
+        np.savez(archive := io.BytesIO(), **vars(self))
+        return archive.getvalue()
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text."""
         codes, buckets = hash_texts(texts)

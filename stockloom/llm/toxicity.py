@@ -3,12 +3,14 @@
 A score depends on the text alone. The language only picks the threshold that the score is held against.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockloom.llm.arrays import byte_slices
+from stockloom.llm.arrays import bounded_batches, byte_slices
 from stockloom.llm.steps import id_and_text, store
 from stockloom.llm.text_cnn import TextCnn, hash_texts, train
 from stockloom.operators.joins import attach
@@ -50,10 +52,9 @@ def fit(
                 chosen.append((row["doc_id"], row["draw"], toxic))
 
     keys = local_frame(documents.sparkSession, chosen, "doc_id long, draw long, toxic boolean")
-    sample = texts.join(F.broadcast(keys), ["doc_id", "draw"]).distinct().toArrow().sort_by("draw")
-    sampled = sample["text"].combine_chunks()
-    hashed = (hash_texts(sampled[rows]) for rows in byte_slices(sampled, BATCH_BYTES))
-    return train([buckets[text] for codes, buckets in hashed for text in codes.each()], sample["toxic"].to_numpy())
+    sample = texts.join(F.broadcast(keys), ["doc_id", "draw"]).distinct().repartition(1)
+    trained = sample.mapInArrow(_train, "model binary").collect()
+    return TextCnn.from_bytes(trained[0]["model"]) if trained else train([], np.zeros(0))
 
 
 def classify(documents: DataFrame, labels: DataFrame, model: TextCnn | None = None) -> DataFrame:
@@ -89,11 +90,22 @@ def language_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
     return options.groupBy("lang").agg(F.min("option")["threshold"].alias("threshold"))
 
 
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit the bounded sample in one task, in an order that does not depend on how it arrives."""
+    examples = []
+    for batch in bounded_batches(batches, "text", BATCH_BYTES):
+        codes, buckets = hash_texts(batch["text"])
+        examples += zip(batch["draw"].to_pylist(), (buckets[text] for text in codes.each()), batch["toxic"].to_pylist())
+    if examples:
+        _, texts, labels = zip(*sorted(examples, key=lambda example: example[0]))
+        yield pa.record_batch({"model": [train(list(texts), np.array(labels)).to_bytes()]})
+
+
 def _flag(documents: DataFrame, labels: DataFrame, model: TextCnn | None, carried: Column) -> DataFrame:
-    layers = documents.sparkSession.sparkContext.broadcast(vars(model or fit(documents, labels)))
+    saved = documents.sparkSession.sparkContext.broadcast((model or fit(documents, labels)).to_bytes())
 
     def score(texts: pa.Array) -> pa.Array:
-        network = TextCnn(**layers.value)
+        network = TextCnn.from_bytes(saved.value)
         return pa.array(np.concatenate([network.score(texts[rows]) for rows in byte_slices(texts, BATCH_BYTES)]))
 
     scores = store(

@@ -39,6 +39,11 @@ def test_unseen_texts_are_told_apart_wherever_the_insult_stands(model):
     assert model.score(pa.array([prose(n, 42) for n in range(500, 530)] + [long_text, "", None])).max() < 0.5
 
 
+def test_a_saved_model_scores_the_same(model):
+    texts = pa.array([insulting(1), prose(2, 30)])
+    assert text_cnn.TextCnn.from_bytes(model.to_bytes()).score(texts).tolist() == model.score(texts).tolist()
+
+
 def test_a_score_does_not_depend_on_neighbouring_texts(model):
     texts = [INSULTS[0], "", "one", insulting(1), None, prose(2, 9)]
     alone = [model.score(pa.array([text], pa.string()))[0] for text in texts]
