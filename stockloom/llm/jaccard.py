@@ -4,13 +4,16 @@ Equal sets collapse into one class. Classes that may resemble another are dealt
 an inverted index of its own. A class is searched for in its own shard, and in every earlier shard that holds one of
 its prefix shingles, so each pair meets at most once. Pairs never leave a task: a shard reports link counts, and just
 enough edges to keep its components connected.
+
+Counting links means comparing all near copies of a group with each other. Where only components are wanted, a crowd
+of near copies first meets one shard of its kind, and those that this connects are never brought together again.
 """
 
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.llm.arrays import Lists
@@ -27,6 +30,9 @@ MIN_SIMILARITY = 0.8
 # The shingles that one shard indexes, and also those of the queries that one task brings to it.
 SHARD_SHINGLES = 1 << 18
 
+# The classes of one anchor are a crowd if they fill more shards than this. It affects the work, never the result.
+CROWD_SHARDS = 8
+
 _NO_ID = 2**63 - 1
 _NODE = "struct<first_id: long, digest: binary>"
 _LINK_SCHEMA = f"node {_NODE}, parent {_NODE}, n long"
@@ -37,24 +43,26 @@ def similarity_classes(
     shingle_words: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
     shard_shingles: int = SHARD_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links reach) and ``n_links``.
 
     Two rows link if their similarity is at least ``min_similarity``, taken as an exact decimal. Null and blank
     texts link with nothing. Repeated rows link with each other. A row without an id links like any other, but gives
-    its component no id. Other columns are ignored, and no rows give no rows.
+    its component no id. Other columns are ignored, and no rows give no rows. Without ``count_links``, the last
+    column is left out, and crowds of near copies cost far less.
     """
-    found = _search(documents, shingle_words, min_similarity, shard_shingles)
+    found = _search(documents, shingle_words, min_similarity, shard_shingles, count_links)
     component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.nullif("root.first_id", F.lit(_NO_ID)))
-    links = F.coalesce("n_links", F.lit(0))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), links.alias("n_links"))
+    links = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), *links)
 
 
 def keep_one_per_class(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """One whole row of each component, one with its least id. Null and blank texts resemble nothing, so all stay."""
-    found = _search(documents, shingle_words, min_similarity, SHARD_SHINGLES)
+    found = _search(documents, shingle_words, min_similarity, SHARD_SHINGLES, count_links=False)
     row_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id")
     is_first = (row_id == F.col("root.first_id")) & (F.col("digest") == F.col("root.digest"))
     firsts = found.where(F.coalesce(is_first, F.col("n_shingles") > 0))
@@ -67,7 +75,9 @@ def keep_one_per_class(
     return kept.select("row.*").union(documents.where(~has_words))
 
 
-def _search(documents: DataFrame, shingle_words: int, min_similarity: float, shard_shingles: int) -> DataFrame:
+def _search(
+    documents: DataFrame, shingle_words: int, min_similarity: float, shard_shingles: int, count_links: bool
+) -> DataFrame:
     """Each row's profile, with its ``n_links`` and the ``root`` class of its component if it has any link."""
     threshold = Fraction(min_similarity).limit_denominator(10**6)
     if shingle_words < 1 or not 0 < threshold <= 1:
@@ -82,13 +92,14 @@ def _search(documents: DataFrame, shingle_words: int, min_similarity: float, sha
     sets = rows.where(F.col("anchor").isNotNull()).select("digest", "prefix", "shingles").dropDuplicates(["digest"])
     residents = store(_with_shards(classes.dropna(), shard_shingles).join(sets, "digest"))
 
-    def search_shard(members: pa.Table) -> pa.Table:
-        return _links_in_shard(members, threshold)
-
-    # The work lies in the searches, so tasks must stay apart even where their input is small.
-    tasks = shuffle_partitions(documents.sparkSession)
-    meetings = _meetings(residents, threshold, shard_shingles).repartition(tasks, "shard", "shift")
-    links = store(meetings.groupBy("shard", "shift").applyInArrow(search_shard, _LINK_SCHEMA))
+    crowds = residents.where(F.col("rally").isNotNull())
+    if count_links or crowds.isEmpty():
+        links = _links(residents, _visits(residents, threshold), threshold, shard_shingles)
+    else:
+        rallying = crowds.where(F.col("shard") != F.col("rally")).withColumn("shard", F.col("rally"))
+        early = _links(crowds, rallying.select("digest", "n_shingles", "shard"), threshold, shard_shingles)
+        groups = smallest_reachable(early).select("node.digest", F.col("parent.digest").alias("group"))
+        links = early.union(_links(residents, _visits(residents, threshold, groups), threshold, shard_shingles))
 
     own = classes.select(F.struct("first_id", "digest").alias("node"), (F.col("copies") - 1).alias("n"))
     facts = own.union(links.drop("parent")).unionByName(smallest_reachable(links), allowMissingColumns=True)
@@ -98,28 +109,55 @@ def _search(documents: DataFrame, shingle_words: int, min_similarity: float, sha
 
 
 def _with_shards(classes: DataFrame, shard_shingles: int) -> DataFrame:
-    """Classes of one anchor share as few shards as hold them. Full shards sort first, so strays travel, not crowds."""
+    """Classes of one anchor share as few shards as hold them. A crowd's first shard is its ``rally``.
+
+    Full shards sort first, so it is strays that travel.
+    """
+
+    def shard(part: Column) -> Column:
+        return F.shiftleft(-F.floor(F.log2("load")), 56) + F.shiftrightunsigned(F.xxhash64("anchor", part), 8)
+
     loads = store(classes.groupBy("anchor").agg(F.sum("n_shingles").alias("load")))
-    part = F.pmod(F.xxhash64("digest"), F.ceil(F.col("load") / shard_shingles))
-    shard = F.shiftleft(-F.floor(F.log2("load")), 56) + F.shiftrightunsigned(F.xxhash64("anchor", part), 8)
-    loaded = attach(classes, required={"anchor": loads}, spread_by="digest")
-    return loaded.select("digest", "first_id", "copies", "n_shingles", shard.alias("shard"))
+    parts = F.ceil(F.col("load") / shard_shingles)
+    return attach(classes, required={"anchor": loads}, spread_by="digest").select(
+        *["digest", "first_id", "copies", "n_shingles"],
+        shard(F.pmod(F.xxhash64("digest"), parts)).alias("shard"),
+        F.when(parts > CROWD_SHARDS, shard(F.lit(0).cast("long"))).alias("rally"),
+    )
 
 
-def _meetings(residents: DataFrame, threshold: Fraction, shard_shingles: int) -> DataFrame:
-    """Who meets in each ``shard`` and ``shift``: all its residents, and a bounded share of its visitors."""
+def _visits(residents: DataFrame, threshold: Fraction, groups: DataFrame | None = None) -> DataFrame:
+    """The earlier shards that may hold a class's partners, other than those known to be in the same ``group``."""
     prefixes = residents.select("digest", "n_shingles", F.col("shard").alias("home"), F.explode("prefix").alias("key"))
-    holders = prefixes.groupBy("key", F.col("home").alias("shard")).agg(
-        F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
-    )
+    sizes = [F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")]
+    if groups is None:
+        matches = prefixes.join(prefixes.groupBy("key", F.col("home").alias("shard")).agg(*sizes), "key")
+    else:
+        no_group = F.lit(b"")
+        prefixes = store(prefixes.join(groups, "digest", "left").withColumn("group", F.coalesce("group", no_group)))
+        holders = prefixes.groupBy("key", F.col("home").alias("shard"), F.col("group").alias("held")).agg(*sizes)
+        askers = holders.join(prefixes.select("key", "group").distinct(), "key")
+        strangers = askers.where((F.col("held") != F.col("group")) | (F.col("group") == no_group))
+        matches = prefixes.join(store(strangers), ["key", "group"])
+
     size, (above, below) = F.col("n_shingles"), threshold.as_integer_ratio()
     sizes_allow = (below * F.col("largest") >= above * size) & (below * size >= above * F.col("smallest"))
-    visits = store(
-        prefixes.join(holders, "key")
-        .where((F.col("shard") < F.col("home")) & sizes_allow)
-        .select("digest", "n_shingles", "shard")
-        .distinct()
-    )
+    earlier = matches.where((F.col("shard") < F.col("home")) & sizes_allow)
+    return store(earlier.select("digest", "n_shingles", "shard").distinct())
+
+
+def _links(residents: DataFrame, visits: DataFrame, threshold: Fraction, shard_shingles: int) -> DataFrame:
+    def search(members: pa.Table) -> pa.Table:
+        return _links_in_shard(members, threshold)
+
+    # The work lies in the searches, so tasks must stay apart even where their input is small.
+    tasks = shuffle_partitions(residents.sparkSession)
+    meetings = _meetings(residents, visits, shard_shingles).repartition(tasks, "shard", "shift")
+    return store(meetings.groupBy("shard", "shift").applyInArrow(search, _LINK_SCHEMA))
+
+
+def _meetings(residents: DataFrame, visits: DataFrame, shard_shingles: int) -> DataFrame:
+    """Who meets in each ``shard`` and ``shift``: all its residents, and a bounded share of its visitors."""
     shifts = store(visits.groupBy("shard").agg(F.ceil(F.sum("n_shingles") / shard_shingles).alias("shifts")))
 
     members = residents.select("digest", "first_id", "copies", "n_shingles", "shingles", "shard")
@@ -140,7 +178,7 @@ def _links_in_shard(members: pa.Table, threshold: Fraction) -> pa.Table:
     by_size = np.argsort(sizes, kind="stable")
     residents = by_size[~is_visitor[by_size]]
     resident_sizes, each_set = sizes[residents], list(sets.each())
-    index = InvertedIndex(Lists.of_sizes(resident_sizes, np.concatenate([each_set[each] for each in residents])))
+    index = InvertedIndex(Lists.from_binary(members["shingles"].take(residents), "<u8"))
 
     # A visitor meets all residents. A resident meets those before it, and only in the shard's first shift.
     searches = [(visitor, len(residents)) for visitor in np.flatnonzero(is_visitor)]

@@ -78,6 +78,15 @@ def test_classes_and_link_counts_match_a_comparison_of_all_pairs(spark, at_scale
     assert Counter(map(tuple, found.collect())) == compare_all_pairs(documents, width, similarity)
 
 
+def test_crowds_get_the_same_components_with_far_fewer_visits(spark, monkeypatch):
+    crowd = [(1000 + number, f"{prose(7, 200)} ending{number}") for number in range(150)]
+    documents, visits, plan_visits = edited_families(1) + crowd, [], jaccard._visits
+    monkeypatch.setattr(jaccard, "_visits", lambda *given: visits.append(plan_visits(*given)) or visits[-1])
+    found = jaccard.similarity_classes(documents_frame(spark, documents), shard_shingles=300, count_links=False)
+    assert sorted(map(tuple, found.collect())) == sorted(row[:3] for row in compare_all_pairs(documents, 5, "0.8"))
+    assert visits[0].where("n_shingles = 197").count() < 2 * len(crowd)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     near_copies = [(30, prose(13, 81)), (31, prose(11, 61)), (31, prose(11, 61).upper()), (40, "Two"), (40, "two")]
     documents = documents_frame(spark, ODD_DOCUMENTS + near_copies + [(41, "again")] * 3)
