@@ -23,6 +23,9 @@ FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 4
 SPAN = max(FILTER_WIDTHS)
 
+# The windows that are convolved at a time, however long a text is.
+WINDOWS_PER_STEP = 1 << 14
+
 # A row is learnt only if this many training texts use it. Rarer ones would only memorise their texts.
 MIN_TEXTS_PER_ROW = 3
 EPOCHS = 4
@@ -75,8 +78,14 @@ class TextCnn:
         codes, buckets = hash_texts(texts)
         vectors = self.embeddings[self.rows_of(buckets)].sum(axis=1)
         padded, edges = _padded(codes, len(vectors))
-        responses = self.responses(np.vstack([vectors, self.embeddings[-1]]).take(padded, axis=0))
-        return self.output(np.maximum.reduceat(responses, edges[:-1], axis=1).T)[1]
+        vectors = np.vstack([vectors, self.embeddings[-1]])
+        pooled = np.full((len(texts), len(self.kernels)), -np.inf)
+        for start in range(0, edges[-1], WINDOWS_PER_STEP):
+            responses = self.responses(vectors.take(padded[start : start + WINDOWS_PER_STEP + SPAN - 1], axis=0))
+            rows = slice(np.searchsorted(edges, start, "right") - 1, np.searchsorted(edges, start + responses.shape[1]))
+            strongest = np.maximum.reduceat(responses, np.maximum(edges[rows] - start, 0), axis=1)
+            pooled[rows] = np.maximum(pooled[rows], strongest.T)
+        return self.output(pooled)[1]
 
     def rows_of(self, buckets: np.ndarray) -> np.ndarray:
         found = pc.index_in(buckets.ravel(), pa.array(self.buckets))

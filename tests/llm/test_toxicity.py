@@ -44,9 +44,10 @@ def test_a_saved_model_scores_the_same(model):
     assert text_cnn.TextCnn.from_bytes(model.to_bytes()).score(texts).tolist() == model.score(texts).tolist()
 
 
-def test_a_score_does_not_depend_on_neighbouring_texts(model):
+def test_a_score_does_not_depend_on_neighbouring_texts_or_on_where_steps_end(model, monkeypatch):
     texts = [INSULTS[0], "", "one", insulting(1), None, prose(2, 9)]
     alone = [model.score(pa.array([text], pa.string()))[0] for text in texts]
+    monkeypatch.setattr(text_cnn, "WINDOWS_PER_STEP", 5)
     assert np.allclose(model.score(pa.array(texts)), alone, atol=1e-6)
 
 
