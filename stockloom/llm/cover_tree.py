@@ -58,7 +58,7 @@ class DualTreeSearch:
     def __init__(self, queries: CoverTree, query_ids: np.ndarray, data: CoverTree, data_ids: np.ndarray, k: int):
         self._queries, self._query_ids, self._data, self._data_ids, self._k = queries, query_ids, data, data_ids, k
         self._most_excluded = np.unique(data_ids, return_counts=True)[1].max()
-        self.scores = np.full((len(query_ids), k), -np.inf)
+        self.scores = np.full((len(query_ids), k), -np.inf, data.points.dtype)
         self.found = np.zeros((len(query_ids), k), np.int64)
         self.evaluated = 0
 

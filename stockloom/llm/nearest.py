@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from stockloom.llm.arrays import Lists
 from stockloom.llm.cover_tree import CoverTree, DualTreeSearch
@@ -27,11 +28,14 @@ def top_k(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Ties go to the smaller id, and a query
     never finds its own id. Rows without an id or a vector, or with a null or non-finite component, take no part.
     A shorter vector counts as padded with zeros. Repeated data rows are found repeatedly, repeated queries count
-    once, and different queries of one id share one ranking. Whole-number scores below 2**53 are exact.
+    once, and different queries of one id share one ranking. If both tables hold integers, the scores are exact
+    integers too, and null if they do not fit in 64 bits.
     """
     if k < 1:
         raise ValueError("At least one neighbour must be asked for.")
-    queries, data = _usable(queries).distinct(), _usable(data)
+    are_whole = all(isinstance(rows.schema["embedding"].dataType.elementType, IntegralType) for rows in (queries, data))
+    number = "long" if are_whole else "double"
+    queries, data = _usable(queries, number).distinct(), _usable(data, number)
     blocks = max(1, math.ceil(queries.count() / queries_per_block))
     shards = max(1, math.ceil(data.count() / vectors_per_shard))
 
@@ -47,33 +51,40 @@ def top_k(
     meetings = dealt(queries, "block", blocks, "shard", shards).groupBy("block", "shard")
     best = meetings.cogroup(dealt(data, "shard", shards, "block", blocks).groupBy("block", "shard"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    found = best.applyInArrow(search, "query_id long, vec_id long, score double")
+    found = best.applyInArrow(search, f"query_id long, vec_id long, score {number}")
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+def _usable(vectors: DataFrame, number: str) -> DataFrame:
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"))
     return typed.where(F.col("vec_id").isNotNull() & F.forall("embedding", lambda each: F.abs(each) < math.inf))
 
 
 def _best_in_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
+    number = shard.schema.field("embedding").type.value_type
     if not len(block) or not len(shard):
-        return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
+        return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": number}).empty_table()
     query_ids, data_ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    queries, data = Lists.from_arrow(block["embedding"]), Lists.from_arrow(shard["embedding"])
-    width = max(queries.sizes.max(), data.sizes.max())
-    search = DualTreeSearch(CoverTree(_matrix(queries, width)), query_ids, CoverTree(_matrix(data, width)), data_ids, k)
+    queries, data = _matrices(Lists.from_arrow(block["embedding"]), Lists.from_arrow(shard["embedding"]))
+    search = DualTreeSearch(CoverTree(queries), query_ids, CoverTree(data), data_ids, k)
     is_filled = search.scores > -np.inf
+    scores = search.scores[is_filled]
+    overflows = pa.types.is_integer(number) & (np.abs(scores) >= 2.0**63)
     return pa.table(
         {
             "query_id": np.repeat(query_ids, is_filled.sum(axis=1)),
             "vec_id": data_ids[search.found[is_filled]],
-            "score": search.scores[is_filled],
+            "score": pa.array(np.where(overflows, 0, scores).astype(number.to_pandas_dtype()), mask=overflows),
         }
     )
 
 
-def _matrix(vectors: Lists, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors.sizes), width))
-    matrix[np.arange(width) < vectors.sizes[:, None]] = vectors.values
-    return matrix
+def _matrices(*sides: Lists) -> list[np.ndarray]:
+    """The vectors padded to one width. Integers whose products outgrow a double's 53 bits get extended precision."""
+    width = max(side.sizes.max() for side in sides)
+    largest = width * math.prod(np.abs(side.values.astype(float)).max(initial=0) for side in sides)
+    precision = np.longdouble if sides[0].values.dtype == np.int64 and largest >= 2**53 else np.float64
+    matrices = [np.zeros((len(side.sizes), width), precision) for side in sides]
+    for matrix, side in zip(matrices, sides):
+        matrix[np.arange(width) < side.sizes[:, None]] = side.values
+    return matrices

@@ -49,6 +49,13 @@ def test_odd_vectors_have_defined_results_in_any_blocks(spark):
     assert nearest.top_k(data.limit(0), data, 3).collect() == nearest.top_k(data, data.limit(0), 3).collect() == []
 
 
+def test_large_integer_scores_are_exact(spark):
+    vectors = [(1, [2**30, 1]), (2, [2**30, 1]), (3, [2**30, 2]), (4, [-(2**40), 0])]
+    data = local_frame(spark, vectors, "vec_id long, embedding array<long>")
+    expected = [(1, 1, 3, 2**60 + 2), (1, 2, 2, 2**60 + 1), (1, 3, 4, None)]
+    assert_rows(nearest.top_k(data.where("vec_id = 1"), data, 5), expected)
+
+
 @pytest.mark.parametrize("source", ["crowded", "generated"])
 def test_the_query_matches_its_sql(spark, generated_dir, tmp_path, source):
     vectors = [(n, [0.5, -0.25] if n % 3 else (point / 50).tolist()) for n, point in enumerate(clustered(1, 900, 2))]
