@@ -82,9 +82,10 @@ def _pick(options: Column, seed: Column, *place: Column | int) -> Column:
 
 def _scrambled(text: Column, seed: Column) -> Column:
     """Every letter and digit replaced by one of its own script and case. Hexadecimal text stays hexadecimal."""
+    is_hexadecimal = F.left(text, F.lit(256)).rlike(r"\A[0-9a-f]++\z")
 
     def replaced(character: Column, index: Column) -> Column:
-        code = F.when(character.rlike("[a-f]") & text.rlike(r"\A[0-9a-f]{1,256}+\z"), ord("a") + _draw(6, seed, index))
+        code = F.when(character.rlike("[a-f]") & is_hexadecimal, ord("a") + _draw(6, seed, index))
         for characters, first, last in ALPHABETS:
             code = code.when(character.rlike(characters), ord(first) + _draw(ord(last) - ord(first) + 1, seed, index))
         return F.coalesce(F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE"), character)
