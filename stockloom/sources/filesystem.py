@@ -28,14 +28,13 @@ class SharedPath:
 
     def parquet_columns(self) -> list[str]:
         """The column names in the footer of this Parquet file, or of the first one below this folder."""
-        files = self._files.listFiles(self._path, True)
-        while files.hasNext():
-            file = files.next().getPath()
-            if not file.getName().startswith(("_", ".")):
-                reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-                schema = reader.readFooter(self._files.getConf(), file).getFileMetaData().getSchema()
-                return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
-        return []
+        if self._files.isDirectory(self._path):
+            visible = (name for name in self.children() if not name.startswith(("_", ".")))
+            found = (SharedPath(self._spark, f"{self.location}/{name}").parquet_columns() for name in visible)
+            return next(filter(None, found), [])
+        reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        schema = reader.readFooter(self._files.getConf(), self._path).getFileMetaData().getSchema()
+        return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
 
     def move_to(self, location: str) -> None:
         """Rename this file or folder to a path that is still free."""
