@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockloom.operators.joins import join_null_safe
+from stockloom.operators.joins import attach, join_null_safe
 from stockloom.sources.scratch import local_frame, materialize
 
 SortKeys = Sequence[Column | str]
@@ -59,10 +59,11 @@ def with_rank(rows: DataFrame, value: str, name: str, by: Sequence[str] = ()) ->
     """
     rows = materialize(rows)
     ties = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_tied"))
-    ranks = with_running_total(ties, [F.desc(value)], "_tied", "_through", by).select(
-        *by, value, (F.col("_through") - F.col("_tied") + 1).alias(name)
-    )
-    return join_null_safe(rows, ranks, [*by, value], "left")
+    tie = F.struct(*by, value).alias("_tie")
+    totals = with_running_total(ties, [F.desc(value)], "_tied", "_through", by)
+    ranks = totals.select(tie, (F.col("_through") - F.col("_tied") + 1).alias(name))
+    keyed = rows.select("*", tie, F.xxhash64(*rows.columns).alias(_ROW))
+    return attach(keyed, optional={"_tie": ranks}, spread_by=_ROW).drop("_tie", _ROW)
 
 
 def _position() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.measures import measures
 from stockloom.functions.numbers import ratio
 from stockloom.operators.joins import attach
-from stockloom.operators.ordering import with_rank
+from stockloom.operators.ordering import with_running_total
 from stockloom.plans.inventory.counts import SNAPSHOT_GRAIN
 from stockloom.sources.scratch import materialize
 from stockloom.sources.warehouse import open_tables
@@ -15,7 +15,9 @@ from stockloom.sources.warehouse import open_tables
 def best_sellers(sales: DataFrame, top_percent: int) -> DataFrame:
     """Of the products with positive net units, those that fewer than ``top_percent`` of them outsell."""
     sold = materialize(sales.groupBy("product_id").agg(*measures("units")).dropna().where(F.col("units") > 0))
-    leading = with_rank(sold, "units", "rank").where(100 * (F.col("rank") - 1) < top_percent * sold.count())
+    levels = with_running_total(sold.groupBy("units").count(), [F.desc("units")], "count", "at_least")
+    top_levels = levels.where(100 * (F.col("at_least") - F.col("count")) < top_percent * sold.count())
+    leading = sold.where(F.col("units") >= top_levels.agg(F.min("units")).scalar())
     return materialize(leading.select("product_id", F.lit(True).alias("is_best_seller")))
 
 
