@@ -99,6 +99,8 @@ def _email(address: Column, seed: Column) -> Column:
 
 
 def _ip_address(address: Column, seed: Column, extra: int) -> Column:
+    """Octets of the same widths. When those run out, of any width, and after that, more of them."""
+
     def octet(old: Column, index: Column) -> Column:
         width = F.lit(None) if extra else F.length(old)
         return (
@@ -109,7 +111,8 @@ def _ip_address(address: Column, seed: Column, extra: int) -> Column:
             .cast("string")
         )
 
-    return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
+    octets = F.split(F.concat(address, F.lit(".0" * (extra - 1))), r"\.")
+    return F.array_join(F.transform(octets, octet), ".")
 
 
 def _card(number: Column, seed: Column) -> Column:
