@@ -98,7 +98,9 @@ def byte_slices(values: pa.Array, max_bytes: int) -> list[slice]:
 
 
 def bounded_batches(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in byte_slices(batch[column], max_bytes))
+    """The batches in slices of bounded size. Afterwards Arrow's free memory is returned, as workers outlive tasks."""
+    yield from (batch[rows] for batch in batches for rows in byte_slices(batch[column], max_bytes))
+    pa.default_memory_pool().release_unused()
 
 
 def running_total(amounts: Sequence[int] | np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ language is, so it is split: the commonest words, a bounded number, are broadcas
 and all others are joined by shuffle, where none of them is a hot key.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stockloom.llm.arrays import Lists, bounded_batches
+from stockloom.llm.arrays import Lists, Words, bounded_batches
 from stockloom.llm.steps import id_and_text, store
 from stockloom.llm.tokens import WordTokenizer, read_tokenizer, share_tokenizer, vocabulary
 from stockloom.sources.scratch import local_frame
 
 MAX_COMMON_WORDS = 400_000
 MAX_COMMON_WORD_BYTES = 32
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 20 << 20
+OUTLINE_BYTES = 1 << 18
 
 # In an outline, the mark of a word that is not among the common ones.
 _RARE = -1
@@ -43,30 +44,33 @@ def encode(
     words = store(word_table(texts, tokenizer))
     common = spark.sparkContext.broadcast(_commonest(words, max_common_words))
 
-    outlines = _outlines(texts, tokenizer, common)
-    rare_ids = (
-        outlines.select("key", F.posexplode("rare_words").alias("position", "word"))
+    rare_ids = store(
+        _looked_up(texts, tokenizer, common, _rare_words, "words array<string>")
+        .select("key", F.posexplode("words").alias("position", "word"))
         .join(words.select("word", "ids"), "word")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
     )
-    return _fill_in(outlines.select("key", "outline").join(rare_ids, "key", "left"), common)
+    outlines = _looked_up(texts, tokenizer, common, _outlines, "outline binary")
+    return _fill_in(outlines.join(rare_ids, "key", "left"), common)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Replace ``ids`` by ``text``: their pieces, special ones included, separated by one space.
 
     Unknown and null ids are skipped, and null or empty ``ids`` give an empty text. Every other column is kept,
-    except an earlier ``text``. The piece table has the vocabulary's size, so it is broadcast and nothing is shuffled.
+    except an earlier ``text``. Each distinct id of a row is joined to its piece once, and the pieces are put back by
+    position. The piece table has the vocabulary's size, so it is broadcast and nothing is shuffled.
     """
     pieces = sorted(vocabulary(read_tokenizer(tokenizer_path)).items())
     table = local_frame(encoded.sparkSession, pieces, "id int, piece string")
     others = F.struct(*[encoded[index] for index, name in enumerate(encoded.columns) if name not in ("ids", "text")])
-    tokens = encoded.select(others.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
-    opens_row = F.coalesce("position", F.lit(0)) == 0
-    found = tokens.join(F.broadcast(table), "id", "left").select(F.when(opens_row, F.col("row")).alias("row"), "piece")
-    schema = StructType([found.schema["row"], StructField("text", StringType())])
-    return found.mapInArrow(_stitch, schema).select("row.*", "text")
+    whole = encoded.select(F.struct(others.alias("others"), F.col("ids").cast("array<int>").alias("ids")).alias("row"))
+    distinct = whole.select("row", F.posexplode_outer(F.array_distinct("row.ids")).alias("position", "id"))
+    opening = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row")
+    found = distinct.join(F.broadcast(table), "id", "left").select(opening, "id", "piece")
+    schema = StructType([whole.schema["row"].dataType["others"], StructField("text", StringType())])
+    return found.mapInArrow(_stitch, schema).select("others.*", "text")
 
 
 def word_table(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
@@ -101,27 +105,32 @@ def _commonest(words: DataFrame, limit: int) -> pa.Table:
     return chosen.sort_by([("count", "descending"), ("word", "ascending")]).select(["word", "ids"])
 
 
-def _outlines(texts: DataFrame, tokenizer: Broadcast, common: Broadcast) -> DataFrame:
-    """Each text as the ranks of its words among the common ones, and the list of its other words."""
+def _looked_up(
+    texts: DataFrame, tokenizer: Broadcast, common: Broadcast, keep: Callable[[Words, np.ndarray], pa.Array], field: str
+) -> DataFrame:
+    """Find the rank of each distinct word among the common ones, and add what ``keep`` makes of that as ``field``."""
 
-    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, packer = WordTokenizer(tokenizer.value), zstandard.ZstdCompressor(level=1)
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter = WordTokenizer(tokenizer.value)
         for batch in bounded_batches(batches, "text", BATCH_BYTES):
             words = splitter.split(batch["text"])
-            rank_of = pc.index_in(words.distinct, common.value["word"]).fill_null(_RARE).to_numpy()
-            ranks = Lists(words.codes.offsets, rank_of[words.codes.values])
-            rare = words.codes.where(ranks.values == _RARE)
-            # Most ranks are small, so they compress best with their high bytes side by side.
-            packed = [packer.compress(each.view(np.uint8).reshape(-1, 4).T.tobytes()) for each in ranks.each()]
-            yield pa.record_batch(
-                {
-                    "key": batch["key"],
-                    "outline": packed,
-                    "rare_words": pa.ListArray.from_arrays(rare.offsets, words.distinct.take(rare.values)),
-                }
-            )
-
-    return texts.mapInArrow(outline, "key struct<doc_id: long, hash: long>, outline binary, rare_words array<string>")
+            ranks = pc.index_in(words.distinct, common.value["word"]).fill_null(_RARE).to_numpy()
+            yield pa.record_batch({"key": batch["key"], field.split()[0]: keep(words, ranks)})
+
+    return texts.mapInArrow(look_up, f"key struct<doc_id: long, hash: long>, {field}")
+
+
+def _rare_words(words: Words, ranks: np.ndarray) -> pa.Array:
+    places = np.flatnonzero((ranks == _RARE)[words.codes.values])
+    offsets = np.searchsorted(places, words.codes.offsets)
+    return pa.ListArray.from_arrays(offsets, words.distinct.take(words.codes.values[places]))
+
+
+def _outlines(words: Words, ranks: np.ndarray) -> pa.Array:
+    """Each text as the ranks of its words. Most are small, so they compress best with their high bytes together."""
+    packer = zstandard.ZstdCompressor(level=1)
+    planes = (ranks[codes].view(np.uint8).reshape(-1, 4).T.tobytes() for codes in words.codes.each())
+    return pa.array(map(packer.compress, planes), pa.binary())
 
 
 def _fill_in(outlines: DataFrame, common: Broadcast) -> DataFrame:
@@ -131,31 +140,38 @@ def _fill_in(outlines: DataFrame, common: Broadcast) -> DataFrame:
         return np.frombuffer(zstandard.decompress(outline), np.uint8).reshape(4, -1).T.ravel().view(np.int32)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Lists.from_arrow(common.value["ids"])
-        for batch in bounded_batches(batches, "outline", BATCH_BYTES // 8):
-            ranks = [unpack(each) for each in batch["outline"].to_pylist()]
-            rows = Lists.of_sizes([len(each) for each in ranks], np.concatenate(ranks))
-            rare = Lists.from_arrow(batch["rare_ids"].flatten())
-            rows.values[rows.values == _RARE] = len(known.sizes) + np.arange(len(rare.sizes))
-            table = Lists.of_sizes(np.append(known.sizes, rare.sizes), np.append(known.values, rare.values))
-            yield pa.record_batch({"doc_id": batch["key"].field("doc_id"), "ids": rows.expand(table).to_arrow()})
+        known = common.value["ids"].combine_chunks()
+        for batch in bounded_batches(batches, "outline", OUTLINE_BYTES):
+            unpacked = [unpack(each) for each in batch["outline"].to_pylist()]
+            ranks = np.concatenate(unpacked)
+            is_rare = ranks == _RARE
+            found = [known.take(ranks[~is_rare]), batch["rare_ids"].flatten().cast(known.type)]
+            places = np.where(is_rare, len(found[0]) + np.cumsum(is_rare), np.cumsum(~is_rare)) - 1
+            words = Lists.of_sizes([len(each) for each in unpacked], places)
+            ids = words.expand(Lists.from_arrow(pa.concat_arrays(found)))
+            yield pa.record_batch({"doc_id": batch["key"].field("doc_id"), "ids": ids.to_arrow()})
 
     return outlines.mapInArrow(fill, "doc_id long, ids array<int>")
 
 
 def _stitch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each row's pieces. A broadcast join leaves them together and in order, but a batch may end among them."""
-    open_row, open_parts = [], []
+    """A broadcast join leaves a row's matches together, but a batch may end among them, so the last row waits."""
+    waiting = []
     for batch in batches:
-        starts = np.flatnonzero(batch["row"].is_valid().to_numpy(False))
-        cuts = np.concatenate([[0], starts, [len(batch)]])
-        cuts -= np.searchsorted(np.flatnonzero(batch["piece"].is_null().to_numpy(False)), cuts)
-        rest, *texts = pc.binary_join(pa.ListArray.from_arrays(cuts, batch["piece"].drop_null()), " ").to_pylist()
-        open_parts.append(rest)
-        if texts:
-            rows = pa.concat_arrays([*open_row, batch["row"].take(starts)])
-            closed = [" ".join(filter(None, open_parts))] if open_row else []
-            yield pa.record_batch({"row": rows[:-1], "text": pa.array(closed + texts[:-1], pa.string())})
-            open_row, open_parts = [rows[-1:]], texts[-1:]
-    if open_row:
-        yield pa.record_batch({"row": open_row[0], "text": [" ".join(filter(None, open_parts))]})
+        openings = np.flatnonzero(batch["row"].is_valid().to_numpy(False))
+        if len(openings):
+            yield _spelled_out(pa.concat_batches([*waiting, batch[: openings[-1]]]))
+            waiting, batch = [], batch[openings[-1] :]
+        waiting.append(batch)
+    if waiting:
+        yield _spelled_out(pa.concat_batches(waiting))
+
+
+def _spelled_out(matches: pa.RecordBatch) -> pa.RecordBatch:
+    rows = matches["row"].drop_null()
+    ids = rows.field("ids")
+    pieces = matches["piece"].take(pc.index_in(ids.values, matches["id"]))
+    cuts = ids.offsets.to_numpy()
+    cuts = cuts - np.searchsorted(np.flatnonzero(pieces.is_null().to_numpy(False)), cuts)
+    texts = pc.binary_join(pa.ListArray.from_arrays(cuts, pieces.drop_null()), " ")
+    return pa.record_batch({"others": rows.field("others"), "text": texts})
