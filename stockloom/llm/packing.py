@@ -10,9 +10,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.llm.arrays import Lists, bounded_batches, running_total
+from stockloom.llm.arrays import Lists, running_total
 from stockloom.llm.steps import group_count, id_and_text
-from stockloom.llm.tokens import BATCH_BYTES, END_ID, WordTokenizer, id_dtype, share_tokenizer, vocabulary
+from stockloom.llm.tokens import END_ID, WordTokenizer, id_dtype, share_tokenizer, vocabulary
 
 SEQUENCE_TOKENS = 2048
 PAD_ID = 0
@@ -136,8 +136,8 @@ def _pieces(texts: DataFrame, tokenizer: Broadcast, capacity: int, end_id: int,
             seen[row_hash] += 1
             return row_hash ^ seen[row_hash]
 
-        for batch in bounded_batches(batches, "text", BATCH_BYTES):
-            ids = encoder.encode(batch["text"]).ending_with(end_id)
+        for batch, text_ids in encoder.encode(batches):
+            ids = text_ids.ending_with(end_id)
             counts = -(-ids.sizes // capacity)
             rows = np.repeat(np.arange(len(batch)), counts)
             starts = (np.arange(len(rows)) - running_total(counts)[rows]) * capacity

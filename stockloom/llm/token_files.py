@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stockloom.llm.arrays import Lists, bounded_batches, running_total
 from stockloom.llm.huffman import HuffmanCode, code_lengths
 from stockloom.llm.steps import id_and_text, store
-from stockloom.llm.tokens import BATCH_BYTES, END_ID, WordTokenizer, id_dtype, share_tokenizer, vocabulary
+from stockloom.llm.tokens import END_ID, WordTokenizer, id_dtype, share_tokenizer, vocabulary
 from stockloom.sources.filesystem import SharedPath
 
 MAX_CODE_BITS = 20
@@ -52,10 +52,8 @@ def write_tokens(
     dtype = id_dtype(id_count)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer.value)
-        for batch in bounded_batches(batches, "text", BATCH_BYTES):
-            ids = encoder.encode(batch["text"]).ending_with(end_id)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.to_binary(dtype)})
+        for batch, ids in WordTokenizer(tokenizer.value).encode(batches):
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.ending_with(end_id).to_binary(dtype)})
 
     tokens = store(id_and_text(documents).mapInArrow(tokenize, "doc_id long, ids binary"))
     lengths = code_lengths(_id_counts(tokens, dtype, id_count), max_code_bits)

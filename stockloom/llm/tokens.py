@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -14,13 +15,17 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-from stockloom.llm.arrays import Lists, Words, split_words
+from stockloom.llm.arrays import Lists, Words, bounded_batches, byte_slices, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
 # The text that a task tokenizes at a time. Larger batches repeat more words, and take more memory.
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 40 << 20
+
+# The text whose ids are laid out at a time. Small arrays are reused by the allocator, where large ones are not.
+OUTPUT_BYTES = 1 << 20
+
 WORDS_PER_CALL = 256
 
 # Latin-1 letters with closing marks. They are already in normal form, so lower-casing is all they need.
@@ -86,11 +91,15 @@ class WordTokenizer:
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         return Lists(np.append(0, np.flatnonzero(self._ends_word[ids]) + 1), ids)
 
-    def encode(self, texts: pa.Array) -> Lists:
-        """The ids of each whole text, with no special token added. A null text has none."""
-        chunks = split_words(texts)
-        words = split_words(self._spaced_chunks(chunks.distinct))
-        return chunks.codes.expand(words.codes.expand(self.encode_words(words.distinct)))
+    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Lists]]:
+        """Runs of rows, with the ids of each whole ``text`` and no special token added. A null text has none."""
+        for batch in bounded_batches(batches, "text", BATCH_BYTES):
+            (offsets, codes), chunks = split_words(batch["text"])
+            words = split_words(self._spaced_chunks(chunks))
+            chunk_ids = words.codes.expand(self.encode_words(words.distinct))
+            for rows in byte_slices(batch["text"], OUTPUT_BYTES):
+                edges = offsets[rows.start : rows.stop + 1]
+                yield batch[rows], Lists(edges - edges[0], codes[edges[0] : edges[-1]]).expand(chunk_ids)
 
     def _spaced_chunks(self, chunks: pa.Array) -> pa.Array:
         """Each run of characters between white space as its normalised words, separated by spaces."""

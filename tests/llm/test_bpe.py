@@ -23,8 +23,9 @@ def test_words_encoded_apart_give_the_ids_of_the_whole_text(tokenizer):
     @settings(max_examples=400, deadline=None, database=None, derandomize=True)
     @given(st.lists(TEXTS | st.none(), max_size=4))
     def check(texts):
-        encoded = encoder.encode(pa.array(texts, pa.string()))
-        assert [ids.tolist() for ids in encoded.each()] == [library_ids(tokenizer, text) for text in texts]
+        runs = encoder.encode([pa.record_batch({"text": pa.array(texts, pa.string())})])
+        encoded = [ids.tolist() for _, run in runs for ids in run.each()]
+        assert encoded == [library_ids(tokenizer, text) for text in texts]
 
     check()
 
