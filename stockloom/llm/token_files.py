@@ -28,8 +28,9 @@ BLOCK_IDS = 256
 # Coding passes over its arrays many times, which is fastest while they fit the processor's cache.
 CODING_BYTES = 1 << 19
 
-CODED_SCHEMA = "doc_id long, n_tokens long, payload binary, checkpoints array<long>"
-PART_SCHEMA = f"{CODED_SCHEMA}, part int, before long"
+# The payloads are compressed already, and no two are alike.
+PART_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.size": 32 << 20}
+PART_SCHEMA = "doc_id long, n_tokens long, payload binary, checkpoints array<long>, part int, before long"
 
 
 def write_tokens(
@@ -43,7 +44,7 @@ def write_tokens(
     """Tokenize every whole text, end it with ``end_id``, and write it to a new token folder.
 
     The code is built from the counts of the whole corpus. A null or empty text is the end id alone. Rows without
-    an id come last, rows that share one are all written, in the order of their payloads' hashes, and other columns
+    an id come last, rows that share one are all written, in the order of their ids' hashes, and other columns
     are ignored. No rows give a valid, empty folder.
     """
     spark = documents.sparkSession
@@ -57,11 +58,8 @@ def write_tokens(
 
     tokens = store(id_and_text(documents).mapInArrow(tokenize, "doc_id long, ids binary"))
     lengths = code_lengths(_id_counts(tokens, dtype, id_count), max_code_bits)
-    ordered = _coded(tokens, dtype, HuffmanCode(lengths, block_ids)).orderBy(
-        F.asc_nulls_last("doc_id"), F.xxhash64("payload")
-    )
-    parts = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(_with_tokens_before, PART_SCHEMA)
-    parts.write.parquet(f"{folder}/parts")
+    ordered = tokens.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("ids")).withColumn("part", F.spark_partition_id())
+    _coded(ordered, dtype, HuffmanCode(lengths, block_ids)).write.options(**PART_OPTIONS).parquet(f"{folder}/parts")
 
     sizes = dict(_parts(spark, folder).groupBy("part").sum("n_tokens").collect())
     starts = running_total([sizes.get(part, 0) for part in range(max(sizes, default=0))])
@@ -114,8 +112,10 @@ def _id_counts(tokens: DataFrame, dtype: str, id_count: int) -> np.ndarray:
 
 def _coded(tokens: DataFrame, dtype: str, code: HuffmanCode) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = [0]
         for batch in bounded_batches(batches, "ids", CODING_BYTES):
             ids = Lists.from_binary(batch["ids"], dtype)
+            starts = starts[-1] + ids.offsets
             payloads, checkpoints = code.encode(ids)
             yield pa.record_batch(
                 {
@@ -123,15 +123,9 @@ def _coded(tokens: DataFrame, dtype: str, code: HuffmanCode) -> DataFrame:
                     "n_tokens": ids.sizes,
                     "payload": payloads.to_binary("u1"),
                     "checkpoints": checkpoints.to_arrow(),
+                    "part": batch["part"],
+                    "before": starts[:-1],
                 }
             )
 
-    return tokens.mapInArrow(encode, CODED_SCHEMA)
-
-
-def _with_tokens_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    written = 0
-    for batch in batches:
-        before = written + running_total(batch["n_tokens"].to_numpy())
-        written = before[-1]
-        yield batch.append_column("before", pa.array(before[:-1]))
+    return tokens.mapInArrow(encode, PART_SCHEMA)
