@@ -5,7 +5,7 @@ language is, so it is split: the commonest words, a bounded number, are broadcas
 and all others are joined by shuffle, where none of them is a hot key.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +18,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from stockloom.llm.arrays import Lists, Words, bounded_batches
 from stockloom.llm.steps import id_and_text, store
-from stockloom.llm.tokens import WordTokenizer, read_tokenizer, share_tokenizer, vocabulary
+from stockloom.llm.tokens import BATCH_BYTES, WordTokenizer, read_tokenizer, share_tokenizer, vocabulary
+from stockloom.session import shuffle_partitions
 from stockloom.sources.scratch import local_frame
 
-MAX_COMMON_WORDS = 400_000
+MAX_COMMON_WORDS = 1_000_000
 MAX_COMMON_WORD_BYTES = 32
-BATCH_BYTES = 20 << 20
 OUTLINE_BYTES = 1 << 18
 
 # In an outline, the mark of a word that is not among the common ones.
 _RARE = -1
+_RARE_WORDS_SCHEMA = "key struct<doc_id: long, hash: long>, rare_words array<string>"
 
 
 def encode(
@@ -44,14 +45,15 @@ def encode(
     words = store(word_table(texts, tokenizer))
     common = spark.sparkContext.broadcast(_commonest(words, max_common_words))
 
-    rare_ids = store(
-        _looked_up(texts, tokenizer, common, _rare_words, "words array<string>")
-        .select("key", F.posexplode("words").alias("position", "word"))
+    # Both readers of the outlines take all their columns, so they share one shuffle and the texts are split once.
+    outlines = _looked_up(texts, tokenizer, common).repartition(shuffle_partitions(spark), "key")
+    rare_ids = (
+        outlines.mapInArrow(lambda batches: (each.drop_columns("outline") for each in batches), _RARE_WORDS_SCHEMA)
+        .select("key", F.posexplode("rare_words").alias("position", "word"))
         .join(words.select("word", "ids"), "word")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
     )
-    outlines = _looked_up(texts, tokenizer, common, _outlines, "outline binary")
     return _fill_in(outlines.join(rare_ids, "key", "left"), common)
 
 
@@ -105,19 +107,18 @@ def _commonest(words: DataFrame, limit: int) -> pa.Table:
     return chosen.sort_by([("count", "descending"), ("word", "ascending")]).select(["word", "ids"])
 
 
-def _looked_up(
-    texts: DataFrame, tokenizer: Broadcast, common: Broadcast, keep: Callable[[Words, np.ndarray], pa.Array], field: str
-) -> DataFrame:
-    """Find the rank of each distinct word among the common ones, and add what ``keep`` makes of that as ``field``."""
+def _looked_up(texts: DataFrame, tokenizer: Broadcast, common: Broadcast) -> DataFrame:
+    """Each text's ``rare_words``, and its ``outline``, in which the common words are already looked up."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = WordTokenizer(tokenizer.value)
         for batch in bounded_batches(batches, "text", BATCH_BYTES):
             words = splitter.split(batch["text"])
             ranks = pc.index_in(words.distinct, common.value["word"]).fill_null(_RARE).to_numpy()
-            yield pa.record_batch({"key": batch["key"], field.split()[0]: keep(words, ranks)})
+            found = {"rare_words": _rare_words(words, ranks), "outline": _outlines(words, ranks)}
+            yield pa.record_batch({"key": batch["key"], **found})
 
-    return texts.mapInArrow(look_up, f"key struct<doc_id: long, hash: long>, {field}")
+    return texts.mapInArrow(look_up, f"{_RARE_WORDS_SCHEMA}, outline binary")
 
 
 def _rare_words(words: Words, ranks: np.ndarray) -> pa.Array:

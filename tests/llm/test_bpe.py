@@ -43,6 +43,12 @@ def test_encoding_is_exact_however_many_words_are_broadcast(odd_documents, token
     )
 
 
+def test_rare_words_and_outlines_come_from_one_shuffle(spark, at_scale, generated_dir):
+    encoded = bpe.encode(spark.read.parquet(f"{generated_dir}/documents.parquet"), max_common_words=5000)
+    encoded.collect()
+    assert "ReusedExchange" in plan_of(encoded)
+
+
 @pytest.mark.parametrize("batch_rows", ["1", "7", "10000"])
 def test_decoding_joins_pieces_across_batches_without_a_shuffle(spark, tokenizer, batch_rows):
     lists = [None, [], [5, 49407, 5], [10**6], [None, 7, 10**6, 8], list(range(300, 340)), [], [9], [9]]
