@@ -8,6 +8,9 @@ every assistant text is under the loss mask in exactly one window.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockloom.llm.steps import store
+from stockloom.operators.joins import attach
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 MARKUP_TOKENS = 5
@@ -15,7 +18,7 @@ MARKUP_TOKENS = 5
 BUDGET_TOKENS = 2048
 HISTORY_TOKENS = 256
 
-# Prefix sums run within this many turn numbers and then across them, so no task gets a whole long conversation.
+# A conversation of more turns is formatted in segments of this many turn numbers, so no task gets all of it.
 SEGMENT_TURNS = 4096
 
 
@@ -42,6 +45,7 @@ def format_windows(
     leading turns, ``n_tokens``, the formatted ``text``, and ``loss_spans`` of ``start`` (from 0) and ``length`` in
     code points. It repeats at most ``history`` tokens besides the system turn. ``tokens`` may give each text's true
     count in place of the estimate. A turn is never cut: one that cannot fit has a window marked ``over_budget``.
+    ``is_last`` marks a conversation's final window. History does not reach back into an earlier segment.
 
     Null texts and roles are empty, turns without a number come last, and ties go by role and then text. Repeated
     rows are repeated turns, rows without a ``conv_id`` are one conversation, and other columns are ignored.
@@ -51,7 +55,7 @@ def format_windows(
     text = F.coalesce("text", F.lit(""))
     counted = estimated_tokens(text) if tokens is None else F.greatest(tokens, F.lit(0))
     turns = conversations.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         text.alias("text"),
@@ -73,6 +77,7 @@ def parse_turns(windows: DataFrame) -> DataFrame:
     return windows.select(
         "conv_id",
         "first_turn",
+        "is_last",
         F.transform(marked, parsed).alias("turns"),
         F.array_join(targets, "").alias("loss"),
         F.length("text").alias("formatted_chars"),
@@ -80,36 +85,43 @@ def parse_turns(windows: DataFrame) -> DataFrame:
 
 
 def _with_prefix_sums(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``position``, the tokens up to its ``end``, and the ``system`` turn that opens its talk."""
-    turns = turns.withColumn("segment", F.coalesce(F.floor(F.col("turn") / SEGMENT_TURNS), F.lit(2**63 - 1)))
-    order = [F.col("turn").isNull().alias("unnumbered"), "turn", "role"]
-    opening = F.struct(*order, F.when(F.col("role") == "system", F.col("text")).alias("text"), "tokens")
-    segments = turns.groupBy("conversation", "segment").agg(
-        F.count("*").alias("size"), F.sum("tokens").alias("total"), F.min(opening).alias("opening")
-    )
-    so_far = Window.partitionBy("conversation").orderBy("segment")
-    first = F.first("opening").over(so_far)
-    system = F.struct(*[first[name].alias(name) for name in ("role", "text", "tokens")])
-    offsets = segments.select(
-        "conversation",
-        "segment",
-        (F.sum("size").over(so_far) - F.col("size")).alias("turns_before"),
-        (F.sum("total").over(so_far) - F.col("total")).alias("tokens_before"),
-        F.when(first["role"] == "system", system).alias("system"),
-    )
-    within = (
-        Window.partitionBy("conversation", "segment")
-        .orderBy("turn", "role", "text", "tokens")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return turns.join(offsets, ["conversation", "segment"]).withColumns(
+    """Add each turn's ``position``, the tokens up to its ``end``, and its conversation's ``system`` turn and ``size``.
+
+    This is the only shuffle of the texts: all later steps stay within a conversation's ``segment``.
+    """
+    number = F.coalesce(F.floor(F.col("turn") / SEGMENT_TURNS), F.lit(2**63 - 1)).alias("number")
+    placed = turns.withColumn("place", F.struct("conv_id", number))
+    ordered = Window.partitionBy("conv_id", "segment").orderBy(F.asc_nulls_last("turn"), "role", "text", "tokens")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opening = F.coalesce("opening", F.first(F.struct("role", "text", "tokens")).over(so_far))
+    return attach(placed, optional={"place": _long_conversations(placed)}).withColumns(
         {
-            "position": F.col("turns_before") + F.row_number().over(within),
-            "end": F.col("tokens_before") + F.sum("tokens").over(within),
+            "position": F.coalesce("turns_before", F.lit(0)) + F.row_number().over(so_far),
+            "end": F.coalesce("tokens_before", F.lit(0)) + F.sum("tokens").over(so_far),
+            "system": F.when(opening["role"] == "system", opening),
+            "size": F.coalesce("size", F.count("*").over(everything)),
         }
     )
 
 
+def _long_conversations(placed: DataFrame) -> DataFrame:
+    """For each ``segment`` of a long conversation: what precedes it, and the whole's ``opening`` turn and ``size``."""
+    talk = F.struct("conv_id").alias("talk")
+    long = store(placed.groupBy(talk).agg(F.count("*").alias("size")).where(F.col("size") > SEGMENT_TURNS))
+    message = F.struct("role", F.when(F.col("role") == "system", F.col("text")).alias("text"), "tokens")
+    first = F.min(F.struct(F.col("turn").isNull(), "turn", message.alias("message")))["message"]
+    segments = (
+        attach(placed.select("*", talk), required={"talk": long}, spread_by="turn")
+        .groupBy("place", "size")
+        .agg(F.count("*").alias("turns"), F.sum("tokens").alias("tokens"), first.alias("first"))
+    )
+    so_far = Window.partitionBy("place.conv_id").orderBy("place.number")
+    before = [(F.sum(name).over(so_far) - F.col(name)).alias(f"{name}_before") for name in ("turns", "tokens")]
+    opening = F.first("first").over(so_far).alias("opening")
+    return store(segments.select("place", F.col("place.number").alias("segment"), *before, opening, "size"))
+
+
 def _room(budget: int) -> Column:
     """The tokens that a later window has left after the system turn."""
     return F.greatest(budget - F.coalesce("system.tokens", F.lit(0)), F.lit(1))
@@ -127,7 +139,7 @@ def _spans(turns: DataFrame, budget: int, history: int) -> DataFrame:
     start = F.col("end") - F.col("tokens")
     is_alone = (cell > 0) & (budget + cell * stride - start > room)
     turn = F.struct("position", start.alias("start"), "end", F.struct("role", "text", "tokens").alias("message"))
-    return turns.groupBy("conversation", cell, is_alone).agg(
+    return turns.groupBy("conv_id", "segment", "size", cell, is_alone).agg(
         F.min("position").alias("first_turn"),
         F.first("system").alias("system"),
         F.sort_array(F.collect_list(turn)).alias("turns"),
@@ -145,15 +157,19 @@ def _with_history(spans: DataFrame, budget: int, history: int) -> DataFrame:
     nothing = F.lit(None)
     shares = F.array(share(F.col("first_turn"), F.col("turns"), nothing), share(last["position"] + 1, nothing, tail))
     met = (
-        spans.select("conversation", "system", F.inline(shares))
-        .groupBy("conversation", "first_turn")
+        spans.select("conv_id", "segment", "size", "system", F.inline(shares))
+        .groupBy("conv_id", "segment", "size", "first_turn")
         .agg(*[F.first(name, ignorenulls=True).alias(name) for name in ("system", "own", "earlier")])
         .where(F.col("own").isNotNull())
     )
     fitting = F.filter("earlier", lambda turn: turn["start"] >= F.element_at("own", -1)["end"] - _room(budget))
-    repeated = F.when(F.col("first_turn") > 1, F.concat(F.array_compact(F.array("system")), fitting["message"]))
+    repeated = F.concat(F.array_compact(F.array("system")), F.coalesce(fitting["message"], F.array()))
     return met.select(
-        "conversation", "first_turn", repeated.otherwise(F.array()).alias("repeated"), F.col("own.message").alias("own")
+        "conv_id",
+        "first_turn",
+        (F.element_at("own", -1)["position"] == F.col("size")).alias("is_last"),
+        F.when(F.col("first_turn") > 1, repeated).otherwise(F.array()).alias("repeated"),
+        F.col("own.message").alias("own"),
     )
 
 
@@ -177,8 +193,9 @@ def _rendered(windows: DataFrame, budget: int) -> DataFrame:
     text = F.array_join(F.transform("marked", lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END))), "")
     total = F.aggregate("marked.tokens", F.lit(0).cast("long"), lambda so_far, tokens: so_far + tokens)
     return windows.withColumn("marked", F.transform(F.concat("repeated", "own"), marked)).select(
-        "conversation.conv_id",
+        "conv_id",
         "first_turn",
+        "is_last",
         F.size("repeated").alias("n_repeated"),
         total.alias("n_tokens"),
         (total > budget).alias("over_budget"),

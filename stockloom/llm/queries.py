@@ -34,26 +34,28 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations and read them back: digests of each one's turns and of its text under the loss mask."""
     transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    window = F.struct("first_turn", F.array_join(transcript, "").alias("transcript"), "loss")
-    gathered = (
+    texts = {"turns": F.array_join(transcript, ""), "loss": F.col("loss")}
+    # A conversation of one window is digested where it lies. Only the others' texts have to be brought together.
+    is_whole = (F.col("first_turn") == 1) & F.col("is_last")
+    parts = [F.when(is_whole, F.sha2(text, 256)).otherwise(text).alias(name) for name, text in texts.items()]
+    windows = F.sort_array(F.collect_list(F.struct("first_turn", *parts)))
+
+    def digest(name: str) -> Column:
+        joined = F.array_join(windows[name], "")
+        return F.when(F.count("*") == 1, joined).otherwise(F.sha2(joined, 256)).alias(f"{name}_sha256")
+
+    return (
         chat.parse_turns(chat.format_windows(conversations))
         .groupBy("conv_id")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
+            digest("turns"),
+            F.sum(F.length("loss")).alias("loss_chars"),
+            digest("loss"),
             F.sum("formatted_chars").alias("formatted_chars"),
-            F.sort_array(F.collect_list(window)).alias("windows"),
+            F.count("*").alias("n_windows"),
         )
     )
-    loss = F.array_join("windows.loss", "")
-    return gathered.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("windows.transcript", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
-        F.size("windows").alias("n_windows"),
-    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +120,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     vectors = open_tables(spark, data_dir).read("embeddings")
     vectors = vectors.withColumn("embedding", F.transform("embedding", quantised))
-    found = nearest.top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
-    return found.withColumn("score", F.col("score").try_cast("long"))
+    return nearest.top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,13 +43,14 @@ def test_a_short_conversation_is_one_window(spark):
     assert [window.text[span.start :][: span.length] for span in window.loss_spans] == ["Hi 🙂"]
 
 
-@pytest.mark.parametrize(("budget", "history"), [(120, 40), (120, 0), (60, 500), (1, 1)])
-def test_windows_keep_the_budget_the_system_turn_and_each_target_once(spark, at_scale, budget, history):
+@pytest.mark.parametrize(("budget", "history", "segment"), [(120, 40, 4096), (120, 0, 4096), (60, 500, 9), (1, 1, 9)])
+def test_windows_keep_the_budget_the_system_turn_and_each_target_once(spark, monkeypatch, budget, history, segment):
+    monkeypatch.setattr(chat, "SEGMENT_TURNS", segment)
     draw, talks = random.Random(budget), {}
     for conv_id in range(20):
         roles = ["system"] * (conv_id % 2) + ["user", "assistant"] * draw.randint(1, 25)
         talks[conv_id] = [(role, f"{n}" + "x" * draw.choice([0, 3, 9, 20, 45, 130])) for n, role in enumerate(roles)]
-    rows = [(conv_id, 1000 * n, *turn) for conv_id, turns in talks.items() for n, turn in enumerate(turns)]
+    rows = [(key, n * 10 ** (key % 5), *turn) for key, turns in talks.items() for n, turn in enumerate(turns)]
     formatted = chat.format_windows(local_frame(spark, rows, TURNS), budget, history, F.length("text"))
 
     def cost(turns):
@@ -69,19 +70,26 @@ def test_windows_keep_the_budget_the_system_turn_and_each_target_once(spark, at_
         assert targets == [text for role, text in own if role == "assistant"]
         assert window.first_turn == len(earlier) + 1
         earlier += own
+        assert window.is_last == (earlier == talks[window.conv_id])
         repeats += len(repeated)
     assert seen == talks
     assert (repeats > 0) == (history > 1)
 
 
+def test_the_texts_are_shuffled_once(spark):
+    assert plan_of(chat.format_windows(local_frame(spark, ODD_TURNS, TURNS))).count("hashpartitioning") == 1
+
+
 def test_no_turns_give_no_windows(spark):
     assert chat.format_windows(local_frame(spark, [], TURNS)).collect() == []
 
 
-@pytest.mark.parametrize("source", ["odd", "generated"])
-def test_conversations_are_read_back_whole_without_python(spark, generated_dir, source):
+@pytest.mark.parametrize("source", ["odd", "segmented", "generated"])
+def test_conversations_are_read_back_whole_without_python(spark, at_scale, monkeypatch, generated_dir, source):
+    if source == "segmented":
+        monkeypatch.setattr(chat, "SEGMENT_TURNS", 2)
     odd = with_clashing_columns(local_frame(spark, ODD_TURNS, TURNS))
-    turns = odd if source == "odd" else spark.read.parquet(f"{generated_dir}/conversations.parquet")
+    turns = odd if source != "generated" else spark.read.parquet(f"{generated_dir}/conversations.parquet")
     expected = duckdb.from_arrow(turns.toArrow()).query("conversations", sql.CONVERSATION_DIGESTS)
     digests = queries.conversation_digests(turns)
     assert_rows(digests.select(expected.columns), expected.fetchall())
