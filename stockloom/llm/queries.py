@@ -97,7 +97,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages and assemble the captures again: each page's payload digest, and the page it revisits."""
     folder = scratch_path(spark, "archives")
     warc.write_archives(open_tables(spark, data_dir).read("pages"), folder)
-    return warc.assemble(read_records(spark, folder)).select(
+    return warc.assemble(read_records(spark, folder), keep_payloads=False).select(
         warc.metadata_field(F.col("metadata"), "page-id").cast("long").alias("page_id"),
         F.coalesce("original.response.payload_bytes", "response.payload_bytes").alias("payload_bytes"),
         F.coalesce("original.response.payload_sha1", "response.payload_sha1").alias("payload_digest"),

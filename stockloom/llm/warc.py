@@ -18,6 +18,11 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 CAPTURE_TYPES = ["response", "revisit", "resource"]
 COMPANION_TYPES = ["request", "metadata"]
 
+# What each nested record of a capture holds.
+RECORD_FIELDS = (
+    "record_id record_type target_uri date warc_headers http_headers payload payload_bytes payload_sha1".split()
+)
+
 _CRLF = "\r\n"
 
 
@@ -27,7 +32,8 @@ def write_archives(
     """Write a request, a response and a metadata record for each row of ``page_id``, ``url`` and ``html``.
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the largest page id is stored, and the others
-    are revisit records that refer to it. The files in the new ``folder`` are gzipped WARC 1.1, committed by Spark.
+    are revisit records that refer to it. The files in the new ``folder`` are gzipped WARC 1.1. Spark's text writer
+    commits them, so they end in ``.txt.gz``.
 
     Null html is an empty payload, a null url is ``about:blank``, and a null id is the smallest and is left out of
     the metadata. Repeated rows give repeated records, other columns are ignored, and no rows give no records.
@@ -52,48 +58,45 @@ def write_archives(
     transactions.write.options(**options).text(folder, compression="gzip", lineSep=_CRLF * 2)
 
 
-def assemble(records: DataFrame) -> DataFrame:
+def assemble(records: DataFrame, keep_payloads: bool = True) -> DataFrame:
     """One row per response, revisit or resource record, with the records that belong to it.
 
     The columns are the ``capture_id``, that record as ``response``, the arrays ``requests`` and ``metadata``, and
     for a revisit the ``original`` capture's ``response`` and ``metadata``, or null if the archives lack it.
     Records are joined by ``WARC-Concurrent-To``, whichever of them names the other and whatever files they are in;
     metadata may also name a request. Those that reach no capture get a row without a response, so none is lost.
+    Without ``keep_payloads``, a response keeps only the size and digest that were measured on its payload.
 
     A repeated capture gives repeated rows, and a repeated companion is listed once. Captures without an id stand
     alone. Other record types, such as ``warcinfo``, and other columns are ignored.
     """
-    names = ["record_id", "record_type", "target_uri", "date", "warc_headers", "http_headers"]
-    fields = [*names, "payload", "payload_bytes", "payload_sha1"]
-    is_capture = F.col("record_type").isin(CAPTURE_TYPES)
+    is_capture = F.col("record_type").isin(CAPTURE_TYPES).alias("is_capture")
     known = records.where(F.col("record_type").isin(CAPTURE_TYPES + COMPANION_TYPES))
-    stored = store(known.select(*fields, "refers_to", "concurrent_to", is_capture.alias("is_capture")), "is_capture")
+    known = known.withColumn("payload", F.when(F.lit(keep_payloads) | ~is_capture, F.col("payload")))
+    record = F.struct(*RECORD_FIELDS).alias("record")
+    stored = store(known.select("record_id", "refers_to", "concurrent_to", record, is_capture), "is_capture")
     captures, companions = stored.where("is_capture"), stored.where("NOT is_capture")
 
     def listed(record_type: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col("record_type") == record_type, F.struct(*names, "payload"))))
+        return F.sort_array(F.collect_set(F.when(F.col("record.record_type") == record_type, F.col("record"))))
 
-    escorts = (
+    escorts = store(
         companions.join(_memberships(captures, companions), "record_id", "left")
-        .groupBy(F.coalesce("capture_id", "record_id", F.sha1("warc_headers")).alias("capture_id"))
-        .agg(F.array_distinct(listed("request")).alias("requests"), F.array_distinct(listed("metadata")).alias("metadata"))
+        .groupBy(F.coalesce("capture_id", "record_id", F.sha1("record.warc_headers")).alias("capture_id"))
+        .agg(listed("request").alias("requests"), listed("metadata").alias("metadata"))
     )
-    whole = captures.withColumn("capture_id", F.col("record_id")).join(escorts, "capture_id", "full")
-    whole = whole.withColumns({name: F.coalesce(name, F.array()) for name in ("requests", "metadata")})
+    requests, metadata = (F.coalesce(name, F.array()).alias(name) for name in ("requests", "metadata"))
+    responses = captures.select(F.col("record_id").alias("capture_id"), F.col("record").alias("response"), "refers_to")
 
-    revisited = store(captures.where(F.col("refers_to").isNotNull()).select(F.col("refers_to").alias("capture_id")).distinct())
+    revisited = {"capture_id": store(captures.select(F.col("refers_to").alias("capture_id")).dropna().distinct())}
     originals = (
-        attach(captures.withColumn("capture_id", F.col("record_id")), required={"capture_id": revisited})
+        attach(responses, required=revisited)
         .dropDuplicates(["capture_id"])
-        .join(escorts, "capture_id", "left")
-        .select(
-            F.col("capture_id").alias("refers_to"),
-            F.struct(F.struct(*fields).alias("response"), F.coalesce("metadata", F.array()).alias("metadata")).alias("original"),
-        )
+        .join(attach(escorts, required=revisited), "capture_id", "left")
+        .select(F.col("capture_id").alias("refers_to"), F.struct("response", metadata).alias("original"))
     )
-    resolved = attach(whole, optional={"refers_to": store(originals)}, spread_by="capture_id")
-    response = F.when(F.col("record_type").isNotNull(), F.struct(*fields))
-    return resolved.select("capture_id", response.alias("response"), "requests", "metadata", "original")
+    resolved = attach(responses, optional={"refers_to": store(originals)}, spread_by="capture_id")
+    return resolved.join(escorts, "capture_id", "full").select("capture_id", "response", requests, metadata, "original")
 
 
 def metadata_field(metadata: Column, name: str) -> Column:
@@ -104,16 +107,17 @@ def metadata_field(metadata: Column, name: str) -> Column:
 
 def _memberships(captures: DataFrame, companions: DataFrame) -> DataFrame:
     """The ``capture_id`` that each companion's ``record_id`` reaches, directly or through one other companion."""
-    named = companions.select("record_id", F.explode("concurrent_to").alias("named"))
+    named = companions.select("record_id", F.explode("concurrent_to").alias("named")).distinct()
     own = captures.select(
         F.explode(F.array_append("concurrent_to", F.col("record_id"))).alias("record_id"),
         F.col("record_id").alias("capture_id"),
     )
 
     def naming(members: DataFrame) -> DataFrame:
-        return named.join(members.withColumnRenamed("record_id", "named"), "named").select("record_id", "capture_id")
+        targets = members.withColumnRenamed("record_id", "named").distinct()
+        return named.join(targets, "named").select("record_id", "capture_id")
 
-    return own.union(naming(own.union(naming(own))))
+    return store(own.union(naming(own.union(naming(own)))).distinct())
 
 
 def _transaction(date: str) -> Column:
