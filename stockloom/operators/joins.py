@@ -27,6 +27,10 @@ MIN_HOT_KEY_SIGHTINGS = 3
 
 _SALT = "_salt"
 
+# Measured sizes serve as table statistics: each holds while the same plan reads the same, unchanged files.
+MAX_REMEMBERED_SIZES = 1000
+_measured_sizes: dict[tuple, int] = {}
+
 
 def attach(
     facts: DataFrame,
@@ -135,14 +139,20 @@ def _broadcast_verdict(dimension: DataFrame) -> bool | None:
     """
     spark = dimension.sparkSession
     threshold = _byte_count(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    stored = 0
+    stored, files = 0, {}
     for file in dimension.inputFiles():
-        stored += SharedPath(spark, unquote(file)).size()
+        files[file] = SharedPath(spark, unquote(file)).size_and_time()
+        stored += files[file][0]
         if stored > threshold * MAX_MEASURED_THRESHOLDS:
             return None
     if not stored:
         return None
-    return _row_bytes(dimension.coalesce(1) if stored <= threshold else dimension) <= threshold * FILE_COMPRESSION
+    key = (dimension.semanticHash(), tuple(dimension.dtypes), frozenset(files.items()))
+    if (size := _measured_sizes.get(key)) is None:
+        if len(_measured_sizes) >= MAX_REMEMBERED_SIZES:
+            _measured_sizes.clear()
+        size = _measured_sizes[key] = _row_bytes(dimension.coalesce(1) if stored <= threshold else dimension)
+    return size <= threshold * FILE_COMPRESSION
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: Mapping, spread_by: str) -> DataFrame:

@@ -17,8 +17,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        return self._files.getFileStatus(self._path).getLen()
+    def size_and_time(self) -> tuple[int, int]:
+        """The length of this file, and when it was last changed."""
+        status = self._files.getFileStatus(self._path)
+        return status.getLen(), status.getModificationTime()
 
     def children(self) -> list[str]:
         """The sorted names inside this folder; none if it does not exist."""
