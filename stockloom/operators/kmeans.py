@@ -76,8 +76,7 @@ def _draw_centres(points: DataFrame, centres: list[np.ndarray]) -> np.ndarray:
     def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix, lots = map(_as_matrix, batch.columns)
-            gaps = [[np.square(matrix - centre).sum(axis=1) for centre in earlier] for earlier in centres]
-            rates = np.min(gaps, axis=0).T if centres else np.ones_like(lots)
+            rates = _squared_gaps(matrix, np.stack(centres, axis=1)) if centres else np.ones_like(lots)
             waits = np.divide(-np.log1p(-lots), rates, out=np.full_like(lots, np.inf), where=rates > 0)
             winners = list(matrix[waits.argmin(axis=0)])
             yield pa.record_batch({"start": np.arange(len(winners)), "wait": waits.min(axis=0), "point": winners})
@@ -120,5 +119,12 @@ def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin(np.square(centres).sum(axis=2) - 2 * products, axis=2)
 
 
+def _squared_gaps(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each point and start, the squared distance to the closest centre. What is only rounding counts as 0."""
+    squares = np.einsum("ij,ij->i", matrix, matrix)[:, None, None] + np.square(centres).sum(axis=2)
+    gaps = squares - 2 * np.tensordot(matrix, centres, axes=(1, 2))
+    return np.where(gaps > 1e-12 * squares, gaps, 0).min(axis=2)
+
+
 def _as_matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
