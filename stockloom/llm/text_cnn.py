@@ -1,8 +1,9 @@
 """A convolutional text classifier (Kim, 2014) over hashed word embeddings.
 
-A word's vector is the sum of two rows of a hashed table: one for the word and one for its first letters, which
-inflected forms share. Filters of several widths slide over the whole text, each keeps its strongest response, and a
-logistic layer weighs those. Only rows that training has met are stored; all others are zero.
+A word's vector is the sum of a few rows of a hashed table: one for the word and one for each of its stems, which
+inflected forms share. Filters of several widths slide over the whole text, each keeps its strongest responses
+(k-max pooling; Kalchbrenner et al., 2014), and a logistic layer weighs those. So several hints count for more than a
+lone one. Only rows that training has met are stored; all others are zero.
 """
 
 import io
@@ -17,12 +18,16 @@ import pyarrow.compute as pc
 from stockloom.llm.arrays import Lists, running_total, split_words, starts_run, text_hashes
 
 HASH_BITS = 30
-STEM_LETTERS = 4
+STEM_LETTERS = (5, 7)
 DIMENSIONS = 8
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 4
 SPAN = max(FILTER_WIDTHS)
 
+# The responses that a filter keeps of a text. Those within the gap count as one, so repeating a word adds nothing.
+PEAKS = 3
+PEAK_GAP = 1e-4
+
 # The windows that are convolved at a time, however long a text is.
 WINDOWS_PER_STEP = 1 << 14
 
@@ -32,13 +37,13 @@ EPOCHS = 4
 MIN_STEPS = 300
 TEXTS_PER_STEP = 32
 LEARNING_RATE = 0.1
-EMBEDDING_RATE = 0.05
+EMBEDDING_RATE = 0.01
 WORD_DROPOUT = 0.3
-BLAME_ROUNDS = 8
+BLAME_ROUNDS = 4
 
 
 class HashedTexts(NamedTuple):
-    """The word codes of several texts, and for each code the hash buckets of the word and of its stem."""
+    """The word codes of several texts, and for each code the hash buckets of the word and of its stems."""
 
     codes: Lists
     buckets: np.ndarray
@@ -48,9 +53,12 @@ def hash_texts(texts: pa.Array) -> HashedTexts:
     """Words are runs of letters and digits, in lower case."""
     chunks = split_words(texts)
     words = chunks.rewritten(pc.replace_substring_regex(pc.utf8_lower(chunks.distinct), r"[^\pL\pM\pN]+", " "))
-    stems = pc.utf8_slice_codeunits(words.distinct, 0, STEM_LETTERS).dictionary_encode()
-    hashes = np.stack([text_hashes(words.distinct), ~text_hashes(stems.dictionary)[stems.indices.to_numpy()]], axis=1)
-    return HashedTexts(words.codes, (hashes >> (64 - HASH_BITS)).astype(np.int32))
+    hashes = [text_hashes(words.distinct)]
+    for letters in STEM_LETTERS:
+        stems = pc.utf8_slice_codeunits(words.distinct, 0, letters).dictionary_encode()
+        # An odd factor for each length keeps a short word and its stems in different rows.
+        hashes.append((text_hashes(stems.dictionary) * np.uint64(2 * letters + 1))[stems.indices.to_numpy()])
+    return HashedTexts(words.codes, (np.stack(hashes, axis=1) >> (64 - HASH_BITS)).astype(np.int32))
 
 
 @dataclass
@@ -76,21 +84,25 @@ class TextCnn:
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text."""
         codes, buckets = hash_texts(texts)
-        vectors = self.embeddings[self.rows_of(buckets)].sum(axis=1)
+        vectors = self.word_vectors(self.rows_of(buckets))
         padded, edges = _padded(codes, len(vectors))
         vectors = np.vstack([vectors, self.embeddings[-1]])
-        pooled = np.full((len(texts), len(self.kernels)), -np.inf)
+        pooled = np.full((len(texts), PEAKS, len(self.kernels)), -np.inf, vectors.dtype)
         for start in range(0, edges[-1], WINDOWS_PER_STEP):
             responses = self.responses(vectors.take(padded[start : start + WINDOWS_PER_STEP + SPAN - 1], axis=0))
             rows = slice(np.searchsorted(edges, start, "right") - 1, np.searchsorted(edges, start + responses.shape[1]))
-            strongest = np.maximum.reduceat(responses, np.maximum(edges[rows] - start, 0), axis=1)
-            pooled[rows] = np.maximum(pooled[rows], strongest.T)
+            # The first text may have begun in an earlier step, so its peaks so far compete again.
+            responses = np.hstack([pooled[rows.start].T, responses])
+            pooled[rows] = _peaks(responses, np.append(0, edges[rows][1:] - start + PEAKS))
         return self.output(pooled)[1]
 
     def rows_of(self, buckets: np.ndarray) -> np.ndarray:
         found = pc.index_in(buckets.ravel(), pa.array(self.buckets))
         return found.fill_null(len(self.buckets)).to_numpy().reshape(buckets.shape)
 
+    def word_vectors(self, rows: np.ndarray) -> np.ndarray:
+        return sum(self.embeddings.take(column, axis=0) for column in rows.T)
+
     def responses(self, vectors: np.ndarray) -> np.ndarray:
         """Every filter's response to the window that starts at each position."""
         count = len(vectors) - SPAN + 1
@@ -99,11 +111,11 @@ class TextCnn:
     def output(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hidden layer and the probability that follow from each text's strongest responses."""
         hidden = np.maximum(pooled + self.kernel_bias, 0)
-        return hidden, 0.5 + 0.5 * np.tanh((hidden.astype(np.float64) @ self.weights + self.bias) / 2)
+        return hidden, 0.5 + 0.5 * np.tanh((np.tensordot(hidden, self.weights) + self.bias) / 2)
 
 
 def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> TextCnn:
-    """Fit all layers by stochastic gradient descent. Each text is given as the bucket pairs of its words."""
+    """Fit all layers by stochastic gradient descent. Each text is given as the buckets of its words."""
     random = np.random.default_rng(seed)
     model = _initial_model(texts, labels, random)
     if not texts:
@@ -130,17 +142,30 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> TextCnn
 def gradients(model: TextCnn, rows: Lists, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Of the mean log loss: the dense layers' gradients, the embedding rows that won a pooling, and theirs."""
     padded, edges = _padded(rows, len(model.buckets))
-    vectors = model.embeddings.take(padded[:, 0], axis=0) + model.embeddings.take(padded[:, 1], axis=0)
+    vectors = model.word_vectors(padded)
     responses = model.responses(vectors)
-    winners = np.stack([start + responses[:, start:stop].argmax(axis=1) for start, stop in pairwise(edges)])
-    hidden, probability = model.output(responses[np.arange(len(responses)), winners])
+    pooled = _peaks(responses, edges[:-1])
+    texts = zip(pooled, pairwise(edges))
+    winners = np.stack([start + (responses[:, start:stop] == own[..., None]).argmax(2) for own, (start, stop) in texts])
+    hidden, probability = model.output(pooled)
 
     error = (probability - labels) / len(labels)
-    at_filters = error[:, None] * model.weights * (hidden > 0)
-    windows = winners[:, :, None] + np.arange(SPAN)
-    at_kernels = np.einsum("bf,bftd->ftd", at_filters, vectors[windows]) * _taps()
-    at_rows = (at_filters[:, :, None, None] * model.kernels)[:, :, :, None, :]
-    return [at_kernels, at_filters.sum(axis=0), error @ hidden, error.sum(keepdims=True)], padded[windows], at_rows
+    at_filters = error[:, None, None] * model.weights * (hidden > 0)
+    windows = winners[..., None] + np.arange(SPAN)
+    at_kernels = np.einsum("bkf,bkftd->ftd", at_filters, vectors[windows]) * _taps()
+    at_rows = (at_filters[..., None, None] * model.kernels)[..., None, :]
+    dense = [at_kernels, at_filters.sum(axis=(0, 1)), np.tensordot(error, hidden, 1), error.sum(keepdims=True)]
+    return dense, padded[windows], at_rows
+
+
+def _peaks(responses: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Per text, rank and filter: the strongest distinct responses, and minus infinity where there are no more."""
+    sizes = np.diff(starts, append=responses.shape[1])
+    peaks = [np.maximum.reduceat(responses, starts, axis=1)]
+    while len(peaks) < PEAKS:
+        responses = np.where(responses < np.repeat(peaks[-1] - PEAK_GAP, sizes, axis=1), responses, -np.inf)
+        peaks.append(np.maximum.reduceat(responses, starts, axis=1))
+    return np.stack(peaks).transpose(2, 0, 1)
 
 
 def _padded(lists: Lists, blank: int) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +192,8 @@ def _initial_model(texts: list[np.ndarray], labels: np.ndarray, random: np.rando
     kernels[:, 0, 0] += 1
     share = (labels.sum() + 0.1) / (len(labels) + 1)
     prior = np.log([share / (1 - share)])
-    return TextCnn(buckets, embeddings, kernels, np.zeros(len(kernels)), np.full(len(kernels), 0.5), prior)
+    weights = np.full((PEAKS, len(kernels)), 0.5 / PEAKS)
+    return TextCnn(buckets, embeddings, kernels, np.zeros(len(kernels)), weights, prior)
 
 
 def _blame(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

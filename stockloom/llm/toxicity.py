@@ -61,8 +61,8 @@ def classify(documents: DataFrame, labels: DataFrame, model: TextCnn | None = No
     """Per document: ``doc_id``, the ``score`` of its whole text, its language's ``threshold``, and ``flagged``.
 
     Without a ``model``, one is fitted to the labels. A score that reaches the threshold is flagged. A null text
-    scores as an empty one, and null is a language of its own. Every row gives one row, also if it is repeated or
-    has no id; other columns are ignored, and no rows give no rows.
+    scores as an empty one. Null is a language of its own, and without a ``lang`` column all rows have it. Every row
+    gives one row, also if it is repeated or has no id; other columns are ignored, and no rows give no rows.
     """
     flagged = _flag(documents, labels, model, F.struct(F.col("doc_id").cast("long").alias("doc_id")))
     return flagged.select("row.doc_id", "score", "threshold", "flagged")
@@ -108,11 +108,12 @@ def _flag(documents: DataFrame, labels: DataFrame, model: TextCnn | None, carrie
         network = TextCnn.from_bytes(saved.value)
         return pa.array(np.concatenate([network.score(texts[rows]) for rows in byte_slices(texts, BATCH_BYTES)]))
 
+    language = F.coalesce("lang", F.lit("")) if "lang" in documents.columns else F.lit("")
     scores = store(
         documents.select(
             carried.alias("row"),
             F.col("doc_id").cast("long"),
-            F.coalesce("lang", F.lit("")).alias("lang"),
+            language.alias("lang"),
             F.arrow_udf(score, "double")("text").alias("score"),
         )
     )

@@ -39,6 +39,15 @@ def test_unseen_texts_are_told_apart_wherever_the_insult_stands(model):
     assert model.score(pa.array([prose(n, 42) for n in range(500, 530)] + [long_text, "", None])).max() < 0.5
 
 
+def test_different_hints_add_up_and_a_repeated_one_does_not():
+    words = hashed(INSULTS)
+    buckets, embeddings = np.array([word[0, 0] for word in words]), np.float32([[1.0], [0.9], [0.8], [0]])
+    kernels, weights = np.eye(text_cnn.SPAN, 1, dtype=np.float32)[None], np.ones((text_cnn.PEAKS, 1))
+    model = text_cnn.TextCnn(buckets, embeddings, kernels, np.zeros(1), weights, np.zeros(1))
+    scores = model.score(pa.array(["", INSULTS[0], f"{INSULTS[0]} " * 9, " and ".join(INSULTS)]))
+    assert np.log(scores / (1 - scores)) == pytest.approx([0, 1, 1, 2.7])
+
+
 def test_a_saved_model_scores_the_same(model):
     texts = pa.array([insulting(1), prose(2, 30)])
     assert text_cnn.TextCnn.from_bytes(model.to_bytes()).score(texts).tolist() == model.score(texts).tolist()
@@ -91,6 +100,12 @@ def test_odd_rows_are_all_scored_and_only_toxic_ones_go(spark, model):
     assert Counter(kept.collect()) == Counter(documents_frame(spark, ODD_DOCUMENTS).collect())
 
 
+def test_documents_need_no_language(spark, model):
+    documents = documents_frame(spark, [(1, insulting(1)), (2, prose(2, 42))]).drop("lang")
+    kept = toxicity.keep_harmless(documents, local_frame(spark, [], LABELS), model)
+    assert [row.doc_id for row in kept.collect()] == [2]
+
+
 def test_nothing_is_flagged_without_labels(spark, odd_documents, no_documents):
     labels = local_frame(spark, [], LABELS)
     assert [row.flagged for row in toxicity.classify(odd_documents, labels).collect()] == [False] * len(ODD_DOCUMENTS)
