@@ -26,10 +26,13 @@ TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr
 
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX = "[0-9A-Fa-f]"
+_BYTE, _HEXTET = f"{_HEX}{{2}}", f"{_HEX}{{1,4}}+"
 _GIVEN = f"(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)})"
 _TITLE = f"(?:{'|'.join(TITLES)})"
 _NAME = r"(?:[OD]['’]|Ma?c(?=\p{Lu}))?\p{Lu}\p{Ll}{1,40}+(?:-\p{Lu}\p{Ll}{1,40}+){0,3}"
 _KEY_PREFIX = r"(?:gh[pousr]_|xox[abp]-|sk_live_|sk-)"
+_PEM_LABEL = r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----"
 _SECRET_LABEL = (
     r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)["']?[ \t]{0,3}(?:=|:(?=[ \t]{0,3}\S{0,64}?\d))"""
     r"""[ \t]{0,3}["']?"""
@@ -48,10 +51,25 @@ KINDS = (
     Kind("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
     Kind("secret", _SECRET_LABEL + r"""[^\s"']{5,}[\p{L}\p{N}]""", _SECRET_LABEL),
     Kind("access_key", rf"A[KS]IA[0-9A-Z]{{16}}|{_KEY_PREFIX}[\w-]{{20,}}+", f"A[KS]IA|{_KEY_PREFIX}"),
+    Kind("web_token", r"(?<![_-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+", r"eyJ[\w-]++\.eyJ"),
+    Kind(
+        "private_key",
+        _PEM_LABEL + r"(?:\s++[A-Za-z0-9+/=]{16,}+)++(?:\s++[A-Za-z0-9+/=]++(?=\s*+(?:-----|\z)))?",
+        _PEM_LABEL,
+    ),
     Kind("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"),
     Kind("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     Kind("ssn", r"\d{3}-\d{2}-\d{4}"),
     Kind("ip_address", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
+    Kind(
+        "ipv6_address",
+        rf"(?={_HEX}{{4}}:)(?=\D{{0,3}}\d)(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})",
+        f"{_HEXTET}:",
+    ),
+    Kind(
+        "mac_address",
+        rf"(?={_BYTE}[:-])(?<![:-]{_BYTE}[:-])(?![\d:-]{{17}})(?:{_BYTE}[:-]){{5}}{_BYTE}(?![:-]{_BYTE})",
+    ),
     Kind(
         "phone",
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
@@ -62,7 +80,10 @@ KINDS = (
 NAME_KINDS = (Kind("given_name", _GIVEN), Kind("surname", _NAME))
 
 # Numbers that are the same entity however their characters are grouped.
-GROUPED_KINDS = ["iban", "card", "ssn", "phone"]
+GROUPED_KINDS = ["iban", "card", "ssn", "phone", "mac_address"]
+
+# Addresses that are the same entity in capitals.
+CASELESS_KINDS = ["email", "ipv6_address", "mac_address"]
 
 # A name needs evidence: a given name has a surname after it, and a surname has a title or a given name before it.
 _NAME_IN_CONTEXT = (
@@ -97,7 +118,8 @@ def describe(mentions: Column) -> Column:
 
 def identity(kind: Column, value: Column) -> Column:
     """The form in which all spellings of one entity agree."""
-    return F.when(kind.isin(GROUPED_KINDS), alphanumeric(value)).when(kind == "email", F.lower(value)).otherwise(value)
+    compact = F.when(kind.isin(GROUPED_KINDS), alphanumeric(value)).otherwise(value)
+    return F.when(kind.isin(CASELESS_KINDS), F.lower(compact)).otherwise(compact)
 
 
 def alphanumeric(text: Column) -> Column:

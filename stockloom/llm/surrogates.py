@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockloom.llm.entities import GIVEN_NAMES, GROUPED_KINDS, alphanumeric, iban_remainder, luhn_sum
+from stockloom.llm.entities import CASELESS_KINDS, GIVEN_NAMES, GROUPED_KINDS, alphanumeric, iban_remainder, luhn_sum
 
 # A class of characters, and the first and last of those that may stand in for it.
 ALPHABETS = (
@@ -55,7 +55,7 @@ def surrogate(kind: Column, original: Column, seed: Column, extra: int) -> Colum
 
 
 def spelled_like(kind: Column, stand_in: Column, value: Column) -> Column:
-    """A stand-in with the grouping or the capitals that one mention of its original has."""
+    """A stand-in with the grouping and the capitals that one mention of its original has."""
 
     def grouped(character: Column, index: Column) -> Column:
         place = F.length(alphanumeric(F.left(value, index + 1)))
@@ -65,11 +65,10 @@ def spelled_like(kind: Column, stand_in: Column, value: Column) -> Column:
         return F.when(F.substr(value, index + 1, F.lit(1)).rlike(r"\p{Lu}"), F.upper(character)).otherwise(character)
 
     surplus = F.substr(stand_in, F.length(alphanumeric(value)) + 1)
-    return (
-        F.when(kind.isin(GROUPED_KINDS), F.concat_ws("", F.transform(F.split(value, ""), grouped), surplus))
-        .when(kind == "email", F.array_join(F.transform(F.split(stand_in, ""), cased), ""))
-        .otherwise(stand_in)
-    )
+    in_groups = F.concat_ws("", F.transform(F.split(value, ""), grouped), surplus)
+    laid_out = F.when(kind.isin(GROUPED_KINDS), in_groups).otherwise(stand_in)
+    in_capitals = F.array_join(F.transform(F.split(laid_out, ""), cased), "")
+    return F.when(kind.isin(CASELESS_KINDS), in_capitals).otherwise(laid_out)
 
 
 def _draw(choices: Column | int, seed: Column, *place: Column | int) -> Column:
@@ -82,7 +81,7 @@ def _pick(options: Column, seed: Column, *place: Column | int) -> Column:
 
 def _scrambled(text: Column, seed: Column) -> Column:
     """Every letter and digit replaced by one of its own script and case. Hexadecimal text stays hexadecimal."""
-    is_hexadecimal = F.left(text, F.lit(256)).rlike(r"\A[0-9a-f]++\z")
+    is_hexadecimal = F.left(text, F.lit(256)).rlike(r"\A[0-9a-f:]++\z")
 
     def replaced(character: Column, index: Column) -> Column:
         code = F.when(character.rlike("[a-f]") & is_hexadecimal, ord("a") + _draw(6, seed, index))
