@@ -34,6 +34,7 @@ class CoverTree:
         self.centre, self.radius = np.array(centres), np.array(radii)
         self.longest = np.array([self.norms[members].max() for members in self.members])
         self.is_leaf = np.array([not len(children) for children in self.children])
+        self.is_one_point = [not (radius or np.ptp(points[each], 0).any()) for each, radius in zip(self.members, radii)]
 
     def _cover(self, members: np.ndarray, centre: int, distances: np.ndarray) -> dict[int, np.ndarray]:
         """Add the farthest point as a centre until all are covered. Equal points cannot be split, and give none."""
@@ -73,7 +74,9 @@ class DualTreeSearch:
                 opened = [data.children[node] for node in inner]
                 pending.append((group, np.concatenate([nodes[data.is_leaf[nodes]], *opened])))
             else:
-                self._scan(queries.members[group], nodes, bounds)
+                # A leaf of equal queries can be of any size, so its scores are held for a few at a time.
+                for start in range(0, len(queries.members[group]), LEAF_POINTS):
+                    self._scan(queries.members[group][start : start + LEAF_POINTS], nodes, bounds)
 
     def _promising(self, group: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The data nodes whose best possible score reaches the group's worst kth score, best first, with that bound."""
@@ -96,7 +99,12 @@ class DualTreeSearch:
         done = 0
         while done < (useful := np.count_nonzero(bounds >= self.scores[rows, -1].min())):
             start, done = done, min(useful, 4 * done + 4)
-            self._score(rows, np.concatenate([self._data.members[leaf] for leaf in leaves[start:done]]))
+            self._score(rows, np.concatenate([self._contenders(leaf) for leaf in leaves[start:done]]))
+
+    def _contenders(self, leaf: int) -> np.ndarray:
+        """Equal points tie for every query, and ties go to the earlier, so only the first of them can be found."""
+        members = self._data.members[leaf]
+        return members[: self._k + self._most_excluded] if self._data.is_one_point[leaf] else members
 
     def _score(self, rows: np.ndarray, points: np.ndarray) -> None:
         fresh = self._queries.points[rows] @ self._data.points[points].T

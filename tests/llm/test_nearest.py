@@ -39,6 +39,17 @@ def test_the_search_prunes_most_pairs_and_loses_no_tie(dimensions, k):
     assert search.evaluated < scores.size / 4
 
 
+def test_a_vector_that_fills_a_third_of_the_rows_is_not_compared_with_all_its_copies():
+    points = clustered(3, 6000, 8)
+    points[::3] = 2 * np.abs(points).max()
+    ids = np.arange(len(points)) // 2
+    search = DualTreeSearch(CoverTree(points[::4]), ids[::4], CoverTree(points), ids, 20)
+    scores = np.where(ids[::4, None] == ids, -np.inf, points[::4] @ points.T)
+    assert (search.found == np.argsort(-scores, axis=1, kind="stable")[:, :20]).all()
+    copies = DualTreeSearch(CoverTree(points[::3]), ids[::3], CoverTree(points[::3]), ids[::3], 20)
+    assert copies.evaluated == 2000 * 21
+
+
 def test_odd_vectors_have_defined_results_in_any_blocks(spark):
     usable = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [2.0]), (4, []), (5, [-1.0, 3.0, 9.0])]
     unusable = [(6, None), (7, [None, 1.0]), (8, [math.nan, 1.0]), (9, [-math.inf, 1.0]), (None, [9.0, 9.0])]
