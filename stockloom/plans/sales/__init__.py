@@ -22,6 +22,7 @@ from stockloom.plans.sales.margins import (
     profit_influencers,
     sku_scorecard,
 )
+from stockloom.plans.sales.markdowns import discount_depth, return_rates
 from stockloom.plans.sales.overview import (
     approx_distinct_buyers,
     executive_card,
@@ -49,6 +50,7 @@ __all__ = [
     "category_month_revenue",
     "category_profit",
     "demand_forecast",
+    "discount_depth",
     "executive_card",
     "feature_correlation",
     "last_named_brand_revenue",
@@ -61,6 +63,7 @@ __all__ = [
     "price_response",
     "profit_influencers",
     "report_model_refresh",
+    "return_rates",
     "revenue_decomposition",
     "revenue_mom",
     "revenue_trend",

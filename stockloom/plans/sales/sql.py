@@ -261,3 +261,22 @@ FROM (
     SELECT brand_name, sum(total_amount) AS revenue FROM {MODEL_LINES}
     WHERE brand_name IS NOT NULL AND total_amount IS NOT NULL GROUP BY 1 ORDER BY 1 DESC LIMIT 12
 )"""
+
+DISCOUNT_DEPTH = f"""
+SELECT category_name, strftime(order_date, '%Y-%m') AS year_month, sum(quantity)::BIGINT AS units_sold,
+    sum(quantity * base_price::DECIMAL(28, 2))::DOUBLE AS list_value,
+    sum(quantity * (base_price::DECIMAL(28, 2) - unit_price))::DOUBLE AS markdown,
+    markdown / list_value AS discount_depth,
+    coalesce(sum(quantity) FILTER (unit_price < base_price), 0) / units_sold AS discounted_unit_share
+FROM {MODEL_LINES} WHERE quantity > 0 AND unit_price IS NOT NULL AND base_price > 0 GROUP BY 1, 2
+"""
+
+RETURN_RATES = f"""
+SELECT category_name, store_type,
+    coalesce(sum(quantity) FILTER (quantity > 0), 0)::BIGINT AS units_sold,
+    coalesce(-sum(quantity) FILTER (quantity < 0), 0)::BIGINT AS units_returned,
+    coalesce(sum(total_amount) FILTER (quantity > 0), 0)::DOUBLE AS gross_revenue,
+    coalesce(-sum(total_amount) FILTER (quantity < 0), 0)::DOUBLE AS refunds,
+    units_returned / nullif(units_sold, 0) AS return_rate, refunds / nullif(gross_revenue, 0) AS refund_share
+FROM {MODEL_LINES} LEFT JOIN dim_store USING (store_id) WHERE quantity <> 0 GROUP BY 1, 2
+"""
