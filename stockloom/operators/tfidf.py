@@ -3,12 +3,15 @@
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.session import in_parallel
+
 # A term is a run of two or more letters, digits or underscores.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
@@ -26,7 +29,7 @@ def fit_vocabulary(documents: DataFrame, text: str, size: int, stop_words: Colle
     # Listing a document's terms once in full and once without repeats yields both counts from one
     # map-side aggregation, so nothing is shuffled per document.
     listings = F.create_map(F.lit(False), "terms", F.lit(True), F.array_distinct("terms"))
-    commonest = (
+    counted = (
         documents.select(_terms(text).alias("terms"))
         .select(F.explode(listings).alias("once", "listed"))
         .select("once", F.explode("listed").alias("term"))
@@ -34,9 +37,9 @@ def fit_vocabulary(documents: DataFrame, text: str, size: int, stop_words: Colle
         .groupBy("term")
         .agg(F.count_if(~F.col("once")).alias("occurrences"), F.count_if("once").alias("documents"))
         .orderBy(F.desc("occurrences"), "term")
-        .take(size)
     )
-    total = documents.count()
+    steps = {"commonest": partial(counted.take, size), "total": documents.count}
+    commonest, total = in_parallel(documents.sparkSession, steps).values()
     rarities = [math.log((1 + total) / (1 + row.documents)) + 1 for row in commonest]
     return Vocabulary([row.term for row in commonest], rarities)
 

@@ -2,9 +2,10 @@
 
 import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.measures import measures
@@ -16,6 +17,7 @@ from stockloom.operators.statistics import standardised, with_zscore
 from stockloom.operators.tfidf import fit_vocabulary, term_weights, with_tfidf
 from stockloom.plans.model import categorised_products
 from stockloom.schemas import SCHEMAS
+from stockloom.session import in_parallel
 from stockloom.sources.scratch import local_frame, materialize, step_scratch
 from stockloom.sources.tables import Tables
 from stockloom.sources.warehouse import open_tables, open_warehouse
@@ -34,6 +36,8 @@ STOP_WORDS = tuple(
     "about an and are as at be by for from in is it me no of on once or out since the to with".split()
 )
 
+_VECTOR = ("term_ids", "weights")
+
 
 def english_stop_words() -> list[str]:
     """The full English list that Spark ships, for jobs that want more than ``STOP_WORDS``. It needs a session."""
@@ -46,9 +50,10 @@ def learn_features(tables: Tables, stop_words: Collection[str] = STOP_WORDS) ->
     if products.isEmpty():
         return local_frame(tables.spark, [], SCHEMAS[FEATURE_TABLE])
 
-    described = _with_components(products, stop_words, unit_variance=True)
-    scored = with_zscore(described, "base_price", "category_id", "price_zscore", spread_by="product_id")
-    features = F.array_prepend("components", standardised(scored, "price_zscore"))
+    weighted, width = _with_weights(products, stop_words)
+    steps = {"axes": partial(fit_axes, weighted, *_VECTOR, width, COMPONENTS), "prices": partial(_scored, weighted)}
+    axes, (scored, price) = in_parallel(tables.spark, steps).values()
+    features = F.array_prepend(axes.project(*_VECTOR, unit_variance=True), price)
     points = scored.select("product_id", "price_zscore", features.alias("features"))
     return with_clusters(
         points, "product_id", "features", "cluster_id", clusters=CLUSTERS, starts=CLUSTER_STARTS, seed=CLUSTER_SEED
@@ -65,7 +70,9 @@ def description_tfidf(spark: SparkSession, data_dir: str, stop_words: Collection
 def description_components(spark: SparkSession, data_dir: str, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
     """Each priced product's description weights, reduced to 50 principal components."""
     products = _priced_products(open_tables(spark, data_dir))
-    return _with_components(products.select("product_id", "description_clean"), stop_words)
+    weighted, width = _with_weights(products.select("product_id", "description_clean"), stop_words)
+    axes = fit_axes(weighted, *_VECTOR, width, COMPONENTS)
+    return weighted.select("product_id", axes.project(*_VECTOR).alias("components"))
 
 
 def product_features(
@@ -107,10 +114,13 @@ def _priced_products(tables: Tables) -> DataFrame:
     return products.where(F.col("base_price").isNotNull())
 
 
-def _with_components(products: DataFrame, stop_words: Collection[str], unit_variance: bool = False) -> DataFrame:
-    """Replace ``description_clean`` by its ``components``."""
+def _with_weights(products: DataFrame, stop_words: Collection[str]) -> tuple[DataFrame, int]:
+    """The products with a sparse vector in place of ``description_clean``, and the width of those vectors."""
     vocabulary = fit_vocabulary(products, "description_clean", VOCABULARY_SIZE, stop_words)
-    weighted = materialize(with_tfidf(products, "description_clean", vocabulary).drop("counts"))
-    vector = ("term_ids", "weights")
-    axes = fit_axes(weighted, *vector, len(vocabulary.terms), COMPONENTS)
-    return weighted.withColumn("components", axes.project(*vector, unit_variance)).drop(*vector)
+    return materialize(with_tfidf(products, "description_clean", vocabulary).drop("counts")), len(vocabulary.terms)
+
+
+def _scored(products: DataFrame) -> tuple[DataFrame, Column]:
+    """The products with their ``price_zscore``, and that score standardised over all of them."""
+    scored = with_zscore(products, "base_price", "category_id", "price_zscore", spread_by="product_id")
+    return scored, standardised(scored, "price_zscore")
