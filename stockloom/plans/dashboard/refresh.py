@@ -12,7 +12,7 @@ from stockloom.plans.dashboard import panels
 from stockloom.plans.dashboard.selection import EVERYTHING, SAVED_SELECTIONS, Selection
 from stockloom.plans.model import categorised_products, star_lines
 from stockloom.session import in_parallel
-from stockloom.sources.scratch import local_frame, materialize
+from stockloom.sources.scratch import local_frame, materialize, step_scratch
 from stockloom.sources.tables import Tables
 from stockloom.sources.warehouse import open_tables, open_warehouse
 
@@ -48,21 +48,19 @@ def dashboard_refresh(
     together, so every page shows the same state of the input. If there are no sales at all, nothing is stored and
     the list is empty.
     """
-    tables = open_tables(spark, data_dir)
+    tables, warehouse = open_tables(spark, data_dir), open_warehouse(spark, warehouse_dir)
     stock = selection.stock(tables, "product_name").select(*_COUNT_COLUMNS, "store_name", "product_name")
     steps = {
         "orders": partial(_order_sums, tables, selection),
         "products": partial(_product_sums, tables, selection),
         "stock": partial(materialize, stock),
     }
-    sources = in_parallel(spark, steps)
-    if sources["products"].isEmpty() and star_lines(tables).isEmpty():
-        logger.warning("There are no sales in %s, so the dashboard was not refreshed.", data_dir)
-        return local_frame(spark, [], "result_name string, page_no int, row_count bigint")
-
-    warehouse = open_warehouse(spark, warehouse_dir)
-    results = {panel.__name__: partial(panel, sources[source]) for _, source, panel in PANELS}
-    warehouse.publish(in_parallel(spark, results))
+    with step_scratch(spark):
+        sources = in_parallel(spark, steps)
+        if sources["products"].isEmpty() and star_lines(tables).isEmpty():
+            logger.warning("There are no sales in %s, so the dashboard was not refreshed.", data_dir)
+            return local_frame(spark, [], "result_name string, page_no int, row_count bigint")
+        warehouse.publish({panel.__name__: partial(panel, sources[source]) for _, source, panel in PANELS})
     return stack(
         warehouse.read(panel.__name__).agg(
             F.lit(panel.__name__).alias("result_name"),

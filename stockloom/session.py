@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_ACTIONS = 10
+MAX_CONCURRENT_ACTIONS = 16
 
 # Results never depend on these settings; they only make the jobs faster.
 DEFAULT_SETTINGS = {

@@ -47,6 +47,9 @@ class Load:
     replaces_days: bool = False
 
 
+Change = DataFrame | Load | Callable[[], DataFrame]
+
+
 class Warehouse(Tables):
     """The tables under ``root``, as of the moment it was opened or last loaded through this object."""
 
@@ -112,8 +115,11 @@ class Warehouse(Tables):
             rows = self.read_days(name, days_of(rows, DAY_COLUMNS[name])).unionByName(rows, allowMissingColumns=True)
         return Load(combine(rows), replaces_days=True)
 
-    def publish(self, changes: Mapping[str, DataFrame | Load], progress: Progress | None = None) -> None:
-        """Change several tables and bookmarks as one. A plain DataFrame replaces its whole table."""
+    def publish(self, changes: Mapping[str, Change], progress: Progress | None = None) -> None:
+        """Change several tables and bookmarks as one. A plain DataFrame replaces its whole table.
+
+        Rows that take jobs of their own to prepare can be given as a function, which runs while others are written.
+        """
         writes = {name: partial(self._stage, name, change) for name, change in changes.items()}
         self._record(in_parallel(self.spark, writes), progress)
 
@@ -132,8 +138,9 @@ class Warehouse(Tables):
         self.require(name)
         return self._commit.tables[name]
 
-    def _stage(self, name: str, change: DataFrame | Load) -> StoredTable:
+    def _stage(self, name: str, change: Change) -> StoredTable:
         """Write the new rows, still invisible, and describe the table as it will be."""
+        change = change() if callable(change) else change
         if isinstance(change, DataFrame):
             return StoredTable.of(change.schema, self._write(name, change))
         if not self.has(name):
