@@ -1,6 +1,6 @@
 """Batches of texts and lists as flat arrays, so that tasks work on whole batches and not word by word."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -32,6 +32,14 @@ class Lists(NamedTuple):
         sizes = pc.binary_length(blobs).to_numpy() // np.dtype(dtype).itemsize
         return cls.of_sizes(sizes, np.frombuffer(b"".join(blobs.to_pylist()), dtype))
 
+    @classmethod
+    def of_bytes(cls, texts: pa.Array) -> "Lists":
+        """The bytes of texts or blobs without nulls, which are not copied."""
+        blobs = texts.cast(pa.binary())
+        _, offsets, data = blobs.buffers()
+        edges = np.frombuffer(offsets, np.int32, len(blobs) + 1, 4 * blobs.offset).astype(np.int64)
+        return cls(edges - edges[0], np.frombuffer(data, np.uint8)[edges[0] : edges[-1]])
+
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
@@ -90,6 +98,14 @@ def split_words(texts: pa.Array) -> Words:
     return Words(Lists(offsets, coded.indices.to_numpy()), coded.dictionary)
 
 
+def merged_words(parts: Iterable[Words]) -> tuple[list[Lists], pa.Array]:
+    """The codes of each part as places in one array of distinct words. Splitting in parts takes far less memory."""
+    codes, distinct = zip(*parts)
+    coded = pa.concat_arrays(distinct).dictionary_encode()
+    places = Lists.of_sizes([len(words) for words in distinct], coded.indices.to_numpy()).each()
+    return [Lists(part.offsets, place[part.values]) for part, place in zip(codes, places)], coded.dictionary
+
+
 def byte_slices(values: pa.Array, max_bytes: int) -> list[slice]:
     """Cut texts or blobs into even runs of at most about ``max_bytes``. No value is ever cut."""
     ends = running_total(pc.binary_length(values).fill_null(0).to_numpy() + 1)

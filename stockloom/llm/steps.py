@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.sources.scratch import scratch_path
@@ -37,6 +37,11 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def all_except(rows: DataFrame, *names: str) -> Column:
+    """The other columns as one struct, in which their names cannot clash with a job's own."""
+    return F.struct(*[F.col(f"`{name.replace('`', '``')}`") for name in rows.columns if name.lower() not in names])
+
+
 def group_count(documents: DataFrame, group_bytes: int) -> int:
     """Into how many groups the documents must be dealt for each to hold about ``group_bytes`` of text."""
     total = id_and_text(documents).agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0]
