@@ -5,7 +5,21 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.llm import bpe, chat, jaccard, nearest, packing, pii, quality, token_files, toxicity, warc
+from stockloom.llm import (
+    alignment,
+    bpe,
+    chat,
+    infilling,
+    jaccard,
+    minhash,
+    nearest,
+    packing,
+    pii,
+    quality,
+    token_files,
+    toxicity,
+    warc,
+)
 from stockloom.llm.warc_records import read_records
 from stockloom.sources.scratch import scratch_path
 from stockloom.sources.warehouse import open_tables
@@ -123,6 +137,27 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
 
 
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a run of lines of every document to its end: the cuts, and digests of the example and of the text in it."""
+    examples = infilling.fill_in_middle(_documents(spark, data_dir))
+    restored = infilling.restore(F.col("output"), F.col("form"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    return examples.withColumns(digests).drop("output")
+
+
+def sketched_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link documents whose three-word shingles agree to 85%: each one's component, and whether it is the one kept."""
+    return minhash.near_duplicates(_documents(spark, data_dir), shingle_words=3, min_similarity=0.85)
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align two tokenizers on every document: its sizes, how usual its links are, and a digest of its groups."""
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = alignment.align(_documents(spark, data_dir)).withColumn("groups_sha256", digest).drop("groups")
+    sizes = ["n_a", "n_b", "n_groups", "n_links"]
+    return alignment.score_links(aligned).select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_tables(spark, data_dir).read("labels").where(~_is_held_out())
 
