@@ -1,6 +1,7 @@
 """Tables at fixed paths, which other tools can read without knowing anything about a warehouse."""
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import partial
 from uuid import uuid4
 
@@ -22,9 +23,10 @@ def export_tables(
 ) -> None:
     """Make ``export_dir/NAME`` hold exactly the rows of each table.
 
-    All tables are written aside first and then renamed into place, so none is ever seen half written, and a
-    failed export changes nothing. What they replace moves to ``export_dir/_replaced``, for a retention policy to
-    remove. A folder of that name which no export has made stops the job.
+    All tables are written aside first and then renamed into place, so none is ever seen half written. If a rename
+    fails, those before it are undone, so a failed export changes nothing. What the tables replace moves to
+    ``export_dir/_replaced``, for a retention policy to remove. A folder of that name which no export has made stops
+    the job.
     """
     mark = SharedPath(spark, f"{export_dir}/{_OWNER_MARK}")
     targets = {name: SharedPath(spark, f"{export_dir}/{name}") for name in tables}
@@ -40,11 +42,14 @@ def export_tables(
         }
         in_parallel(spark, writes)
         replaced = f"{export_dir}/{REPLACED_FOLDER}/{uuid4().hex}"
-        for name, target in targets.items():
-            if name not in mark.children():
-                SharedPath(spark, f"{mark.location}/{name}").create_text("")
-            if target.exists():
-                target.move_to(f"{replaced}/{name}")
-            SharedPath(spark, f"{draft.location}/{name}").move_to(target.location)
+        with ExitStack() as undo:
+            for name, target in targets.items():
+                if name not in mark.children():
+                    SharedPath(spark, f"{mark.location}/{name}").create_text("")
+                moves = [(target.location, f"{replaced}/{name}")] if target.exists() else []
+                for origin, destination in [*moves, (f"{draft.location}/{name}", target.location)]:
+                    SharedPath(spark, origin).move_to(destination)
+                    undo.callback(SharedPath(spark, destination).move_to, origin)
+            undo.pop_all()
     finally:
         draft.remove()

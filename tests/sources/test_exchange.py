@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockloom.session import in_parallel
 from stockloom.sources.exports import export_tables
+from stockloom.sources.filesystem import SharedPath
 from stockloom.sources.jdbc import Database
 from stockloom.sources.scratch import checkpoint_folder, local_frame, materialize, release_scratch, step_scratch
 from stockloom.sources.text_files import read_exported_csv
@@ -42,6 +43,22 @@ def test_only_a_complete_export_replaces_the_one_before(spark, tmp_path):
     assert not (tmp_path / "b").exists()
 
 
+@pytest.mark.parametrize("failing_rename", range(4))
+def test_a_failed_rename_puts_the_earlier_export_back(spark, tmp_path, monkeypatch, failing_rename):
+    export_tables(spark, dict.fromkeys("ab", spark.range(2)), str(tmp_path))
+    renames, move_to = iter(range(99)), SharedPath.move_to
+
+    def unreliable_move(path: SharedPath, location: str) -> None:
+        if next(renames) == failing_rename:
+            raise OSError("rename failed")
+        move_to(path, location)
+
+    monkeypatch.setattr(SharedPath, "move_to", unreliable_move)
+    with pytest.raises(OSError, match="rename failed"):
+        export_tables(spark, dict.fromkeys("ab", spark.range(5)), str(tmp_path))
+    assert [pq.read_table(tmp_path / name).num_rows for name in "ab"] == [2, 2]
+
+
 def test_an_export_leaves_other_peoples_folders_alone(spark, tmp_path):
     (tmp_path / "a").mkdir()
     with pytest.raises(FileExistsError, match="no export has made"):
