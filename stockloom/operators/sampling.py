@@ -4,14 +4,20 @@ They come from hashes, not from a random generator, so a rerun, another partitio
 gives the same result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockloom.operators.joins import join_null_safe
 from stockloom.operators.ordering import with_position
+from stockloom.operators.reshape import stack
 from stockloom.operators.topk import first_k
+from stockloom.session import shuffle_partitions
+
+# The reservoirs of one group that a task merges at a time.
+MERGE_FAN_IN = 64
 
 
 def uniform(seed: int, *keys: Column | str) -> Column:
@@ -35,6 +41,37 @@ def sample_exactly(rows: DataFrame, size: int, key: str, seed: int, draw: str =
     return first_k(rows, size, [uniform(seed, key), F.col(key)], draw)
 
 
+def sample_each_group(rows: DataFrame, by: Sequence[str], key: str, size: int, seed: int) -> DataFrame:
+    """The ``reservoirs``, with the ``group_rows`` that each was drawn from and the ``sample_weight`` of a drawn row."""
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("group_rows"))
+    weight = F.col("group_rows") / F.least("group_rows", F.lit(size))
+    return join_null_safe(reservoirs(rows, by, key, size, seed), sizes, by).withColumn("sample_weight", weight)
+
+
+def reservoirs(rows: DataFrame, by: Sequence[str], key: str, size: int, seed: int) -> DataFrame:
+    """``size`` of each group's own rows, or all if it has fewer, without replacement and numbered by ``draw_no``.
+
+    A reservoir holds the rows whose ``key``, unique in the group, has the lowest hashes. So a group's sample depends
+    on no other group, and null is a group too. The lowest of several reservoirs are the lowest of all their rows. Each
+    group is therefore dealt over all tasks, and their reservoirs are merged in a tree: no task ever gets a whole group.
+    """
+    order = [uniform(seed, key), F.col(key)]
+    shards = shuffle_partitions(rows.sparkSession)
+    kept = rows.withColumn("_shard", F.pmod(F.hash(key), F.lit(shards)))
+    while True:
+        place = F.row_number().over(Window.partitionBy(*by, "_shard").orderBy(*order))
+        kept = kept.withColumn("draw_no", place).where(F.col("draw_no") <= size)
+        if shards == 1:
+            return kept.drop("_shard")
+        shards = -(-shards // MERGE_FAN_IN)
+        kept = kept.withColumn("_shard", F.col("_shard") % shards)
+
+
+def merge_reservoirs(parts: Iterable[DataFrame], by: Sequence[str], key: str, size: int, seed: int) -> DataFrame:
+    """The reservoirs of the union of some tables, which may overlap, from their own reservoirs alone."""
+    return reservoirs(stack(parts).dropDuplicates([*by, key]), by, key, size, seed)
+
+
 def sample_for_each(groups: DataFrame, population: DataFrame, size: int, key: str, seed: int) -> DataFrame:
     """Give each row of ``groups`` its own sample of ``size`` rows from one shared ``population``.
 
