@@ -6,8 +6,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.operators.reshape import as_report, stack
+from stockloom.sources.loads import Load, TableExistsError, WritableTables
 from stockloom.sources.tables import Tables
-from stockloom.sources.warehouse import Load, TableExistsError, Warehouse, open_tables, open_warehouse
+from stockloom.sources.warehouse import open_tables, open_warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -17,7 +18,7 @@ TRADING_TABLES = ("dim_store", "dim_customer", "dim_product", "fact_sales", "fac
 REHEARSED_RELOADS = {"fact_sales": "replace", "fact_inventory": "append", "dim_customer": "fail"}
 
 
-def load_tables(source: Tables, warehouse: Warehouse, modes: Mapping[str, str]) -> dict[str, str]:
+def load_tables(source: Tables, warehouse: WritableTables, modes: Mapping[str, str]) -> dict[str, str]:
     """Copy tables into the warehouse as one change, each in ``append``, ``replace`` or ``fail`` mode.
 
     Returns what became of each. A refused load is reported, leaves its table as it is and stops no other.
@@ -34,7 +35,7 @@ def load_tables(source: Tables, warehouse: Warehouse, modes: Mapping[str, str])
     return outcomes
 
 
-def migrate_brand_schema(warehouse: Warehouse) -> None:
+def migrate_brand_schema(warehouse: WritableTables) -> None:
     """Add the brand master's two tables and the products' link to it, each only if it is missing."""
     warehouse.create(["brand_master", "brand_alias"])
     warehouse.add_column("dim_product", "brand_master_id", "bigint")

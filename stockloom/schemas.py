@@ -67,5 +67,31 @@ DAY_COLUMNS = {
     "daily_revenue_orders": "order_day",
 }
 
+# The tables that a SQL warehouse buckets, and the key that they share.
+BUCKETED_TABLES = (
+    "dim_product",
+    "dim_image",
+    "bridge_product_size",
+    "fact_product_attributes",
+    "fact_product_features",
+    "fact_sales",
+    "fact_inventory",
+)
+BUCKET_COLUMN = "product_id"
+
+# The tables that are loaded from other systems, where the rest are built by jobs.
+SOURCE_TABLES = (
+    "dim_brand",
+    "dim_category",
+    "dim_color",
+    "dim_size",
+    "dim_store",
+    "dim_customer",
+    "dim_product",
+    "bridge_product_size",
+    "fact_sales",
+    "fact_inventory",
+)
+
 STAGING_TABLES = ("catalog_feed", "raw_catalog")
 WAREHOUSE_TABLES = tuple(name for name in SCHEMAS if name not in STAGING_TABLES)

@@ -2,6 +2,7 @@
 
 import json
 from bisect import bisect_left
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
@@ -49,6 +50,9 @@ class Commit:
         tables = {name: StoredTable(**table) for name, table in saved["tables"].items()}
         return cls(saved["number"], tables, saved["progress"])
 
+    def followed_by(self, tables: Mapping[str, StoredTable], progress: Mapping | None) -> "Commit":
+        return Commit(self.number + 1, {**self.tables, **tables}, {**self.progress, **(progress or {})})
+
     def save(self, spark: SparkSession, root: str) -> None:
         """Make this the current state. It fails if another job has taken the same number."""
         _commit_file(spark, root, self.number).create_text(json.dumps(asdict(self)))

@@ -17,6 +17,13 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute location, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
+    def create_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def size_and_time(self) -> tuple[int, int]:
         """The length of this file, and when it was last changed."""
         status = self._files.getFileStatus(self._path)
@@ -69,7 +76,7 @@ class TemporaryFolder(SharedPath):
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.create_folder()
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:

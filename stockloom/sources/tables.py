@@ -1,13 +1,17 @@
 """Read access to a set of named tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockloom.schemas import SCHEMAS
 from stockloom.sources.filesystem import SharedPath
+from stockloom.views import VIEWS, tables_of
+
+# The session setting that says whose tables the plain SQL names stand for.
+IN_USE_SETTING = "spark.stockloom.tablesInUse"
 
 
 class MissingTableError(LookupError):
@@ -45,11 +49,37 @@ class Tables(ABC):
             found = ", ".join(self.names()) or "none"
             raise MissingTableError(f"Table {name} is not in {self.root}. Tables there: {found}.")
 
+    def views(self) -> list[str]:
+        """The views whose tables all exist, sorted. They are read like tables."""
+        names = set(self.names())
+        return sorted(view for view in VIEWS if tables_of(view) <= names and view not in names)
+
     def sql(self, query: str, **parameters: object) -> DataFrame:
-        """Run a query that writes its tables as ``{fact_sales}`` and its parameters as ``:name``."""
-        tables = {name: self.read(name) for name in self.names() if f"{{{name}}}" in query}
+        """Run a query that writes its tables and views as ``{fact_sales}`` and its parameters as ``:name``."""
+        tables = {name: self.read(name) for name in (*self.names(), *self.views()) if f"{{{name}}}" in query}
         return self.spark.sql(query, args=parameters, **tables)
 
+    def use(self) -> None:
+        """Let this session's SQL find the tables and views by their plain names. No data is copied."""
+        self._name_in_session(self.names())
+        self._mark_in_use()
+
+    def _name_in_session(self, names: Iterable[str]) -> None:
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+        for view in self.views():
+            query = VIEWS[view].format_map({name: name for name in tables_of(view)})
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {query}")
+
+    def _mark_in_use(self) -> None:
+        self.spark.conf.set(IN_USE_SETTING, self.root)
+
+    def _is_in_use(self) -> bool:
+        return self.spark.conf.get(IN_USE_SETTING, None) == self.root
+
+    def _is_view(self, name: str) -> bool:
+        return name in VIEWS and name in self.views()
+
 
 class ParquetFolder(Tables):
     """Tables stored as ``NAME.parquet``, each a file or a folder. Undeclared columns follow the declared ones."""
@@ -62,6 +92,8 @@ class ParquetFolder(Tables):
         return SharedPath(self.spark, self._path(name)).exists()
 
     def read(self, name: str) -> DataFrame:
+        if self._is_view(name):
+            return self.sql(VIEWS[name])
         self.require(name)
         path = self._path(name)
         if name not in SCHEMAS:

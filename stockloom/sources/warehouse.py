@@ -7,7 +7,6 @@ and a job can rewrite a table that it is reading.
 
 import threading
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
@@ -19,38 +18,22 @@ from stockloom.schemas import DAY_COLUMNS, SCHEMAS
 from stockloom.session import in_parallel
 from stockloom.sources.commits import COMMIT_FOLDER, Commit, StoredTable
 from stockloom.sources.filesystem import SharedPath
+from stockloom.sources.loads import Change, Load, Progress, WritableTables
 from stockloom.sources.scratch import local_frame, scratch_path
+from stockloom.sources.sql_warehouse import SqlWarehouse, is_sql_warehouse
 from stockloom.sources.tables import ParquetFolder, Tables
-
-LOAD_MODES = ("append", "replace", "fail")
-
-Progress = Mapping[str, int | str | None]
+from stockloom.views import VIEWS
 
 # The partition columns: the load that wrote a row, and the row's day. Rows without a date share the earliest.
 _LOAD, _DAY, _NO_DAY = "stored_load", "stored_day", "0001-01-01"
 _commit_lock = threading.Lock()
 
 
-class TableExistsError(Exception):
-    """A load in ``fail`` mode met an existing table."""
-
-
 class ConcurrentLoadError(Exception):
     """Another job changed a table after this one had opened the warehouse."""
 
 
-@dataclass(frozen=True)
-class Load:
-    """Rows to add to a table. If it ``replaces_days``, the stored rows of the days that it brings go."""
-
-    rows: DataFrame
-    replaces_days: bool = False
-
-
-Change = DataFrame | Load | Callable[[], DataFrame]
-
-
-class Warehouse(Tables):
+class Warehouse(WritableTables):
     """The tables under ``root``, as of the moment it was opened or last loaded through this object."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -58,12 +41,14 @@ class Warehouse(Tables):
         self._commit = Commit.latest(spark, self.root)
         if self._commit.number == 0 and ParquetFolder(spark, root).names():
             raise FileExistsError(f"{root} holds plain Parquet tables, which a warehouse there would hide.")
+        if self._commit.number == 0 and is_sql_warehouse(spark, root):
+            raise FileExistsError(f"{root} is a SQL warehouse. Open it with open_warehouse.")
 
     def names(self) -> list[str]:
         return sorted(self._commit.tables)
 
     def read(self, name: str) -> DataFrame:
-        return self.read_days(name, lambda _: F.lit(True))
+        return self.sql(VIEWS[name]) if self._is_view(name) else self.read_days(name, lambda _: F.lit(True))
 
     def read_days(self, name: str, is_wanted: Callable[[Column], Column]) -> DataFrame:
         schema, folders = self.schema(name), self._table(name).folders
@@ -78,18 +63,15 @@ class Warehouse(Tables):
         return StructType.fromJson(self._table(name).schema)
 
     def progress(self, job: str) -> int | str | None:
-        """The bookmark that ``job`` last published, if any."""
         return self._commit.progress.get(job)
 
     def create(self, names: Iterable[str], schemas: Mapping[str, str] = SCHEMAS) -> list[str]:
-        """Create those of the tables that are missing, empty, and return their names."""
         missing = [name for name in names if not self.has(name)]
         if missing:
             self._record({name: StoredTable.of(StructType.fromDDL(schemas[name]), []) for name in missing})
         return missing
 
     def add_column(self, name: str, column: str, data_type: str) -> bool:
-        """Add a nullable column unless it exists. Stored rows read it as null, so nothing is rewritten."""
         schema = self.schema(name)
         if column in schema.names:
             return False
@@ -97,18 +79,6 @@ class Warehouse(Tables):
         self._record({name: StoredTable.of(schema, self._table(name).folders)})
         return True
 
-    def write(self, name: str, rows: DataFrame, mode: str = "append") -> None:
-        """Load one table. If it exists, ``mode`` says whether to ``append``, ``replace`` or ``fail``."""
-        self.publish({name: self.change_for(name, rows, mode)})
-
-    def change_for(self, name: str, rows: DataFrame, mode: str) -> DataFrame | Load:
-        """What to publish in order to load ``rows`` in one of the modes of ``write``."""
-        if mode not in LOAD_MODES:
-            raise ValueError(f"Unknown load mode {mode!r}.")
-        if mode == "fail" and self.has(name):
-            raise TableExistsError(f"Table {name} already exists in {self.root}.")
-        return rows if mode == "replace" else Load(rows)
-
     def merged(self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Load:
         """An upsert to publish: the days that ``rows`` touch become ``combine(stored and new)``."""
         if self.has(name):
@@ -116,10 +86,7 @@ class Warehouse(Tables):
         return Load(combine(rows), replaces_days=True)
 
     def publish(self, changes: Mapping[str, Change], progress: Progress | None = None) -> None:
-        """Change several tables and bookmarks as one. A plain DataFrame replaces its whole table.
-
-        Rows that take jobs of their own to prepare can be given as a function, which runs while others are written.
-        """
+        """All changes and bookmarks become visible as one, appends included."""
         writes = {name: partial(self._stage, name, change) for name, change in changes.items()}
         self._record(in_parallel(self.spark, writes), progress)
 
@@ -146,14 +113,11 @@ class Warehouse(Tables):
         if not self.has(name):
             return StoredTable.of(change.rows.schema, self._write(name, change.rows))
 
-        schema = self.schema(name)
-        if unknown := set(change.rows.columns) - set(schema.names):
-            raise ValueError(f"Table {name} has no column {', '.join(sorted(unknown))}.")
-        kept, added = self._table(name).folders, self._write(name, change.rows.to(schema))
+        kept, added = self._table(name).folders, self._write(name, self._conformed(name, change.rows))
         if change.replaces_days:
             brought = {folder.rpartition("/")[2] for folder in self._day_folders(added)}
             kept = [folder for folder in self._day_folders(kept) if folder.rpartition("/")[2] not in brought]
-        return StoredTable.of(schema, kept + added)
+        return StoredTable.of(self.schema(name), kept + added)
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
         folder = f"{name}/{_LOAD}={uuid4().hex}"
@@ -179,9 +143,11 @@ class Warehouse(Tables):
             for name in tables:
                 if latest.tables.get(name) != self._commit.tables.get(name):
                     raise ConcurrentLoadError(f"Table {name} was changed by another job.")
-            commit = Commit(latest.number + 1, {**latest.tables, **tables}, {**latest.progress, **(progress or {})})
+            commit = latest.followed_by(tables, progress)
             commit.save(self.spark, self.root)
             self._commit = commit
+            if self._is_in_use():
+                self._name_in_session(tables)
 
 
 def days_of(rows: DataFrame, moment: str) -> Callable[[Column], Column]:
@@ -191,13 +157,16 @@ def days_of(rows: DataFrame, moment: str) -> Callable[[Column], Column]:
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """Open a warehouse or a plain folder of ``NAME.parquet`` tables, whichever ``data_dir`` holds."""
-    is_warehouse = SharedPath(spark, f"{data_dir}/{COMMIT_FOLDER}").exists()
-    return Warehouse(spark, data_dir) if is_warehouse else ParquetFolder(spark, data_dir)
+    """Open a warehouse of either kind or a plain folder of ``NAME.parquet`` tables, whichever ``data_dir`` holds."""
+    if SharedPath(spark, f"{data_dir}/{COMMIT_FOLDER}").exists():
+        return Warehouse(spark, data_dir)
+    return SqlWarehouse(spark, data_dir) if is_sql_warehouse(spark, data_dir) else ParquetFolder(spark, data_dir)
 
 
-def open_warehouse(spark: SparkSession, warehouse_dir: str | None) -> Warehouse:
+def open_warehouse(spark: SparkSession, warehouse_dir: str | None) -> WritableTables:
     """Open the warehouse that a job writes to. Without a folder, the job is a trial run in scratch space."""
+    if warehouse_dir and is_sql_warehouse(spark, warehouse_dir):
+        return SqlWarehouse(spark, warehouse_dir)
     return Warehouse(spark, warehouse_dir or scratch_path(spark, "warehouse"))
 
 

@@ -2,5 +2,7 @@
 
 Retail data arrives months late, and no late row may be dropped, so no watermark could ever expire state.
 The streams therefore keep none, and no batch rewrites what is stored by key or by day. Sales are checked against
-their own days alone. Products and stock append each batch's changes, which are folded on reading or by ``compact``.
+their own days alone. Products and stock append each batch's changes to a log, which a view folds into current rows.
+
+A SQL warehouse shows an append before the batch's bookmark, so every stream also tolerates a batch applied twice.
 """

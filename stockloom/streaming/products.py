@@ -6,20 +6,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockloom.functions.products import clean_price
 from stockloom.plans.catalog.snowflake import scraped_sku
+from stockloom.sources.loads import Load, Progress, WritableTables
 from stockloom.sources.tables import Tables
-from stockloom.sources.warehouse import Load, Progress, Warehouse
 from stockloom.streaming.runner import Landing, start_stream
 
-PRODUCT_TABLE = "scraped_products"
+PRODUCT_VIEW = "scraped_products"
+PRODUCT_LOG = "scraped_product_changes"
 
 
 def start_catalog_products(spark: SparkSession, landing: Landing, warehouse_dir: str) -> StreamingQuery:
     """Keep each SKU's first row by ``id_raw``, whenever it arrives, and the number of times it was seen.
 
-    A batch appends one row for each of its SKUs. Read the result with ``current_products``.
+    A batch appends one row for each of its SKUs to a log, and the view ``scraped_products`` shows one row per SKU.
     """
 
-    def load(warehouse: Warehouse, batch: DataFrame, progress: Progress) -> None:
+    def load(warehouse: WritableTables, batch: DataFrame, progress: Progress) -> None:
         sightings = batch.select(
             scraped_sku(),
             "id_raw",
@@ -27,13 +28,13 @@ def start_catalog_products(spark: SparkSession, landing: Landing, warehouse_dir:
             clean_price(F.col("price_raw")).alias("base_price"),
             F.lit(1).cast("long").alias("times_seen"),
         )
-        warehouse.publish({PRODUCT_TABLE: Load(fold_products(sightings))}, progress)
+        warehouse.publish({PRODUCT_LOG: Load(fold_products(sightings))}, progress)
 
     return start_stream(spark, "catalog_products", "raw_catalog", landing, warehouse_dir, load)
 
 
 def current_products(tables: Tables) -> DataFrame:
-    return fold_products(tables.read(PRODUCT_TABLE))
+    return tables.read(PRODUCT_VIEW)
 
 
 def fold_products(sightings: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stockloom.schemas import SCHEMAS
-from stockloom.sources.warehouse import Progress, Warehouse
+from stockloom.sources.loads import Progress, WritableTables
+from stockloom.sources.warehouse import open_warehouse
 
-BatchLoader = Callable[[Warehouse, DataFrame, Progress], None]
+BatchLoader = Callable[[WritableTables, DataFrame, Progress], None]
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ def start_stream(
     bookmark = f"stream.{name}"
 
     def load_once(batch: DataFrame, batch_no: int) -> None:
-        warehouse = Warehouse(batch.sparkSession, warehouse_dir)
+        warehouse = open_warehouse(batch.sparkSession, warehouse_dir)
         loaded = warehouse.progress(bookmark)
         if loaded is not None and batch_no < loaded:
             raise RuntimeError(f"The checkpoint of stream {name} is older than its tables.")

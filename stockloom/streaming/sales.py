@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockloom.functions.measures import measures
 from stockloom.operators.joins import attach, join_null_safe
+from stockloom.sources.loads import Load, Progress, WritableTables
 from stockloom.sources.tables import Tables
-from stockloom.sources.warehouse import Load, Progress, Warehouse, days_of, open_tables
+from stockloom.sources.warehouse import days_of, open_tables
 from stockloom.streaming.runner import Landing, cached, start_stream
 
 SALES_TABLE = "fact_sales"
@@ -32,7 +33,7 @@ def start_daily_revenue(spark: SparkSession, landing: Landing, warehouse_dir: st
     return start_stream(spark, "daily_revenue", "fact_sales", landing, warehouse_dir, load)
 
 
-def load_sales(warehouse: Warehouse, batch: DataFrame, progress: Progress, data_dir: str) -> None:
+def load_sales(warehouse: WritableTables, batch: DataFrame, progress: Progress, data_dir: str) -> None:
     """Append a batch's new lines to the sales table, or to the quarantine if a key is unknown.
 
     A second delivery equals the first, date included, so only the batch's own days are searched for it.
@@ -55,10 +56,12 @@ def load_sales(warehouse: Warehouse, batch: DataFrame, progress: Progress, data_
 
 def broken_keys(lines: DataFrame, dimensions: Tables) -> DataFrame:
     """The transactions with an unknown key, and a ``status`` naming the first. Only the product is a must."""
-    known = {
-        f"{name}_id": dimensions.read(f"dim_{name}").select(f"{name}_id", F.lit(True).alias(f"has_{name}"))
-        for name in ("product", "store", "customer")
-    }
+
+    def known_keys(name: str) -> DataFrame:
+        members = _also_in(lines, dimensions.read(f"dim_{name}"), f"{name}_id")
+        return members.select(f"{name}_id", F.lit(True).alias(f"has_{name}"))
+
+    known = {f"{name}_id": known_keys(name) for name in ("product", "store", "customer")}
     status = (
         F.when(F.col("has_product").isNull(), "unknown_product")
         .when(F.col("store_id").isNotNull() & F.col("has_store").isNull(), "unknown_store")
@@ -68,12 +71,14 @@ def broken_keys(lines: DataFrame, dimensions: Tables) -> DataFrame:
     return checked.select("transaction_id", status.alias("status")).dropna().distinct()
 
 
-def add_to_daily_revenue(warehouse: Warehouse, batch: DataFrame, progress: Progress, data_dir: str) -> None:
+def add_to_daily_revenue(warehouse: WritableTables, batch: DataFrame, progress: Progress, data_dir: str) -> None:
     """Add a batch to the daily table.
 
     Sums simply add up, but an order's lines may arrive in different batches. So the orders counted so far
-    are stored too, and only those that are new to their day and channel raise its count.
+    are stored too, and only those that are new to their day and channel raise its count. They carry their batch,
+    so that one which is offered again after a stop does not take its own orders for old ones.
     """
+    (batch_no,) = progress.values()
     stores = open_tables(warehouse.spark, data_dir).read("dim_store")
     lines = attach(batch, optional={"store_id": stores}, spread_by="transaction_id")
     lines = lines.withColumn("order_day", F.to_date("order_date"))
@@ -82,8 +87,10 @@ def add_to_daily_revenue(warehouse: Warehouse, batch: DataFrame, progress: Progr
 
     is_new = F.col("order_id").isNotNull()
     if warehouse.has(COUNTED_ORDERS_TABLE):
+        warehouse.add_column(COUNTED_ORDERS_TABLE, "batch_no", "bigint")
         counted = _also_in(batch, warehouse.read_days(COUNTED_ORDERS_TABLE, days_of(batch, "order_date")), "order_id")
-        orders = join_null_safe(orders, counted.withColumn("was_counted", F.lit(True)), order, "left")
+        earlier = counted.where(~F.col("batch_no").eqNullSafe(batch_no)).select(*order).distinct()
+        orders = join_null_safe(orders, earlier.withColumn("was_counted", F.lit(True)), order, "left")
         is_new &= F.col("was_counted").isNull()
 
     with cached(orders.withColumn("order_count", is_new.cast("long"))) as orders:
@@ -91,9 +98,10 @@ def add_to_daily_revenue(warehouse: Warehouse, batch: DataFrame, progress: Progr
         if warehouse.has(DAILY_TABLE):
             additions = additions.unionByName(warehouse.read(DAILY_TABLE))
         sums = [F.sum(name).alias(name) for name in ("revenue", "profit", "line_count", "order_count")]
+        new_orders = orders.where(F.col("order_count") == 1).select(*order)
         changes = {
             DAILY_TABLE: additions.groupBy(*_DAY_AND_CHANNEL).agg(*sums),
-            COUNTED_ORDERS_TABLE: Load(orders.where(F.col("order_count") == 1).select(*order)),
+            COUNTED_ORDERS_TABLE: Load(new_orders.withColumn("batch_no", F.lit(batch_no).cast("long"))),
         }
         warehouse.publish(changes, progress)
 

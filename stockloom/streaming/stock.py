@@ -5,29 +5,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockloom.operators.dedupe import keep_last
 from stockloom.plans.model import needs_reorder
+from stockloom.sources.loads import Load, Progress, WritableTables
 from stockloom.sources.tables import Tables
-from stockloom.sources.warehouse import Load, Progress, Warehouse
 from stockloom.streaming.runner import Landing, start_stream
 
-STOCK_TABLE = "stock_levels"
+STOCK_VIEW = "stock_levels"
+STOCK_LOG = "stock_level_changes"
 
 
 def start_stock_levels(spark: SparkSession, landing: Landing, warehouse_dir: str) -> StreamingQuery:
     """Keep the latest count of each store and product, with its low-stock flag.
 
     A late recount of an older date never replaces a newer one. A batch appends one row for each of its stores
-    and products. Read the result with ``current_stock``.
+    and products to a log, and the view ``stock_levels`` shows the current one of each.
     """
 
-    def load(warehouse: Warehouse, batch: DataFrame, progress: Progress) -> None:
+    def load(warehouse: WritableTables, batch: DataFrame, progress: Progress) -> None:
         counts = batch.drop("last_restock_date").withColumn("is_low", needs_reorder())
-        warehouse.publish({STOCK_TABLE: Load(fold_stock(counts))}, progress)
+        warehouse.publish({STOCK_LOG: Load(fold_stock(counts))}, progress)
 
     return start_stream(spark, "stock_levels", "fact_inventory", landing, warehouse_dir, load)
 
 
 def current_stock(tables: Tables) -> DataFrame:
-    return fold_stock(tables.read(STOCK_TABLE))
+    return tables.read(STOCK_VIEW)
 
 
 def fold_stock(counts: DataFrame) -> DataFrame:

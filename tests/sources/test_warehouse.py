@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from stockloom.operators.dedupe import keep_last
 from stockloom.plans.model import facts_within
 from stockloom.sources.filesystem import SharedPath
+from stockloom.sources.loads import TableExistsError
 from stockloom.sources.scratch import local_frame
 from stockloom.sources.tables import MissingTableError
-from stockloom.sources.warehouse import ConcurrentLoadError, TableExistsError, Warehouse, days_of, open_tables
+from stockloom.sources.warehouse import ConcurrentLoadError, Warehouse, days_of, open_tables
 from tests.support import assert_rows, plan_of, rows_of, table_frame
 
 

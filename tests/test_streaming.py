@@ -8,21 +8,27 @@ import pyarrow.parquet as pq
 import pytest
 
 from stockloom import cli
-from stockloom.sources.warehouse import Warehouse
+from stockloom.sources.sql_warehouse import DEFINITION_FOLDER, SqlWarehouse
+from stockloom.sources.tables import Tables
+from stockloom.sources.warehouse import Warehouse, open_tables
 from stockloom.streaming import products, sales, stock
 from stockloom.streaming.runner import Landing
 from tests import brute_force
 from tests.support import arrow_table, assert_matches_sql, assert_rows, read_table
 
 
-@pytest.fixture
-def deliver(spark, awkward_dir, tmp_path: Path):
-    def run(table: str, start, *arguments) -> Warehouse:
-        """Stream a shuffled table in three batches. The second is stored, but never acknowledged."""
+@pytest.fixture(params=[Warehouse, SqlWarehouse])
+def deliver(request, spark, awkward_dir, tmp_path: Path):
+    def run(table: str, start, *arguments) -> Tables:
+        """Stream a shuffled table in three batches. The second is stored, but never acknowledged.
+
+        A SQL warehouse also loses that batch's bookmark, as after a stop between its appends and its definitions.
+        """
         rows = read_table(awkward_dir, table)
         random.Random(1).shuffle(rows)
         landing, root = tmp_path / "landing", tmp_path / "warehouse"
         landing.mkdir()
+        request.param(spark, str(root))
 
         def land_and_load(*parts: int) -> None:
             for part in parts:
@@ -33,8 +39,11 @@ def deliver(spark, awkward_dir, tmp_path: Path):
         (acknowledgements,) = root.glob("_streams/*/commits")
         (acknowledgements / "1").unlink()
         (acknowledgements / ".1.crc").unlink(missing_ok=True)
+        for last in sorted(root.glob(f"{DEFINITION_FOLDER}/*/*.json"))[-1:]:
+            last.unlink()
+            last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
         land_and_load(2)
-        return Warehouse(spark, str(root))
+        return open_tables(spark, str(root))
 
     return run
 
@@ -67,7 +76,7 @@ def test_a_skus_first_row_wins_even_if_it_arrives_last(deliver, awkward_dir):
     seen = Counter(row["sku"] for row in brute_force.scraped_rows(raw))
     firsts = brute_force.scraped_products(raw).values()
     expected = [(row["sku"], row["id_raw"], row["product_name"], row["price"], seen[row["sku"]]) for row in firsts]
-    assert_rows(products.current_products(warehouse), expected)
+    assert_rows(warehouse.read("scraped_products"), expected)
 
 
 def test_a_late_recount_never_replaces_a_newer_date(deliver, awkward_dir):
@@ -76,7 +85,7 @@ def test_a_late_recount_never_replaces_a_newer_date(deliver, awkward_dir):
                FROM fact_inventory
                QUALIFY row_number() OVER (
                    PARTITION BY store_id, product_id ORDER BY snapshot_date DESC, inventory_id DESC) = 1"""
-    assert_matches_sql(stock.current_stock(warehouse), awkward_dir, query)
+    assert_matches_sql(warehouse.read("stock_levels"), awkward_dir, query)
 
 
 def test_a_small_batch_writes_only_its_own_rows_until_the_table_is_compacted(spark, warehouse, tmp_path):
@@ -88,5 +97,5 @@ def test_a_small_batch_writes_only_its_own_rows_until_the_table_is_compacted(spa
     assert sum(pq.read_metadata(file).num_rows for file in Path(warehouse.root).rglob("*.parquet")) == 5100
 
     before = products.current_products(Warehouse(spark, warehouse.root)).collect()
-    cli.main(["compact", products.PRODUCT_TABLE, "--warehouse", warehouse.root])
-    assert_rows(Warehouse(spark, warehouse.root).read(products.PRODUCT_TABLE), before)
+    cli.main(["compact", products.PRODUCT_LOG, "--warehouse", warehouse.root])
+    assert_rows(Warehouse(spark, warehouse.root).read(products.PRODUCT_LOG), before)
