@@ -21,20 +21,24 @@ from stockloom.plans import (
 )
 from stockloom.plans.catalog.ingest import land_files
 from stockloom.plans.dashboard.selection import Selection
+from stockloom.plans.dashboard.summary import selection_figures
 from stockloom.plans.inventory.counts import merge_stock_counts
 from stockloom.plans.maintenance.refresh import STAGES, run_stages
 from stockloom.plans.maintenance.setup import load_tables
 from stockloom.plans.products.features import english_stop_words
+from stockloom.plans.quality.validated_load import VALIDATION_MODES, load_all_validated
 from stockloom.schemas import SCHEMAS, WAREHOUSE_TABLES
 from stockloom.session import build_session
 from stockloom.sources.exports import export_tables
-from stockloom.sources.tables import MissingTableError, Tables
+from stockloom.sources.loads import LOAD_MODES
+from stockloom.sources.sql_warehouse import SqlWarehouse
+from stockloom.sources.tables import MissingTableError
 from stockloom.sources.text_files import READ_OPTIONS, WRITE_OPTIONS, read_files
-from stockloom.sources.warehouse import LOAD_MODES, Warehouse, open_tables
-from stockloom.streaming.products import PRODUCT_TABLE, fold_products, start_catalog_products
+from stockloom.sources.warehouse import open_tables, open_warehouse
+from stockloom.streaming.products import PRODUCT_LOG, PRODUCT_VIEW, start_catalog_products
 from stockloom.streaming.runner import Landing
 from stockloom.streaming.sales import start_daily_revenue, start_sales_load
-from stockloom.streaming.stock import STOCK_TABLE, fold_stock, start_stock_levels
+from stockloom.streaming.stock import STOCK_LOG, STOCK_VIEW, start_stock_levels
 
 SUBJECTS = (maintenance, catalog, brands, quality, dashboard, sales, customers, inventory, products)
 JOBS = {name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__}
@@ -42,8 +46,8 @@ JOBS = {name: getattr(subject, name) for subject in SUBJECTS for name in subject
 STREAMS = {"catalog_products": start_catalog_products, "stock_levels": start_stock_levels}
 STREAMS_WITH_DIMENSIONS = {"sales_load": start_sales_load, "daily_revenue": start_daily_revenue}
 
-# The tables to which streams append changes, and how those fold into the current rows.
-FOLDS = {PRODUCT_TABLE: fold_products, STOCK_TABLE: fold_stock}
+# The logs to which streams append changes, and the views that fold them into the current rows.
+FOLDS = {PRODUCT_LOG: PRODUCT_VIEW, STOCK_LOG: STOCK_VIEW}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -83,27 +87,45 @@ def run(options: argparse.Namespace) -> None:
 
 
 def query(options: argparse.Namespace) -> None:
-    """Run a SQL query that writes its tables like {fact_sales}."""
-    _deliver(open_tables(build_session(), options.data).sql(options.text), options)
+    """Run a SQL statement on the plain table names. A SQL warehouse also takes inserts and new columns."""
+    tables = open_tables(build_session(), options.data)
+    tables.use()
+    _deliver(tables.execute(options.text) if isinstance(tables, SqlWarehouse) else tables.sql(options.text), options)
+
+
+def list_tables(options: argparse.Namespace) -> None:
+    """List the tables and views with their columns."""
+    tables = open_tables(build_session(), options.data)
+    for kind, names in (("table", tables.names()), ("view", tables.views())):
+        for name in names:
+            print(f"{kind} {name} ({', '.join(map(' '.join, tables.read(name).dtypes))})")
 
 
 def setup(options: argparse.Namespace) -> None:
     """Create the warehouse tables that are missing."""
-    Warehouse(build_session(), options.warehouse).create(WAREHOUSE_TABLES)
+    spark, root = build_session(), options.warehouse
+    warehouse = SqlWarehouse(spark, root, options.buckets) if options.sql else open_warehouse(spark, root)
+    warehouse.create(WAREHOUSE_TABLES)
 
 
 def load(options: argparse.Namespace) -> None:
     """Copy tables into the warehouse."""
+    if options.validate and options.mode != "append":
+        raise SystemExit("A validated load always appends.")
     spark = build_session()
-    modes = dict.fromkeys(options.tables, options.mode)
-    outcomes = load_tables(open_tables(spark, options.data), Warehouse(spark, options.warehouse), modes)
-    if "refused" in outcomes.values():
+    source, warehouse = open_tables(spark, options.data), open_warehouse(spark, options.warehouse)
+    if options.validate:
+        reports = load_all_validated(source, warehouse, options.tables, options.validate)
+        is_refused = not all(report.published for report in reports)
+    else:
+        is_refused = "refused" in load_tables(source, warehouse, dict.fromkeys(options.tables, options.mode)).values()
+    if is_refused:
         raise SystemExit(1)
 
 
 def land(options: argparse.Namespace) -> None:
     """Land a folder of scrape files in the staging table."""
-    warehouse = Warehouse(build_session(), options.warehouse)
+    warehouse = open_warehouse(build_session(), options.warehouse)
     land_files(warehouse, options.folder, options.format, numbered=not options.unnumbered)
 
 
@@ -111,26 +133,26 @@ def merge_counts(options: argparse.Namespace) -> None:
     """Merge a Parquet folder of stock counts into the snapshot table."""
     spark = build_session()
     counts = read_files(spark, options.folder, "parquet", SCHEMAS["fact_inventory"])
-    merge_stock_counts(Warehouse(spark, options.warehouse), counts)
+    merge_stock_counts(open_warehouse(spark, options.warehouse), counts)
 
 
 def compact(options: argparse.Namespace) -> None:
     """Gather the many small loads of a table, while its stream is stopped."""
-    warehouse = Warehouse(build_session(), options.warehouse)
-    warehouse.write(options.table, _current_rows(warehouse, options.table), mode="replace")
+    warehouse = open_warehouse(build_session(), options.warehouse)
+    warehouse.write(options.table, warehouse.read(FOLDS.get(options.table, options.table)), mode="replace")
 
 
 def export(options: argparse.Namespace) -> None:
     """Put the current rows of tables at fixed paths, for other tools to read."""
     tables = open_tables(build_session(), options.data)
-    current = {name: _current_rows(tables, name) for name in options.tables}
+    current = {name: tables.read(name) for name in options.tables}
     export_tables(tables.spark, current, options.export, options.format)
 
 
 def refresh(options: argparse.Namespace) -> None:
     """Refresh the catalog, the brands and the customer segments."""
     spark = build_session()
-    source, warehouse = open_tables(spark, options.data), Warehouse(spark, options.warehouse)
+    source, warehouse = open_tables(spark, options.data), open_warehouse(spark, options.warehouse)
     run_stages(source, warehouse, options.stage or tuple(STAGES), options.run_id)
 
 
@@ -141,6 +163,12 @@ def publish_dashboard(options: argparse.Namespace) -> None:
     results.show(truncate=False)
 
 
+def figures(options: argparse.Namespace) -> None:
+    """Answer a dashboard filter from the stored sales summary, without reading the sales."""
+    selection = Selection(options.first_day, options.last_day, options.store, options.category)
+    _deliver(selection_figures(open_tables(build_session(), options.data), selection), options)
+
+
 def stream(options: argparse.Namespace) -> None:
     """Keep a table current from a folder in which Parquet files arrive."""
     arguments = (build_session(), Landing(options.landing, options.every), options.warehouse)
@@ -150,10 +178,6 @@ def stream(options: argparse.Namespace) -> None:
         STREAMS_WITH_DIMENSIONS[options.name](*arguments, options.data or options.warehouse).awaitTermination()
 
 
-def _current_rows(tables: Tables, name: str) -> DataFrame:
-    return FOLDS[name](tables.read(name)) if name in FOLDS else tables.read(name)
-
-
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.out:
         result.write.save(options.out, format=options.format, **WRITE_OPTIONS[options.format])
@@ -170,6 +194,11 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--out", help="a new folder for the whole result; without it, some rows are printed")
     output.add_argument("--format", choices=WRITE_OPTIONS, default="parquet")
     output.add_argument("--rows", type=int, default=20, help="the number of rows to print")
+    filters = argparse.ArgumentParser(add_help=False)
+    filters.add_argument("--first-day", type=date.fromisoformat)
+    filters.add_argument("--last-day", type=date.fromisoformat)
+    filters.add_argument("--store")
+    filters.add_argument("--category")
 
     parser = argparse.ArgumentParser(prog="stockloom", description="Retail analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -180,11 +209,17 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("list", list_jobs)
-    command("setup", setup, warehouse)
+    command("tables", list_tables, data)
+    command("dashboard", publish_dashboard, data, warehouse, filters)
+    command("figures", figures, data, filters, output)
     command("sql", query, data, output).add_argument("text")
     command("merge-counts", merge_counts, warehouse).add_argument("folder")
     command("compact", compact, warehouse).add_argument("table")
 
+    options = command("setup", setup, warehouse)
+    options.add_argument("--sql", action="store_true", help="make a warehouse of bucketed catalog tables")
+    options.add_argument("--buckets", type=int, help="their number of buckets; by default the shuffle partitions")
+
     options = command("run", run, data, output)
     options.add_argument("name", choices=JOBS, metavar="NAME", help="one of those that 'list' shows")
     options.add_argument("--warehouse", help="where a job stores its tables; without it, a trial run")
@@ -195,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command("load", load, data, warehouse)
     options.add_argument("tables", nargs="+")
     options.add_argument("--mode", choices=LOAD_MODES, default="append")
+    options.add_argument("--validate", choices=VALIDATION_MODES, help="refuse rows or loads that break a rule")
 
     options = command("export", export, data)
     options.add_argument("tables", nargs="+")
@@ -210,12 +246,6 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--stage", action="append", choices=STAGES, help="run only this stage; repeatable")
     options.add_argument("--run-id", help="skip the stages that have finished under this id")
 
-    options = command("dashboard", publish_dashboard, data, warehouse)
-    options.add_argument("--first-day", type=date.fromisoformat)
-    options.add_argument("--last-day", type=date.fromisoformat)
-    options.add_argument("--store")
-    options.add_argument("--category")
-
     options = command("stream", stream, warehouse)
     options.add_argument("name", choices=[*STREAMS, *STREAMS_WITH_DIMENSIONS])
     options.add_argument("--landing", required=True, help="the folder in which the files arrive")

@@ -11,8 +11,8 @@ from stockloom.plans.brands.audit import (
 from stockloom.plans.brands.export import brand_export_csv
 from stockloom.plans.brands.extraction import brand_preview, brand_rebuild
 from stockloom.plans.brands.families import brand_family_revenue, brand_parents, canonical_brand_revenue
-from stockloom.plans.brands.master import brand_master_build, brand_master_link
-from stockloom.plans.brands.update import brand_master_update
+from stockloom.plans.brands.master import brand_master_build
+from stockloom.plans.brands.update import brand_master_link, brand_master_update
 
 __all__ = [
     "brand_colliding_spellings",

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from stockloom.functions.brands import brand_from_title
 from stockloom.operators.joins import attach, update_from
 from stockloom.operators.ordering import with_position
+from stockloom.sources.loads import WritableTables
 from stockloom.sources.scratch import local_frame
-from stockloom.sources.warehouse import Warehouse, open_tables, open_warehouse
+from stockloom.sources.warehouse import open_tables, open_warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def rebuild_brands(products: DataFrame, warehouse: Warehouse) -> bool:
+def rebuild_brands(products: DataFrame, warehouse: WritableTables) -> bool:
     """Replace ``dim_brand`` and relink ``dim_product``, both or neither. False if there are no products."""
     if products.isEmpty():
         logger.warning("There are no products, so the brands were left as they are.")

@@ -18,9 +18,10 @@ from stockloom.operators.ordering import with_position
 from stockloom.operators.reshape import conform
 from stockloom.operators.similarity import similar_pairs
 from stockloom.schemas import SCHEMAS
+from stockloom.sources.loads import WritableTables
 from stockloom.sources.scratch import materialize
 from stockloom.sources.tables import Tables
-from stockloom.sources.warehouse import Warehouse, open_tables, open_warehouse
+from stockloom.sources.warehouse import open_tables, open_warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -80,7 +81,7 @@ def resolve_brands(brands: DataFrame) -> ResolvedBrands:
 
 def current_brands(tables: Tables) -> ResolvedBrands:
     """The stored masters, reached through their aliases. If the brands have changed since, they are resolved anew."""
-    return _stored_brands(tables) if _masters_are_current(tables) else resolve_brands(tables.read("dim_brand"))
+    return stored_brands(tables) if _masters_are_current(tables) else resolve_brands(tables.read("dim_brand"))
 
 
 def _masters_are_current(tables: Tables) -> bool:
@@ -93,7 +94,7 @@ def _masters_are_current(tables: Tables) -> bool:
     return both.where(F.col("alias_text").isNull() | is_orphaned).isEmpty()
 
 
-def _stored_brands(tables: Tables) -> ResolvedBrands:
+def stored_brands(tables: Tables) -> ResolvedBrands:
     brands = tables.read("dim_brand").select("brand_id", "brand_name")
     masters = tables.read("brand_master").select(*_MASTER_COLUMNS)
     aliases = tables.read("brand_alias").select(F.col("alias_text").alias("brand_name"), "brand_master_id")
@@ -102,7 +103,7 @@ def _stored_brands(tables: Tables) -> ResolvedBrands:
     return ResolvedBrands(masters, resolved.select("brand_id", "brand_name", *_MASTER_COLUMNS))
 
 
-def store_brand_master(source: Tables, warehouse: Warehouse) -> ResolvedBrands:
+def store_brand_master(source: Tables, warehouse: WritableTables) -> ResolvedBrands:
     """Replace the masters, the aliases and the products' links together, unless there are no brands."""
     brands = source.read("dim_brand")
     resolved = resolve_brands(brands)
@@ -116,19 +117,3 @@ def store_brand_master(source: Tables, warehouse: Warehouse) -> ResolvedBrands:
 def brand_master_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store canonical brands, their aliases and the linked products, and return each spelling's master."""
     return store_brand_master(open_tables(spark, data_dir), open_warehouse(spark, warehouse_dir)).aliases()
-
-
-def brand_master_link(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rewrite the products with fresh links to their canonical brands, and return each product's.
-
-    Masters that have to be resolved for this are stored too, so that no link points at nothing.
-    """
-    warehouse = open_warehouse(spark, warehouse_dir)
-    source = open_tables(spark, data_dir)
-    is_current = _masters_are_current(source)
-    resolved = _stored_brands(source) if is_current else resolve_brands(source.read("dim_brand"))
-    new_masters = {} if is_current else resolved.tables()
-    warehouse.publish({**new_masters, "dim_product": resolved.link(source.read("dim_product"))})
-    masters = {"brand_master_id": resolved.masters}
-    linked = attach(warehouse.read("dim_product"), optional=masters, spread_by="product_id")
-    return linked.select("product_id", "brand_id", "brand_master_id", "brand_canonical")

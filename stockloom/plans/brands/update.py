@@ -7,19 +7,20 @@ from stockloom.functions.brands import brand_from_title, normal_form
 from stockloom.operators.joins import attach
 from stockloom.operators.ordering import numbered_after
 from stockloom.operators.similarity import similar_pairs
-from stockloom.plans.brands.master import MATCH_LENGTH_GAP, MATCH_SCORE, resolve_brands
-from stockloom.sources.scratch import materialize
+from stockloom.plans.brands.master import MATCH_LENGTH_GAP, MATCH_SCORE, resolve_brands, stored_brands
+from stockloom.sources.scratch import materialize, step_scratch
 from stockloom.sources.tables import Draft
 from stockloom.sources.warehouse import open_tables, open_warehouse
 
 
-def ensure_masters(tables: Draft) -> bool:
-    """Build the masters and aliases from ``dim_brand`` if there are none. Returns whether it did."""
-    if tables.is_loaded("brand_master"):
-        return False
-    built = resolve_brands(tables.read("dim_brand")).tables()
-    tables.update({name: materialize(rows) for name, rows in built.items()})
-    return True
+def cover_brands(tables: Draft, brands: DataFrame) -> None:
+    """Give every raw brand that can have a master an alias, by building the masters or by extending them."""
+    if not tables.is_loaded("brand_master"):
+        tables.update({name: materialize(rows) for name, rows in resolve_brands(brands).tables().items()})
+        return
+    strangers = brands.join(tables.read("brand_alias"), F.col("brand_name") == F.col("alias_text"), "left_anti")
+    if not strangers.where(normal_form(F.col("brand_name")) != "").isEmpty():
+        place_spellings(tables, strangers, "dim_brand")
 
 
 def place_spellings(tables: Draft, spellings: DataFrame, source: str) -> DataFrame:
@@ -68,7 +69,8 @@ def brand_master_update(spark: SparkSession, data_dir: str, warehouse_dir: str |
     source = open_tables(spark, data_dir)
     spellings = source.read("raw_catalog").select(brand_from_title(F.col("product_name")).alias("brand_name"))
     tables = Draft(warehouse, source)
-    ensure_masters(tables)
+    if not tables.is_loaded("brand_master"):
+        cover_brands(tables, tables.read("dim_brand"))
     placed = place_spellings(tables, spellings, "raw_catalog")
     warehouse.publish(tables.changes)
 
@@ -79,6 +81,24 @@ def brand_master_update(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return listed.select("alias_text", "brand_master_id", "brand_canonical", outcome)
 
 
+def brand_master_link(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rewrite the products with fresh links to their canonical brands, and return each product's.
+
+    Stored masters keep their ids and aliases, and brands that are new are placed among them. Masters are resolved
+    from nothing only if there are none.
+    """
+    warehouse, source = open_warehouse(spark, warehouse_dir), open_tables(spark, data_dir)
+    tables = Draft(warehouse, source)
+    tables.update({name: source.read(name) for name in ("dim_brand", "dim_product")})
+    with step_scratch(spark):
+        cover_brands(tables, tables.read("dim_brand"))
+        masters = {name: tables.read(name) for name in ("brand_master", "brand_alias")}
+        warehouse.publish({**masters, "dim_product": stored_brands(tables).link(tables.read("dim_product"))})
+    names = {"brand_master_id": warehouse.read("brand_master").select("brand_master_id", "brand_canonical")}
+    linked = attach(warehouse.read("dim_product"), optional=names, spread_by="product_id")
+    return linked.select("product_id", "brand_id", "brand_master_id", "brand_canonical")
+
+
 def _master_per_form(rows: DataFrame, name: str) -> DataFrame:
     forms = rows.groupBy(normal_form(F.col(name)).alias("form"))
     return materialize(forms.agg(F.min("brand_master_id").alias("brand_master_id")))

@@ -8,15 +8,16 @@ from stockloom.operators.ordering import with_position
 from stockloom.operators.reshape import conform
 from stockloom.schemas import SCHEMAS, SCRAPED_FIELDS
 from stockloom.sources.exports import export_tables
+from stockloom.sources.loads import WritableTables
 from stockloom.sources.scratch import materialize
 from stockloom.sources.text_files import read_files
-from stockloom.sources.warehouse import Warehouse, open_tables, open_warehouse
+from stockloom.sources.warehouse import open_tables, open_warehouse
 
 STAGING_TABLE = "raw_catalog"
 QUARANTINE_TABLE = "catalog_quarantine"
 
 
-def ingest_feed(feed: DataFrame, warehouse: Warehouse) -> None:
+def ingest_feed(feed: DataFrame, warehouse: WritableTables) -> None:
     """Replace the staging table with the feed's valid records, and the quarantine with the others."""
     as_json, as_csv = (F.when(F.col("feed_format") == name, F.col("payload")) for name in ("json", "csv"))
     values = F.coalesce(json_values(as_json, list(SCRAPED_FIELDS)), csv_values(as_csv, len(SCRAPED_FIELDS)))
@@ -48,7 +49,7 @@ def catalog_ingest(
     return landed.unionByName(rejected, allowMissingColumns=True)
 
 
-def land_files(warehouse: Warehouse, folder: str, file_format: str, numbered: bool = True) -> None:
+def land_files(warehouse: WritableTables, folder: str, file_format: str, numbered: bool = True) -> None:
     """Replace the staging table with a folder of ``csv``, ``json`` or ``parquet`` scrape files.
 
     ``numbered`` files have ``id_raw`` and the staging names. The others have the scraper's own names, and

@@ -6,7 +6,7 @@ The stored tables are the warehouse's own where it has rows, and else those of t
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.products import size_labels
@@ -51,6 +51,15 @@ def merge_products(stored: DataFrame, incoming: DataFrame, refreshed: Collection
     return merged.where(~is_new).unionByName(inserted).select(*stored.columns, "id_raw", "outcome")
 
 
+def load_scrape(catalog: Draft, raw: DataFrame, brand: Column | None = None) -> None:
+    """Grow the lookups, and give scraped products all their scraped values and sizes.
+
+    ``brand`` works a row's brand out from its ``product_name``, in place of the one that its description gives.
+    """
+    merged = _merge_scrape(catalog, raw, catalog.read("dim_product").columns, brand)
+    _replace_sizes(catalog, raw, merged.select("id_raw", "product_id").dropna())
+
+
 def product_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the scrape into the products by SKU, keeping the ids that sales and stock refer to.
 
@@ -74,8 +83,7 @@ def catalog_incremental_load(spark: SparkSession, data_dir: str, warehouse_dir:
     source = open_tables(spark, data_dir)
     catalog, raw = Draft(warehouse, source), source.read("raw_catalog")
     with step_scratch(spark):
-        merged = _merge_scrape(catalog, raw, catalog.read("dim_product").columns)
-        _replace_sizes(catalog, raw, merged.select("id_raw", "product_id").dropna())
+        load_scrape(catalog, raw)
         if catalog.has(ATTRIBUTE_TABLE):
             stored, current = catalog.read(ATTRIBUTE_TABLE), product_attributes(catalog)
             kept = stored.drop(*current.columns[1:])
@@ -93,9 +101,9 @@ def catalog_incremental_load(spark: SparkSession, data_dir: str, warehouse_dir:
     )
 
 
-def _merge_scrape(catalog: Draft, raw: DataFrame, refreshed: Collection[str]) -> DataFrame:
+def _merge_scrape(catalog: Draft, raw: DataFrame, refreshed: Collection[str], brand: Column | None = None) -> DataFrame:
     """Grow the lookups that the catalog has, merge the products, and return them as ``merge_products`` does."""
-    cleaned = materialize(clean_rows(raw))
+    cleaned = materialize(clean_rows(raw).withColumns({} if brand is None else {"brand_name": brand}))
     present = {name: column for name, column in LOOKUPS.items() if catalog.has(f"dim_{name}")}
     growth = {
         f"dim_{name}": partial(grow_lookup, catalog.read(f"dim_{name}"), name, cleaned.select(column, "id_raw"))

@@ -11,9 +11,10 @@ from stockloom.functions.numbers import sum_or_zero
 from stockloom.functions.segments import score_code, segment_name
 from stockloom.operators.quantiles import bin_number, equal_parts, grouped_quantiles
 from stockloom.operators.reshape import as_report
+from stockloom.sources.loads import WritableTables
 from stockloom.sources.scratch import materialize
 from stockloom.sources.tables import Tables
-from stockloom.sources.warehouse import Warehouse, open_tables, open_warehouse
+from stockloom.sources.warehouse import open_tables, open_warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -65,7 +66,7 @@ def current_segments(tables: Tables, use_stored: bool = False) -> DataFrame:
     return tables.read(SEGMENT_TABLE) if use_stored else segment_customers(tables.read("fact_sales"))
 
 
-def store_segments(sales: DataFrame, warehouse: Warehouse) -> DataFrame:
+def store_segments(sales: DataFrame, warehouse: WritableTables) -> DataFrame:
     """Replace the stored segments and return them. Without any customer's sales, the old table stays."""
     segments = as_report(segment_customers(sales))
     if segments.isEmpty():

@@ -19,11 +19,13 @@ from stockloom.plans.dashboard.reports import (
     stock_trend,
     store_performance,
 )
+from stockloom.plans.dashboard.summary import dashboard_filter_summary
 
 __all__ = [
     "basket_sizes",
     "bulk_categories",
     "channel_revenue",
+    "dashboard_filter_summary",
     "dashboard_refresh",
     "filter_domains",
     "inventory_star",

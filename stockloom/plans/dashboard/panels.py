@@ -6,7 +6,7 @@ lines, whose amounts it sums: it says how many in ``line_count``, and how many h
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stockloom.functions.dates import WEEKDAYS, weekday_number
@@ -37,15 +37,18 @@ def sales_kpis(lines: DataFrame, selections: Mapping[str, Selection] = SAVED_SEL
     )
     names = local_frame(lines.sparkSession, [(name,) for name in selections], "selection string")
     zeroed = {name: F.coalesce(name, F.lit(0)) for name in totals.columns[1:]}
-    margin = ratio_or_zero(F.col("profit") * 100, "revenue")
-    derived = {
-        "margin_pct": margin,
+    ratios = kpi_ratios()
+    texts = {"revenue_text": format_money(F.col("revenue")), "margin_text": format_percent(ratios["margin_pct"])}
+    return as_report(names.join(totals, "selection", "left").withColumns(zeroed).withColumns({**ratios, **texts}))
+
+
+def kpi_ratios() -> dict[str, Column]:
+    """The headline figures that follow from ``revenue``, ``profit``, ``order_count`` and ``line_count``."""
+    return {
+        "margin_pct": ratio_or_zero(F.col("profit") * 100, "revenue"),
         "aov": ratio_or_zero("revenue", "order_count"),
         "basket_size": ratio_or_zero("line_count", "order_count"),
-        "revenue_text": format_money(F.col("revenue")),
-        "margin_text": format_percent(margin),
     }
-    return as_report(names.join(totals, "selection", "left").withColumns(zeroed).withColumns(derived))
 
 
 def channel_revenue(lines: DataFrame) -> DataFrame:

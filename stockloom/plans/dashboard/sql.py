@@ -175,3 +175,31 @@ SELECT * FROM (
 )
 WHERE EXISTS {STAR_LINES}
 """
+
+DASHBOARD_FILTER_SUMMARY = f"""
+WITH lines AS (SELECT *, order_date::DATE AS day FROM {STAR_LINES}),
+span AS (SELECT min(day) AS first_day, max(day) AS last_day FROM lines HAVING count(*) > 0),
+months AS (
+    SELECT unnest(generate_series(date_trunc('month', first_day), last_day, INTERVAL 1 MONTH))::DATE AS month FROM span
+),
+ranges AS (
+    FROM span
+    UNION SELECT month, last_day(month) FROM months
+    UNION SELECT last_day - unnest([6, 29, 89, 364]), last_day FROM span
+),
+stores AS (SELECT store_name FROM lines UNION SELECT NULL),
+categories AS (SELECT category_name FROM lines UNION SELECT NULL),
+totals AS (
+    SELECT [first_day, last_day] AS days, [store_name, category_name] AS members, sum(total_amount) AS amount,
+        sum(profit) AS gain, count(DISTINCT order_id) AS orders, count(*) AS sold
+    FROM ranges JOIN lines ON day BETWEEN first_day AND last_day
+    GROUP BY first_day, last_day, CUBE (store_name, category_name)
+    HAVING store_name IS NOT NULL OR grouping(store_name) = 1
+)
+SELECT first_day, last_day, store_name, category_name, coalesce(amount, 0)::DOUBLE AS revenue,
+    coalesce(gain, 0)::DOUBLE AS profit, coalesce(orders, 0) AS order_count, coalesce(sold, 0) AS line_count,
+    if(revenue > 0, 100 * profit / revenue, 0) AS margin_pct, if(order_count > 0, revenue / order_count, 0) AS aov,
+    if(order_count > 0, line_count / order_count, 0) AS basket_size
+FROM (FROM ranges, stores, categories)
+LEFT JOIN totals ON days = [first_day, last_day] AND members IS NOT DISTINCT FROM [store_name, category_name]
+"""

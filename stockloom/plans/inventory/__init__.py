@@ -10,6 +10,7 @@ from stockloom.plans.inventory.health import (
 )
 from stockloom.plans.inventory.replenishment import replenishment_plan
 from stockloom.plans.inventory.stockouts import channel_stockouts
+from stockloom.plans.inventory.transfers import stock_transfer_plan
 
 __all__ = [
     "channel_stockouts",
@@ -18,6 +19,7 @@ __all__ = [
     "replenishment_plan",
     "sales_velocity",
     "snapshot_assortment",
+    "stock_transfer_plan",
     "stock_vs_reorder",
     "stockout_risk",
     "tracked_product_sample",

@@ -11,7 +11,8 @@ from stockloom.operators.joins import attach
 from stockloom.operators.ordering import with_position
 from stockloom.operators.sampling import sample_exactly, sample_for_each
 from stockloom.plans.model import products_with
-from stockloom.sources.warehouse import Warehouse, open_tables
+from stockloom.sources.loads import WritableTables
+from stockloom.sources.warehouse import open_tables
 
 SNAPSHOT_TABLE = "fact_inventory"
 SNAPSHOT_GRAIN = ("snapshot_date", "store_id", "product_id")
@@ -20,7 +21,7 @@ SNAPSHOT_GRAIN = ("snapshot_date", "store_id", "product_id")
 COUNT_DAYS_BACK = (*range(365, 5, -30), 0)
 
 
-def merge_stock_counts(warehouse: Warehouse, counts: DataFrame) -> None:
+def merge_stock_counts(warehouse: WritableTables, counts: DataFrame) -> None:
     """Upsert a batch of counts, so that each date, store and product keeps its highest ``inventory_id``.
 
     Only the snapshots that the batch touches are rewritten. Batches may come in any order or more than

@@ -64,3 +64,21 @@ SELECT snapshot_date, store_type, coalesce(is_top, false) AS is_best_seller, cou
     count(*) FILTER (was_stocked) AS stocked_before, count(*) FILTER (was_stocked AND is_out) AS ran_out,
     ran_out / nullif(stocked_before, 0) AS run_out_rate
 FROM counts LEFT JOIN dim_store USING (store_id) LEFT JOIN sellers USING (product_id) GROUP BY 1, 2, 3"""
+
+STOCK_TRANSFER_PLAN = f"""
+WITH shelves AS (
+    SELECT product_id, store_id, stock_on_hand - reorder_point - 1 AS surplus FROM {STOCK_ROWS}
+    WHERE snapshot_date = (SELECT max(snapshot_date) FROM {STOCK_ROWS})
+    QUALIFY row_number() OVER (PARTITION BY store_id, product_id ORDER BY inventory_id DESC) = 1
+),
+turns AS (
+    SELECT *,
+        sum(abs(surplus)) OVER (PARTITION BY product_id, surplus > 0 ORDER BY abs(surplus) DESC, store_id) AS stop,
+        stop - abs(surplus) AS start
+    FROM shelves
+)
+SELECT product_id, giver.store_id AS from_store_id, receiver.store_id AS to_store_id,
+    (least(giver.stop, receiver.stop) - greatest(giver.start, receiver.start))::BIGINT AS units
+FROM turns AS giver JOIN turns AS receiver USING (product_id)
+WHERE giver.surplus > 0 AND receiver.surplus < 0 AND units > 0
+"""

@@ -13,41 +13,47 @@ from stockloom.plans.catalog.snowflake import build_snowflake
 from stockloom.plans.customers.rfm import store_segments
 from stockloom.plans.maintenance.setup import migrate_brand_schema
 from stockloom.schemas import WAREHOUSE_TABLES
+from stockloom.sources.loads import WritableTables
 from stockloom.sources.scratch import step_scratch
 from stockloom.sources.tables import Tables
-from stockloom.sources.warehouse import Warehouse, open_tables, open_warehouse
+from stockloom.sources.warehouse import open_tables, open_warehouse
 
 logger = logging.getLogger(__name__)
 
 CHECKLIST_TABLE = "brand_master_checks"
 
 
-def _build_catalog(source: Tables, warehouse: Warehouse) -> None:
+def _build_catalog(source: Tables, warehouse: WritableTables) -> None:
     warehouse.publish(build_snowflake(source.read("raw_catalog")))
 
 
-def _extract_brands(_: Tables, warehouse: Warehouse) -> None:
+def _extract_brands(_: Tables, warehouse: WritableTables) -> None:
     rebuild_brands(warehouse.read("dim_product"), warehouse)
 
 
-def _build_brand_master(_: Tables, warehouse: Warehouse) -> None:
+def _build_brand_master(_: Tables, warehouse: WritableTables) -> None:
     store_brand_master(warehouse, warehouse)
 
 
-def _verify_brand_master(_: Tables, warehouse: Warehouse) -> None:
+def _verify_brand_master(_: Tables, warehouse: WritableTables) -> None:
     migrate_brand_schema(warehouse)
     checks = check_master(warehouse.read("brand_master"), warehouse.read("dim_product"))
     warehouse.write(CHECKLIST_TABLE, checks, mode="replace")
+    report_checklist(warehouse)
+
+
+def report_checklist(warehouse: Tables) -> None:
+    """Log the stored brand checklist, with a warning for each check that has not passed."""
     for name, observed, status in warehouse.read(CHECKLIST_TABLE).collect():
         level = logging.INFO if status == "PASS" else logging.WARNING
         logger.log(level, "Brand check %s: %s (observed %g).", name, status, observed)
 
 
-def _segment_customers(source: Tables, warehouse: Warehouse) -> None:
+def _segment_customers(source: Tables, warehouse: WritableTables) -> None:
     store_segments(source.read("fact_sales"), warehouse)
 
 
-STAGES: dict[str, Callable[[Tables, Warehouse], None]] = {
+STAGES: dict[str, Callable[[Tables, WritableTables], None]] = {
     "catalog": _build_catalog,
     "brands": _extract_brands,
     "master": _build_brand_master,
@@ -57,7 +63,7 @@ STAGES: dict[str, Callable[[Tables, Warehouse], None]] = {
 
 
 def run_stages(
-    source: Tables, warehouse: Warehouse, stages: Collection[str] = tuple(STAGES), run_id: str | None = None
+    source: Tables, warehouse: WritableTables, stages: Collection[str] = tuple(STAGES), run_id: str | None = None
 ) -> None:
     """Create any missing tables, then run the chosen stages in their fixed order.
 

@@ -1,5 +1,8 @@
 """What the rehearsals should leave in the warehouse, in DuckDB SQL."""
 
+from stockloom.plans.dashboard.sql import INVENTORY_STAR, SALES_STAR
+from stockloom.schemas import SOURCE_TABLES
+
 WAREHOUSE_SETUP = """
 SELECT 'dim_store' AS table_name, 'none' AS second_load, count(*) AS row_count,
     count(DISTINCT store_id) AS distinct_ids
@@ -14,3 +17,21 @@ BRAND_SCHEMA_MIGRATION = """
 SELECT product_id, sku, brand_id, base_price::DOUBLE AS base_price, NULL::BIGINT AS brand_master_id
 FROM dim_product
 """
+
+_NAMED_OBJECTS = {
+    **{name: name for name in SOURCE_TABLES},
+    "dim_product": "(SELECT *, NULL::BIGINT AS brand_master_id FROM dim_product)",
+    "sales_star": f"({SALES_STAR})",
+    "inventory_star": f"({INVENTORY_STAR})",
+}
+
+WAREHOUSE_SQL_TABLES = "UNION ALL".join(
+    f"""
+SELECT '{name}' AS object_name, column_name, '{"table" if name in SOURCE_TABLES else "view"}' AS object_kind,
+    figures[1] AS row_count, figures[1] - figures[2] AS null_count,
+    if(ends_with(column_name, '_id'), figures[3], NULL) AS distinct_ids
+FROM (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM {rows})
+UNPIVOT (figures FOR column_name IN (COLUMNS(*)))
+"""
+    for name, rows in _NAMED_OBJECTS.items()
+)

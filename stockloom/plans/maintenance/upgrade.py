@@ -1,6 +1,6 @@
 """Bringing a loaded warehouse up to the full catalog schema, and publishing it for BI tools."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stockloom.functions.measures import measures
 from stockloom.operators.joins import attach
 from stockloom.operators.reshape import as_report, conform, stack
-from stockloom.plans.brands.update import ensure_masters, place_spellings
+from stockloom.plans.brands.update import cover_brands
 from stockloom.plans.catalog.attributes import derived_columns, grow_lookup, member_keys, product_attributes
 from stockloom.plans.catalog.upsert import ATTRIBUTE_TABLE
 from stockloom.plans.model import products_with
@@ -42,33 +42,46 @@ _PROFILE = """table_name string, row_count bigint, product_count bigint, revenue
 
 def upgrade(tables: Draft) -> None:
     """Add the tables and columns that are missing and fill what is null. No stored row, id or value changes."""
+    extend_schema(tables)
+    steps = {
+        "described": partial(grow_materials, tables),
+        "masters": partial(cover_brands, tables, tables.read("dim_brand")),
+    }
+    derive_products(tables, in_parallel(tables.spark, steps)["described"], keep_stored=True)
+    tables.update({name: tables.read(name) for name in ("brand_master", "brand_alias")})
+
+
+def extend_schema(tables: Draft) -> None:
+    """Fill the lookups' derived columns, and add the material and attribute tables if they are missing."""
     for lookup in ("category", "color", "size"):
         tables.update({f"dim_{lookup}": _filled(tables.read(f"dim_{lookup}"), derived_columns(lookup))})
     for name in ("dim_material", ATTRIBUTE_TABLE):
         if not tables.has(name):
             tables.update({name: local_frame(tables.spark, [], SCHEMAS[name])})
 
-    steps = {
-        "described": partial(materialize, products_with(tables, "material_desc", "brand_name")),
-        "attributes": partial(product_attributes, tables),
-        "masters_are_new": partial(ensure_masters, tables),
-    }
-    described, attributes, masters_are_new = in_parallel(tables.spark, steps).values()
-    if not masters_are_new:
-        place_spellings(tables, tables.read("dim_brand"), "dim_brand")
-    materials = grow_lookup(tables.read("dim_material"), "material", described.select("material_desc", "product_id"))
+
+def grow_materials(tables: Draft) -> DataFrame:
+    """Add the materials that descriptions name, and return each product's ``material_desc`` and ``brand_name``."""
+    described = materialize(products_with(tables, "material_desc", "brand_name"))
+    sightings = described.select("material_desc", "product_id")
+    tables.update({"dim_material": grow_lookup(tables.read("dim_material"), "material", sightings)})
+    return described
+
+
+def derive_products(tables: Draft, described: DataFrame, keep_stored: bool) -> None:
+    """Set every product's material, master and attributes. With ``keep_stored``, only where they are null."""
     aliases = tables.read("brand_alias").groupBy(F.col("alias_text").alias("brand_name"))
     keys = {
-        "material_desc": member_keys(materials, "material"),
+        "material_desc": member_keys(tables.read("dim_material"), "material"),
         "brand_name": aliases.agg(F.min("brand_master_id").alias("brand_master_id")),
     }
     links = attach(described, optional=keys, spread_by="product_id").drop(*keys)
-    products = _completed(tables.read("dim_product"), links)
+    assign = _filled if keep_stored else lambda rows, values: rows.withColumns(values)
+    products = _completed(tables.read("dim_product"), links, assign)
     tables.update(
         {
-            "dim_material": materials,
-            "dim_product": _filled(products, {"has_multiple_sizes": F.col("num_sizes") > 1}),
-            ATTRIBUTE_TABLE: _completed(tables.read(ATTRIBUTE_TABLE), attributes),
+            "dim_product": assign(products, {"has_multiple_sizes": F.col("num_sizes") > 1}),
+            ATTRIBUTE_TABLE: _completed(tables.read(ATTRIBUTE_TABLE), product_attributes(tables), assign),
         }
     )
 
@@ -124,8 +137,8 @@ def _filled(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns({**values, **present})
 
 
-def _completed(stored: DataFrame, derived: DataFrame) -> DataFrame:
-    """The stored rows, filled from each product's ``derived`` row, and the derived rows of the other products."""
+def _completed(stored: DataFrame, derived: DataFrame, assign: Callable[[DataFrame, dict], DataFrame]) -> DataFrame:
+    """The stored rows, assigned from each product's ``derived`` row, and the derived rows of the other products."""
     names = [name for name in derived.columns if name != "product_id"]
     both = stored.join(derived.select("product_id", F.struct(*names).alias("_derived")), "product_id", "full")
-    return _filled(both, {name: F.col("_derived")[name] for name in names}).drop("_derived")
+    return assign(both, {name: F.col("_derived")[name] for name in names}).drop("_derived")

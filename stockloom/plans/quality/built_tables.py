@@ -8,7 +8,7 @@ from stockloom.plans.maintenance.refresh import run_stages
 from stockloom.plans.quality.constraints import ForeignKey, NotNull, Unique, check_rules
 from stockloom.schemas import SCHEMAS
 from stockloom.sources.scratch import local_frame
-from stockloom.sources.tables import Draft
+from stockloom.sources.tables import Draft, ParquetFolder
 from stockloom.sources.warehouse import open_tables, open_warehouse
 
 # The tables that only a refresh makes. Data that has one of them has been built.
@@ -45,11 +45,11 @@ BUILT_RULES = (
 def built_tables_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check masters, aliases, lookups, images, sizes and attributes as they are stored, changing nothing.
 
-    A missing table counts as empty, and a missing link as null. If nothing has been built yet, a trial refresh in
-    scratch space is audited instead.
+    A missing table counts as empty, and a missing link as null. A warehouse is always audited as it is. Only for a
+    plain folder of source tables, in which nothing has been built, is a trial refresh in scratch space audited instead.
     """
     stored = open_tables(spark, data_dir)
-    if not any(map(stored.has, BUILT_TABLES)):
+    if isinstance(stored, ParquetFolder) and not any(map(stored.has, BUILT_TABLES)):
         trial = open_warehouse(spark, None)
         run_stages(stored, trial, ["catalog", "brands", "master"])
         catalog_images(spark, data_dir, trial.root)

@@ -79,3 +79,56 @@ SELECT rule_name, strftime(order_date, '%Y-%m') AS year_month, count(fails) AS c
     count(*) - count(fails) AS unchecked_lines, count(*) FILTER (fails) AS failed_lines,
     sum(gap)::DOUBLE AS net_difference, sum(abs(gap))::DOUBLE AS gross_difference
 FROM checks GROUP BY 1, 2"""
+
+# For each table in load order: its first column, its not-null columns, the dimensions it refers to and its unique key.
+_LOADS = {
+    "dim_brand": ("brand_id", "brand_name", "", "brand_name"),
+    "dim_category": ("category_id", "", "", "category_name"),
+    "dim_color": ("color_id", "", "", "color_name"),
+    "dim_size": ("size_id", "", "", "size_label"),
+    "dim_store": ("store_id", "", "", "store_id"),
+    "dim_customer": ("customer_id", "", "", "customer_id"),
+    "dim_product": ("product_id", "brand_id category_id color_id", "brand category color", "sku"),
+    "bridge_product_size": ("product_id", "", "product size", "product_id, size_id"),
+    "fact_sales": ("transaction_id", "order_date", "store customer product", "transaction_id"),
+    "fact_inventory": ("inventory_id", "", "store product", "snapshot_date, store_id, product_id"),
+}
+
+
+def _load_steps(table: str, first: str, filled: str, dimensions: str, key: str) -> str:
+    nulls = [f"{column} IS NULL" for column in filled.split()]
+    orphans = [
+        f"""t.{name}_id IS NOT NULL AND NOT EXISTS (
+            FROM stored_dim_{name} d WHERE d.load_mode = m.load_mode AND d.{name}_id = t.{name}_id)"""
+        for name in dimensions.split()
+    ]
+    return f"""
+screened_{table} AS (
+    SELECT *, CASE WHEN {" OR ".join(nulls) or "false"} THEN 'null'
+                   WHEN {" OR ".join(orphans) or "false"} THEN 'orphan' END AS fault
+    FROM modes m, {table} t
+),
+judged_{table} AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY load_mode, fault, {key} ORDER BY {first}) AS place,
+        coalesce(fault, if(place > 1, 'duplicate', NULL)) AS reason
+    FROM screened_{table}
+),
+stored_{table} AS MATERIALIZED (
+    FROM judged_{table}
+    QUALIFY reason IS NULL AND (load_mode = 'quarantine' OR count(reason) OVER (PARTITION BY load_mode) = 0)
+),
+report_{table} AS (
+    SELECT load_mode, '{table}' AS table_name, count(place) AS offered_rows,
+        count(*) FILTER (reason = 'null') AS null_rows, count(*) FILTER (reason = 'orphan') AS orphan_rows,
+        count(*) FILTER (reason = 'duplicate') AS duplicate_rows,
+        (SELECT count(*) FROM stored_{table} s WHERE s.load_mode = m.load_mode) AS stored_rows,
+        load_mode = 'quarantine' OR count(reason) = 0 AS published
+    FROM modes m LEFT JOIN judged_{table} USING (load_mode) GROUP BY load_mode
+)"""
+
+
+VALIDATED_BATCH_LOAD = f"""
+WITH modes(load_mode) AS (VALUES ('quarantine'), ('strict')),
+{",".join(_load_steps(table, *rules) for table, rules in _LOADS.items())}
+{" UNION ALL ".join(f"FROM report_{table}" for table in _LOADS)}
+"""

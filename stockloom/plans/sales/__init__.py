@@ -1,6 +1,6 @@
 """The sales reports of the reporting model: trends, breakdowns, margins, affinities and forecasts."""
 
-from stockloom.plans.sales.affinity import basket_pairs
+from stockloom.plans.sales.affinity import basket_pairs, basket_rules
 from stockloom.plans.sales.breakdowns import (
     brand_rank_by_month,
     category_brand_revenue,
@@ -11,16 +11,19 @@ from stockloom.plans.sales.breakdowns import (
     order_value_bins,
     orders_by_price_bin,
     revenue_decomposition,
+    revenue_split_tree,
     top_brand_revenue,
 )
-from stockloom.plans.sales.forecast import demand_forecast
+from stockloom.plans.sales.forecast import demand_forecast, forecast_backtests, store_product_forecast
 from stockloom.plans.sales.margins import (
     feature_correlation,
     line_economics,
     price_margin_profile,
     price_response,
+    profit_driver_odds,
     profit_influencers,
     sku_scorecard,
+    within_product_price_effect,
 )
 from stockloom.plans.sales.markdowns import discount_depth, return_rates
 from stockloom.plans.sales.overview import (
@@ -30,6 +33,7 @@ from stockloom.plans.sales.overview import (
     sales_measures,
     sliced_measures,
 )
+from stockloom.plans.sales.samples import store_sales_sample, weighted_table_draw
 from stockloom.plans.sales.trends import (
     calendar_dimension,
     category_daily_trends,
@@ -42,6 +46,7 @@ from stockloom.plans.sales.trends import (
 __all__ = [
     "approx_distinct_buyers",
     "basket_pairs",
+    "basket_rules",
     "brand_rank_by_month",
     "calendar_dimension",
     "category_brand_revenue",
@@ -53,6 +58,7 @@ __all__ = [
     "discount_depth",
     "executive_card",
     "feature_correlation",
+    "forecast_backtests",
     "last_named_brand_revenue",
     "line_economics",
     "margin_matrix",
@@ -61,14 +67,20 @@ __all__ = [
     "orders_by_price_bin",
     "price_margin_profile",
     "price_response",
+    "profit_driver_odds",
     "profit_influencers",
     "report_model_refresh",
     "return_rates",
     "revenue_decomposition",
     "revenue_mom",
+    "revenue_split_tree",
     "revenue_trend",
     "sales_measures",
     "sku_scorecard",
     "sliced_measures",
+    "store_product_forecast",
+    "store_sales_sample",
     "top_brand_revenue",
+    "weighted_table_draw",
+    "within_product_price_effect",
 ]

@@ -1,10 +1,13 @@
 """Which products are bought together."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.numbers import ratio
 from stockloom.operators.baskets import frequent_pairs
+from stockloom.operators.itemsets import association_rules, frequent_itemsets
 from stockloom.operators.joins import attach
 from stockloom.sources.scratch import materialize
 from stockloom.sources.warehouse import open_tables
@@ -12,13 +15,7 @@ from stockloom.sources.warehouse import open_tables
 
 def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
     """Product pairs that share at least three orders, with their support, confidence and lift."""
-    entries = materialize(
-        open_tables(spark, data_dir)
-        .read("fact_sales")
-        .where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-        .select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
-        .distinct()
-    )
+    entries = _basket_entries(spark, data_dir)
     # A pair is never in more baskets than either of its items, so rare items need not be paired at all.
     popularity = materialize(entries.groupBy("item").count().where(F.col("count") >= min_baskets))
     popular = attach(entries, required={"item": popularity.select("item")}, spread_by="basket")
@@ -37,3 +34,19 @@ def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> Da
         ratio("pair_count", "baskets_b").alias("confidence_b_to_a"),
         ratio(a_to_b, ratio("baskets_b", baskets)).alias("lift"),
     )
+
+
+def basket_rules(spark: SparkSession, data_dir: str, min_baskets: int = 3, max_size: float = math.inf) -> DataFrame:
+    """For product sets of any size that share three orders, the rules that predict one member from the others.
+
+    The rules with a single antecedent are those of ``basket_pairs``. Three equal orders of thirty products already
+    make a billion sets, so raise ``min_baskets`` or set ``max_size`` where bulk orders recur.
+    """
+    entries = _basket_entries(spark, data_dir)
+    itemsets = frequent_itemsets(entries, min_baskets, max_size)
+    return association_rules(itemsets, entries.select("basket").distinct().count())
+
+
+def _basket_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = open_tables(spark, data_dir).read("fact_sales").select("order_id", "product_id")
+    return materialize(lines.dropna().toDF("basket", "item").distinct())

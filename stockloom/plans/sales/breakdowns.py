@@ -1,5 +1,7 @@
 """Sales by category, brand, channel and price."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from stockloom.functions.numbers import fixed_bin, sum_or_zero
 from stockloom.operators.joins import join_null_safe
 from stockloom.operators.ordering import with_position, with_rank
 from stockloom.operators.reshape import as_report, cube_with_flags, drill_down
+from stockloom.operators.split_tree import greedy_tree
 from stockloom.operators.topk import top_k_with_ties
 from stockloom.plans.model import product_totals, sales_with
 from stockloom.sources.scratch import materialize
@@ -56,6 +59,13 @@ def revenue_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(drill_down(leaves, DRILL_PATH, "tree_level", measures("revenue")))
 
 
+def revenue_split_tree(spark: SparkSession, data_dir: str, attributes: Sequence[str] = DRILL_PATH) -> DataFrame:
+    """Revenue as a tree in which each node drills into the attribute whose best member earns the most."""
+    lines = sales_with(open_tables(spark, data_dir), *attributes)
+    amounts = {"line_count": F.lit(1), "revenue": F.coalesce("total_amount", F.lit(0))}
+    return as_report(greedy_tree(lines.withColumns(amounts), attributes, list(amounts), by="revenue"))
+
+
 def top_brand_revenue(spark: SparkSession, data_dir: str, brands: int = 12, rank_by: str = "revenue") -> DataFrame:
     """The twelve raw brands with the highest revenue, ties included. Unbranded sales compete as null.
 

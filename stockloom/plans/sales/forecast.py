@@ -1,13 +1,20 @@
-"""Demand forecasts per category."""
+"""Demand forecasts per category, and per store and product."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.operators.forecasting import forecast_days
+from stockloom.operators.intermittent import forecast_intermittent
 from stockloom.plans.model import sales_with
 from stockloom.sources.scratch import materialize
 from stockloom.sources.warehouse import open_tables
 
+logger = logging.getLogger(__name__)
+
+INTERVAL_COVERAGE = 0.9
+
 
 def demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
     """Each category's daily units for the next 30 days, and a backtest that predicts the last 30.
@@ -42,3 +49,48 @@ def demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 30) -> Da
         F.when(is_backtest, F.col("value")).alias("actual_units"),
         F.col("forecast").alias("forecast_units"),
     )
+
+
+def store_product_forecast(spark: SparkSession, data_dir: str, horizon: int = 30, backtests: int = 3) -> DataFrame:
+    """Every store's demand per product for the next 30 days, with a 90% interval and three rolling backtests.
+
+    Demand is the units of lines with a positive quantity. Each backtest sees only the sales up to its origin and has
+    the ``actual_units`` that followed. Their errors and coverage are logged, as ``forecast_backtests`` returns them.
+    """
+    forecasts = materialize(_shelf_forecasts(spark, data_dir, horizon, backtests))
+    for backtest in sorted(_backtest_scores(forecasts).collect()):
+        logger.info("Backtest: %s", backtest)
+    return forecasts
+
+
+def forecast_backtests(spark: SparkSession, data_dir: str, horizon: int = 30, backtests: int = 3) -> DataFrame:
+    """How well the store and product forecasts did at each earlier origin: errors, coverage and interval score."""
+    return _backtest_scores(_shelf_forecasts(spark, data_dir, horizon, backtests))
+
+
+def _shelf_forecasts(spark: SparkSession, data_dir: str, horizon: int, backtests: int) -> DataFrame:
+    shelf = ["store_id", "product_id"]
+    sales = open_tables(spark, data_dir).read("fact_sales").withColumn("day", F.unix_date(F.to_date("order_date")))
+    first_day, last_day = (day or 0 for day in sales.agg(F.min("day"), F.max("day")).first())
+    sold = sales.where(F.col("quantity") > 0).dropna(subset=[*shelf, "day"])
+    demand = sold.groupBy(*shelf, "day").agg(F.sum("quantity").alias("units"))
+    forecasts = forecast_intermittent(demand, shelf, first_day, last_day, horizon, backtests, INTERVAL_COVERAGE)
+    units = [F.col(name).alias(f"{name}_units") for name in ("actual", "forecast", "lower", "upper")]
+    return forecasts.select(F.date_from_unix_date("origin").alias("origin_day"), *shelf, *units)
+
+
+def _backtest_scores(forecasts: DataFrame) -> DataFrame:
+    """The interval score is the width plus a penalty for every unit outside (Gneiting and Raftery, 2007)."""
+    actual, lower, upper = F.col("actual_units"), F.col("lower_units"), F.col("upper_units")
+    error, outside = F.col("forecast_units") - actual, F.greatest(lower - actual, actual - upper, F.lit(0))
+    return (
+        forecasts.where(actual.isNotNull())
+        .groupBy("origin_day")
+        .agg(
+            F.count("*").alias("series_count"),
+            F.avg(error).alias("mean_error"),
+            F.sqrt(F.avg(error * error)).alias("rms_error"),
+            F.avg((outside == 0).cast("int")).alias("coverage"),
+            F.avg(upper - lower + 2 / (1 - INTERVAL_COVERAGE) * outside).alias("interval_score"),
+        )
+    )

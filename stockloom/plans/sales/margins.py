@@ -3,17 +3,20 @@
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockloom.functions.dates import period_start
 from stockloom.functions.measures import measures
 from stockloom.functions.products import is_neutral_color
+from stockloom.operators.fixed_effects import within_slope
 from stockloom.operators.joins import attach
+from stockloom.operators.logistic import adjusted_odds
 from stockloom.operators.quantiles import bin_label, bin_number, equal_parts, quantiles
 from stockloom.operators.reshape import as_report
 from stockloom.operators.statistics import attribute_lift, correlations, fit_line
 from stockloom.operators.topk import top_k_with_ties
-from stockloom.plans.model import products_with
+from stockloom.plans.model import products_with, sales_with
 from stockloom.plans.products.assortment import brand_price_levels
 from stockloom.sources.scratch import materialize
 from stockloom.sources.tables import Tables
@@ -71,35 +74,34 @@ def sku_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_influencers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which product traits go with sales lines whose profit is above the median."""
-    tables = open_tables(spark, data_dir)
-    lines = tables.read("fact_sales").where(F.col("profit").isNotNull())
-    known = attach(lines, required={"product_id": products_with(tables)}, spread_by="transaction_id")
-    median = quantiles(materialize(known.groupBy("profit").count()), "profit", [Fraction(1, 2)], "count")
-    outcomes = lines.groupBy("product_id").agg(
-        F.count("*").alias("lines"), F.count_if(bin_number(F.col("profit"), median) > 1).alias("hits")
-    )
-
-    products = attach(
-        products_with(tables, "brand_id", "price_bucket", "category_group", "color_name"),
-        optional={"brand_id": brand_price_levels(tables).select("brand_id", "is_premium_brand")},
-        spread_by="product_id",
-    )
-    traits = {
-        "price_bucket": F.col("price_bucket"),
-        "category_group": F.col("category_group"),
-        "has_neutral_color": is_neutral_color(F.col("color_name")),
-        "is_premium_brand": F.coalesce("is_premium_brand", F.lit(False)),
-    }
-    sold = attach(outcomes, required={"product_id": products})
+    sold, traits = _profit_outcomes(open_tables(spark, data_dir))
     return attribute_lift(sold, traits, F.col("lines"), F.col("hits")).withColumnRenamed("case_count", "line_count")
 
 
+def profit_driver_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each product trait changes the odds of an above-median profit, with the other traits held equal."""
+    sold, traits = _profit_outcomes(open_tables(spark, data_dir))
+    return adjusted_odds(sold, traits, F.col("lines"), F.col("hits")).withColumnRenamed("case_count", "line_count")
+
+
 def price_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares line of quantity on unit price, as a first measure of price sensitivity."""
     sales = open_tables(spark, data_dir).read("fact_sales")
     return fit_line(sales, "unit_price", "quantity").withColumnRenamed("pair_count", "line_count")
 
 
+def within_product_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quantity responds when the same product's price changes, overall and per category group.
+
+    Unlike ``price_response``, this is net of all differences between products and between months.
+    """
+    lines = sales_with(open_tables(spark, data_dir), "category_group")
+    scoped = lines.withColumn("scope", F.explode(F.array(F.lit("All"), "category_group")))
+    month = period_start("order_date", "month")
+    fits = within_slope(scoped, "unit_price", "quantity", "product_id", month, F.col("scope"))
+    return fits.withColumnsRenamed({"row_count": "line_count", "unit_count": "product_count"})
+
+
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a line's price and quantity correlate with its product's images, sizes and description length."""
     tables = open_tables(spark, data_dir)
@@ -114,3 +116,26 @@ def _sold_products(tables: Tables, columns: list[str], figures: list[str]) -> Da
     totals = tables.read("fact_sales").groupBy("product_id").agg(*measures(*figures))
     sold = attach(totals, required={"product_id": products_with(tables, *columns)})
     return materialize(sold.select("product_id", *columns, *figures))
+
+
+def _profit_outcomes(tables: Tables) -> tuple[DataFrame, dict[str, Column]]:
+    """Each sold product's ``lines`` and ``hits``, those with a profit above the median, and its traits."""
+    lines = tables.read("fact_sales").where(F.col("profit").isNotNull())
+    known = attach(lines, required={"product_id": products_with(tables)}, spread_by="transaction_id")
+    median = quantiles(materialize(known.groupBy("profit").count()), "profit", [Fraction(1, 2)], "count")
+    outcomes = lines.groupBy("product_id").agg(
+        F.count("*").alias("lines"), F.count_if(bin_number(F.col("profit"), median) > 1).alias("hits")
+    )
+
+    products = attach(
+        products_with(tables, "brand_id", "price_bucket", "category_group", "color_name"),
+        optional={"brand_id": brand_price_levels(tables).select("brand_id", "is_premium_brand")},
+        spread_by="product_id",
+    )
+    traits = {
+        "price_bucket": F.col("price_bucket"),
+        "category_group": F.col("category_group"),
+        "has_neutral_color": is_neutral_color(F.col("color_name")),
+        "is_premium_brand": F.coalesce("is_premium_brand", F.lit(False)),
+    }
+    return attach(outcomes, required={"product_id": products}), traits

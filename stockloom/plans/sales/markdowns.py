@@ -41,7 +41,7 @@ def discount_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The units and the money that come back, as shares of those sold, by category and channel.
+    """The units and the money that come back, as shares of those sold, by category, brand and channel.
 
     A line with a negative quantity is a return, and one whose quantity is 0 or null is left out. What is unknown
     forms a null member. A share is null where nothing was sold.
@@ -60,10 +60,11 @@ def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("product_id", "store_id")
         .agg(*[F.sum(value).alias(name) for name, value in amounts.items()])
     )
+    by = ["category_name", "brand_name", "store_type"]
     shares = {"return_rate": ratio("units_returned", "units_sold"), "refund_share": ratio("refunds", "gross_revenue")}
     return as_report(
-        with_attributes(tables, shelves, ["category_name", "store_type"], "product_id")
-        .groupBy("category_name", "store_type")
+        with_attributes(tables, shelves, by, "product_id")
+        .groupBy(*by)
         .agg(*[sum_or_zero(name).alias(name) for name in amounts])
         .withColumns(shares)
     )

@@ -191,14 +191,16 @@ FROM fact_sales JOIN {PRODUCT_TRAITS} USING (product_id) GROUP BY product_id, pr
 HAVING revenue IS NOT NULL QUALIFY rank() OVER (ORDER BY revenue DESC) <= 200
 """
 
+PROFIT_LINES = f"""
+SELECT (profit * 100 > median((profit * 100)::BIGINT) OVER ())::INT AS hit, price_bucket, category_group,
+    coalesce(regexp_matches(lower(color_name), 'black|white|grey|beige'), false) AS neutral,
+    coalesce(is_premium_brand, false) AS premium
+FROM fact_sales JOIN {PRODUCT_TRAITS} USING (product_id) LEFT JOIN ({PREMIUM_BRANDS}) USING (brand_id)
+WHERE profit IS NOT NULL
+"""
+
 PROFIT_INFLUENCERS = f"""
-WITH lines AS (
-    SELECT (profit * 100 > median((profit * 100)::BIGINT) OVER ())::INT AS hit, price_bucket, category_group,
-        coalesce(regexp_matches(lower(color_name), 'black|white|grey|beige'), false) AS neutral,
-        coalesce(is_premium_brand, false) AS premium
-    FROM fact_sales JOIN {PRODUCT_TRAITS} USING (product_id) LEFT JOIN ({PREMIUM_BRANDS}) USING (brand_id)
-    WHERE profit IS NOT NULL
-),
+WITH lines AS ({PROFIT_LINES}),
 cases AS (
     SELECT hit,
         unnest(['price_bucket', 'category_group', 'has_neutral_color', 'is_premium_brand']) AS attribute_name,
@@ -272,11 +274,68 @@ FROM {MODEL_LINES} WHERE quantity > 0 AND unit_price IS NOT NULL AND base_price
 """
 
 RETURN_RATES = f"""
-SELECT category_name, store_type,
+SELECT category_name, brand_name, store_type,
     coalesce(sum(quantity) FILTER (quantity > 0), 0)::BIGINT AS units_sold,
     coalesce(-sum(quantity) FILTER (quantity < 0), 0)::BIGINT AS units_returned,
     coalesce(sum(total_amount) FILTER (quantity > 0), 0)::DOUBLE AS gross_revenue,
     coalesce(-sum(total_amount) FILTER (quantity < 0), 0)::DOUBLE AS refunds,
     units_returned / nullif(units_sold, 0) AS return_rate, refunds / nullif(gross_revenue, 0) AS refund_share
-FROM {MODEL_LINES} LEFT JOIN dim_store USING (store_id) WHERE quantity <> 0 GROUP BY 1, 2
+FROM {MODEL_LINES} LEFT JOIN dim_store USING (store_id) WHERE quantity <> 0 GROUP BY 1, 2, 3
+"""
+
+BASKET_RULES = """
+WITH RECURSIVE entries AS (
+    SELECT DISTINCT order_id, product_id FROM fact_sales WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+),
+held(order_id, items) AS (
+    SELECT order_id, [product_id] FROM entries QUALIFY count(*) OVER (PARTITION BY product_id) >= 3
+    UNION ALL
+    SELECT order_id, list_append(items, product_id) FROM held JOIN entries USING (order_id) WHERE product_id > items[-1]
+    QUALIFY count(*) OVER (PARTITION BY items, product_id) >= 3
+),
+sets AS (SELECT items, count(*) AS baskets, baskets / (SELECT count(DISTINCT order_id) FROM entries) AS support
+         FROM held GROUP BY items),
+rules AS (SELECT *, unnest(items) AS consequent FROM sets WHERE len(items) > 1)
+SELECT array_to_string(others.items, ',') AS antecedent, consequent, len(others.items)::INT AS antecedent_size,
+    rules.baskets AS basket_count, rules.support, rules.baskets / others.baskets AS confidence,
+    confidence / single.support AS lift
+FROM rules
+JOIN sets AS others ON others.items = [item FOR item IN rules.items IF item <> consequent]
+JOIN sets AS single ON single.items = [consequent]
+"""
+
+_TREE_ATTRIBUTES = "['store_type', 'customer_region', 'category_group', 'brand_name']"
+_TREE_LEVEL = """
+level_{level} AS MATERIALIZED (
+    SELECT members, lines, revenue, path, node, list_position(bests, list_max(bests)) AS chosen
+    FROM (
+        SELECT *, [if(i IN path, NULL, best) FOR best, i IN [{bests}]] AS bests
+        FROM (
+            SELECT *, [{sums}] AS sums
+            FROM (SELECT members, lines, revenue, path, [if(i IN path, m, NULL) FOR m, i IN members] AS node
+                  FROM {cells})
+        )
+    )
+)"""
+_TREE_LEVELS = ",".join(
+    _TREE_LEVEL.format(
+        level=level,
+        cells=f"(SELECT * REPLACE (list_append(path, chosen) AS path) FROM level_{level - 1})" if level else "cells",
+        sums=", ".join(f"sum(revenue) OVER (PARTITION BY path, node, members[{i}])" for i in range(1, 5)),
+        bests=", ".join(f"max(sums[{i}]) OVER (PARTITION BY path, node)" for i in range(1, 5)),
+    )
+    for level in range(5)
+)
+
+REVENUE_SPLIT_TREE = f"""
+WITH cells AS (
+    SELECT [store_type, customer_region, category_group, brand_name] AS members, count(*) AS lines,
+        coalesce(sum(total_amount), 0) AS revenue, []::INT[] AS path
+    FROM {MODEL_LINES} LEFT JOIN dim_store USING (store_id) LEFT JOIN dim_customer USING (customer_id) GROUP BY members
+),{_TREE_LEVELS}
+SELECT coalesce(array_to_string([{_TREE_ATTRIBUTES}[i] FOR i IN path], '>'), '') AS split_path,
+    node[1] AS store_type, node[2] AS customer_region, node[3] AS category_group, node[4] AS brand_name,
+    len(path)::INT AS tree_level, if(len(path) < 4, {_TREE_ATTRIBUTES}[chosen], NULL) AS next_split,
+    sum(lines)::BIGINT AS line_count, sum(revenue)::DOUBLE AS revenue
+FROM ({" UNION ALL ".join(f"FROM level_{level}" for level in range(5))}) GROUP BY path, node, chosen
 """

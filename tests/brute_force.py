@@ -107,3 +107,8 @@ def scraped_products(raw: list[dict]) -> dict[int, dict]:
     for row in scraped_rows(raw):
         firsts.setdefault(row["sku"], row)
     return dict(enumerate(firsts.values(), 1))
+
+
+def material_of(description: str | None) -> str | None:
+    blanks = dict.fromkeys(["sku_raw", "price_raw", "category_raw", "color_raw"])
+    return scraped_rows([{"id_raw": 0, "description_raw": description, **blanks}])[0]["material"]

@@ -16,9 +16,11 @@ STATEMENTS = {
 
 # Those that return rows even without input, and those that first derive edges or offsets from it.
 SENSITIVE_TO_EMPTINESS = (
+    "basket_rules",
     "brand_dedup_summary",
     "calendar_dimension",
     "customer_pareto",
+    "dashboard_filter_summary",
     "executive_card",
     "feature_correlation",
     "filter_domains",
@@ -28,10 +30,13 @@ SENSITIVE_TO_EMPTINESS = (
     "price_density",
     "price_response",
     "revenue_mom",
+    "revenue_split_tree",
     "sales_kpis",
     "segment_shares",
+    "validated_batch_load",
     "value_histograms",
     "volume_audit",
+    "warehouse_sql_tables",
 )
 
 # Between them, these take every kind of dimension through a shuffled join.

@@ -12,18 +12,7 @@ from stockloom.sources.tables import MissingTableError
 from stockloom.sources.warehouse import open_tables
 from tests import brute_force
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, read_table, rows_of, run_sql, write_tables
-
-
-def contents(spark, folder: str) -> dict[str, list[tuple]]:
-    tables = open_tables(spark, folder)
-    return {name: rows_of(tables.read(name)) for name in tables.names()}
-
-
-def material_of(product: dict) -> str | None:
-    row = {"id_raw": 0, "description_raw": product["description_clean"]}
-    blanks = dict.fromkeys(["sku_raw", "price_raw", "category_raw", "color_raw"])
-    return brute_force.scraped_rows([row | blanks])[0]["material"]
+from tests.support import assert_rows, contents, read_table, rows_of, run_sql, write_tables
 
 
 def stored_labels(data_dir: str) -> dict[int, set[str]]:
@@ -86,7 +75,7 @@ def test_new_spellings_join_stored_masters_or_found_their_own(spark, tmp_path, w
 
 def test_an_upgrade_fills_what_is_missing_once_and_later_loads_keep_it_current(spark, awkward_dir, warehouse):
     stored = sorted(read_table(awkward_dir, "dim_product"), key=lambda product: product["product_id"])
-    material_ids = brute_force.numbered(map(material_of, stored))
+    material_ids = brute_force.numbered(brute_force.material_of(each["description_clean"]) for each in stored)
     masters = brute_force.masters_of(brand["brand_name"] for brand in read_table(awkward_dir, "dim_brand"))
     query = f"""SELECT p.brand_name, num_sizes > 1, price_bucket, length(description_clean),
                     coalesce(regexp_matches(lower(color_name), 'black|white|grey|beige'), false),
@@ -95,7 +84,7 @@ def test_an_upgrade_fills_what_is_missing_once_and_later_loads_keep_it_current(s
                 ORDER BY product_id"""
     expected = []
     for product, (brand, has_sizes, *traits) in zip(stored, run_sql(awkward_dir, query)[1], strict=True):
-        name = material_of(product)
+        name = brute_force.material_of(product["description_clean"])
         material = material_ids.get(name), name, name.split(",")[0] if name else None
         master = masters.get(brand, [None])[0]
         expected.append((product["product_id"], product["sku"], *material, has_sizes, master, *traits))
@@ -142,10 +131,18 @@ def test_the_audit_checks_tables_as_they_are_stored(spark, warehouse):
     assert_rows(failed, [*expected, ("brand_master_id", "foreign_key", 2, 2)])
 
 
+def test_a_warehouse_without_any_built_table_is_not_rebuilt_for_the_audit(spark, awkward_dir, warehouse):
+    source = open_tables(spark, awkward_dir)
+    bridge = source.read("bridge_product_size")
+    warehouse.publish({"raw_catalog": source.read("raw_catalog"), "bridge_product_size": bridge.union(bridge)})
+    check = quality.built_tables_audit(spark, warehouse.root).where("column_name = 'pair'")
+    assert rows_of(check, "checked_rows", "violations", "passed") == [(2 * bridge.count(), bridge.count(), False)]
+
+
 def test_measures_by_material_and_size(spark, data_dir):
     labels, members = stored_labels(data_dir), {}
     for product in read_table(data_dir, "dim_product"):
-        sizes, material = labels[product["product_id"]], material_of(product)
+        sizes, material = labels[product["product_id"]], brute_force.material_of(product["description_clean"])
         regions = {next((name for name in ("UK", "US", "EU") if name in size), "Other") for size in sizes}
         main = [material.split(",")[0]] if material else []
         members[product["product_id"]] = {"material": main, "size": sizes, "size_region": regions}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stockloom.schemas import MONEY, SCHEMAS
 from stockloom.sources.scratch import local_frame
+from stockloom.sources.warehouse import open_tables
 
 SOURCE_TABLES = (
     "catalog_feed",
@@ -110,6 +111,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(result.select(*columns or result.columns).collect())
 
 
+def contents(spark: SparkSession, folder: str) -> dict[str, list[tuple]]:
+    tables = open_tables(spark, folder)
+    return {name: rows_of(tables.read(name)) for name in tables.names()}
+
+
 def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     """The result has exactly these rows, in any order. Fractions may differ by rounding alone."""
     actual, wanted = _in_order(result.collect()), _in_order(expected)
