@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.llm.steps import store
+from stockloom.llm.token_bounds import token_bound
 from stockloom.operators.joins import attach
+from stockloom.operators.ordering import with_running_total
+from stockloom.operators.reshape import stack
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -18,8 +21,8 @@ MARKUP_TOKENS = 5
 BUDGET_TOKENS = 2048
 HISTORY_TOKENS = 256
 
-# A conversation of more turns is formatted in segments of this many turn numbers, so no task gets all of it.
-SEGMENT_TURNS = 4096
+# The prefix sums of a conversation with more turns are spread over many tasks. This never changes the result.
+TASK_TURNS = 4096
 
 
 def escape(text: Column) -> Column:
@@ -31,37 +34,47 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
-def estimated_tokens(text: Column) -> Column:
-    """A tokenizer-free estimate: one token per four letters of a word, and one for every other visible character."""
-    return F.regexp_count(text, F.lit(r"[\p{Lu}\p{Ll}]{1,4}|\S"))
-
-
 def format_windows(
-    conversations: DataFrame, budget: int = BUDGET_TOKENS, history: int = HISTORY_TOKENS, tokens: Column | None = None
+    conversations: DataFrame,
+    budget: int = BUDGET_TOKENS,
+    history: int = HISTORY_TOKENS,
+    tokens: Column | None = None,
+    tokenizer_path: str | None = None,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per window.
 
     A window has its ``conv_id``, the position of its ``first_turn`` that is not repeated (from 1), ``n_repeated``
     leading turns, ``n_tokens``, the formatted ``text``, and ``loss_spans`` of ``start`` (from 0) and ``length`` in
-    code points. It repeats at most ``history`` tokens besides the system turn. ``tokens`` may give each text's true
-    count in place of the estimate. A turn is never cut: one that cannot fit has a window marked ``over_budget``.
-    ``is_last`` marks a conversation's final window. History does not reach back into an earlier segment.
+    code points. It repeats at most ``history`` tokens besides the system turn. A turn is never cut, however long: one
+    that cannot fit has a window marked ``over_budget``. ``is_last`` marks a conversation's final window.
+
+    Turns are counted with their markup by ``token_bound``, so no unmarked window exceeds the budget under that
+    tokenizer. To fill windows more tightly, let ``tokens`` give each text's true count.
 
     Null texts and roles are empty, turns without a number come last, and ties go by role and then text. Repeated
-    rows are repeated turns, rows without a ``conv_id`` are one conversation, and other columns are ignored.
+    rows are repeated turns, rows without a ``conv_id`` are one conversation, other columns are ignored, and no rows
+    give no rows.
     """
     if budget < 1 or history < 0:
         raise ValueError("The budget must be positive, and the history must not be negative.")
-    text = F.coalesce("text", F.lit(""))
-    counted = estimated_tokens(text) if tokens is None else F.greatest(tokens, F.lit(0))
-    turns = conversations.select(
-        "conv_id",
-        "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        text.alias("text"),
-        (counted + MARKUP_TOKENS).cast("long").alias("tokens"),
-    )
-    return _rendered(_with_history(_spans(_with_prefix_sums(turns), budget, history), budget, history), budget)
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    given = F.lit(None) if tokens is None else F.greatest(tokens, F.lit(0)) + MARKUP_TOKENS
+    turns = conversations.select("conv_id", "turn", role, text, given.cast("long").alias("tokens"))
+    turns = turns.withColumn("talk", F.to_json(F.struct("conv_id")))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        if tokens is not None:
+            return rows
+        marked = rows.withColumn("marked", F.concat(_head(F.col("role")), escape(F.col("text")), F.lit(TURN_END)))
+        return marked.withColumn("tokens", token_bound(F.col("marked"), tokenizer_path).cast("long")).drop("marked")
+
+    long = {"talk": store(turns.groupBy("talk").agg(F.count("*").alias("size")).where(F.col("size") > TASK_TURNS))}
+    if long["talk"].isEmpty():
+        summed = [_with_prefix_sums(counted(turns))]
+    else:
+        sized, is_long = attach(turns, optional=long, spread_by="turn"), F.col("size").isNotNull()
+        summed = [_with_prefix_sums(counted(sized.where(~is_long))), _with_spread_sums(counted(sized.where(is_long)))]
+    return _rendered(stack(_with_history(_spans(each, budget, history), budget, history) for each in summed), budget)
 
 
 def parse_turns(windows: DataFrame) -> DataFrame:
@@ -84,42 +97,43 @@ def parse_turns(windows: DataFrame) -> DataFrame:
     )
 
 
+def _head(role: Column) -> Column:
+    return F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n"))
+
+
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text", "tokens"]
+
+
 def _with_prefix_sums(turns: DataFrame) -> DataFrame:
     """Add each turn's ``position``, the tokens up to its ``end``, and its conversation's ``system`` turn and ``size``.
 
-    This is the only shuffle of the texts: all later steps stay within a conversation's ``segment``.
+    This is the only shuffle of the texts: all later steps stay within a conversation.
     """
-    number = F.coalesce(F.floor(F.col("turn") / SEGMENT_TURNS), F.lit(2**63 - 1)).alias("number")
-    placed = turns.withColumn("place", F.struct("conv_id", number))
-    ordered = Window.partitionBy("conv_id", "segment").orderBy(F.asc_nulls_last("turn"), "role", "text", "tokens")
+    ordered = Window.partitionBy("conv_id").orderBy(*_turn_order())
     so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    opening = F.coalesce("opening", F.first(F.struct("role", "text", "tokens")).over(so_far))
-    return attach(placed, optional={"place": _long_conversations(placed)}).withColumns(
+    opening = F.first(F.struct("role", "text", "tokens")).over(so_far)
+    return turns.withColumns(
         {
-            "position": F.coalesce("turns_before", F.lit(0)) + F.row_number().over(so_far),
-            "end": F.coalesce("tokens_before", F.lit(0)) + F.sum("tokens").over(so_far),
+            "position": F.row_number().over(so_far).cast("long"),
+            "end": F.sum("tokens").over(so_far),
             "system": F.when(opening["role"] == "system", opening),
-            "size": F.coalesce("size", F.count("*").over(everything)),
+            "size": F.count("*").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
         }
     )
 
 
-def _long_conversations(placed: DataFrame) -> DataFrame:
-    """For each ``segment`` of a long conversation: what precedes it, and the whole's ``opening`` turn and ``size``."""
-    talk = F.struct("conv_id").alias("talk")
-    long = store(placed.groupBy(talk).agg(F.count("*").alias("size")).where(F.col("size") > SEGMENT_TURNS))
-    message = F.struct("role", F.when(F.col("role") == "system", F.col("text")).alias("text"), "tokens")
-    first = F.min(F.struct(F.col("turn").isNull(), "turn", message.alias("message")))["message"]
-    segments = (
-        attach(placed.select("*", talk), required={"talk": long}, spread_by="turn")
-        .groupBy("place", "size")
-        .agg(F.count("*").alias("turns"), F.sum("tokens").alias("tokens"), first.alias("first"))
+def _with_spread_sums(turns: DataFrame) -> DataFrame:
+    """The same for conversations too long for a task: sums run through all of them, and each deducts its start."""
+    summed = store(with_running_total(store(turns), ["talk", *_turn_order()], "tokens", "end", position="position"))
+    system = F.when(F.col("role") == "system", F.struct("role", "text", "tokens"))
+    starts = summed.groupBy("talk").agg(
+        (F.min("position") - 1).alias("turns_before"),
+        F.min(F.col("end") - F.col("tokens")).alias("tokens_before"),
+        F.min_by(system, "position").alias("system"),
     )
-    so_far = Window.partitionBy("place.conv_id").orderBy("place.number")
-    before = [(F.sum(name).over(so_far) - F.col(name)).alias(f"{name}_before") for name in ("turns", "tokens")]
-    opening = F.first("first").over(so_far).alias("opening")
-    return store(segments.select("place", F.col("place.number").alias("segment"), *before, opening, "size"))
+    own = {"position": F.col("position") - F.col("turns_before"), "end": F.col("end") - F.col("tokens_before")}
+    return attach(summed, required={"talk": store(starts)}, spread_by="position").withColumns(own)
 
 
 def _room(budget: int) -> Column:
@@ -139,7 +153,7 @@ def _spans(turns: DataFrame, budget: int, history: int) -> DataFrame:
     start = F.col("end") - F.col("tokens")
     is_alone = (cell > 0) & (budget + cell * stride - start > room)
     turn = F.struct("position", start.alias("start"), "end", F.struct("role", "text", "tokens").alias("message"))
-    return turns.groupBy("conv_id", "segment", "size", cell, is_alone).agg(
+    return turns.groupBy("conv_id", "size", cell, is_alone).agg(
         F.min("position").alias("first_turn"),
         F.first("system").alias("system"),
         F.sort_array(F.collect_list(turn)).alias("turns"),
@@ -157,8 +171,8 @@ def _with_history(spans: DataFrame, budget: int, history: int) -> DataFrame:
     nothing = F.lit(None)
     shares = F.array(share(F.col("first_turn"), F.col("turns"), nothing), share(last["position"] + 1, nothing, tail))
     met = (
-        spans.select("conv_id", "segment", "size", "system", F.inline(shares))
-        .groupBy("conv_id", "segment", "size", "first_turn")
+        spans.select("conv_id", "size", "system", F.inline(shares))
+        .groupBy("conv_id", "size", "first_turn")
         .agg(*[F.first(name, ignorenulls=True).alias(name) for name in ("system", "own", "earlier")])
         .where(F.col("own").isNotNull())
     )
@@ -176,7 +190,7 @@ def _with_history(spans: DataFrame, budget: int, history: int) -> DataFrame:
 def _rendered(windows: DataFrame, budget: int) -> DataFrame:
     def marked(message: Column, index: Column) -> Column:
         return F.struct(
-            F.concat(F.lit(TURN_START), F.url_encode(message["role"]), F.lit("\n")).alias("head"),
+            _head(message["role"]).alias("head"),
             escape(message["text"]).alias("body"),
             ((message["role"] == "assistant") & (index >= F.size("repeated"))).alias("is_target"),
             message["tokens"].alias("tokens"),

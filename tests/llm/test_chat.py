@@ -1,15 +1,18 @@
 """All conversations here are made up for the tests."""
 
 import random
+import re
 from collections import defaultdict
+from itertools import pairwise
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from stockloom.llm import chat, queries, sql
+from stockloom.llm.token_bounds import token_bound
 from stockloom.sources.scratch import local_frame
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import ODD_DOCUMENTS, library_ids, prose, with_clashing_columns
 from tests.support import assert_rows, evaluate, plan_of
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -43,9 +46,9 @@ def test_a_short_conversation_is_one_window(spark):
     assert [window.text[span.start :][: span.length] for span in window.loss_spans] == ["Hi 🙂"]
 
 
-@pytest.mark.parametrize(("budget", "history", "segment"), [(120, 40, 4096), (120, 0, 4096), (60, 500, 9), (1, 1, 9)])
-def test_windows_keep_the_budget_the_system_turn_and_each_target_once(spark, monkeypatch, budget, history, segment):
-    monkeypatch.setattr(chat, "SEGMENT_TURNS", segment)
+@pytest.mark.parametrize(("budget", "history", "task_turns"), [(120, 40, 99), (120, 0, 99), (60, 500, 9), (1, 1, 9)])
+def test_windows_keep_the_budget_the_system_turn_and_each_target_once(spark, monkeypatch, budget, history, task_turns):
+    monkeypatch.setattr(chat, "TASK_TURNS", task_turns)
     draw, talks = random.Random(budget), {}
     for conv_id in range(20):
         roles = ["system"] * (conv_id % 2) + ["user", "assistant"] * draw.randint(1, 25)
@@ -76,6 +79,60 @@ def test_windows_keep_the_budget_the_system_turn_and_each_target_once(spark, mon
     assert (repeats > 0) == (history > 1)
 
 
+def plain_windows(costs: list[int], has_system: bool, budget: int, history: int) -> list[tuple[list, list]]:
+    """Walk through the turns, and give each window's repeated and own turns by their places from 0."""
+    room = max(budget - costs[0] * has_system, 1)
+    spans, limit, used, is_closed = [], budget, 0, True
+    for place, cost in enumerate(costs):
+        while used + cost > limit:
+            limit, is_closed = limit + room - min(history, room // 2), True
+        spans += [[]] * is_closed
+        spans[-1].append(place)
+        is_closed, used = limit > budget and limit - used > room, used + cost
+    windows = [([], spans[0])]
+    for previous, own in pairwise(spans):
+        repeated, spare = [], min(history, room - sum(costs[place] for place in own))
+        for place in reversed(previous):
+            if (spare := spare - costs[place]) >= 0 and place >= has_system:
+                repeated.insert(0, place)
+        windows.append(([0] * has_system + repeated, own))
+    return windows
+
+
+@pytest.mark.parametrize(("task_turns", "step"), [(4096, 1), (7, 1), (7, 5000)])
+def test_windows_match_a_plain_walk_however_turns_are_dealt(spark, at_scale, monkeypatch, task_turns, step):
+    monkeypatch.setattr(chat, "TASK_TURNS", task_turns)
+    draw, rows, expected = random.Random(1), [], []
+    for conv_id, size in enumerate([5, 6, 300, 301]):
+        roles = ["system"] * (conv_id % 2) + ["user", "assistant"] * (size // 2)
+        costs = [draw.choice([5, 8, 20, 45, 130] if place else [20]) for place in range(len(roles))]
+        rows += [(conv_id, n * step, role, str(n), costs[n] - chat.MARKUP_TOKENS) for n, role in enumerate(roles)]
+        expected += [(conv_id, *window) for window in plain_windows(costs, conv_id % 2 == 1, 200, 60)]
+    found = []
+    for window in chat.format_windows(local_frame(spark, rows, f"{TURNS}, n int"), 200, 60, F.col("n")).collect():
+        places = list(map(int, re.findall(r"\d+", window.text)))
+        found.append((window.conv_id, places[: window.n_repeated], places[window.n_repeated :]))
+    assert sorted(found) == sorted(expected)
+
+
+def test_the_token_bound_is_never_below_the_true_count(spark, tokenizer):
+    draw = random.Random(2)
+    pieces = [*"abcdeqxzrstlvm" * 3, *"  '.7é\u0301\u0323ǖ\u0958\U0001d160İȺд日🙂\xa0\u212a", "the", "house", "'re"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(1, 9))) for _ in range(20_000)]
+    texts += [text or "" for _, text in ODD_DOCUMENTS] + ["The house is near the river."]
+    bounds = evaluate(spark, token_bound, texts)
+    assert [text for text, bound in zip(texts, bounds) if bound < len(library_ids(tokenizer, text))] == []
+    assert bounds[-1] == 7
+
+
+def test_no_window_has_more_true_tokens_than_it_says(spark, generated_dir, tokenizer):
+    windows = chat.format_windows(spark.read.parquet(f"{generated_dir}/conversations.parquet")).collect()
+    counts = [len(library_ids(tokenizer, window.text)) for window in windows]
+    assert all(count <= window.n_tokens <= chat.BUDGET_TOKENS for count, window in zip(counts, windows))
+    assert sum(window.n_tokens for window in windows) < 1.6 * sum(counts)
+    assert any(window.n_repeated for window in windows)
+
+
 def test_the_texts_are_shuffled_once(spark):
     assert plan_of(chat.format_windows(local_frame(spark, ODD_TURNS, TURNS))).count("hashpartitioning") == 1
 
@@ -84,10 +141,10 @@ def test_no_turns_give_no_windows(spark):
     assert chat.format_windows(local_frame(spark, [], TURNS)).collect() == []
 
 
-@pytest.mark.parametrize("source", ["odd", "segmented", "generated"])
+@pytest.mark.parametrize("source", ["odd", "spread", "generated"])
 def test_conversations_are_read_back_whole_without_python(spark, at_scale, monkeypatch, generated_dir, source):
-    if source == "segmented":
-        monkeypatch.setattr(chat, "SEGMENT_TURNS", 2)
+    if source == "spread":
+        monkeypatch.setattr(chat, "TASK_TURNS", 2)
     odd = with_clashing_columns(local_frame(spark, ODD_TURNS, TURNS))
     turns = odd if source != "generated" else spark.read.parquet(f"{generated_dir}/conversations.parquet")
     expected = duckdb.from_arrow(turns.toArrow()).query("conversations", sql.CONVERSATION_DIGESTS)
