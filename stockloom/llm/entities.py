@@ -1,4 +1,8 @@
-"""Finding personal data and credentials in text, as column expressions."""
+"""Finding personal data and credentials in text, as column expressions.
+
+Most kinds are certain from their form. Account numbers and names are not, so every place where one could begin is noted
+as a *clue*, however they overlap. The clues that prove true are then searched for literally, beside the certain kinds.
+"""
 
 from typing import NamedTuple
 
@@ -21,16 +25,44 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }
 
-# Forms of address that are followed by a name.
-TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+# Forms of address that are followed by a name, by the gender that they tell.
+TITLES = {
+    "female": "Frau Madame Miss Mme Mrs Ms Señora Sra".split(),
+    "male": "Herr Monsieur Mr Señor Sr".split(),
+    "unknown": "Dr Prof".split(),
+}
+ALL_TITLES = [title for titles in TITLES.values() for title in titles]
+
+# The lengths of international bank account numbers, and the countries that use each.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]"
 _BYTE, _HEXTET = f"{_HEX}{{2}}", f"{_HEX}{{1,4}}+"
-_GIVEN = f"(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)})"
-_TITLE = f"(?:{'|'.join(TITLES)})"
-_NAME = r"(?:[OD]['’]|Ma?c(?=\p{Lu}))?\p{Lu}\p{Ll}{1,40}+(?:-\p{Lu}\p{Ll}{1,40}+){0,3}"
+_TITLE = f"(?:{'|'.join(ALL_TITLES)})"
+_NAME_PART = r"\p{Lu}(?:\p{Ll}{1,40}+|\p{Lu}{1,40}+)"
+_NAME = rf"(?:[OD]['’]|Ma?c(?=\p{{Lu}}))?{_NAME_PART}(?:-{_NAME_PART}){{0,3}}"
+_PARTICLE = "(?:al|bin|da|de|del|der|di|du|la|le|van|von)"
 _KEY_PREFIX = r"(?:gh[pousr]_|xox[abp]-|sk_live_|sk-)"
 _PEM_LABEL = r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----"
 _SECRET_LABEL = (
@@ -57,8 +89,6 @@ KINDS = (
         _PEM_LABEL + r"(?:\s++[A-Za-z0-9+/=]{16,}+)++(?:\s++[A-Za-z0-9+/=]++(?=\s*+(?:-----|\z)))?",
         _PEM_LABEL,
     ),
-    Kind("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"),
-    Kind("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     Kind("ssn", r"\d{3}-\d{2}-\d{4}"),
     Kind("ip_address", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     Kind(
@@ -73,11 +103,18 @@ KINDS = (
     Kind(
         "phone",
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|\+(?=(?:[ .()-]{0,2}\d){8})\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}",
-        r"\+(?:\d{1,3}(?=\D)|[17]|\d\d)",
+        r"|\+(?=(?:[ .()-]{0,2}\d){8})\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}"
+        r"|0[1-9](?:\d[ -]\d{4}[ -]\d{4}|\d\d[ -]\d{3}[ -]\d{4}|\d{3}[ -]\d{6})"
+        r"|(?<!\d[ .])0[1-9](?:[ .]\d\d){4}(?![ .]\d\d)",
+        r"\+(?:\d{1,3}(?=\D)|[17]|\d\d)|0(?!\d\d\D\d{3}\D)",
     ),
 )
-NAME_KINDS = (Kind("given_name", _GIVEN), Kind("surname", _NAME))
+
+# The kinds that need a check digit, and those that need a context.
+_IBANS = [rf"(?:{'|'.join(codes.split())})\d\d(?: ?[A-Z0-9]){{{size - 4}}}" for size, codes in IBAN_COUNTRIES.items()]
+IBAN = Kind("iban", rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(_IBANS)})")
+CARD = Kind("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}")
+NAME_KINDS = (Kind("initial", r"\p{Lu}"), Kind("surname", _NAME))
 
 # Numbers that are the same entity however their characters are grouped.
 GROUPED_KINDS = ["iban", "card", "ssn", "phone", "mac_address"]
@@ -85,41 +122,65 @@ GROUPED_KINDS = ["iban", "card", "ssn", "phone", "mac_address"]
 # Addresses that are the same entity in capitals.
 CASELESS_KINDS = ["email", "ipv6_address", "mac_address"]
 
-# A name needs evidence: a given name has a surname after it, and a surname has a title or a given name before it.
-_NAME_IN_CONTEXT = (
-    rf"(?=\p{{Lu}})(?:(?=\p{{L}}++ \p{{Lu}}){_GIVEN}(?= {_NAME}{_WORD_END})"
-    rf"|(?:(?<={_WORD_START}{_TITLE}\.? )|(?<=\p{{Ll}} )(?<={_WORD_START}{_GIVEN} ))(?!{_TITLE}{_WORD_END}){_NAME})"
-)
-_ANY_MENTION = "|".join([*(kind.pattern for kind in KINDS), _NAME_IN_CONTEXT])
-MENTION = f"{_WORD_START}(?:{_ANY_MENTION}){_WORD_END}"
+_CERTAIN = "|".join(kind.pattern for kind in KINDS)
+CERTAIN_MENTION = f"{_WORD_START}(?:{_CERTAIN}){_WORD_END}"
+
+# A title or a capitalised word, and up to three more such words, each perhaps after initials or particles.
+_NEXT_NAME = rf"(?: ?\p{{Lu}}\.| {_PARTICLE}){{0,3}} (?!{_TITLE}{_WORD_END}){_NAME}{_WORD_END}"
+_PHRASE = rf"(?:{_TITLE}\.|{_NAME})(?:{_NEXT_NAME}){{1,3}}"
+_CLUE = rf"(?=[\p{{Lu}}\d]){_WORD_START}(?=({IBAN.pattern}|{CARD.pattern}|{_PHRASE}){_WORD_END})"
+
+
+def clues(text: Column) -> Column:
+    """The distinct account numbers with right check digits, and the phrases that are names if their first word fits."""
+
+    def is_possible(clue: Column) -> Column:
+        compact = alphanumeric(clue)
+        checked = F.when(clue.rlike(r"\A\d"), luhn_sum(compact) % 10 == 0)
+        return checked.when(is_number(clue), iban_remainder(compact) == 1).otherwise(True)
+
+    return F.filter(F.array_distinct(F.regexp_extract_all(text, F.lit(_CLUE), 1)), is_possible)
+
+
+def is_number(clue: Column) -> Column:
+    return clue.rlike(r"\d")
+
+
+def first_word(phrase: Column) -> Column:
+    return F.regexp_extract(phrase, r"\A[^ .]*+", 0)
+
+
+def given_name_after_title(phrase: Column) -> Column:
+    """The first of several name words after a title; null if there is no title or only one such word."""
+    return F.nullif(F.regexp_extract(phrase, rf"\A{_TITLE}\.? (?=.\p{{Ll}})({_NAME}) ", 1), F.lit(""))
 
 
-def names_among(mentions: Column) -> Column:
-    return F.array_distinct(F.filter(mentions, lambda mention: mention.rlike(rf"\A{_NAME}\z")))
+def literals(clue: Column) -> Column:
+    """The patterns that find a true clue again: a number as it is, and a name by each of its words and initials."""
+    words = F.regexp_extract_all(clue, F.lit(rf"{_WORD_START}(?!{_TITLE}{_WORD_END})(?:{_NAME}|\p{{Lu}}\.)"), 0)
+    patterns = F.transform(words, lambda word: F.replace(word, F.lit("."), F.lit(r"(?=\. ?\p{Lu})")))
+    return F.when(is_number(clue), F.array(clue)).otherwise(patterns)
 
 
-def mention_or_name(names: Column) -> Column:
-    """``MENTION``, widened so that the names which a text has introduced also count where they stand alone."""
-    return F.concat(F.lit(f"{_WORD_START}(?:"), F.concat_ws("|", F.lit(_ANY_MENTION), names), F.lit(f"){_WORD_END}"))
+def mention_pattern(proven: Column) -> Column:
+    """A pattern for the certain kinds and for a text's own ``literals``, which so count where they stand alone too."""
+    return F.concat(F.lit(f"{_WORD_START}(?:"), F.concat_ws("|", F.lit(_CERTAIN), proven), F.lit(f"){_WORD_END}"))
 
 
 def describe(mentions: Column) -> Column:
-    """A mention's ``kind`` and ``label``; null for a card or account number whose check digits are wrong."""
-    compact = alphanumeric(mentions)
-    checks = {"card": luhn_sum(compact) % 10 == 0, "iban": iban_remainder(compact) == 1}
+    """A mention's ``kind`` and ``label``. Every name word is a ``surname`` here, as its form tells no more."""
     described = F.when(F.lit(False), None)
-    for kind in (*KINDS, *NAME_KINDS):
+    for kind in (*KINDS, IBAN, CARD, *NAME_KINDS):
         label = F.regexp_extract(mentions, rf"\A(?:{kind.label})", 0)
         found = F.struct(F.lit(kind.name).alias("kind"), label.alias("label"))
-        is_valid = checks.get(kind.name, F.lit(True))
-        described = described.when(mentions.rlike(rf"\A(?:{kind.pattern})\z"), F.when(is_valid, found))
+        described = described.when(mentions.rlike(rf"\A(?:{kind.pattern})\z"), found)
     return described
 
 
 def identity(kind: Column, value: Column) -> Column:
     """The form in which all spellings of one entity agree."""
     compact = F.when(kind.isin(GROUPED_KINDS), alphanumeric(value)).otherwise(value)
-    return F.when(kind.isin(CASELESS_KINDS), F.lower(compact)).otherwise(compact)
+    return F.when(kind.isin(*CASELESS_KINDS, "surname"), F.lower(compact)).otherwise(compact)
 
 
 def alphanumeric(text: Column) -> Column:

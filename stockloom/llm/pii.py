@@ -4,90 +4,120 @@ Across the whole corpus, one entity gets one surrogate however it is spelled, tw
 surrogate is an address, number or credential that the corpus really holds.
 """
 
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.llm import entities
 from stockloom.llm.steps import store
-from stockloom.llm.surrogates import spelled_like, surrogate
+from stockloom.llm.surrogates import other_initial, spelled_like, surrogate
 from stockloom.operators.joins import attach
 
-# After its first proposal, an entity makes this many in each pass.
-PROPOSALS_PER_PASS = 32
+# The attempts that an entity makes in each pass.
+PASSES = (range(1), range(1, 33), range(33, 200), range(200, 2000))
+
+# A word is learnt as a given name if a title vouches for more than this share of the phrases that it begins.
+MIN_TITLED_SHARE = 0.002
 
-# If that many passes find nothing free, the format has run out of values, and surrogates grow longer.
-PASSES_AT_FULL_FIDELITY = 3
+
+class FormatExhaustedError(RuntimeError):
+    """The corpus holds so many values of one format that no distinct surrogates of that format are left."""
 
 
 def pseudonymize(documents: DataFrame, secret: str, count_column: str | None = None) -> DataFrame:
     """The documents with every detected entity in ``text`` replaced, and all their other columns unchanged.
 
     The same corpus and ``secret`` give the same surrogates. The secret is part of the query plan, so guard the
-    event logs as you guard it. ``count_column`` names a column to add for the number of replacements.
+    event logs as you guard it. ``count_column`` names a column for the number of replacements, and replaces one that
+    has its name. Each word of a name is one replacement.
 
-    Only ``text`` is read, so ids may be null or repeated. Null texts and texts without entities pass untouched and
-    are not shuffled, every row gives one row, and equal texts stay equal.
+    Only ``text`` is read, whole at any length, so ids may be null or repeated. Null texts and texts without a clue pass
+    untouched and are not shuffled. Every row gives one row, equal texts stay equal, and no rows give no rows.
     """
-    scanned = store(
-        documents.select(F.struct("*").alias("row"), _matches(F.col("text"), F.lit(entities.MENTION)).alias("found"))
+    text = F.col("row.text")
+    rows = documents.select(F.struct("*").alias("row"))
+    findings = {"is_certain": text.rlike(entities.CERTAIN_MENTION), "clues": entities.clues(text)}
+    scanned = store(rows.withColumns(findings))
+    is_suspect = F.coalesce(F.col("is_certain") | (F.size("clues") > 0), F.lit(False))
+    suspects = scanned.where(is_suspect).withColumns(
+        {"fingerprint": F.unhex(F.sha2(text, 256)), "spread": F.xxhash64(F.to_json("row"))}
     )
-    text, names = F.col("row.text"), entities.names_among(F.col("found"))
-    has_mentions = F.coalesce(F.size("found") > 0, F.lit(False))
-    affected = scanned.where(has_mentions).withColumns(
-        {"fingerprint": F.unhex(F.sha2(text, 256)), "pattern": entities.mention_or_name(names)}
+    clues = store(suspects.select("fingerprint", F.explode("clues").alias("clue")).distinct())
+    names = given_names(clues)
+    proven = {"fingerprint": _proven_literals(clues, names)}
+    suspects = store(attach(suspects.drop(*findings), optional=proven, spread_by="spread"))
+
+    pattern = entities.mention_pattern(F.col("literals"))
+    in_order = F.posexplode(F.regexp_extract_all(text, pattern, 0)).alias("position", "mention")
+    mentions = store(suspects.select("fingerprint", in_order).distinct())
+    replaced = attach(mentions, required={"mention": replacements(mentions, names, secret)}, spread_by="fingerprint")
+    inserts = F.sort_array(F.collect_list(F.struct("position", "replacement")))["replacement"].alias("inserts")
+    edits = {"fingerprint": store(replaced.groupBy("fingerprint").agg(inserts))}
+
+    spliced = F.zip_with(F.split(text, pattern), "inserts", lambda gap, insert: F.concat_ws("", gap, insert))
+    rewritten = F.when(F.col("inserts").isNull(), text).otherwise(F.array_join(spliced, ""))
+    changes = F.coalesce(F.array_size("inserts"), F.lit(0)).cast("long").alias("changes")
+    edited = attach(suspects, optional=edits, spread_by="spread")
+    result = edited.select(F.col("row").withField("text", rewritten).alias("row"), changes).union(
+        scanned.where(~is_suspect).select("row", F.lit(0))
     )
-    in_order = F.when(F.size(names) == 0, F.col("found")).otherwise(_matches(text, F.col("pattern")))
-    mentions = store(affected.select("fingerprint", F.posexplode(in_order).alias("position", "mention")).distinct())
+    row = F.col("row").withField(count_column, F.col("changes")) if count_column else F.col("row")
+    return result.select(row.alias("row")).select("row.*")
 
-    replaced = attach(mentions, required={"mention": replacements(mentions, secret)}, spread_by="fingerprint")
-    edits = replaced.groupBy("fingerprint").agg(
-        F.sort_array(F.collect_list(F.struct("position", "replacement")))["replacement"].alias("inserts"),
-        F.count_if(F.col("replacement") != F.col("mention")).alias("changes"),
-    )
-    spread = affected.withColumn("spread", F.xxhash64(F.to_json("row")))
-    edited = attach(spread, required={"fingerprint": store(edits)}, spread_by="spread")
-    spliced = F.zip_with(F.split(text, F.col("pattern")), "inserts", lambda gap, insert: F.concat_ws("", gap, insert))
 
-    result = edited.select(F.col("row").withField("text", F.array_join(spliced, "")).alias("row"), "changes").union(
-        scanned.where(~has_mentions).select("row", F.lit(0))
+def given_names(clues: DataFrame) -> DataFrame:
+    """Each lower-case ``word`` of the clues that is a given name, with its ``gender``.
+
+    Besides the listed names, the corpus teaches its own: 'Mrs. Priya Sharma' anywhere makes 'Priya' a woman's name
+    everywhere. The gender is the one that most titles tell, and ``unknown`` if they tell none or tie.
+    """
+    clue, word = F.col("clue"), F.col("word")
+    opening, taught = entities.first_word(clue), entities.given_name_after_title(clue)
+    vote = F.when(opening.isin(entities.TITLES["female"]), 1).when(opening.isin(entities.TITLES["male"]), -1)
+    words = clues.where(~entities.is_number(clue)).select(clue, F.posexplode(F.split(clue, " ")).alias("at", "word"))
+    is_taught = (F.col("at") == 1) & taught.isNotNull()
+    tallies = words.groupBy(F.lower(word).alias("word")).agg(
+        F.count_if(is_taught).alias("titled"),
+        F.count_if(F.col("at") == 0).alias("begun"),
+        F.sum(F.when(is_taught, vote)).alias("votes"),
     )
-    row = F.col("row").withField(count_column, F.col("changes")) if count_column else F.col("row")
-    return result.select(row.alias("row")).select("row.*")
+    told = F.when(F.col("votes") > 0, "female").when(F.col("votes") < 0, "male").otherwise("unknown")
+    listed = [F.when(word.isin(*map(str.lower, names)), gender) for (_, gender), names in entities.GIVEN_NAMES.items()]
+    gender = F.coalesce(*listed, F.when(F.col("titled") > MIN_TITLED_SHARE * F.col("begun"), told))
+    return store(tallies.select(word, gender.alias("gender")).dropna())
 
 
-def replacements(mentions: DataFrame, secret: str) -> DataFrame:
-    """The ``replacement`` of each distinct ``mention``. One that fails its check digits is its own replacement."""
+def replacements(mentions: DataFrame, names: DataFrame, secret: str) -> DataFrame:
+    """The ``replacement`` of each distinct ``mention``. ``names`` says which words are given names."""
+    kind, value = F.col("kind"), F.col("value")
     described = mentions.select("mention").distinct().withColumn("about", entities.describe(F.col("mention")))
     parts = described.select("mention", "about.*").withColumn("value", F.substr("mention", F.length("label") + 1))
-    spellings = store(parts.withColumn("entity", entities.identity(F.col("kind"), F.col("value"))))
-    assigned = assign_surrogates(spellings.select("kind", "entity").dropna().distinct(), secret)
-    spelled = F.concat("label", spelled_like(F.col("kind"), F.col("surrogate"), F.col("value")))
+    parts = store(parts.withColumn("entity", entities.identity(kind, value)))
+    named = parts.join(names.withColumnRenamed("word", "entity"), "entity", "left")
+    given = F.when(kind == "surname", F.concat("gender", F.lit("_given_name")))
+    spellings = store(named.withColumn("kind", F.coalesce(given, kind)))
+
+    assigned = assign_surrogates(spellings.where(kind != "initial").select("kind", "entity").distinct(), secret)
+    stand_in = F.when(kind == "initial", other_initial(value, secret))
+    spelled = F.concat("label", stand_in.otherwise(spelled_like(kind, F.col("surrogate"), value)))
     joined = spellings.join(assigned, ["kind", "entity"], "left")
     return store(joined.select("mention", F.coalesce(spelled, "mention").alias("replacement")))
 
 
 def assign_surrogates(originals: DataFrame, secret: str) -> DataFrame:
-    """Give each distinct ``kind`` and ``entity`` a ``surrogate`` of its own.
+    """Give each distinct ``kind`` and ``entity`` a ``surrogate`` of its own, always of the same format.
 
     Entities propose keyed candidates. One that is a real value, the entity itself or already given away is
     refused, and one that several propose goes to the earliest attempt. Those left over propose again. A name may
     become another name of the corpus, as there are few given names and none points to a person by itself.
     """
-    is_name = F.col("kind").isin([kind.name for kind in entities.NAME_KINDS])
-    taken = originals.where(~is_name).select(F.col("entity").alias("surrogate"))
+    taken = originals.where(~F.col("kind").endswith("name")).select(F.col("entity").alias("surrogate"))
+    proposal = surrogate(F.col("kind"), F.col("entity"), F.col("attempt"), secret).alias("surrogate")
     waiting, assigned, remaining = originals, None, originals.count()
-    for number in count():
-        attempts = F.sequence(F.lit(max(0, (number - 1) * PROPOSALS_PER_PASS + 1)), F.lit(number * PROPOSALS_PER_PASS))
-        seeded = waiting.withColumn("attempt", F.explode(attempts)).withColumn("seed", _seed(secret))
-        extra = max(0, number + 1 - PASSES_AT_FULL_FIDELITY)
-        proposals = seeded.select(
-            surrogate(F.col("kind"), F.col("entity"), F.col("seed"), extra).alias("surrogate"),
-            F.struct("attempt", "kind", "entity").alias("claim"),
-        )
+    for attempts in PASSES:
+        tries = waiting.withColumn("attempt", F.explode(F.sequence(F.lit(attempts[0]), F.lit(attempts[-1]))))
         granted = store(
-            proposals.unionByName(taken, allowMissingColumns=True)
+            tries.select(proposal, F.struct("attempt", "kind", "entity").alias("claim"))
+            .unionByName(taken, allowMissingColumns=True)
             .groupBy("surrogate")
             .agg(F.min("claim").alias("claim"), F.every(F.col("claim").isNotNull()).alias("is_free"))
             .where(F.col("is_free") & (F.col("surrogate") != F.col("claim.entity")))
@@ -100,13 +130,16 @@ def assign_surrogates(originals: DataFrame, secret: str) -> DataFrame:
             return assigned
         waiting = originals.join(assigned, ["kind", "entity"], "left_anti")
         taken = taken.union(granted.select("surrogate"))
-
-
-def _seed(secret: str) -> Column:
-    """A nested keyed hash of the entity and the attempt, which cannot be recomputed without the secret."""
-    inner = F.sha2(F.concat_ws("\n", F.lit(secret), "kind", "attempt", "entity"), 256)
-    return F.sha2(F.concat(F.lit(secret), inner), 256)
-
-
-def _matches(text: Column, pattern: Column) -> Column:
-    return F.regexp_extract_all(text, pattern, 0)
+    kinds = ", ".join(sorted(kind for (kind,) in waiting.select("kind").distinct().collect()))
+    raise FormatExhaustedError(f"No unused surrogate of the same format is left for {remaining} values of: {kinds}.")
+
+
+def _proven_literals(clues: DataFrame, names: DataFrame) -> DataFrame:
+    """Per ``fingerprint``, the ``literals`` of its numbers and of the phrases that a title or given name opens."""
+    clue = F.col("clue")
+    opening = entities.first_word(clue)
+    judged = attach(clues.withColumn("word", F.lower(opening)), optional={"word": names}, spread_by="fingerprint")
+    true = judged.where(entities.is_number(clue) | opening.isin(entities.ALL_TITLES) | F.col("gender").isNotNull())
+    found = true.select("fingerprint", F.explode(entities.literals(clue)).alias("literal"))
+    # In descending order, a double name is tried before its first part.
+    return store(found.groupBy("fingerprint").agg(F.sort_array(F.collect_set("literal"), asc=False).alias("literals")))

@@ -1,5 +1,6 @@
 """Each corpus operator with its production settings, over a folder of tables. Bulky outputs come back as digests."""
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ from stockloom.llm.warc_records import read_records
 from stockloom.sources.scratch import scratch_path
 from stockloom.sources.warehouse import open_tables
 
+logger = logging.getLogger(__name__)
+
 # The setting that holds the key of the surrogates. The default is public, so it only suits trials.
 SECRET_SETTING = "spark.stockloom.pii.secret"
 TRIAL_SECRET = "stockloom-trial"
@@ -163,7 +166,9 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_secret(spark: SparkSession) -> str:
-    return spark.conf.get(SECRET_SETTING, TRIAL_SECRET)
+    if (secret := spark.conf.get(SECRET_SETTING, TRIAL_SECRET)) == TRIAL_SECRET:
+        logger.warning("%s is not set, so the surrogates use a public key and can be traced back.", SECRET_SETTING)
+    return secret
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

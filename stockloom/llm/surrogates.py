@@ -1,5 +1,8 @@
 """Made-up stand-ins for entities, as column expressions. Each is a function of a seed and looks like its original."""
 
+import hmac
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ ALPHABETS = (
     (r"\p{L}", "a", "z"),
 )
 
-# The consonants and vowels of made-up surnames in each script.
+# The consonants and vowels of made-up names in each script.
 SYLLABLE_LETTERS = {
     "Latin": ("bdfghklmnprstvw", "aeiou"),
     "Cyrillic": ("бвгдзклмнпрст", "аеиоу"),
@@ -39,19 +42,46 @@ SURNAME_ENDINGS = (
     ("Latin", ".", ["ford", "ley", "mann", "mont", "ner", "rez", "son", "ton"]),
 )
 
+# The endings of made-up given names, by script and gender.
+GIVEN_NAME_ENDINGS = {
+    "Cyrillic": {"female": ["на", "ла", "рия"], "male": ["н", "мир", "слав"], "unknown": ["ша", "ня"]},
+    "Greek": {"female": ["να", "λη", "ρία"], "male": ["νος", "λης", "ρας"], "unknown": ["λι", "ν"]},
+    "Latin": {"female": ["na", "lia", "bella"], "male": ["rik", "mund", "nio"], "unknown": ["n", "ri", "sey"]},
+}
+
+# A made-up name has two to five syllables before its ending, so names never run out.
+SYLLABLE_COUNTS = range(2, 6)
+
+# An address tries this often for octets as wide as its own, and then takes any valid address.
+SAME_WIDTH_ATTEMPTS = 100
+
+# The alphabets within which initials change places.
+INITIALS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ")
+
+
+def surrogate(kind: Column, original: Column, attempt: Column, secret: str) -> Column:
+    """A stand-in of the same kind, script and format, which cannot be recomputed without the ``secret``."""
+    inner = F.sha2(F.concat_ws("\n", F.lit(secret), kind, attempt, original), 256)
+    listed = _next_in_ring(original, [[name.lower() for name in names] for names in GIVEN_NAMES.values()], secret)
+
+    def made_up(seed: Column) -> Column:
+        return (
+            F.when(kind.endswith("given_name"), F.coalesce(listed, _given_name(kind, original, seed)))
+            .when(kind == "surname", _surname(original, seed))
+            .when(kind == "email", _email(original, seed))
+            .when(kind == "ip_address", _ip_address(original, seed, attempt < SAME_WIDTH_ATTEMPTS))
+            .when(kind == "card", _card(original, seed))
+            .when(kind == "iban", _iban(original, seed))
+            .otherwise(_scrambled(original, seed))
+        )
+
+    # Passing the seed through a lambda computes it once, and not once for every character.
+    return F.transform(F.array(F.sha2(F.concat(F.lit(secret), inner), 256)), made_up)[0]
 
-def surrogate(kind: Column, original: Column, seed: Column, extra: int) -> Column:
-    """A stand-in of the same kind, script and format. It has ``extra`` more parts, for when short ones run out."""
-    padded = F.concat(original, F.lit("0" * extra))
-    return (
-        F.when(kind == "given_name", _given_name(original, seed, extra))
-        .when(kind == "surname", _surname(original, seed, extra))
-        .when(kind == "email", _email(F.concat(F.lit("a" * extra), original), seed))
-        .when(kind == "ip_address", _ip_address(original, seed, extra))
-        .when(kind == "card", _card(padded, seed))
-        .when(kind == "iban", _iban(padded, seed))
-        .otherwise(_scrambled(padded, seed))
-    )
+
+def other_initial(initial: Column, secret: str) -> Column:
+    """Another letter of the same alphabet. An initial names nobody, so those outside ``INITIALS`` may coincide."""
+    return F.coalesce(_next_in_ring(initial, INITIALS, secret), _scrambled(initial, F.concat(F.lit(secret), initial)))
 
 
 def spelled_like(kind: Column, stand_in: Column, value: Column) -> Column:
@@ -64,11 +94,18 @@ def spelled_like(kind: Column, stand_in: Column, value: Column) -> Column:
     def cased(character: Column, index: Column) -> Column:
         return F.when(F.substr(value, index + 1, F.lit(1)).rlike(r"\p{Lu}"), F.upper(character)).otherwise(character)
 
-    surplus = F.substr(stand_in, F.length(alphanumeric(value)) + 1)
-    in_groups = F.concat_ws("", F.transform(F.split(value, ""), grouped), surplus)
+    in_groups = F.array_join(F.transform(F.split(value, ""), grouped), "")
     laid_out = F.when(kind.isin(GROUPED_KINDS), in_groups).otherwise(stand_in)
     in_capitals = F.array_join(F.transform(F.split(laid_out, ""), cased), "")
-    return F.when(kind.isin(CASELESS_KINDS), in_capitals).otherwise(laid_out)
+    as_name = F.when(value == F.upper(value), F.upper(stand_in)).otherwise(F.initcap(stand_in))
+    return F.when(kind.isin(CASELESS_KINDS), in_capitals).when(kind.endswith("name"), as_name).otherwise(laid_out)
+
+
+def _next_in_ring(value: Column, groups: Sequence[Sequence[str]], secret: str) -> Column:
+    """The member that follows ``value`` in a keyed ring of its group, a permutation; null outside all groups."""
+    rings = [sorted(group, key=lambda each: hmac.digest(secret.encode(), each.encode(), "sha256")) for group in groups]
+    steps = ",".join(f"{ring[place - 1]}:{member}" for ring in rings for place, member in enumerate(ring))
+    return F.str_to_map(F.lit(steps))[value]
 
 
 def _draw(choices: Column | int, seed: Column, *place: Column | int) -> Column:
@@ -97,11 +134,9 @@ def _email(address: Column, seed: Column) -> Column:
     return F.concat(_scrambled(F.left(address, F.length(address) - F.length(top_level)), seed), top_level)
 
 
-def _ip_address(address: Column, seed: Column, extra: int) -> Column:
-    """Octets of the same widths. When those run out, of any width, and after that, more of them."""
-
+def _ip_address(address: Column, seed: Column, keeps_widths: Column) -> Column:
     def octet(old: Column, index: Column) -> Column:
-        width = F.lit(None) if extra else F.length(old)
+        width = F.when(keeps_widths, F.length(old))
         return (
             F.when(width == 1, 1 + _draw(9, seed, index))
             .when(width == 2, 10 + _draw(90, seed, index))
@@ -110,8 +145,7 @@ def _ip_address(address: Column, seed: Column, extra: int) -> Column:
             .cast("string")
         )
 
-    octets = F.split(F.concat(address, F.lit(".0" * (extra - 1))), r"\.")
-    return F.array_join(F.transform(octets, octet), ".")
+    return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
 
 
 def _card(number: Column, seed: Column) -> Column:
@@ -127,24 +161,32 @@ def _iban(number: Column, seed: Column) -> Column:
     return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
 
 
-def _given_name(name: Column, seed: Column, extra: int) -> Column:
-    """A name of the same gender and script, or a double name of such."""
-    peers = F.coalesce(*[F.when(name.isin(names), F.lit(names)) for names in GIVEN_NAMES.values()])
-    return F.array_join(F.transform(F.lit(list(range(extra + 1))), lambda part: _pick(peers, seed, part)), "-")
+def _given_name(kind: Column, name: Column, seed: Column) -> Column:
+    styles = [
+        (kind.startswith(gender) & (name.rlike(rf"\A\p{{Is{script}}}") | (script == "Latin")), script, endings)
+        for script, by_gender in GIVEN_NAME_ENDINGS.items()
+        for gender, endings in by_gender.items()
+    ]
+    # The listed names stand in for each other, so none of them may be made up.
+    listed = "|".join(name.lower() for names in GIVEN_NAMES.values() for name in names)
+    return F.nullif(F.regexp_replace(_made_up_name(styles, seed), rf"\A(?:{listed})\z", ""), F.lit(""))
 
 
-def _surname(name: Column, seed: Column, extra: int) -> Column:
-    def style(script: str, endings: list[str]) -> Column:
-        return F.lit([*map(list, SYLLABLE_LETTERS[script]), endings])
+def _surname(name: Column, seed: Column) -> Column:
+    styles = [
+        (name.rlike(rf"\A\p{{Is{script}}}.*{end}\z") | (script == "Latin"), script, endings)
+        for script, end, endings in SURNAME_ENDINGS
+    ]
+    return _made_up_name(styles, seed)
 
-    *specific, (usual_script, _, usual_endings) = SURNAME_ENDINGS
-    chosen = F.coalesce(
-        *[F.when(name.rlike(rf"\A\p{{Is{script}}}.*{end}\z"), style(script, new)) for script, end, new in specific],
-        style(usual_script, usual_endings),
-    )
-    consonants, vowels, endings = chosen[0], chosen[1], chosen[2]
+
+def _made_up_name(styles: Sequence[tuple[Column, str, list[str]]], seed: Column) -> Column:
+    """Syllables in the script of the first style that applies, and one of its endings. Other scripts become Latin."""
+    options = [F.when(fits, F.lit([*SYLLABLE_LETTERS[script], " ".join(ends)])) for fits, script, ends in styles]
+    style = F.coalesce(*options)
+    consonants, vowels, endings = F.split(style[0], ""), F.split(style[1], ""), F.split(style[2], " ")
     syllables = F.transform(
-        F.lit(list(range(extra + 2))),
+        F.sequence(F.lit(1), SYLLABLE_COUNTS.start + _draw(len(SYLLABLE_COUNTS), seed, 0)),
         lambda part: F.concat(_pick(consonants, seed, part, 0), _pick(vowels, seed, part, 1)),
     )
-    return F.initcap(F.concat_ws("", syllables, _pick(endings, seed)))
+    return F.concat_ws("", syllables, _pick(endings, seed))
