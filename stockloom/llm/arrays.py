@@ -82,11 +82,6 @@ class Words(NamedTuple):
     codes: Lists
     distinct: pa.Array
 
-    def rewritten(self, replacements: pa.Array) -> "Words":
-        """The words that result when each distinct word gives way to the words of its replacement text."""
-        parts = split_words(replacements)
-        return Words(self.codes.expand(parts.codes), parts.distinct)
-
 
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space. A null text has no words."""
@@ -119,6 +114,12 @@ def bounded_batches(batches: Iterator[pa.RecordBatch], column: str, max_bytes: i
     pa.default_memory_pool().release_unused()
 
 
+def release_memory() -> None:
+    """Return what Arrow, NumPy and the tokenizers have freed to the system, as workers outlive tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def running_total(amounts: Sequence[int] | np.ndarray) -> np.ndarray:
     """The sum before each amount, followed by the sum of all."""
     totals = np.zeros(len(amounts) + 1, np.int64)

@@ -1,11 +1,12 @@
 """BPE encoding through a table of the corpus's distinct words, and decoding through a table of pieces.
 
-Every distinct word is encoded once, and its ids are joined back to its positions. That join is as skewed as
-language is, so it is split: the commonest words, a bounded number, are broadcast and joined inside the tasks,
-and all others are joined by shuffle, where none of them is a hot key.
+Documents are dealt into blocks, and the word table is divided into buckets by a hash of the word. Each block sends its
+distinct words to their buckets, where every word is encoded once, and the ids that come back are joined to the
+block's positions. So even the commonest word travels once per block, and no task holds more than its own words.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,163 +17,122 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stockloom.llm.arrays import Lists, Words, bounded_batches
-from stockloom.llm.steps import id_and_text, store
-from stockloom.llm.tokens import BATCH_BYTES, WordTokenizer, read_tokenizer, share_tokenizer, vocabulary
+from stockloom.llm.arrays import Lists, bounded_batches, release_memory, starts_run, text_hashes
+from stockloom.llm.steps import all_except, group_count, id_and_text
+from stockloom.llm.tokens import OUTPUT_BYTES, WordTokenizer, id_dtype, read_tokenizer, share_tokenizer, vocabulary
 from stockloom.session import shuffle_partitions
-from stockloom.sources.scratch import local_frame
 
-MAX_COMMON_WORDS = 1_000_000
-MAX_COMMON_WORD_BYTES = 32
-OUTLINE_BYTES = 1 << 18
+BLOCK_BYTES = 10 << 20
 
-# In an outline, the mark of a word that is not among the common ones.
-_RARE = -1
-_RARE_WORDS_SCHEMA = "key struct<doc_id: long, hash: long>, rare_words array<string>"
+# The rows whose pieces a task lays out at a time.
+DECODE_ROWS = 256
 
 
-def encode(
-    documents: DataFrame, tokenizer_path: str | None = None, max_common_words: int = MAX_COMMON_WORDS
-) -> DataFrame:
+def encode(documents: DataFrame, tokenizer_path: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id`` and the ``ids`` of each whole text, exactly as the tokenizer gives them without special tokens.
 
     Every input row gives one row, whatever its id and however often it is repeated. A null or empty text has no
-    ids, and other columns are ignored. ``max_common_words`` bounds the broadcast and never changes the result.
+    ids, other columns are ignored, and no rows give no rows. ``block_bytes`` never changes the result.
     """
     spark = documents.sparkSession
-    tokenizer = share_tokenizer(spark, tokenizer_path)
-    texts = id_and_text(documents).select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key"), "text")
-    words = store(word_table(texts, tokenizer))
-    common = spark.sparkContext.broadcast(_commonest(words, max_common_words))
-
-    # Both readers of the outlines take all their columns, so they share one shuffle and the texts are split once.
-    outlines = _looked_up(texts, tokenizer, common).repartition(shuffle_partitions(spark), "key")
-    rare_ids = (
-        outlines.mapInArrow(lambda batches: (each.drop_columns("outline") for each in batches), _RARE_WORDS_SCHEMA)
-        .select("key", F.posexplode("rare_words").alias("position", "word"))
-        .join(words.select("word", "ids"), "word")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
-    )
-    return _fill_in(outlines.join(rare_ids, "key", "left"), common)
+    tasks = shuffle_partitions(spark)
+    blocks = max(tasks, group_count(documents, block_bytes))
+    table = _WordTable(share_tokenizer(spark, tokenizer_path), buckets=blocks)
+
+    dealt = id_and_text(documents).withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    packed = dealt.mapInArrow(_compress, "doc_id long, text binary, block long")
+    by_block = packed.repartition(tasks, "block").groupBy("block")
+    # Spark counts a function's parameters, and would take a method's own first one for the group's key.
+    asked = by_block.applyInArrow(lambda block: table.ask(block), "block long, bucket long, words string")
+    by_bucket = asked.repartition(tasks, "bucket").groupBy("bucket")
+    answers = by_bucket.applyInArrow(lambda lines: table.answer(lines), "block long, bucket long, ids binary")
+    met = by_block.cogroup(answers.groupBy("block"))
+    return met.applyInArrow(lambda block, ids: table.fill_in(block, ids), "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Replace ``ids`` by ``text``: their pieces, special ones included, separated by one space.
 
     Unknown and null ids are skipped, and null or empty ``ids`` give an empty text. Every other column is kept,
-    except an earlier ``text``. Each distinct id of a row is joined to its piece once, and the pieces are put back by
-    position. The piece table has the vocabulary's size, so it is broadcast and nothing is shuffled.
+    except an earlier ``text``. The piece table has the vocabulary's size, so it is broadcast and nothing is shuffled.
+    A task joins the distinct ids of its rows to that table, and puts the pieces back by position.
     """
-    pieces = sorted(vocabulary(read_tokenizer(tokenizer_path)).items())
-    table = local_frame(encoded.sparkSession, pieces, "id int, piece string")
-    others = F.struct(*[encoded[index] for index, name in enumerate(encoded.columns) if name not in ("ids", "text")])
-    whole = encoded.select(F.struct(others.alias("others"), F.col("ids").cast("array<int>").alias("ids")).alias("row"))
-    distinct = whole.select("row", F.posexplode_outer(F.array_distinct("row.ids")).alias("position", "id"))
-    opening = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row")
-    found = distinct.join(F.broadcast(table), "id", "left").select(opening, "id", "piece")
-    schema = StructType([whole.schema["row"].dataType["others"], StructField("text", StringType())])
-    return found.mapInArrow(_stitch, schema).select("others.*", "text")
-
-
-def word_table(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
-    """Each distinct normalised ``word`` of the texts, with its ``count`` and its ``ids``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = WordTokenizer(tokenizer.value)
-        for batch in bounded_batches(batches, "text", BATCH_BYTES):
-            words = splitter.split(batch["text"])
-            yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes.values)})
-
-    def add_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer.value)
-        for batch in batches:
-            yield batch.append_column("ids", encoder.encode_words(batch["word"]).to_arrow())
-
-    counts = texts.select("text").mapInArrow(count, "word string, count long")
-    distinct = counts.groupBy("word").agg(F.sum("count").alias("count"))
-    return distinct.mapInArrow(add_ids, "word string, count long, ids array<int>")
-
-
-def _commonest(words: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short words, commonest first. A histogram finds their least count, so no task ranks all."""
-    level = F.floor(F.log2("count") * 8)
-    short = words.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
-    levels, room = [], limit
-    for each, size in sorted(short.groupBy(level).count().collect(), reverse=True):
-        room -= size
-        if room >= 0:
-            levels.append(each)
-    chosen = short.where(level.isin(levels)).toArrow()
-    return chosen.sort_by([("count", "descending"), ("word", "ascending")]).select(["word", "ids"])
-
+    ids, pieces = zip(*vocabulary(read_tokenizer(tokenizer_path)).items())
+    table = encoded.sparkSession.sparkContext.broadcast(pa.table({"id": pa.array(ids, pa.int32()), "piece": pieces}))
 
-def _looked_up(texts: DataFrame, tokenizer: Broadcast, common: Broadcast) -> DataFrame:
-    """Each text's ``rare_words``, and its ``outline``, in which the common words are already looked up."""
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = WordTokenizer(tokenizer.value)
-        for batch in bounded_batches(batches, "text", BATCH_BYTES):
-            words = splitter.split(batch["text"])
-            ranks = pc.index_in(words.distinct, common.value["word"]).fill_null(_RARE).to_numpy()
-            found = {"rare_words": _rare_words(words, ranks), "outline": _outlines(words, ranks)}
-            yield pa.record_batch({"key": batch["key"], **found})
-
-    return texts.mapInArrow(look_up, f"{_RARE_WORDS_SCHEMA}, outline binary")
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table({"id": pc.unique(batch["ids"].flatten())})
+            matches = distinct.join(table.value, "id", join_type="inner", use_threads=False)
+            for rows in (batch.slice(start, DECODE_ROWS) for start in range(0, len(batch), DECODE_ROWS)):
+                yield pa.record_batch({"others": rows["others"], "text": _texts(rows["ids"], matches)})
+            release_memory()
+
+    rows = encoded.select(all_except(encoded, "ids", "text").alias("others"), F.col("ids").cast("array<int>"))
+    schema = StructType([rows.schema["others"], StructField("text", StringType())])
+    return rows.mapInArrow(spell_out, schema).select("others.*", "text")
+
+
+class _WordTable:
+    """The three steps of the join. Words travel in a fixed order, so an answer needs to name none of them."""
+
+    def __init__(self, definition: Broadcast, buckets: int):
+        self._definition, self._buckets = definition, buckets
+        self._dtype = id_dtype(max(vocabulary(definition.value)) + 1)
+
+    def ask(self, block: pa.Table) -> pa.Table:
+        """A block's distinct words, as one line for each bucket."""
+        listed = self._in_order(self._tokenizer.split(_decompressed(block))[1].distinct)
+        buckets = listed["bucket"].to_numpy()
+        starts = np.flatnonzero(starts_run(buckets))
+        lines = pa.ListArray.from_arrays(np.append(starts, len(listed)), listed["word"].combine_chunks())
+        columns = {"bucket": buckets[starts], "words": pc.binary_join(lines, " ")}
+        release_memory()
+        return pa.table({"block": pa.repeat(block["block"][0], len(starts)), **columns})
+
+    def answer(self, asked: pa.Table) -> pa.Table:
+        """Encode each distinct word of a bucket once, and give every block the ids of its line."""
+        lines = pc.split_pattern(asked["words"].combine_chunks(), " ")
+        words = lines.flatten().dictionary_encode()
+        encoded = self._tokenizer.encode_words(words.dictionary)
+        ids = Lists(lines.offsets.to_numpy(), words.indices.to_numpy()).expand(encoded)
+        release_memory()
+        return asked.drop_columns("words").append_column("ids", ids.to_binary(self._dtype))
+
+    def fill_in(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+        """Put each word's ids at all its positions in the block."""
+        runs, (chunks, words) = self._tokenizer.split(_decompressed(block))
+        ids = Lists.from_binary(answers.sort_by("bucket")["ids"], self._dtype).values.astype(np.int32)
+        places = np.argsort(self._in_order(words)["code"].to_numpy())
+        chunk_ids = Lists(chunks.offsets, places[chunks.values]).expand(self._tokenizer.by_word(ids))
+        filled = pa.chunked_array(run.expand(chunk_ids).to_arrow() for run in runs)
+        release_memory()
+        return pa.table({"doc_id": block["doc_id"], "ids": filled})
+
+    @cached_property
+    def _tokenizer(self) -> WordTokenizer:
+        return WordTokenizer(self._definition.value)
+
+    def _in_order(self, words: pa.Array) -> pa.Table:
+        buckets = (text_hashes(words) % np.uint64(self._buckets)).view(np.int64)
+        listed = pa.table({"bucket": buckets, "word": words, "code": np.arange(len(words))})
+        return listed.sort_by([("bucket", "ascending"), ("word", "ascending")])
+
+
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts are most of the shuffle, and this makes it a third smaller than Spark's own codec does."""
+    packer = zstandard.ZstdCompressor(level=1)
+    for batch in bounded_batches(batches, "text", OUTPUT_BYTES):
+        packed = pa.array(map(packer.compress, Lists.of_bytes(batch["text"]).each()), pa.binary())
+        yield batch.set_column(1, "text", packed)
 
 
-def _rare_words(words: Words, ranks: np.ndarray) -> pa.Array:
-    places = np.flatnonzero((ranks == _RARE)[words.codes.values])
-    offsets = np.searchsorted(places, words.codes.offsets)
-    return pa.ListArray.from_arrays(offsets, words.distinct.take(words.codes.values[places]))
+def _decompressed(block: pa.Table) -> pa.Array:
+    return pa.array(map(zstandard.ZstdDecompressor().decompress, block["text"].to_numpy()), pa.string())
 
 
-def _outlines(words: Words, ranks: np.ndarray) -> pa.Array:
-    """Each text as the ranks of its words. Most are small, so they compress best with their high bytes together."""
-    packer = zstandard.ZstdCompressor(level=1)
-    planes = (ranks[codes].view(np.uint8).reshape(-1, 4).T.tobytes() for codes in words.codes.each())
-    return pa.array(map(packer.compress, planes), pa.binary())
-
-
-def _fill_in(outlines: DataFrame, common: Broadcast) -> DataFrame:
-    """Put the ids of the common and of the rare words at their positions."""
-
-    def unpack(outline: bytes) -> np.ndarray:
-        return np.frombuffer(zstandard.decompress(outline), np.uint8).reshape(4, -1).T.ravel().view(np.int32)
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = common.value["ids"].combine_chunks()
-        for batch in bounded_batches(batches, "outline", OUTLINE_BYTES):
-            unpacked = [unpack(each) for each in batch["outline"].to_pylist()]
-            ranks = np.concatenate(unpacked)
-            is_rare = ranks == _RARE
-            found = [known.take(ranks[~is_rare]), batch["rare_ids"].flatten().cast(known.type)]
-            places = np.where(is_rare, len(found[0]) + np.cumsum(is_rare), np.cumsum(~is_rare)) - 1
-            words = Lists.of_sizes([len(each) for each in unpacked], places)
-            ids = words.expand(Lists.from_arrow(pa.concat_arrays(found)))
-            yield pa.record_batch({"doc_id": batch["key"].field("doc_id"), "ids": ids.to_arrow()})
-
-    return outlines.mapInArrow(fill, "doc_id long, ids array<int>")
-
-
-def _stitch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A broadcast join leaves a row's matches together, but a batch may end among them, so the last row waits."""
-    waiting = []
-    for batch in batches:
-        openings = np.flatnonzero(batch["row"].is_valid().to_numpy(False))
-        if len(openings):
-            yield _spelled_out(pa.concat_batches([*waiting, batch[: openings[-1]]]))
-            waiting, batch = [], batch[openings[-1] :]
-        waiting.append(batch)
-    if waiting:
-        yield _spelled_out(pa.concat_batches(waiting))
-
-
-def _spelled_out(matches: pa.RecordBatch) -> pa.RecordBatch:
-    rows = matches["row"].drop_null()
-    ids = rows.field("ids")
-    pieces = matches["piece"].take(pc.index_in(ids.values, matches["id"]))
-    cuts = ids.offsets.to_numpy()
-    cuts = cuts - np.searchsorted(np.flatnonzero(pieces.is_null().to_numpy(False)), cuts)
-    texts = pc.binary_join(pa.ListArray.from_arrays(cuts, pieces.drop_null()), " ")
-    return pa.record_batch({"others": rows.field("others"), "text": texts})
+def _texts(ids: pa.Array, matches: pa.Table) -> pa.Array:
+    places = pc.index_in(ids.flatten(), matches["id"]).fill_null(-1).to_numpy()
+    known = Lists.of_sizes(pc.list_value_length(ids).fill_null(0).to_numpy(), places).where(places >= 0)
+    pieces = matches["piece"].take(known.values).combine_chunks()
+    return pc.binary_join(pa.ListArray.from_arrays(known.offsets, pieces), " ")

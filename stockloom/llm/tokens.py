@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-from stockloom.llm.arrays import Lists, Words, bounded_batches, byte_slices, split_words
+from stockloom.llm.arrays import Lists, Words, bounded_batches, byte_slices, merged_words, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -26,6 +26,7 @@ BATCH_BYTES = 40 << 20
 # The text whose ids are laid out at a time. Small arrays are reused by the allocator, where large ones are not.
 OUTPUT_BYTES = 1 << 20
 
+SPLIT_BYTES = 2 << 20
 WORDS_PER_CALL = 256
 
 # Latin-1 letters with closing marks. They are already in normal form, so lower-casing is all they need.
@@ -78,17 +79,24 @@ class WordTokenizer:
         self._ends_word = np.zeros(max(ids.values()) + 1, bool)
         self._ends_word[[ids[piece] for piece in ids if piece.endswith(suffix) or piece in self._specials]] = True
 
-    def split(self, texts: pa.Array) -> Words:
-        """The normalised words of each text, as the model sees them. A special token is one word."""
-        chunks = split_words(texts)
-        return chunks.rewritten(self._spaced_chunks(chunks.distinct))
+    def split(self, texts: pa.Array) -> tuple[list[Lists], Words]:
+        """The normalised words of each text, as the model sees them. A special token is one word.
+
+        Runs of rows come as lists of chunks, and the ``Words`` say what each chunk consists of. A caller that expands
+        one run at a time never holds the words of all texts.
+        """
+        runs, chunks = merged_words(split_words(texts[rows]) for rows in byte_slices(texts, SPLIT_BYTES))
+        return runs, split_words(self._spaced_chunks(chunks))
 
     def encode_words(self, words: pa.Array) -> Lists:
         """The ids of each word that ``split`` gave."""
         cuts = np.append(np.arange(0, len(words), WORDS_PER_CALL), len(words))
         lines = pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ").to_pylist()
         encoded = (self._merger.encode_batch_fast([line], add_special_tokens=False)[0].ids for line in lines)
-        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        return self.by_word(np.fromiter(chain.from_iterable(encoded), np.int32))
+
+    def by_word(self, ids: np.ndarray) -> Lists:
+        """The ids of several words in a row, cut after each one that ends a word."""
         return Lists(np.append(0, np.flatnonzero(self._ends_word[ids]) + 1), ids)
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Lists]]:

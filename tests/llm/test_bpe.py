@@ -10,7 +10,7 @@ from tokenizers import Tokenizer, models
 from stockloom.llm import bpe, queries
 from stockloom.llm.tokens import PLAIN_LETTERS, PLAIN_MARKS, WordTokenizer, read_tokenizer
 from stockloom.sources.scratch import local_frame
-from tests.llm.corpus import ODD_DOCUMENTS, library_ids
+from tests.llm.corpus import ODD_DOCUMENTS, documents_frame, library_ids, with_clashing_columns
 from tests.support import plan_of, read_table, session_settings
 
 FRAGMENTS = st.sampled_from([*PLAIN_LETTERS, *PLAIN_MARKS, *" \n'" * 20, "'s", "<|endoftext|>", "́", " "])
@@ -35,16 +35,16 @@ def test_a_tokenizer_without_word_ends_is_refused():
         WordTokenizer(Tokenizer(models.BPE()).to_str())
 
 
-@pytest.mark.parametrize("common_words", [0, 300, bpe.MAX_COMMON_WORDS])
-def test_encoding_is_exact_however_many_words_are_broadcast(odd_documents, tokenizer, common_words):
-    encoded = bpe.encode(odd_documents, max_common_words=common_words).collect()
+@pytest.mark.parametrize("block_bytes", [300, 30_000, bpe.BLOCK_BYTES])
+def test_encoding_is_exact_however_many_blocks_there_are(odd_documents, tokenizer, block_bytes):
+    encoded = bpe.encode(odd_documents, block_bytes=block_bytes).collect()
     assert Counter((doc_id, tuple(ids)) for doc_id, ids in encoded) == Counter(
         (doc_id, tuple(library_ids(tokenizer, text))) for doc_id, text in ODD_DOCUMENTS
     )
 
 
-def test_rare_words_and_outlines_come_from_one_shuffle(spark, at_scale, generated_dir):
-    encoded = bpe.encode(spark.read.parquet(f"{generated_dir}/documents.parquet"), max_common_words=5000)
+def test_the_texts_are_shuffled_once(spark, at_scale, generated_dir):
+    encoded = bpe.encode(spark.read.parquet(f"{generated_dir}/documents.parquet"))
     encoded.collect()
     assert "ReusedExchange" in plan_of(encoded)
 
@@ -58,7 +58,14 @@ def test_decoding_joins_pieces_across_batches_without_a_shuffle(spark, tokenizer
         texts = dict(decoded.collect())
     known = [[each for each in ids or [] if each is not None] for ids in lists]
     assert texts == dict(enumerate(tokenizer.decode_batch(known, skip_special_tokens=False)))
-    assert "BroadcastHashJoin" in plan_of(decoded) and "hashpartitioning" not in plan_of(decoded)
+    assert "Exchange" not in plan_of(decoded)
+
+
+def test_texts_without_words_round_trip_with_all_other_columns(spark):
+    encoded = with_clashing_columns(bpe.encode(documents_frame(spark, [(1, None), (2, " ")])).toDF("doc_id", "own"))
+    encoded = encoded.drop("ids").withColumnRenamed("own", "ids")
+    expected = [(*row, "") for row in encoded.drop("ids").collect()]
+    assert sorted(map(tuple, bpe.decode(encoded).collect())) == sorted(expected)
 
 
 def test_no_documents_give_no_rows(no_documents):
