@@ -1,4 +1,4 @@
-"""The numbers behind each dashboard panel, computed from star lines or stock rows.
+"""The numbers behind each dashboard panel, computed from star lines, stock rows or their snapshot totals.
 
 Panels leave out null members, and their sums are 0 without values. A row of ``lines`` may stand for several
 lines, whose amounts it sums: it says how many in ``line_count``, and how many have a quantity in ``quantity_count``.
@@ -19,7 +19,7 @@ from stockloom.operators.timeseries import fill_days, trailing_mean
 from stockloom.operators.topk import mark_top_k, top_k
 from stockloom.plans.customers.rfm import customer_metrics
 from stockloom.plans.dashboard.selection import SAVED_SELECTIONS, Selection
-from stockloom.plans.model import latest_snapshot, needs_reorder
+from stockloom.plans.model import needs_reorder
 from stockloom.sources.scratch import local_frame, materialize
 
 TOP_LIST_LENGTH = 10
@@ -118,27 +118,23 @@ def revenue_moving_average(lines: DataFrame) -> DataFrame:
     return as_report(days.select("order_day", "revenue", calendar_mean, "avg_7_trading_days"))
 
 
-def stock_trend(stock: DataFrame) -> DataFrame:
-    return _snapshot_totals(stock).drop("low_stock_rows")
+def stock_trend(snapshots: DataFrame) -> DataFrame:
+    return snapshots.drop("low_stock_rows")
 
 
-def stock_status(stock: DataFrame) -> DataFrame:
+def stock_status(snapshots: DataFrame) -> DataFrame:
     snapshot = F.struct(F.col("snapshot_date").alias("latest_date"), "total_stock", "low_stock_rows")
-    latest = _snapshot_totals(stock).groupBy("all_stores", "store_name").agg(F.max(snapshot).alias("latest"))
+    latest = snapshots.groupBy("all_stores", "store_name").agg(F.max(snapshot).alias("latest"))
     return latest.select("all_stores", "store_name", "latest.*")
 
 
-def low_stock_alerts(stock: DataFrame) -> DataFrame:
-    alerts = latest_snapshot(stock).where(needs_reorder())
+def low_stock_alerts(latest_stock: DataFrame) -> DataFrame:
+    alerts = latest_stock.where(needs_reorder())
     listed = alerts.select("inventory_id", "store_name", "product_name", "stock_on_hand", "reorder_point")
     return with_position(listed, ["stock_on_hand", "inventory_id"], "list_order")
 
 
-def _grouped(lines: DataFrame, member: str) -> GroupedData:
-    return lines.where(F.col(member).isNotNull()).groupBy(member)
-
-
-def _snapshot_totals(stock: DataFrame) -> DataFrame:
+def snapshot_totals(stock: DataFrame) -> DataFrame:
     """Each snapshot's stock and alerts per store name, and for the chain, which has nameless stores too."""
     stores = stock.groupBy("store_name", "snapshot_date").agg(
         F.sum("stock_on_hand").alias("stock"), F.count_if(needs_reorder()).alias("alerts")
@@ -153,3 +149,7 @@ def _snapshot_totals(stock: DataFrame) -> DataFrame:
         .where(F.col("all_stores") | F.col("store_name").isNotNull())
         .select("all_stores", "store_name", "snapshot_date", "total_stock", "low_stock_rows")
     )
+
+
+def _grouped(lines: DataFrame, member: str) -> GroupedData:
+    return lines.where(F.col(member).isNotNull()).groupBy(member)

@@ -10,7 +10,7 @@ from stockloom.operators.joins import attach
 from stockloom.operators.reshape import stack
 from stockloom.plans.dashboard import panels
 from stockloom.plans.dashboard.selection import EVERYTHING, SAVED_SELECTIONS, Selection
-from stockloom.plans.model import categorised_products, star_lines
+from stockloom.plans.model import facts_within, latest_matching_snapshot, star_lines
 from stockloom.session import in_parallel
 from stockloom.sources.scratch import local_frame, materialize, step_scratch
 from stockloom.sources.tables import Tables
@@ -25,9 +25,9 @@ PANELS = (
     (2, "orders", panels.order_heatmap),
     (2, "orders", panels.payment_volume),
     (3, "products", panels.product_profitability),
-    (4, "stock", panels.stock_trend),
-    (4, "stock", panels.stock_status),
-    (4, "stock", panels.low_stock_alerts),
+    (4, "snapshots", panels.stock_trend),
+    (4, "snapshots", panels.stock_status),
+    (4, "latest_stock", panels.low_stock_alerts),
     (5, "orders", panels.recency_tiers),
     (6, "orders", panels.basket_sizes),
     (6, "products", panels.bulk_categories),
@@ -36,7 +36,6 @@ PANELS = (
 )
 
 _ORDER_COLUMNS = ("order_id", "order_date", "order_time", "store_id", "customer_id", "payment_method")
-_COUNT_COLUMNS = ("inventory_id", "snapshot_date", "stock_on_hand", "reorder_point")
 
 
 def dashboard_refresh(
@@ -49,11 +48,11 @@ def dashboard_refresh(
     the list is empty.
     """
     tables, warehouse = open_tables(spark, data_dir), open_warehouse(spark, warehouse_dir)
-    stock = selection.stock(tables, "product_name").select(*_COUNT_COLUMNS, "store_name", "product_name")
     steps = {
         "orders": partial(_order_sums, tables, selection),
         "products": partial(_product_sums, tables, selection),
-        "stock": partial(materialize, stock),
+        "snapshots": lambda: materialize(panels.snapshot_totals(selection.stock(tables))),
+        "latest_stock": lambda: latest_matching_snapshot(tables, selection.stock(tables, "product_name")),
     }
     with step_scratch(spark):
         sources = in_parallel(spark, steps)
@@ -82,6 +81,9 @@ def _order_sums(tables: Tables, selection: Selection) -> DataFrame:
 
 
 def _product_sums(tables: Tables, selection: Selection) -> DataFrame:
-    amounts = ("quantity", "total_amount", "total_cost", "profit", "quantity_count")
-    products = materialize(selection.lines(tables).groupBy("product_id").agg(*[F.sum(x).alias(x) for x in amounts]))
-    return attach(products, required={"product_id": categorised_products(tables, "product_name")})
+    """Sales are summed before they meet the products, so this pass has no hot key to look for."""
+    sums = [F.sum(name).alias(name) for name in ("quantity", "total_amount", "total_cost", "profit")]
+    sales = facts_within(tables, "fact_sales", selection.first_day, selection.last_day)
+    sales = attach(sales, required={"store_id": selection.stores(tables)}, spread_by="transaction_id")
+    totals = sales.groupBy("product_id").agg(*sums, F.count("quantity").alias("quantity_count"))
+    return materialize(attach(totals, required={"product_id": selection.products(tables, "product_name")}))

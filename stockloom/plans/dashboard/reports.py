@@ -105,12 +105,12 @@ def revenue_moving_average(spark: SparkSession, data_dir: str, selection: Select
 
 def stock_trend(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Total stock on each snapshot date, for the chain and for each store name."""
-    return panels.stock_trend(_stock(spark, data_dir, selection))
+    return panels.stock_trend(panels.snapshot_totals(_stock(spark, data_dir, selection)))
 
 
 def stock_status(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Stock and low-stock alerts on the latest date that the chain, and each store name, was counted."""
-    return panels.stock_status(_stock(spark, data_dir, selection))
+    return panels.stock_status(panels.snapshot_totals(_stock(spark, data_dir, selection)))
 
 
 def low_stock_alerts(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:

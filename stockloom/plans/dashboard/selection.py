@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.dates import within_days
-from stockloom.plans.model import star_lines, stock_rows
+from stockloom.plans.model import categorised_products, star_lines, stock_rows
 from stockloom.sources.tables import Tables
 
 
@@ -31,6 +31,12 @@ class Selection:
         counts = {"line_count": F.lit(1), "quantity_count": F.col("quantity").isNotNull().cast("int")}
         return in_range.where(self.matches()).withColumns(counts)
 
+    def stores(self, tables: Tables) -> DataFrame:
+        return tables.read("dim_store").where(_equals("store_name", self.store))
+
+    def products(self, tables: Tables, *columns: str) -> DataFrame:
+        return categorised_products(tables, *columns).where(_equals("category_name", self.category))
+
     def stock(self, tables: Tables, *product_columns: str) -> DataFrame:
         """The selected stock rows. They are narrowed by store only, so that their history stays whole."""
         return stock_rows(tables, *product_columns).where(_equals("store_name", self.store))

@@ -1,9 +1,12 @@
 """Products, sales and stock by main material and by the sizes on offer."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.measures import measures
+from stockloom.functions.numbers import ratio
 from stockloom.operators.joins import attach
 from stockloom.operators.reshape import as_report
 from stockloom.plans.model import latest_snapshot, offered_sizes, products_with
@@ -23,17 +26,23 @@ def material_size_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     members = {"product_id": materialize(_product_members(tables))}
-    figures = ["line_count", "order_count", "revenue", "profit", "margin"]
-    lines = attach(tables.read("fact_sales"), optional=members, spread_by="transaction_id")
+    lines, amounts = tables.read("fact_sales"), ("line_count", "revenue", "profit")
+    sold = attach(lines.groupBy("product_id").agg(*measures(*amounts)), optional=members)
+    bought = lines.select("order_id", "product_id").dropna(subset="order_id").distinct()
+    bought = attach(bought, optional=members, spread_by="order_id")
     held = latest_snapshot(tables.read("fact_inventory")).groupBy("product_id").agg(*measures("stock_on_hand"))
 
-    products = _per_member(members["product_id"]).groupBy(*_MEMBER).agg(F.count("*").alias("product_count"))
-    sales = _per_member(lines).groupBy(*_MEMBER).agg(*measures(*figures))
-    stock = _per_member(attach(held, optional=members)).groupBy(*_MEMBER).agg(*measures("stock_on_hand"))
-    parts = products.unionByName(sales, allowMissingColumns=True).unionByName(stock, allowMissingColumns=True)
+    figures = [
+        (members["product_id"], [F.count("*").alias("product_count")]),
+        (sold, [F.sum(name).alias(name) for name in amounts]),
+        (bought, measures("order_count")),
+        (attach(held, optional=members), [F.sum("stock_on_hand").alias("current_stock")]),
+    ]
+    totals = [_per_member(rows).groupBy(*_MEMBER).agg(*aggregates) for rows, aggregates in figures]
+    parts = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), totals)
     merged = parts.groupBy(*_MEMBER).agg(*[F.max(name).alias(name) for name in parts.columns[len(_MEMBER) :]])
-    counted = merged.fillna(0, ["product_count", "line_count", "order_count"])
-    return as_report(counted.withColumnRenamed("stock_on_hand", "current_stock"))
+    counts, margin = ["product_count", "line_count", "order_count"], ratio("profit", "revenue").alias("margin")
+    return as_report(merged.fillna(0, counts).select(*_MEMBER, *counts, "revenue", "profit", margin, "current_stock"))
 
 
 def _product_members(tables: Tables) -> DataFrame:

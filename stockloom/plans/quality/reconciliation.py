@@ -24,29 +24,33 @@ DIFFERENCES = {
 def sales_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per rule and month, the lines checked and failed and their differences. Second deliveries count once.
 
-    Every failing line replaces the table ``sales_exceptions``, with the rules that it breaks.
+    Every failing line replaces the table ``sales_exceptions``, with the rules that it breaks. Only those lines are
+    shuffled whole.
     """
     sales = open_tables(spark, data_dir).read("fact_sales")
     header = F.struct(F.to_date("order_date"), "store_id", "customer_id", "payment_method")
     headers = sales.where(F.col("order_id").isNotNull()).select("order_id", header).distinct()
     orders = headers.groupBy("order_id").agg(F.count("*").alias("headers"))
     divided = {"order_id": materialize(orders.where(F.col("headers") > 1))}
-    lines = materialize(attach(sales.dropDuplicates(["transaction_id"]), optional=divided, spread_by="transaction_id"))
+    findings = {f"{rule}_difference": F.expr(difference) for rule, difference in DIFFERENCES.items()}
+    findings["is_divided"] = F.when(F.col("order_id").isNotNull(), F.col("headers").isNotNull())
+    lines = attach(sales, optional=divided, spread_by="transaction_id").withColumns(findings)
 
-    failures = {rule: F.expr(difference) != 0 for rule, difference in DIFFERENCES.items()}
-    failures[HEADER_RULE] = F.when(F.col("order_id").isNotNull(), F.col("headers").isNotNull())
+    failures = {rule: F.col(f"{rule}_difference") != 0 for rule in DIFFERENCES} | {HEADER_RULE: F.col("is_divided")}
     broken = F.array_compact(F.array(*[F.when(fails, rule) for rule, fails in failures.items()]))
     exceptions = lines.select(*sales.columns, broken.alias("broken_rules")).where(F.size("broken_rules") > 0)
+    exceptions = exceptions.dropDuplicates(["transaction_id"])
     open_warehouse(spark, warehouse_dir).write(EXCEPTION_TABLE, exceptions, mode="replace")
 
     summaries = F.array(*[_summary(rule, fails) for rule, fails in failures.items()])
-    months = lines.groupBy(year_month("order_date").alias("year_month")).agg(summaries.alias("rules"))
+    outcomes = lines.select("transaction_id", year_month("order_date").alias("year_month"), *findings).distinct()
+    months = outcomes.groupBy("year_month").agg(summaries.alias("rules"))
     report = months.select("year_month", F.inline("rules"))
     return as_report(report.select("rule_name", *report.drop("rule_name").columns))
 
 
 def _summary(rule: str, fails: Column) -> Column:
-    difference = F.expr(DIFFERENCES.get(rule, "NULL"))
+    difference = F.col(f"{rule}_difference") if rule in DIFFERENCES else F.lit(None)
     totals = {"net_difference": sum_or_zero(difference), "gross_difference": sum_or_zero(F.abs(difference))}
     return F.struct(
         F.lit(rule).alias("rule_name"),
