@@ -65,7 +65,7 @@ def list_jobs(_: argparse.Namespace) -> None:
     for subject in SUBJECTS:
         print(f"\n{subject.__doc__}")
         for name in subject.__all__:
-            print(f"  {name:<26}{inspect.getdoc(JOBS[name]).splitlines()[0]}")
+            print(f"  {name:<28} {inspect.getdoc(JOBS[name]).splitlines()[0]}")
 
 
 def run(options: argparse.Namespace) -> None:

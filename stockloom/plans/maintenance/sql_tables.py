@@ -24,11 +24,11 @@ def column_profile(warehouse: SqlWarehouse) -> DataFrame:
         return f"""
             SELECT '{name}' AS object_name, column_name, '{kind}' AS object_kind, row_count,
                 row_count - filled AS null_count, distinct_ids
-            FROM (SELECT count(*) AS row_count, array({columns}) AS measured FROM `{name}`)
+            FROM (SELECT count(*) AS row_count, array({columns}) AS measured FROM {warehouse.database}.`{name}`)
             LATERAL VIEW inline(measured) figures"""
 
     kinds = dict.fromkeys(warehouse.names(), "table") | dict.fromkeys(warehouse.views(), "view")
-    return warehouse.execute(" UNION ALL ".join(measured(name, kind) for name, kind in kinds.items()))
+    return warehouse.spark.sql(" UNION ALL ".join(measured(name, kind) for name, kind in kinds.items()))
 
 
 def warehouse_sql_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stockloom.session import build_session
+from stockloom.sources.tables import IN_USE_SETTING
 from stockloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import session_settings, write_tables
@@ -39,6 +40,16 @@ def at_scale(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def session_names(spark: SparkSession) -> Iterator[None]:
+    """Forget the SQL names that a test gives to its tables."""
+    yield
+    spark.catalog.setCurrentDatabase("default")
+    spark.conf.unset(IN_USE_SETTING)
+    for view in spark.sql("SHOW VIEWS").collect():
+        spark.catalog.dropTempView(view.viewName)
+
+
 @pytest.fixture(scope="session")
 def generated_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -19,7 +19,6 @@ DERIVED_REPORTS = (
     customers.segment_shares,
     customers.segment_category_matrix,
     customers.champion_influencers,
-    brands.brand_master_link,
     brands.brand_parents,
     brands.brand_family_revenue,
     brands.canonical_brand_revenue,
@@ -86,6 +85,11 @@ def test_reports_follow_rows_that_were_appended_after_results_were_stored(spark,
     load_tables(open_tables(spark, warehouse.root), fresh, inputs)
     for report in DERIVED_REPORTS:
         assert_rows(report(spark, warehouse.root), report(spark, fresh.root).collect())
+    # Linking reaches the same products as a fresh build, but under the masters that are stored.
+    linked, afresh = (brands.brand_master_link(spark, root).dropna() for root in (warehouse.root, fresh.root))
+    assert rows_of(linked, "product_id") == rows_of(afresh, "product_id")
+    earlier = open_tables(spark, warehouse.root).read("dim_product").select("product_id", "brand_master_id").dropna()
+    assert set() < set(rows_of(earlier)) < set(rows_of(linked, *earlier.columns))
     assert as_stored
     assert_rows(customers.segment_shares(spark, warehouse.root, use_stored=True), as_stored)
 

@@ -12,18 +12,10 @@ from stockloom.plans.maintenance.setup import load_tables
 from stockloom.schemas import SOURCE_TABLES
 from stockloom.sources.loads import TableExistsError
 from stockloom.sources.sql_warehouse import DEFINITION_FOLDER, SqlWarehouse
-from stockloom.sources.tables import IN_USE_SETTING
 from stockloom.sources.warehouse import Warehouse, open_tables
 from tests.support import assert_matches_sql, plan_of, rows_of, table_frame
 
-
-@pytest.fixture(autouse=True)
-def forget_names(spark):
-    yield
-    spark.catalog.setCurrentDatabase("default")
-    spark.conf.unset(IN_USE_SETTING)
-    for view in spark.sql("SHOW VIEWS").collect():
-        spark.catalog.dropTempView(view.viewName)
+pytestmark = pytest.mark.usefixtures("session_names")
 
 
 @pytest.fixture

@@ -11,7 +11,7 @@ def test_every_job_is_listed_with_a_description(capsys):
     assert set(described) == set(JOBS)
 
 
-def test_reports_run_on_a_loaded_warehouse(spark, awkward_dir, warehouse, tmp_path, capsys):
+def test_reports_run_on_a_loaded_warehouse(spark, session_names, awkward_dir, warehouse, tmp_path, capsys):
     out = str(tmp_path / "out")
     tables = ["fact_sales", "dim_store", "dim_product", "dim_category"]
     main(["setup", "--warehouse", warehouse.root])
