@@ -96,9 +96,9 @@ def assess(documents: DataFrame, rules: Sequence[Rule] = RULES, min_probability:
 
 
 def keep_good(documents: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
-    """The rows that ``assess`` keeps, with all their columns. The texts are read twice and never shuffled."""
+    """The rows that ``assess`` keeps, with all their columns. Each text is measured once and never shuffled."""
     measured = documents.select(F.struct("*").alias("row"), text_signals(F.col("text")).alias("signals"))
-    signals = measured.select("row", "signals.*")
+    signals = store(measured.select("row", "signals.*"))
     return _with_verdict(signals, fit_label_model(signals, rules), min_probability).where("kept").select("row.*")
 
 
