@@ -17,7 +17,7 @@ from stockloom.llm.steps import all_except, id_and_text, store
 from stockloom.llm.tokenizer_pair import TokenizerPair, read_pair
 
 # The text whose distinct words are encoded together, and the text whose tokens are joined at a time.
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 16 << 20
 RUN_BYTES = 1 << 18
 
 # In a longer group, equal ids are counted before they are joined, so a long run of one character stays cheap.

@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from stockloom.llm.arrays import Lists, Words, byte_slices, merged_words, running_total
+from stockloom.llm.arrays import Lists, Words, byte_slices, merged_words, release_memory, running_total
 
 DEFAULT_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
@@ -70,8 +70,10 @@ class TokenizerPair:
         """
         runs = byte_slices(texts, run_bytes)
         coded, words = merged_words(_spaced_words(texts[rows]) for rows in runs)
+        release_memory()
         a_ids = self._encode_a(words)
         b_ids, is_lost = self._encode_b(words)
+        release_memory()
         for rows, codes in zip(runs, coded):
             faithful = codes.where((codes.totals(is_lost[codes.values]) == 0)[codes.owners()])
             yield rows, faithful.expand(a_ids).to_arrow(), faithful.expand(b_ids).to_arrow()
