@@ -22,10 +22,10 @@ from stockloom.llm.steps import all_except, group_count, id_and_text
 from stockloom.llm.tokens import OUTPUT_BYTES, WordTokenizer, id_dtype, read_tokenizer, share_tokenizer, vocabulary
 from stockloom.session import shuffle_partitions
 
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 6 << 20
 
 # The rows whose pieces a task lays out at a time.
-DECODE_ROWS = 256
+DECODE_ROWS = 64
 
 
 def encode(documents: DataFrame, tokenizer_path: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -42,12 +42,11 @@ def encode(documents: DataFrame, tokenizer_path: str | None = None, block_bytes:
     dealt = id_and_text(documents).withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     packed = dealt.mapInArrow(_compress, "doc_id long, text binary, block long")
     by_block = packed.repartition(tasks, "block").groupBy("block")
-    # Spark counts a function's parameters, and would take a method's own first one for the group's key.
-    asked = by_block.applyInArrow(lambda block: table.ask(block), "block long, bucket long, words string")
+    asked = by_block.applyInArrow(lambda block: _tidily(table.ask(block)), "block long, bucket long, words string")
     by_bucket = asked.repartition(tasks, "bucket").groupBy("bucket")
-    answers = by_bucket.applyInArrow(lambda lines: table.answer(lines), "block long, bucket long, ids binary")
+    answers = by_bucket.applyInArrow(lambda lines: _tidily(table.answer(lines)), "block long, bucket long, ids binary")
     met = by_block.cogroup(answers.groupBy("block"))
-    return met.applyInArrow(lambda block, ids: table.fill_in(block, ids), "doc_id long, ids array<int>")
+    return met.applyInArrow(lambda block, ids: _tidily(table.fill_in(block, ids)), "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -62,11 +61,11 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            release_memory()
             distinct = pa.table({"id": pc.unique(batch["ids"].flatten())})
             matches = distinct.join(table.value, "id", join_type="inner", use_threads=False)
             for rows in (batch.slice(start, DECODE_ROWS) for start in range(0, len(batch), DECODE_ROWS)):
                 yield pa.record_batch({"others": rows["others"], "text": _texts(rows["ids"], matches)})
-            release_memory()
 
     rows = encoded.select(all_except(encoded, "ids", "text").alias("others"), F.col("ids").cast("array<int>"))
     schema = StructType([rows.schema["others"], StructField("text", StringType())])
@@ -87,7 +86,6 @@ class _WordTable:
         starts = np.flatnonzero(starts_run(buckets))
         lines = pa.ListArray.from_arrays(np.append(starts, len(listed)), listed["word"].combine_chunks())
         columns = {"bucket": buckets[starts], "words": pc.binary_join(lines, " ")}
-        release_memory()
         return pa.table({"block": pa.repeat(block["block"][0], len(starts)), **columns})
 
     def answer(self, asked: pa.Table) -> pa.Table:
@@ -96,7 +94,6 @@ class _WordTable:
         words = lines.flatten().dictionary_encode()
         encoded = self._tokenizer.encode_words(words.dictionary)
         ids = Lists(lines.offsets.to_numpy(), words.indices.to_numpy()).expand(encoded)
-        release_memory()
         return asked.drop_columns("words").append_column("ids", ids.to_binary(self._dtype))
 
     def fill_in(self, block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -106,7 +103,6 @@ class _WordTable:
         places = np.argsort(self._in_order(words)["code"].to_numpy())
         chunk_ids = Lists(chunks.offsets, places[chunks.values]).expand(self._tokenizer.by_word(ids))
         filled = pa.chunked_array(run.expand(chunk_ids).to_arrow() for run in runs)
-        release_memory()
         return pa.table({"doc_id": block["doc_id"], "ids": filled})
 
     @cached_property
@@ -119,6 +115,12 @@ class _WordTable:
         return listed.sort_by([("bucket", "ascending"), ("word", "ascending")])
 
 
+def _tidily(result: pa.Table) -> pa.Table:
+    """Hand on a step's result, once the memory that it worked in has been returned."""
+    release_memory()
+    return result
+
+
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts are most of the shuffle, and this makes it a third smaller than Spark's own codec does."""
     packer = zstandard.ZstdCompressor(level=1)

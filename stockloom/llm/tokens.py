@@ -26,7 +26,6 @@ BATCH_BYTES = 40 << 20
 # The text whose ids are laid out at a time. Small arrays are reused by the allocator, where large ones are not.
 OUTPUT_BYTES = 1 << 20
 
-SPLIT_BYTES = 2 << 20
 WORDS_PER_CALL = 256
 
 # Latin-1 letters with closing marks. They are already in normal form, so lower-casing is all they need.
@@ -85,7 +84,7 @@ class WordTokenizer:
         Runs of rows come as lists of chunks, and the ``Words`` say what each chunk consists of. A caller that expands
         one run at a time never holds the words of all texts.
         """
-        runs, chunks = merged_words(split_words(texts[rows]) for rows in byte_slices(texts, SPLIT_BYTES))
+        runs, chunks = merged_words(split_words(texts[rows]) for rows in byte_slices(texts, OUTPUT_BYTES))
         return runs, split_words(self._spaced_chunks(chunks))
 
     def encode_words(self, words: pa.Array) -> Lists:
