@@ -67,6 +67,12 @@ class Lists(NamedTuple):
     def ending_with(self, value: int) -> "Lists":
         return Lists(self.offsets + np.arange(len(self.offsets)), np.insert(self.values, self.offsets[1:], value))
 
+    def matrix(self, width: int, dtype: type = np.float64) -> np.ndarray:
+        """One row per list, padded with zeros."""
+        rows = np.zeros((len(self.sizes), width), dtype)
+        rows[np.arange(width) < self.sizes[:, None]] = self.values
+        return rows
+
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 

@@ -53,10 +53,20 @@ class DualTreeSearch:
     """Each query's ``k`` best points as ``found``, with their ``scores``. Ties go to the earlier point.
 
     A query never finds a point of its own id. Unfilled places score minus infinity. ``evaluated`` counts the inner
-    products that pruning did not spare.
+    products that pruning did not spare. ``floors`` are kth scores that the queries already have from other data;
+    points below them may be left out.
     """
 
-    def __init__(self, queries: CoverTree, query_ids: np.ndarray, data: CoverTree, data_ids: np.ndarray, k: int):
+    def __init__(
+        self,
+        queries: CoverTree,
+        query_ids: np.ndarray,
+        data: CoverTree,
+        data_ids: np.ndarray,
+        k: int,
+        floors: np.ndarray | float = -np.inf,
+    ):
+        self._floors = np.broadcast_to(floors, len(query_ids))
         self._queries, self._query_ids, self._data, self._data_ids, self._k = queries, query_ids, data, data_ids, k
         self._most_excluded = np.unique(data_ids, return_counts=True)[1].max()
         self.scores = np.full((len(query_ids), k), -np.inf, data.points.dtype)
@@ -91,13 +101,14 @@ class DualTreeSearch:
 
         # The centres are data points, so their least scores already guarantee every query of the group a kth score.
         guaranteed = np.sort(products - reach - SLACK * squares)[::-1][self._k + self._most_excluded - 1 :]
-        order = np.argsort(-bounds)[: np.count_nonzero(bounds >= guaranteed.max(initial=-np.inf))]
+        worst = guaranteed.max(initial=self._floors[queries.members[group]].min())
+        order = np.argsort(-bounds)[: np.count_nonzero(bounds >= worst)]
         return nodes[order], bounds[order]
 
     def _scan(self, rows: np.ndarray, leaves: np.ndarray, bounds: np.ndarray) -> None:
         """Score ever larger runs of leaves, and after each drop those that the new kth scores rule out."""
-        done = 0
-        while done < (useful := np.count_nonzero(bounds >= self.scores[rows, -1].min())):
+        done, floors = 0, self._floors[rows]
+        while done < (useful := np.count_nonzero(bounds >= np.maximum(self.scores[rows, -1], floors).min())):
             start, done = done, min(useful, 4 * done + 4)
             self._score(rows, np.concatenate([self._contenders(leaf) for leaf in leaves[start:done]]))
 

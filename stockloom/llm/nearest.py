@@ -1,20 +1,30 @@
-"""Exact top-k search by inner product. Blocks of queries meet shards of data, and cover trees prune each pair."""
+"""Exact top-k search by inner product, pruned by covering radii both between shards and within them.
+
+The data is divided into cells, the top nodes of a cover tree, and a full cell into several shards. Each query first
+searches one shard of its most promising cell, which gives it a kth score. It then travels only to the cells whose
+radius lets them reach that score. Wherever a block of queries meets a shard, two cover trees prune the pairs.
+"""
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from stockloom.llm.arrays import Lists
+from stockloom.llm.arrays import Lists, running_total
 from stockloom.llm.cover_tree import CoverTree, DualTreeSearch
+from stockloom.llm.steps import store
+from stockloom.llm.vector_cells import divide
 from stockloom.session import shuffle_partitions
+from stockloom.sources.scratch import local_frame
 
 QUERIES_PER_BLOCK = 8192
 VECTORS_PER_SHARD = 8192
 
+_MEETING = ["cell", "shard", "block"]
+
 
 def top_k(
     queries: DataFrame,
@@ -29,29 +39,40 @@ def top_k(
     never finds its own id. Rows without an id or a vector, or with a null or non-finite component, take no part.
     A shorter vector counts as padded with zeros. Repeated data rows are found repeatedly, repeated queries count
     once, and different queries of one id share one ranking. If both tables hold integers, the scores are exact
-    integers too, and null if they do not fit in 64 bits.
+    integers too, and null if they do not fit in 64 bits. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("At least one neighbour must be asked for.")
     are_whole = all(isinstance(rows.schema["embedding"].dataType.elementType, IntegralType) for rows in (queries, data))
     number = "long" if are_whole else "double"
-    queries, data = _usable(queries, number).distinct(), _usable(data, number)
-    blocks = max(1, math.ceil(queries.count() / queries_per_block))
-    shards = max(1, math.ceil(data.count() / vectors_per_shard))
-
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1).cast("long")))
-        placed = rows.withColumns({own: F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(own_count)), other: every})
-        # The work lies in the searches, so the meetings must stay apart even when their input is small.
-        return placed.repartition(shuffle_partitions(rows.sparkSession), "block", "shard")
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _best_in_shard(block, shard.sort_by("vec_id"), k)
-
-    meetings = dealt(queries, "block", blocks, "shard", shards).groupBy("block", "shard")
-    best = meetings.cogroup(dealt(data, "shard", shards, "block", blocks).groupBy("block", "shard"))
+    spark = data.sparkSession
+    placed, cells = divide(store(_contenders(_usable(data, number), k)), vectors_per_shard)
+    shared = spark.sparkContext.broadcast(cells)
+    counts = [(cell, max(1, math.ceil(size / vectors_per_shard))) for cell, size in enumerate(cells.sizes)]
+    layout = F.broadcast(local_frame(spark, counts, "cell long, shards long"))
+    residents = placed.join(layout, "cell").withColumn("shard", _dealt("shards"))
+
+    def home(embeddings: pa.Array) -> pa.Array:
+        return shared.value.most_promising(embeddings, k)
+
+    def within_reach(embeddings: pa.Array, floors: pa.Array) -> pa.Array:
+        return shared.value.within_reach(embeddings, floors.to_numpy())
+
+    start = {"cell": F.arrow_udf(home, "long")("embedding"), "floor": F.lit(-math.inf)}
+    homes = store(_usable(queries, number).distinct().withColumns(start)).join(layout, "cell")
+    first = _search(homes.withColumn("shard", _dealt("shards")), residents, k, queries_per_block)
+    first = store(first.withColumn("cells", F.arrow_udf(within_reach, "array<short>")("embedding", "floor")))
+
+    travellers = (
+        first.select("vec_id", "embedding", "floor", F.col("cell").alias("home"), F.explode("cells").alias("cell"))
+        .withColumn("cell", F.col("cell").cast("long"))
+        .join(layout, "cell")
+        .withColumn("shard", _each("shards"))
+        .where((F.col("cell") != F.col("home")) | (F.col("shard") != _dealt("shards")))
+    )
+    found = first.drop("cells").union(_search(travellers, residents, k, queries_per_block))
+    found = found.select(F.col("vec_id").alias("query_id"), F.inline("found"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    found = best.applyInArrow(search, f"query_id long, vec_id long, score {number}")
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
@@ -60,23 +81,60 @@ def _usable(vectors: DataFrame, number: str) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & F.forall("embedding", lambda each: F.abs(each) < math.inf))
 
 
+def _contenders(data: DataFrame, k: int) -> DataFrame:
+    """Equal vectors tie for every query, so only their first ``k`` ids, or one more for its own, can be found.
+
+    Spark applies the limit in each partition first, so a very common vector is not brought to one task.
+    """
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return data.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+
+def _dealt(count: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit(count), "vec_id", "embedding"), count)
+
+
+def _each(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _search(visitors: DataFrame, residents: DataFrame, k: int, queries_per_block: int) -> DataFrame:
+    """Each visitor with what it ``found`` in its shard, and its new ``floor``. Cells without visitors stay put."""
+
+    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return _best_in_shard(block, shard.sort_by("vec_id"), k)
+
+    # There is one row for each cell, and their number is bounded.
+    needed = F.ceil(F.count("*") / F.max("shards") / queries_per_block)
+    blocks = F.broadcast(store(visitors.groupBy("cell").agg(needed.alias("blocks"))))
+    guests = visitors.join(blocks, "cell").withColumn("block", _dealt("blocks"))
+    hosts = residents.join(blocks, "cell").withColumn("block", _each("blocks"))
+    # The work lies in the searches, so the meetings must stay apart even when their input is small.
+    tasks = shuffle_partitions(visitors.sparkSession)
+    guests = guests.select(*_MEETING, "vec_id", "embedding", "floor").repartition(tasks, *_MEETING).groupBy(*_MEETING)
+    hosts = hosts.select(*_MEETING, "vec_id", "embedding").repartition(tasks, *_MEETING).groupBy(*_MEETING)
+    number = residents.schema["embedding"].dataType.elementType.simpleString()
+    query = f"cell long, vec_id long, embedding array<{number}>, floor double"
+    return guests.cogroup(hosts).applyInArrow(search, f"{query}, found array<struct<vec_id: long, score: {number}>>")
+
+
 def _best_in_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     number = shard.schema.field("embedding").type.value_type
-    if not len(block) or not len(shard):
-        return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": number}).empty_table()
-    query_ids, data_ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    queries, data = _matrices(Lists.from_arrow(block["embedding"]), Lists.from_arrow(shard["embedding"]))
-    search = DualTreeSearch(CoverTree(queries), query_ids, CoverTree(data), data_ids, k)
-    is_filled = search.scores > -np.inf
-    scores = search.scores[is_filled]
-    overflows = pa.types.is_integer(number) & (np.abs(scores) >= 2.0**63)
-    return pa.table(
-        {
-            "query_id": np.repeat(query_ids, is_filled.sum(axis=1)),
-            "vec_id": data_ids[search.found[is_filled]],
-            "score": pa.array(np.where(overflows, 0, scores).astype(number.to_pandas_dtype()), mask=overflows),
-        }
-    )
+    query_ids, data_ids, floors = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy(), block["floor"].to_numpy()
+    scores, places = np.full((len(block), k), -np.inf), np.zeros((len(block), k), np.int64)
+    if len(block) and len(shard):
+        queries, data = _matrices(Lists.from_arrow(block["embedding"]), Lists.from_arrow(shard["embedding"]))
+        search = DualTreeSearch(CoverTree(queries), query_ids, CoverTree(data), data_ids, k, floors)
+        scores, places = search.scores, search.found
+
+    # A kth score in extended precision is rounded down, so that it can never rule out a tie.
+    floors = np.maximum(floors, np.nextafter(scores[:, -1].astype(float), -np.inf))
+    is_kept = (scores > -np.inf) & (scores >= floors[:, None])
+    overflows = pa.types.is_integer(number) & (np.abs(scores[is_kept]) >= 2.0**63)
+    kept = pa.array(np.where(overflows, 0, scores[is_kept]).astype(number.to_pandas_dtype()), mask=overflows)
+    entries = pa.StructArray.from_arrays([data_ids[places[is_kept]], kept], ["vec_id", "score"])
+    found = pa.ListArray.from_arrays(pa.array(running_total(is_kept.sum(axis=1)), pa.int32()), entries)
+    return pa.table({name: block[name] for name in ("cell", "vec_id", "embedding")} | {"floor": floors, "found": found})
 
 
 def _matrices(*sides: Lists) -> list[np.ndarray]:
@@ -84,7 +142,4 @@ def _matrices(*sides: Lists) -> list[np.ndarray]:
     width = max(side.sizes.max() for side in sides)
     largest = width * math.prod(np.abs(side.values.astype(float)).max(initial=0) for side in sides)
     precision = np.longdouble if sides[0].values.dtype == np.int64 and largest >= 2**53 else np.float64
-    matrices = [np.zeros((len(side.sizes), width), precision) for side in sides]
-    for matrix, side in zip(matrices, sides):
-        matrix[np.arange(width) < side.sizes[:, None]] = side.values
-    return matrices
+    return [side.matrix(width, precision) for side in sides]

@@ -60,6 +60,22 @@ def test_odd_vectors_have_defined_results_in_any_blocks(spark):
     assert nearest.top_k(data.limit(0), data, 3).collect() == nearest.top_k(data, data.limit(0), 3).collect() == []
 
 
+def test_queries_visit_a_few_shards_however_many_clusters_there_are(spark, monkeypatch):
+    visits, search = [], nearest._search
+    monkeypatch.setattr(nearest, "_search", lambda *given: visits.append(given[0].count()) or search(*given))
+    for clusters in (20, 80):
+        draw = np.random.default_rng(clusters)
+        centres = draw.normal(size=(clusters, 32))
+        centres *= 500 / np.linalg.norm(centres, axis=1, keepdims=True)
+        points = (np.repeat(centres, 100, axis=0) + draw.normal(0, 3, (100 * clusters, 32))).astype(np.int64)
+        data = local_frame(spark, list(enumerate(points.tolist())), "vec_id long, embedding array<long>")
+        found = nearest.top_k(data.where("vec_id % 20 = 0"), data, 5, vectors_per_shard=64).orderBy("query_id", "rank")
+        ids = np.arange(len(points))
+        scores = np.where(ids[::20, None] == ids, -np.inf, points[::20] @ points.T)
+        assert [row.vec_id for row in found.collect()] == np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
+        assert sum(visits[-2:]) < 4 * len(scores)
+
+
 def test_large_integer_scores_are_exact(spark):
     vectors = [(1, [2**30, 1]), (2, [2**30, 1]), (3, [2**30, 2]), (4, [-(2**40), 0])]
     data = local_frame(spark, vectors, "vec_id long, embedding array<long>")
