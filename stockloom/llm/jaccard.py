@@ -49,8 +49,8 @@ def similarity_classes(
 
     Two rows link if their similarity is at least ``min_similarity``, taken as an exact decimal. Null and blank
     texts link with nothing. Repeated rows link with each other. A row without an id links like any other, but gives
-    its component no id. Other columns are ignored, and no rows give no rows. Without ``count_links``, the last
-    column is left out, and crowds of near copies cost far less.
+    its component no id. Texts of any length are compared whole, other columns are ignored, and no rows give no rows.
+    Without ``count_links``, the last column is left out, and a crowd of near copies costs in proportion to its size.
     """
     found = _search(documents, shingle_words, min_similarity, shard_shingles, count_links)
     component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.nullif("root.first_id", F.lit(_NO_ID)))

@@ -125,8 +125,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link documents whose four-word shingles agree to 85%: each one's component and its number of links."""
-    return jaccard.similarity_classes(_documents(spark, data_dir), shingle_words=4, min_similarity=0.85)
+    """Link documents whose four-word shingles agree to 85%: each one's number of shingles and its component."""
+    documents = _documents(spark, data_dir)
+    return jaccard.similarity_classes(documents, shingle_words=4, min_similarity=0.85, count_links=False)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

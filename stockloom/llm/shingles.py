@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stockloom.llm.arrays import Lists, split_words, starts_run, starts_window, text_hashes, window_hashes
 from stockloom.llm.steps import group_count, id_and_text
+from stockloom.llm.tallies import MAX_FAN_OUT, TALLY_SCHEMA, Exchange, totals_in_order
 from stockloom.session import shuffle_partitions
 
 BLOCK_BYTES = 6 << 20
@@ -63,7 +64,9 @@ def shingle_sets(texts: pa.Array, width: int) -> Lists:
     return shingles.where(is_new)
 
 
-def profiles(documents: DataFrame, width: int, threshold: Fraction, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def profiles(
+    documents: DataFrame, width: int, threshold: Fraction, block_bytes: int = BLOCK_BYTES, fan_out: int = MAX_FAN_OUT
+) -> DataFrame:
     """Per row: ``doc_id``, ``text_hash``, ``n_shingles`` and the ``digest`` of its set.
 
     A row that may resemble a different set also has its ``shingles``, those of its ``prefix`` that others hold, and
@@ -72,24 +75,15 @@ def profiles(documents: DataFrame, width: int, threshold: Fraction, block_bytes:
     """
     tasks = shuffle_partitions(documents.sparkSession)
     blocks = max(tasks, group_count(documents, block_bytes))
+    exchange = Exchange.among(blocks, fan_out)
 
     def tally(block: pa.Table) -> pa.Table:
-        """The high half of a hash picks a bucket, and only the low half travels. A clash merely raises a count."""
         _, _, shingles, counts = _Block.of(block, width)
-        buckets = (shingles >> 32) * np.uint64(blocks) >> 32
-        offsets = np.append(np.flatnonzero(starts_run(buckets)), len(buckets))
-        return pa.table(
-            {
-                "bucket": buckets[offsets[:-1]].view(np.int64),
-                "block": np.full(len(offsets) - 1, block["block"][0].as_py()),
-                "low_halves": Lists(offsets, shingles.astype(np.uint32)).to_binary("<u4"),
-                "counts": Lists(offsets, counts).to_binary("<u4"),
-            }
-        )
+        return exchange.tally(block["block"][0].as_py(), shingles, counts)
 
     def describe(block: pa.Table, totals: pa.Table) -> pa.Table:
         sets, digests, shingles, _ = _Block.of(block, width)
-        in_order = Lists.from_binary(totals.sort_by("bucket")["counts"], "<u4").values
+        in_order = totals_in_order(totals)
         is_shared = in_order > 1
         places = pc.index_in(sets.values, pa.array(shingles[is_shared])).fill_null(-1).to_numpy()
         frequencies = Lists(sets.offsets, np.append(in_order[is_shared], 1)[places])
@@ -115,23 +109,10 @@ def profiles(documents: DataFrame, width: int, threshold: Fraction, block_bytes:
     hashed = id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
     dealt = hashed.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(blocks)))
     by_block = dealt.repartition(tasks, "block").groupBy("block")
-    tallies = by_block.applyInArrow(tally, "bucket long, block long, low_halves binary, counts binary")
-    totals = tallies.groupBy("bucket").applyInArrow(_add_up, "block long, bucket long, counts binary")
+    totals = exchange.answers(by_block.applyInArrow(tally, TALLY_SCHEMA))
     return by_block.cogroup(totals.groupBy("block")).applyInArrow(describe, PROFILE_SCHEMA)
 
 
-def _add_up(tallies: pa.Table) -> pa.Table:
-    """Answer each block with the corpus-wide counts of the shingles that it sent, in the order it sent them."""
-    counts = Lists.from_binary(tallies["counts"], "<u4")
-    low_halves = Lists.from_binary(tallies["low_halves"], "<u4").values
-    ordered = np.sort(low_halves.astype(np.uint64) << 32 | np.arange(len(low_halves), dtype=np.uint64))
-    order, starts = ordered.astype(np.uint32), np.flatnonzero(starts_run(ordered >> 32))
-    sums = np.minimum(np.add.reduceat(counts.values[order], starts, dtype=np.int64), 2**32 - 1)
-    totals = np.empty(len(order), np.uint32)
-    totals[order] = np.repeat(sums, np.diff(starts, append=len(order)))
-    return tallies.select(["block", "bucket"]).append_column("counts", Lists(counts.offsets, totals).to_binary("<u4"))
-
-
 def _candidate(shingles: np.ndarray, frequencies: np.ndarray, own: int, prefix_size: int) -> tuple:
     """The anchor is the least hash among the shingles of typical frequency: neither edits nor boilerplate."""
     rarest_first = np.argsort(frequencies, kind="stable")

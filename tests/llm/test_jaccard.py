@@ -1,6 +1,7 @@
 import itertools
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -9,6 +10,8 @@ from stockloom.llm import jaccard, queries
 from stockloom.llm.arrays import Lists
 from stockloom.llm.components import smallest_reachable
 from stockloom.llm.divide_skip import InvertedIndex
+from stockloom.llm.shingles import profiles
+from stockloom.llm.tallies import Exchange
 from stockloom.sources.scratch import local_frame
 from tests.llm.corpus import ODD_DOCUMENTS, documents_frame, prose
 from tests.llm.similarity import compare_all_pairs, edited_families
@@ -51,6 +54,20 @@ def test_crowds_get_the_same_components_with_far_fewer_visits(spark, monkeypatch
     assert visits[0].where("n_shingles = 197").count() < 2 * len(crowd)
 
 
+def test_relayed_counts_give_the_same_profiles_as_direct_ones(spark):
+    documents = documents_frame(spark, [(1, None), (2, ""), *edited_families(2)])
+    direct, relayed = (profiles(documents, 4, Fraction("0.85"), 4000, fan_out).collect() for fan_out in (1000, 3))
+    assert any(row.prefix for row in direct) and sorted(map(repr, relayed)) == sorted(map(repr, direct))
+
+
+@pytest.mark.parametrize("blocks", [1, 5000, 170_000, 17_000_000])
+def test_a_block_sends_a_bounded_number_of_rows_in_a_corpus_of_any_size(blocks):
+    exchange = Exchange.among(blocks)
+    hashes = np.unique(np.random.default_rng(0).integers(2**64, size=100_000, dtype=np.uint64))
+    assert exchange.fan_out**exchange.levels >= blocks
+    assert len(exchange.tally(0, hashes, np.ones(len(hashes)))) <= min(blocks, 5000)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     near_copies = [(30, prose(13, 81)), (31, prose(11, 61)), (31, prose(11, 61).upper()), (40, "Two"), (40, "two")]
     documents = documents_frame(spark, ODD_DOCUMENTS + near_copies + [(41, "again")] * 3)
@@ -66,4 +83,7 @@ def test_no_documents_give_no_classes(no_documents):
 def test_the_corpus_is_linked_as_a_comparison_of_all_pairs_links_it(spark, generated_dir):
     documents = [(each["doc_id"], each["text"]) for each in read_table(generated_dir, "documents")]
     found = queries.near_duplicate_classes(spark, generated_dir).collect()
-    assert Counter(map(tuple, found)) == compare_all_pairs(documents, 4, "0.85")
+    expected = compare_all_pairs(documents, 4, "0.85")
+    assert Counter(map(tuple, found)) == Counter(row[:3] for row in expected.elements())
+    counted = jaccard.similarity_classes(spark.read.parquet(f"{generated_dir}/documents.parquet"), 4, 0.85)
+    assert Counter(map(tuple, counted.collect())) == expected
