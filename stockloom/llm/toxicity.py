@@ -1,16 +1,19 @@
 """Toxicity scores from a convolutional classifier, with a decision threshold for each language.
 
 A score depends on the text alone. The language only picks the threshold that the score is held against.
+A network is too sure of the texts that it has learnt, so those are calibrated on by cross-validated scores.
 """
 
 from collections.abc import Iterator
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockloom.llm.arrays import bounded_batches, byte_slices
+from stockloom.llm.arrays import bounded_batches, byte_slices, release_memory
 from stockloom.llm.steps import id_and_text, store
 from stockloom.llm.text_cnn import TextCnn, hash_texts, train
 from stockloom.operators.joins import attach
@@ -20,6 +23,7 @@ MAX_TRAINING_TEXTS = 12_000
 MAX_TRAINING_BYTES = 24 << 20
 BATCH_BYTES = 2 << 20
 
+CALIBRATION_FOLDS = 2
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 100
 
@@ -27,9 +31,16 @@ THRESHOLD_STEPS = 100
 THRESHOLD_INERTIA = 10
 
 
+class Classifier(NamedTuple):
+    """A ``network``, and by the hash of each text that it has learnt, the score from one that has not."""
+
+    network: TextCnn
+    unseen_scores: dict[int, float]
+
+
 def fit(
     documents: DataFrame, labels: DataFrame, max_texts: int = MAX_TRAINING_TEXTS, max_bytes: int = MAX_TRAINING_BYTES
-) -> TextCnn:
+) -> Classifier:
     """Train on a repeatable sample of the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
     The sample has at most ``max_texts`` distinct whole texts of at most ``max_bytes`` in all, and each class may
@@ -53,11 +64,14 @@ def fit(
 
     keys = local_frame(documents.sparkSession, chosen, "doc_id long, draw long, toxic boolean")
     sample = texts.join(F.broadcast(keys), ["doc_id", "draw"]).distinct().repartition(1)
-    trained = sample.mapInArrow(_train, "model binary").collect()
-    return TextCnn.from_bytes(trained[0]["model"]) if trained else train([], np.zeros(0))
+    trained = sample.mapInArrow(_train, "network binary, draws array<long>, scores array<double>").collect()
+    if not trained:
+        return Classifier(train([], np.zeros(0)), {})
+    network, draws, scores = trained[0]
+    return Classifier(TextCnn.from_bytes(network), dict(zip(draws, scores)))
 
 
-def classify(documents: DataFrame, labels: DataFrame, model: TextCnn | None = None) -> DataFrame:
+def classify(documents: DataFrame, labels: DataFrame, model: Classifier | None = None) -> DataFrame:
     """Per document: ``doc_id``, the ``score`` of its whole text, its language's ``threshold``, and ``flagged``.
 
     Without a ``model``, one is fitted to the labels. A score that reaches the threshold is flagged. A null text
@@ -68,7 +82,7 @@ def classify(documents: DataFrame, labels: DataFrame, model: TextCnn | None = No
     return flagged.select("row.doc_id", "score", "threshold", "flagged")
 
 
-def keep_harmless(documents: DataFrame, labels: DataFrame, model: TextCnn | None = None) -> DataFrame:
+def keep_harmless(documents: DataFrame, labels: DataFrame, model: Classifier | None = None) -> DataFrame:
     """The rows that ``classify`` does not flag, with all their columns."""
     return _flag(documents, labels, model, F.struct("*")).where(~F.col("flagged")).select("row.*")
 
@@ -95,18 +109,29 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     examples = []
     for batch in bounded_batches(batches, "text", BATCH_BYTES):
         codes, buckets = hash_texts(batch["text"])
-        examples += zip(batch["draw"].to_pylist(), (buckets[text] for text in codes.each()), batch["toxic"].to_pylist())
-    if examples:
-        _, texts, labels = zip(*sorted(examples, key=lambda example: example[0]))
-        yield pa.record_batch({"model": [train(list(texts), np.array(labels)).to_bytes()]})
+        words = (buckets[text] for text in codes.each())
+        examples += zip(batch["draw"].to_pylist(), batch["toxic"].to_pylist(), batch["text"], words)
+    if not examples:
+        return
+    draws, labels, texts, words = zip(*sorted(examples, key=lambda example: example[0]))
+    labels, folds, scores = np.array(labels), np.array(draws) % CALIBRATION_FOLDS, np.zeros(len(draws))
+    for fold in np.unique(folds):
+        stand_in = train(list(compress(words, folds != fold)), labels[folds != fold])
+        scores[folds == fold] = _scores(stand_in, pa.array(compress(texts, folds == fold), pa.string()))
+        release_memory()
+    yield pa.record_batch({"network": [train(list(words), labels).to_bytes()], "draws": [draws], "scores": [scores]})
+
+
+def _scores(network: TextCnn, texts: pa.Array) -> np.ndarray:
+    return np.concatenate([network.score(texts[rows]) for rows in byte_slices(texts, BATCH_BYTES)])
 
 
-def _flag(documents: DataFrame, labels: DataFrame, model: TextCnn | None, carried: Column) -> DataFrame:
-    saved = documents.sparkSession.sparkContext.broadcast((model or fit(documents, labels)).to_bytes())
+def _flag(documents: DataFrame, labels: DataFrame, model: Classifier | None, carried: Column) -> DataFrame:
+    network, unseen_scores = model or fit(documents, labels)
+    saved = documents.sparkSession.sparkContext.broadcast(network.to_bytes())
 
     def score(texts: pa.Array) -> pa.Array:
-        network = TextCnn.from_bytes(saved.value)
-        return pa.array(np.concatenate([network.score(texts[rows]) for rows in byte_slices(texts, BATCH_BYTES)]))
+        return pa.array(_scores(TextCnn.from_bytes(saved.value), texts))
 
     language = F.coalesce("lang", F.lit("")) if "lang" in documents.columns else F.lit("")
     scores = store(
@@ -114,10 +139,14 @@ def _flag(documents: DataFrame, labels: DataFrame, model: TextCnn | None, carrie
             carried.alias("row"),
             F.col("doc_id").cast("long"),
             language.alias("lang"),
+            F.xxhash64(F.coalesce("text", F.lit(""))).alias("draw"),
             F.arrow_udf(score, "double")("text").alias("score"),
         )
     )
-    thresholds = store(language_thresholds(scores, labels))
+    # There is at most one row for each text of the bounded sample.
+    learnt = F.broadcast(local_frame(documents.sparkSession, list(unseen_scores.items()), "draw long, unseen double"))
+    fair = scores.join(learnt, "draw", "left").withColumn("score", F.coalesce("unseen", "score"))
+    thresholds = store(language_thresholds(fair, labels))
     judged = attach(scores, optional={"lang": thresholds}, spread_by="doc_id").fillna(DEFAULT_THRESHOLD, "threshold")
     return judged.withColumn("flagged", F.col("score") >= F.col("threshold"))
 

@@ -27,12 +27,50 @@ def hashed(texts: list[str]) -> list[np.ndarray]:
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def classifier(spark):
     documents = documents_frame(spark, [(n, insulting(n) if n % 5 == 0 else prose(n, 42)) for n in range(300)])
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(0, 0), (1, None), (None, 1), (999, 1)]
     return toxicity.fit(documents, local_frame(spark, labels, LABELS))
 
 
+@pytest.fixture(scope="module")
+def model(classifier):
+    return classifier.network
+
+
+def plain_score(model: text_cnn.TextCnn, text: str) -> float:
+    """The network, one filter and one window at a time."""
+    rows, blank = dict(zip(model.buckets.tolist(), model.embeddings)), model.embeddings[-1]
+    margin = [blank] * (text_cnn.SPAN - 1)
+    vectors = margin + [sum(rows.get(bucket, blank) for bucket in word) for word in hashed([text])[0].tolist()] + margin
+    logit = model.bias[0]
+    for number, kernel in enumerate(model.kernels):
+        responses = [(kernel * vectors[start : start + len(kernel)]).sum() for start in range(len(vectors) - len(margin))]
+        for weight in model.weights[:, number]:
+            peak = max(responses, default=-np.inf)
+            logit += weight * max(peak + model.kernel_bias[number], 0)
+            responses = [each for each in responses if each < peak - text_cnn.PEAK_GAP]
+    return 1 / (1 + np.exp(-logit))
+
+
+def test_scores_match_a_network_of_plain_loops(model):
+    texts = ["", "one", INSULTS[0], *map(insulting, range(600, 605)), *[prose(seed, 60) for seed in range(5)]]
+    assert model.score(pa.array(texts)) == pytest.approx([plain_score(model, text) for text in texts], abs=1e-4)
+
+
+def test_learnt_texts_set_thresholds_by_scores_from_networks_that_never_saw_them(spark, classifier):
+    documents = documents_frame(spark, [(n, insulting(n) if n % 5 == 0 else prose(n, 42), "en") for n in range(300)])
+    draws = dict(documents.selectExpr("text", "xxhash64(text)").collect())
+    unseen = np.array([classifier.unseen_scores[draw] for draw in draws.values()])
+    own = classifier.network.score(pa.array(list(draws)))
+    assert (unseen != own).all() and np.mean((unseen > 0.5) == (own > 0.5)) > 0.95
+
+    doubtful = {draw: 0.305 if score > 0.5 else 0.05 for draw, score in zip(draws.values(), own)}
+    labels = local_frame(spark, [(n, int(n % 5 == 0)) for n in range(300)], LABELS)
+    judged = toxicity.classify(documents, labels, classifier._replace(unseen_scores=doubtful))
+    assert {row.threshold for row in judged.collect()} == {0.3}
+
+
 def test_unseen_texts_are_told_apart_wherever_the_insult_stands(model):
     long_text = prose(1, 50_000)
     assert model.score(pa.array([insulting(n) for n in range(500, 530)] + [f"{long_text} {insulting(3)}"])).min() > 0.5
@@ -90,19 +128,19 @@ def test_each_language_gets_the_threshold_that_its_labels_call_for(spark):
     assert dict(toxicity.language_thresholds(scores, labels).collect()) == {"en": 0.5, "de": 0.71, "fr": 0.3, "es": 0.5}
 
 
-def test_odd_rows_are_all_scored_and_only_toxic_ones_go(spark, model):
+def test_odd_rows_are_all_scored_and_only_toxic_ones_go(spark, classifier):
     rows = [*ODD_DOCUMENTS, (50, insulting(1), "en"), (None, insulting(2), "xx")]
     documents, labels = documents_frame(spark, rows), local_frame(spark, [(10, 0), (10, 0), (50, 1), (4, None)], LABELS)
-    scores = toxicity.classify(documents, labels, model).collect()
+    scores = toxicity.classify(documents, labels, classifier).collect()
     assert Counter(row.doc_id for row in scores) == Counter(row[0] for row in rows)
     assert all(0 <= row.score <= 1 for row in scores)
-    kept = toxicity.keep_harmless(documents, labels, model)
+    kept = toxicity.keep_harmless(documents, labels, classifier)
     assert Counter(kept.collect()) == Counter(documents_frame(spark, ODD_DOCUMENTS).collect())
 
 
-def test_documents_need_no_language(spark, model):
+def test_documents_need_no_language(spark, classifier):
     documents = documents_frame(spark, [(1, insulting(1)), (2, prose(2, 42))]).drop("lang")
-    kept = toxicity.keep_harmless(documents, local_frame(spark, [], LABELS), model)
+    kept = toxicity.keep_harmless(documents, local_frame(spark, [], LABELS), classifier)
     assert [row.doc_id for row in kept.collect()] == [2]
 
 
