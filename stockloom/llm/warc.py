@@ -1,15 +1,21 @@
 """Writing pages as WARC transactions, and assembling the records of archives into one nested row per capture."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import count
+from uuid import NAMESPACE_URL, uuid3
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockloom.llm.archive_streams import gzip_members, write_members
+from stockloom.llm.arrays import bounded_batches
 from stockloom.llm.steps import store
 from stockloom.operators.joins import attach
 
 MIN_REVISIT_BYTES = 1000
-CAPTURES_PER_FILE = 5000
+CAPTURES_PER_FILE = 50_000
+BATCH_BYTES = 4 << 20
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 UNKNOWN_URI = "about:blank"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -27,16 +33,21 @@ _CRLF = "\r\n"
 
 
 def write_archives(
-    pages: DataFrame, folder: str, date: str = UNKNOWN_DATE, min_revisit_bytes: int = MIN_REVISIT_BYTES
+    pages: DataFrame,
+    folder: str,
+    date: str = UNKNOWN_DATE,
+    min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    captures_per_file: int = CAPTURES_PER_FILE,
 ) -> None:
     """Write a request, a response and a metadata record for each row of ``page_id``, ``url`` and ``html``.
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the largest page id is stored, and the others
-    are revisit records that refer to it. The files in the new ``folder`` are gzipped WARC 1.1. Spark's text writer
-    commits them, so they end in ``.txt.gz``.
+    are revisit records that refer to it. The files in the new ``folder`` are WARC 1.1 and end in ``.warc.gz``.
+    Each opens with a ``warcinfo`` record, and each record is a gzip member of its own, so readers can seek to it.
 
     Null html is an empty payload, a null url is ``about:blank``, and a null id is the smallest and is left out of
-    the metadata. Repeated rows give repeated records, other columns are ignored, and no rows give no records.
+    the metadata. A page of any length is stored whole. Repeated rows give repeated records, other columns are
+    ignored, and no rows give no records.
     """
     payload = F.coalesce("html", F.lit(""))
     uri = F.regexp_replace(F.coalesce("url", F.lit(UNKNOWN_URI)), r"\p{Cntrl}", "")
@@ -53,9 +64,16 @@ def write_archives(
         .where(F.col("copies") > 1)
         .select("digest", F.col("latest.key").alias("original_key"))
     )
-    transactions = attach(captures, optional={"digest": store(originals)}, spread_by="key").select(_transaction(date))
-    options = {"maxRecordsPerFile": CAPTURES_PER_FILE, "zlib.compress.level": "BEST_SPEED"}
-    transactions.write.options(**options).text(folder, compression="gzip", lineSep=_CRLF * 2)
+    transactions = attach(captures, optional={"digest": store(originals)}, spread_by="key").select(*_transaction(date))
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count()
+        for batch in bounded_batches(batches, "response", BATCH_BYTES):
+            rows = zip(*batch.to_pydict().values())
+            opened = (row if next(numbers) % captures_per_file else (_warcinfo(row[0], date), *row) for row in rows)
+            yield pa.record_batch({"members": list(map(gzip_members, opened))})
+
+    write_members(transactions.mapInArrow(compress, "members binary"), folder, ".warc.gz", captures_per_file)
 
 
 def assemble(records: DataFrame, keep_payloads: bool = True) -> DataFrame:
@@ -65,7 +83,8 @@ def assemble(records: DataFrame, keep_payloads: bool = True) -> DataFrame:
     for a revisit the ``original`` capture's ``response`` and ``metadata``, or null if the archives lack it.
     Records are joined by ``WARC-Concurrent-To``, whichever of them names the other and whatever files they are in;
     metadata may also name a request. Those that reach no capture get a row without a response, so none is lost.
-    Without ``keep_payloads``, a response keeps only the size and digest that were measured on its payload.
+    ``archive`` and ``offset`` tell where the response lies. Without ``keep_payloads``, its payload stays there, and
+    it keeps only the size and digest that were measured on it.
 
     A repeated capture gives repeated rows, and a repeated companion is listed once. Captures without an id stand
     alone. Other record types, such as ``warcinfo``, and other columns are ignored.
@@ -74,7 +93,8 @@ def assemble(records: DataFrame, keep_payloads: bool = True) -> DataFrame:
     known = records.where(F.col("record_type").isin(CAPTURE_TYPES + COMPANION_TYPES))
     known = known.withColumn("payload", F.when(F.lit(keep_payloads) | ~is_capture, F.col("payload")))
     record = F.struct(*RECORD_FIELDS).alias("record")
-    stored = store(known.select("record_id", "refers_to", "concurrent_to", record, is_capture), "is_capture")
+    place = ["archive", "offset"]
+    stored = store(known.select("record_id", "refers_to", "concurrent_to", record, *place, is_capture), "is_capture")
     captures, companions = stored.where("is_capture"), stored.where("NOT is_capture")
 
     def listed(record_type: str) -> Column:
@@ -86,7 +106,7 @@ def assemble(records: DataFrame, keep_payloads: bool = True) -> DataFrame:
         .agg(listed("request").alias("requests"), listed("metadata").alias("metadata"))
     )
     requests, metadata = (F.coalesce(name, F.array()).alias(name) for name in ("requests", "metadata"))
-    responses = captures.select(F.col("record_id").alias("capture_id"), F.col("record").alias("response"), "refers_to")
+    responses = captures.selectExpr("record_id AS capture_id", "record AS response", "refers_to", *place)
 
     revisited = {"capture_id": store(captures.select(F.col("refers_to").alias("capture_id")).dropna().distinct())}
     originals = (
@@ -95,8 +115,12 @@ def assemble(records: DataFrame, keep_payloads: bool = True) -> DataFrame:
         .join(attach(escorts, required=revisited), "capture_id", "left")
         .select(F.col("capture_id").alias("refers_to"), F.struct("response", metadata).alias("original"))
     )
-    resolved = attach(responses, optional={"refers_to": store(originals)}, spread_by="capture_id")
-    return resolved.join(escorts, "capture_id", "full").select("capture_id", "response", requests, metadata, "original")
+    # Only revisits look for an original, so the payloads of all other captures pass through one join.
+    is_revisit = F.col("refers_to").isNotNull()
+    revisits = attach(responses.where(is_revisit), optional={"refers_to": store(originals)}, spread_by="capture_id")
+    resolved = revisits.unionByName(responses.where(~is_revisit), allowMissingColumns=True)
+    joined = resolved.join(escorts, "capture_id", "full")
+    return joined.select("capture_id", "response", requests, metadata, "original", *place)
 
 
 def metadata_field(metadata: Column, name: str) -> Column:
@@ -120,8 +144,22 @@ def _memberships(captures: DataFrame, companions: DataFrame) -> DataFrame:
     return store(own.union(naming(own.union(naming(own)))).distinct())
 
 
-def _transaction(date: str) -> Column:
-    """A page's three records, without the blank lines that end the last one."""
+def _warcinfo(first_record: bytes, date: str) -> bytes:
+    """The record that opens a file. Its id follows from the record after it."""
+    block = f"software: stockloom{_CRLF}format: WARC File Format 1.1{_CRLF}"
+    headers = [
+        "WARC/1.1",
+        "WARC-Type: warcinfo",
+        f"WARC-Record-ID: <{uuid3(NAMESPACE_URL, first_record.hex()).urn}>",
+        f"WARC-Date: {date}",
+        "Content-Type: application/warc-fields",
+        f"Content-Length: {len(block)}",
+    ]
+    return _CRLF.join([*headers, "", block, "", ""]).encode()
+
+
+def _transaction(date: str) -> list[Column]:
+    """The bytes of a page's ``request``, ``response`` and ``metadata`` records."""
 
     def record(role: str, record_type: Column, content_type: str, block: Column, more: Mapping[str, Column]) -> Column:
         headers = {
@@ -133,7 +171,8 @@ def _transaction(date: str) -> Column:
             "Content-Type": F.lit(content_type),
             "Content-Length": F.octet_length(block),
         }
-        return F.concat(F.lit(f"WARC/1.1{_CRLF}"), _fields(headers), F.lit(_CRLF), block)
+        text = F.concat(F.lit(f"WARC/1.1{_CRLF}"), _fields(headers), F.lit(_CRLF), block, F.lit(_CRLF * 2))
+        return text.cast("binary").alias(role)
 
     is_revisit = F.col("original_key") != F.col("key")
     path = F.regexp_extract("uri", r"^[^/]*//[^/?#]*/?([^#]*)", 1)
@@ -149,12 +188,11 @@ def _transaction(date: str) -> Column:
     }
     link = {"WARC-Concurrent-To": _record_id(F.col("key"), "response")}
     response_type = F.when(is_revisit, "revisit").otherwise("response")
-    return F.concat_ws(
-        _CRLF * 2,
+    return [
         record("request", F.lit("request"), "application/http; msgtype=request", request, link),
         record("response", response_type, "application/http; msgtype=response", response, about_payload),
         record("metadata", F.lit("metadata"), "application/warc-fields", _fields({"page-id": F.col("page_id")}), link),
-    )
+    ]
 
 
 def _fields(values: Mapping[str, Column]) -> Column:

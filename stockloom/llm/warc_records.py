@@ -1,17 +1,20 @@
 """Reading the records of WARC archives (ISO 28500), plain or gzipped as a whole or record by record."""
 
-import gzip
 import hashlib
 import io
+import zlib
 from collections.abc import Iterator
+from functools import reduce
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from stockloom.llm.archive_streams import PlainStream, opened_files, raw_lines
+
 BATCH_BYTES = 8 << 20
-GZIP_MAGIC = b"\x1f\x8b"
+SUFFIXES = (".warc", ".gz")
 
 # The header fields that have a column of their own.
 NAMED_FIELDS = {
@@ -31,42 +34,41 @@ RECORD_SCHEMA = pa.schema(
         "payload": pa.binary(),
         "payload_bytes": pa.int64(),
         "payload_sha1": pa.string(),
+        "archive": pa.string(),
+        "offset": pa.int64(),
     }
 )
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the archives at ``path``. Each file is one task's work, and must be under 2 GB.
+    """One row per record of the ``.warc`` and ``.gz`` files at ``path``. No files give no rows.
 
+    A file of any size streams through one task, which holds a few megabytes of it, or one record if that is longer.
     The block of an HTTP record is split into ``http_headers`` and ``payload``; any other block is all payload.
-    ``payload_bytes`` and ``payload_sha1`` are measured on what was read. A damaged archive fails the job by name.
+    ``payload_bytes`` and ``payload_sha1`` are measured on what was read. ``offset`` is where to seek for the record
+    in its ``archive``, and null if it lies inside a gzip member. A damaged archive fails the job by name.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                try:
-                    yield from _record_batches(_opened(content.as_py()))
-                except (ValueError, EOFError, OSError) as error:
-                    raise ValueError(f"{name} is not a whole WARC archive: {error}") from error
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(parse, from_arrow_schema(RECORD_SCHEMA))
-
+        for name, contents in opened_files(batches):
+            try:
+                yield from _record_batches(name, contents)
+            except (ValueError, EOFError, zlib.error) as error:
+                raise ValueError(f"{name} is not a whole WARC archive: {error}") from error
 
-def _opened(content: bytes) -> BinaryIO:
-    raw = io.BytesIO(content)
-    return io.BufferedReader(gzip.GzipFile(fileobj=raw), 1 << 20) if content.startswith(GZIP_MAGIC) else raw
+    lines = reduce(DataFrame.union, [raw_lines(spark, path, suffix) for suffix in SUFFIXES])
+    return lines.mapInArrow(parse, from_arrow_schema(RECORD_SCHEMA))
 
 
-def _record_batches(stream: BinaryIO) -> Iterator[pa.RecordBatch]:
-    records, size = [], 0
+def _record_batches(archive: str, contents: PlainStream) -> Iterator[pa.RecordBatch]:
+    stream, records, size = io.BufferedReader(contents, 1 << 16), [], 0
     for line in stream:
         if line.isspace():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"a record begins with {line[:20]!r}")
-        records.append(_record(stream))
+        place = {"archive": archive, "offset": contents.file_offset(stream.tell() - len(line))}
+        records.append(_record(stream) | place)
         size += len(records[-1]["warc_headers"]) + records[-1]["payload_bytes"]
         if size >= BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)

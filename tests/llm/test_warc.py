@@ -1,17 +1,21 @@
 """All pages and records here are made up for the tests."""
 
 import gzip
+import random
+import zlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.errors import PythonException
 
 from stockloom.llm import queries, sql, warc
+from stockloom.llm.archive_streams import gzip_members
 from stockloom.llm.warc_records import read_records
 from stockloom.sources.scratch import local_frame
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, session_settings
 
 PAGES = "page_id long, url string, html string"
 ODD_PAGES = [
@@ -55,7 +59,65 @@ def test_archives_are_well_formed_and_store_a_repeated_payload_once(spark, tmp_p
         assert content[length : length + 4] == b"\r\n\r\n"
         content = content[length + 4 :]
         kinds[fields["WARC-Type"]] += 1
-    assert kinds == {"request": 5, "metadata": 5, "response": 3, "revisit": 2}
+    files = len(list((tmp_path / "out").glob("*.warc.gz")))
+    assert kinds == {"warcinfo": files, "request": 5, "metadata": 5, "response": 3, "revisit": 2}
+
+
+def test_every_record_can_be_read_alone_from_its_offset(spark, tmp_path):
+    warc.write_archives(local_frame(spark, ODD_PAGES, PAGES).coalesce(1), f"{tmp_path}/out", captures_per_file=5)
+    records = read_records(spark, f"{tmp_path}/out").collect()
+    assert len(records) == 3 * len(ODD_PAGES) + 3
+    for each in records:
+        content = (tmp_path / "out" / Path(each.archive).name).read_bytes()
+        alone = zlib.decompressobj(31).decompress(content[each.offset :])
+        assert alone.startswith(f"WARC/1.1\r\n{each.warc_headers}".encode())
+        assert alone.endswith(each.payload + b"\r\n\r\n")
+        assert each.archive.endswith(".warc.gz") and (each.offset == 0) == (each.record_type == "warcinfo")
+
+
+def test_the_separator_completes_a_member_of_any_length():
+    for block in (b"", b"short", bytes(1 << 24)):
+        assert gzip.decompress(gzip_members([block]) + b"\0") == block
+
+
+def test_files_larger_than_a_split_stream_through_in_small_batches(spark, tmp_path):
+    draw = random.Random(0)
+    blocks = [draw.randbytes(draw.randrange(30_000)) + b"\r\r\n\n" for _ in range(60)]
+    records = [record("resource", str(number), block) for number, block in enumerate(blocks)]
+    (tmp_path / "empty.warc").touch()
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)) + bytes(9))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    settings = {"spark.sql.files.maxPartitionBytes": "50000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with session_settings(spark, settings):
+        rows = read_records(spark, str(tmp_path)).collect()
+    for name, seekable in {"plain.warc": 60, "members.warc.gz": 60, "whole.warc.gz": 1}.items():
+        own = [row for row in rows if row.archive.endswith(name)]
+        assert [row.payload for row in own] == blocks and sum(row.offset is not None for row in own) == seekable
+
+
+def test_random_transactions_match_a_plain_assembler(spark, at_scale, tmp_path):
+    draw = random.Random(1)
+    kinds = {f"<{number}>": draw.choice(["response", "request", "metadata"]) for number in range(150)}
+    names = {name: draw.sample([*kinds, "<lost>"], draw.randrange(3)) for name in kinds}
+    records = [
+        record(kind, name[1:-1], name.encode(), *[f"WARC-Concurrent-To: {other}" for other in names[name]])
+        for name, kind in kinds.items()
+    ]
+    for number in range(3):
+        (tmp_path / f"{number}.warc").write_bytes(b"".join(records[number::3]))
+
+    companions, expected = {name for name in kinds if kinds[name] != "response"}, {}
+    for capture in kinds.keys() - companions:
+        members = {capture, *names[capture]}
+        for _ in range(2):
+            members |= {name for name in companions if members.intersection(names[name])}
+        expected[capture] = members & companions
+    expected |= {name: {name} for name in companions.difference(*expected.values())}
+    rows = warc.assemble(read_records(spark, str(tmp_path))).collect()
+    assert {row.capture_id: {each.record_id for each in row.requests + row.metadata} for row in rows} == expected
+    assert len(rows) == len(expected)
+    assert all(row.response.payload == row.capture_id.encode() for row in rows if row.capture_id not in companions)
 
 
 def test_transactions_are_assembled_across_files_whichever_record_names_the_other(spark, tmp_path):
@@ -91,7 +153,8 @@ def test_transactions_are_assembled_across_files_whichever_record_names_the_othe
     assert a.original is None and d.original is None and unanswered.response is None
 
 
-def test_a_cut_off_archive_is_reported_by_name(spark, tmp_path):
-    (tmp_path / "cut.warc").write_bytes(record("resource", "a", b"0123456789")[:-9])
-    with pytest.raises(PythonException, match="cut.warc is not a whole WARC archive"):
+@pytest.mark.parametrize(("name", "pack"), [("cut.warc", bytes), ("cut.warc.gz", gzip.compress)])
+def test_a_cut_off_archive_is_reported_by_name(spark, tmp_path, name, pack):
+    (tmp_path / name).write_bytes(pack(record("resource", "a", b"0123456789"))[:-9])
+    with pytest.raises(PythonException, match=f"{name} is not a whole WARC archive"):
         read_records(spark, str(tmp_path)).collect()
