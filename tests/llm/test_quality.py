@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 
 from stockloom.llm import quality, queries
 from stockloom.llm.quality_signals import count_signals
+from stockloom.sources.scratch import local_frame
 from tests.llm.corpus import ODD_DOCUMENTS, documents_frame, prose
 from tests.support import read_table
 
@@ -43,6 +45,20 @@ def test_accuracies_are_recovered_from_votes_alone():
     assert np.allclose([model.accuracy_on_good, model.accuracy_on_bad], [on_good, on_bad], atol=0.04)
 
 
+def test_the_posterior_follows_bayes_rule_vote_by_vote(spark):
+    rules = [quality.Rule(name, bad=f"{name} < 0", good=f"{name} > 0") for name in "abc"]
+    model = quality.LabelModel(rules, 0.8, np.array([0.99, 0.9, 0.7]), np.array([0.6, 0.8, 0.95]))
+    patterns = list(product([quality.BAD, quality.ABSTAIN, quality.GOOD], repeat=3))
+    signals = local_frame(spark, [(*votes, 50) for votes in patterns], "a int, b int, c int, n_words int")
+    for *votes, probability in signals.select(*"abc", model.probability()).collect():
+        good, bad = model.good_share, 1 - model.good_share
+        for vote, on_good, on_bad in zip(votes, model.accuracy_on_good, model.accuracy_on_bad):
+            if vote != quality.ABSTAIN:
+                good *= on_good if vote == quality.GOOD else 1 - on_good
+                bad *= on_bad if vote == quality.BAD else 1 - on_bad
+        assert np.isclose(probability, good / (good + bad))
+
+
 def test_junk_goes_and_one_dissenting_rule_rejects_nothing(spark):
     clean = [prose(seed, 150) for seed in range(80)]
     unpunctuated = [prose(seed, 150).replace(".", "") for seed in range(100, 110)]

@@ -43,9 +43,10 @@ def plain_score(model: text_cnn.TextCnn, text: str) -> float:
     rows, blank = dict(zip(model.buckets.tolist(), model.embeddings)), model.embeddings[-1]
     margin = [blank] * (text_cnn.SPAN - 1)
     vectors = margin + [sum(rows.get(bucket, blank) for bucket in word) for word in hashed([text])[0].tolist()] + margin
+    windows = [vectors[start : start + text_cnn.SPAN] for start in range(len(vectors) - len(margin))]
     logit = model.bias[0]
     for number, kernel in enumerate(model.kernels):
-        responses = [(kernel * vectors[start : start + len(kernel)]).sum() for start in range(len(vectors) - len(margin))]
+        responses = [(kernel * window).sum() for window in windows]
         for weight in model.weights[:, number]:
             peak = max(responses, default=-np.inf)
             logit += weight * max(peak + model.kernel_bias[number], 0)
