@@ -43,7 +43,7 @@ def frequent_itemsets(
     found = [popularity.select(F.array("item").alias("items"), "count")]
     if max_size > 1:
         popular = attach(entries, required={"item": popularity}, spread_by="basket")
-        found += _longer_sets(_first_projections(popular, min_count, ordinary_items), min_count, max_size, tree_items)
+        found += _longer_sets(first_projections(popular, min_count, ordinary_items), min_count, max_size, tree_items)
     return stack(found).withColumn("items", F.sort_array("items"))
 
 
@@ -66,8 +66,8 @@ def association_rules(itemsets: DataFrame, baskets: int) -> DataFrame:
     )
 
 
-def _first_projections(entries: DataFrame, min_count: int, ordinary_items: int) -> DataFrame:
-    """Each item as a ``prefix``, with the ``rest`` of each of its baskets and that basket's ``weight``.
+def first_projections(entries: DataFrame, min_count: int, ordinary_items: int) -> DataFrame:
+    """Each item as a ``prefix``, with each ``basket`` that holds it, the ``rest`` of that one and its ``weight``.
 
     Projecting an outsized basket would take the square of its size. So there, an item keeps only the later items that
     it makes a frequent pair with, which loses no frequent set.
@@ -77,7 +77,7 @@ def _first_projections(entries: DataFrame, min_count: int, ordinary_items: int)
     outsized = materialize(sizes.where(F.col("size") > ordinary_items))
     sized = attach(entries, optional={"basket": outsized}, spread_by="item")
     ordinary = sized.where(F.col("size").isNull()).groupBy("basket").agg(in_order)
-    projections = _projected(ordinary.select(F.lit(None).alias("prefix"), "rest", F.lit(1).alias("weight")))
+    projections = projected(ordinary.withColumns({"prefix": F.lit(None), "weight": F.lit(1)}))
     if outsized.isEmpty():
         return projections
 
@@ -90,14 +90,22 @@ def _first_projections(entries: DataFrame, min_count: int, ordinary_items: int)
     partners = pairs.select(F.least(*both)["item"].alias("rarer"), F.greatest(*both)["item"].alias("item"))
     held = large.select("basket", F.col("item").alias("rarer")).join(partners, "rarer").join(large, ["basket", "item"])
     reduced = held.groupBy("basket", F.col("rarer").cast("string").alias("prefix")).agg(in_order)
-    return projections.unionByName(reduced.select("prefix", "rest", F.lit(1).alias("weight")))
+    return projections.unionByName(reduced.withColumn("weight", F.lit(1)))
 
 
-def _projected(projections: DataFrame) -> DataFrame:
+def projected(projections: DataFrame) -> DataFrame:
     """Move each item of ``rest`` in turn to the ``prefix``, a list of ids in text, and keep the items after it."""
     moved = projections.select("*", F.posexplode("rest").alias("index", "item"))
     rest = F.slice("rest", F.col("index") + 2, F.size("rest"))
-    return moved.select(F.concat_ws(",", "prefix", "item").alias("prefix"), rest.alias("rest"), "weight")
+    return moved.withColumns({"prefix": F.concat_ws(",", "prefix", "item"), "rest": rest}).drop("index", "item")
+
+
+def gathered(projections: DataFrame, *fields: str) -> DataFrame:
+    """One row for each projection, which must fit a task: the items of its ``prefix``, and its ``baskets``."""
+    # The work lies in the mining, so tasks must stay apart even where their input is small.
+    dealt = projections.repartition(shuffle_partitions(projections.sparkSession), "prefix")
+    rows = dealt.groupBy("prefix").agg(F.collect_list(F.struct(*fields)).alias("baskets"))
+    return rows.withColumn("prefix", F.split("prefix", ",").cast("array<long>"))
 
 
 def _longer_sets(projections: DataFrame, min_count: int, max_size: float, tree_items: int) -> Iterator[DataFrame]:
@@ -113,7 +121,7 @@ def _longer_sets(projections: DataFrame, min_count: int, max_size: float, tree_i
         yield _mined(judged.where("fits"), min_count, room)
         if loads.where("NOT fits").isEmpty():
             return
-        projections, room = _projected(judged.where("NOT fits")), room - 1
+        projections, room = projected(judged.where("NOT fits")), room - 1
         counted = projections.groupBy("prefix").agg(F.sum("weight").alias("count")).where(F.col("count") >= min_count)
         yield counted.select(F.split("prefix", ",").cast("array<long>").alias("items"), "count")
 
@@ -132,8 +140,4 @@ def _mined(projections: DataFrame, min_count: int, room: float) -> DataFrame:
         if found:
             yield pa.RecordBatch.from_pylist(found)
 
-    # The work lies in the trees, so tasks must stay apart even where their input is small.
-    dealt = projections.repartition(shuffle_partitions(projections.sparkSession), "prefix")
-    gathered = dealt.groupBy("prefix").agg(F.collect_list(F.struct("rest", "weight")).alias("baskets"))
-    gathered = gathered.withColumn("prefix", F.split("prefix", ",").cast("array<long>"))
-    return gathered.mapInArrow(mine, "items array<long>, count long")
+    return gathered(projections, "rest", "weight").mapInArrow(mine, "items array<long>, count long")

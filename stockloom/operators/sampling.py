@@ -4,6 +4,7 @@ They come from hashes, not from a random generator, so a rerun, another partitio
 gives the same result.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
@@ -48,14 +49,30 @@ def sample_each_group(rows: DataFrame, by: Sequence[str], key: str, size: int, s
     return join_null_safe(reservoirs(rows, by, key, size, seed), sizes, by).withColumn("sample_weight", weight)
 
 
-def reservoirs(rows: DataFrame, by: Sequence[str], key: str, size: int, seed: int) -> DataFrame:
+def sample_by_weight(rows: DataFrame, by: Sequence[str], key: str, size: int, seed: int, weight: Column) -> DataFrame:
+    """``size`` of each group's rows, the heavier the likelier, by priority sampling (Duffield, Lund and Thorup, 2007).
+
+    The first row that is left out sets every drawn row's chance, whose inverse is its ``sample_weight``. Scaled by
+    that, the sum over any subset of the sample estimates the subset's true sum without bias. Rows whose ``weight`` is
+    not a positive finite number are never drawn. ``rows`` may also be merged reservoirs of ``size + 1`` rows.
+    """
+    kept = reservoirs(rows.where((weight > 0) & (weight < math.inf)), by, key, size + 1, seed, weight)
+    is_drawn = F.col("draw_no") <= size
+    cutoff = F.max(F.when(~is_drawn, uniform(seed, key) / weight)).over(Window.partitionBy(*by))
+    return kept.withColumn("sample_weight", 1 / F.least(F.lit(1.0), weight * cutoff)).where(is_drawn)
+
+
+def reservoirs(
+    rows: DataFrame, by: Sequence[str], key: str, size: int, seed: int, weight: Column | int = 1
+) -> DataFrame:
     """``size`` of each group's own rows, or all if it has fewer, without replacement and numbered by ``draw_no``.
 
     A reservoir holds the rows whose ``key``, unique in the group, has the lowest hashes. So a group's sample depends
     on no other group, and null is a group too. The lowest of several reservoirs are the lowest of all their rows. Each
     group is therefore dealt over all tasks, and their reservoirs are merged in a tree: no task ever gets a whole group.
+    Hashes are divided by a positive ``weight``, which favours the heavy rows.
     """
-    order = [uniform(seed, key), F.col(key)]
+    order = [uniform(seed, key) / weight, F.col(key)]
     shards = shuffle_partitions(rows.sparkSession)
     kept = rows.withColumn("_shard", F.pmod(F.hash(key), F.lit(shards)))
     while True:
@@ -67,9 +84,11 @@ def reservoirs(rows: DataFrame, by: Sequence[str], key: str, size: int, seed: in
         kept = kept.withColumn("_shard", F.col("_shard") % shards)
 
 
-def merge_reservoirs(parts: Iterable[DataFrame], by: Sequence[str], key: str, size: int, seed: int) -> DataFrame:
+def merge_reservoirs(
+    parts: Iterable[DataFrame], by: Sequence[str], key: str, size: int, seed: int, weight: Column | int = 1
+) -> DataFrame:
     """The reservoirs of the union of some tables, which may overlap, from their own reservoirs alone."""
-    return reservoirs(stack(parts).dropDuplicates([*by, key]), by, key, size, seed)
+    return reservoirs(stack(parts).dropDuplicates([*by, key]), by, key, size, seed, weight)
 
 
 def sample_for_each(groups: DataFrame, population: DataFrame, size: int, key: str, seed: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """The sales reports of the reporting model: trends, breakdowns, margins, affinities and forecasts."""
 
-from stockloom.plans.sales.affinity import basket_pairs, basket_rules
+from stockloom.plans.sales.affinity import basket_pairs, basket_rules, product_bundles
 from stockloom.plans.sales.breakdowns import (
     brand_rank_by_month,
     category_brand_revenue,
@@ -33,7 +33,7 @@ from stockloom.plans.sales.overview import (
     sales_measures,
     sliced_measures,
 )
-from stockloom.plans.sales.samples import store_sales_sample, weighted_table_draw
+from stockloom.plans.sales.samples import store_sales_sample, value_weighted_sample, weighted_table_draw
 from stockloom.plans.sales.trends import (
     calendar_dimension,
     category_daily_trends,
@@ -67,6 +67,7 @@ __all__ = [
     "orders_by_price_bin",
     "price_margin_profile",
     "price_response",
+    "product_bundles",
     "profit_driver_odds",
     "profit_influencers",
     "report_model_refresh",
@@ -81,6 +82,7 @@ __all__ = [
     "store_product_forecast",
     "store_sales_sample",
     "top_brand_revenue",
+    "value_weighted_sample",
     "weighted_table_draw",
     "within_product_price_effect",
 ]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.numbers import ratio
 from stockloom.operators.baskets import frequent_pairs
+from stockloom.operators.closed_sets import closed_itemsets
 from stockloom.operators.itemsets import association_rules, frequent_itemsets
 from stockloom.operators.joins import attach
 from stockloom.sources.scratch import materialize
@@ -40,13 +41,28 @@ def basket_rules(spark: SparkSession, data_dir: str, min_baskets: int = 3, max_s
     """For product sets of any size that share three orders, the rules that predict one member from the others.
 
     The rules with a single antecedent are those of ``basket_pairs``. Three equal orders of thirty products already
-    make a billion sets, so raise ``min_baskets`` or set ``max_size`` where bulk orders recur.
+    make a billion sets, so where bulk orders recur, raise ``min_baskets``, set ``max_size`` or use ``product_bundles``.
     """
     entries = _basket_entries(spark, data_dir)
     itemsets = frequent_itemsets(entries, min_baskets, max_size)
     return association_rules(itemsets, entries.select("basket").distinct().count())
 
 
+def product_bundles(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
+    """Whole bundles: sets of products that share three orders and that no other product joins in all of those.
+
+    A part of a bundle is listed only if more orders hold it, so a recurring bulk order of any size is one row.
+    """
+    entries = _basket_entries(spark, data_dir)
+    bundles = closed_itemsets(entries, min_baskets).where(F.size("items") > 1)
+    return bundles.select(
+        F.array_join("items", ",").alias("product_ids"),
+        F.size("items").alias("bundle_size"),
+        F.col("count").alias("basket_count"),
+        ratio("count", entries.agg(F.count_distinct("basket")).scalar()).alias("support"),
+    )
+
+
 def _basket_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = open_tables(spark, data_dir).read("fact_sales").select("order_id", "product_id")
     return materialize(lines.dropna().toDF("basket", "item").distinct())

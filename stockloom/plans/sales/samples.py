@@ -3,14 +3,14 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockloom.functions.dates import day_literal
 from stockloom.operators.alias_table import weighted_draw
 from stockloom.operators.joins import attach
 from stockloom.operators.reshape import as_report
-from stockloom.operators.sampling import sample_each_group
+from stockloom.operators.sampling import sample_by_weight, sample_each_group
 from stockloom.plans.model import products_with
 from stockloom.sources.scratch import materialize
 from stockloom.sources.warehouse import open_tables
@@ -46,8 +46,28 @@ def store_sales_sample(spark: SparkSession, data_dir: str, size: int = 500, seed
 
     A line that was delivered twice counts once, and a null or unknown store is a store like any other.
     """
-    sales = open_tables(spark, data_dir).read("fact_sales")
-    lines = sales.select("store_id", "transaction_id", "total_amount").distinct()
-    sample = sample_each_group(materialize(lines), ["store_id"], "transaction_id", size, seed)
+    sample = sample_each_group(_distinct_lines(spark, data_dir), ["store_id"], "transaction_id", size, seed)
     line = ["store_id", "draw_no", "transaction_id", "total_amount"]
     return as_report(sample.select(*line, F.col("group_rows").alias("store_lines"), "sample_weight"))
+
+
+def value_weighted_sample(spark: SparkSession, data_dir: str, size: int = 500, seed: int = 42) -> DataFrame:
+    """An audit sample of 500 of each store's lines, drawn by their value, with the revenue that it implies.
+
+    Large sales and refunds are certain to be drawn, and lines without an amount never are. Every line carries its
+    store's unbiased ``estimated_revenue`` and the ``standard_error`` of that, which is 0 if all lines were drawn.
+    """
+    if size < 2:
+        raise ValueError("An error can only be estimated from at least two lines.")
+    amount, scale, store = F.col("total_amount"), F.col("sample_weight"), Window.partitionBy("store_id")
+    lines = as_report(_distinct_lines(spark, data_dir))
+    return sample_by_weight(lines, ["store_id"], "transaction_id", size, seed, F.abs(amount)).select(
+        *["store_id", "draw_no", "transaction_id", amount, scale],
+        F.sum(amount * scale).over(store).alias("estimated_revenue"),
+        F.sqrt(F.sum(amount * amount * scale * (scale - 1)).over(store)).alias("standard_error"),
+    )
+
+
+def _distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    sales = open_tables(spark, data_dir).read("fact_sales")
+    return materialize(sales.select("store_id", "transaction_id", "total_amount").distinct())

@@ -283,7 +283,7 @@ SELECT category_name, brand_name, store_type,
 FROM {MODEL_LINES} LEFT JOIN dim_store USING (store_id) WHERE quantity <> 0 GROUP BY 1, 2, 3
 """
 
-BASKET_RULES = """
+_FREQUENT_SETS = """
 WITH RECURSIVE entries AS (
     SELECT DISTINCT order_id, product_id FROM fact_sales WHERE order_id IS NOT NULL AND product_id IS NOT NULL
 ),
@@ -294,7 +294,17 @@ held(order_id, items) AS (
     QUALIFY count(*) OVER (PARTITION BY items, product_id) >= 3
 ),
 sets AS (SELECT items, count(*) AS baskets, baskets / (SELECT count(DISTINCT order_id) FROM entries) AS support
-         FROM held GROUP BY items),
+         FROM held GROUP BY items)"""
+
+PRODUCT_BUNDLES = f"""{_FREQUENT_SETS},
+members AS (SELECT *, unnest(items) AS member FROM sets),
+parts AS (SELECT [item FOR item IN items IF item <> member] AS items, baskets FROM members)
+SELECT array_to_string(items, ',') AS product_ids, len(items)::INT AS bundle_size, baskets AS basket_count, support
+FROM sets ANTI JOIN parts USING (items, baskets)
+WHERE len(items) > 1
+"""
+
+BASKET_RULES = f"""{_FREQUENT_SETS},
 rules AS (SELECT *, unnest(items) AS consequent FROM sets WHERE len(items) > 1)
 SELECT array_to_string(others.items, ',') AS antecedent, consequent, len(others.items)::INT AS antecedent_size,
     rules.baskets AS basket_count, rules.support, rules.baskets / others.baskets AS confidence,

@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from stockloom.operators.alias_table import alias_table, weighted_draw
 from stockloom.plans import sales
 from stockloom.plans.sales.samples import MONTH_WEIGHTS
 from stockloom.sources.scratch import local_frame
-from tests.support import read_table, rows_of, session_settings
+from tests.support import assert_rows, read_table, rows_of, session_settings, write_tables
 
 WEIGHTS = "choice long, weight double"
 
@@ -99,3 +100,39 @@ def test_every_store_gets_an_even_sample_of_its_own_lines(spark, data_dir):
         assert len({row[2:4] for row in drawn[store]} & lines.items()) == size
         assert {row[4:] for row in drawn[store]} == {(len(lines), len(lines) / size)}
         assert abs(sum(row.transaction_id < middle for row in drawn[store]) - size / 2) <= 2 * math.sqrt(size)
+
+
+def test_weighted_samples_match_a_plain_ranking_of_priorities_also_when_merged(spark):
+    rows = spark.range(900).selectExpr("id", "IF(id < 4, 1, NULL) AS team", "pow(id % 30 + 1, 3) AS w")
+    weightless = [(-1, 1, 0.0), (-2, 1, None), (-3, 1, math.nan), (-4, 2, -1.0)]
+    odd = local_frame(spark, weightless, "id long, team int, w double")
+    drawn, expected = rows.withColumn("hash", sampling.uniform(5, "id")).collect(), []
+    for team in (1, None):
+        ranked = sorted((row for row in drawn if row.team == team), key=lambda row: -row.w / row.hash)
+        threshold = ranked[200].w / ranked[200].hash if len(ranked) > 200 else 0
+        expected += [(*row[:3], place, max(1.0, threshold / row.w)) for place, row in enumerate(ranked[:200], 1)]
+    assert_rows(sampling.sample_by_weight(rows.union(odd), ["team"], "id", 200, 5, F.col("w")), expected)
+
+    settings = (["team"], "id", 201, 5, F.col("w"))
+    parts = [sampling.reservoirs(rows.where(part), *settings) for part in ("id < 600", "id > 300")]
+    merged = sampling.merge_reservoirs(parts, *settings)
+    assert_rows(sampling.sample_by_weight(merged, ["team"], "id", 200, 5, F.col("w")), expected)
+
+
+def test_revenue_estimates_are_unbiased_and_their_errors_are_honest(spark, tmp_path):
+    amounts = [*np.random.default_rng(0).lognormal(3, 1, 96).round(2).tolist(), 90_000, -40_000, 0, None]
+    lines = [
+        {"transaction_id": store * 100 + number, "store_id": store, "total_amount": amount}
+        for store in range(400)
+        for number, amount in enumerate(amounts)
+    ]
+    lines += [{"transaction_id": -1, "total_amount": 7}] * 2
+    sample = sales.value_weighted_sample(spark, write_tables(tmp_path, fact_sales=lines), size=20).toPandas()
+    unknown, sample = sample[sample.store_id.isna()], sample.dropna()
+    assert unknown.iloc[:, 1:].values.tolist() == [[1, -1, 7, 1, 7, 0]]
+    assert len(sample) == 400 * 20 and sample[sample.total_amount.abs() > 30_000].sample_weight.tolist() == [1] * 800
+
+    stores = sample.groupby("store_id").first()
+    spread = stores.estimated_revenue.std()
+    assert abs(stores.estimated_revenue.mean() - sum(amounts[:-1])) < 4 * spread / math.sqrt(len(stores))
+    assert math.sqrt((stores.standard_error**2).mean()) == pytest.approx(spread, rel=0.15)

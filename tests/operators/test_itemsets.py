@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stockloom.operators.closed_sets import Basket, closed_itemsets, closures
 from stockloom.operators.fp_tree import grow_patterns
 from stockloom.operators.itemsets import frequent_itemsets
 from stockloom.plans import sales
@@ -19,9 +20,16 @@ def enumerate_sets(baskets: list[set], min_count: int, max_size: float = math.in
     return {items: count for items, count in Counter(subsets).items() if count >= min_count and len(items) <= max_size}
 
 
-def mined(spark, baskets: list[set], *arguments, **options) -> list[tuple]:
+def enumerate_closed(baskets: list[set], min_count: int) -> list[tuple]:
+    def closure(items: tuple) -> set:
+        return set.intersection(*[basket for basket in baskets if basket.issuperset(items)])
+
+    return sorted(found for found in enumerate_sets(baskets, min_count).items() if closure(found[0]) == set(found[0]))
+
+
+def mined(spark, baskets: list[set], *arguments, miner=frequent_itemsets, **options) -> list[tuple]:
     entries = [(number, item) for number, items in enumerate(baskets) for item in items]
-    found = frequent_itemsets(local_frame(spark, entries, "basket long, item long"), *arguments, **options)
+    found = miner(local_frame(spark, entries, "basket long, item long"), *arguments, **options)
     return sorted((tuple(items), count) for items, count in found.collect())
 
 
@@ -51,6 +59,27 @@ def test_huge_baskets_count_without_being_paired_up(spark):
     assert longer == sorted((items, 3) for items in enumerate_sets([baskets[2]], 1) if len(items) > 1)
 
 
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.sets(st.integers(0, 6)), st.integers(1, 3)), max_size=8), st.integers(1, 5))
+def test_each_closure_is_reached_exactly_once(weighted, min_count):
+    found = closures([Basket(frozenset(items), weight) for items, weight in weighted], min_count)
+    baskets = [items for items, weight in weighted for _ in range(weight)]
+    assert sorted((tuple(sorted(each.items)), each.weight) for each in found) == enumerate_closed(baskets, min_count)
+
+
+@pytest.mark.parametrize("options", [{}, {"ordinary_items": 5, "task_items": 40}])
+def test_closed_sets_match_an_enumeration_however_the_work_is_cut(spark, at_scale, options):
+    draw = random.Random(3)
+    baskets = [{-(2**62), *draw.sample(range(-3, 14), draw.choice([0, 1, 2, 4, 11]))} for _ in range(60)]
+    assert mined(spark, baskets, 3, miner=closed_itemsets, **options) == enumerate_closed(baskets, 3)
+
+
+@pytest.mark.parametrize("options", [{}, {"task_items": 50}])
+def test_a_recurring_bulk_order_is_one_closed_set(spark, options):
+    baskets = [{*range(120), 1000 + number // 2} for number in range(5)] + [{3, 4}]
+    assert mined(spark, baskets, 3, miner=closed_itemsets, **options) == [(tuple(range(120)), 5), ((3, 4), 6)]
+
+
 def test_rules_with_one_antecedent_are_the_basket_pairs(spark, awkward_dir):
     rules = sales.basket_rules(spark, awkward_dir, max_size=2).where("bigint(antecedent) < consequent")
     pairs = sales.basket_pairs(spark, awkward_dir).drop("confidence_b_to_a")

@@ -29,6 +29,7 @@ SENSITIVE_TO_EMPTINESS = (
     "price_box_stats",
     "price_density",
     "price_response",
+    "product_bundles",
     "revenue_mom",
     "revenue_split_tree",
     "sales_kpis",
