@@ -9,7 +9,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, StringType, StructType
 
 from stockloom.session import in_parallel, shuffle_partitions
 from stockloom.sources.filesystem import SharedPath
@@ -72,7 +72,10 @@ def fits_broadcast(dimension: DataFrame) -> bool:
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[str, dict]:
-    """For each key column, its hot values and how many ways to deal each. One sampled pass serves all columns."""
+    """For each key column, its hot values and how many ways to deal each. One sampled pass serves all columns.
+
+    A struct or an array is given by its hash.
+    """
     found = {key: {} for key in keys}
     if not keys:
         return found
@@ -83,7 +86,7 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[str, dict]:
         values = [F.when(F.lit(key == column), F.col(key)).alias(key) for key in keys]
         return F.struct(F.lit(column).alias("_column"), *values)
 
-    sample = facts.select(*keys).sample(fraction=HOT_KEY_SAMPLE, seed=1)
+    sample = facts.select(*[_marker(facts, key).alias(key) for key in keys]).sample(fraction=HOT_KEY_SAMPLE, seed=1)
     counts = sample.select(F.inline(F.array(*map(sighting, [None, *keys])))).groupBy("_column", *keys).count()
     commonest = counts.orderBy(F.desc("count")).take(len(keys) * pieces + 1)
     for row in commonest:
@@ -155,13 +158,21 @@ def _broadcast_verdict(dimension: DataFrame) -> bool | None:
     return size <= threshold * FILE_COMPRESSION
 
 
+def _marker(facts: DataFrame, key: str) -> Column:
+    """What a hot key is recognised by. A nested one cannot be a literal, so both sides hash it in the facts' type."""
+    key_type = facts.select(key).schema[0].dataType
+    if not isinstance(key_type, StructType | ArrayType):
+        return F.col(key)
+    return F.when(F.col(key).isNotNull(), F.xxhash64(F.col(key).try_cast(key_type.toNullable())))
+
+
 def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: Mapping, spread_by: str) -> DataFrame:
     by_ways = defaultdict(list)
     for value, ways in hot.items():
         by_ways[1 << (ways - 1).bit_length()].append(value)
     salts = F.when(F.col(key).isNull(), math.ceil(shuffle_partitions(facts.sparkSession) / HOT_KEY_TASK_SHARE))
     for ways, values in by_ways.items():
-        salts = salts.when(F.col(key).isin(values), ways)
+        salts = salts.when(_marker(facts, key).isin(values), ways)
     salts = salts.otherwise(1).cast("long")
     dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))

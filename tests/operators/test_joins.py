@@ -79,3 +79,13 @@ def test_tiles_make_every_match_once(spark):
     tiles = {"key": F.lit(1), "left_tiles": F.lit(3), "right_tiles": F.lit(4)}
     left, right = (spark.range(20).toDF(name).withColumns(tiles) for name in ("a", "b"))
     assert_rows(tiled_join(left, right, "key", "a", "b", tasks=4), [(1, a, b) for a in range(20) for b in range(20)])
+
+
+@pytest.mark.parametrize("nested", ["named_struct('n', {}, 'note', string(NULL))", "array({}, NULL)"])
+def test_hot_keys_may_be_structs_or_arrays_of_another_width(spark, at_scale, nested):
+    facts = spark.range(6000).selectExpr("id", nested.format("int(if(id % 2 = 0, 7, id % 50))") + " AS key")
+    dimension = spark.range(40).selectExpr(nested.format("id") + " AS key", "id AS found")
+    joined = attach(facts, required={"key": dimension}, spread_by="id")
+    keys = {number: number % 50 if number % 2 else 7 for number in range(6000)}
+    assert "_salt" in plan_of(joined)
+    assert rows_of(joined, "id", "found") == [(number, key) for number, key in keys.items() if key < 40]
