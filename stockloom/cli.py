@@ -87,7 +87,7 @@ def run(options: argparse.Namespace) -> None:
 
 
 def query(options: argparse.Namespace) -> None:
-    """Run a SQL statement on the plain table names. A SQL warehouse also takes inserts and new columns."""
+    """Run a SQL statement on the plain table names. A SQL warehouse also takes inserts, new columns and views."""
     tables = open_tables(build_session(), options.data)
     tables.use()
     _deliver(tables.execute(options.text) if isinstance(tables, SqlWarehouse) else tables.sql(options.text), options)

@@ -7,6 +7,8 @@ declares them again. An append only adds files to its table's folder, so the def
 Tables with a product key are bucketed by it, so sales, stock, sizes and attributes join products without a shuffle.
 """
 
+import json
+import logging
 import threading
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -14,6 +16,7 @@ from functools import partial
 from hashlib import sha256
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,9 +28,12 @@ from stockloom.sources.filesystem import SharedPath
 from stockloom.sources.loads import Change, Load, Progress, WritableTables
 from stockloom.views import VIEWS, tables_of
 
+logger = logging.getLogger(__name__)
+
 DEFINITION_FOLDER = "_definitions"
 
 _BUCKETS = "buckets"
+_VIEW = "view:"
 _definition_lock = threading.RLock()
 
 
@@ -59,6 +65,10 @@ class SqlWarehouse(WritableTables):
     def names(self) -> list[str]:
         return sorted(self._saved.tables)
 
+    def views(self) -> list[str]:
+        """The standard views whose tables exist, and those that analysts have made through ``execute``."""
+        return sorted({*super().views(), *filter(self._exists, self._saved_views())})
+
     def read(self, name: str) -> DataFrame:
         if not self._is_view(name):
             self.require(name)
@@ -73,13 +83,22 @@ class SqlWarehouse(WritableTables):
     def use(self) -> None:
         for name in (*self.names(), *self.views()):
             self.spark.catalog.dropTempView(name)
+        self._declare_saved_views()
         self.spark.catalog.setCurrentDatabase(self.database)
         self._mark_in_use()
 
     def execute(self, statement: str, **parameters: object) -> DataFrame:
-        """Run a statement on the plain names: a query, an insert, or a change of columns, which is remembered."""
+        """Run a statement on the plain names: a query, an insert, or a change of columns or views.
+
+        Later sessions see such changes too. A view keeps the columns that it was made with, and shows current rows.
+        The standard views are the library's own, so a change to one of them ends with the session.
+        """
+        self._require_plain_names()
+        before = self._analysts_views()
         with self._as_current():
             result = self.spark.sql(statement, args=parameters)
+        after = self._analysts_views()
+        self._save({}, {_VIEW + name: after.get(name) for name, _ in before.items() ^ after.items()})
         self.remember_columns()
         return result
 
@@ -133,6 +152,8 @@ class SqlWarehouse(WritableTables):
             return
         with _definition_lock:
             saved = Commit.latest(self.spark, self._definitions).followed_by(tables, progress)
+            if taken := [name for name in tables if saved.progress.get(_VIEW + name)]:
+                raise FileExistsError(f"Drop the view {taken[0]} before storing a table of that name.")
             saved.save(self.spark, self._definitions)
             self._saved = saved
             self._declare(tables)
@@ -145,13 +166,52 @@ class SqlWarehouse(WritableTables):
             else:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
                 self._create(name, table, name)
-        for view in self.views():
+        for view in super().views():
             if tables_of(view) & set(tables):
                 query = VIEWS[view].format_map({name: self._qualified(name) for name in tables_of(view)})
                 self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self._qualified(view)} AS {query}")
+        self._declare_saved_views()
+
+    def _declare_saved_views(self) -> None:
+        """A view may read others, so each is tried until no more succeed. One that fails stays saved for later."""
+        missing = {name: query for name, query in self._saved_views().items() if not self._exists(name)}
+        while missing:
+            problems = {}
+            with self._as_current():
+                for name, query in missing.items():
+                    try:
+                        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self._qualified(name)} AS {query}")
+                    except AnalysisException as problem:
+                        problems[name] = problem.getCondition()
+            if len(problems) == len(missing):
+                logger.warning("These views of %s cannot be read at present: %s", self.root, problems)
+                return
+            missing = {name: missing[name] for name in problems}
+
+    def _saved_views(self) -> dict[str, str]:
+        saved = self._saved.progress.items()
+        return {key.removeprefix(_VIEW): query for key, query in saved if key.startswith(_VIEW) and query}
+
+    def _analysts_views(self) -> dict[str, str]:
+        """The query of each such view in the catalog. It names its columns, as a star would grow with its table."""
+        queries = {}
+        for row in self.spark.sql(f"SHOW VIEWS IN {self.database}").collect():
+            if not row.isTemporary and row.viewName not in VIEWS:
+                described = self.spark.sql(f"DESCRIBE EXTENDED {self._qualified(row.viewName)} AS JSON")
+                view = json.loads(described.first()[0])
+                pairs = zip(view.get("view_query_output_columns", []), view["columns"])
+                columns = ", ".join(f"{_quoted(source)} AS {_quoted(column['name'])}" for source, column in pairs)
+                queries[row.viewName] = f"SELECT {columns or '*'} FROM ({view['view_text']}\n)"
+        return queries
+
+    def _is_view(self, name: str) -> bool:
+        return name in self._saved_views() or super()._is_view(name)
+
+    def _exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._qualified(name))
 
     def _is_declared(self, name: str, table: StoredTable) -> bool:
-        if not self.spark.catalog.tableExists(self._qualified(name)):
+        if not self._exists(name):
             return False
         declared = self.spark.catalog.getTable(self._qualified(name))
         if declared.tableType != "EXTERNAL":
@@ -172,12 +232,14 @@ class SqlWarehouse(WritableTables):
                 LOCATION {self._location(folder)} COMMENT {_literal(folder)}"""
         )
 
-    @contextmanager
-    def _as_current(self) -> Iterator[None]:
-        catalog = self.spark.catalog
+    def _require_plain_names(self) -> None:
         hidden = {row.viewName for row in self.spark.sql("SHOW VIEWS").where("isTemporary").collect()}
         if hidden := hidden & {*self.names(), *self.views()}:
             raise RuntimeError(f"Temporary views hide {', '.join(sorted(hidden))}. Call use() to drop them.")
+
+    @contextmanager
+    def _as_current(self) -> Iterator[None]:
+        catalog = self.spark.catalog
         before = catalog.currentDatabase()
         catalog.setCurrentDatabase(self.database)
         try:

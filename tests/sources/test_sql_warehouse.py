@@ -37,6 +37,8 @@ def stores(spark, *ids: int):
 
 def as_in_a_later_session(warehouse: SqlWarehouse):
     warehouse.spark.catalog.setCurrentDatabase("default")
+    for name in warehouse.views():
+        warehouse.spark.sql(f"DROP VIEW {warehouse.database}.{name}")
     for name in warehouse.names():
         warehouse.spark.sql(f"DROP TABLE {warehouse.database}.{name}")
     return open_tables(warehouse.spark, warehouse.root)
@@ -81,6 +83,42 @@ def test_loads_and_new_columns_outlast_the_session(spark, named):
     assert rows_of(later, "store_id", "floor_area", "manager") == [(1, None, None), (2, 80, None)]
 
 
+def test_an_analysts_views_outlast_the_session_and_follow_their_tables(spark, named):
+    named.write("dim_store", stores(spark, 1, 2, 3))
+    named.execute("CREATE VIEW totals AS SELECT 0 AS stores")
+    named.execute("CREATE VIEW draft AS SELECT * FROM dim_store WHERE store_id > 1 -- not the web shop")
+    named.execute("ALTER VIEW draft RENAME TO branches")
+    named.execute("CREATE OR REPLACE VIEW totals (stores) AS WITH b AS (FROM branches) SELECT count(*) AS n FROM b")
+    named.execute("CREATE VIEW passing WITH SCHEMA EVOLUTION AS SELECT * FROM dim_store")
+    named.execute("DROP VIEW passing")
+    columns = named.read("branches").columns
+    named.add_column("dim_store", "manager", "string")
+
+    later = as_in_a_later_session(named)
+    later.write("dim_store", stores(spark, 4))
+    assert later.views() == ["branches", "totals"] and later.read("branches").columns == columns
+    definitions = sorted(Path(named.root, DEFINITION_FOLDER).iterdir())
+    assert rows_of(later.execute("SELECT stores FROM totals")) == [(3,)]
+    assert sorted(Path(named.root, DEFINITION_FOLDER).iterdir()) == definitions
+
+
+def test_a_view_that_has_lost_a_column_stops_nothing_and_returns_with_it(spark, named):
+    named.write("dim_store", stores(spark, 1))
+    named.execute("CREATE VIEW regions AS SELECT store_region FROM dim_store")
+    named.write("dim_store", stores(spark, 1).drop("store_region"), mode="replace")
+    later = as_in_a_later_session(named)
+    assert later.views() == [] and later.execute("SELECT * FROM dim_store").count() == 1
+    later.write("dim_store", stores(spark, 1, 2), mode="replace")
+    assert later.read("regions").count() == 2
+
+
+def test_a_table_cannot_take_the_name_of_an_analysts_view(spark, named):
+    named.execute("CREATE VIEW dim_store AS SELECT 1 AS store_id")
+    with pytest.raises(FileExistsError, match="view"):
+        named.write("dim_store", stores(spark, 2))
+    assert rows_of(as_in_a_later_session(named).read("dim_store")) == [(1,)]
+
+
 def test_appends_leave_the_definitions_as_they_are(spark, named):
     named.create(["dim_store"])
     before = sorted(Path(named.root, DEFINITION_FOLDER).iterdir())
