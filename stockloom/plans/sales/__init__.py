@@ -1,6 +1,6 @@
 """The sales reports of the reporting model: trends, breakdowns, margins, affinities and forecasts."""
 
-from stockloom.plans.sales.affinity import basket_pairs, basket_rules, product_bundles
+from stockloom.plans.sales.affinity import basket_pairs, basket_rule_trials, basket_rules, product_bundles
 from stockloom.plans.sales.breakdowns import (
     brand_rank_by_month,
     category_brand_revenue,
@@ -33,7 +33,12 @@ from stockloom.plans.sales.overview import (
     sales_measures,
     sliced_measures,
 )
-from stockloom.plans.sales.samples import store_sales_sample, value_weighted_sample, weighted_table_draw
+from stockloom.plans.sales.samples import (
+    store_demand_draw,
+    store_sales_sample,
+    value_weighted_sample,
+    weighted_table_draw,
+)
 from stockloom.plans.sales.trends import (
     calendar_dimension,
     category_daily_trends,
@@ -46,6 +51,7 @@ from stockloom.plans.sales.trends import (
 __all__ = [
     "approx_distinct_buyers",
     "basket_pairs",
+    "basket_rule_trials",
     "basket_rules",
     "brand_rank_by_month",
     "calendar_dimension",
@@ -79,6 +85,7 @@ __all__ = [
     "sales_measures",
     "sku_scorecard",
     "sliced_measures",
+    "store_demand_draw",
     "store_product_forecast",
     "store_sales_sample",
     "top_brand_revenue",

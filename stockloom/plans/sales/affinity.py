@@ -10,6 +10,7 @@ from stockloom.operators.baskets import frequent_pairs
 from stockloom.operators.closed_sets import closed_itemsets
 from stockloom.operators.itemsets import association_rules, frequent_itemsets
 from stockloom.operators.joins import attach
+from stockloom.operators.rule_trials import try_rules
 from stockloom.sources.scratch import materialize
 from stockloom.sources.warehouse import open_tables
 
@@ -48,6 +49,29 @@ def basket_rules(spark: SparkSession, data_dir: str, min_baskets: int = 3, max_s
     return association_rules(itemsets, entries.select("basket").distinct().count())
 
 
+def basket_rule_trials(
+    spark: SparkSession,
+    data_dir: str,
+    min_baskets: int = 3,
+    max_size: float = math.inf,
+    trial_percent: int = 50,
+    false_share: float = 0.05,
+) -> DataFrame:
+    """Which basket rules are more than chance: they are mined on half of the orders and tried on the other half.
+
+    A checksum of its id puts every order on one side. The columns of ``basket_rules`` describe the mined orders, and
+    those of ``try_rules`` the others. Of the confirmed rules, about ``false_share`` at most are expected to be chance.
+    """
+    if not 0 < trial_percent < 100:
+        raise ValueError("Both mining and the trial need some of the orders.")
+    entries = _basket_entries(spark, data_dir)
+    is_trial = F.crc32("basket") % 100 < trial_percent
+    mined = entries.where(~is_trial)
+    itemsets = frequent_itemsets(mined, min_baskets, max_size)
+    rules = association_rules(itemsets, mined.select("basket").distinct().count())
+    return try_rules(rules, entries.where(is_trial), false_share)
+
+
 def product_bundles(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
     """Whole bundles: sets of products that share three orders and that no other product joins in all of those.
 

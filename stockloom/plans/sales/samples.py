@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.dates import day_literal
 from stockloom.operators.alias_table import weighted_draw
+from stockloom.operators.guide_table import draw_within_groups
 from stockloom.operators.joins import attach
 from stockloom.operators.reshape import as_report
 from stockloom.operators.sampling import sample_by_weight, sample_each_group
@@ -41,6 +42,20 @@ def weighted_table_draw(
     return orders
 
 
+def store_demand_draw(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A demand scenario that keeps local taste and season: each line draws from its store's sales of that month.
+
+    A product's weight is its number of lines there. A line that was delivered twice counts once, a null store is a
+    store like any other, and where a store sold no known product in a month, its lines draw null.
+    """
+    tables, group = open_tables(spark, data_dir), ["store_id", "year_month"]
+    month = F.substring(F.to_date("order_date").cast("string"), 1, 7).alias("year_month")
+    lines = materialize(tables.read("fact_sales").select("transaction_id", "store_id", month, "product_id").distinct())
+    sold = attach(lines.groupBy(*group, "product_id").count(), required={"product_id": products_with(tables)})
+    weights = sold.select(*group, "product_id", "count")
+    return draw_within_groups(lines.drop("product_id"), ["transaction_id"], weights, group, "drawn_product_id", seed)
+
+
 def store_sales_sample(spark: SparkSession, data_dir: str, size: int = 500, seed: int = 42) -> DataFrame:
     """An audit sample of 500 of each store's own sales lines, with the weight that scales it back to the store.
 
