@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.llm.arrays import bounded_batches, running_total
@@ -72,6 +72,23 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     return counts.join(highest, "a_id").select(*_PAIR, "n_documents", is_best)
 
 
+def vocabulary_map(aligned: DataFrame) -> DataFrame:
+    """The sparse matrix that carries probabilities or embeddings from one vocabulary to the other.
+
+    Each row of ``pair_counts`` gains ``b_given_a``, its share of its A id's counts, and likewise ``a_given_b``. It
+    ``is_mutual`` if neither id has a higher count with another, ties included. Ids that no document links have no row,
+    and no rows give no rows. An id has at most one row per id of the other vocabulary, however large the corpus.
+    """
+    count, of_a, of_b = F.col("n_documents"), Window.partitionBy("a_id"), Window.partitionBy("b_id")
+    return pair_counts(aligned).withColumns(
+        {
+            "b_given_a": count / F.sum(count).over(of_a),
+            "a_given_b": count / F.sum(count).over(of_b),
+            "is_mutual": F.col("is_best") & (count == F.max(count).over(of_b)),
+        }
+    )
+
+
 def score_links(aligned: DataFrame, max_common_pairs: int = MAX_COMMON_PAIRS) -> DataFrame:
     """Replace ``links`` by how usual they are among all the rows: ``n_best`` of them, and their ``count_sum``.
 

@@ -11,7 +11,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.llm.arrays import Lists, bounded_batches
@@ -49,10 +49,37 @@ def near_duplicates(
     all rows with their component's least id are kept. A row without an id links like any other, gives its component no
     id and is never kept. Other columns are ignored, and no rows give no rows.
     """
+    return _verdicts(documents, shingle_words, min_similarity, miss_chance, band_bins, block_shingles).drop("row")
+
+
+def keep_originals(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
+    """The whole rows that ``near_duplicates`` keeps, with all their columns, whatever those are called.
+
+    So null and blank texts stay, rows without an id go, and linked rows that share the least id all stay. Only the
+    keys of the rows that go are joined to the texts, and no rows give no rows.
+    """
+    named = documents.where(F.col("doc_id").isNotNull())
+    verdicts = _verdicts(documents, shingle_words, min_similarity, MISS_CHANCE, BAND_BINS, BLOCK_SHINGLES)
+    copies = store(verdicts.where(~F.col("kept")).select("row", "kept").distinct())
+    rows = named.select(_row_key(), F.struct("*").alias("whole"))
+    return attach(rows, optional={"row": copies}, spread_by="whole").where(F.col("kept").isNull()).select("whole.*")
+
+
+def _verdicts(
+    documents: DataFrame,
+    shingle_words: int,
+    min_similarity: float,
+    miss_chance: float,
+    band_bins: int,
+    block_shingles: int,
+) -> DataFrame:
+    """The result of ``near_duplicates``, with the key of each ``row``."""
     threshold = Fraction(min_similarity).limit_denominator(10**6)
     if min(shingle_words, band_bins) < 1 or not 0 < threshold <= 1 or not 0 < miss_chance < 1:
         raise ValueError("Shingles and bands must not be empty, and the similarity and the chance must be fractions.")
-    texts = id_and_text(documents).select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("row"), "text")
+    texts = id_and_text(documents).select(_row_key(), "text")
     bands = bands_needed(float(threshold), band_bins, miss_chance)
     rows = store(_sketched(texts, shingle_words, bands, band_bins))
     nodes = store(
@@ -69,10 +96,15 @@ def near_duplicates(
     rooted = store(nodes.join(parents, "node", "left").select("digest", "first_id", root))
     least = store(rooted.groupBy("root").agg(F.min("first_id").alias("least_id")))
     named = store(attach(rooted, required={"root": least}, spread_by="digest").select("digest", "least_id"))
-    found = attach(rows.select("row.doc_id", "size", "digest"), optional={"digest": named}, spread_by="doc_id")
+    found = attach(rows.select("row", "row.doc_id", "size", "digest"), optional={"digest": named}, spread_by="doc_id")
     component = F.coalesce("least_id", "doc_id")
     kept = F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept")
-    return found.select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"), kept)
+    return found.select("row", "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"), kept)
+
+
+def _row_key() -> Column:
+    text_hash = F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash")
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash).alias("row")
 
 
 def _sketched(texts: DataFrame, width: int, bands: int, band_bins: int) -> DataFrame:

@@ -1,5 +1,5 @@
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import product
 
@@ -15,7 +15,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from stockloom.llm import alignment, queries
 from stockloom.llm.tokenizer_pair import TokenizerPair, read_pair
 from tests.llm.corpus import ODD_DOCUMENTS, documents_frame, with_clashing_columns
-from tests.support import read_table
+from tests.support import assert_rows, read_table
 
 FRAGMENTS = st.sampled_from([*" " * 12, *"\n\r\t\xa0　\x85'sé7.", "the", "<|endoftext|>", "<s>", "<0x41>", "日本"])
 TEXTS = st.lists(FRAGMENTS | FRAGMENTS | st.characters(codec="utf-8"), max_size=25).map("".join)
@@ -117,3 +117,17 @@ def test_the_corpus_matches_a_plain_walk(spark, generated_dir, plain):
     documents = [(each["doc_id"], each["text"]) for each in read_table(generated_dir, "documents")]
     expected = [(*row[:5], *row[6:], row[5] and sha256(row[5].encode()).hexdigest()) for row in plain.rows(documents)]
     assert sorted(map(tuple, queries.token_alignments(spark, generated_dir).collect())) == sorted(expected)
+
+
+def test_the_vocabulary_map_shares_out_each_ids_documents(spark, at_scale, plain, no_documents):
+    linked = ({pair for group in plain.groups(text) for pair in product(*group)} for _, text in ODD_DOCUMENTS)
+    counts, of_a, of_b = Counter(pair for pairs in linked for pair in pairs), defaultdict(list), defaultdict(list)
+    for (a_id, b_id), count in counts.items():
+        of_a[a_id].append(count)
+        of_b[b_id].append(count)
+    expected = [
+        (a, b, n, n == max(of_a[a]), n / sum(of_a[a]), n / sum(of_b[b]), n == max(of_a[a] + of_b[b]))
+        for (a, b), n in counts.items()
+    ]
+    assert_rows(alignment.vocabulary_map(alignment.align(documents_frame(spark, ODD_DOCUMENTS))), expected)
+    assert alignment.vocabulary_map(alignment.align(no_documents)).collect() == []

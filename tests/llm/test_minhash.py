@@ -86,3 +86,14 @@ def test_the_corpus_matches_sql(spark, generated_dir):
     found = queries.sketched_duplicates(spark, generated_dir)
     assert found.columns == expected.columns
     assert_rows(found, expected.fetchall())
+
+
+def test_originals_stay_whole_and_a_reused_id_saves_no_copy(spark, at_scale, no_documents):
+    original = prose(70, 300)
+    staying = [(70, original), (72, prose(71, 300))]
+    going = [(71, original.upper()), (72, f"{original} and more"), *[(73, original)] * 900]
+    kept = [each for each in ODD_DOCUMENTS if each[0] not in (None, 10)] + staying
+    found = minhash.keep_originals(documents_frame(spark, ODD_DOCUMENTS + staying + going))
+    assert found.columns == no_documents.columns
+    assert Counter(found.collect()) == Counter(documents_frame(spark, kept).collect())
+    assert minhash.keep_originals(no_documents).collect() == []
