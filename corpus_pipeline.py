@@ -34,8 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data and bring ``n_chars`` up to date. Every row stays; null stays null."""
-    return pii.pseudonymize(docs, surrogate_secret(spark)).withColumn("n_chars", F.length("text").cast("long"))
+    """Put surrogates in place of personal data and update any ``n_chars``. Every row stays, and null stays null."""
+    replaced = pii.pseudonymize(docs, surrogate_secret(spark))
+    return replaced.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else replaced
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
