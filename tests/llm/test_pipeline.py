@@ -48,3 +48,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tokenizer, tmp_path)
 def test_the_whole_pipeline_runs_on_few_documents_or_none(spark, tmp_path, rows):
     pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows))
     assert sorted(row.doc_id for row in pieces.collect()) == [row[0] for row in rows[:2]]
+
+
+def test_documents_without_a_length_gain_none(spark, generated_dir):
+    documents = spark.sql("SELECT 1L AS doc_id, 'nothing personal' AS text")
+    assert corpus_pipeline.replace_personal_data(spark, documents, generated_dir).collect() == documents.collect()
