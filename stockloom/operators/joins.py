@@ -3,15 +3,15 @@
 import math
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, StringType, StructType
 
-from stockloom.session import in_parallel, shuffle_partitions
+from stockloom.session import in_parallel, shuffle_partitions, tasks_for
 from stockloom.sources.filesystem import SharedPath
 
 # The broadcast threshold is in bytes of compressed files, each of which holds about this many bytes of rows.
@@ -25,7 +25,12 @@ HOT_KEY_TASK_SHARE = 0.25
 HOT_KEY_SAMPLE = 0.01
 MIN_HOT_KEY_SIGHTINGS = 3
 
+# So many whole fact rows are sorted in a few hundred megabytes.
+FACTS_PER_TASK = 400_000
+
 _SALT = "_salt"
+_BLOCK = "_block"
+_IS_FACT = "_is_fact"
 
 # Measured sizes serve as table statistics: each holds while the same plan reads the same, unchanged files.
 MAX_REMEMBERED_SIZES = 1000
@@ -66,20 +71,39 @@ def attach(
     return joined
 
 
+def attach_wide(
+    facts: DataFrame, *, required: Mapping[str, DataFrame], optional: Mapping[str, DataFrame], spread_by: str
+) -> DataFrame:
+    """``attach`` for wide, stored facts, which are shuffled at most once however many dimensions are large.
+
+    The facts are dealt into blocks of bounded size by the key of the first large dimension, which should be the
+    widest. Each block asks the other large ones for the rows of its own keys. Small dimensions are broadcast last,
+    so no dimension's columns ever travel with a fact.
+    """
+    dimensions = {**required, **optional}
+    fits = in_parallel(facts.sparkSession, {key: partial(fits_broadcast, each) for key, each in dimensions.items()})
+    large = {key: each for key, each in dimensions.items() if not fits[key]}
+    return attach(
+        _join_in_blocks(facts, large, required, spread_by) if large else facts,
+        required={key: each for key, each in required.items() if fits[key]},
+        optional={key: each for key, each in optional.items() if fits[key]},
+    )
+
+
 def fits_broadcast(dimension: DataFrame) -> bool:
     """Whether the rows of ``dimension`` are measured to be within the session's broadcast threshold."""
     return bool(_broadcast_verdict(dimension))
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[str, dict]:
+def hot_keys(facts: DataFrame, keys: Sequence[str], tasks: int | None = None) -> dict[str, dict]:
     """For each key column, its hot values and how many ways to deal each. One sampled pass serves all columns.
 
-    A struct or an array is given by its hash.
+    A struct or an array is given by its hash. ``tasks`` defaults to the session's shuffle partitions.
     """
     found = {key: {} for key in keys}
     if not keys:
         return found
-    pieces = math.ceil(shuffle_partitions(facts.sparkSession) / HOT_KEY_TASK_SHARE)
+    pieces = _pieces(facts, tasks)
 
     # A sighting has one key filled. That with none is made by every row, so it counts the sample.
     def sighting(column: str | None) -> Column:
@@ -166,19 +190,61 @@ def _marker(facts: DataFrame, key: str) -> Column:
     return F.when(F.col(key).isNotNull(), F.xxhash64(F.col(key).try_cast(key_type.toNullable())))
 
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: Mapping, spread_by: str) -> DataFrame:
+def _pieces(facts: DataFrame, tasks: int | None) -> int:
+    return math.ceil((tasks or shuffle_partitions(facts.sparkSession)) / HOT_KEY_TASK_SHARE)
+
+
+def _salts(facts: DataFrame, key: str, hot: Mapping, tasks: int | None = None) -> Column:
+    """The number of ways in which the rows of a key are dealt."""
     by_ways = defaultdict(list)
     for value, ways in hot.items():
         by_ways[1 << (ways - 1).bit_length()].append(value)
-    salts = F.when(F.col(key).isNull(), math.ceil(shuffle_partitions(facts.sparkSession) / HOT_KEY_TASK_SHARE))
+    salts = F.when(F.col(key).isNull(), _pieces(facts, tasks))
     for ways, values in by_ways.items():
         salts = salts.when(_marker(facts, key).isin(values), ways)
-    salts = salts.otherwise(1).cast("long")
+    return salts.otherwise(1).cast("long")
+
+
+def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: Mapping, spread_by: str) -> DataFrame:
+    salts = _salts(facts, key, hot)
     dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [key, _SALT], how).drop(_SALT)
 
 
+def _join_in_blocks(
+    facts: DataFrame, dimensions: Mapping[str, DataFrame], required: Container[str], spread_by: str
+) -> DataFrame:
+    """Send facts and dimension rows to their blocks together, and match them by windows, as joins would reshuffle."""
+    blocks = tasks_for(facts.sparkSession, facts.count(), FACTS_PER_TASK)
+    lead = next(iter(dimensions))
+    salts = F.least(_salts(facts, lead, hot_keys(facts, [lead], blocks)[lead], blocks), F.lit(blocks))
+    home = F.pmod(F.xxhash64(F.col(lead).try_cast(facts.schema[lead].dataType)), F.lit(blocks))
+    dealt = facts.withColumn(_BLOCK, ((home + F.pmod(F.xxhash64(spread_by), salts)) % blocks).cast("int"))
+
+    rows = dealt.withColumn(_IS_FACT, F.lit(True))
+    for key, dimension in dimensions.items():
+        columns = F.struct(*[name for name in dimension.columns if name != key])
+        offered = dimension.where(F.col(key).isNotNull()).select(key, columns.alias(f"_of_{key}"))
+        if key == lead:
+            offered = offered.withColumn(_BLOCK, F.sequence(home, home + salts - 1))
+        else:
+            offered = offered.hint("merge").join(dealt.groupBy(key).agg(F.collect_set(_BLOCK).alias(_BLOCK)), key)
+        sent = offered.withColumn(_BLOCK, F.explode(_BLOCK)).withColumn(_BLOCK, (F.col(_BLOCK) % blocks).cast("int"))
+        rows = rows.unionByName(sent, allowMissingColumns=True)
+
+    # The leading key comes last. That leaves its equal rows side by side, where they compress best.
+    rows, waiting = rows.repartitionById(blocks, _BLOCK), list(dimensions)
+    while waiting:
+        key = waiting.pop()
+        found, unpack = f"_of_{key}", F.inline if key in required else F.inline_outer
+        rows = rows.withColumn(found, F.collect_list(found).over(Window.partitionBy(key, _BLOCK)))
+        is_needed = F.coalesce(_IS_FACT, *[F.when(F.col(f"_of_{each}").isNotNull(), True) for each in waiting])
+        matches = F.when(F.col(_IS_FACT), F.col(found)).otherwise(F.array(F.lit(None)))
+        rows = rows.where(is_needed).select("*", unpack(matches)).drop(found)
+    return rows.drop(_BLOCK, _IS_FACT)
+
+
 def _row_bytes(rows: DataFrame) -> int:
     """The uncompressed size of rows: a word for each column, and the bytes of texts, blobs and nested values."""
     sizes = [str(8 * len(rows.columns))]

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockloom.operators.joins import attach
+from stockloom.operators.joins import attach_wide
 from stockloom.operators.ordering import with_position
 from stockloom.operators.reshape import as_report
 from stockloom.plans.dashboard import panels
@@ -20,7 +20,7 @@ def sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     sales = tables.read("fact_sales")
     products = categorised_products(tables, "product_name", "sku", "base_price", "brand_name")
-    star = attach(
+    star = attach_wide(
         sales,
         required={"store_id": tables.read("dim_store"), "product_id": products},
         optional={"customer_id": tables.read("dim_customer")},

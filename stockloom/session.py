@@ -1,5 +1,6 @@
 """Session defaults, and a way to run independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -13,6 +14,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 16
 
+# Fewer rows than this are not worth a task of their own.
+MIN_ROWS_PER_TASK = 10_000
+
 # Results never depend on these settings; they only make the jobs faster.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -35,6 +39,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """The tasks to deal ``rows`` over: up to the session's number, and beyond it to keep to ``rows_per_task``."""
+    return max(math.ceil(rows / rows_per_task), min(shuffle_partitions(spark), rows // MIN_ROWS_PER_TASK + 1))
+
+
 def in_parallel(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Run independent actions at once, so that one's last tasks do not leave the cluster idle."""
     if len(actions) < 2:

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stockloom.operators import joins
 from stockloom.operators.joins import attach, fits_broadcast, hot_keys, orphan_counts, tiled_join, update_from
 from stockloom.sources.scratch import local_frame, materialize
 from tests.support import assert_rows, plan_of, rows_of, session_settings
@@ -89,3 +90,19 @@ def test_hot_keys_may_be_structs_or_arrays_of_another_width(spark, at_scale, nes
     keys = {number: number % 50 if number % 2 else 7 for number in range(6000)}
     assert "_salt" in plan_of(joined)
     assert rows_of(joined, "id", "found") == [(number, key) for number, key in keys.items() if key < 40]
+
+
+@pytest.mark.parametrize("required", [(), ("key",), ("key", "other")])
+def test_wide_facts_get_the_plain_joins_in_blocks_of_bounded_size(monkeypatch, skewed_facts, dimension, required):
+    monkeypatch.setattr(joins, "FACTS_PER_TASK", 2000)
+    facts = skewed_facts.withColumn("other", F.when(F.col("id") % 5 > 0, F.col("id") % 1300))
+    odd = dimension.union(dimension.where("key < 9")).withColumn("key", F.nullif("key", F.lit(5)).cast("int"))
+    dimensions, plain = {"key": odd, "other": odd.toDF("other", "twice")}, facts
+    for key, each in dimensions.items():
+        plain = plain.join(each, key, "inner" if key in required else "left")
+
+    needed = {key: dimensions.pop(key) for key in required}
+    joined = joins.attach_wide(facts, required=needed, optional=dimensions, spread_by="id")
+    assert sorted(joined.columns) == sorted(plain.columns) and rows_of(joined, *plain.columns) == rows_of(plain)
+    facts_per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_distinct("id"))
+    assert max(size for _, size in facts_per_task.collect()) < 2500

@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
@@ -81,6 +82,12 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffles_of(result: DataFrame, column: str) -> list[str]:
+    """How each planned shuffle that carries ``column`` deals its rows."""
+    shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", plan_of(result))
+    return [dealing for columns, dealing in shuffles if re.search(rf"\b{column}#", columns)]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}
