@@ -120,6 +120,11 @@ def hot_keys(facts: DataFrame, keys: Sequence[str], tasks: int | None = None) ->
     return found
 
 
+def is_hot_key(facts: DataFrame, key: str) -> Column:
+    """Whether a row's ``key`` is among the ``hot_keys`` of ``facts``."""
+    return _marker(facts, key).isin(list(hot_keys(facts, [key])[key]))
+
+
 def update_from(target: DataFrame, mapping: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Set the other columns of ``mapping`` on ``target``. Unmatched rows lose their old value."""
     updated = [name for name in mapping.columns if name != key]

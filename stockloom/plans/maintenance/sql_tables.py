@@ -1,34 +1,56 @@
 """Loading tables so that plain SQL finds them by name, and seeing what it finds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockloom.operators.distinct import count_distinct_by
+from stockloom.operators.reshape import stack
 from stockloom.schemas import SOURCE_TABLES
-from stockloom.sources.scratch import scratch_path
+from stockloom.session import in_parallel, shuffle_partitions, tasks_for
+from stockloom.sources.scratch import local_frame, materialize, scratch_path, step_scratch
 from stockloom.sources.sql_warehouse import SqlWarehouse
 from stockloom.sources.warehouse import open_tables
 
+# One task sorts a whole bucket to join it, so a new warehouse gets more buckets for more sales.
+SALES_PER_BUCKET = 500_000
+
+_PROFILE = """object_name string, column_name string, object_kind string,
+    row_count bigint, null_count bigint, distinct_ids bigint"""
+
 
 def column_profile(warehouse: SqlWarehouse) -> DataFrame:
     """For every column of every table and view: the rows, the nulls and, for an id, the distinct values.
 
-    It is measured by SQL that knows only the names, in one pass over each object.
+    Each object is read by SQL that knows only its name. A view's joins run once, and ids are counted column by column.
     """
+    spark = warehouse.spark
 
-    def measured(name: str, kind: str) -> str:
-        def figures(column: str) -> str:
-            distinct = f"count(DISTINCT `{column}`)" if column.endswith("_id") else "bigint(NULL)"
-            return f"named_struct('column_name', '{column}', 'filled', count(`{column}`), 'distinct_ids', {distinct})"
-
-        columns = ", ".join(map(figures, warehouse.schema(name).names))
-        return f"""
-            SELECT '{name}' AS object_name, column_name, '{kind}' AS object_kind, row_count,
-                row_count - filled AS null_count, distinct_ids
-            FROM (SELECT count(*) AS row_count, array({columns}) AS measured FROM {warehouse.database}.`{name}`)
-            LATERAL VIEW inline(measured) figures"""
+    def measured(name: str, kind: str) -> list[tuple]:
+        columns = {f"_{number}": column for number, column in enumerate(warehouse.schema(name).names)}
+        ids = [alias for alias, column in columns.items() if column.endswith("_id")]
+        marks = ", ".join(
+            f"`{column}` AS {alias}" if alias in ids else f"if(`{column}` IS NULL, NULL, true) AS {alias}"
+            for alias, column in columns.items()
+        )
+        rows = spark.sql(f"SELECT {marks} FROM {warehouse.database}.`{name}`")
+        rows = materialize(rows) if kind == "view" else rows
+        size, *filled = rows.agg(F.count("*"), *map(F.count, columns)).first()
+        counts = [
+            count_distinct_by(rows.select(alias), [], alias, "ids", entries=size).withColumn("alias", F.lit(alias))
+            for alias in ids
+        ]
+        distinct = dict(stack(counts).select("alias", "ids").collect()) if ids else {}
+        return [
+            (name, column, kind, size, size - values, distinct.get(alias))
+            for (alias, column), values in zip(columns.items(), filled)
+        ]
 
     kinds = dict.fromkeys(warehouse.names(), "table") | dict.fromkeys(warehouse.views(), "view")
-    return warehouse.spark.sql(" UNION ALL ".join(measured(name, kind) for name, kind in kinds.items()))
+    with step_scratch(spark):
+        profiles = in_parallel(spark, {name: partial(measured, name, kind) for name, kind in kinds.items()})
+    return local_frame(spark, [column for profile in profiles.values() for column in profile], _PROFILE)
 
 
 def warehouse_sql_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -38,11 +60,13 @@ def warehouse_sql_tables(spark: SparkSession, data_dir: str, warehouse_dir: str
     follow every change. Running it again replaces the tables, and so doubles nothing.
     """
     source = open_tables(spark, data_dir)
-    warehouse = SqlWarehouse(spark, warehouse_dir or scratch_path(spark, "warehouse"))
     tables = {name: source.read(name) for name in SOURCE_TABLES}
     sales, day = tables["fact_sales"], F.unix_date(F.to_date("order_date"))
-    is_latest = day.eqNullSafe(sales.agg(F.max(day)).first()[0])
+    last_day, lines = sales.agg(F.max(day), F.count("*")).first()
+    is_latest = day.eqNullSafe(last_day)
+    buckets = max(shuffle_partitions(spark), tasks_for(spark, lines, SALES_PER_BUCKET))
 
+    warehouse = SqlWarehouse(spark, warehouse_dir or scratch_path(spark, "warehouse"), buckets)
     warehouse.create(SOURCE_TABLES)
     warehouse.publish({**tables, "fact_sales": sales.where(~is_latest)})
     warehouse.write("fact_sales", sales.where(is_latest))

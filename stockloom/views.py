@@ -3,6 +3,8 @@
 from string import Formatter
 
 VIEWS = {
+    # Brands join the products, not the lines, and guests look up their line's id, without ever matching it. So
+    # neither a big brand's lines nor those of all guests meet in one task.
     "sales_star": """
         SELECT s.transaction_id, s.order_id, s.order_date, s.order_time, s.store_id, s.customer_id, s.product_id,
             s.quantity, double(s.unit_price) AS unit_price, double(s.total_amount) AS total_amount,
@@ -11,11 +13,14 @@ VIEWS = {
             double(p.base_price) AS base_price, g.category_name, b.brand_name,
             c.gender, c.age, c.customer_region, c.loyalty_score
         FROM {fact_sales} s
-        JOIN {dim_product} p ON p.product_id = s.product_id
-        JOIN {dim_store} t ON t.store_id = s.store_id
-        JOIN {dim_category} g ON g.category_id = p.category_id
-        LEFT JOIN {dim_brand} b ON b.brand_id = p.brand_id
-        LEFT JOIN {dim_customer} c ON c.customer_id = s.customer_id""",
+        JOIN (
+            {dim_product} p
+            JOIN {dim_category} g ON g.category_id = p.category_id
+            LEFT JOIN {dim_brand} b ON b.brand_id = p.brand_id
+        ) ON p.product_id = s.product_id
+        LEFT JOIN {dim_customer} c
+            ON c.customer_id = coalesce(s.customer_id, s.transaction_id) AND s.customer_id IS NOT NULL
+        JOIN {dim_store} t ON t.store_id = s.store_id""",
     "inventory_star": """
         SELECT i.inventory_id, i.snapshot_date, i.stock_on_hand, i.reorder_point, i.last_restock_date,
             p.product_name, p.sku, t.store_name, t.store_type

@@ -1,8 +1,41 @@
 """Reports over all sales keep their shuffles narrow and their tasks small as the sales grow."""
 
-from stockloom.plans import dashboard
-from tests.support import shuffles_of
+from pyspark.sql import functions as F
+
+from stockloom.operators import distinct
+from stockloom.plans import dashboard, maintenance
+from stockloom.plans.maintenance import sql as maintenance_sql
+from stockloom.plans.maintenance import sql_tables
+from stockloom.sources.warehouse import open_tables
+from stockloom.views import VIEWS, tables_of
+from tests.support import assert_matches_sql, read_table, rows_of, shuffles_of, write_tables
 
 
 def test_the_sales_star_shuffles_its_lines_only_once(spark, at_scale, awkward_dir):
     assert len(shuffles_of(dashboard.sales_star(spark, awkward_dir), "payment_method")) == 1
+
+
+def test_the_star_view_spreads_guests_and_a_big_brand_over_all_tasks(spark, at_scale, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        fact_sales=[{"transaction_id": number, "store_id": 1, "product_id": 1} for number in range(400)],
+        dim_product=[{"product_id": 1, "brand_id": 1, "category_id": 1}],
+        dim_brand=[(1, "Tarn Wold")],
+        dim_category=[(1, "Capes")],
+        dim_customer=[(1, "Woman")],
+        dim_store=[(1,)],
+    )
+    tables = open_tables(spark, folder)
+    frames = {name: tables.read(name) for name in tables_of("sales_star")}
+    star = spark.sql(VIEWS["sales_star"], **{**frames, "dim_store": F.broadcast(frames["dim_store"])})
+    assert rows_of(star, "gender", "brand_name") == [(None, "Tarn Wold")] * 400
+    assert max(size for _, size in star.groupBy(F.spark_partition_id()).count().collect()) < 150
+
+
+def test_more_sales_get_more_buckets_and_the_same_profile(spark, monkeypatch, awkward_dir, tmp_path):
+    lines = len(read_table(awkward_dir, "fact_sales"))
+    monkeypatch.setattr(sql_tables, "SALES_PER_BUCKET", lines // 6)
+    monkeypatch.setattr(distinct, "ENTRIES_PER_TASK", lines // 2)
+    profile = maintenance.warehouse_sql_tables(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(profile, awkward_dir, maintenance_sql.WAREHOUSE_SQL_TABLES)
+    assert open_tables(spark, str(tmp_path)).progress("buckets") >= 6
