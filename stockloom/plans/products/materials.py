@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.functions.measures import measures
-from stockloom.functions.numbers import ratio
+from stockloom.functions.numbers import ratio, sum_or_zero
+from stockloom.operators.distinct import count_distinct_by
 from stockloom.operators.joins import attach
 from stockloom.operators.reshape import as_report
 from stockloom.plans.model import latest_snapshot, offered_sizes, products_with
@@ -28,18 +29,25 @@ def material_size_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     members = {"product_id": materialize(_product_members(tables))}
     lines, amounts = tables.read("fact_sales"), ("line_count", "revenue", "profit")
     sold = attach(lines.groupBy("product_id").agg(*measures(*amounts)), optional=members)
-    bought = lines.select("order_id", "product_id").dropna(subset="order_id").distinct()
-    bought = attach(bought, optional=members, spread_by="order_id")
+    sold = materialize(_per_member(sold).groupBy(*_MEMBER).agg(*[F.sum(name).alias(name) for name in amounts]))
+    bought = lines.select("transaction_id", "order_id", "product_id").dropna(subset="order_id")
+    orders = count_distinct_by(
+        attach(bought, optional=members, spread_by="transaction_id").select("order_id", *DIMENSIONS),
+        _MEMBER,
+        "order_id",
+        "order_count",
+        entries=sold.agg(sum_or_zero("line_count")).first()[0],
+        source=bought,
+        into_cells=_per_member,
+    )
     held = latest_snapshot(tables.read("fact_inventory")).groupBy("product_id").agg(*measures("stock_on_hand"))
 
     figures = [
         (members["product_id"], [F.count("*").alias("product_count")]),
-        (sold, [F.sum(name).alias(name) for name in amounts]),
-        (bought, measures("order_count")),
         (attach(held, optional=members), [F.sum("stock_on_hand").alias("current_stock")]),
     ]
     totals = [_per_member(rows).groupBy(*_MEMBER).agg(*aggregates) for rows, aggregates in figures]
-    parts = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), totals)
+    parts = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), [*totals, sold, orders])
     merged = parts.groupBy(*_MEMBER).agg(*[F.max(name).alias(name) for name in parts.columns[len(_MEMBER) :]])
     counts, margin = ["product_count", "line_count", "order_count"], ratio("profit", "revenue").alias("margin")
     return as_report(merged.fillna(0, counts).select(*_MEMBER, *counts, "revenue", "profit", margin, "current_stock"))
@@ -57,5 +65,7 @@ def _product_members(tables: Tables) -> DataFrame:
 
 
 def _per_member(rows: DataFrame) -> DataFrame:
+    """Each row once per member. Unlike after an unpivot, Spark still knows how the rows are partitioned."""
     others = [name for name in rows.columns if name not in DIMENSIONS]
-    return rows.unpivot(others, list(DIMENSIONS), *_MEMBER).withColumn("member_name", F.explode_outer("member_name"))
+    members = [F.struct(F.lit(name).alias("dimension"), F.col(name).alias("member_name")) for name in DIMENSIONS]
+    return rows.select(*others, F.inline(F.array(*members))).withColumn("member_name", F.explode_outer("member_name"))

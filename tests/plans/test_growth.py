@@ -1,9 +1,12 @@
 """Reports over all sales keep their shuffles narrow and their tasks small as the sales grow."""
 
+import re
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.operators import distinct
-from stockloom.plans import dashboard, maintenance
+from stockloom.plans import dashboard, maintenance, products
 from stockloom.plans.maintenance import sql as maintenance_sql
 from stockloom.plans.maintenance import sql_tables
 from stockloom.sources.warehouse import open_tables
@@ -11,6 +14,12 @@ from stockloom.views import VIEWS, tables_of
 from tests.support import assert_matches_sql, read_table, rows_of, shuffles_of, write_tables
 
 
+def tasks_counting_orders(result: DataFrame) -> int:
+    """The tasks of the only shuffle that deals rows by their order."""
+    (dealing,) = [each for each in shuffles_of(result, "order_id") if "order_id" in each]
+    return int(re.search(r", (\d+)\)", dealing)[1])
+
+
 def test_the_sales_star_shuffles_its_lines_only_once(spark, at_scale, awkward_dir):
     assert len(shuffles_of(dashboard.sales_star(spark, awkward_dir), "payment_method")) == 1
 
@@ -39,3 +48,12 @@ def test_more_sales_get_more_buckets_and_the_same_profile(spark, monkeypatch, aw
     profile = maintenance.warehouse_sql_tables(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(profile, awkward_dir, maintenance_sql.WAREHOUSE_SQL_TABLES)
     assert open_tables(spark, str(tmp_path)).progress("buckets") >= 6
+
+
+def test_orders_per_material_and_size_take_as_many_tasks_as_they_need(spark, monkeypatch, at_scale, awkward_dir):
+    expected = rows_of(products.material_size_measures(spark, awkward_dir))
+    entries = sum(line_count for _, _, _, line_count, *_ in expected)
+    monkeypatch.setattr(distinct, "ENTRIES_PER_TASK", entries // 9)
+    result = products.material_size_measures(spark, awkward_dir)
+    assert tasks_counting_orders(result) >= 9
+    assert rows_of(result) == expected
