@@ -10,6 +10,7 @@ from stockloom.functions.dates import period_start
 from stockloom.functions.measures import measures
 from stockloom.functions.numbers import ratio, sum_or_zero
 from stockloom.functions.segments import SEGMENT_RULES, TOP_SEGMENT
+from stockloom.operators.distinct import count_distinct_by
 from stockloom.operators.joins import attach
 from stockloom.operators.ordering import with_rank, with_running_total
 from stockloom.operators.reshape import as_report
@@ -40,18 +41,24 @@ def segment_shares(spark: SparkSession, data_dir: str, use_stored: bool = False)
 def segment_category_matrix(spark: SparkSession, data_dir: str, use_stored: bool = False) -> DataFrame:
     """What each RFM segment buys: revenue, orders and order value per category group and in total."""
     tables = open_tables(spark, data_dir)
+    sales = tables.read("fact_sales")
     lines = attach(
-        tables.read("fact_sales"),
+        sales,
         required={"customer_id": current_segments(tables, use_stored).select("customer_id", "customer_segment")},
         optional={"product_id": products_with(tables, "category_group")},
         spread_by="transaction_id",
     )
-    cell = ["customer_segment", "category_group"]
-    figures = ["revenue", "order_count", "aov"]
-    matrix = lines.groupingSets([cell, ["customer_segment"]], *cell).agg(
-        (F.grouping("category_group") == 1).alias("all_groups"), *measures(*figures)
+    matrix = count_distinct_by(
+        lines.select("order_id", "customer_segment", "category_group", F.col("total_amount").alias("revenue")),
+        ["customer_segment", "all_groups", "category_group"],
+        "order_id",
+        "order_count",
+        entries=2 * sales.count(),
+        source=sales,
+        into_cells=_in_group_and_total,
+        amounts=["revenue"],
     )
-    return as_report(matrix.select("customer_segment", "all_groups", "category_group", *figures))
+    return as_report(matrix.withColumn("aov", ratio("revenue", "order_count")))
 
 
 def champion_influencers(
@@ -103,6 +110,12 @@ def region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(ranked.withColumn("revenue_rank", F.col("revenue_rank").cast("int")))
 
 
+def _in_group_and_total(lines: DataFrame) -> DataFrame:
+    """Each line twice: under its own category group, and under ``all_groups``."""
+    twice = lines.withColumn("all_groups", F.explode(F.lit([False, True])))
+    return twice.withColumn("category_group", F.when(~F.col("all_groups"), F.col("category_group")))
+
+
 def _buyers(tables: Tables) -> DataFrame:
     """One row per customer id in the sales, null included, with the summed amount and the profile."""
     spend = tables.read("fact_sales").groupBy("customer_id").agg(F.sum("total_amount").alias("total_amount"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.operators import distinct
-from stockloom.plans import dashboard, maintenance, products
+from stockloom.plans import customers, dashboard, maintenance, products
+from stockloom.plans.customers import sql as customers_sql
 from stockloom.plans.maintenance import sql as maintenance_sql
 from stockloom.plans.maintenance import sql_tables
 from stockloom.sources.warehouse import open_tables
@@ -57,3 +58,10 @@ def test_orders_per_material_and_size_take_as_many_tasks_as_they_need(spark, mon
     result = products.material_size_measures(spark, awkward_dir)
     assert tasks_counting_orders(result) >= 9
     assert rows_of(result) == expected
+
+
+def test_orders_per_segment_take_as_many_tasks_as_they_need(spark, monkeypatch, at_scale, awkward_dir):
+    monkeypatch.setattr(distinct, "ENTRIES_PER_TASK", len(read_table(awkward_dir, "fact_sales")) // 5)
+    result = customers.segment_category_matrix(spark, awkward_dir)
+    assert tasks_counting_orders(result) >= 10
+    assert_matches_sql(result, awkward_dir, customers_sql.SEGMENT_CATEGORY_MATRIX)
