@@ -1,14 +1,12 @@
 """Loading tables so that plain SQL finds them by name, and seeing what it finds."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockloom.operators.distinct import count_distinct_by
 from stockloom.operators.reshape import stack
 from stockloom.schemas import SOURCE_TABLES
-from stockloom.session import in_parallel, shuffle_partitions, tasks_for
+from stockloom.session import shuffle_partitions, tasks_for
 from stockloom.sources.scratch import local_frame, materialize, scratch_path, step_scratch
 from stockloom.sources.sql_warehouse import SqlWarehouse
 from stockloom.sources.warehouse import open_tables
@@ -49,8 +47,8 @@ def column_profile(warehouse: SqlWarehouse) -> DataFrame:
 
     kinds = dict.fromkeys(warehouse.names(), "table") | dict.fromkeys(warehouse.views(), "view")
     with step_scratch(spark):
-        profiles = in_parallel(spark, {name: partial(measured, name, kind) for name, kind in kinds.items()})
-    return local_frame(spark, [column for profile in profiles.values() for column in profile], _PROFILE)
+        profile = [column for name, kind in kinds.items() for column in measured(name, kind)]
+    return local_frame(spark, profile, _PROFILE)
 
 
 def warehouse_sql_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
