Look up the keys of a stream_sales_load batch only once

Symptom: Every batch was scanned 9 to 11 times, and all of its lines were shuffled twice to find a few unknown keys.
Evidence: On 2 million lines the store and customer lookups each ran twice per batch, once only to be measured, and the sales table and the quarantine were searched separately for second deliveries.
Fix: Look up the batch's distinct ids in all three dimensions at once, join the lines to the unknown ids only, and search both stored tables in one join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1191 -> 1147 s, shuffle 3.26 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 23.44 -> 14.67 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4257 -> 4439 s, shuffle 21.28 -> 18.52 GB, spill 1.60 -> 1.31 GB, read 137.96 -> 85.91 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1160 -> 1134 s, shuffle 3.22 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 23.36 -> 14.60 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -8,7 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockloom.functions.measures import measures
 from stockloom.operators.joins import attach, join_null_safe
+from stockloom.operators.reshape import stack
 from stockloom.sources.loads import Load, Progress, WritableTables
+from stockloom.sources.scratch import materialize, step_scratch
 from stockloom.sources.tables import Tables
 from stockloom.sources.warehouse import days_of, open_tables
 from stockloom.streaming.runner import Landing, cached, start_stream
@@ -20,6 +22,9 @@ COUNTED_ORDERS_TABLE = "daily_revenue_orders"
 
 _DAY_AND_CHANNEL = ["order_day", "store_type"]
 
+# The dimensions that a line refers to, in the order in which its keys are checked.
+_DIMENSIONS = ("product", "store", "customer")
+
 
 def start_sales_load(spark: SparkSession, landing: Landing, warehouse_dir: str, data_dir: str) -> StreamingQuery:
     """Load arriving lines once each, checking their keys against the dimensions in ``data_dir``."""
@@ -40,35 +45,36 @@ def load_sales(warehouse: WritableTables, batch: DataFrame, progress: Progress,
     """
     days = days_of(batch, "order_date")
     fresh = batch.dropDuplicates(["transaction_id"])
-    for table in filter(warehouse.has, (SALES_TABLE, QUARANTINE_TABLE)):
-        delivered = _also_in(batch, warehouse.read_days(table, days), "transaction_id")
-        fresh = fresh.join(delivered, "transaction_id", "anti")
+    if tables := list(filter(warehouse.has, (SALES_TABLE, QUARANTINE_TABLE))):
+        stored = stack(warehouse.read_days(table, days).select("transaction_id") for table in tables)
+        fresh = fresh.join(_also_in(batch, stored, "transaction_id"), "transaction_id", "anti")
 
-    faults = broken_keys(batch, open_tables(warehouse.spark, data_dir))
-    is_sound = F.col("status").isNull()
-    with cached(fresh.join(faults, "transaction_id", "left")) as lines:
-        changes = {
-            SALES_TABLE: Load(lines.where(is_sound).drop("status")),
-            QUARANTINE_TABLE: Load(lines.where(~is_sound)),
-        }
-        warehouse.publish(changes, progress)
+    with step_scratch(warehouse.spark):
+        faults = broken_keys(batch, open_tables(warehouse.spark, data_dir))
+        is_sound = F.col("status").isNull()
+        with cached(fresh.join(faults, "transaction_id", "left")) as lines:
+            changes = {
+                SALES_TABLE: Load(lines.where(is_sound).drop("status")),
+                QUARANTINE_TABLE: Load(lines.where(~is_sound)),
+            }
+            warehouse.publish(changes, progress)
 
 
 def broken_keys(lines: DataFrame, dimensions: Tables) -> DataFrame:
-    """The transactions with an unknown key, and a ``status`` naming the first. Only the product is a must."""
+    """The transactions with an unknown key, and a ``status`` naming the first. Only the product is a must.
 
-    def known_keys(name: str) -> DataFrame:
-        members = _also_in(lines, dimensions.read(f"dim_{name}"), f"{name}_id")
-        return members.select(f"{name}_id", F.lit(True).alias(f"has_{name}"))
+    Lines are joined to the unknown ids, not to the known ones. Those are usually few, so the lines need no shuffle.
+    """
+    keys = [f"{name}_id" for name in _DIMENSIONS]
+    references = lines.select("transaction_id", *keys, F.posexplode(F.array(*keys)).alias("dimension", "id"))
+    unknown = _unknown_ids(references.dropna(subset="id"), dimensions).withColumnRenamed("dimension", "unknown_in")
+    checked = attach(references, optional={"id": unknown}, spread_by="transaction_id")
 
-    known = {f"{name}_id": known_keys(name) for name in ("product", "store", "customer")}
-    status = (
-        F.when(F.col("has_product").isNull(), "unknown_product")
-        .when(F.col("store_id").isNotNull() & F.col("has_store").isNull(), "unknown_store")
-        .when(F.col("customer_id").isNotNull() & F.col("has_customer").isNull(), "unknown_customer")
-    )
-    checked = attach(lines, optional=known, spread_by="transaction_id")
-    return checked.select("transaction_id", status.alias("status")).dropna().distinct()
+    # An id that several dimensions lack matches once for each, and only the match with its own dimension counts.
+    has_no_product = (F.col("dimension") == _DIMENSIONS.index("product")) & F.col("id").isNull()
+    broken = checked.where(has_no_product | (F.col("unknown_in") == F.col("dimension")))
+    status = F.get(F.lit([f"unknown_{name}" for name in _DIMENSIONS]), F.min("dimension"))
+    return broken.groupBy("transaction_id", *keys).agg(status.alias("status")).drop(*keys).dropna().distinct()
 
 
 def add_to_daily_revenue(warehouse: WritableTables, batch: DataFrame, progress: Progress, data_dir: str) -> None:
@@ -106,6 +112,20 @@ def add_to_daily_revenue(warehouse: WritableTables, batch: DataFrame, progress:
         warehouse.publish(changes, progress)
 
 
-def _also_in(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key is in the batch. A small batch travels to them, so they need no shuffle."""
-    return stored.join(batch.select(key).distinct(), key, "semi")
+def _unknown_ids(references: DataFrame, dimensions: Tables) -> DataFrame:
+    """Each ``dimension`` with the ids that it lacks. Both joins read the distinct references from one cache."""
+    reference = ["dimension", "id"]
+    members = stack(
+        dimensions.read(f"dim_{name}").select(F.lit(number), f"{name}_id").toDF(*reference)
+        for number, name in enumerate(_DIMENSIONS)
+    )
+    with cached(references.select(*reference).distinct()) as sought:
+        return materialize(sought.join(_also_in(references, members, *reference), reference, "anti"))
+
+
+def _also_in(batch: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
+    """The stored rows whose keys are in the batch. A small batch travels to them, so they need no shuffle.
+
+    The join is an inner one, as Spark would repeat a semi join for each table that ``stored`` is stacked from.
+    """
+    return stored.join(batch.select(*keys).distinct(), list(keys))

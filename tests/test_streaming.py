@@ -14,7 +14,17 @@ from stockloom.sources.warehouse import Warehouse, open_tables
 from stockloom.streaming import products, sales, stock
 from stockloom.streaming.runner import Landing
 from tests import brute_force
-from tests.support import arrow_table, assert_matches_sql, assert_rows, read_table
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    read_table,
+    rows_of,
+    session_settings,
+    shuffles_of,
+    table_frame,
+    write_tables,
+)
 
 
 @pytest.fixture(params=[Warehouse, SqlWarehouse])
@@ -62,6 +72,47 @@ def test_sales_are_loaded_or_quarantined_exactly_once(deliver, awkward_dir):
     assert_rows(warehouse.read(sales.QUARANTINE_TABLE), [(*line, found[0]) for line, found in faults.items() if found])
 
 
+@pytest.fixture
+def dimensions(spark, tmp_path: Path) -> Tables:
+    """Product 1, store 2 and customer 3, among repeated ids and a null one."""
+    members = {"dim_product": [(1,), (1,), (None,)], "dim_store": [(2,), (2,)], "dim_customer": [(3,), (3,)]}
+    return open_tables(spark, write_tables(tmp_path / "dimensions", **members))
+
+
+def sales_lines(spark, *keys: tuple):
+    columns = ("transaction_id", "product_id", "store_id", "customer_id")
+    return table_frame(spark, "fact_sales", [dict(zip(columns, line)) for line in keys])
+
+
+def test_lines_are_not_shuffled_to_meet_a_large_dimension(spark, tmp_path):
+    members = [(number,) for number in range(5000)]
+    dimensions = open_tables(spark, write_tables(tmp_path, dim_product=members, dim_customer=members))
+    lines = sales_lines(spark, *[(number, number, None, number) for number in range(5001)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        faults = sales.broken_keys(lines, dimensions)
+        assert all("hashpartitioning(transaction_id" in each for each in shuffles_of(faults, "transaction_id"))
+        assert rows_of(faults) == [(5000, "unknown_product")]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_each_copy_of_a_line_names_its_first_unknown_key(spark, dimensions, broadcast_limit):
+    sound = [(1, 1, 2, 3), (2, 1, None, None)]
+    known_elsewhere = [(3, 2, 2, 3), (4, 1, 1, 1), (5, 1, 2, 2)]
+    copies = [(6, None, 9, 9), (6, None, 9, 9), (7, 1, 2, 3), (7, 1, 9, 9), (7, 1, 2, 9)]
+    lines = sales_lines(spark, *sound, *known_elsewhere, *copies, (None, 9, 9, 9))
+    expected = [(3, "product"), (4, "store"), (5, "customer"), (6, "product"), (7, "store"), (7, "customer")]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert_rows(sales.broken_keys(lines, dimensions), [(line, f"unknown_{name}") for line, name in expected])
+
+
+def test_an_empty_batch_and_a_second_delivery_add_nothing(spark, warehouse, dimensions):
+    lines = sales_lines(spark, (1, 1, 2, 3), (2, 9, 2, 3))
+    for number, batch in enumerate([sales_lines(spark), lines, lines]):
+        sales.load_sales(warehouse, batch, {"load": number}, dimensions.root)
+    assert rows_of(warehouse.read(sales.SALES_TABLE), "transaction_id") == [(1,)]
+    assert rows_of(warehouse.read(sales.QUARANTINE_TABLE), "transaction_id", "status") == [(2, "unknown_product")]
+
+
 def test_daily_revenue_counts_a_split_order_once(deliver, awkward_dir):
     warehouse = deliver("fact_sales", sales.start_daily_revenue, awkward_dir)
     query = """SELECT order_date::DATE AS order_day, store_type, sum(total_amount) AS revenue,
