@@ -5,18 +5,22 @@ it. That saves little where values seldom repeat, and grows with the table. Here
 as many tasks as they need, and only then copied into their cells, so each task counts values that no other has.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.numbers import sum_or_zero
-from stockloom.operators.joins import is_hot_key
+from stockloom.operators.joins import hot_keys, is_hot_key
+from stockloom.operators.reshape import stack
 from stockloom.session import tasks_for
 
 # So many pairs of a cell and a value make a hash table of one or two hundred megabytes.
 ENTRIES_PER_TASK = 1_000_000
 
+# A task that reads a column can afford to hold so many of its values, and drop their repeats before the shuffle.
+FEW_VALUES = ENTRIES_PER_TASK // 5
+
 _SHARE = "_share"
 
 
@@ -28,6 +32,7 @@ def count_distinct_by(
     *,
     entries: int,
     source: DataFrame | None = None,
+    hot: Mapping[str, dict] | None = None,
     into_cells: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     amounts: Sequence[str] = (),
 ) -> DataFrame:
@@ -35,11 +40,12 @@ def count_distinct_by(
 
     ``into_cells`` explodes a row into each cell that it counts in, and ``entries`` is about how many rows that makes.
     The rows of a hot value, null among them, stay spread over many tasks. Such values are looked for in ``source``,
-    the table that ``rows`` were joined from, so that the joins run only once.
+    the table that ``rows`` were joined from, so that the joins run only once. If its ``hot_keys`` are known
+    already, give them as ``hot``.
     """
     is_spread = F.col(value).isNull()
     if entries > ENTRIES_PER_TASK:
-        is_spread |= is_hot_key(rows if source is None else source, value)
+        is_spread |= is_hot_key(rows if source is None else source, value, hot)
     tasks = tasks_for(rows.sparkSession, entries, ENTRIES_PER_TASK)
     dealt = rows.withColumn(_SHARE, F.when(is_spread, F.spark_partition_id())).repartition(tasks, value, _SHARE)
 
@@ -49,3 +55,31 @@ def count_distinct_by(
     parts = once.groupBy(*cell, spread_value).agg(F.count(value).alias(name), *sums)
     values = F.when(F.col("_spread").isNull(), F.col(name)).otherwise(1)
     return parts.groupBy(*cell).agg(*sums, sum_or_zero(values).alias(name))
+
+
+def count_distinct_each(
+    rows: DataFrame, columns: Sequence[str], size: int, ranges: Mapping[str, Sequence[int | None]]
+) -> dict[str, int]:
+    """The number of distinct non-null values in each of some ``columns`` of ``size`` rows.
+
+    ``ranges`` has the lowest and highest value of those that hold integers. A narrow range has room for only a few
+    values, so all such columns are counted in one scan. The others are dealt one by one, as mixed rows compress worse,
+    and share one search for hot values.
+    """
+    if not columns:
+        return {}
+    most = min(FEW_VALUES, ENTRIES_PER_TASK // len(columns))
+    narrow = [column for column, (low, high) in ranges.items() if low is None or high - low < most]
+    wide = [column for column in columns if column not in narrow]
+    hot = hot_keys(rows, wide) if size > ENTRIES_PER_TASK else None
+
+    def dealt(column: str) -> DataFrame:
+        count = count_distinct_by(rows.select(column), [], column, "values", entries=size, hot=hot)
+        return count.select(F.lit(column).alias("column"), "values")
+
+    counts = [dealt(column) for column in wide]
+    if narrow:
+        values = rows.select(F.posexplode(F.array(*narrow)).alias("place", "value"))
+        together = values.groupBy("place").agg(F.count_distinct("value").alias("values"))
+        counts.append(together.select(F.get(F.lit(narrow), "place").alias("column"), "values"))
+    return dict.fromkeys(columns, 0) | dict(stack(counts).collect())

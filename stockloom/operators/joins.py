@@ -120,9 +120,9 @@ def hot_keys(facts: DataFrame, keys: Sequence[str], tasks: int | None = None) ->
     return found
 
 
-def is_hot_key(facts: DataFrame, key: str) -> Column:
-    """Whether a row's ``key`` is among the ``hot_keys`` of ``facts``."""
-    return _marker(facts, key).isin(list(hot_keys(facts, [key])[key]))
+def is_hot_key(facts: DataFrame, key: str, hot: Mapping[str, dict] | None = None) -> Column:
+    """Whether a row's ``key`` is among the ``hot_keys`` of ``facts``, which are looked for unless given as ``hot``."""
+    return _marker(facts, key).isin(list((hot or hot_keys(facts, [key]))[key]))
 
 
 def update_from(target: DataFrame, mapping: DataFrame, key: str, spread_by: str) -> DataFrame:

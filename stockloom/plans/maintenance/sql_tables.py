@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from stockloom.operators.distinct import count_distinct_by
-from stockloom.operators.reshape import stack
+from stockloom.operators.distinct import count_distinct_each
 from stockloom.schemas import SOURCE_TABLES
 from stockloom.session import shuffle_partitions, tasks_for
 from stockloom.sources.scratch import local_frame, materialize, scratch_path, step_scratch
@@ -21,7 +21,7 @@ _PROFILE = """object_name string, column_name string, object_kind string,
 def column_profile(warehouse: SqlWarehouse) -> DataFrame:
     """For every column of every table and view: the rows, the nulls and, for an id, the distinct values.
 
-    Each object is read by SQL that knows only its name. A view's joins run once, and ids are counted column by column.
+    Each object is read by SQL that knows only its name. A view's joins run once, and its ids share their scans.
     """
     spark = warehouse.spark
 
@@ -34,12 +34,11 @@ def column_profile(warehouse: SqlWarehouse) -> DataFrame:
         )
         rows = spark.sql(f"SELECT {marks} FROM {warehouse.database}.`{name}`")
         rows = materialize(rows) if kind == "view" else rows
-        size, *filled = rows.agg(F.count("*"), *map(F.count, columns)).first()
-        counts = [
-            count_distinct_by(rows.select(alias), [], alias, "ids", entries=size).withColumn("alias", F.lit(alias))
-            for alias in ids
-        ]
-        distinct = dict(stack(counts).select("alias", "ids").collect()) if ids else {}
+        integers = [alias for alias in ids if isinstance(rows.schema[alias].dataType, IntegralType)]
+        ends = [F.array(F.min(alias), F.max(alias)) for alias in integers]
+        size, *figures = rows.agg(F.count("*"), *map(F.count, columns), *ends).first()
+        filled, ranges = figures[: len(columns)], dict(zip(integers, figures[len(columns) :]))
+        distinct = count_distinct_each(rows, ids, size, ranges)
         return [
             (name, column, kind, size, size - values, distinct.get(alias))
             for (alias, column), values in zip(columns.items(), filled)

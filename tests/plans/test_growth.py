@@ -1,15 +1,18 @@
 """Reports over all sales keep their shuffles narrow and their tasks small as the sales grow."""
 
 import re
+from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.operators import distinct
+from stockloom.operators import distinct, joins
 from stockloom.plans import customers, dashboard, maintenance, products
 from stockloom.plans.customers import sql as customers_sql
 from stockloom.plans.maintenance import sql as maintenance_sql
 from stockloom.plans.maintenance import sql_tables
+from stockloom.sources.sql_warehouse import SqlWarehouse
 from stockloom.sources.warehouse import open_tables
 from stockloom.views import VIEWS, tables_of
 from tests.support import assert_matches_sql, read_table, rows_of, shuffles_of, write_tables
@@ -51,6 +54,29 @@ def test_more_sales_get_more_buckets_and_the_same_profile(spark, monkeypatch, aw
     assert open_tables(spark, str(tmp_path)).progress("buckets") >= 6
 
 
+@pytest.mark.parametrize("size", [0, 6000])
+def test_a_profile_samples_a_table_once_and_deals_only_its_wide_ids(spark, monkeypatch, tmp_path, size):
+    ids = {
+        "small_id": ("int(id % 3)", 3),
+        "partly_null_id": ("nullif(id % 8, 0)", 7),
+        "null_id": ("bigint(NULL)", 0),
+        "hot_id": ("if(id % 2 = 0, 0, id)", 3001),
+        "extreme_id": ("if(id = 0, -9223372036854775808L, 9223372036854775807L)", 2),
+        "text_id": ("element_at(array('', '1', '01', 'a', 'A', NULL), int(id % 6 + 1))", 5),
+    }
+    warehouse = SqlWarehouse(spark, str(tmp_path))
+    warehouse.write("lines", spark.range(size).selectExpr(*[f"{rule} AS {name}" for name, (rule, _) in ids.items()]))
+    samples, dealings = Mock(wraps=joins.hot_keys), Mock(wraps=distinct.count_distinct_by)
+    monkeypatch.setattr(distinct, "ENTRIES_PER_TASK", 1000)
+    monkeypatch.setattr(distinct, "count_distinct_by", dealings)
+    for module in (distinct, joins):
+        monkeypatch.setattr(module, "hot_keys", samples, raising=False)
+
+    counted = dict(rows_of(sql_tables.column_profile(warehouse), "column_name", "distinct_ids"))
+    assert counted == {name: values if size else 0 for name, (_, values) in ids.items()}
+    assert (samples.call_count, dealings.call_count) == ((1, 3) if size else (0, 1))
+
+
 def test_orders_per_material_and_size_take_as_many_tasks_as_they_need(spark, monkeypatch, at_scale, awkward_dir):
     expected = rows_of(products.material_size_measures(spark, awkward_dir))
     entries = sum(line_count for _, _, _, line_count, *_ in expected)
