@@ -117,8 +117,16 @@ def bi_tables_publish(spark: SparkSession, data_dir: str, export_dir: str | None
     tables.update({MODEL_SALES_TABLE: model_sales(tables)})
     upgrade(tables)
     folder = export_dir or scratch_path(spark, "bi")
-    for _ in range(1 if export_dir else 2):
-        export_tables(spark, {name: tables.read(name) for name in BI_TABLES}, folder)
+    published = {name: tables.read(name) for name in BI_TABLES}
+    export_tables(spark, published, folder)
+    if not export_dir:
+        # An export is written aside before it replaces anything, so the rerun can read what the first one derived.
+        derived = {
+            name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+            for name, rows in published.items()
+            if name in tables.changes
+        }
+        export_tables(spark, published | derived, folder)
     return stack(_profile(name, spark.read.parquet(f"{folder}/{name}", recursiveFileLookup=True)) for name in BI_TABLES)
 
 

@@ -1,18 +1,21 @@
 """Loading, updating, upgrading, publishing and auditing a stored catalog, against plain Python."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from stockloom.plans import brands, catalog, maintenance, products, quality
+from stockloom.plans.maintenance import upgrade
 from stockloom.plans.model_sql import PRODUCT_TRAITS
 from stockloom.plans.products import sql as products_sql
+from stockloom.sources.exports import export_tables
 from stockloom.sources.scratch import local_frame
 from stockloom.sources.tables import MissingTableError
 from stockloom.sources.warehouse import open_tables
 from tests import brute_force
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, contents, read_table, rows_of, run_sql, write_tables
+from tests.support import assert_rows, contents, plan_of, read_table, rows_of, run_sql, write_tables
 
 
 def stored_labels(data_dir: str) -> dict[int, set[str]]:
@@ -111,6 +114,23 @@ def test_publishing_twice_doubles_nothing_and_the_reporting_table_agrees_with_th
     assert all(counts[name] == len(rows) for name, rows in awkward_tables().items() if name in counts)
 
 
+@pytest.mark.parametrize("given", ["awkward_dir", "empty_dir"])
+def test_the_second_publication_has_the_same_rows_without_joining_again(spark, monkeypatch, request, given):
+    plans, stored = [], []
+
+    def export_and_read(spark, tables, folder):
+        plans.append("".join(map(plan_of, tables.values())))
+        export_tables(spark, tables, folder)
+        files = {name: pq.read_table(f"{folder.removeprefix('file:')}/{name}") for name in tables}
+        stored.append({name: (rows.schema.types, Counter(map(str, rows.to_pylist()))) for name, rows in files.items()})
+
+    monkeypatch.setattr(upgrade, "export_tables", export_and_read)
+    maintenance.bi_tables_publish(spark, request.getfixturevalue(given))
+    first, second = stored
+    assert len(second) == 11 and second == first
+    assert "Join" in plans[0] and "Join" not in plans[1]
+
+
 def test_a_fresh_build_breaks_no_rule_but_may_leave_products_unlinked(spark, awkward_dir):
     checks = quality.built_tables_audit(spark, awkward_dir).collect()
     scraped = brute_force.scraped_products(read_table(awkward_dir, "raw_catalog"))
